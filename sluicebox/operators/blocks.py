@@ -4,8 +4,10 @@ A *block* is one batch of rows as a dict of arrays. An array column, whose rows
 appears as a matrix.
 """
 
+import itertools
 import math
 import pickle
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import Any, Self
@@ -21,14 +23,30 @@ from sluicebox.runtime import discard, materialize, task_slots
 
 Block = dict[str, np.ndarray]
 
-MERGE_FAN_IN = 32
+MERGE_FAN_IN = 16
 MAX_ROWS_PER_TASK = 2_000_000
 
 
-def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A flat column as a vector, and an array column as a matrix."""
+class SparseRows:
+    """A column of maps from position to value, read as the rows of a sparse matrix."""
+
+    def __init__(self, maps: pa.MapArray):
+        self._maps = maps
+
+    def dense(self, width: int) -> np.ndarray:
+        """The rows with their zeros filled in."""
+        offsets, matrix = self._maps.offsets.to_numpy(), np.zeros((len(self._maps), width))
+        rows, own = np.repeat(np.arange(len(matrix)), np.diff(offsets)), slice(offsets[0], offsets[-1])
+        matrix[rows, self._maps.keys.to_numpy()[own]] = self._maps.items.to_numpy()[own]
+        return matrix
+
+
+def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray | SparseRows:
+    """A flat column as a vector, an array column as a matrix, and a map column as sparse rows."""
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
+    if pa.types.is_map(values.type):
+        return SparseRows(values)
     if pa.types.is_list(values.type) or pa.types.is_large_list(values.type):
         flat = values.flatten().to_numpy(zero_copy_only=False)
         return flat.reshape(len(values), len(flat) // max(len(values), 1))
@@ -130,10 +148,8 @@ class TrainingRows:
         self.frame.unpersist()
         discard(self._table)
 
-    def sum(self, statistics: Callable[[Block], Any]) -> Any:
-        """One pass: the sum over all blocks of a nested structure of arrays."""
-        if not self.count:
-            raise ValueError("cannot fit a model to no rows")
+    def sum(self, statistics: Callable[[Block], Any], where: Column | None = None) -> Any:
+        """One pass: the sum of a nested structure of arrays over the blocks of all rows, or of some."""
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _summed(statistics(to_block(batch)) for batch in batches if batch.num_rows)
@@ -141,11 +157,38 @@ class TrainingRows:
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _summed(pickle.loads(part.as_buffer()) for batch in batches for part in batch["part"])
 
-        parts, n_parts = self.frame.mapInArrow(per_task, "part binary"), self.n_tasks
+        chosen = self.frame if where is None else self.frame.where(where)
+        parts, n_parts = chosen.mapInArrow(per_task, "part binary"), self.n_tasks
         while n_parts > MERGE_FAN_IN:
             n_parts = math.ceil(n_parts / MERGE_FAN_IN)
             parts = parts.repartition(n_parts).mapInArrow(merge, "part binary")
-        return reduce(add_nested, (pickle.loads(row.part) for row in parts.collect()))
+        if not (totals := parts.collect()):
+            raise ValueError("cannot fit a model to no rows")
+        return reduce(add_nested, (pickle.loads(row.part) for row in totals))
+
+    def sum_each(self, statistics: Callable[[Block], list], conclude: Callable[[int, Any], Any]) -> list:
+        """One pass for a list of statistics too large to gather in one place.
+
+        Each entry is summed in a task of its own, where ``conclude(position, total)`` makes it small.
+        """
+
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (statistics(to_block(batch)) for batch in batches if batch.num_rows)
+            if totals := reduce(add_nested, parts, next(parts, [])):
+                yield pa.record_batch({"position": range(len(totals)), "part": list(map(pickle.dumps, totals))})
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (pair for batch in batches for pair in zip(batch["position"].to_pylist(), batch["part"]))
+            results = {}
+            for position, own in itertools.groupby(parts, key=lambda pair: pair[0]):
+                total = reduce(add_nested, (pickle.loads(part.as_buffer()) for _, part in own))
+                results[position] = conclude(position, total)
+            yield pa.record_batch({"part": [pickle.dumps(results)]})
+
+        parts = self.frame.mapInArrow(per_task, "position long, part binary")
+        gathered = parts.repartition(task_slots(self.frame.sparkSession), "position").sortWithinPartitions("position")
+        results = ChainMap(*(pickle.loads(row.part) for row in gathered.mapInArrow(merge, "part binary").collect()))
+        return [results[position] for position in range(len(results))]
 
     def rewrite(self, transform: Callable[[Block], Block]) -> None:
         """Replace the rows by transformed ones with the same columns, to carry per-row state forward."""

@@ -144,4 +144,4 @@ def mark_best(frame: DataFrame, name: str, merit: Column, ties: Sequence[str], b
     key = F.struct(*ties)
     winner = F.min_by(key, F.when(merit.isNotNull(), F.struct(-merit, key)))
     marked = with_totals(frame, by, _winner=winner)
-    return marked.select(*frame.columns, key.eqNullSafe(F.col("_winner")).alias(name))
+    return marked.select(*frame.columns, (merit.isNotNull() & key.eqNullSafe(F.col("_winner"))).alias(name))

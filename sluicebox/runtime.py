@@ -89,6 +89,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def task_share(spark: SparkSession, n_rows: int, least: int = 5_000, most: int = 1_000_000) -> int:
+    """How many rows one task may take on alone: its fair share, within what is trivial and what fits."""
+    return min(max(n_rows // task_slots(spark), least), most)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before heavy per-row work. A large scan is not shuffled."""
     slots = task_slots(scan.sparkSession)
