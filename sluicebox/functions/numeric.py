@@ -62,7 +62,13 @@ def share_of_count(count: Column, share: float, half_up: bool = False) -> Column
     return F.call_function("div", doubled, F.lit(2 * fraction.denominator))
 
 
-def pearson(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
+def correlation(x: Column, y: Column) -> Column:
+    """Aggregate: Pearson correlation of two columns that are null together; null where either is constant."""
+    ratio = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), clip(ratio, -1.0, 1.0))
+
+
+def correlation_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
     """Correlation from a count and five sums; null where either side is constant."""
     spread_x, spread_y = (n * sxx - sx * sx).cast("double"), (n * syy - sy * sy).cast("double")
     covariation = (n * sxy - sx * sy).cast("double")

@@ -76,3 +76,17 @@ def having_all(links: DataFrame, holder: str, item: str, wanted: Sequence) -> Da
     """Relational division: the holders that are linked to every wanted item."""
     matched = links.where(F.col(item).isin(list(wanted))).select(holder, item).distinct()
     return matched.groupBy(holder).count().where(F.col("count") == len(set(wanted))).select(holder)
+
+
+def shared_items(pairs: DataFrame, links: DataFrame, item: str) -> DataFrame:
+    """``(src, dst, item)`` for each item that both ends of a pair hold; ``links`` has a holder and an item.
+
+    Only the items of the end that holds fewer are tried, so a holder of very many is never multiplied out.
+    """
+    sizes = links.toDF("holder", item).groupBy("holder").count().hint("rebalance")
+    sized = attach_to_ends(pairs.select("src", "dst"), sizes, "holder", {"src": "src_{}", "dst": "dst_{}"})
+    oriented = sized.selectExpr(
+        "src", "dst", "if(src_count <= dst_count, src, dst) AS fewer", "if(src_count <= dst_count, dst, src) AS more"
+    )
+    tried = oriented.join(links.toDF("fewer", item), "fewer")
+    return tried.join(links.toDF("more", item), ["more", item], "left_semi").select("src", "dst", item)

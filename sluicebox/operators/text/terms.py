@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import count_equal
-from sluicebox.functions.numeric import exact, pearson, share_of_count
+from sluicebox.functions.numeric import correlation_from_sums, exact, share_of_count
 from sluicebox.operators.joins import join_aggregate
 from sluicebox.operators.ordering import top_k_per_group
 from sluicebox.runtime import materialize
@@ -67,5 +67,5 @@ def term_correlations(documents: DataFrame, group: str, key: str, lexicon: DataF
         .groupBy(group, "term")
         .agg(F.sum("y").alias("sy"), F.expr("sum(y * y) AS syy"), F.expr("sum(x * y) AS sxy"))
     )
-    correlation = pearson(*(exact(F.col(name)) for name in ("n", "sx", "sy", "sxx", "syy", "sxy")))
+    correlation = correlation_from_sums(*(exact(F.col(name)) for name in ("n", "sx", "sy", "sxx", "syy", "sxy")))
     return join_aggregate(sums, totals, group).select(group, "term", correlation.alias("correlation"))
