@@ -58,6 +58,14 @@ def top_k_per_group(frame: DataFrame, by: Sequence[str], order: Order, k: int, n
     return row_numbers(frame, order, name, by).where(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))
 
 
+def trailing_mean(frame: DataFrame, column: str, order: Order, n: int, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add the mean of a column over each row and up to n - 1 rows before it in its group."""
+    numbered = materialize(row_numbers(frame, order, "_place", by))
+    reach = F.explode(F.sequence("_place", F.col("_place") + n - 1))
+    means = numbered.withColumn("_place", reach).groupBy(*by, "_place").agg(F.avg(column).alias(name))
+    return numbered.join(means, [*by, "_place"]).select(*frame.columns, name)
+
+
 def quantiles_of_counts(counts: DataFrame, levels: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Exact, linearly interpolated quantiles from ``(value, n)`` rows; one row per group, with ``n_values``."""
     placed = with_totals(running_sums(counts, ["value"], by, upto=F.col("n")), by, n_values=F.sum("n"))

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.runtime import materialize
+from sluicebox.sources.outputs import OutputFolder
+
 _STRING_OR_COMMENT = r'"[^"]*"|(?m:^[ \t]*#.*$)'
 _BLOCK = r"\b(?:node|edge)\s*\[[^\[\]]*\]"
 
@@ -21,11 +24,12 @@ def read_gml_blocks(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def node_and_edge_tables(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split blocks into ``(file_name, node_id)`` and ``(file_name, src, dst)``."""
-    nodes = blocks.where("kind = 'node'").select("file_name", "node_id")
-    edges = blocks.where("kind = 'edge'").selectExpr("file_name", "node_id AS src", "target_id AS dst")
-    return nodes, edges
+def ingest_graphs(pattern: str, output: OutputFolder) -> DataFrame:
+    """Publish the matching files as Parquet tables ``nodes`` and ``edges``, keyed by file, and return the blocks."""
+    blocks = materialize(read_gml_blocks(output.spark, pattern))
+    output.write_parquet("nodes", blocks.where("kind = 'node'").select("file_name", "node_id"))
+    output.write_parquet("edges", blocks.where("kind = 'edge'").selectExpr("file_name", "node_id src", "target_id dst"))
+    return blocks
 
 
 def _integer(key: str) -> Column:

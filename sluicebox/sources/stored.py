@@ -31,9 +31,12 @@ class StoredTable:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        return top_k_per_group(self.history(), self.key, [F.desc("version")], 1, "_age").drop("version", "_age")
+    def read(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The latest row of each key; optionally only where some key columns match, or as of before a version."""
+        rows = self.history() if before is None else self.history().where(F.col("version") < before)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        return top_k_per_group(rows, self.key, [F.desc("version")], 1, "_age").drop("version", "_age")
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Store rows, at most one per key, that replace those of lower versions."""
