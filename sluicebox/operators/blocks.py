@@ -24,7 +24,6 @@ from sluicebox.runtime import discard, materialize, task_slots
 Block = dict[str, np.ndarray]
 
 MERGE_FAN_IN = 16
-MAX_ROWS_PER_TASK = 2_000_000
 
 
 class SparseRows:
@@ -127,6 +126,10 @@ def add_nested(left: Any, right: Any) -> Any:
     return left + right
 
 
+class NoTrainingRows(ValueError):
+    """There are no rows to fit a model to."""
+
+
 class TrainingRows:
     """Rows that a model is fitted to in many passes, cached on top of a durable copy.
 
@@ -135,11 +138,12 @@ class TrainingRows:
     """
 
     def __init__(self, frame: DataFrame, min_rows_per_task: int = 1000):
-        self._table = materialize(frame)
-        self.count = self._table.count()
-        worthwhile = min(math.ceil(self.count / min_rows_per_task), task_slots(frame.sparkSession))
-        self.n_tasks = max(2, worthwhile, math.ceil(self.count / MAX_ROWS_PER_TASK))
-        self.frame = self._table.repartition(self.n_tasks).persist()
+        table = materialize(frame)
+        self.count = table.count()
+        if not self.count:
+            raise NoTrainingRows
+        self._worthwhile_tasks = max(2, math.ceil(self.count / min_rows_per_task))
+        self._cache(table)
 
     def __enter__(self) -> Self:
         return self
@@ -163,13 +167,13 @@ class TrainingRows:
             n_parts = math.ceil(n_parts / MERGE_FAN_IN)
             parts = parts.repartition(n_parts).mapInArrow(merge, "part binary")
         if not (totals := parts.collect()):
-            raise ValueError("cannot fit a model to no rows")
+            raise NoTrainingRows
         return reduce(add_nested, (pickle.loads(row.part) for row in totals))
 
-    def sum_each(self, statistics: Callable[[Block], list], conclude: Callable[[int, Any], Any]) -> list:
+    def sum_each(self, statistics: Callable[[Block], list], conclude: Callable[[int, Any], Any] | None = None) -> list:
         """One pass for a list of statistics too large to gather in one place.
 
-        Each entry is summed in a task of its own, where ``conclude(position, total)`` makes it small.
+        Each entry is summed in a task of its own, where ``conclude(position, total)`` may make it small.
         """
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +186,7 @@ class TrainingRows:
             results = {}
             for position, own in itertools.groupby(parts, key=lambda pair: pair[0]):
                 total = reduce(add_nested, (pickle.loads(part.as_buffer()) for _, part in own))
-                results[position] = conclude(position, total)
+                results[position] = conclude(position, total) if conclude else total
             yield pa.record_batch({"part": [pickle.dumps(results)]})
 
         parts = self.frame.mapInArrow(per_task, "position long, part binary")
@@ -194,7 +198,16 @@ class TrainingRows:
         """Replace the rows by transformed ones with the same columns, to carry per-row state forward."""
         table = materialize(map_blocks(self.frame, transform, self.frame.schema.toDDL()))
         self.__exit__()
-        self._table, self.frame = table, table.repartition(self.n_tasks).persist()
+        self._cache(table)
+
+    def _cache(self, table: DataFrame) -> None:
+        """A large table keeps its partitions. A small one gets as many as are worth a task, up to one per core."""
+        slots = task_slots(table.sparkSession)
+        self._table, self.n_tasks = table, min(self._worthwhile_tasks, slots)
+        if self._worthwhile_tasks > slots and (natural := table.rdd.getNumPartitions()) > slots:
+            self.n_tasks, self.frame = natural, table.persist()
+        else:
+            self.frame = table.repartition(self.n_tasks).persist()
 
 
 def _summed(parts: Iterator[Any]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,8 @@ from sluicebox.functions.arrays import squared_distance
 from sluicebox.operators.blocks import Block, TrainingRows, numpy_column
 from sluicebox.operators.dense import exact_distances, squared_distances, with_intercept
 from sluicebox.operators.joins import with_totals
-from sluicebox.operators.neighbours.tiling import distinct_points, sample_vectors
+from sluicebox.operators.neighbours.tiling import distinct_points
+from sluicebox.operators.sampling import sample_vectors
 from sluicebox.runtime import DEFAULT_SEED
 
 SEEDING_ROWS = 1024
@@ -60,7 +61,10 @@ def run_starts(
     rows: TrainingRows, ks: Sequence[int], n_starts: int, seed: int, max_passes: int = 100, tolerance: float = 1e-4
 ) -> list[list[KMeans]]:
     """Lloyd iterations from k-means++ seeds. A start rests once it has settled or cannot catch up."""
-    sample = sample_vectors(distinct_points(rows.frame), SEEDING_ROWS, seed)
+    sample = sample_vectors(rows.frame, SEEDING_ROWS, seed, rows.count)
+    sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
+    if len(sample) < min(rows.count, SEEDING_ROWS) / 2:
+        sample = sample_vectors(distinct_points(rows.frame), SEEDING_ROWS, seed)
     families = []
     for k in ks:
         generator = np.random.default_rng([seed, k])

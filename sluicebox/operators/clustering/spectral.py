@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from sluicebox.operators.blocks import Block, TrainingRows, numpy_column
 from sluicebox.operators.clustering.kmeans import fit_kmeans
 from sluicebox.operators.dense import softmax, squared_distances, squared_norms
-from sluicebox.operators.neighbours.tiling import distinct_points, sample_vectors
+from sluicebox.operators.sampling import sample_vectors
 from sluicebox.runtime import DEFAULT_SEED, materialize
 
 DEGREE_PADDING = 0.01
@@ -21,7 +21,7 @@ def spectral_clusters(
     graph follow from a landmarks-by-landmarks matrix. Degrees are padded a little (Qin and Rohe 2013), or
     every remote outlier would claim a cluster of its own.
     """
-    landmarks = sample_vectors(distinct_points(points), n_landmarks, seed)
+    landmarks = sample_vectors(points, n_landmarks, seed)
 
     def affinities(vectors: np.ndarray) -> np.ndarray:
         return softmax(-gamma * squared_distances(vectors, landmarks))

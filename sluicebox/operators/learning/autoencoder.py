@@ -14,7 +14,7 @@ from sluicebox.operators.learning.networks import Adam, Network
 from sluicebox.runtime import DEFAULT_SEED
 
 HIDDEN_WIDTH = 32
-BATCHES_PER_EPOCH = 3
+BATCHES_PER_EPOCH = 2
 LEARNING_RATE = 0.005
 
 

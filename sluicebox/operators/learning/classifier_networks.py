@@ -56,8 +56,8 @@ def train_classifiers(
         history = []
         for epoch in range(epochs + 1):
             networks = [learner.network() for learner in learners]
-            sizes, outcomes = rows.sum(partial(_measure, networks, decode, classes, epoch < epochs))
-            for number, (learner, (totals, gradients)) in enumerate(zip(learners, outcomes), start=1):
+            outcomes = rows.sum_each(partial(_measure, networks, decode, classes, epoch < epochs))
+            for number, (learner, (sizes, totals, gradients)) in enumerate(zip(learners, outcomes), start=1):
                 means = [float(total / size) if size else None for pair, size in zip(totals, sizes) for total in pair]
                 history.append((number, epoch, *sizes.tolist(), *means))
                 if gradients:
@@ -87,7 +87,7 @@ def _input_moments(decode: Decoder, block: Block) -> np.ndarray:
 
 
 def _measure(networks: Sequence[Network], decode: Decoder, classes: list[int], with_gradients: bool, block: Block):
-    """Row counts, and per network the summed loss and hits, of the training and the validation rows."""
+    """Per network: count, summed loss and hits of the training and the validation rows, and the gradients."""
     inputs, targets = decode(block["data"]).astype(np.float32), block["label"][:, None] == classes
     parts, outcomes = np.array([~block["is_valid"], block["is_valid"]]), []
     for network in networks:
@@ -96,5 +96,5 @@ def _measure(networks: Sequence[Network], decode: Decoder, classes: list[int], w
         is_right = targets[np.arange(len(targets)), log_shares.argmax(axis=1)]
         error = (np.exp(log_shares) - targets) * parts[0][:, None]
         totals = parts @ np.column_stack([-log_shares[targets], is_right]).astype(float)
-        outcomes.append((totals, network.gradients(outputs, error) if with_gradients else []))
-    return parts.sum(axis=1), outcomes
+        outcomes.append((parts.sum(axis=1), totals, network.gradients(outputs, error) if with_gradients else []))
+    return outcomes

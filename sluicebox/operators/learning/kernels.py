@@ -8,9 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.blocks import TrainingRows, numpy_column
+from sluicebox.operators.blocks import NoTrainingRows, TrainingRows, numpy_column
 from sluicebox.operators.dense import row_product, squared_norms
-from sluicebox.operators.neighbours.tiling import sample_vectors
+from sluicebox.operators.sampling import sample_vectors
 from sluicebox.runtime import DEFAULT_SEED
 
 KERNELS = ("linear", "poly", "rbf", "sigmoid")
@@ -44,6 +44,8 @@ def fit_kernel_map(points: DataFrame, kernel: str, n_landmarks: int = 200, seed:
     if kernel not in KERNELS:
         raise ValueError(f"kernel must be one of {KERNELS}, not {kernel!r}")
     landmarks = np.unique(sample_vectors(points, n_landmarks, seed), axis=0)
+    if not len(landmarks):
+        raise NoTrainingRows
     if kernel == "linear":
         return KernelMap(kernel, np.eye(landmarks.shape[1]), np.eye(landmarks.shape[1]))
     values, vectors = np.linalg.eigh(_kernel_matrix(kernel, landmarks, landmarks))
@@ -59,7 +61,7 @@ def support_vector_margin(cases: DataFrame, kernel: str, cost: float = 1.0, seed
         examples = rows.frame.select(
             array_to_vector(F.col("mapped")).alias("features"), F.col("label").alias("label", metadata=_TWO_CLASSES)
         )
-        model = LinearSVC(regParam=1 / (cost * rows.count), standardization=False).fit(examples)
+        model = LinearSVC(regParam=1 / (cost * rows.count), standardization=False, tol=1e-4).fit(examples)
     return mapping.margin(model.coefficients.toArray(), model.intercept)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.numeric import exact
+from sluicebox.functions.numeric import clip, exact
 from sluicebox.operators.joins import with_totals
 from sluicebox.operators.ordering import running_sums
 from sluicebox.runtime import materialize
@@ -13,14 +13,9 @@ from sluicebox.runtime import materialize
 MIN_PROBABILITY = 1e-15
 
 
-def cross_entropy(true_class_probability: Column) -> Column:
-    """A row's log loss from the probability given to its true class; a null counts as 0."""
-    return -F.log(F.greatest(true_class_probability, F.lit(MIN_PROBABILITY)))
-
-
 def binary_log_loss(label: Column, probability: Column) -> Column:
     """A row's log loss from a 0/1 label and the probability of 1."""
-    return cross_entropy(F.when(label == 1, probability).otherwise(1 - probability))
+    return -F.log(clip(F.when(label == 1, probability).otherwise(1 - probability), MIN_PROBABILITY, 1.0))
 
 
 def confusion_counts(actual: Column, predicted: Column) -> list[Column]:
@@ -64,7 +59,7 @@ def multiclass_summary(frame: DataFrame, classes: Sequence[int], by: Sequence[st
         F.count("*").alias("n_rows"),
         accuracy.alias("accuracy"),
         (1 - accuracy).alias("error"),
-        F.avg(cross_entropy(F.get("probabilities", position - 1))).alias("log_loss"),
+        F.avg(-F.log(F.greatest(F.get("probabilities", position - 1), F.lit(MIN_PROBABILITY)))).alias("log_loss"),
     )
 
 
@@ -87,7 +82,8 @@ def _area_under_curve() -> Column:
 
 def threshold_curves(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The ROC and precision-recall point at every distinct score, against a 0/1 ``label``."""
-    curve = with_totals(_cutoffs(scored, score, by), by, positives=F.sum("new_tp"), negatives=F.sum("new_fp"))
+    cutoffs = _cutoffs(scored.dropna(subset=[score]), score, by)
+    curve = with_totals(cutoffs, by, positives=F.sum("new_tp"), negatives=F.sum("new_fp"))
     return curve.selectExpr(
         *by,
         "cutoff_rank",

@@ -13,9 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.blocks import Block, flat_map_blocks, numpy_column, take, to_numpy
+from sluicebox.operators.blocks import Block, flat_map_blocks, numpy_column, take
 from sluicebox.operators.dense import squared_distances, squared_norms, sums_by_index
-from sluicebox.operators.sampling import sample_rows
+from sluicebox.operators.sampling import sample_vectors
 from sluicebox.runtime import DEFAULT_SEED, discard, materialize, shuffle_width
 
 MAX_CELLS = 4096
@@ -28,17 +28,12 @@ def distinct_points(points: DataFrame) -> DataFrame:
     return points.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
 
 
-def sample_vectors(points: DataFrame, n: int, seed: int = DEFAULT_SEED) -> np.ndarray:
-    """The vectors of at most n random points, as a matrix."""
-    return to_numpy(sample_rows(points, "id", n, seed).select("vector").toArrow()["vector"])
-
-
 def choose_pivots(points: DataFrame, cell_rows: int | None = None, seed: int = DEFAULT_SEED) -> np.ndarray:
     """Pivots for cells of about ``cell_rows`` points: a sample, moved to local means to even out the cells."""
     n_points = points.count()
     cell_rows = cell_rows or min(max(n_points // 16, 64), TILE_ROWS // 2)
     n_cells = min(math.ceil(n_points / cell_rows), MAX_CELLS)
-    sample = sample_vectors(points, n_cells * SAMPLE_ROWS_PER_CELL, seed)
+    sample = sample_vectors(points, n_cells * SAMPLE_ROWS_PER_CELL, seed, n_points)
     pivots = sample[:n_cells]
     for _ in range(3 if n_cells else 0):
         home = _nearest_pivot(sample, pivots)

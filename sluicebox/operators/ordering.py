@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.operators.joins import join_aggregate, with_totals
-from sluicebox.runtime import materialize
+from sluicebox.runtime import materialize, task_share
 
 Order = Sequence[Column | str]
 
@@ -19,25 +19,18 @@ def running_sums(frame: DataFrame, order: Order, by: Sequence[str] = (), **sums:
     """
     terms = {f"_term_{name}": value for name, value in sums.items()}
     placed = frame.withColumns(terms).repartitionByRange(*by, *order)
-    ranged = materialize(placed.withColumn("_range", F.struct(F.spark_partition_id().alias("_no"), *by)))
+    ranged = materialize(placed.withColumn("_range", F.spark_partition_id()))
+    ranged = ranged.withColumn("_group", F.struct(F.isnull("_range"), *by))
 
-    totals = ranged.groupBy("_range").agg(*(F.sum(term).alias(term) for term in terms))
-    earlier = (
-        Window.partitionBy(F.col("_range").withField("_no", F.col("_range._no") * 0))
-        .orderBy("_range._no")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    totals = ranged.groupBy("_range", "_group").agg(*(F.sum(term).alias(term) for term in terms))
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.sum(f"_term_{name}").over(earlier).alias(f"_offset_{name}") for name in sums]
     # Only a group that crosses a boundary has an offset, so there are fewer offsets than ranges.
-    offsets = totals.select(
-        "_range", *(F.sum(f"_term_{name}").over(earlier).alias(f"_offset_{name}") for name in sums)
-    ).dropna(thresh=2)
+    offsets = F.broadcast(totals.select("_range", "_group", *before).dropna(thresh=3))
 
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = [
-        (F.sum(f"_term_{name}").over(so_far) + F.coalesce(f"_offset_{name}", F.lit(0))).alias(name)
-        for name in sums
-    ]
-    return ranged.join(F.broadcast(offsets), "_range", "left").select(*frame.columns, *running)
+    so_far = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.sum(f"_term_{name}").over(so_far) + F.coalesce(f"_offset_{name}", F.lit(0)) for name in sums}
+    return ranged.join(offsets, ["_range", "_group"], "left").withColumns(running).select(*frame.columns, *sums)
 
 
 def row_numbers(frame: DataFrame, order: Order, name: str, by: Sequence[str] = (), start: int = 1) -> DataFrame:
@@ -46,6 +39,17 @@ def row_numbers(frame: DataFrame, order: Order, name: str, by: Sequence[str] = (
     return numbered.withColumn(name, F.col(name) + (start - 1))
 
 
+def group_ranks(table: DataFrame, by: Sequence[str], orders: Mapping[str, Order]) -> DataFrame:
+    """Number the rows of each group along several orders: in one window if no group is large, else by ranges."""
+    total, largest = table.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
+    if not total or largest <= task_share(table.sparkSession, total):
+        group = Window.partitionBy(*by)
+        return table.withColumns({name: F.row_number().over(group.orderBy(*order)) for name, order in orders.items()})
+    for name, order in orders.items():
+        table = row_numbers(table, order, name, by).withColumn(name, F.col(name).cast("int"))
+    return table
+
+
 def top_k_per_group(frame: DataFrame, by: Sequence[str], order: Order, k: int, name: str = "rank") -> DataFrame:
     """The first k rows of each group, numbered from 1.
 

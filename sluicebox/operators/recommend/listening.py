@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.joins import join_aggregate, union_all
-from sluicebox.operators.ordering import row_numbers, top_k_per_group
+from sluicebox.operators.ordering import group_ranks, top_k_per_group
 from sluicebox.operators.recommend.overlap import HUB_HOLDERS, Overlaps
 from sluicebox.runtime import materialize
 
@@ -38,11 +38,8 @@ def unheard_artists(plays: DataFrame, n_neighbours: int = 5) -> DataFrame:
         .groupBy("user_id", "artist_id")
         .agg(F.sort_array(F.collect_list("other")).alias("neighbour_ids"), F.sum("plays").alias("plays"))
     )
-    ranked = materialize(unheard.withColumn("n_neighbours", F.size("neighbour_ids")))
-    for name, merit in (("rank_by_count", "n_neighbours"), ("rank_by_plays", "plays")):
-        ranked = row_numbers(ranked, [F.desc(merit), "artist_id"], name, by=["user_id"])
-        ranked = ranked.withColumn(name, F.col(name).cast("int"))
-    return ranked
+    orders = {"rank_by_count": [F.desc("n_neighbours"), "artist_id"], "rank_by_plays": [F.desc("plays"), "artist_id"]}
+    return group_ranks(materialize(unheard.withColumn("n_neighbours", F.size("neighbour_ids"))), ["user_id"], orders)
 
 
 def related_artists(plays: DataFrame, k: int = 20, k_popular: int = 10, hub_holders: int = HUB_HOLDERS) -> DataFrame:

@@ -35,10 +35,10 @@ def mine_itemsets(memberships: DataFrame, min_support: float) -> Itemsets:
         raise ValueError(f"min_support must lie in (0, 1], not {min_support}")
     n_baskets = memberships.select("basket").distinct().count()
     if not n_baskets:
-        return Itemsets(memberships.selectExpr("array(item) AS itemset", "0L AS n_baskets"), 0)
+        return Itemsets(memberships.groupBy(F.array("item")).count().toDF("itemset", "n_baskets"), 0)
     min_count = math.ceil(Fraction(str(min_support)) * n_baskets)
 
-    frequent = memberships.groupBy("item").count().where(F.col("count") >= min_count).hint("rebalance")
+    frequent = materialize(memberships.groupBy("item").count().where(F.col("count") >= min_count))
     baskets = memberships.join(frequent, "item", "left_semi").groupBy("basket")
     # Half a basket less keeps the miner's floating-point threshold at exactly min_count.
     miner = FPGrowth(

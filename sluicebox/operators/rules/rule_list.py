@@ -1,206 +1,200 @@
 """RIPPER (Cohen 1995): an ordered list of short rules over categorical traits.
 
-Every question that the learner asks of the data is one aggregate. Only rules and their counts leave Spark.
+Every question that the learner asks of the data is one counting pass. Only the counts leave the executors.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.seeded import uniform
-from sluicebox.runtime import DEFAULT_SEED, materialize
-
-Conditions = tuple[str, ...]
+from sluicebox.operators.blocks import Block, TrainingRows, numpy_column
+from sluicebox.runtime import DEFAULT_SEED, spread
 
 PRUNE_SHARE = 1 / 3
 SURPLUS_BITS = 64
+MAX_FACTS = 30_000
+
+# While it is learned, a rule is a tuple of numbered facts; a fact says that a trait has some value.
+_Rule = tuple[int, ...]
 
 
 @dataclass(frozen=True)
 class RuleList:
-    """Rules as ``(conditions, label)``, tried in order. A condition reads ``trait=value``."""
+    """Rules as ``(conditions, label)``, tried in order; the conditions map traits to their values."""
 
-    traits: Sequence[str]
-    rules: Sequence[tuple[Conditions, str]]
+    rules: Sequence[tuple[dict[str, str], str | None]]
 
     def apply(self, cases: DataFrame) -> DataFrame:
-        """Add ``rule_no``, ``conditions`` and ``predicted`` of the first rule that each case meets."""
+        """Add ``rule_no``, ``conditions`` (as ``trait=value``) and ``predicted`` of the first rule a case meets."""
         outcomes = [
             F.when(
-                _meets(conditions),
+                reduce(lambda met, trait: met & (F.col(trait) == conditions[trait]), conditions, F.lit(True)),
                 F.struct(
                     F.lit(number).alias("rule_no"),
-                    F.lit(sorted(conditions)).cast("array<string>").alias("conditions"),
+                    F.lit(sorted(map("=".join, conditions.items()))).cast("array<string>").alias("conditions"),
                     F.lit(label).cast("string").alias("predicted"),
                 ),
             )
             for number, (conditions, label) in enumerate(self.rules, start=1)
         ]
-        decided = cases.withColumn("facts", _facts(self.traits)).withColumn("outcome", F.coalesce(*outcomes))
-        return decided.select(*cases.columns, "outcome.*")
+        return cases.withColumn("outcome", F.coalesce(*outcomes)).select(*cases.columns, "outcome.*")
 
 
-def fit_rule_list(
-    cases: DataFrame, key: str, traits: Sequence[str], label: str, seed: int = DEFAULT_SEED
-) -> RuleList:
+def fit_rule_list(cases: DataFrame, key: str, traits: Sequence[str], label: str, seed: int = DEFAULT_SEED) -> RuleList:
     """Learn rules for each label from the rarest up; the commonest label becomes the default rule."""
-    profiles = cases.groupBy(
-        _facts(traits).alias("facts"),
-        F.col(label).alias("label"),
+    labels = [row[0] for row in _few(cases.groupBy(label).count().orderBy("count", label))]
+    if len(labels) < 2 or not traits:
+        return RuleList([({}, labels[-1] if labels else None)])
+    facts = sorted(_few(cases.select(F.posexplode(F.array(*traits))).dropna().distinct()))
+    coded = spread(cases).select(
+        _fact_numbers(traits, facts).alias("facts"),
+        (F.array_position(F.lit(labels), F.col(label)) - 1).alias("label"),
         (uniform(seed, F.lit("prune"), key) < PRUNE_SHARE).alias("prunes"),
     )
-    remaining = materialize(profiles.agg(F.count("*").alias("n")))
-    labels = [row.label for row in remaining.groupBy("label").sum("n").orderBy("sum(n)", "label").collect()]
-    n_facts = remaining.select(F.explode("facts")).distinct().count()
+    found = []
+    with TrainingRows(coded, min_rows_per_task=10_000) as rows:
+        for target in range(len(labels) - 1):
+            learner = _ClassLearner(rows, [trait for trait, _ in facts], target, [rule for rule, _ in found])
+            found += [(rule, labels[target]) for rule in learner.learn()]
+    spelled = [({traits[facts[fact][0]]: facts[fact][1] for fact in rule}, outcome) for rule, outcome in found]
+    return RuleList([*spelled, ({}, labels[-1])])
 
-    rules = []
-    for target in labels[:-1]:
-        found = _ClassLearner(remaining, target, n_facts).learn()
-        rules += [(conditions, target) for conditions in found]
-        remaining = remaining.where(~_meets_any(found))
-    return RuleList(traits, [*rules, ((), labels[-1] if labels else None)])
 
+def _few(values: DataFrame) -> list[tuple]:
+    rows = values.take(MAX_FACTS + 1)
+    if len(rows) > MAX_FACTS:
+        raise ValueError(f"traits and label must be categorical, with at most {MAX_FACTS} values in all")
+    return list(map(tuple, rows))
 
-def _facts(traits: Sequence[str]) -> Column:
-    stated = F.array(*(F.concat(F.lit(f"{trait}="), trait) for trait in traits))
-    return F.array_compact(stated.cast("array<string>"))
 
+def _fact_numbers(traits: Sequence[str], facts: Sequence[tuple[int, str]]) -> Column:
+    """The number of each trait's fact; a null gets one beyond all facts."""
+    numbers = {fact: number for number, fact in enumerate(facts)}
 
-def _meets(conditions: Conditions) -> Column:
-    return reduce(lambda met, fact: met & F.array_contains("facts", fact), conditions, F.lit(True))
+    def look_up(rows: np.ndarray) -> np.ndarray:
+        return np.array([[numbers.get(fact, len(numbers)) for fact in enumerate(row)] for row in rows.tolist()])
 
+    return numpy_column(look_up, "array<short>", F.array(*traits))
 
-def _meets_any(rules: Sequence[Conditions]) -> Column:
-    return reduce(lambda met, conditions: met | _meets(conditions), rules, F.lit(False))
 
+class _Coverage(NamedTuple):
+    """Cases of other labels (misses) and of the target (hits), in the parts for growing and for pruning."""
 
-def _subset_bits(n: int, k: int) -> float:
-    """Bits needed to say which k of n things are meant."""
-    return (math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)) / math.log(2)
+    grow_misses: int
+    grow_hits: int
+    prune_misses: int
+    prune_hits: int
 
+    @property
+    def hits(self) -> int:
+        return self.grow_hits + self.prune_hits
 
-class _Coverage(NamedTuple):
-    """Cases of the target label (hits) and of others (misses): in all, and in the part kept for pruning."""
+    @property
+    def misses(self) -> int:
+        return self.grow_misses + self.prune_misses
 
-    hits: int = 0
-    misses: int = 0
-    prune_hits: int = 0
-    prune_misses: int = 0
+    def precision(self) -> float:
+        return (self.prune_hits + 1) / (self.prune_hits + self.prune_misses + 2)
+
+    def errors_saved(self) -> int:
+        return self.prune_hits - self.prune_misses
+
+
+def _count_facts(trait_of: Sequence[int], target: int, tests: Sequence[tuple[list[_Rule], _Rule]], block: Block):
+    """Per test and fact, the coverage among the cases that meet the test's rule but none of its other rules."""
+    facts, kind = block["facts"].astype(np.intp), 2 * block["prunes"] + (block["label"] == target)
+
+    def meets(rule: _Rule) -> np.ndarray:
+        return (facts[:, [trait_of[fact] for fact in rule]] == rule).all(axis=1)
+
+    chosen = (reduce(lambda rows, other: rows & ~meets(other), others, meets(rule)) for others, rule in tests)
+    cells = 4 * facts + kind[:, None]
+    return np.array([np.bincount(cells[rows].ravel(), minlength=4 * len(trait_of) + 4).reshape(-1, 4) for rows in chosen])
+
+
+def _subset_bits(n: int, k: int) -> float:
+    """Bits needed to say which k of n things are meant."""
+    return (math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)) / math.log(2)
 
 
 class _ClassLearner:
-    """Learns the rules that tell one label from the rest."""
+    """Learns the rules that tell one label from the rest, among the cases that earlier rules leave."""
 
-    def __init__(self, profiles: DataFrame, target: str, n_facts: int):
-        is_target = F.col("label") == F.lit(target)
-        self.cases = profiles.withColumns(
-            {"hit": is_target.cast("long") * F.col("n"), "miss": (~is_target).cast("long") * F.col("n")}
-        )
-        self.n_facts = n_facts
-        (self.total,) = self._coverage([F.lit(True)])
+    def __init__(self, rows: TrainingRows, trait_of: Sequence[int], target: int, earlier: list[_Rule]):
+        self.rows, self.trait_of, self.target, self.earlier = rows, trait_of, target, earlier
+        self.n_traits = rows.frame.select(F.size("facts")).first()[0]
+        self.total = self._overall(self._count([([], ())])[0])
 
-    def learn(self) -> list[Conditions]:
+    def learn(self) -> list[_Rule]:
         rules = self._cover([])
         revised = self._revise(rules)
         return self._drop_costly(rules if revised == rules else self._cover(revised))
 
-    def _cover(self, rules: list[Conditions]) -> list[Conditions]:
+    def _cover(self, rules: list[_Rule]) -> list[_Rule]:
         """Add rules for the cases not yet covered, until one is mostly wrong or the list gets too costly."""
         (shortest,) = self._lengths([rules])
         while True:
-            open_cases = ~_meets_any(rules)
-            (grown,) = self._grow([(open_cases, ())])
-            ((rule, covered),) = self._prune([(open_cases, grown)], _precision)
-            if not rule or covered.prune_misses > covered.prune_hits or covered.misses >= covered.hits:
+            ((rule, covered),) = self._grow_and_prune([(rules, ())], _Coverage.precision)
+            if not rule or covered.errors_saved() < 0 or covered.misses >= covered.hits:
                 return rules
             (length,) = self._lengths([[*rules, rule]])
-            if length > shortest + SURPLUS_BITS:
+            if length > shortest + SURPLUS_BITS or (length > shortest and not covered.errors_saved()):
                 return rules
             rules, shortest = [*rules, rule], min(shortest, length)
 
-    def _revise(self, rules: list[Conditions]) -> list[Conditions]:
+    def _revise(self, rules: list[_Rule]) -> list[_Rule]:
         """Regrow each rule, afresh and from itself, given the others; keep the version that costs least."""
-        scopes = [~_meets_any(rules[:i] + rules[i + 1 :]) for i in range(len(rules))]
-        starts = [(scope, start) for scope, rule in zip(scopes, rules) for start in ((), rule)]
-        grown = [(scope, rule) for (scope, _), rule in zip(starts, self._grow(starts))]
-        versions = [rule for rule, _ in self._prune(grown, _errors_saved)]
+        starts = [(rules[:i] + rules[i + 1 :], start) for i, rule in enumerate(rules) for start in ((), rule)]
+        versions = [rule for rule, _ in self._grow_and_prune(starts, _Coverage.errors_saved)]
         for i in range(len(rules)):
             options = dict.fromkeys(filter(None, [rules[i], *versions[2 * i : 2 * i + 2]]))
             rules = self._cheapest([[*rules[:i], option, *rules[i + 1 :]] for option in options])
         return rules
 
-    def _drop_costly(self, rules: list[Conditions]) -> list[Conditions]:
-        while True:
-            best = self._cheapest([rules, *(rules[:i] + rules[i + 1 :] for i in range(len(rules)))])
-            if best == rules:
-                return rules
+    def _drop_costly(self, rules: list[_Rule]) -> list[_Rule]:
+        while (best := self._cheapest([rules, *(rules[:i] + rules[i + 1 :] for i in range(len(rules)))])) != rules:
             rules = best
-
-    def _grow(self, starts: Sequence[tuple[Column, Conditions]]) -> list[Conditions]:
-        """Extend several rules at once, each within its own cases, by the fact with the best FOIL gain."""
-        rules = [rule for _, rule in starts]
-        covered = self._coverage([scope & _meets(rule) for scope, rule in starts])
-        counts = {i: (c.hits - c.prune_hits, c.misses - c.prune_misses) for i, c in enumerate(covered)}
-        while impure := [i for i, (hits, misses) in counts.items() if hits and misses]:
-            precision = F.lit([counts[i][0] / sum(counts[i]) for i in impure])[F.col("test")]
-            gain = F.col("hits") * F.log2(F.col("hits") / (F.col("hits") + F.col("misses")) / precision)
-            candidates = (
-                self._passing([starts[i][0] & _meets(rules[i]) & ~F.col("prunes") for i in impure])
-                .withColumn("fact", F.explode("facts"))
-                .groupBy("test", "fact")
-                .agg(F.sum("hit").alias("hits"), F.sum("miss").alias("misses"))
-                .where(gain > 1e-9)
-            )
-            counts = {}
-            for test, best in candidates.groupBy("test").agg(F.max(F.struct(gain, "*"))).collect():
-                rules[impure[test]] += (best.fact,)
-                counts[impure[test]] = (best.hits, best.misses)
         return rules
 
-    def _prune(self, grown: Sequence[tuple[Column, Conditions]], worth) -> list[tuple[Conditions, _Coverage]]:
-        """Cut each rule back to its shortest beginning that is worth most on the pruning cases."""
-        cuts = [(i, rule[:length]) for i, (_, rule) in enumerate(grown) for length in range(1, len(rule) + 1)]
-        options = [[] for _ in grown]
-        for (i, cut), covered in zip(cuts, self._coverage([grown[i][0] & _meets(cut) for i, cut in cuts])):
-            options[i].append((cut, covered))
-        return [max(own, key=lambda option: worth(option[1]), default=((), _Coverage())) for own in options]
-
-    def _cheapest(self, rule_sets: list[list[Conditions]]) -> list[Conditions]:
-        lengths = self._lengths(rule_sets) if len(rule_sets) > 1 else [0]
-        return rule_sets[lengths.index(min(lengths))]
-
-    def _lengths(self, rule_sets: Sequence[Sequence[Conditions]]) -> list[float]:
-        """Description length of each rule set: the bits for its rules, and for the cases it gets wrong."""
+    def _grow_and_prune(
+        self, starts: Sequence[tuple[list[_Rule], _Rule]], worth: Callable[[_Coverage], float]
+    ) -> list[tuple[_Rule, _Coverage]]:
+        """Extend several rules at once by their best FOIL gain, then cut each back to where it is worth most."""
+        growing, stages = dict(enumerate(starts)), [[] for _ in starts]
+        while growing:
+            counted, growing = list(zip(growing.items(), self._count(list(growing.values())))), {}
+            for (i, (others, rule)), by_fact in counted:
+                covered, (misses, hits) = self._overall(by_fact), by_fact[:-1, :2].T
+                stages[i].append((rule, covered))
+                if covered.grow_hits and covered.grow_misses:
+                    before = covered.grow_hits / (covered.grow_hits + covered.grow_misses)
+                    gains = hits * np.log2(np.maximum(hits, 1) / np.maximum(hits + misses, 1) / before)
+                    if gains.max() > 1e-9:
+                        growing[i] = (others, (*rule, int(gains.argmax())))
+        return [max(own, key=lambda stage: (bool(stage[0]), worth(stage[1]))) for own in stages]
+
+    def _cheapest(self, rule_sets: list[list[_Rule]]) -> list[_Rule]:
+        return rule_sets[np.argmin(self._lengths(rule_sets)) if len(rule_sets) > 1 else 0]
+
+    def _lengths(self, rule_sets: Sequence[list[_Rule]]) -> list[float]:
+        """Description length of each rule set: the bits for its rules, and for the cases that it gets wrong."""
         lengths = []
-        for rules, covered in zip(rule_sets, self._coverage([_meets_any(rules) for rules in rule_sets])):
-            n_covered = covered.hits + covered.misses
-            n_left = self.total.hits + self.total.misses - n_covered
-            theory = sum(_subset_bits(self.n_facts, len(rule)) + math.log2(len(rule) + 1) for rule in rules)
-            errors = _subset_bits(n_covered, covered.misses) + _subset_bits(n_left, self.total.hits - covered.hits)
-            lengths.append(theory / 2 + errors)
+        for rules, left in zip(rule_sets, map(self._overall, self._count([(rules, ()) for rules in rule_sets]))):
+            hits, misses = self.total.hits - left.hits, self.total.misses - left.misses
+            theory = sum(_subset_bits(len(self.trait_of), len(rule)) + math.log2(len(rule) + 1) for rule in rules)
+            lengths.append(theory / 2 + _subset_bits(hits + misses, misses) + _subset_bits(sum(left), left.hits))
         return lengths
 
-    def _coverage(self, tests: Sequence[Column]) -> list[_Coverage]:
-        if not tests:
-            return []
-        held_out = F.col("prunes").cast("long")
-        sums = [F.sum("hit"), F.sum("miss"), F.sum(held_out * F.col("hit")), F.sum(held_out * F.col("miss"))]
-        found = {test: counts for test, *counts in self._passing(tests).groupBy("test").agg(*sums).collect()}
-        return [_Coverage(*found.get(test, ())) for test in range(len(tests))]
-
-    def _passing(self, tests: Sequence[Column]) -> DataFrame:
-        """Each case once for every test that it passes, with the test's position."""
-        return self.cases.select("*", F.posexplode(F.array(*tests)).alias("test", "passes")).where("passes")
-
-
-def _precision(covered: _Coverage) -> float:
-    return (covered.prune_hits + 1) / (covered.prune_hits + covered.prune_misses + 2)
-
+    def _count(self, tests: Sequence[tuple[list[_Rule], _Rule]]) -> np.ndarray:
+        scoped = [(self.earlier + others, rule) for others, rule in tests]
+        return self.rows.sum(partial(_count_facts, self.trait_of, self.target, scoped))
 
-def _errors_saved(covered: _Coverage) -> int:
-    return covered.prune_hits - covered.prune_misses
+    def _overall(self, by_fact: np.ndarray) -> _Coverage:
+        return _Coverage(*(by_fact.sum(axis=0) // self.n_traits).tolist())

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.numeric import share_of_count
-from sluicebox.functions.seeded import random_index, random_order
+from sluicebox.functions.seeded import random_index, random_order, uniform
+from sluicebox.operators.blocks import to_numpy
 from sluicebox.operators.joins import with_totals
 from sluicebox.operators.ordering import Order, row_numbers
 from sluicebox.runtime import DEFAULT_SEED
@@ -49,9 +51,19 @@ def mark_leading(frame: DataFrame, order: Order, share: float, name: str, half_u
     return _placed(frame, order).select(*frame.columns, leading.alias(name))
 
 
-def sample_rows(frame: DataFrame, key: str, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A model-sized uniform sample without replacement: n rows, or all if there are fewer."""
-    return frame.orderBy(random_order(seed, key), key).limit(n)
+def sample_rows(frame: DataFrame, key: str, n: int, seed: int = DEFAULT_SEED, n_rows: int | None = None) -> DataFrame:
+    """A model-sized uniform sample without replacement: n rows, or all if there are fewer.
+
+    The sample is the lowest draws. Those far above their expected level are not even sorted; a known row
+    count ``n_rows`` saves the pass that finds this level.
+    """
+    draw, n_rows = uniform(seed, F.lit("sample"), key), frame.count() if n_rows is None else n_rows
+    return frame.where(draw * n_rows < 2 * n + 100).orderBy(draw, key).limit(n)
+
+
+def sample_vectors(points: DataFrame, n: int, seed: int = DEFAULT_SEED, n_rows: int | None = None) -> np.ndarray:
+    """The vectors of at most n random points ``(id, vector)``, as a matrix."""
+    return to_numpy(sample_rows(points.select("id", "vector"), "id", n, seed, n_rows).toArrow()["vector"])
 
 
 def resample_rows(frame: DataFrame, key: str, n: int, seed: int = DEFAULT_SEED) -> DataFrame:

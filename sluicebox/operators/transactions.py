@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.numeric import to_cents
 from sluicebox.functions.text import strip
 from sluicebox.operators.joins import join_aggregate, with_totals
+from sluicebox.runtime import materialize
 
 # Stock codes that stand for fees and postage rather than for products.
 FEE_CODES = ("AMAZONFEE", "M", "POST", "DOT", "B")
@@ -13,6 +14,8 @@ CANCELLATION_PREFIX = "C"
 ADJUSTMENT_PREFIX = "A"
 LIFECYCLE_DAYS = 90
 
+_MEASURES = ("items", "quantity", "amount", "hour")
+
 
 def line_amount() -> Column:
     """What a line costs, unrounded."""
@@ -43,7 +46,8 @@ def with_invoice_totals(lines: DataFrame) -> DataFrame:
 
 def basket_lines(lines: DataFrame, min_lines: int = 2) -> DataFrame:
     """The sale lines, with trimmed descriptions, of invoices that have enough lines before any filtering."""
-    kept = with_invoice_totals(lines).where(is_sale() & (F.col("invoice_items") >= min_lines))
+    short = lines.groupBy("invoice_no").count().where(F.col("count") < min_lines)
+    kept = join_aggregate(lines.where(is_sale()), short, "invoice_no", "left_anti")
     return kept.select("invoice_no", "stock_code", strip(F.col("description")).alias("description"))
 
 
@@ -70,51 +74,72 @@ def odd_lines(
     return audited.where(F.size("reasons") > 0)
 
 
-def customer_features(sales: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Size, spend, timing and lifecycle features per customer, from sale lines with their invoice totals.
+def customer_features(lines: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Size, spend, timing and lifecycle features of each customer with a sale, from raw lines.
 
-    Statistics run over lines, so a long invoice weighs more. Recency counts to the date ``as_of``, by
-    default the day after the last sale.
+    Statistics run over a customer's sale lines, each carrying the totals of its whole invoice, so a long
+    invoice weighs more. Recency counts to the date ``as_of``, by default the day after the last sale.
     """
-    dated = sales.withColumn("day", F.col("invoice_date").cast("date"))
-    profile = dated.groupBy("customer_id").agg(
-        F.count_distinct("invoice_no").alias("n_invoices"),
-        F.count("*").alias("n_lines"),
-        F.sum("quantity").alias("total_quantity"),
-        F.sum("unit_price").alias("price_sum"),
-        F.sum(line_amount()).alias("spend"),
-        *_statistics("items", F.col("invoice_items")),
-        *_statistics("quantity", F.col("invoice_quantity")),
-        *_statistics("amount", F.col("invoice_total")),
-        *_statistics("hour", F.hour("invoice_date")),
+    purchases = _purchases(lines)
+    n = F.col("n_lines")
+    means = {f"{name}_mean": F.sum(n * F.col(name).cast("double")) / F.sum(n) for name in _MEASURES}
+
+    def statistics(name: str) -> list[Column]:
+        variance = F.try_divide(F.sum(n * (F.col(name) - F.col(f"{name}_mean")) ** 2), F.sum(n) - 1)
+        return _named_statistics(name, F.min(f"{name}_mean"), F.sqrt(variance), F.min(name), F.max(name))
+
+    profile = (
+        with_totals(purchases, ["customer_id"], n_invoices=F.count_distinct("invoice_no"), **means)
+        .groupBy("customer_id", "n_invoices")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_lines", "total_quantity", "price_sum", "spend")),
+            *(figure for name in _MEASURES for figure in statistics(name)),
+        )
     )
-    timing = with_totals(_purchase_timing(dated), start=F.min("first_date"), end=F.max("last_date"))
-    today = F.lit(as_of).cast("date") if as_of else F.date_add("end", 1)
+    start, end = purchases.agg(F.min("day"), F.max("day")).first()
+    today = F.lit(as_of).cast("date") if as_of else F.date_add(F.lit(end), 1)
     lifecycle = {
         "recency_days": F.datediff(today, "last_date"),
-        "is_new": F.datediff("end", "first_date") < LIFECYCLE_DAYS,
-        "is_lost": F.datediff("last_date", "start") < LIFECYCLE_DAYS,
+        "is_new": F.datediff(F.lit(end), "first_date") < LIFECYCLE_DAYS,
+        "is_lost": F.datediff("last_date", F.lit(start)) < LIFECYCLE_DAYS,
     }
-    return profile.join(timing.withColumns(lifecycle).drop("start", "end"), "customer_id")
+    return profile.join(_purchase_timing(purchases), "customer_id").withColumns(lifecycle)
+
 
+def _purchases(lines: DataFrame) -> DataFrame:
+    """The sale lines of known customers, summed by invoice and hour, with the totals of the whole invoice.
 
-def _statistics(name: str, value: Column) -> list[Column]:
-    return _named_statistics(name, F.avg(value), F.stddev_samp(value), F.min(value), F.max(value))
+    The lines are read once and reduced before any shuffle; every later step works on these sums.
+    """
+    buyer = F.when(is_sale(), F.col("customer_id")).alias("customer_id")
+    parts = materialize(
+        lines.groupBy("invoice_no", buyer, F.to_date("invoice_date").alias("day"), F.hour("invoice_date").alias("hour")).agg(
+            F.count("*").alias("n_lines"),
+            F.sum("quantity").alias("total_quantity"),
+            F.sum("unit_price").alias("price_sum"),
+            F.sum(line_amount()).alias("spend"),
+        )
+    )
+    invoices = parts.groupBy("invoice_no").agg(
+        F.sum("n_lines").alias("items"), F.sum("total_quantity").alias("quantity"), to_cents(F.sum("spend")).alias("amount")
+    )
+    return materialize(join_aggregate(parts.dropna(subset=["customer_id"]), invoices, "invoice_no"))
 
 
 def _named_statistics(name: str, mean: Column, sd: Column, low: Column, high: Column) -> list[Column]:
-    exact_sd = F.when(low < high, sd).when(sd.isNotNull(), 0.0)
-    figures = {"mean": mean, "sd": exact_sd, "min": low, "max": high, "range": high - low}
+    """Where all values are equal, the mean is that value and the deviation 0, free of floating-point error."""
+    mean, sd = F.when(low < high, mean).otherwise(low), F.when(low < high, sd).when(sd.isNotNull(), 0.0)
+    figures = {"mean": mean, "sd": sd, "min": low, "max": high, "range": high - low}
     return [figure.alias(f"{name}_{suffix}") for suffix, figure in figures.items()]
 
 
-def _purchase_timing(dated: DataFrame) -> DataFrame:
+def _purchase_timing(purchases: DataFrame) -> DataFrame:
     """Statistics of the days between a customer's consecutive lines, and their first and last date.
 
     All lines of a day but the first have gap 0, so it is enough to order a customer's days, of which the
     calendar allows few, rather than their lines.
     """
-    days = dated.groupBy("customer_id", "day").agg(F.count("*").alias("n"))
+    days = purchases.groupBy("customer_id", "day").agg(F.sum("n_lines").alias("n"))
     previous = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
     gap, same_day = F.col("gap"), F.when(F.col("n") > 1, 0)
     n_gaps = F.sum("n") - 1

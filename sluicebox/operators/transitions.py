@@ -66,7 +66,7 @@ def q_table(
     )
     q = np.zeros((n_states, N_ACTIONS))
     with TrainingRows(moves, min_rows_per_task=100_000) as rows:
-        for _ in range(sweeps if rows.count else 0):
+        for _ in range(sweeps):
             counts, targets = rows.sum(partial(_target_sums, discount * q.max(axis=1)))
             q += rate * (targets / np.maximum(counts, 1) - q)
     states = moves.groupBy("state_id").agg(F.sum("n").alias("n_steps"))
@@ -92,7 +92,7 @@ def fitted_q(
     with TrainingRows(examples, min_rows_per_task=20_000) as rows:
         low, high = rows.frame.agg(F.least(F.min("reward"), F.lit(0)), F.greatest(F.max("reward"), F.lit(0))).first()
         limits = low / (1 - discount), high / (1 - discount)
-        for _ in range(refits if rows.count else 0):
+        for _ in range(refits):
             gradients, squares, crosses = rows.sum(partial(_bellman_statistics, network, discount, limits))
             solution = np.linalg.solve(squares + 1e-4 * rows.count * np.eye(squares.shape[1]), crosses[:, :, None])[:, :, 0].T
             optimizer.step(network.parameters[:-2], [gradient / rows.count for gradient in gradients[:-2]])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.arrays import sound_vector
 from sluicebox.functions.seeded import random_index, uniform
 from sluicebox.operators import transitions
+from sluicebox.plans import model_job
 from sluicebox.runtime import DEFAULT_SEED, materialize
 from sluicebox.sources.tables import read_table
 
@@ -29,12 +30,17 @@ def replay_batches(spark: SparkSession, data_dir: str, memory: int = 100, batch:
     return drawn.select(*STEP_KEY, "age", "action_no", "reward", "done", "in_batch")
 
 
+@model_job("state_id int, n_steps long, q0 double, q1 double, best_action int")
 def tabular_policy(spark: SparkSession, data_dir: str, sweeps: int = 50) -> DataFrame:
     """Both action values and the better action for each binned state that was visited."""
     table = transitions.q_table(_observed_steps(spark, data_dir), STATE_BOUNDS, sweeps=sweeps)
     return table.selectExpr("state_id", "n_steps", *_GREEDY)
 
 
+@model_job(
+    "run_id long, episode_no int, step_no int, action_no int, q0 double, q1 double, best_action int, "
+    "next_action int"
+)
 def fitted_values(
     spark: SparkSession, data_dir: str, discount: float = 0.95, exploration: float = 0.01, seed: int = DEFAULT_SEED
 ) -> DataFrame:

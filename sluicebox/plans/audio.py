@@ -11,6 +11,7 @@ from sluicebox.operators.learning.autoencoder import fit_autoencoder
 from sluicebox.operators.media import audio
 from sluicebox.operators.ordering import row_numbers
 from sluicebox.operators.sampling import mark_leading
+from sluicebox.plans import model_job
 from sluicebox.runtime import DEFAULT_SEED, materialize, spread
 from sluicebox.sources.files import scan_files
 from sluicebox.sources.outputs import OutputFolder
@@ -39,11 +40,16 @@ def spectrograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return audio.spectrogram_frames(_clips(read_table(spark, data_dir, "media_files")))
 
 
+@model_job("file_path string, is_valid boolean, latent array<double>, loss double")
 def latent_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """A short code for each track, learned by an autoencoder on the spectrograms of the most common size."""
     return _encode(materialize(_clips(read_table(spark, data_dir, "media_files"))), OutputFolder(spark, output_dir), seed)
 
 
+@model_job(
+    "node_no long, file_path string, latent array<double>, left_node long, right_node long, height double, "
+    "n_tracks long"
+)
 def similarity_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """The Ward tree of the training tracks' latent vectors: leaves in path order from 0, then one node per merge."""
     clips, output = materialize(_clips(read_table(spark, data_dir, "media_files"))), OutputFolder(spark, output_dir)

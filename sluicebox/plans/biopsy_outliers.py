@@ -10,12 +10,14 @@ from sluicebox.operators.outliers.local_factor import local_outlier_factors
 from sluicebox.operators.outliers.one_class import one_class_margins
 from sluicebox.operators.outliers.robust_distance import robust_distances
 from sluicebox.operators.outliers.voting import flag_aucs, weighted_vote
+from sluicebox.plans import model_job
 from sluicebox.plans.biopsy import complete_cases
 from sluicebox.runtime import DEFAULT_SEED, map_concurrently, materialize, spread
 from sluicebox.sources.outputs import OutputFolder
 from sluicebox.sources.tables import BIOPSY_SCORES
 
 
+@model_job("case_id long, pc1 double, pc2 double, share1 double, share2 double, is_suspect boolean")
 def principal_component_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case on the first two principal components, flagged if it lies apart or among the other diagnosis."""
     cases = complete_cases(spark, data_dir)
@@ -34,6 +36,7 @@ def principal_component_suspects(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+@model_job("case_id long, in_support boolean, raw_distance double, distance double, is_outlier boolean")
 def robust_distance_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cases far from a centre that the outliers themselves cannot pull away; both covariances are reported."""
     fit = robust_distances(complete_cases(spark, data_dir))
@@ -53,6 +56,7 @@ def local_outliers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return _by_case(local_outlier_factors(complete_cases(spark, data_dir), k))
 
 
+@model_job("case_id long, margin double, is_outlier boolean")
 def boundary_outliers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cases outside a smooth boundary that leaves out about as many cases as are malignant."""
     cases = complete_cases(spark, data_dir)

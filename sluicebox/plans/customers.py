@@ -48,13 +48,13 @@ def feature_table(
         date_range=lines.agg(F.min("invoice_date").alias("earliest"), F.max("invoice_date").alias("latest")),
     )
     output.write_parquet("anonymous_sales", lines.where(transactions.is_sale() & F.isnull("customer_id")))
-    features = _features(lines, as_of)
+    features = transactions.customer_features(lines, as_of)
     return read_csv(spark, output.write_csv("customer_features", features), features.schema)
 
 
 def scaled_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each customer's clustering features before and after standardising; ``scaling`` holds the way back."""
-    prepared, scaler = prepare_for_clustering(_features(read_table(spark, data_dir, "retail_lines")))
+    prepared, scaler = prepare_for_clustering(transactions.customer_features(read_table(spark, data_dir, "retail_lines")))
     OutputFolder(spark, output_dir).write_json("scaling", scaler.to_frame(spark))
     entries = F.arrays_zip(
         F.lit(list(scaler.offsets)).alias("feature"),
@@ -78,12 +78,7 @@ def prepare_for_clustering(features: DataFrame) -> tuple[DataFrame, Scaler]:
 
 def customer_points(spark: SparkSession, data_dir: str, features: Sequence[str] | None = None) -> DataFrame:
     """``(id, vector)``: each customer as a point with some, or all, of the standardised features."""
-    prepared, scaler = prepare_for_clustering(_features(read_table(spark, data_dir, "retail_lines")))
+    prepared, scaler = prepare_for_clustering(transactions.customer_features(read_table(spark, data_dir, "retail_lines")))
     if unknown := set(features or ()) - set(scaler.offsets):
         raise ValueError(f"unknown customer features: {sorted(unknown)}")
     return materialize(prepared.select(F.col("customer_id").alias("id"), scaler.vector(features).alias("vector")))
-
-
-def _features(lines: DataFrame, as_of: str | None = None) -> DataFrame:
-    sales = transactions.with_invoice_totals(lines).where(transactions.is_sale() & F.isnotnull("customer_id"))
-    return transactions.customer_features(sales, as_of)

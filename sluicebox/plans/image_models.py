@@ -11,14 +11,14 @@ from sluicebox.functions.media import file_name
 from sluicebox.operators.dense import softmax
 from sluicebox.operators.joins import union_all
 from sluicebox.operators.learning import metrics
-from sluicebox.operators.learning.classifier_networks import Design, train_classifiers
+from sluicebox.operators.learning.classifier_networks import HISTORY_SCHEMA, Design, train_classifiers
 from sluicebox.operators.learning.evolution import evolve_pipeline
 from sluicebox.operators.learning.linear import fit_class_means, fit_softmax_layer, score_batches
 from sluicebox.operators.learning.networks import Adam, GradientDescent, Network
 from sluicebox.operators.media.images import ImageKind, block_means, pixel_vector, pooled_features, unit_pixels
 from sluicebox.operators.ordering import row_numbers
 from sluicebox.operators.sampling import mark_leading, random_split
-from sluicebox.plans import ensure
+from sluicebox.plans import ensure, model_job
 from sluicebox.runtime import DEFAULT_SEED, materialize, spread
 from sluicebox.sources.files import read_delimited, scan_files
 from sluicebox.sources.models import load_model, save_model
@@ -41,6 +41,7 @@ DIGIT_DESIGNS = (
 )
 
 
+@model_job("file_path string, file_name string, split string, label int, probability double, predicted int")
 def aerial_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, image_dir: str | None = None
 ) -> DataFrame:
@@ -81,6 +82,7 @@ def aerial_submission(
     return scored
 
 
+@model_job(HISTORY_SCHEMA)
 def digit_networks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 20, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -98,6 +100,7 @@ def digit_networks(
     return trained.history
 
 
+@model_job("file_path string, label int, probabilities array<double>, predicted int")
 def digit_scoring(
     spark: SparkSession,
     data_dir: str,
@@ -119,6 +122,7 @@ def digit_scoring(
     return scored
 
 
+@model_job("file_path string, label int, is_test boolean, predicted int, winner string, cv_accuracy double")
 def digit_classifier_search(
     spark: SparkSession,
     data_dir: str,
@@ -151,6 +155,7 @@ def digit_classifier_search(
     return scored
 
 
+@model_job("vec_id long, label int, is_valid boolean, probabilities array<double>, predicted int")
 def softmax_head(spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = 64) -> DataFrame:
     """Train only a new softmax layer on frozen embeddings, validating on the last tenth of them."""
     rows = read_table(spark, data_dir, "embeddings")

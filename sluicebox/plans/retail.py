@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.dates import calendar_fields
+from sluicebox.functions.numeric import to_cents
 from sluicebox.operators import profiling, transactions
 from sluicebox.operators.rules.itemsets import association_rules, mine_itemsets, rank_by_lift
 from sluicebox.plans import ensure
@@ -34,14 +35,16 @@ def missing_customer_box_stats(
     spark: SparkSession, data_dir: str, max_quantity: int = 50, max_total: float = 1000.0
 ) -> DataFrame:
     """Whether anonymous sales differ from the others, judged by box plots of ordinary-sized purchases."""
-    lines = transactions.with_invoice_totals(read_table(spark, data_dir, "retail_lines"))
-    measures = lines.where(transactions.is_sale()).select(
-        F.col("customer_id").isNull().alias("missing_customer"),
-        F.when(F.col("quantity") < max_quantity, F.col("quantity")).alias("quantity"),
-        F.when(F.col("invoice_total") < max_total, F.col("invoice_total")).alias("invoice_total"),
+    lines = read_table(spark, data_dir, "retail_lines")
+    is_anonymous = F.when(transactions.is_sale(), F.isnull("customer_id"))
+    quantities = lines.where(F.col("quantity") < max_quantity).groupBy("quantity", is_anonymous).count().dropna()
+    invoices = lines.groupBy("invoice_no").agg(
+        to_cents(F.sum(transactions.line_amount())).alias("total"),
+        F.create_map(F.lit(True), F.count_if(is_anonymous), F.lit(False), F.count_if(~is_anonymous)).alias("sales"),
     )
-    values = measures.unpivot("missing_customer", ["quantity", "invoice_total"], "measure", "value")
-    return profiling.box_stats(values, "value", ["measure", "missing_customer"])
+    totals = invoices.where(F.col("total") < max_total).select(F.lit("invoice_total"), "total", F.explode("sales"))
+    counts = totals.union(quantities.select(F.lit("quantity"), "*")).toDF("measure", "value", "missing_customer", "n")
+    return profiling.box_stats(counts.where("n > 0"), "value", ["measure", "missing_customer"], count="n")
 
 
 def line_features(spark: SparkSession, data_dir: str) -> DataFrame:

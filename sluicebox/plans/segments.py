@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import argmax
-from sluicebox.operators.blocks import TrainingRows
+from sluicebox.operators.blocks import NoTrainingRows, TrainingRows
 from sluicebox.operators.clustering import dendrogram
 from sluicebox.operators.clustering.dbscan import dbscan
 from sluicebox.operators.clustering.density import density_clusters
@@ -20,6 +20,7 @@ from sluicebox.operators.clustering.ward import ward_linkage
 from sluicebox.operators.joins import with_totals
 from sluicebox.operators.learning.metrics import mark_best
 from sluicebox.operators.neighbours.search import nearest_neighbours, neighbour_rows
+from sluicebox.plans import model_job
 from sluicebox.plans.customers import customer_points
 from sluicebox.runtime import DEFAULT_SEED, map_concurrently, materialize, spread
 from sluicebox.sources.outputs import OutputFolder
@@ -27,6 +28,7 @@ from sluicebox.sources.outputs import OutputFolder
 REFINED_FEATURES = ("items_mean", "amount_mean", "gap_mean", "recency_days")
 
 
+@model_job("customer_id long, segment int, distance double")
 def kmeans_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -43,6 +45,7 @@ def kmeans_segments(
     )
 
 
+@model_job("customer_id long, segment int, probabilities array<double>")
 def soft_segments(
     spark: SparkSession,
     data_dir: str,
@@ -59,10 +62,16 @@ def soft_segments(
     )
 
 
+@model_job(
+    "k int, centres array<array<double>>, cost double, mean_distance double, mean_silhouette double, "
+    "chord_distance double, is_elbow boolean, is_best_silhouette boolean"
+)
 def kmeans_sweep(spark: SparkSession, data_dir: str, max_k: int = 19, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cost and mean silhouette for each number of segments from 2, marking the elbow and the best silhouette."""
     points = customer_points(spark, data_dir)
     ks = range(2, min(max_k + 1, points.select("vector").distinct().count()))
+    if not ks:
+        raise NoTrainingRows("a sweep needs at least three distinct points")
     with TrainingRows(points, min_rows_per_task=250) as rows:
         models = fit_kmeans(rows, ks, seed=seed)
     figures = [(i, k, m.centres.tolist(), m.cost, m.mean_distance) for i, (k, m) in enumerate(zip(ks, models))]
@@ -75,6 +84,7 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, max_k: int = 19, seed: int
     return mark_best(sweep, "is_best_silhouette", F.col("mean_silhouette"), ["k"])
 
 
+@model_job("customer_id long, segment int, silhouette double, segment_mean double")
 def segment_silhouettes(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """How well each customer fits their k-means segment, from -1 to 1, and the mean of that segment."""
     points = customer_points(spark, data_dir)
@@ -85,6 +95,7 @@ def segment_silhouettes(spark: SparkSession, data_dir: str, k: int = 5, seed: in
     return with_totals(materialize(values), ["segment"], segment_mean=F.avg("silhouette"))
 
 
+@model_job("k int, customer_id long, component int, mean_silhouette double, is_best boolean")
 def mixture_sweep(spark: SparkSession, data_dir: str, max_k: int = 9, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each customer's component in Gaussian mixtures of each size from 2, marking the best silhouette."""
     points = customer_points(spark, data_dir)
@@ -100,12 +111,14 @@ def mixture_sweep(spark: SparkSession, data_dir: str, max_k: int = 9, seed: int
     )
 
 
+@model_job("customer_id long, medoid_id long, distance double")
 def representative_customers(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """The k real customers who best stand for all others, and each customer's distance to the nearest."""
     points = customer_points(spark, data_dir)
     return _by_customer(assign_to_medoids(points, fit_medoids(points, k, seed)))
 
 
+@model_job("customer_id long, cluster int")
 def spectral_segments(
     spark: SparkSession, data_dir: str, k: int = 5, gamma: float = 1.0, seed: int = DEFAULT_SEED
 ) -> DataFrame:

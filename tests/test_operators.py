@@ -45,6 +45,13 @@ def test_a_hot_key_is_numbered_across_ranges(spark, lopsided):
         assert "SinglePartition" not in executed_plan(numbered)
 
 
+def test_group_ranks_agree_with_and_without_a_hot_key(lopsided):
+    orders = {"up": ["id"], "down": [F.desc("id")]}
+    with_hot, without = (ordering.group_ranks(rows, ["key"], orders) for rows in (lopsided, lopsided.where("key > 0")))
+    assert with_hot.where("key = 0 AND up + down = 30001").count() == 30_000
+    assert_same_rows(with_hot.where("key = 1").collect(), without.where("key = 1").collect())
+
+
 @pytest.mark.parametrize("k", [3, 1500])
 def test_top_k_of_any_size(lopsided, k):
     top = ordering.top_k_per_group(lopsided, ["key"], ["id"], k).where("key = 0")
