@@ -1,21 +1,25 @@
-"""Kernel machines through an explicit feature map on landmarks (Williams and Seeger 2001)."""
+"""Kernel machines through an explicit feature map on landmarks (Williams and Seeger 2001).
+
+They are trained in the primal, by Newton steps on a hinge whose corner is rounded less and less (Chapelle
+2007). That takes a few dozen scans, where the line searches of MLlib's LinearSVC take hundreds.
+"""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from sluicebox.operators.blocks import NoTrainingRows, TrainingRows, numpy_column
-from sluicebox.operators.dense import row_product, squared_norms
+from sluicebox.operators.blocks import Block, NoTrainingRows, TrainingRows, numpy_column
+from sluicebox.operators.dense import row_product, sigmoid, squared_norms, with_intercept
+from sluicebox.operators.learning.linear import newton_minimize
 from sluicebox.operators.sampling import sample_vectors
 from sluicebox.runtime import DEFAULT_SEED
 
 KERNELS = ("linear", "poly", "rbf", "sigmoid")
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Widths of the hinge's rounded corner, in units of the margin; each fit starts the next.
+CORNER_WIDTHS = (0.5, 0.1, 0.02)
 
 
 @dataclass(frozen=True)
@@ -56,13 +60,28 @@ def fit_kernel_map(points: DataFrame, kernel: str, n_landmarks: int = 200, seed:
 def support_vector_margin(cases: DataFrame, kernel: str, cost: float = 1.0, seed: int = DEFAULT_SEED) -> Column:
     """Train a hinge-loss classifier on 0/1 labels, and return its decision value for ``vector``."""
     mapping = fit_kernel_map(cases, kernel, seed=seed)
-    mapped = cases.select(numpy_column(mapping, "array<double>", "vector").alias("mapped"), "label")
-    with TrainingRows(mapped, min_rows_per_task=5000) as rows:
-        examples = rows.frame.select(
-            array_to_vector(F.col("mapped")).alias("features"), F.col("label").alias("label", metadata=_TWO_CLASSES)
-        )
-        model = LinearSVC(regParam=1 / (cost * rows.count), standardization=False, tol=1e-4).fit(examples)
-    return mapping.margin(model.coefficients.toArray(), model.intercept)
+    point = np.zeros(1 + mapping.projection.shape[1])
+    is_weight = np.arange(len(point)) > 0
+
+    def objective(width: float, at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def terms(block: Block) -> tuple[float, np.ndarray, np.ndarray]:
+            against = with_intercept(mapping(block["vector"])) * (1 - 2 * block["label"])[:, None]
+            return rounded_hinge(against, 1 + against @ at, width)
+
+        loss, gradient, hessian = (cost * term for term in rows.sum(terms))
+        return loss + at[1:] @ at[1:] / 2, gradient + at * is_weight, hessian + np.diag(is_weight)
+
+    with TrainingRows(cases.select("vector", "label"), min_rows_per_task=5000) as rows:
+        for width in CORNER_WIDTHS:
+            point = newton_minimize(partial(objective, width), point, tolerance=1e-2, max_passes=15).point
+    return mapping.margin(point[1:], float(point[0]))
+
+
+def rounded_hinge(inputs: np.ndarray, shortfall: np.ndarray, width: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """Sum, gradient and Hessian of max(0, shortfall) with a rounded corner; ``inputs`` are its derivatives."""
+    slope = sigmoid(shortfall / width)
+    bent = inputs * np.sqrt((slope - slope**2) / width)[:, None]
+    return width * np.logaddexp(0, shortfall / width).sum(), slope @ inputs, bent.T @ bent
 
 
 def _kernel_matrix(kernel: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -30,8 +30,9 @@ def distinct_points(points: DataFrame) -> DataFrame:
 
 def choose_pivots(points: DataFrame, cell_rows: int | None = None, seed: int = DEFAULT_SEED) -> np.ndarray:
     """Pivots for cells of about ``cell_rows`` points: a sample, moved to local means to even out the cells."""
-    n_points = points.count()
-    cell_rows = cell_rows or min(max(n_points // 16, 64), TILE_ROWS // 2)
+    n_points, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    # Wide vectors cost more to send to a cell and are ruled out from fewer, so their cells are larger.
+    cell_rows = cell_rows or min(max(n_points // 16, 64), 32 * max(width or 0, 32))
     n_cells = min(math.ceil(n_points / cell_rows), MAX_CELLS)
     sample = sample_vectors(points, n_cells * SAMPLE_ROWS_PER_CELL, seed, n_points)
     pivots = sample[:n_cells]

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.blocks import Block, TrainingRows
-from sluicebox.operators.dense import sigmoid, with_intercept
-from sluicebox.operators.learning.kernels import KernelMap, fit_kernel_map
+from sluicebox.operators.dense import with_intercept
+from sluicebox.operators.learning.kernels import KernelMap, fit_kernel_map, rounded_hinge
 from sluicebox.operators.learning.linear import newton_minimize
 from sluicebox.operators.ordering import exact_quantiles
 from sluicebox.runtime import DEFAULT_SEED, materialize
@@ -41,9 +41,7 @@ def _objective(rows: TrainingRows, mapping: KernelMap, nu: float, width: float):
     def evaluate(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         def hinge_terms(block: Block) -> tuple[float, np.ndarray, np.ndarray]:
             inputs = with_intercept(-mapping(block["vector"]))
-            shortfall = inputs @ point / width
-            slope = sigmoid(shortfall)
-            return width * np.logaddexp(0, shortfall).sum(), slope @ inputs, (inputs.T * (slope - slope**2)) @ inputs / width
+            return rounded_hinge(inputs, inputs @ point, width)
 
         value, gradient, hessian = (term / (nu * rows.count) for term in rows.sum(hinge_terms))
         offset, weights = point[0], point[1:]

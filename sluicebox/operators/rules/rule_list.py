@@ -21,6 +21,9 @@ PRUNE_SHARE = 1 / 3
 SURPLUS_BITS = 64
 MAX_FACTS = 30_000
 
+# A rule must cover this share of its label, which keeps the list readable however many cases there are.
+MIN_COVERED_SHARE = 0.001
+
 # While it is learned, a rule is a tuple of numbered facts; a fact says that a trait has some value.
 _Rule = tuple[int, ...]
 
@@ -138,14 +141,15 @@ class _ClassLearner:
         return self._drop_costly(rules if revised == rules else self._cover(revised))
 
     def _cover(self, rules: list[_Rule]) -> list[_Rule]:
-        """Add rules for the cases not yet covered, until one is mostly wrong or the list gets too costly."""
+        """Add rules for the cases not yet covered, until one is wrong or trifling, or the list gets too costly."""
         (shortest,) = self._lengths([rules])
         while True:
             ((rule, covered),) = self._grow_and_prune([(rules, ())], _Coverage.precision)
-            if not rule or covered.errors_saved() < 0 or covered.misses >= covered.hits:
+            is_mostly_wrong = covered.errors_saved() < 0 or covered.misses >= covered.hits
+            if not rule or is_mostly_wrong or covered.hits < MIN_COVERED_SHARE * self.total.hits:
                 return rules
             (length,) = self._lengths([[*rules, rule]])
-            if length > shortest + SURPLUS_BITS or (length > shortest and not covered.errors_saved()):
+            if length > shortest + SURPLUS_BITS:
                 return rules
             rules, shortest = [*rules, rule], min(shortest, length)
 
