@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.blocks import Block, flat_map_blocks
 from sluicebox.operators.ordering import row_numbers
-from sluicebox.runtime import materialize, shuffle_width
+from sluicebox.runtime import distribute, materialize
 
 MAX_PERIODS = 5000
 KERNEL_CELLS = 1_000_000
@@ -30,13 +30,16 @@ def change_points(
         raise ValueError(f"{length} periods exceed {MAX_PERIODS}; use longer periods")
     calendar = F.broadcast(calendar.withColumn("position", F.col("position").cast("int")))
     entries = F.map_from_entries(F.collect_list(F.struct("position", F.col("value").cast("double"))))
-    series = values.join(calendar, period).repartition(shuffle_width(values.sparkSession), key).groupBy(key)
+    series = distribute(values.join(calendar, period), key).groupBy(key)
 
     def segment(block: Block) -> Iterator[Block]:
         matrix, marks = block["entries"].dense(length), np.array([*range(0, length, stride), length])
-        for rows in np.array_split(np.arange(len(matrix)), min(len(matrix), math.ceil(matrix.size * length / KERNEL_CELLS))):
+        n_pieces = min(len(matrix), math.ceil(matrix.size * length / KERNEL_CELLS))
+        for rows in np.array_split(np.arange(len(matrix)), n_pieces):
             successors = _best_successors(_segment_costs(matrix[rows], marks, min_length) + penalty)
-            shifts = [(block[key][r], *shift) for r, own in zip(rows, successors) for shift in _shifts(matrix[r], marks, own)]
+            shifts = [
+                (block[key][r], *shift) for r, own in zip(rows, successors) for shift in _shifts(matrix[r], marks, own)
+            ]
             if shifts:
                 yield dict(zip((key, "position", "mean_before", "mean_after"), map(list, zip(*shifts))))
 
@@ -61,7 +64,8 @@ def _segment_costs(series: np.ndarray, marks: np.ndarray, min_length: int) -> np
 def _best_successors(costs: np.ndarray) -> np.ndarray:
     """Per series and mark, the next mark of the best segmentation of all that follows."""
     n_series, n_marks, _ = costs.shape
-    totals, counts, successors = np.zeros((n_series, n_marks)), np.zeros((n_series, n_marks)), np.zeros((n_series, n_marks), int)
+    totals, counts = np.zeros((2, n_series, n_marks))
+    successors = np.zeros((n_series, n_marks), int)
     rows = np.arange(n_series)
     for mark in reversed(range(n_marks - 1)):
         options = costs[:, mark] + totals

@@ -19,7 +19,7 @@ from sluicebox.operators.blocks import Block, map_groups
 from sluicebox.operators.graph.components import named_by_smallest
 from sluicebox.operators.graph.edges import both_ways, relabel
 from sluicebox.operators.joins import join_aggregate, with_totals
-from sluicebox.runtime import DEFAULT_SEED, advance, discard, materialize, shuffle_width
+from sluicebox.runtime import DEFAULT_SEED, advance, discard, distribute, materialize
 
 TASK_EDGES = 20_000
 SWEEPS_PER_LEVEL = 10
@@ -40,7 +40,7 @@ def map_communities(
     live, labels = original, components.select("graph", "node", F.col("node").alias("community"))
     for level in itertools.count():
         large = materialize(live.groupBy("graph").count().where(F.col("count") > task_edges))
-        fitting = live.join(large, "graph", "left_anti").repartition(shuffle_width(edges.sparkSession), "graph")
+        fitting = distribute(live.join(large, "graph", "left_anti"), "graph")
         labels = _compose(labels, map_groups(fitting, ["graph"], lambda g: _solve(g, seed), labels.schema.toDDL()))
         if large.isEmpty():
             break
@@ -48,7 +48,9 @@ def map_communities(
         moved = _move_nodes(live, seed + level)
         labels = _compose(labels, moved)
         shrunk = moved.groupBy("graph").agg((F.count_distinct("community") < F.count("*")).alias("shrunk"))
-        live = _contracted(relabel(live.join(shrunk.where("shrunk"), "graph", "left_semi"), moved, "community", ["graph"]))
+        live = _contracted(
+            relabel(live.join(shrunk.where("shrunk"), "graph", "left_semi"), moved, "community", ["graph"])
+        )
 
     whole = components.withColumnRenamed("component", "community")
     lengths = code_lengths(original, labels).join(code_lengths(original, whole).toDF("graph", "undivided"), "graph")
@@ -60,7 +62,9 @@ def map_communities(
 def code_lengths(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """``(graph, length)`` of a partition, comparable among partitions of the same weighted graph."""
     arcs = both_ways(relabel(edges, labels, "community", ["graph"]))
-    modules = arcs.groupBy("graph", "src").agg(F.sum("weight").alias("volume"), F.expr("sum(if(src = dst, 0, weight)) exit"))
+    modules = arcs.groupBy("graph", "src").agg(
+        F.sum("weight").alias("volume"), F.expr("sum(if(src = dst, 0, weight)) exit")
+    )
     own_codes = F.sum(_xlogx(F.col("exit") + F.col("volume")) - 2 * _xlogx(F.col("exit")))
     return modules.groupBy("graph").agg((_xlogx(F.sum("exit")) + own_codes).alias("length"))
 
@@ -99,13 +103,21 @@ def _move_nodes(edges: DataFrame, seed: int) -> DataFrame:
     """Sweeps of simultaneous moves. Only a random half moves at a time, or neighbours would just swap places."""
     arcs = both_ways(edges)
     sizes = [F.sum("weight").alias("volume"), F.expr("sum(if(src = dst, 0, weight)) AS external")]
-    nodes = materialize(arcs.groupBy("graph", F.col("src").alias("node")).agg(*sizes).withColumn("community", F.col("node")))
+    nodes = materialize(
+        arcs.groupBy("graph", F.col("src").alias("node")).agg(*sizes).withColumn("community", F.col("node"))
+    )
     for sweep in range(SWEEPS_PER_LEVEL):
-        reached = arcs.where("src != dst").join(nodes.selectExpr("graph", "node dst", "community goal"), ["graph", "dst"])
-        links = materialize(reached.groupBy("graph", F.col("src").alias("node"), "goal").agg(F.sum("weight").alias("links")))
+        reached = arcs.where("src != dst").join(
+            nodes.selectExpr("graph", "node dst", "community goal"), ["graph", "dst"]
+        )
+        links = materialize(
+            reached.groupBy("graph", F.col("src").alias("node"), "goal").agg(F.sum("weight").alias("links"))
+        )
         takes_turn = uniform(seed, F.lit(sweep), "node") < 0.5
         wishing = nodes.drop("goal").join(_best_moves(nodes.drop("goal"), links), ["graph", "node"], "left")
-        nodes = advance(nodes, wishing.withColumn("community", F.coalesce(F.when(takes_turn, F.col("goal")), "community")))
+        nodes = advance(
+            nodes, wishing.withColumn("community", F.coalesce(F.when(takes_turn, F.col("goal")), "community"))
+        )
         discard(links)
         restless = nodes.groupBy("graph").agg((F.count("goal") / F.count("*")).alias("share"))
         if restless.where(F.col("share") > MIN_MOVING_SHARE).isEmpty():
@@ -117,7 +129,9 @@ def _best_moves(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(graph, node, goal)`` for each node that would shorten the code by moving."""
     at_home = links.toDF("graph", "node", "community", "home_links")
     placed = nodes.join(at_home, ["graph", "node", "community"], "left").fillna(0)
-    modules = placed.groupBy("graph", "community").agg(F.expr("sum(external - home_links) exit"), F.expr("sum(volume) size"))
+    modules = placed.groupBy("graph", "community").agg(
+        F.expr("sum(external - home_links) exit"), F.expr("sum(volume) size")
+    )
     modules = materialize(with_totals(modules, ["graph"], all_exits=F.sum("exit")))
     options = (
         placed.join(modules, ["graph", "community"])
@@ -125,8 +139,12 @@ def _best_moves(nodes: DataFrame, links: DataFrame) -> DataFrame:
         .where("goal != community")
         .join(modules.selectExpr("graph", "community goal", "exit goal_exit", "size goal_size"), ["graph", "goal"])
     )
-    home, goal = (tuple(map(F.col, names)) for names in (("exit", "size", "home_links"), ("goal_exit", "goal_size", "links")))
-    priced = options.withColumn("change", _change(_xlogx, F.col("all_exits"), F.col("volume"), F.col("external"), home, goal))
+    home, goal = (
+        tuple(map(F.col, names)) for names in (("exit", "size", "home_links"), ("goal_exit", "goal_size", "links"))
+    )
+    priced = options.withColumn(
+        "change", _change(_xlogx, F.col("all_exits"), F.col("volume"), F.col("external"), home, goal)
+    )
     best = F.min(F.struct("change", F.xxhash64("goal"), "goal"))["goal"]
     return priced.where(F.col("change") < -MIN_SAVING).groupBy("graph", "node").agg(best.alias("goal"))
 
@@ -142,7 +160,11 @@ def _solve(graph: Block, seed: int) -> Block:
         if merged == alone:
             break
         labels = _settle(edges, {node: merged[label] for node, label in labels.items()}, chance)
-    return {"graph": np.repeat(graph["graph"][:1], len(labels)), "node": list(labels), "community": list(labels.values())}
+    return {
+        "graph": np.repeat(graph["graph"][:1], len(labels)),
+        "node": list(labels),
+        "community": list(labels.values()),
+    }
 
 
 def _settle(edges: list[tuple[int, int, int]], start: dict[int, int], chance: random.Random) -> dict[int, int]:

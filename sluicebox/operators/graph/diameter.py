@@ -13,7 +13,7 @@ from sluicebox.operators.graph.edges import degrees
 from sluicebox.operators.graph.paths import breadth_first
 from sluicebox.operators.joins import join_aggregate, union_all
 from sluicebox.operators.ordering import top_k_per_group
-from sluicebox.runtime import advance, discard, materialize
+from sluicebox.runtime import advance, discard, distribute, materialize
 
 TASK_EDGES = 20_000
 MAX_SOURCES_PER_SWEEP = 32
@@ -61,7 +61,7 @@ def diameters(edges: DataFrame, components: DataFrame, task_edges: int = TASK_ED
     """
     small = materialize(edges.groupBy("graph").count().where(F.col("count") <= task_edges))
     schema = f"{edges.select('graph').schema.toDDL()}, diameter int"
-    measured = map_groups(edges.join(small, "graph", "left_semi"), ["graph"], _measure, schema)
+    measured = map_groups(distribute(edges.join(small, "graph", "left_semi"), "graph"), ["graph"], _measure, schema)
     large = components.join(small, "graph", "left_anti")
     if large.isEmpty():
         return measured
@@ -81,7 +81,11 @@ def _tighten(nodes: DataFrame, reached: DataFrame, by: Sequence[str]) -> DataFra
             F.expr("max(if(hops = 0, far.node, NULL)) AS found"),
         )
     )
-    tighter = {"at_least": F.greatest("at_least", "low"), "at_most": F.least("at_most", "high"), "to_id": F.coalesce("to_id", "found")}
+    tighter = {
+        "at_least": F.greatest("at_least", "low"),
+        "at_most": F.least("at_most", "high"),
+        "to_id": F.coalesce("to_id", "found"),
+    }
     return nodes.join(evidence, [*by, "node"]).withColumns(tighter).select(*nodes.columns)
 
 

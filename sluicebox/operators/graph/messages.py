@@ -11,7 +11,7 @@ VALID_UNTIL = "2002-06-21 19:40:19"
 
 
 def valid_messages(log: DataFrame, start: str = VALID_FROM, end: str = VALID_UNTIL) -> DataFrame:
-    """``(sent_at, from_id, to_id)`` of the messages to someone else with a time from start up to, not including, end."""
+    """``(sent_at, from_id, to_id)`` of the messages to someone else with a time from ``start`` to before ``end``."""
     in_period = (F.col("sent_at") >= timestamp(start)) & (F.col("sent_at") < timestamp(end))
     return log.where(in_period & (F.col("from_id") != F.col("to_id"))).select("sent_at", "from_id", "to_id")
 
@@ -24,7 +24,9 @@ def person_names(log: DataFrame) -> DataFrame:
 
 def involvements(messages: DataFrame) -> DataFrame:
     """Each message as its sender and as its recipient see it: ``(sent_at, person_id, other_id, is_sender)``."""
-    return messages.selectExpr("sent_at", "stack(2, from_id, to_id, true, to_id, from_id, false) (person_id, other_id, is_sender)")
+    return messages.selectExpr(
+        "sent_at", "stack(2, from_id, to_id, true, to_id, from_id, false) (person_id, other_id, is_sender)"
+    )
 
 
 def weekly_counts(messages: DataFrame) -> DataFrame:

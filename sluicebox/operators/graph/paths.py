@@ -74,9 +74,17 @@ def _first_layer(sources: DataFrame, by: Sequence[str]) -> DataFrame:
 def _next_layer(edges: DataFrame, last_layers: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
     """In an undirected graph, a neighbour of the last layer is new unless it is in that layer or the one before."""
     arcs = both_ways(edges.select(*by, "src", "dst")).withColumnRenamed("src", "node")
-    reached = last_layers[-1].join(arcs, [*by, "node"]).selectExpr(*by, "source", "dst node", "hops + 1 hops", "node previous")
-    seen = union_all([reached.withColumn("is_new", F.lit(True)), union_all(last_layers).withColumn("is_new", F.lit(False))])
-    best = seen.groupBy(*by, "source", "node").agg(*(F.min(name).alias(name) for name in ("hops", "previous", "is_new")))
+    reached = (
+        last_layers[-1]
+        .join(arcs, [*by, "node"])
+        .selectExpr(*by, "source", "dst node", "hops + 1 hops", "node previous")
+    )
+    seen = union_all(
+        [reached.withColumn("is_new", F.lit(True)), union_all(last_layers).withColumn("is_new", F.lit(False))]
+    )
+    best = seen.groupBy(*by, "source", "node").agg(
+        *(F.min(name).alias(name) for name in ("hops", "previous", "is_new"))
+    )
     return best.where("is_new").drop("is_new")
 
 
@@ -104,4 +112,6 @@ def _judge(pairs: DataFrame, inner: DataFrame, outer: DataFrame, radius: int) ->
     rims = attach_to_ends(pairs, outer.groupBy("source").count(), "source", {"src": "src_{}", "dst": "dst_{}"})
     hops = F.least("hops", "met")
     is_settled = F.coalesce(hops <= 2 * radius + 1, F.lit(False)) | F.isnull("src_count") | F.isnull("dst_count")
-    return rims.join(met, ["src", "dst"], "left").select("src", "dst", hops.alias("hops"), is_settled.alias("is_settled"))
+    return rims.join(met, ["src", "dst"], "left").select(
+        "src", "dst", hops.alias("hops"), is_settled.alias("is_settled")
+    )

@@ -39,13 +39,23 @@ class Autoencoder:
 
         def run(block: Block) -> Block:
             _, _, latent, _, logits = network.forward(block["vector"] - mean, repeatable=True)
-            return {**block, "latent": latent, "loss": _losses(logits, block["vector"]), "reconstruction": sigmoid(logits)}
+            return {
+                **block,
+                "latent": latent,
+                "loss": _losses(logits, block["vector"]),
+                "reconstruction": sigmoid(logits),
+            }
 
         return map_blocks(rows, run, f"{rows.drop('vector').schema.toDDL()}, {columns}")
 
 
 def fit_autoencoder(
-    cases: DataFrame, key: str, max_latent: int = 16, epochs: int = 10, stop_below: float = 0.1, seed: int = DEFAULT_SEED
+    cases: DataFrame,
+    key: str,
+    max_latent: int = 16,
+    epochs: int = 10,
+    stop_below: float = 0.1,
+    seed: int = DEFAULT_SEED,
 ) -> Autoencoder:
     """Minimise cross-entropy on rows ``(vector, is_valid)``, stopping once the validation loss is low enough."""
     batch = F.when(F.col("is_valid"), -1).otherwise(random_index(seed, BATCHES_PER_EPOCH, key))
@@ -63,7 +73,9 @@ def fit_autoencoder(
             for number in batches:
                 n_rows, gradients = rows.sum(partial(_gradients, network, mean), where=F.col("batch") == number)
                 optimizer.step(network.parameters, [gradient / n_rows for gradient in gradients])
-            train_loss, valid_loss = (total / n if n else None for n, total in rows.sum(partial(_totals, network, mean)).tolist())
+            train_loss, valid_loss = (
+                total / n if n else None for n, total in rows.sum(partial(_totals, network, mean)).tolist()
+            )
             history.append((epoch, train_loss, valid_loss))
             if valid_loss is not None and valid_loss < stop_below:
                 break

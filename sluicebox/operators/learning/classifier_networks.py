@@ -62,7 +62,9 @@ def train_classifiers(
                 history.append((number, epoch, *sizes.tolist(), *means))
                 if gradients:
                     learner.learn([gradient / int(sizes[0]) for gradient in gradients])
-    return TrainedNetworks(networks, classes, cases.sparkSession.createDataFrame(history[len(designs) :], HISTORY_SCHEMA))
+    return TrainedNetworks(
+        networks, classes, cases.sparkSession.createDataFrame(history[len(designs) :], HISTORY_SCHEMA)
+    )
 
 
 class _Learner:

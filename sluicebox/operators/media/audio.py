@@ -26,12 +26,10 @@ def inspect_tracks(files: DataFrame) -> DataFrame:
 def cut_clips(files: DataFrame, start: int = 30, end: int = 50) -> DataFrame:
     """The ``samples`` of each sound track between two seconds, as far as it reaches, with their format and length."""
     tracks = inspect_tracks(files).where("is_sound").withColumns(wav_fields(F.col("file_bytes")))
-
-    def offset(second: int) -> Column:
-        return F.least(F.col("sample_rate").cast("long") * F.col("n_channels") * 2 * second, F.length("samples")).cast("int")
-
-    clips = tracks.withColumn("samples", F.substr("samples", offset(start) + 1, offset(end) - offset(start)))
-    return clips.withColumn("clip_samples", F.expr("int(length(samples) div (2 * n_channels))")).drop("file_bytes", "is_sound")
+    bytes_per_second = F.col("sample_rate").cast("long") * F.col("n_channels") * 2
+    first, last = (F.least(bytes_per_second * second, F.length("samples")).cast("int") for second in (start, end))
+    clips = tracks.withColumn("samples", F.substr("samples", first + 1, last - first)).drop("file_bytes", "is_sound")
+    return clips.withColumn("clip_samples", F.expr("int(length(samples) div (2 * n_channels))"))
 
 
 def left_energy() -> Column:

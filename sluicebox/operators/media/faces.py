@@ -44,7 +44,7 @@ def index_gallery(files: DataFrame) -> Tiling:
 
 
 def name_faces(frames: DataFrame, gallery: Tiling, tolerance: float = TOLERANCE) -> DataFrame:
-    """``names`` and full-size ``boxes`` of each frame's faces in their listed order; frames without faces are left out."""
+    """``names`` and full-size ``boxes`` of the faces, in their listed order, of each frame that has any."""
     box = F.array(*(F.col("face")[corner] * DETECTOR_SHRINK for corner in ("x1", "y1", "x2", "y2")))
     vector = sound_vector(F.col("face.embedding"), EMBEDDING_LENGTH).cast("array<double>")
     listed = frames.select(*FRAME_KEY, F.posexplode("faces").alias("face_no", "face"))

@@ -38,7 +38,9 @@ class ImageKind:
         """The files of this kind, with ``width``, ``height``, ``raster`` and whether each ``is_sound``."""
         width, height = F.col("width"), F.col("height")
         fits = (width == self.side) & (height == self.side) if self.side else F.least(width, height) >= SIDE_MULTIPLE
-        is_whole = (F.col("channels") == self.channels) & (F.length("raster") == width.cast("long") * height * self.channels)
+        is_whole = (F.col("channels") == self.channels) & (
+            F.length("raster") == width.cast("long") * height * self.channels
+        )
         listed = files.where(is_in_folder(F.col("file_path"), self.folder, self.extension))
         opened = listed.where(F.col("file_path").startswith(self.folder)).withColumns(image_fields(F.col("file_bytes")))
         return opened.withColumn("is_sound", F.coalesce(fits & is_whole, F.lit(False))).drop("file_bytes", "channels")
@@ -62,7 +64,9 @@ def block_means(side: int, block: int, raster: str = "raster") -> Column:
     """The mean level of each square block of a grey image, row by row."""
     shape = (-1, side // block, block, side // block, block)
     return numpy_column(
-        lambda rasters: 255 * unit_pixels(rasters).reshape(shape).mean(axis=(2, 4)).reshape(len(rasters), -1), "array<double>", raster
+        lambda rasters: 255 * unit_pixels(rasters).reshape(shape).mean(axis=(2, 4)).reshape(len(rasters), -1),
+        "array<double>",
+        raster,
     )
 
 
@@ -77,7 +81,10 @@ def pooled_features(side: int, raster: str = "raster") -> Column:
         pixels = unit_pixels(rasters).reshape(-1, side, side, 3)
         red, green, blue = np.moveaxis(pixels, 3, 0)
         edges = [np.abs(np.diff(plane, axis=axis)) for plane in (red + green + blue, green - red) for axis in (1, 2)]
-        maps = [np.reshape(m, (len(rasters), -1)) for m in (pixels, red, green, blue, green - red, green - blue, red - blue, *edges)]
+        maps = [
+            np.reshape(m, (len(rasters), -1))
+            for m in (pixels, red, green, blue, green - red, green - blue, red - blue, *edges)
+        ]
         return np.column_stack([pool(values, axis=1) for values in maps for pool in (np.min, np.max, np.mean, np.std)])
 
     return numpy_column(describe, "array<double>", raster)
@@ -107,7 +114,9 @@ def otsu_masks(images: DataFrame) -> DataFrame:
             rows.append((path, threshold, light.size, light.sum(), (light * np.uint8(255)).tobytes()))
         return dict(zip(("file_path", "threshold", "n_pixels", "n_light", "mask"), map(list, zip(*rows))))
 
-    return map_blocks(_rasters(images), binarize, "file_path string, threshold int, n_pixels int, n_light int, mask binary")
+    return map_blocks(
+        _rasters(images), binarize, "file_path string, threshold int, n_pixels int, n_light int, mask binary"
+    )
 
 
 def _rasters(images: DataFrame) -> DataFrame:
@@ -133,6 +142,8 @@ def _otsu_level(histogram: np.ndarray) -> int:
     counts, sums = histogram.cumsum().tolist(), (histogram * np.arange(len(histogram))).cumsum().tolist()
 
     def separation(level: int) -> Fraction:
-        return Fraction((counts[-1] * sums[level] - counts[level] * sums[-1]) ** 2, counts[level] * (counts[-1] - counts[level]))
+        return Fraction(
+            (counts[-1] * sums[level] - counts[level] * sums[-1]) ** 2, counts[level] * (counts[-1] - counts[level])
+        )
 
     return max(np.flatnonzero(histogram)[:-1].tolist(), key=separation, default=0)

@@ -36,7 +36,10 @@ def text_boxes(images: DataFrame, min_score: float = 0.7, max_overlap: float = 0
         "file_path",
         "place + 1 AS box_no",
         "-box.weakness AS score",
-        *(f"int(box.{name} * {side} div ({side} - {side} % {SIDE_MULTIPLE})) AS {name}" for name, side in corners.items()),
+        *(
+            f"int(box.{name} * {side} div ({side} - {side} % {SIDE_MULTIPLE})) AS {name}"
+            for name, side in corners.items()
+        ),
     )
 
 
@@ -54,7 +57,9 @@ def _box(cell: Column, position: Column) -> Column:
 def _shared_area(one: Column, other: Column) -> Column:
     """The pixels in both boxes, both end pixels of each side included."""
     width, height = (
-        F.greatest(F.least(one[f"{axis}2"], other[f"{axis}2"]) - F.greatest(one[f"{axis}1"], other[f"{axis}1"]) + 1, F.lit(0))
+        F.greatest(
+            F.least(one[f"{axis}2"], other[f"{axis}2"]) - F.greatest(one[f"{axis}1"], other[f"{axis}1"]) + 1, F.lit(0)
+        )
         for axis in "xy"
     )
     return width * height

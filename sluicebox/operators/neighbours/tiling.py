@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sluicebox.operators.blocks import Block, flat_map_blocks, numpy_column, take
 from sluicebox.operators.dense import squared_distances, squared_norms, sums_by_index
 from sluicebox.operators.sampling import sample_vectors
-from sluicebox.runtime import DEFAULT_SEED, discard, materialize, shuffle_width
+from sluicebox.runtime import DEFAULT_SEED, discard, distribute, materialize
 
 MAX_CELLS = 4096
 TILE_ROWS = 2048
@@ -49,7 +49,7 @@ class Tiling:
     def __init__(self, points: DataFrame, pivots: np.ndarray | None = None):
         self.pivots = pivots = choose_pivots(points) if pivots is None else pivots
         placed = points.withColumn("cell", numpy_column(lambda v: _nearest_pivot(v, pivots), "int", "vector"))
-        gathered = placed.repartition(shuffle_width(points.sparkSession), "cell").sortWithinPartitions("cell", "id")
+        gathered = distribute(placed, "cell").sortWithinPartitions("cell", "id")
         self.tiles = materialize(flat_map_blocks(gathered, _pack_tiles, "cell int, tile binary"))
 
     def search(

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from sluicebox.functions.seeded import uniform
 from sluicebox.operators.blocks import Block, map_groups, numpy_column, to_block
 from sluicebox.operators.ordering import top_k_per_group
-from sluicebox.runtime import DEFAULT_SEED, shuffle_width
+from sluicebox.runtime import DEFAULT_SEED, distribute
 
 _TREE_SCHEMA = "tree_no int, feature array<int>, cut array<double>, length array<double>"
 
 
-def isolation_scores(points: DataFrame, n_trees: int = 99, sample_rows: int = 256, seed: int = DEFAULT_SEED) -> DataFrame:
+def isolation_scores(
+    points: DataFrame, n_trees: int = 99, sample_rows: int = 256, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add ``score``, from 0 to 1: the fewer random splits it takes to isolate a point, the higher.
 
     Each tree is grown by a task of its own on a small sample, and the forest then scores every point.
@@ -26,7 +28,7 @@ def isolation_scores(points: DataFrame, n_trees: int = 99, sample_rows: int = 25
     # A tree's sample is its lowest draws; those above twice their expected level need not be sorted.
     likely = drawn.withColumn("draw", uniform(seed, "id", "tree_no")).where(F.col("draw") * n_points < 2 * size + 100)
     samples = top_k_per_group(likely, ["tree_no"], ["draw", "id"], size)
-    samples = samples.repartition(shuffle_width(points.sparkSession), "tree_no")
+    samples = distribute(samples, "tree_no")
     trees = map_groups(samples, ["tree_no"], lambda sample: _grow(sample, depth, seed), _TREE_SCHEMA)
     forest = to_block(trees.toArrow().sort_by("tree_no"))
 

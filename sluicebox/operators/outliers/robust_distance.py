@@ -76,7 +76,9 @@ def robust_distances(points: DataFrame, level: float = 0.975) -> RobustFit:
         n_support = min(math.ceil((n_points + width + 1) / 2), n_points)
         tight = _concentrate(rows, overall, n_support)
 
-    supported = materialize(_ranked(points, tight).select(*points.columns, (F.col("place") <= n_support).alias("in_support")))
+    supported = materialize(
+        _ranked(points, tight).select(*points.columns, (F.col("place") <= n_support).alias("in_support"))
+    )
     raw = _fit(supported.where("in_support"))
     ranked = materialize(_ranked(supported, raw))
     (median,) = ranked.where(F.abs(2 * F.col("place") - (n_points + 1)) <= 1).agg(F.avg("squares")).first()

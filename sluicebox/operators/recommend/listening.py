@@ -50,7 +50,10 @@ def related_artists(plays: DataFrame, k: int = 20, k_popular: int = 10, hub_hold
     def leaders(overlaps: DataFrame, key: str, spare: int) -> DataFrame:
         table = materialize(overlaps.join(popularity, "other"))
         return union_all(
-            [top_k_per_group(table, [key], [F.desc(by), "other"], n + spare, name) for name, (by, n) in rankings.items()]
+            [
+                top_k_per_group(table, [key], [F.desc(by), "other"], n + spare, name)
+                for name, (by, n) in rankings.items()
+            ]
         )
 
     overlaps = Overlaps(artist_links(plays), hub_holders)

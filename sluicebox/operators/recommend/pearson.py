@@ -8,7 +8,7 @@ from sluicebox.operators.graph.edges import both_ways
 from sluicebox.operators.joins import blocked_join
 from sluicebox.operators.ordering import top_k_per_group
 from sluicebox.operators.recommend.overlap import HUB_HOLDERS, with_holder_counts
-from sluicebox.runtime import shuffle_width
+from sluicebox.runtime import distribute
 
 
 def most_correlated(links: DataFrame, k: int, min_common: int = 3, hub_holders: int = HUB_HOLDERS) -> DataFrame:
@@ -19,7 +19,7 @@ def most_correlated(links: DataFrame, k: int, min_common: int = 3, hub_holders:
     """
     counted = with_holder_counts(links)
     hubs = counted.where(F.col("holders") > hub_holders)
-    ordinary = counted.where(F.col("holders") <= hub_holders).repartition(shuffle_width(links.sparkSession), "item")
+    ordinary = distribute(counted.where(F.col("holders") <= hub_holders), "item")
     meetings = _as_src(ordinary).join(_as_dst(ordinary), "item").where("src < dst")
 
     pairs = meetings.select("src", "dst").union(_hub_only_candidates(hubs, min_common))

@@ -41,9 +41,7 @@ def mine_itemsets(memberships: DataFrame, min_support: float) -> Itemsets:
     frequent = materialize(memberships.groupBy("item").count().where(F.col("count") >= min_count))
     baskets = memberships.join(frequent, "item", "left_semi").groupBy("basket")
     # Half a basket less keeps the miner's floating-point threshold at exactly min_count.
-    miner = FPGrowth(
-        minSupport=(min_count - 0.5) / n_baskets, numPartitions=shuffle_width(memberships.sparkSession)
-    )
+    miner = FPGrowth(minSupport=(min_count - 0.5) / n_baskets, numPartitions=shuffle_width(memberships))
     found = miner.fit(materialize(baskets.agg(F.collect_list("item").alias("items")))).freqItemsets
     table = found.where(F.col("freq") >= min_count).selectExpr("sort_array(items) itemset", "freq n_baskets")
     return Itemsets(materialize(table), n_baskets)

@@ -119,7 +119,9 @@ def _count_facts(trait_of: Sequence[int], target: int, tests: Sequence[tuple[lis
 
     chosen = (reduce(lambda rows, other: rows & ~meets(other), others, meets(rule)) for others, rule in tests)
     cells = 4 * facts + kind[:, None]
-    return np.array([np.bincount(cells[rows].ravel(), minlength=4 * len(trait_of) + 4).reshape(-1, 4) for rows in chosen])
+    return np.array(
+        [np.bincount(cells[rows].ravel(), minlength=4 * len(trait_of) + 4).reshape(-1, 4) for rows in chosen]
+    )
 
 
 def _subset_bits(n: int, k: int) -> float:

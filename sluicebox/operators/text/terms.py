@@ -43,7 +43,9 @@ def term_matrix(
     weight = F.col("n") * (F.log((1 + n_documents) / (1 + F.col("doc_freq"))) + 1)
     # Both the vocabulary and one document's window hold at most max_terms rows.
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*key)))
-    return counts.join(F.broadcast(vocabulary), "term").select(*key, "term", "n", "doc_freq", (weight / length).alias("tfidf"))
+    return counts.join(F.broadcast(vocabulary), "term").select(
+        *key, "term", "n", "doc_freq", (weight / length).alias("tfidf")
+    )
 
 
 def top_terms(occurrences: DataFrame, group: str, min_occurrences: int, k: int) -> DataFrame:
@@ -53,12 +55,16 @@ def top_terms(occurrences: DataFrame, group: str, min_occurrences: int, k: int)
     return top_k_per_group(frequent, [group], [F.desc("occurrences"), "term"], k, "term_rank")
 
 
-def term_correlations(documents: DataFrame, group: str, key: str, lexicon: DataFrame, word: str, min_length: int) -> DataFrame:
+def term_correlations(
+    documents: DataFrame, group: str, key: str, lexicon: DataFrame, word: str, min_length: int
+) -> DataFrame:
     """Per group, the correlation of each term's count per document with that of one word.
 
     Documents without either count as zeros. They add nothing to any sum, so only their number is needed.
     """
-    counted = materialize(documents.select(group, key, "words", count_equal(F.col("words"), word).cast("long").alias("x")))
+    counted = materialize(
+        documents.select(group, key, "words", count_equal(F.col("words"), word).cast("long").alias("x"))
+    )
     totals = counted.groupBy(group).agg(F.count("*").alias("n"), F.sum("x").alias("sx"), F.expr("sum(x * x) AS sxx"))
     others = term_occurrences(counted, lexicon, min_length).where(F.col("term") != word)
     sums = (

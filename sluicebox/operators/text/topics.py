@@ -39,7 +39,9 @@ def lda_topics(
     vocabulary = _vocabulary(matrix)
     if not vocabulary:
         return _no_topics(matrix, key)
-    bags = matrix.groupBy(*key).agg(F.flatten(F.collect_list(F.array_repeat("term", F.col("n").cast("int")))).alias("bag"))
+    bags = matrix.groupBy(*key).agg(
+        F.flatten(F.collect_list(F.array_repeat("term", F.col("n").cast("int")))).alias("bag")
+    )
     counts = CountVectorizerModel.from_vocabulary(vocabulary, "bag", "features").transform(spread(materialize(bags)))
     model = LDA(
         k=k,
@@ -132,10 +134,14 @@ def _vocabulary(matrix: DataFrame) -> list[str]:
 
 def _ranked_terms(spark: SparkSession, weights: np.ndarray, vocabulary: list[str]) -> DataFrame:
     topics = np.repeat(np.arange(1, len(weights) + 1, dtype=np.int32), len(vocabulary))
-    table = pa.table({"topic": topics, "term": pa.array(vocabulary * len(weights), pa.string()), "weight": weights.ravel()})
+    table = pa.table(
+        {"topic": topics, "term": pa.array(vocabulary * len(weights), pa.string()), "weight": weights.ravel()}
+    )
     rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "term"))
     return spark.createDataFrame(table).withColumn("term_rank", rank)
 
 
 def _no_topics(matrix: DataFrame, key: Sequence[str]) -> Topics:
-    return Topics(_ranked_terms(matrix.sparkSession, np.zeros((0, 0)), []), matrix.selectExpr(*key, "array(0D) weights"))
+    return Topics(
+        _ranked_terms(matrix.sparkSession, np.zeros((0, 0)), []), matrix.selectExpr(*key, "array(0D) weights")
+    )

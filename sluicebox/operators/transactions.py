@@ -112,8 +112,9 @@ def _purchases(lines: DataFrame) -> DataFrame:
     The lines are read once and reduced before any shuffle; every later step works on these sums.
     """
     buyer = F.when(is_sale(), F.col("customer_id")).alias("customer_id")
+    when = F.to_date("invoice_date").alias("day"), F.hour("invoice_date").alias("hour")
     parts = materialize(
-        lines.groupBy("invoice_no", buyer, F.to_date("invoice_date").alias("day"), F.hour("invoice_date").alias("hour")).agg(
+        lines.groupBy("invoice_no", buyer, *when).agg(
             F.count("*").alias("n_lines"),
             F.sum("quantity").alias("total_quantity"),
             F.sum("unit_price").alias("price_sum"),
@@ -121,7 +122,9 @@ def _purchases(lines: DataFrame) -> DataFrame:
         )
     )
     invoices = parts.groupBy("invoice_no").agg(
-        F.sum("n_lines").alias("items"), F.sum("total_quantity").alias("quantity"), to_cents(F.sum("spend")).alias("amount")
+        F.sum("n_lines").alias("items"),
+        F.sum("total_quantity").alias("quantity"),
+        to_cents(F.sum("spend")).alias("amount"),
     )
     return materialize(join_aggregate(parts.dropna(subset=["customer_id"]), invoices, "invoice_no"))
 

@@ -74,7 +74,12 @@ def q_table(
 
 
 def fitted_q(
-    steps: DataFrame, width: int, hidden: Sequence[int] = (24, 24), discount: float = 0.95, refits: int = 60, seed: int = DEFAULT_SEED
+    steps: DataFrame,
+    width: int,
+    hidden: Sequence[int] = (24, 24),
+    discount: float = 0.95,
+    refits: int = 60,
+    seed: int = DEFAULT_SEED,
 ) -> Column:
     """Fitted Q iteration (Ernst, Geurts and Wehenkel 2005); returns the value of each action in ``obs``.
 
@@ -88,16 +93,22 @@ def fitted_q(
         return F.array(*((F.col(column)[i] - scaler.offsets[x]) / (scaler.units[x] or 1) for i, x in enumerate(names)))
 
     network, optimizer = Network.initial([width, *hidden, N_ACTIONS], seed), Adam(0.01)
-    examples = steps.select(scaled("obs").alias("obs"), scaled("next_obs").alias("next_obs"), "action_no", "reward", "done")
+    examples = steps.select(
+        scaled("obs").alias("obs"), scaled("next_obs").alias("next_obs"), "action_no", "reward", "done"
+    )
     with TrainingRows(examples, min_rows_per_task=20_000) as rows:
         low, high = rows.frame.agg(F.least(F.min("reward"), F.lit(0)), F.greatest(F.max("reward"), F.lit(0))).first()
         limits = low / (1 - discount), high / (1 - discount)
         for _ in range(refits):
             gradients, squares, crosses = rows.sum(partial(_bellman_statistics, network, discount, limits))
-            solution = np.linalg.solve(squares + 1e-4 * rows.count * np.eye(squares.shape[1]), crosses[:, :, None])[:, :, 0].T
+            solution = (
+                np.linalg.solve(squares + 1e-4 * rows.count * np.eye(squares.shape[1]), crosses[:, :, None])[:, :, 0].T
+            )
             optimizer.step(network.parameters[:-2], [gradient / rows.count for gradient in gradients[:-2]])
             network.parameters[-2:] = solution[1:], solution[0]
-    return numpy_column(lambda obs: network.forward(obs, repeatable=True)[-1].clip(*limits), "array<double>", scaled("obs"))
+    return numpy_column(
+        lambda obs: network.forward(obs, repeatable=True)[-1].clip(*limits), "array<double>", scaled("obs")
+    )
 
 
 def _target_sums(future: np.ndarray, block: Block) -> list[np.ndarray]:

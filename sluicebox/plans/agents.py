@@ -23,7 +23,9 @@ def episode_returns(spark: SparkSession, data_dir: str, window: int = 20, target
     return transitions.episode_scores(steps, window, target)
 
 
-def replay_batches(spark: SparkSession, data_dir: str, memory: int = 100, batch: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
+def replay_batches(
+    spark: SparkSession, data_dir: str, memory: int = 100, batch: int = 20, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Each run's replay memory of its latest steps, with one training batch drawn from it."""
     steps = read_table(spark, data_dir, "agent_steps").select(*STEP_KEY, "action_no", "reward", "done").distinct()
     drawn = transitions.replay_batches(steps, memory, batch, seed)

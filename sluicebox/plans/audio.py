@@ -31,7 +31,9 @@ def catalog_and_clips(
     clips, output = materialize(_clips(files)), OutputFolder(spark, output_dir)
     output.report(files=audio.inspect_tracks(files).groupBy("is_sound").count())
     content = wav_file(F.col("samples"), F.col("sample_rate"), F.col("n_channels"))
-    output.write_files("clips", clips.select(file_name(F.col("file_path")).alias("file_name"), content.alias("file_bytes")))
+    output.write_files(
+        "clips", clips.select(file_name(F.col("file_path")).alias("file_name"), content.alias("file_bytes"))
+    )
     return _publish_catalog(clips, output)
 
 
@@ -41,16 +43,22 @@ def spectrograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @model_job("file_path string, is_valid boolean, latent array<double>, loss double")
-def latent_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def latent_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A short code for each track, learned by an autoencoder on the spectrograms of the most common size."""
-    return _encode(materialize(_clips(read_table(spark, data_dir, "media_files"))), OutputFolder(spark, output_dir), seed)
+    return _encode(
+        materialize(_clips(read_table(spark, data_dir, "media_files"))), OutputFolder(spark, output_dir), seed
+    )
 
 
 @model_job(
     "node_no long, file_path string, latent array<double>, left_node long, right_node long, height double, "
     "n_tracks long"
 )
-def similarity_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def similarity_tree(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The Ward tree of the training tracks' latent vectors: leaves in path order from 0, then one node per merge."""
     clips, output = materialize(_clips(read_table(spark, data_dir, "media_files"))), OutputFolder(spark, output_dir)
     _publish_catalog(clips, output)
@@ -59,7 +67,9 @@ def similarity_tree(spark: SparkSession, data_dir: str, output_dir: str | None =
     merges = ward_linkage(leaves.selectExpr("node_no AS id", "latent AS vector"))
 
     node_no = (F.col("step") + (leaves.count() - 1)).alias("node_no")
-    numbers = leaves.selectExpr("node_no AS name", "1L AS size", "node_no AS child").union(merges.select("left_id", merged_size(), node_no))
+    numbers = leaves.selectExpr("node_no AS name", "1L AS size", "node_no AS child").union(
+        merges.select("left_id", merged_size(), node_no)
+    )
     forks = (
         children(merges)
         .join(numbers, ["name", "size"])

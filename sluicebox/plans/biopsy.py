@@ -51,7 +51,9 @@ def clean_export(
     )
     codes = materialize(label_codes(raw, "diagnosis", "label"))
     output.write_json("label_codes", codes)
-    clean = join_aggregate(raw.dropna(), codes, "diagnosis").select("case_id", "group_no", "sample_id", "label", *BIOPSY_SCORES)
+    clean = join_aggregate(raw.dropna(), codes, "diagnosis").select(
+        "case_id", "group_no", "sample_id", "label", *BIOPSY_SCORES
+    )
     return read_csv(spark, output.write_csv("complete_cases", clean), clean.schema)
 
 

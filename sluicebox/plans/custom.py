@@ -27,7 +27,9 @@ def weekly_peaks(days: pd.DataFrame) -> pd.DataFrame:
     """Each day on which a country's sales over seven days set a new record."""
     weekly = days.set_index(pd.to_datetime(days["day"]))["units"].sort_index().rolling("7D").sum()
     records = weekly.cummax().drop_duplicates()
-    return pd.DataFrame({"subject": [f"{days['country'][0]} {day:%F}" for day in records.index], "value": records.to_numpy(int)})
+    return pd.DataFrame(
+        {"subject": [f"{days['country'][0]} {day:%F}" for day in records.index], "value": records.to_numpy(int)}
+    )
 
 
 def recipient_domains(file: dict) -> Iterator[dict]:
@@ -42,9 +44,15 @@ def hook_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(finding, subject, value)`` from one function per hook, and the number of rows on which one failed."""
     sales = read_table(spark, data_dir, "retail_lines").where(is_sale())
     spellings = sales.select("description").distinct().groupBy(hooks.map_values("description", fold_spelling, "string"))
-    packs = hooks.group_reduce(sales.select("stock_code", "quantity").distinct(), ["stock_code"], "quantity", math.gcd, "pack")
-    days = sales.groupBy("country", F.col("invoice_date").cast("date").alias("day")).agg(F.sum("quantity").alias("units"))
-    domains, failures = hooks.flat_map_rows(spread(read_table(spark, data_dir, "mail_files")), recipient_domains, "subject string")
+    packs = hooks.group_reduce(
+        sales.select("stock_code", "quantity").distinct(), ["stock_code"], "quantity", math.gcd, "pack"
+    )
+    days = sales.groupBy("country", F.col("invoice_date").cast("date").alias("day")).agg(
+        F.sum("quantity").alias("units")
+    )
+    domains, failures = hooks.flat_map_rows(
+        spread(read_table(spark, data_dir, "mail_files")), recipient_domains, "subject string"
+    )
     findings = {
         "spellings_of_product": spellings.count(),
         "pack_size": packs.select("stock_code", "pack").distinct(),
@@ -52,4 +60,6 @@ def hook_examples(spark: SparkSession, data_dir: str) -> DataFrame:
         "mail_to_domain": domains.groupBy("subject").count(),
         "skipped_mail_files": failures,
     }
-    return union_all([rows.toDF("subject", "value").select(F.lit(name).alias("finding"), "*") for name, rows in findings.items()])
+    return union_all(
+        [rows.toDF("subject", "value").select(F.lit(name).alias("finding"), "*") for name, rows in findings.items()]
+    )

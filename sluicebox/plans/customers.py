@@ -54,7 +54,7 @@ def feature_table(
 
 def scaled_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each customer's clustering features before and after standardising; ``scaling`` holds the way back."""
-    prepared, scaler = prepare_for_clustering(transactions.customer_features(read_table(spark, data_dir, "retail_lines")))
+    prepared, scaler = prepare_for_clustering(_features(spark, data_dir))
     OutputFolder(spark, output_dir).write_json("scaling", scaler.to_frame(spark))
     entries = F.arrays_zip(
         F.lit(list(scaler.offsets)).alias("feature"),
@@ -78,7 +78,11 @@ def prepare_for_clustering(features: DataFrame) -> tuple[DataFrame, Scaler]:
 
 def customer_points(spark: SparkSession, data_dir: str, features: Sequence[str] | None = None) -> DataFrame:
     """``(id, vector)``: each customer as a point with some, or all, of the standardised features."""
-    prepared, scaler = prepare_for_clustering(transactions.customer_features(read_table(spark, data_dir, "retail_lines")))
+    prepared, scaler = prepare_for_clustering(_features(spark, data_dir))
     if unknown := set(features or ()) - set(scaler.offsets):
         raise ValueError(f"unknown customer features: {sorted(unknown)}")
     return materialize(prepared.select(F.col("customer_id").alias("id"), scaler.vector(features).alias("vector")))
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transactions.customer_features(read_table(spark, data_dir, "retail_lines"))

@@ -33,7 +33,9 @@ def components(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = read_table(spark, data_dir, "friendships").selectExpr("explode(array(user_id, friend_id)) AS node")
     linked = degrees(edges).join(connected_components(edges), "node")
     users = listed.dropna().distinct().join(linked, "node", "left")
-    placed = materialize(users.selectExpr("node user_id", "coalesce(degree, 0) degree", "coalesce(component, node) component_id"))
+    placed = materialize(
+        users.selectExpr("node user_id", "coalesce(degree, 0) degree", "coalesce(component, node) component_id")
+    )
     sized = with_totals(placed, ["component_id"], component_size=F.count("*"))
     return sized.withColumn("is_connected", placed.agg(F.min("component_id") == F.max("component_id")).scalar())
 
@@ -52,7 +54,8 @@ def diameter_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     members = connected_components(edges)
     sizes = members.join(degrees(edges), "node").groupBy("component")
     counted = sizes.agg(F.count("*").alias("n_users"), F.expr("sum(degree) div 2 AS n_edges"))
-    return counted.join(diameter_bounds(edges, members, Fraction(2, 3)), "component").withColumnRenamed("component", "component_id")
+    bounds = diameter_bounds(edges, members, Fraction(2, 3))
+    return counted.join(bounds, "component").withColumnRenamed("component", "component_id")
 
 
 def overlap_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,9 @@ def overlap_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.selectExpr("src AS user_id", "entries.dst AS other_ids", "entries.n_common AS n_paths")
 
 
-def held_out_edges(spark: SparkSession, data_dir: str, n_hidden: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def held_out_edges(
+    spark: SparkSession, data_dir: str, n_hidden: int | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Mark random friendships, by default a tenth, as hidden for testing without disconnecting anyone."""
     edges = friend_edges(spark, data_dir)
     marked = materialize(hide_edges(edges, edges.count() // 10 if n_hidden is None else n_hidden, seed))

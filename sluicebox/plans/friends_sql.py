@@ -11,7 +11,8 @@ WITH RECURSIVE arcs AS ({FRIEND_ARCS}
 )"""
 
 COMPONENTS = f"""{_GRAPH}, reach AS (
-    SELECT node AS user_id, node FROM (SELECT unnest([user_id, friend_id]) AS node FROM friendships) WHERE node IS NOT NULL
+    SELECT node AS user_id, node FROM (SELECT unnest([user_id, friend_id]) AS node FROM friendships)
+    WHERE node IS NOT NULL
     UNION SELECT user_id, dst FROM reach JOIN arcs ON src = node
 ), placed AS (
     SELECT user_id, min(node) AS component_id, count(*) AS component_size FROM reach GROUP BY ALL
@@ -21,7 +22,8 @@ SELECT user_id, coalesce(degree, 0) AS degree, component_id, component_size,
 FROM placed LEFT JOIN degrees ON node = user_id"""
 
 OVERLAP_LISTS = f"""{_GRAPH}, paths AS (
-    SELECT a.src AS node, b.dst AS other, count(*) AS n FROM arcs a JOIN arcs b ON a.dst = b.src AND a.src <> b.dst GROUP BY ALL
+    SELECT a.src AS node, b.dst AS other, count(*) AS n
+    FROM arcs a JOIN arcs b ON a.dst = b.src AND a.src <> b.dst GROUP BY ALL
 )
 SELECT node AS user_id, coalesce(list(other ORDER BY other) FILTER (n > 0), []) AS other_ids,
        coalesce(list(n ORDER BY other) FILTER (n > 0), []) AS n_paths
@@ -31,7 +33,8 @@ LOCAL_LINK_SCORES = f"""{_GRAPH}, common AS (
     SELECT a.dst AS src, b.dst AS dst, count(*) AS n, sum(1 / ln(degree)) AS by_log, sum(1 / degree) AS by_degree
     FROM degrees JOIN arcs a ON a.src = node JOIN arcs b ON b.src = node WHERE a.dst < b.dst GROUP BY ALL
 ), walks AS (
-    SELECT a.src, c.dst, count(*) AS n_walks FROM arcs a JOIN arcs b ON a.dst = b.src JOIN arcs c ON b.dst = c.src GROUP BY ALL
+    SELECT a.src, c.dst, count(*) AS n_walks
+    FROM arcs a JOIN arcs b ON a.dst = b.src JOIN arcs c ON b.dst = c.src GROUP BY ALL
 )
 SELECT src AS node1, dst AS node2, coalesce(linked, 0) AS link, a.degree AS degree1, b.degree AS degree2,
        coalesce(n, 0) AS n_common, n_common / (degree1 + degree2 - n_common) AS jaccard,

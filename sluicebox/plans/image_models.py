@@ -51,7 +51,9 @@ def aerial_submission(
     which lists file name and label under a header.
     """
     files = _tile_files(spark, image_dir) if image_dir else read_table(spark, data_dir, "media_files")
-    inspected = union_all([kind.inspect(files).withColumn("is_test", F.lit(kind is TEST_TILES)) for kind in (LABELLED_TILES, TEST_TILES)])
+    inspected = union_all(
+        [kind.inspect(files).withColumn("is_test", F.lit(kind is TEST_TILES)) for kind in (LABELLED_TILES, TEST_TILES)]
+    )
     usable = inspected.where("is_sound AND (is_test OR class_label IS NOT NULL)")
     listed = spread(usable.selectExpr("file_path", "raster", "if(is_test, NULL, class_label) AS label"))
     tiles = materialize(listed.withColumn("vector", pooled_features(TEST_TILES.side)).drop("raster"))
@@ -76,7 +78,9 @@ def aerial_submission(
     output.report(
         files=inspected.groupBy("is_test", "is_sound").count(),
         class_counts=scored.groupBy("split", "label").count(),
-        validation=metrics.binary_summary(scored.where("split = 'validation'")).withColumn("error", 1 - F.col("accuracy")),
+        validation=metrics.binary_summary(scored.where("split = 'validation'")).withColumn(
+            "error", 1 - F.col("accuracy")
+        ),
     )
     output.write_csv("submission", scored.where("split = 'test'").select("file_name", "probability"))
     return scored
@@ -92,8 +96,12 @@ def digit_networks(
     trained = train_classifiers(cases, unit_pixels, DIGIT_DESIGNS, epochs, seed)
 
     def validate(number: int, network: Network) -> DataFrame:
-        held_out = cases.where("is_valid").select(F.lit(number).alias("network"), "label", F.col("data").alias("vector"))
-        return score_batches(held_out, lambda rasters: softmax(network.forward(unit_pixels(rasters))[-1]), trained.classes)
+        held_out = cases.where("is_valid").select(
+            F.lit(number).alias("network"), "label", F.col("data").alias("vector")
+        )
+        return score_batches(
+            held_out, lambda rasters: softmax(network.forward(unit_pixels(rasters))[-1]), trained.classes
+        )
 
     scored = materialize(union_all([validate(*entry) for entry in enumerate(trained.networks, start=1)]).drop("vector"))
     _report_quality(OutputFolder(spark, output_dir), scored, trained.classes, ["network"])
@@ -168,15 +176,21 @@ def softmax_head(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def _digits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DIGITS.sound(read_table(spark, data_dir, "media_files")).selectExpr("file_path", "class_label AS label", "raster")
+    return DIGITS.sound(read_table(spark, data_dir, "media_files")).selectExpr(
+        "file_path", "class_label AS label", "raster"
+    )
 
 
 def _tile_files(spark: SparkSession, image_dir: str) -> DataFrame:
-    files = scan_files(spark, image_dir, TEST_TILES.extension).withColumn("file_path", F.concat(F.lit("aerial/"), "file_path"))
+    files = scan_files(spark, image_dir, TEST_TILES.extension).withColumn(
+        "file_path", F.concat(F.lit("aerial/"), "file_path")
+    )
     labels = read_delimited(spark, f"{image_dir}/train.csv", "file_name string, class_label int").distinct()
     ensure(labels.groupBy("file_name").count().where("count > 1").isEmpty(), "a file is listed with two labels")
     return files.join(labels, file_name(F.col("file_path")) == F.col("file_name"), "left")
 
 
 def _report_quality(output: OutputFolder, scored: DataFrame, classes: Sequence[int], by: Sequence[str] = ()) -> None:
-    output.report(quality=metrics.multiclass_summary(scored, classes, by), confusion=metrics.confusion_matrix(scored, by))
+    output.report(
+        quality=metrics.multiclass_summary(scored, classes, by), confusion=metrics.confusion_matrix(scored, by)
+    )

@@ -18,7 +18,9 @@ from sluicebox.sources.tables import read_table
 
 TURNING_DAY = "2001-07-25"
 
-EDGE_SCHEMA = "sent_at timestamp_ntz, from_id long, to_id long, from_node long, to_node long, from_name string, to_name string"
+EDGE_SCHEMA = (
+    "sent_at timestamp_ntz, from_id long, to_id long, from_node long, to_node long, from_name string, to_name string"
+)
 
 
 def prepare_network(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +43,9 @@ def prepare_network(spark: SparkSession, data_dir: str, output_dir: str | None =
 def weighted_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ordered pair's number of messages, its monthly rate, and a drawing weight from 1 to 4."""
     pairs = _messages(spark, data_dir).groupBy("from_id", "to_id")
-    counts = pairs.agg(F.count("*").alias("n_messages"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
+    counts = pairs.agg(
+        F.count("*").alias("n_messages"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last")
+    )
     ranged = with_totals(
         materialize(counts),
         months=whole_months_between(F.min("first"), F.max("last")),
@@ -51,7 +55,11 @@ def weighted_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     # In hundredths, an exact half is a number that floating point holds exactly.
     hundredths = "bround(300 * (n_messages - fewest) / greatest(most - fewest, 1))"
     return ranged.selectExpr(
-        "from_id", "to_id", "n_messages", "n_messages / greatest(months, 1) AS per_month", f"(100 + {hundredths}) / 100 AS weight"
+        "from_id",
+        "to_id",
+        "n_messages",
+        "n_messages / greatest(months, 1) AS per_month",
+        f"(100 + {hundredths}) / 100 AS weight",
     )
 
 
@@ -76,6 +84,21 @@ def person_summaries(spark: SparkSession, data_dir: str, day: str = TURNING_DAY)
     return numbered.select("person_id", "person_name", "node_no", *activity.columns[1:])
 
 
+def ego_networks(spark: SparkSession, data_dir: str, day: str = TURNING_DAY) -> DataFrame:
+    """Each person's own network, contact by contact: the messages before and after a day, and the tie's fate."""
+    sent_at, before, after = F.col("sent_at"), F.col("n_before") > 0, F.col("n_after") > 0
+    ties = (
+        involvements(_messages(spark, data_dir))
+        .groupBy("person_id", F.col("other_id").alias("contact_id"))
+        .agg(
+            F.count_if(is_before_day(sent_at, day)).alias("n_before"),
+            F.count_if(is_after_day(sent_at, day)).alias("n_after"),
+            F.max(sent_at).alias("last_at"),
+        )
+    )
+    return ties.withColumn("fate", F.when(before & after, "kept").when(before, "lost").when(after, "new"))
+
+
 def weekly_topology(
     spark: SparkSession,
     data_dir: str,
@@ -121,7 +144,10 @@ def community_migration(
     )
     side_by_side = members.groupBy("node").pivot("graph", ["overall", "later"]).max("community")
     return side_by_side.selectExpr(
-        "node AS person_id", "overall AS community_id", "later IS NOT NULL AS is_present_later", "later AS later_community_id"
+        "node AS person_id",
+        "overall AS community_id",
+        "later IS NOT NULL AS is_present_later",
+        "later AS later_community_id",
     )
 
 
@@ -133,7 +159,9 @@ def _weekly_graphs(messages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     """The edges and components of all weeks' graphs, and one row of exact figures per week."""
     edges = materialize(weekly_counts(messages).selectExpr("week_end AS graph", "from_id AS src", "to_id AS dst"))
     components = connected_components(edges, ["graph"])
-    sizes = components.groupBy("graph").agg(F.expr("count(*) n_people"), F.expr("count_if(node = component) n_components"))
+    sizes = components.groupBy("graph").agg(
+        F.expr("count(*) n_people"), F.expr("count_if(node = component) n_components")
+    )
     shapes = sizes.join(edges.groupBy("graph").count(), "graph").join(diameters(edges, components), "graph")
     figures = ["n_people", "count AS n_edges", "2 * count / n_people AS mean_degree", "n_components", "diameter"]
     return edges, components, shapes.selectExpr("graph AS week_end", *figures)

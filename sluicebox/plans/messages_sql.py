@@ -26,7 +26,8 @@ WEIGHTED_EDGES = f"""{_MESSAGES}, pairs AS (
     FROM messages GROUP BY from_id, to_id
 )
 SELECT from_id, to_id, n_messages,
-       n_messages / (SELECT greatest(floor(epoch(max(sent_at) - min(sent_at)) / 2629746), 1) FROM messages) AS per_month,
+       n_messages / (SELECT greatest(floor(epoch(max(sent_at) - min(sent_at)) / 2629746), 1)
+                     FROM messages) AS per_month,
        1 + (scaled // span + (2 * (scaled % span) + scaled // span % 2 > span)::INT) / 100 AS weight
 FROM pairs"""
 
@@ -37,6 +38,12 @@ SELECT person_id, name AS person_name, row_number() OVER (ORDER BY name NULLS LA
        count(*) FILTER (sent_at < '2001-07-25') AS n_before, count(*) FILTER (sent_at >= '2001-07-26') AS n_after
 FROM roles JOIN names USING (person_id) GROUP BY person_id, name"""
 
+EGO_NETWORKS = f"""{_MESSAGES}
+SELECT person_id, other_id AS contact_id, count(*) FILTER (sent_at < '2001-07-25') AS n_before,
+       count(*) FILTER (sent_at >= '2001-07-26') AS n_after, max(sent_at) AS last_at,
+       ['lost', 'new', 'kept'][sign(n_before) + 2 * sign(n_after)] AS fate
+FROM roles GROUP BY person_id, other_id"""
+
 WEEKLY_COUNTS = f"""{_MESSAGES}
 SELECT date_trunc('week', sent_at)::DATE + 6 AS week_end, from_id, to_id, count(*) AS n_messages
 FROM messages GROUP BY ALL"""

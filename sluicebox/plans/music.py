@@ -129,7 +129,14 @@ def artist_recommendations(spark: SparkSession, data_dir: str, n_neighbours: int
     """For each user, the artists that they do not hear but the users closest in taste do."""
     offers = _with_names(listening.unheard_artists(_plays(spark, data_dir), n_neighbours), data_dir)
     return offers.select(
-        "user_id", "artist_id", "artist_name", "neighbour_ids", "n_neighbours", "plays", "rank_by_count", "rank_by_plays"
+        "user_id",
+        "artist_id",
+        "artist_name",
+        "neighbour_ids",
+        "n_neighbours",
+        "plays",
+        "rank_by_count",
+        "rank_by_plays",
     )
 
 

@@ -17,7 +17,8 @@ STORED_GRAPH = f"""{_MUSIC}
 SELECT 'friend' AS kind, src AS user_id, dst AS friend_id FROM arcs WHERE src < dst
 UNION ALL BY NAME SELECT 'listen' AS kind, * FROM edges
 UNION ALL BY NAME SELECT 'user' AS kind, * FROM (SELECT user_id FROM edges UNION SELECT src FROM arcs)
-UNION ALL BY NAME SELECT DISTINCT 'artist' AS kind, artist_id, artist_name FROM edges LEFT JOIN artists USING (artist_id)"""
+UNION ALL BY NAME SELECT DISTINCT 'artist' AS kind, artist_id, artist_name
+FROM edges LEFT JOIN artists USING (artist_id)"""
 
 MERGED_LISTENS = f"""{_MUSIC}
 SELECT user_id, artist_id, list(weight ORDER BY weight) AS weights, sum(weight)::BIGINT AS plays, artist_name
@@ -40,21 +41,24 @@ LISTENING_PROFILES = f"""{_MUSIC}, lists AS (
            list(artist_name ORDER BY plays DESC, artist_id) AS names, list(plays ORDER BY plays DESC) AS counts
     FROM heard LEFT JOIN artists USING (artist_id) GROUP BY ALL
 )
-SELECT user_id, coalesce(ids, []) AS artist_ids, coalesce(names, []) AS artist_names, coalesce(counts, []) AS artist_plays,
+SELECT user_id, coalesce(ids, []) AS artist_ids, coalesce(names, []) AS artist_names,
+       coalesce(counts, []) AS artist_plays,
        coalesce(n, 0) AS n_friends, ids IS NULL AS no_listens, n IS NULL AS no_friends
 FROM lists FULL JOIN (SELECT src AS user_id, count(*) AS n FROM arcs GROUP BY ALL) USING (user_id)"""
 
 SHARED_AUDIENCE_RATINGS = f"""{_MUSIC}, listed AS (
     SELECT artist_id FROM heard GROUP BY artist_id ORDER BY count(*) DESC, artist_id LIMIT 2
 ), audience AS (
-    SELECT user_id FROM heard JOIN listed USING (artist_id) GROUP BY user_id HAVING count(*) = (SELECT count(*) FROM listed)
+    SELECT user_id FROM heard JOIN listed USING (artist_id) GROUP BY user_id
+    HAVING count(*) = (SELECT count(*) FROM listed)
 )
 SELECT user_id, artist_id, weight AS score, artist_id IN (FROM listed) AS is_listed,
        (SELECT count(*) FROM audience) AS audience_size
 FROM edges JOIN audience USING (user_id)"""
 
 TOP_TASTE_PAIRS = f"""{_MUSIC}, best AS (
-    SELECT src AS user_a, dst AS user_b, (row_number() OVER (ORDER BY n_shared DESC, src, dst))::INT AS pair_rank, n_shared
+    SELECT src AS user_a, dst AS user_b,
+           (row_number() OVER (ORDER BY n_shared DESC, src, dst))::INT AS pair_rank, n_shared
     FROM tastes WHERE src < dst QUALIFY pair_rank <= 10
 ), circles AS (
     SELECT *, (SELECT list(artist_id ORDER BY artist_id) FROM heard a JOIN heard b USING (artist_id)
@@ -86,7 +90,8 @@ RELATED_ARTISTS = f"""{_MUSIC}, candidates AS (
     SELECT a.artist_id, b.artist_id AS related_id, count(*) AS n_shared, sum(b.plays)::BIGINT AS audience_plays
     FROM heard a JOIN heard b ON a.user_id = b.user_id AND a.artist_id <> b.artist_id GROUP BY ALL
 ), ranked AS (
-    SELECT candidates.*, 100 * audience_plays / nullif(sum(audience_plays) OVER (PARTITION BY artist_id), 0) AS share_percent,
+    SELECT candidates.*,
+           100 * audience_plays / nullif(sum(audience_plays) OVER (PARTITION BY artist_id), 0) AS share_percent,
            total_plays, row_number() OVER (PARTITION BY artist_id ORDER BY n_shared DESC, related_id) AS by_count,
            row_number() OVER (PARTITION BY artist_id ORDER BY audience_plays DESC, related_id) AS by_share,
            row_number() OVER (PARTITION BY artist_id ORDER BY total_plays DESC, related_id) AS by_total
@@ -113,7 +118,8 @@ SIMILAR_USERS = _MOST_CORRELATED.format("user_id", "artist_id")
 MIXED_NEIGHBOURS = f"""{_MUSIC}, mutual AS (
     SELECT a.src, b.dst, count(*) AS n_mutual FROM arcs a JOIN arcs b ON a.dst = b.src AND a.src <> b.dst GROUP BY ALL
 ), common AS (
-    SELECT src, dst, coalesce(n_shared, 0) AS n_artists, coalesce(n_mutual, 0) AS n_friends, n_artists + n_friends AS n_common
+    SELECT src, dst, coalesce(n_shared, 0) AS n_artists, coalesce(n_mutual, 0) AS n_friends,
+           n_artists + n_friends AS n_common
     FROM tastes FULL JOIN mutual USING (src, dst)
 )
 SELECT src AS user_id, (row_number() OVER (PARTITION BY src ORDER BY n_common DESC, dst))::INT AS neighbour_rank,

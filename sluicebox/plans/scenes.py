@@ -49,4 +49,6 @@ def video_faces(
 
 
 def _photos(spark: SparkSession, data_dir: str, content: str) -> DataFrame:
-    return spread(SCENES.sound(read_table(spark, data_dir, "media_files")).select("file_path", "width", "height", content))
+    return spread(
+        SCENES.sound(read_table(spark, data_dir, "media_files")).select("file_path", "width", "height", content)
+    )

@@ -17,6 +17,7 @@ from sluicebox.operators.clustering.silhouette import mean_silhouettes, with_sil
 from sluicebox.operators.clustering.single_linkage import single_linkage
 from sluicebox.operators.clustering.spectral import spectral_clusters
 from sluicebox.operators.clustering.ward import ward_linkage
+from sluicebox.operators.features import fit_principal_components
 from sluicebox.operators.joins import with_totals
 from sluicebox.operators.learning.metrics import mark_best
 from sluicebox.operators.neighbours.search import nearest_neighbours, neighbour_rows
@@ -26,6 +27,7 @@ from sluicebox.runtime import DEFAULT_SEED, map_concurrently, materialize, sprea
 from sluicebox.sources.outputs import OutputFolder
 
 REFINED_FEATURES = ("items_mean", "amount_mean", "gap_mean", "recency_days")
+LINKAGES = {"single": single_linkage, "ward": ward_linkage}
 
 
 @model_job("customer_id long, segment int, distance double")
@@ -45,6 +47,17 @@ def kmeans_segments(
     )
 
 
+@model_job("customer_id long, segment int, x double, y double")
+def segment_map(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each customer's k-means segment and place on the first two principal components, to see them on a plane."""
+    points = customer_points(spark, data_dir)
+    with TrainingRows(points) as rows:
+        (model,) = fit_kmeans(rows, [k], seed=seed)
+    plane = fit_principal_components(points, 2)
+    place = {axis: plane.score(F.col("vector"), i) for i, axis in enumerate("xy")}
+    return _by_customer(points).withColumns({"segment": model.cluster(), **place})
+
+
 @model_job("customer_id long, segment int, probabilities array<double>")
 def soft_segments(
     spark: SparkSession,
@@ -92,7 +105,7 @@ def segment_silhouettes(spark: SparkSession, data_dir: str, k: int = 5, seed: in
         models = fit_kmeans(rows, [k], seed=seed)
     scored = with_silhouettes(materialize(spread(points).withColumn("clusters", cluster_numbers(models))), seed=seed)
     values = scored.selectExpr("id AS customer_id", "clusters[0] AS segment", "silhouettes[0] AS silhouette")
-    return with_totals(materialize(values), ["segment"], segment_mean=F.avg("silhouette"))
+    return with_totals(materialize(values.fillna(0.0)), ["segment"], segment_mean=F.avg("silhouette"))
 
 
 @model_job("k int, customer_id long, component int, mean_silhouette double, is_best boolean")
@@ -158,10 +171,10 @@ def ward_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listed(ward_linkage(customer_points(spark, data_dir)))
 
 
-def tree_cuts(spark: SparkSession, data_dir: str, height: float = 4.0) -> DataFrame:
-    """Flat clusters from the single-linkage tree, cut at a given height and at the tree's elbow."""
-    points = customer_points(spark, data_dir)
-    merges = single_linkage(points)
+def tree_cuts(spark: SparkSession, data_dir: str, height: float = 4.0, linkage: str = "single") -> DataFrame:
+    """Flat clusters from the single-linkage or the Ward tree, cut at a given height and at the tree's elbow."""
+    build, points = LINKAGES[linkage], customer_points(spark, data_dir)
+    merges = build(points)
     elbow_k, elbow_height = dendrogram.tree_elbow(merges) or (None, None)
     cuts = dendrogram.cut_tree(points.select("id"), merges, height, "height_cluster")
     cuts = cuts.withColumn("elbow_k", F.lit(elbow_k).cast("int"))
@@ -170,11 +183,15 @@ def tree_cuts(spark: SparkSession, data_dir: str, height: float = 4.0) -> DataFr
     return _by_customer(dendrogram.cut_tree(cuts, merges, elbow_height, "elbow_cluster"))
 
 
+def ward_cuts(spark: SparkSession, data_dir: str, height: float = 4.0) -> DataFrame:
+    """Flat clusters from the Ward tree, whose elbow gives compact segments where single linkage splits off outliers."""
+    return tree_cuts(spark, data_dir, height, "ward")
+
+
 def tree_faithfulness(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """How well the single-linkage and Ward trees preserve distances: their cophenetic correlations."""
     points = customer_points(spark, data_dir)
-    linkages = {"single": single_linkage, "ward": ward_linkage}
-    trees = dict(zip(linkages, map_concurrently(spark, lambda build: build(points), linkages.values())))
+    trees = dict(zip(LINKAGES, map_concurrently(spark, lambda build: build(points), LINKAGES.values())))
     sizes = points.agg(F.count("*").alias("n_customers")).select(F.explode(F.lit(list(trees))).alias("linkage"), "*")
     return sizes.join(dendrogram.cophenetic_correlations(points, trees, seed=seed), "linkage", "left")
 

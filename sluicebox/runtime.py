@@ -84,9 +84,15 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Partition count for shuffles that feed heavy computation, where few bytes do not mean little work."""
-    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+def shuffle_width(frame: DataFrame) -> int:
+    """A partition per core, or for a frame that is read from more files, up to the session's shuffle partitions."""
+    configured = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(task_slots(frame.sparkSession), min(configured, len(frame.inputFiles())))
+
+
+def distribute(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by some keys ahead of heavy work. Adaptive execution would mistake few bytes for little work."""
+    return frame.repartition(shuffle_width(frame), *keys)
 
 
 def task_share(spark: SparkSession, n_rows: int, least: int = 5_000, most: int = 1_000_000) -> int:

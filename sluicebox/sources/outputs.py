@@ -71,9 +71,12 @@ class OutputFolder:
         return path
 
     def write_files(self, name: str, files: DataFrame) -> str:
-        """Publish each ``(file_name, file_bytes)`` row as a file. A retried task rewrites equal bytes."""
+        """Publish each ``(file_name, file_bytes)`` row as a file. A retried task rewrites equal bytes.
+
+        Spark has no writer for this, so tasks write through Arrow, with the credentials of their environment.
+        """
         file_system, folder = hadoop_path(self.spark, self.new_run(name))
-        uri = file_system.makeQualified(folder).toUri().toASCIIString()
+        uri = file_system.makeQualified(folder).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
         def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             target, base = pyarrow.fs.FileSystem.from_uri(uri)

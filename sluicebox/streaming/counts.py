@@ -15,4 +15,5 @@ def weekly_edge_counts(feed: Feed) -> DataFrame:
 
 def word_by_day(feed: Feed, word: str = "best") -> DataFrame:
     """Keep a word's daily use per channel, ignoring redelivered comments, and return the stored counts."""
-    return feed.maintain("word_by_day", daily_usage(feed.rows("forum_comments"), word), ["channel", "created_date"]).read()
+    usage = daily_usage(feed.rows("forum_comments"), word)
+    return feed.maintain("word_by_day", usage, ["channel", "created_date"]).read()

@@ -21,7 +21,9 @@ def label_faces(feed: Feed, gallery_files: DataFrame) -> DataFrame:
     def label(batch: DataFrame, number: int) -> None:
         arrived = materialize(batch)
         stored = materialize(table.read(among=arrived.select("clip").distinct(), before=number))
-        sourced = faces.with_source_frames(arrived.select(faces.FRAME_KEY).union(stored.select(faces.FRAME_KEY)).distinct())
+        sourced = faces.with_source_frames(
+            arrived.select(faces.FRAME_KEY).union(stored.select(faces.FRAME_KEY)).distinct()
+        )
         unseen = arrived.where(faces.is_examined()).join(stored, faces.FRAME_KEY, "left_anti")
         named = faces.name_faces(unseen, gallery).unionByName(stored.where(faces.is_examined()).drop("source_frame"))
         table.upsert(faces.hold_labels(sourced.subtract(stored.select(sourced.columns)), named), number)

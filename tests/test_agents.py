@@ -50,7 +50,16 @@ def test_q_table_equals_plain_sweeps(spark, dirty_dir):
 def test_fitted_values_solve_a_corridor(spark, make_tables):
     """Action 1 earns 1 and moves on, up to the end of five places. Action 0 earns 1.5 and quits."""
     steps = [
-        (run, action, place, [place, 0, 0, 0], action, 1.0 if action else 1.5, [place + action, 0, 0, 0], place == 4 or not action)
+        (
+            run,
+            action,
+            place,
+            [place, 0, 0, 0],
+            action,
+            1.0 if action else 1.5,
+            [place + action, 0, 0, 0],
+            place == 4 or not action,
+        )
         for run in range(3)
         for place in range(5)
         for action in (0, 1)

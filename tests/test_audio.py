@@ -34,7 +34,15 @@ def test_clips_from_a_folder_are_valid_wav_files(spark, tmp_path):
     catalog = audio.catalog_and_clips(spark, "", str(tmp_path / "out put"), audio_dir=str(tmp_path / "in"))
     for number, (row, name) in enumerate(zip(catalog.orderBy("file_path").collect(), tracks, strict=True), start=1):
         clip = tracks[name][30 * RATE : 50 * RATE]
-        assert row == (f"audio/{name}.wav", number, *[None] * 4, RATE, clip.shape[1], len(clip), (clip[:, 0] ** 2).sum())
+        assert row == (
+            f"audio/{name}.wav",
+            number,
+            *[None] * 4,
+            RATE,
+            clip.shape[1],
+            len(clip),
+            (clip[:, 0] ** 2).sum(),
+        )
         assert next(tmp_path.glob(f"out put/clips/*/{name}.wav")).read_bytes() == wav(clip)
     counts = OutputFolder(spark, str(tmp_path / "out put")).read_report("files").select("is_sound", "count")
     assert dict(counts.collect()) == {True: 3, False: 2}
@@ -46,7 +54,9 @@ def test_spectrograms_equal_a_direct_fourier_sum(spark, make_tables):
     frames = audio.spectrograms(spark, data_dir).orderBy("frame_no").toPandas()
     levels = {path: np.stack(own.levels) for path, own in frames.groupby("file_path")}
 
-    window = np.array([(1 - np.cos(np.pi * m / 32)) / 2 if m < 32 else 1 for m in (min(n, 256 - n) for n in range(256))])
+    window = np.array(
+        [(1 - np.cos(np.pi * m / 32)) / 2 if m < 32 else 1 for m in (min(n, 256 - n) for n in range(256))]
+    )
     waves = np.exp(-2j * np.pi * np.outer(range(256), range(129)) / 256)
     pieces = [tracks["noise"][30 * RATE + start :, 0][:256] for start in range(0, 4 * RATE - 255, 224)]
     logs = np.log10([abs((piece - piece.mean()) * window @ waves) ** 2 * [1, *[2] * 127, 1] for piece in pieces])
@@ -65,10 +75,18 @@ def test_autoencoder_beats_the_mean_level_and_treats_copies_alike(spark, small_d
 
     output = OutputFolder(spark, str(tmp_path))
     losses = output.read_report("losses").orderBy("epoch").toPandas()
-    assert losses.train_loss[0] > losses.train_loss.iloc[-1] == pytest.approx(tracks.loss[~tracks.is_valid].mean(), rel=1e-4)
-    rebuilt = np.stack(spark.read.parquet(output.latest("reconstructions")).orderBy("file_path").toPandas().reconstruction)
+    assert (
+        losses.train_loss[0]
+        > losses.train_loss.iloc[-1]
+        == pytest.approx(tracks.loss[~tracks.is_valid].mean(), rel=1e-4)
+    )
+    rebuilt = np.stack(
+        spark.read.parquet(output.latest("reconstructions")).orderBy("file_path").toPandas().reconstruction
+    )
     truth = levels[tracks.is_valid]
-    assert np.allclose(tracks.loss[tracks.is_valid], -(truth * np.log(rebuilt) + (1 - truth) * np.log(1 - rebuilt)).mean(axis=1))
+    assert np.allclose(
+        tracks.loss[tracks.is_valid], -(truth * np.log(rebuilt) + (1 - truth) * np.log(1 - rebuilt)).mean(axis=1)
+    )
 
 
 def test_tree_merges_follow_from_the_latent_vectors(spark, make_tables):

@@ -32,7 +32,9 @@ def test_job_matches_sql(spark, dirty_dir, job, sql):
 
 
 def test_constant_and_absent_scores_have_no_correlation(spark, make_tables):
-    data_dir = make_tables(biopsy_cases=[(1, 1, 1, None, 1, 3, 5), (2, 1, 1, None, 2, 3, None), (3, 1, 1, None, 4, 3, 1)])
+    data_dir = make_tables(
+        biopsy_cases=[(1, 1, 1, None, 1, 3, 5), (2, 1, 1, None, 2, 3, None), (3, 1, 1, None, 4, 3, 1)]
+    )
     assert_matches_sql(biopsy.score_correlations(spark, data_dir), biopsy_sql.SCORE_CORRELATIONS, data_dir)
 
 

@@ -19,7 +19,9 @@ def test_job_matches_sql(spark, dirty_dir, job, sql):
 
 def test_contraction_handles_long_paths_and_several_graphs(spark):
     graphs = {"path": list(itertools.pairwise(range(400))), "mixed": [*awkward_graph(), (99, 99)]}
-    edges = spark.createDataFrame([(name, *edge) for name, own in graphs.items() for edge in own], "graph string, src long, dst long")
+    edges = spark.createDataFrame(
+        [(name, *edge) for name, own in graphs.items() for edge in own], "graph string, src long, dst long"
+    )
     expected = [(name, *label) for name, own in graphs.items() for label in components_of(own).items()]
     assert_same_rows(connected_components(edges, ["graph"], task_edges=60).collect(), expected)
 
@@ -62,7 +64,9 @@ def test_diameter_bounds_enclose_each_diameter(spark, make_tables):
     for row in rows:
         own = [edge for edge in graph if labels[edge[0]] == row.component_id]
         assert (row.n_users, row.n_edges) == (len(neighbours_of(own)), len(own))
-        assert 2 * diameter_of(own) // 3 <= row.lower_bound <= diameter_of(own) <= row.upper_bound <= 2 * row.lower_bound
+        assert (
+            2 * diameter_of(own) // 3 <= row.lower_bound <= diameter_of(own) <= row.upper_bound <= 2 * row.lower_bound
+        )
         assert hops_from(neighbours_of(own), row.from_id)[row.to_id] == row.lower_bound
 
 

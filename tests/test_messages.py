@@ -19,6 +19,7 @@ JOBS = [
     (messages.prepare_network, messages_sql.PREPARED_EDGES),
     (messages.weighted_edges, messages_sql.WEIGHTED_EDGES),
     (messages.person_summaries, messages_sql.PERSON_SUMMARIES),
+    (messages.ego_networks, messages_sql.EGO_NETWORKS),
 ]
 each_job = pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for job, _ in JOBS])
 
@@ -39,7 +40,9 @@ def exhaustive_shifts(series):
         return sum(b - a - kernel[a:b, a:b].sum() / (b - a) + 4 for a, b in itertools.pairwise(bounds))
 
     starts = range(5, len(series) - 1, 5)
-    options = [(0, *chosen, len(series)) for n in range(len(starts) + 1) for chosen in itertools.combinations(starts, n)]
+    options = [
+        (0, *chosen, len(series)) for n in range(len(starts) + 1) for chosen in itertools.combinations(starts, n)
+    ]
     best = min(options, key=lambda bounds: round(total(bounds), 9))
     return [(b, series[a:b].mean(), series[b:c].mean()) for a, b, c in zip(best, best[1:], best[2:])]
 
@@ -105,8 +108,12 @@ def test_migration_communities_shorten_the_code(spark, small_dir):
     rows = messages.community_migration(spark, small_dir).collect()
     for column, since in (("community_id", "1998-01-01"), ("later_community_id", "2001-07-26")):
         sql = f"SELECT DISTINCT from_id, to_id FROM ({messages_sql.PREPARED_EDGES}) WHERE sent_at >= '{since}'"
-        edges, labels = run_sql(sql, small_dir)[1], {row.person_id: row[column] for row in rows if row[column] is not None}
-        assert labels.keys() == components_of(edges).keys() and all(labels[name] == name <= node for node, name in labels.items())
+        edges, labels = (
+            run_sql(sql, small_dir)[1], {row.person_id: row[column] for row in rows if row[column] is not None}
+        )
+        assert labels.keys() == components_of(edges).keys() and all(
+            labels[name] == name <= node for node, name in labels.items()
+        )
         assert code_length(edges, labels) <= code_length(edges, components_of(edges))
 
 
@@ -114,7 +121,9 @@ def test_change_points_equal_an_exhaustive_search(spark):
     generator = np.random.default_rng(5)
     levels = generator.choice([0.0, 0.3, 4.0, 30.0], (40, 3)).repeat([10, 15, 11], axis=1)
     series = np.vstack([generator.poisson(levels), np.full(36, 7)]).astype(float)
-    rows = [(key, 2 * week, value) for key, own in enumerate(series.tolist()) for week, value in enumerate(own) if value]
+    rows = [
+        (key, 2 * week, value) for key, own in enumerate(series.tolist()) for week, value in enumerate(own) if value
+    ]
     found = change_points(spark.createDataFrame(rows, "key long, week int, value double"), "key", "week")
     expected = [(key, at, 2 * at, *means) for key, own in enumerate(series) for at, *means in exhaustive_shifts(own)]
     assert len(expected) > 20

@@ -32,7 +32,10 @@ def hub_dir(make_tables):
     generator = np.random.default_rng(0)
     odds = np.tile(np.concatenate([[0.8, 0.6, 0.5, 0.4, 0.3], np.full(115, 0.012)]), (150, 1))
     odds[[70, 71]] = 0.8
-    listens = [(int(user), int(artist), int(generator.integers(0, 6))) for user, artist in np.argwhere(generator.random(odds.shape) < odds)]
+    listens = [
+        (int(user), int(artist), int(generator.integers(0, 6)))
+        for user, artist in np.argwhere(generator.random(odds.shape) < odds)
+    ]
     listens += [(user, artist, artist) for user in range(150, 200) for artist in range(4)]
     friendships = [(9, friend) for friend in range(120)] + generator.integers(0, 200, (300, 2)).tolist()
     return make_tables(listens=listens, friendships=friendships, artists=[])
@@ -47,7 +50,9 @@ def test_hubs_change_no_suggestion(spark, hub_dir):
     plays = listening.total_plays(read_table(spark, hub_dir, "listens"))
     known = both_ways(friends.friend_edges(spark, hub_dir)).toDF("entity", "other")
     best = Overlaps(listening.user_links(plays), hub_holders=10).best_partners(5, known)
-    assert_same_rows(best.select("entity", "rank", "other", "n").collect(), run_sql(music_sql.FRIEND_SUGGESTIONS, hub_dir)[1])
+    assert_same_rows(
+        best.select("entity", "rank", "other", "n").collect(), run_sql(music_sql.FRIEND_SUGGESTIONS, hub_dir)[1]
+    )
 
 
 def test_hubs_change_no_related_artist(spark, hub_dir):
@@ -68,7 +73,11 @@ def test_an_artist_whom_everyone_hears_costs_no_pairs(spark):
 
 def test_batches_and_reloads_give_one_graph(spark, tmp_path):
     batches = [
-        {"listens": ["1\t10\t5", "1\t10\tmany"], "friendships": ["2\t1", "3\t3"], "artists": ["10\tOld", '11\t"Stray', "12\tUnheard"]},
+        {
+            "listens": ["1\t10\t5", "1\t10\tmany"],
+            "friendships": ["2\t1", "3\t3"],
+            "artists": ["10\tOld", '11\t"Stray', "12\tUnheard"],
+        },
         {"listens": ["1\t10\t5", "1\t10\t6", "4\t11\t0"], "friendships": ["1\t2", "5\t"], "artists": ["10\tNew"]},
     ]
     for number, batch in enumerate(batches):

@@ -67,7 +67,9 @@ def test_exact_quantiles_equal_numpy(spark, lopsided):
     levels = [0, 0.123, 0.5, 1]
     with session_settings(spark, MANY_PARTITIONS):
         for column in ("key", "id"):
-            assert np.allclose(ordering.exact_quantiles(lopsided, column, levels), lopsided.toPandas()[column].quantile(levels))
+            assert np.allclose(
+                ordering.exact_quantiles(lopsided, column, levels), lopsided.toPandas()[column].quantile(levels)
+            )
     assert ordering.exact_quantiles(lopsided.limit(0), "id", [0.5]) == [None]
 
 
@@ -79,7 +81,9 @@ def test_totals_split_a_hot_key_over_tasks(spark, lopsided):
 
 
 def test_blocked_join_equals_a_plain_join(spark):
-    sized = joins.with_totals(spark.range(90).selectExpr("id", "greatest(id % 9, 6) AS key"), ["key"], size=F.count("*"))
+    sized = joins.with_totals(
+        spark.range(90).selectExpr("id", "greatest(id % 9, 6) AS key"), ["key"], size=F.count("*")
+    )
     left, right = sized.toDF("a", "key", "size"), sized.toDF("b", "key", "size")
     blocked = joins.blocked_join(left, right, "key", "size", block_rows=16)
     assert_same_rows(blocked.collect(), left.join(right, "key").select(blocked.columns).collect())
@@ -134,6 +138,9 @@ def test_group_hooks_and_their_size_check(lopsided):
     def size(group):
         return pd.DataFrame({"n": [len(group)]})
 
-    assert hooks.group_apply(lopsided.where("key < 2"), ["key"], size, "n long").orderBy("n").collect() == [(60,), (30_000,)]
+    assert (
+        hooks.group_apply(lopsided.where("key < 2"), ["key"], size, "n long").orderBy("n").collect()
+        == [(60,), (30_000,)]
+    )
     with pytest.raises(ValueError, match="key=0"):
         hooks.group_apply(lopsided, ["key"], size, "n long", max_group_rows=1000)

@@ -104,6 +104,8 @@ def test_tagging_weighs_detectors_by_their_auc(spark, small_dir, tmp_path):
     flags = tagged[["robust_flag", "lof_flag", "svm_flag", "forest_flag"]]
     weights = np.array([rank_auc(tagged.label, flags[name]) for name in flags])
     assert np.allclose(tagged.vote, flags @ weights / weights.sum())
-    reported = {row.detector: row.auc for row in OutputFolder(spark, str(tmp_path)).read_report("detector_aucs").collect()}
+    reported = {
+        row.detector: row.auc for row in OutputFolder(spark, str(tmp_path)).read_report("detector_aucs").collect()
+    }
     assert reported["ensemble_flag"] == pytest.approx(rank_auc(tagged.label, tagged.ensemble_flag))
     assert reported["ensemble_flag"] >= 0.75

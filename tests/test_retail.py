@@ -77,7 +77,9 @@ def test_wrong_columns_fail_before_anything_is_written(spark, tmp_path):
 def test_rules_are_published_by_descending_lift(spark, small_dir, tmp_path):
     rules = retail.product_rules(spark, small_dir, str(tmp_path), min_support=0.02, min_confidence=0.7)
     schema = rules.schema.toDDL().replace("ARRAY<STRING>", "STRING")
-    listed = [row for part in sorted(tmp_path.glob("rules/*/*.csv")) for row in read_csv(spark, str(part), schema).collect()]
+    listed = [
+        row for part in sorted(tmp_path.glob("rules/*/*.csv")) for row in read_csv(spark, str(part), schema).collect()
+    ]
     assert [row.lift_rank for row in listed] == sorted(row.lift_rank for row in listed)
     assert_same_rows([(json.loads(row[0]), *row[1:]) for row in listed], rules.collect())
 

@@ -59,7 +59,12 @@ def test_otsu_level_maximises_the_variance_between_classes(spark, make_tables):
 def test_text_boxes_equal_a_plain_greedy_pass(spark, make_tables):
     generator = np.random.default_rng(2)
     cells = [
-        (*generator.integers(0, 60, 2).tolist(), generator.choice([0.69, 0.7, 0.9]), *generator.uniform(0, 9, 4), generator.normal())
+        (
+            *generator.integers(0, 60, 2).tolist(),
+            generator.choice([0.69, 0.7, 0.9]),
+            *generator.uniform(0, 9, 4),
+            generator.normal(),
+        )
         for _ in range(150)
     ]
     kept = []
@@ -98,8 +103,16 @@ def test_ties_gaps_and_empty_frames(spark, make_tables, has_gallery):
         "video/a/900005": [],
         "video/b/000007": [face(0.5)],
     }
-    files = [{"file_path": path, "faces": faces} for path, faces in ({**gallery, **video} if has_gallery else video).items()]
+    files = [
+        {"file_path": path, "faces": faces} for path, faces in ({**gallery, **video} if has_gallery else video).items()
+    ]
     rows = scenes.video_faces(spark, make_tables(media_files=files)).orderBy("clip", "frame_no").collect()
     names = ["Unknown", "ada", "Unknown", "bo"] if has_gallery else ["Unknown"] * 4
-    assert [(row.source_frame, row.names) for row in rows] == [(None, []), (5, names), (5, names), (900005, []), (None, [])]
+    assert [(row.source_frame, row.names) for row in rows] == [
+        (None, []),
+        (5, names),
+        (5, names),
+        (900005, []),
+        (None, []),
+    ]
     assert rows[2].boxes[:2] == [[None, 10, 15, 20], [5, 10, 15, 20]]

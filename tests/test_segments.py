@@ -91,7 +91,9 @@ def test_soft_segments_have_proper_probabilities(spark, small_dir):
 def test_mixture_recovers_planted_components(spark):
     generator = np.random.default_rng(2)
     slanted = [[2.0, 1.2], [1.2, 1.0]]
-    vectors = np.vstack([generator.multivariate_normal([0, 0], slanted, 3000), generator.normal([6, -4], 0.5, (1000, 2))])
+    vectors = np.vstack(
+        [generator.multivariate_normal([0, 0], slanted, 3000), generator.normal([6, -4], 0.5, (1000, 2))]
+    )
     with TrainingRows(points_frame(spark, vectors)) as rows:
         (model,) = fit_mixtures(rows, [2], n_starts=2)
     large = model.weights.argmax()
@@ -145,3 +147,15 @@ def test_ward_heights_add_up_to_the_total_variance(spark, small_dir, cloud):
 def test_nearest_customers_report_the_last_distance(spark, small_dir, cloud):
     result = segments.nearest_customers(spark, small_dir).where("neighbour_rank = 1")
     assert np.allclose(by_customer(result).k_distance, np.sort(distance_matrix(cloud[1]), axis=1)[:, 33])
+
+
+def test_ward_cuts_nest_and_match_their_elbow(spark, tiny_dir):
+    cuts = by_customer(segments.ward_cuts(spark, tiny_dir))
+    assert set(cuts.elbow_k) == {cuts.elbow_cluster.nunique()}
+    assert cuts.groupby("height_cluster").elbow_cluster.nunique().max() == 1
+    assert (cuts.groupby("elbow_cluster").customer_id.transform("min") == cuts.elbow_cluster).all()
+
+
+def test_segment_map_keeps_the_most_variance(spark, small_dir, cloud):
+    places = by_customer(segments.segment_map(spark, small_dir))
+    assert np.allclose(places[["x", "y"]].cov(), np.diag(np.linalg.eigvalsh(np.cov(cloud[1].T))[:-3:-1]))

@@ -29,13 +29,14 @@ def workbook(tmp_path):
         "",
         '<c r="A5" t="s"><v>1</v></c><c r="B5"/>',
     ]
+    sheets = '<workbookPr date1904="1"/><sheets><sheet name="Data" r:id="a"/></sheets>'
+    strings = "<si><r><t> é&amp;</t></r><r><t>_x000D_\n_x005F_x0041_</t></r></si><si><t/></si>"
+    data = "".join(f"<row>{row}</row>" for row in rows)
     parts = {
-        "xl/workbook.xml": (
-            f'<workbook {main} xmlns:r="relations"><workbookPr date1904="1"/><sheets><sheet name="Data" r:id="a"/></sheets></workbook>'
-        ),
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="relations">{sheets}</workbook>',
         "xl/_rels/workbook.xml.rels": '<Relationships><Relationship Id="a" Target="/xl/s.xml"/></Relationships>',
-        "xl/sharedStrings.xml": f"<sst {main}><si><r><t> é&amp;</t></r><r><t>_x000D_\n_x005F_x0041_</t></r></si><si><t/></si></sst>",
-        "xl/s.xml": f"<worksheet {main}><sheetData>{''.join(f'<row>{row}</row>' for row in rows)}</sheetData></worksheet>",
+        "xl/sharedStrings.xml": f"<sst {main}>{strings}</sst>",
+        "xl/s.xml": f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>",
     }
     with zipfile.ZipFile(tmp_path / "book.xlsx", "w") as archive:
         for name, content in parts.items():
@@ -51,7 +52,9 @@ def test_workbook_cells_are_typed(spark, workbook):
     ]
 
 
-@pytest.mark.parametrize(("sheet", "schema", "complaint"), [("Lines", SHEET_SCHEMA, " has no sheet"), ("Data", "code string", ": header")])
+@pytest.mark.parametrize(
+    ("sheet", "schema", "complaint"), [("Lines", SHEET_SCHEMA, " has no sheet"), ("Data", "code string", ": header")]
+)
 def test_a_wrong_workbook_is_named(spark, workbook, sheet, schema, complaint):
     with pytest.raises(PythonException, match=f"book.xlsx{complaint}"):
         read_workbooks(spark, workbook, sheet, schema).collect()
@@ -72,7 +75,10 @@ def test_json_records_from_single_objects_and_arrays(spark, tmp_path):
     (tmp_path / "nested").mkdir()
     (tmp_path / "one.json").write_text(json.dumps({"n": 1}, indent=2))
     (tmp_path / "nested" / "many.json").write_text(json.dumps([{"n": 2}, {"n": 3}], indent=2))
-    assert sorted(row.n for row in read_json_records(spark, str(tmp_path), "n int", whole_files=True).collect()) == [1, 2, 3]
+    assert (
+        sorted(row.n for row in read_json_records(spark, str(tmp_path), "n int", whole_files=True).collect())
+        == [1, 2, 3]
+    )
 
 
 def test_a_failed_write_leaves_the_last_good_version(spark, tmp_path):
