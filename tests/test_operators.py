@@ -9,7 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from sluicebox.operators import blocks, features, hooks, joins, ordering, sampling
+from sluicebox.operators import blocks, features, hooks, joins, ordering, sampling, transactions
+from sluicebox.plans import custom
+from sluicebox.sources.tables import read_table
 from tests.support import assert_same_rows, executed_plan, points_frame, session_settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -144,3 +146,11 @@ def test_group_hooks_and_their_size_check(lopsided):
     )
     with pytest.raises(ValueError, match="key=0"):
         hooks.group_apply(lopsided, ["key"], size, "n long", max_group_rows=1000)
+
+
+def test_hook_examples_match_plain_computations(spark, small_dir):
+    findings = custom.hook_examples(spark, small_dir).toPandas().set_index(["finding", "subject"]).value
+    sales = read_table(spark, small_dir, "retail_lines").where(transactions.is_sale()).toPandas()
+    assert findings["pack_size"].to_dict() == sales.groupby("stock_code").quantity.agg(np.gcd.reduce).to_dict()
+    assert findings["spellings_of_product"].sum() == sales.description.nunique()
+    assert findings["skipped_mail_files"].sum() > 0 and len(findings["record_week"]) >= sales.country.nunique()
