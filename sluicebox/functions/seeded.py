@@ -20,3 +20,8 @@ def uniform(seed: int, *key: Column | str) -> Column:
 def random_index(seed: int, n: Column | int, *key: Column | str) -> Column:
     """A uniform draw from 0 to n - 1."""
     return F.pmod(random_order(seed, *key), F.lit(n))
+
+
+def set_digest(*columns: str) -> Column:
+    """Aggregate: 128 bits that tell one set of distinct rows from another, without gathering the rows."""
+    return F.struct(*(F.bit_xor(random_order(seed, *columns)).alias(f"half{seed}") for seed in (1, 2)))

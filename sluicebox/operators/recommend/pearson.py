@@ -4,18 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.numeric import correlation
+from sluicebox.functions.seeded import set_digest
 from sluicebox.operators.graph.edges import both_ways
-from sluicebox.operators.joins import blocked_join
+from sluicebox.operators.joins import blocked_join, join_aggregate
 from sluicebox.operators.ordering import top_k_per_group
 from sluicebox.operators.recommend.overlap import HUB_HOLDERS, with_holder_counts
-from sluicebox.runtime import distribute
+from sluicebox.runtime import distribute, materialize
 
 
 def most_correlated(links: DataFrame, k: int, min_common: int = 3, hub_holders: int = HUB_HOLDERS) -> DataFrame:
     """``(entity, rank, other, n_common, correlation)`` from distinct ``(entity, item, weight)`` links; exact.
 
-    Popular items contribute their weights to pairs, but hardly ever create one. A pair that shares only hubs
-    must share one beyond either entity's ``min_common - 1`` largest, and few entities hold that many.
+    Among entities with equal links, only the k + 1 smallest are compared. The rest can be nobody's partner, and
+    have the same partners as the last of those.
+    """
+    digests = materialize(links.groupBy("entity").agg(set_digest("item", "weight").alias("digest")))
+    compared = materialize(top_k_per_group(digests, ["digest"], ["entity"], k + 1, "copy_no"))
+    last_compared = compared.where(F.col("copy_no") == k + 1).selectExpr("digest", "entity AS src")
+    deputies = digests.join(last_compared, "digest", "left").select("entity", F.least("entity", "src").alias("src"))
+
+    scored = _correlations(links.join(compared, "entity", "left_semi"), min_common, hub_holders)
+    best = top_k_per_group(both_ways(scored), ["src"], [F.desc("correlation"), "dst"], k)
+    return join_aggregate(deputies, best, "src").selectExpr("entity", "rank", "dst AS other", "n_common", "correlation")
+
+
+def _correlations(links: DataFrame, min_common: int, hub_holders: int) -> DataFrame:
+    """Popular items contribute their weights to pairs, but hardly ever create one.
+
+    A pair that shares only hubs must share one beyond either entity's ``min_common - 1`` largest, and few
+    entities hold that many.
     """
     counted = with_holder_counts(links)
     hubs = counted.where(F.col("holders") > hub_holders)
@@ -24,21 +41,19 @@ def most_correlated(links: DataFrame, k: int, min_common: int = 3, hub_holders:
 
     pairs = meetings.select("src", "dst").union(_hub_only_candidates(hubs, min_common))
     hub_meetings = pairs.join(_as_src(hubs), "src").join(_as_dst(hubs), ["dst", "item"]).distinct()
-    scored = (
+    return (
         meetings.unionByName(hub_meetings)
         .groupBy("src", "dst")
         .agg(F.count("*").alias("n_common"), F.round(correlation(F.col("x"), F.col("y")), 6).alias("correlation"))
         .where((F.col("n_common") >= min_common) & F.isnotnull("correlation"))
     )
-    best = top_k_per_group(both_ways(scored), ["src"], [F.desc("correlation"), "dst"], k)
-    return best.selectExpr("src AS entity", "rank", "dst AS other", "n_common", "correlation")
 
 
 def _hub_only_candidates(hubs: DataFrame, min_common: int) -> DataFrame:
     largest = top_k_per_group(hubs, ["entity"], [F.desc("holders"), "item"], min_common - 1)
     rest = with_holder_counts(hubs.select("entity", "item").join(largest, ["entity", "item"], "left_anti"))
     sides = [rest.withColumnRenamed("entity", end) for end in ("src", "dst")]
-    return blocked_join(*sides, on="item", size="holders").where("src < dst").select("src", "dst")
+    return blocked_join(*sides, on="item", size="holders").where("src < dst").select("src", "dst").distinct()
 
 
 def _as_src(links: DataFrame) -> DataFrame:

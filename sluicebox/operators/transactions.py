@@ -14,7 +14,17 @@ CANCELLATION_PREFIX = "C"
 ADJUSTMENT_PREFIX = "A"
 LIFECYCLE_DAYS = 90
 
-_MEASURES = ("items", "quantity", "amount", "hour")
+# The figures of a line that are summarised per customer, with their types.
+_MEASURES = {"items": "long", "quantity": "long", "amount": "double", "hour": "int"}
+
+CUSTOMER_SCHEMA = (
+    "customer_id long, n_invoices long, n_lines long, total_quantity long, price_sum double, spend double, "
+    + "".join(
+        f"{name}_mean double, {name}_sd double, {name}_min {kind}, {name}_max {kind}, {name}_range {kind}, "
+        for name, kind in {**_MEASURES, "gap": "int"}.items()
+    )
+    + "first_date date, last_date date, recency_days int, is_new boolean, is_lost boolean"
+)
 
 
 def line_amount() -> Column:

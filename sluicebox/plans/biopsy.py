@@ -10,18 +10,27 @@ from sluicebox.operators.joins import join_aggregate
 from sluicebox.operators.learning.rebalance import smote
 from sluicebox.operators.sampling import stratified_split
 from sluicebox.runtime import DEFAULT_SEED, materialize
-from sluicebox.sources.files import read_csv, read_numbered_lines
+from sluicebox.sources.files import read_csv, read_json_records, read_numbered_lines
 from sluicebox.sources.outputs import OutputFolder
-from sluicebox.sources.tables import BIOPSY_SCORES, SCHEMAS, read_table
+from sluicebox.sources.tables import BIOPSY_SCORES, SCHEMAS, has_table, read_table
 
 POSITIVE_DIAGNOSIS = "malignant"
+EXPORT_SCHEMA = SCHEMAS["biopsy_cases"].replace("diagnosis string", "label int")
 
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(id, label, vector)`` of the cases without any null: label 1 is malignant, and the vector holds the scores."""
+    """``(id, label, vector)`` of the cases without any null: label 1 is malignant, and the vector holds the scores.
+
+    The folder holds the raw table, or else is the output folder of :func:`clean_export`.
+    """
+    if has_table(spark, data_dir, "biopsy_cases"):
+        cases = read_table(spark, data_dir, "biopsy_cases").dropna()
+    else:
+        export = OutputFolder(spark, data_dir)
+        codes = read_json_records(spark, export.latest("label_codes"), "diagnosis string, label int")
+        cases = read_csv(spark, export.latest("complete_cases"), EXPORT_SCHEMA).join(codes, "label")
     label = (F.col("diagnosis") == POSITIVE_DIAGNOSIS).cast("int")
-    complete = read_table(spark, data_dir, "biopsy_cases").dropna()
-    return complete.select(F.col("case_id").alias("id"), label.alias("label"), vector_of(BIOPSY_SCORES).alias("vector"))
+    return cases.select(F.col("case_id").alias("id"), label.alias("label"), vector_of(BIOPSY_SCORES).alias("vector"))
 
 
 def split_and_scale(cases: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -54,7 +63,7 @@ def clean_export(
     clean = join_aggregate(raw.dropna(), codes, "diagnosis").select(
         "case_id", "group_no", "sample_id", "label", *BIOPSY_SCORES
     )
-    return read_csv(spark, output.write_csv("complete_cases", clean), clean.schema)
+    return read_csv(spark, output.write_csv("complete_cases", clean), EXPORT_SCHEMA)
 
 
 def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

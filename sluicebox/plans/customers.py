@@ -1,4 +1,7 @@
-"""From invoice lines to one row of features per customer, and on to the points that get clustered."""
+"""From invoice lines to one row of features per customer, and on to the points that get clustered.
+
+The clustering jobs take a data folder with raw lines, or else the output folder of :func:`feature_table`.
+"""
 
 from collections.abc import Sequence
 
@@ -11,7 +14,7 @@ from sluicebox.operators.features import Scaler, fit_standard_scaler
 from sluicebox.runtime import materialize
 from sluicebox.sources.files import read_csv
 from sluicebox.sources.outputs import OutputFolder
-from sluicebox.sources.tables import read_table
+from sluicebox.sources.tables import has_table, read_table
 
 # Columns of the feature table that play no part in clustering.
 UNCLUSTERED_COLUMNS = ("customer_id", "spend", "is_new", "is_lost")
@@ -49,7 +52,7 @@ def feature_table(
     )
     output.write_parquet("anonymous_sales", lines.where(transactions.is_sale() & F.isnull("customer_id")))
     features = transactions.customer_features(lines, as_of)
-    return read_csv(spark, output.write_csv("customer_features", features), features.schema)
+    return read_csv(spark, output.write_csv("customer_features", features), transactions.CUSTOMER_SCHEMA)
 
 
 def scaled_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,12 +68,15 @@ def scaled_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def prepare_for_clustering(features: DataFrame) -> tuple[DataFrame, Scaler]:
-    """Finite, log-transformed numbers from a feature table, in name order, and their standard scaler."""
+    """Finite, log-transformed numbers from a feature table, in name order, and their standard scaler.
+
+    The last digits, which depend on the order of adding, are rounded off, so equal customers are equal points.
+    """
     kinds = {name: kind for name, kind in sorted(features.dtypes) if name not in UNCLUSTERED_COLUMNS}
 
     def number(name: str) -> Column:
         value = (F.unix_date(name) if kinds[name] == "date" else F.col(name)).cast("double")
-        return finite_or(log_offset(value) if name in SKEWED_FEATURES else value).alias(name)
+        return F.round(finite_or(log_offset(value) if name in SKEWED_FEATURES else value), 12).alias(name)
 
     prepared = materialize(features.select("customer_id", *map(number, kinds)))
     return prepared, fit_standard_scaler(prepared, list(kinds))
@@ -85,4 +91,6 @@ def customer_points(spark: SparkSession, data_dir: str, features: Sequence[str]
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transactions.customer_features(read_table(spark, data_dir, "retail_lines"))
+    if has_table(spark, data_dir, "retail_lines"):
+        return transactions.customer_features(read_table(spark, data_dir, "retail_lines"))
+    return read_csv(spark, OutputFolder(spark, data_dir).latest("customer_features"), transactions.CUSTOMER_SCHEMA)

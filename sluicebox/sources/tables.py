@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sluicebox.runtime import hadoop_path
+
 # The categorical traits of a fungus specimen, in table order.
 FUNGUS_TRAITS = (
     "cap_shape",
@@ -104,3 +106,9 @@ def require_columns(frame: DataFrame, schema: str, name: str = "input") -> DataF
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table, checking its columns and types before any rows are read."""
     return require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), SCHEMAS[name], name)
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a folder holds an input table."""
+    file_system, path = hadoop_path(spark, f"{data_dir}/{name}.parquet")
+    return file_system.exists(path)

@@ -44,6 +44,7 @@ def test_export_reads_tab_separated_lines(spark, tmp_path):
     clean = biopsy.clean_export(spark, "", str(tmp_path / "out"), tsv_path=str(tmp_path / "cases.tsv"))
     output = OutputFolder(spark, str(tmp_path / "out"))
     assert sorted((row.case_id, row.sample_id, row.label) for row in clean.collect()) == [(1, 70, 2), (3, 72, 1)]
+    assert sorted(biopsy.complete_cases(spark, output.root).collect()) == [(1, 1, [5] * 9), (3, 0, [1] * 9)]
     assert [row.sample_id for row in output.read_report("mostly_null_rows").collect()] == [71]
     assert dict(spark.read.json(output.latest("label_codes")).collect()) == {"atypical": 0, "benign": 1, "malignant": 2}
 
@@ -105,6 +106,11 @@ def test_logistic_regression_without_a_finite_estimate_says_so(spark, make_table
     assert "no single finite estimate" in caplog.text
 
 
+def test_a_model_without_cases_warns_and_gives_no_rows(spark, make_tables, caplog):
+    scored = biopsy_models.kernel_comparison(spark, make_tables(biopsy_cases=[(1,)]))
+    assert scored.collect() == [] and "margin" in scored.columns and "no rows to learn from" in caplog.text
+
+
 def test_naive_bayes_needs_both_labels(spark, make_tables):
     data_dir = make_tables(biopsy_cases=case_rows([0, 0], np.ones((2, 9), int)))
     assert {row[2:] for row in biopsy_models.bayes_posteriors(spark, data_dir).collect()} == {(None, None, None)}

@@ -89,3 +89,8 @@ def test_recency_counts_to_the_given_date_and_anonymous_sales_are_set_aside(spar
     assert {row.customer_id: row.recency_days for row in table.collect()} == {7: 10, 8: 11}
     anonymous = spark.read.parquet(OutputFolder(spark, str(tmp_path)).latest("anonymous_sales"))
     assert [row.invoice_no for row in anonymous.collect()] == ["4"]
+
+
+def test_scaling_can_start_from_the_published_features(spark, tiny_dir, tmp_path):
+    customers.feature_table(spark, tiny_dir, str(tmp_path))
+    assert_matches_sql(customers.scaled_features(spark, str(tmp_path)), retail_sql.CUSTOMER_SCALED_FEATURES, tiny_dir)
