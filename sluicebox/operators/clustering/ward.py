@@ -4,6 +4,8 @@ Ward heights are reducible: a merge never brings a cluster closer to a third tha
 clusters that are each other's nearest would therefore also be merged by the one-at-a-time algorithm.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +34,11 @@ def ward_linkage(points: DataFrame, task_clusters: int | None = None) -> DataFra
     clusters = sites.selectExpr("id", "vector", "weight AS size", "0D AS height")
     n_clusters = clusters.count()
     task_clusters = task_clusters or task_share(points.sparkSession, n_clusters, TILE_ROWS, 2 * TILE_ROWS)
-    pivots = choose_pivots(clusters) if n_clusters > task_clusters else None
+    pivots, pivots_chosen_at = None, math.inf
 
     while n_clusters > task_clusters:
+        if n_clusters < pivots_chosen_at / 4:
+            pivots, pivots_chosen_at = choose_pivots(clusters), n_clusters
         tiling = Tiling(clusters, pivots)
         pairs = materialize(_merged(_reciprocal_pairs(tiling), clusters))
         tiling.close()

@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 from sluicebox.operators.blocks import Block, take
 from sluicebox.operators.dense import rank_within_runs, squared_distances
 from sluicebox.operators.joins import join_aggregate
-from sluicebox.operators.neighbours.tiling import Tiling, choose_pivots, paired_squares, screening_slack
+from sluicebox.operators.neighbours.tiling import (
+    SAMPLE_ROWS_PER_CELL,
+    Tiling,
+    choose_pivots,
+    paired_squares,
+    screening_slack,
+)
 from sluicebox.operators.ordering import top_k_per_group
+from sluicebox.operators.sampling import sample_vectors
 from sluicebox.runtime import DEFAULT_SEED, materialize
 
 TIE_DECIMALS = 9
 APPROXIMATE_CELL_ROWS = 256
+FEW_CELLS = 32
 
 LinkCost = Callable[[np.ndarray, Block, Block], np.ndarray]
 
@@ -29,10 +37,14 @@ def nearest_neighbours(points: DataFrame, k: int, probes: int | None = None, see
     candidates = materialize(top_k_per_group(points.select("id", "vector"), ["vector"], ["id"], k + 1, "copy_no"))
     sites = candidates.where("copy_no = 1").select("id", "vector")
     tiling = Tiling(candidates, choose_pivots(sites, APPROXIMATE_CELL_ROWS if probes else None, seed))
+    n_cells = len(tiling.pivots)
+    beacons = sample_vectors(sites, SAMPLE_ROWS_PER_CELL * n_cells, seed) if n_cells > FEW_CELLS else None
 
     def reach(tile: Block) -> np.ndarray:
-        squares = _kth_smallest(squared_distances(tile["vector"], tile["vector"]), k + 1)
-        return np.where(tile["copy_no"] == 1, np.sqrt(squares + screening_slack(tile, tile)), -1)
+        """Any k + 1 points bound the radius: those of the own tile or, if it has too few, of a sample."""
+        known = tile if len(tile["id"]) > k or beacons is None else {"vector": beacons}
+        squares = _kth_smallest(squared_distances(tile["vector"], known["vector"]), k + 1)
+        return np.where(tile["copy_no"] == 1, np.sqrt(squares + screening_slack(tile, known)), -1)
 
     found = tiling.search(
         reach,

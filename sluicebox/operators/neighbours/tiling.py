@@ -3,6 +3,9 @@
 Points go to the cell of their nearest pivot and are packed into tiles of bounded size, one tile per row. A
 query travels only to the cells that its search radius reaches, and meets their tiles in an equi-join. Pairs
 exist only inside a task, as one bounded matrix product, and only their summaries leave it.
+
+Every task knows the pivots, so their number is capped. Where that leaves cells too large, each cell gets
+pivots of its own, which stay in a table and meet the queries in a second join.
 """
 
 import math
@@ -13,14 +16,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.blocks import Block, flat_map_blocks, numpy_column, take
+from sluicebox.operators.blocks import Block, flat_map_blocks, map_groups, numpy_column, take
 from sluicebox.operators.dense import squared_distances, squared_norms, sums_by_index
+from sluicebox.operators.ordering import top_k_per_group
 from sluicebox.operators.sampling import sample_vectors
-from sluicebox.runtime import DEFAULT_SEED, discard, distribute, materialize
+from sluicebox.runtime import DEFAULT_SEED, advance, discard, distribute, materialize
 
 MAX_CELLS = 4096
 TILE_ROWS = 2048
 SAMPLE_ROWS_PER_CELL = 16
+INNER_CELL_ROWS = 512
+
+_PACK_SCHEMA = "cell long, queries binary"
 
 
 def distinct_points(points: DataFrame) -> DataFrame:
@@ -48,9 +55,13 @@ class Tiling:
 
     def __init__(self, points: DataFrame, pivots: np.ndarray | None = None):
         self.pivots = pivots = choose_pivots(points) if pivots is None else pivots
-        placed = points.withColumn("cell", numpy_column(lambda v: _nearest_pivot(v, pivots), "int", "vector"))
-        gathered = distribute(placed, "cell").sortWithinPartitions("cell", "id")
-        self.tiles = materialize(flat_map_blocks(gathered, _pack_tiles, "cell int, tile binary"))
+        cell = numpy_column(lambda vectors: _nearest_pivot(vectors, pivots), "long", "vector")
+        placed = points.withColumn("cell", cell)
+        self.tiles, self._inner_pivots = materialize(_packed(placed)), None
+        if len(pivots) > MAX_CELLS // 2:
+            self._inner_pivots = materialize(_inner_pivots(self.tiles))
+            divided = flat_map_blocks(self.tiles.join(self._inner_pivots, "cell"), _divide, placed.schema.toDDL())
+            self.tiles = advance(self.tiles, _packed(divided))
 
     def search(
         self,
@@ -65,22 +76,26 @@ class Tiling:
         ``reach`` gives the radius for a block of queries, negative for those that need no search, and
         ``match`` finds it in the column ``radius``. Without ``queries`` the points search for themselves, and
         ``reach`` sees whole tiles, from which it can work out a tight radius. A tile is sorted by id.
-        ``probes`` makes the search approximate: a query then visits only that many nearest cells.
+        ``probes`` makes the search approximate: a query then visits only that many nearest cells at each level.
         """
         pivots = self.pivots
 
         def route(rows: Block) -> Iterator[Block]:
             for block in map(pickle.loads, rows["tile"]) if "tile" in rows else _chunks(rows, len(rows["vector"])):
                 block["radius"] = np.zeros(len(block["vector"])) + reach(block)
-                visits = _visits(block, pivots, probes)
-                for cell in np.flatnonzero(visits.any(axis=0)):
-                    yield {"cell": [cell], "queries": [pickle.dumps(take(block, visits[:, cell]))]}
+                yield from _dispatch(block, pivots, probes)
+
+        def route_within_cells(packs: Block) -> Iterator[Block]:
+            for cell, block, inner in zip(packs["cell"], packs["queries"], packs["pivots"]):
+                yield from _dispatch(pickle.loads(block), pickle.loads(inner), probes, cell * MAX_CELLS)
 
         def compare(meetings: Block) -> Iterator[Block]:
             return map(match, map(pickle.loads, meetings["queries"]), map(pickle.loads, meetings["tile"]))
 
         source = queries if queries is not None and len(pivots) else self.tiles
-        packs = flat_map_blocks(source, route, "cell int, queries binary")
+        packs = flat_map_blocks(source, route, _PACK_SCHEMA)
+        if self._inner_pivots is not None:
+            packs = flat_map_blocks(packs.join(self._inner_pivots, "cell"), route_within_cells, _PACK_SCHEMA)
         return flat_map_blocks(packs.join(self.tiles, "cell"), compare, schema)
 
     def close(self) -> None:
@@ -109,10 +124,41 @@ def _nearest_pivot(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(piece, pivots).argmin(axis=1) for piece in pieces])
 
 
-def _pack_tiles(block: Block) -> Iterator[Block]:
-    for cell, start, size in zip(*np.unique(block.pop("cell"), return_index=True, return_counts=True)):
-        for tile in _chunks(take(block, slice(start, start + size)), size):
-            yield {"cell": [cell], "tile": [pickle.dumps(tile)]}
+def _packed(placed: DataFrame) -> DataFrame:
+    def pack(block: Block) -> Iterator[Block]:
+        for cell, start, size in zip(*np.unique(block.pop("cell"), return_index=True, return_counts=True)):
+            for tile in _chunks(take(block, slice(start, start + size)), size):
+                yield {"cell": [cell], "tile": [pickle.dumps(tile)]}
+
+    gathered = distribute(placed, "cell").sortWithinPartitions("cell", "id")
+    return flat_map_blocks(gathered, pack, "cell long, tile binary")
+
+
+def _inner_pivots(tiles: DataFrame) -> DataFrame:
+    """One row per cell, holding some of its own points as the pivots that divide it."""
+
+    def draw(rows: Block) -> Iterator[Block]:
+        for cell, tile in zip(rows["cell"], rows["tile"]):
+            vectors = pickle.loads(tile)["vector"][::INNER_CELL_ROWS]
+            yield {"cell": np.full(len(vectors), cell), "vector": vectors}
+
+    def bundle(drawn: Block) -> Block:
+        return {"cell": drawn["cell"][:1], "pivots": [pickle.dumps(drawn["vector"])]}
+
+    candidates = flat_map_blocks(tiles, draw, "cell long, vector array<double>")
+    chosen = top_k_per_group(candidates, ["cell"], [F.xxhash64("vector")], MAX_CELLS)
+    return map_groups(chosen, ["cell"], bundle, "cell long, pivots binary")
+
+
+def _divide(rows: Block) -> Iterator[Block]:
+    for cell, tile, inner in zip(rows["cell"], map(pickle.loads, rows["tile"]), map(pickle.loads, rows["pivots"])):
+        yield {**tile, "cell": cell * MAX_CELLS + _nearest_pivot(tile["vector"], inner)}
+
+
+def _dispatch(queries: Block, pivots: np.ndarray, probes: int | None, first_cell: int = 0) -> Iterator[Block]:
+    visits = _visits(queries, pivots, probes)
+    for cell in np.flatnonzero(visits.any(axis=0)):
+        yield {"cell": [first_cell + cell], "queries": [pickle.dumps(take(queries, visits[:, cell]))]}
 
 
 def _visits(queries: Block, pivots: np.ndarray, probes: int | None) -> np.ndarray:

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from sluicebox.operators.neighbours import search, tiling
 from sluicebox.operators.neighbours.search import closest_within, nearest_neighbours, neighbour_rows, pairs_within
 from sluicebox.operators.neighbours.tiling import Tiling, choose_pivots
 from tests.support import assert_same_rows, distance_matrix, executed_plan, points_frame
@@ -28,6 +29,15 @@ def test_nearest_neighbours_equal_brute_force(spark, make):
     assert "Cartesian" not in executed_plan(found) and "NestedLoop" not in executed_plan(found)
 
 
+def test_divided_cells_and_tiny_tiles_change_no_neighbour(spark, monkeypatch):
+    for name, value in {"MAX_CELLS": 4, "INNER_CELL_ROWS": 10, "TILE_ROWS": 20}.items():
+        monkeypatch.setattr(tiling, name, value)
+    monkeypatch.setattr(search, "FEW_CELLS", 0)
+    vectors = lattice_with_copies(np.random.default_rng(6))
+    found = neighbour_rows(nearest_neighbours(points_frame(spark, vectors), 14))
+    assert_same_rows(found.collect(), brute_force_neighbours(range(len(vectors)), vectors, 14))
+
+
 @pytest.mark.parametrize("n_points", [0, 1, 3])
 def test_few_points_have_few_neighbours(spark, n_points):
     lists = nearest_neighbours(points_frame(spark, np.eye(3)[:n_points]), 5).collect()
@@ -61,8 +71,11 @@ def test_closest_target_within_a_radius(spark):
     assert_same_rows(found.collect(), expected)
 
 
-def test_search_skips_cells_out_of_reach(spark):
+@pytest.mark.parametrize("max_cells", [tiling.MAX_CELLS, 10])
+def test_search_skips_cells_out_of_reach(spark, monkeypatch, max_cells):
+    monkeypatch.setattr(tiling, "MAX_CELLS", max_cells)
+    monkeypatch.setattr(tiling, "INNER_CELL_ROWS", 40)
     points = points_frame(spark, np.random.default_rng(5).uniform(0, 100, (4000, 2)))
-    tiling = Tiling(points, choose_pivots(points, cell_rows=50))
-    compared = tiling.search(lambda _: 1.0, lambda a, b: {"n": [len(a["id"]) * len(b["id"])]}, "n long")
+    index = Tiling(points, choose_pivots(points, cell_rows=50))
+    compared = index.search(lambda _: 1.0, lambda a, b: {"n": [len(a["id"]) * len(b["id"])]}, "n long")
     assert compared.groupBy().sum("n").first()[0] < 0.05 * 4000**2
