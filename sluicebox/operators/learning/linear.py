@@ -15,6 +15,7 @@ from sluicebox.functions.arrays import argmax
 from sluicebox.functions.numeric import add_all
 from sluicebox.operators.blocks import Block, NoTrainingRows, TrainingRows, numpy_column
 from sluicebox.operators.dense import row_product, sigmoid, softmax, with_intercept
+from sluicebox.runtime import collect_at_most
 
 MAX_CLASSES = 10_000
 MIN_DEVIATION = 0.001
@@ -111,11 +112,9 @@ def naive_bayes_log_odds(cases: DataFrame) -> Column:
 
 def distinct_labels(cases: DataFrame) -> list[int]:
     """The non-null labels in ascending order, checked to be few."""
-    labels = cases.select("label").dropna().distinct().limit(MAX_CLASSES + 1).collect()
+    labels = collect_at_most(cases.select("label").dropna().distinct(), MAX_CLASSES, "classes")
     if not labels:
         raise NoTrainingRows
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
     return sorted(row.label for row in labels)
 
 

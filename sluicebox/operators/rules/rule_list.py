@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.seeded import uniform
 from sluicebox.operators.blocks import Block, TrainingRows, numpy_column
-from sluicebox.runtime import DEFAULT_SEED, spread
+from sluicebox.runtime import DEFAULT_SEED, collect_at_most, spread
 
 PRUNE_SHARE = 1 / 3
 SURPLUS_BITS = 64
@@ -52,10 +52,12 @@ class RuleList:
 
 def fit_rule_list(cases: DataFrame, key: str, traits: Sequence[str], label: str, seed: int = DEFAULT_SEED) -> RuleList:
     """Learn rules for each label from the rarest up; the commonest label becomes the default rule."""
-    labels = [row[0] for row in _few(cases.groupBy(label).count().orderBy("count", label))]
+    by_frequency = cases.groupBy(label).count().orderBy("count", label)
+    labels = [row[0] for row in collect_at_most(by_frequency, MAX_FACTS, "labels")]
     if len(labels) < 2 or not traits:
         return RuleList([({}, labels[-1] if labels else None)])
-    facts = sorted(_few(cases.select(F.posexplode(F.array(*traits))).dropna().distinct()))
+    stated = cases.select(F.posexplode(F.array(*traits))).dropna().distinct()
+    facts = sorted(map(tuple, collect_at_most(stated, MAX_FACTS, "trait values")))
     coded = spread(cases).select(
         _fact_numbers(traits, facts).alias("facts"),
         (F.array_position(F.lit(labels), F.col(label)) - 1).alias("label"),
@@ -70,13 +72,6 @@ def fit_rule_list(cases: DataFrame, key: str, traits: Sequence[str], label: str,
     return RuleList([*spelled, ({}, labels[-1])])
 
 
-def _few(values: DataFrame) -> list[tuple]:
-    rows = values.take(MAX_FACTS + 1)
-    if len(rows) > MAX_FACTS:
-        raise ValueError(f"traits and label must be categorical, with at most {MAX_FACTS} values in all")
-    return list(map(tuple, rows))
-
-
 def _fact_numbers(traits: Sequence[str], facts: Sequence[tuple[int, str]]) -> Column:
     """The number of each trait's fact; a null gets one beyond all facts."""
     numbers = {fact: number for number, fact in enumerate(facts)}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluicebox.operators.blocks import Block, TrainingRows, numpy_column
-from sluicebox.runtime import DEFAULT_SEED, materialize, spread
+from sluicebox.runtime import DEFAULT_SEED, collect_at_most, materialize, spread
 
 MAX_VOCABULARY = 5000
 SOLVER_SWEEPS = 30
@@ -126,10 +126,7 @@ def _singular_start(term_products: np.ndarray, k: int) -> np.ndarray:
 
 
 def _vocabulary(matrix: DataFrame) -> list[str]:
-    terms = matrix.select("term").distinct().limit(MAX_VOCABULARY + 1).collect()
-    if len(terms) > MAX_VOCABULARY:
-        raise ValueError(f"prune the vocabulary to at most {MAX_VOCABULARY} terms first")
-    return sorted(row.term for row in terms)
+    return sorted(row.term for row in collect_at_most(matrix.select("term").distinct(), MAX_VOCABULARY, "terms"))
 
 
 def _ranked_terms(spark: SparkSession, weights: np.ndarray, vocabulary: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -79,6 +79,14 @@ def advance(previous: DataFrame, following: DataFrame) -> DataFrame:
     return table
 
 
+def collect_at_most(frame: DataFrame, n: int, what: str) -> list[Row]:
+    """All rows of a frame that has to be model-sized; raises rather than fetch more than n."""
+    rows = frame.limit(n + 1).collect()
+    if len(rows) > n:
+        raise ValueError(f"at most {n} {what} are supported")
+    return rows
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

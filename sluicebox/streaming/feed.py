@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sluicebox.session import session_settings
 from sluicebox.sources.stored import StoredTable
 from sluicebox.sources.tables import SCHEMAS
 
@@ -15,6 +16,7 @@ class Feed:
     """One job's input folder and state folder. A job that is started again with the same feed resumes.
 
     Without an ``interval``, such as ``"1 minute"``, a job works off the files that are there and returns.
+    ``state_partitions`` takes the place of the session's shuffle partitions; the first start fixes it for good.
     """
 
     spark: SparkSession
@@ -22,6 +24,7 @@ class Feed:
     state_dir: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def rows(self, table: str) -> DataFrame:
         """The arriving rows, under the fixed schema of an input table."""
@@ -36,7 +39,9 @@ class Feed:
         """Hand each batch of new or changed rows, with its number, to a function that may see it twice."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = changes.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.state_dir}/progress/{name}")
+        settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with session_settings(self.spark, settings):
+            return writer.start(checkpointLocation=f"{self.state_dir}/progress/{name}")
 
     def maintain(self, name: str, aggregate: DataFrame, key: Sequence[str]) -> StoredTable:
         """Keep a streaming aggregate in a stored table; each batch writes only the keys that it changed."""

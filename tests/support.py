@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -80,15 +79,3 @@ def executed_plan(frame: DataFrame) -> str:
     """The physical plan after running a frame, with all adaptive changes."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators import blocks, features, hooks, joins, ordering, sampling, transactions
 from sluicebox.plans import custom
+from sluicebox.session import session_settings
 from sluicebox.sources.tables import read_table
-from tests.support import assert_same_rows, executed_plan, points_frame, session_settings
+from tests.support import assert_same_rows, executed_plan, points_frame
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
