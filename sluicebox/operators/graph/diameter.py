@@ -1,6 +1,7 @@
 """Diameters of undirected graphs, without the distances of all pairs."""
 
 import itertools
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -9,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.blocks import Block, map_groups
+from sluicebox.operators.graph.components import block_components
 from sluicebox.operators.graph.edges import degrees
 from sluicebox.operators.graph.paths import breadth_first
 from sluicebox.operators.joins import join_aggregate, union_all
 from sluicebox.operators.ordering import top_k_per_group
 from sluicebox.runtime import advance, discard, distribute, materialize
 
-TASK_EDGES = 20_000
+TASK_EDGES = 200_000
 MAX_SOURCES_PER_SWEEP = 32
-SOURCES_PER_BITMAP = 4096
+SOURCES_PER_BITMAP = 128
 
 
 def diameter_bounds(
@@ -90,17 +92,35 @@ def _tighten(nodes: DataFrame, reached: DataFrame, by: Sequence[str]) -> DataFra
 
 
 def _measure(graph: Block) -> Block:
-    """Search from thousands of nodes at once, one bit each, until no bit spreads any further."""
+    """Search from the nodes farthest from their component's hub, many at once with a bit each.
+
+    Two nodes within some depth of the hub are at most twice that far apart, so the search ends at the depth
+    that cannot beat the longest distance found (Crescenzi et al. 2013).
+    """
     nodes, ends = np.unique(np.stack([graph["src"], graph["dst"]]), return_inverse=True)
     heads, tails = np.hstack([ends, ends[::-1]])
     order = np.argsort(heads)
     tails, starts = tails[order], np.searchsorted(heads[order], np.arange(len(nodes)))
+
+    def last_arrivals(reached: np.ndarray) -> np.ndarray:
+        """Spread bits along the edges; per node, the number of hops after which nothing new arrives."""
+        arrivals = np.zeros(len(nodes), int)
+        for hops in itertools.count(1):
+            grown = reached | np.bitwise_or.reduceat(reached[tails], starts)
+            if not (changed := (grown != reached).any(axis=1)).any():
+                return arrivals
+            reached, arrivals[changed] = grown, hops
+
+    by_degree = np.argsort(-np.bincount(heads))
+    hubs = by_degree[np.unique(block_components(*ends)[1][by_degree], return_index=True)[1]]
+    depth = last_arrivals(np.isin(np.arange(len(nodes)), hubs)[:, None])
+
     diameter = 0
-    for first in range(0, len(nodes), SOURCES_PER_BITMAP):
-        bits = np.arange(min(SOURCES_PER_BITMAP, len(nodes) - first), dtype=np.uint64)
-        reached, hops = np.zeros((len(nodes), (len(bits) + 63) // 64), np.uint64), 0
-        reached[first + bits, bits // 64] = 1 << bits % 64
-        while ((grown := reached | np.bitwise_or.reduceat(reached[tails], starts)) != reached).any():
-            reached, hops = grown, hops + 1
-        diameter = max(diameter, hops)
+    for sources in np.array_split(np.argsort(-depth), math.ceil(len(nodes) / SOURCES_PER_BITMAP)):
+        if diameter >= 2 * depth[sources[0]]:
+            break
+        bits = np.arange(len(sources), dtype=np.uint64)
+        marks = np.zeros((len(nodes), math.ceil(len(bits) / 64)), np.uint64)
+        marks[sources, bits // 64] = 1 << bits % 64
+        diameter = max(diameter, last_arrivals(marks).max())
     return {"graph": graph["graph"][:1], "diameter": [diameter]}

@@ -94,6 +94,13 @@ def test_large_and_small_graphs_get_exact_diameters(spark):
     assert dict(found.collect()) == {name: diameter_of(edges) for name, edges in graphs.items()}
 
 
+def test_a_task_finds_the_diameter_without_searching_from_every_node(spark):
+    graphs = {str(n_edges): random_graph(600, n_edges, seed=n_edges) for n_edges in (300, 500, 800, 2500)}
+    graphs["ring"] = [*itertools.pairwise(range(301)), (0, 300)]
+    found = diameters(*graphs_frame(spark, graphs))
+    assert dict(found.collect()) == {name: diameter_of(edges) for name, edges in graphs.items()}
+
+
 @pytest.mark.parametrize("task_edges", [200, 20_000])
 def test_planted_communities_are_found(spark, task_edges):
     generator = np.random.default_rng(4)

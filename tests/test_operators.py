@@ -127,6 +127,14 @@ def test_partial_sums_merge_in_a_tree(spark, monkeypatch):
     assert totals["n"] == 50 and np.allclose(totals["sums"], vectors.sum(axis=0))
 
 
+def test_training_state_outlives_the_cache(spark):
+    with blocks.TrainingRows(spark.range(100)) as rows:
+        rows.rewrite(lambda block: {"id": block["id"] + 1})
+        before = rows.sum(lambda block: block["id"].sum())
+        spark.catalog.clearCache()
+        assert rows.sum(lambda block: block["id"].sum()) == before == 5050
+
+
 def test_value_and_row_hooks_skip_failures(spark):
     frame = spark.createDataFrame([("2",), ("x",), (None,), ("0",)], "text string")
     assert [row[0] for row in frame.select(hooks.map_values("text", int, "int")).collect()] == [2, None, None, 0]
