@@ -24,6 +24,10 @@ MAX_FACTS = 30_000
 # A rule must cover this share of its label, which keeps the list readable however many cases there are.
 MIN_COVERED_SHARE = 0.001
 
+# Further conditions must raise a rule's precision by this much. Below it they only dodge a few wrong labels,
+# and break one good rule into dozens.
+MIN_PRECISION_GAIN = 0.01
+
 # While it is learned, a rule is a tuple of numbered facts; a fact says that a trait has some value.
 _Rule = tuple[int, ...]
 
@@ -119,6 +123,15 @@ def _count_facts(trait_of: Sequence[int], target: int, tests: Sequence[tuple[lis
     )
 
 
+def _shortest_good(
+    stages: Sequence[tuple[_Rule, _Coverage]], worth: Callable[[_Coverage], float]
+) -> tuple[_Rule, _Coverage]:
+    """The first stage of a growing rule that has a condition and is worth nearly as much as the best one."""
+    stages = [stage for stage in stages if stage[0]] or stages
+    enough = max(worth(covered) for _, covered in stages) - MIN_PRECISION_GAIN
+    return next((rule, covered) for rule, covered in stages if worth(covered) >= enough)
+
+
 def _subset_bits(n: int, k: int) -> float:
     """Bits needed to say which k of n things are meant."""
     return (math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)) / math.log(2)
@@ -179,7 +192,7 @@ class _ClassLearner:
                     gains = hits * np.log2(np.maximum(hits, 1) / np.maximum(hits + misses, 1) / before)
                     if gains.max() > 1e-9:
                         growing[i] = (others, (*rule, int(gains.argmax())))
-        return [max(own, key=lambda stage: (bool(stage[0]), worth(stage[1]))) for own in stages]
+        return [_shortest_good(own, worth) for own in stages]
 
     def _cheapest(self, rule_sets: list[list[_Rule]]) -> list[_Rule]:
         return rule_sets[np.argmin(self._lengths(rule_sets)) if len(rule_sets) > 1 else 0]
