@@ -1,6 +1,6 @@
 """A language model that predicts text bit by bit by logistic context mixing (Mahoney 2005).
 
-1. Each of several contexts, the last 1 to 5 bytes, is hashed to a slot that counts which half-bytes followed. These
+1. Each of several contexts, the last 1 to 4 bytes, is hashed to a slot that counts which half-bytes followed. These
    counts give one prediction per context for each bit.
 2. A mixer adds the predictions' log odds with weights that a gate selects: by the bit's position, and by how long and
    how frequent the longest known context is. The weights are learnt online, a few bytes at a time.
@@ -26,7 +26,7 @@ from sluicebox.llm.tasks import Arrays, map_texts, per_worker, sum_arrays, text_
 from sluicebox.llm.words import eight_bytes_from, framed, hash_slots, offsets_of, single_spaced, utf8_bytes
 from sluicebox.runtime import DEFAULT_SEED, discard, materialize
 
-ORDERS = (1, 2, 3, 4, 5)
+ORDERS = (1, 2, 3, 4)
 END = "\n"
 PSEUDO_COUNT = 0.4
 N_FREQUENCIES = 8
@@ -41,12 +41,13 @@ MAP_SHAPE = (256, 2 * MAX_LOG_ODDS + 2)
 
 MIXER_RATE = 0.03
 MAP_RATE = 0.03
-TEXT_RATE = 0.001
-LEARNING_BYTES = 256
-BLOCK_BYTES = 128
+TEXT_RATE = 0.002
+LEARNING_BYTES = 512
+BLOCK_BYTES = 256
+TEXTS_AT_ONCE = 12
 SHARD_BYTES = 2**20
-CHUNK_BYTES = 2**20
-TILE = 4096
+CHUNK_BYTES = 2**21
+TILE = 2048
 
 
 class Predictors(NamedTuple):
@@ -56,16 +57,18 @@ class Predictors(NamedTuple):
 
     def predict(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For the last byte of each window, the two gates, and per bit each context's log odds of its true value."""
-        cells, signs = _paths(windows)
-        slots = _slots(windows, len(self.table).bit_length() - 1) * 16
-        stored = self.table.take(slots[:, :, None, :] + cells[..., None])
-        frequencies = self.table.take(slots)
-        # A context cannot be more frequent than its own end. If it seems so, its slot belongs to another.
-        plausible = (frequencies > 0) & (np.diff(frequencies, prepend=np.int8(127)) <= 0)
-        depth = np.logical_and.accumulate(plausible, axis=2).sum(axis=2)
-        deepest = np.take_along_axis(frequencies, depth[..., None] - 1, axis=2)[..., 0]
-        gates = (depth * 2 + (0, 1)) * N_FREQUENCIES + np.minimum(deepest // 8, N_FREQUENCIES - 1)
-        return gates, stored * (signs[..., None] / np.float32(STORED_STEPS))
+        nodes, signs = _paths(windows)
+        stored = np.empty((*nodes.shape, len(ORDERS)), np.int8)
+        depth, frequency = np.zeros((len(windows), 2), np.int8), np.full((len(windows), 2), 127, np.int8)
+        for k, order in enumerate(ORDERS):
+            cells = 16 * _slots(windows, order, len(self.table).bit_length() - 1)
+            own = self.table.take(cells)
+            stored[..., k] = self.table.take(cells.repeat(4).reshape(nodes.shape) + nodes)
+            # A context cannot be more frequent than its own end. If it seems so, its slot belongs to another.
+            known = (depth == k) & (own > 0) & (own <= frequency)
+            depth, frequency = depth + known, np.where(known, own, frequency)
+        gates = (depth * 2 + (0, 1)) * N_FREQUENCIES + np.minimum(frequency // 8, N_FREQUENCIES - 1)
+        return gates, stored * signs.repeat(len(ORDERS)).reshape(stored.shape) / np.float32(STORED_STEPS)
 
 
 @dataclass
@@ -91,36 +94,37 @@ class ContextMixingModel:
         return map_texts(docs, measure, "score double, total_bits double, bits_per_byte double", ["doc_id"], CHUNK_BYTES)
 
     def code_lengths(self, texts: pa.Array, text_rate: float = TEXT_RATE) -> tuple[np.ndarray, np.ndarray]:
-        """The bits and bytes of each text. All texts advance side by side, and adapt after each block of bytes."""
-        windows, index, offsets = _windows(texts)
-        votes = np.zeros((len(windows) + 1, 2, 4, len(ORDERS)), np.float32)
+        """The bits and bytes of each text. Texts advance side by side, and adapt after each block of bytes."""
+        all_windows, offsets = _windows(texts)
+        windows, index = _distinct(all_windows)
+        votes = np.zeros((len(windows) + 1, 8 * len(ORDERS)), np.float32)
         for start in range(0, len(windows), TILE):
             gates, inputs = self.predictors.predict(windows[start : start + TILE])
-            votes[start : start + len(inputs)] = inputs * self.weights[gates]
-        costs, errors = self._cost_table()
-        last_bytes = np.append(_last_bytes(windows), 256)
-        rows = np.vstack([(np.arange(256, 512)[:, None] >> np.arange(7, -1, -1)), np.zeros(8, int)]) * costs.shape[1]
+            votes[start : start + len(inputs)] = (inputs * self.weights.take(gates, axis=0)).reshape(len(inputs), -1)
 
-        n_bytes = np.diff(offsets)
+        # Blocks are filled up with an extra window that has no votes and no cost.
+        n_bytes, last_bytes = np.diff(offsets), np.append(_last_bytes(windows), 256).astype(np.int16)
         n_blocks = -(-n_bytes // BLOCK_BYTES)
-        first_blocks = offsets_of(n_blocks)
-        blocks = np.full((first_blocks[-1], BLOCK_BYTES), len(windows))
-        blocks.ravel()[np.arange(len(index)) + np.repeat(first_blocks[:-1] * BLOCK_BYTES - offsets[:-1], n_bytes)] = index
-
-        bits, trust = np.zeros(len(texts)), np.ones((len(texts), len(ORDERS), 1), np.float32)
-        by_length = np.argsort(-n_blocks)
-        for group in np.split(by_length, range(TILE // BLOCK_BYTES, len(texts), TILE // BLOCK_BYTES)):
+        filled = np.insert(index, np.repeat(offsets[1:], n_blocks * BLOCK_BYTES - n_bytes), len(windows))
+        blocks, first_blocks = filled.reshape(-1, BLOCK_BYTES), offsets_of(n_blocks)
+
+        (costs, errors), bits, top = self._cost_table, np.zeros(len(texts)), MAX_LOG_ODDS * MIXED_STEPS
+        partial_bytes = np.vstack([np.arange(256, 512)[:, None] >> np.arange(7, -1, -1), np.zeros(8, int)])
+        cost_rows, by_bit = partial_bytes * costs.shape[1], np.eye(8, dtype=np.float32).repeat(len(ORDERS), axis=0)
+        for group in np.split(np.argsort(-n_blocks), range(TEXTS_AT_ONCE, len(texts), TEXTS_AT_ONCE)):
+            mixers = np.tile(by_bit * MIXED_STEPS, (len(group), 1, 1))
             for step in range(n_blocks[group[0]]):
                 group = group[n_blocks[group] > step]
-                block = blocks[first_blocks[group] + step]
-                inputs = votes.take(block, axis=0).reshape(len(group), -1, len(ORDERS))
-                mixed = np.clip(inputs @ trust[group], -MAX_LOG_ODDS, MAX_LOG_ODDS)[..., 0]
-                levels = np.rint(mixed * MIXED_STEPS).astype(np.int64) + MAX_LOG_ODDS * MIXED_STEPS
-                cells = rows.take(last_bytes.take(block), axis=0).reshape(levels.shape) + levels
-                bits[group] += costs.take(cells).sum(axis=1)
-                trust[group] += text_rate * (errors.take(levels)[:, None, :] @ inputs).transpose(0, 2, 1)
+                block, mixers = blocks[first_blocks[group] + step], mixers[: len(group)]
+                inputs = votes.take(block, axis=0)
+                levels = (np.rint(inputs @ mixers).clip(-top, top) + top).astype(np.int64)
+                cells = cost_rows.take(last_bytes.take(block), axis=0) + levels
+                bits[group] += costs.take(cells).reshape(len(group), -1).sum(axis=1)
+                slopes = errors.take(levels).reshape(len(group), 1, -1) @ inputs.reshape(len(group), -1, len(ORDERS))
+                mixers += by_bit * np.tile(text_rate * MIXED_STEPS * slopes, 8).transpose(0, 2, 1)
         return bits, n_bytes
 
+    @property
     def _cost_table(self) -> tuple[np.ndarray, np.ndarray]:
         """By rounded log odds of a bit's true value: its refined cost per partial byte ending in it, and its error."""
         mixed = np.arange(-MAX_LOG_ODDS * MIXED_STEPS, MAX_LOG_ODDS * MIXED_STEPS + 1) / MIXED_STEPS
@@ -132,7 +136,7 @@ class ContextMixingModel:
 
 
 def fit_context_mixing(
-    docs: DataFrame, slot_bits: int = 20, n_folds: int = 32, seed: int = DEFAULT_SEED
+    docs: DataFrame, slot_bits: int = 20, n_folds: int = 64, seed: int = DEFAULT_SEED
 ) -> ContextMixingModel:
     """Count the contexts of all texts in ``2 ** slot_bits`` slots, and learn the mixer and the map.
 
@@ -153,15 +157,16 @@ def fit_context_mixing(
 def _count_contexts(texts: DataFrame, slot_bits: int, copies: str | None = None) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(16 << slot_bits, np.float32)
-        for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
-            windows, index, offsets = _windows(chunk["text"])
-            n_copies = np.repeat(chunk[copies].to_numpy(), np.diff(offsets)) if copies else None
-            times = np.bincount(index, n_copies).astype(np.float32)
-            for start in range(0, len(windows), TILE):
-                tile = windows[start : start + TILE]
-                halves = np.stack(np.divmod(_last_bytes(tile), 16), axis=1)
-                cells = _slots(tile, slot_bits) * 16 + halves[..., None]
-                np.add.at(counts, cells.ravel(), np.repeat(times[start : start + TILE], 2 * len(ORDERS)))
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            all_windows, offsets = _windows(chunk["text"])
+            if copies:
+                windows, index = _distinct(all_windows)
+                times = np.bincount(index, np.repeat(chunk[copies].to_numpy(), np.diff(offsets)))
+            else:
+                windows, times = np.unique(all_windows, return_counts=True)
+            halves, times = _halves(windows), times.astype(np.float32).repeat(2)
+            for order in ORDERS:
+                np.add.at(counts, (16 * _slots(windows, order, slot_bits) + halves).ravel(), times)
         return counts
 
     return sum_arrays(texts, tally, (2**slot_bits, 16), np.float32)
@@ -205,13 +210,13 @@ def _learn_online(texts: pa.Array, predictors: Predictors, initial: np.ndarray)
     weights, corrections = learnt[:n_weights].reshape(MIXER_SHAPE), learnt[n_weights:]
     rates = np.where(np.arange(len(initial)) < n_weights, MIXER_RATE, MAP_RATE)
     weight_cells = np.arange(n_weights).reshape(MIXER_SHAPE)
-    windows, index, _ = _windows(texts)
-    for start in range(0, len(index), LEARNING_BYTES):
-        batch = windows[index[start : start + LEARNING_BYTES]]
+    windows, _ = _windows(texts)
+    for start in range(0, len(windows), LEARNING_BYTES):
+        batch = windows[start : start + LEARNING_BYTES]
         (gates, inputs), (_, signs) = predictors.predict(batch), _paths(batch)
         mixed = np.clip(np.einsum("nhbk,nhbk->nhb", inputs, weights[gates]), -MAX_LOG_ODDS, MAX_LOG_ODDS)
 
-        knots, beyond = np.divmod(mixed * signs + MAX_LOG_ODDS, 1)
+        beyond, knots = np.modf(mixed * signs + MAX_LOG_ODDS)
         partial_bytes = (256 + _last_bytes(batch)[:, None]) >> np.arange(8, 0, -1)
         cells = partial_bytes.reshape(mixed.shape) * MAP_SHAPE[1] + knots.astype(int)
         pull = signs * _error(mixed + signs * (corrections[cells] * (1 - beyond) + corrections[cells + 1] * beyond))
@@ -229,30 +234,48 @@ def _error(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(log_odds))
 
 
-def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each byte with the longest context before it: the distinct windows, each byte's one, and the texts' offsets."""
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with the longest context before it as one number, and the offsets of the texts."""
     reach = max(ORDERS)
     data, offsets = utf8_bytes(framed(single_spaced(texts), END * reach, END))
     is_window = np.ones(len(data), bool)
     is_window[offsets[1:, None] - np.arange(1, reach + 1)] = False
-    encoded = pa.array(eight_bytes_from(data)[is_window] & np.uint64(256 ** (reach + 1) - 1)).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), offsets - reach * np.arange(len(offsets))
+    windows = eight_bytes_from(data)[is_window]
+    windows &= np.uint64(256 ** (reach + 1) - 1)
+    return windows, offsets - reach * np.arange(len(offsets))
+
+
+def _distinct(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows, and the position of each among them. Their places ride through the sort in spare bits."""
+    spare = 56 - 8 * max(ORDERS)
+    if len(windows) > 2**spare:
+        return np.unique(windows, return_inverse=True)
+    keys = windows << np.uint64(spare)
+    keys |= np.arange(len(keys), dtype=np.uint32)
+    keys.sort()
+    places = keys.astype(np.uint32) & (2**spare - 1)
+    keys >>= np.uint64(spare)
+    is_first, index = np.append(True, keys[1:] != keys[:-1]), np.empty(len(keys), np.int32)
+    index[places] = np.cumsum(is_first, dtype=np.int32) - 1
+    return keys[is_first], index
 
 
 def _last_bytes(windows: np.ndarray) -> np.ndarray:
     return (windows >> np.uint64(8 * max(ORDERS))).view(np.int64)
 
 
-def _slots(windows: np.ndarray, slot_bits: int) -> np.ndarray:
-    """The slot of each context of both halves of the last byte; the second half's contexts include the first."""
-    orders, before = np.array(ORDERS, np.uint64), windows & np.uint64(256 ** max(ORDERS) - 1)
-    contexts = (before[:, None] >> 8 * (max(ORDERS) - orders)) << np.uint64(8) | orders << np.uint64(5)
-    halves = np.stack([np.zeros_like(windows), 16 | windows >> np.uint64(8 * max(ORDERS) + 4)], axis=1)
-    return hash_slots(contexts[:, None, :] | halves[..., None], slot_bits)
+def _halves(windows: np.ndarray) -> np.ndarray:
+    return np.stack([_last_bytes(windows) >> 4, _last_bytes(windows) & 15], axis=1)
+
+
+def _slots(windows: np.ndarray, order: int, slot_bits: int) -> np.ndarray:
+    """The slots of one context for both halves of the last byte; the second half's context includes the first."""
+    context = (windows >> np.uint64(8 * (max(ORDERS) - order))) & np.uint64(256**order - 1)
+    keys = context << np.uint64(8) | np.uint64(order << 5)
+    return hash_slots(np.stack([keys, keys | 16 | windows >> np.uint64(8 * max(ORDERS) + 4)], axis=1), slot_bits)
 
 
 def _paths(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per half of the last byte and per bit, its node in the half-byte's tree, and its value as -1 or 1."""
-    halves = np.stack(np.divmod(_last_bytes(windows), 16), axis=1)
-    below = (np.arange(16, 32)[:, None] >> np.arange(3, -1, -1)).astype(np.int8)
+    halves, below = _halves(windows), (np.arange(16, 32)[:, None] >> np.arange(3, -1, -1)).astype(np.int8)
     return (below >> 1).take(halves, axis=0), (2 * (below & 1) - 1).take(halves, axis=0)

@@ -79,7 +79,8 @@ def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[list[int], l
         if tightest < len(rooms):
             room, sequence = rooms.pop(tightest)
         else:
-            fitting = capacities[bisect.bisect_left(capacities, size) :]
+            # On a tie the longer one is opened, as it can still be downsized.
+            fitting = reversed(capacities[bisect.bisect_left(capacities, size) :])
             room, sequence = min(fitting, key=lambda capacity: costs[capacity] / min(capacity, waiting)), len(loads)
             loads.append(0)
         sequences.append(sequence)

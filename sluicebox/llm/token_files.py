@@ -12,7 +12,6 @@ last, and each attempt of a task uses names of its own, so files of a failed or
 
 import contextlib
 import itertools
-import os
 import uuid
 from collections.abc import Iterator
 from pathlib import Path
@@ -26,14 +25,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sluicebox.llm.tasks import per_worker, text_chunks, text_rows
-from sluicebox.llm.words import WordMemo, offsets_of, split_words
+from sluicebox.llm.text_encoder import TextEncoder
 from sluicebox.runtime import hadoop_path
 
+FILE_KINDS = ("tokens", "offsets", "docs")
 READ_TOKENS = 2**21
 
-# Words of several kinds, to find out whether a tokenizer looks across white space.
-PROBE_WORDS = ("The", "it's", "12", "3.", "-", "\u0301e", "\u4e2d", "end")
-
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
     """Encode ``(doc_id long, text)`` with a ``tokenizers`` JSON file into a new folder, each text ending in ``end_id``.
@@ -58,8 +55,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         store.create_dir(root)
         with contextlib.ExitStack() as files:
             tokens, offsets, doc_ids = (
-                files.enter_context(store.open_output_stream(f"{root}/{name}.{kind}"))
-                for kind in ("tokens", "offsets", "docs")
+                files.enter_context(store.open_output_stream(f"{root}/{name}.{kind}")) for kind in FILE_KINDS
             )
             offsets.write(np.zeros(1, "<u8"))
             for chunk in itertools.chain([first], chunks):
@@ -100,42 +96,6 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read_parts, schema)
 
 
-class TextEncoder:
-    """Encodes chunks of texts. If the tokenizer drops white space between words, each word is encoded only once."""
-
-    def __init__(self, definition: str, id_type: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = WordMemo(self._encode_each) if self._is_wordwise() else None
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and how many each has."""
-        if self._by_word is None:
-            encoded = self._encode_each(texts)
-            return encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy().astype(np.int64)
-        words = split_words(texts)
-        encoded = self._by_word(words.distinct)
-        return encoded.take(words.index).flatten().to_numpy(), words.sums(encoded.value_lengths().to_numpy())
-
-    def _encode_each(self, texts: pa.Array, at_once: int = 1024) -> pa.ListArray:
-        strings, ids, lengths = texts.to_numpy(zero_copy_only=False).tolist(), [], []
-        for start in range(0, len(strings), at_once):
-            for found in self._tokenizer.encode_batch_fast(strings[start : start + at_once], add_special_tokens=False):
-                ids += found.ids
-                lengths.append(len(found))
-        return pa.ListArray.from_arrays(offsets_of(lengths), np.array(ids, self._id_type))
-
-    def _is_wordwise(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        apart = self._encode_each(pa.array(PROBE_WORDS)).flatten().to_pylist()
-        joined = pa.array([gap.join(["", *PROBE_WORDS, ""]) for gap in (*" \t\n\v\f\r", "  ")])
-        spaceless = all(content.split() == [content] for content in added)
-        return spaceless and all(ids == apart for ids in self._encode_each(joined).to_pylist())
-
-
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
     file_system, path = hadoop_path(spark, folder)
     return file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
@@ -145,7 +105,8 @@ def _read_part(uri: str, part: dict, as_bytes: bool) -> Iterator[pa.RecordBatch]
     store, root = pyarrow.fs.FileSystem.from_uri(uri)
     open_file = pa.memory_map if isinstance(store, pyarrow.fs.LocalFileSystem) else store.open_input_file
     stem, width = f"{root}/{part['name']}", np.dtype(part["id_type"]).itemsize
-    with open_file(f"{stem}.tokens") as tokens, open_file(f"{stem}.offsets") as index, open_file(f"{stem}.docs") as docs:
+    with contextlib.ExitStack() as files:
+        tokens, index, docs = (files.enter_context(open_file(f"{stem}.{kind}")) for kind in FILE_KINDS)
         offsets, doc_ids = np.frombuffer(index.read_buffer(), "<i8"), np.frombuffer(docs.read_buffer(), "<i8")
         n_docs = part["n_docs"]
         if (len(doc_ids), len(offsets), tokens.size()) != (n_docs, n_docs + 1, part["n_tokens"] * width):

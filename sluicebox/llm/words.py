@@ -99,7 +99,10 @@ def hash_slots(keys: np.ndarray, bits: int) -> np.ndarray:
 
 
 class WordMemo:
-    """Remembers a costly function for the most recently seen words, in a bounded number of bytes."""
+    """Remembers a costly function of words in a bounded number of bytes.
+
+    Once full it forgets its newer half, because the frequent words are among the first that it sees.
+    """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = MEMO_BYTES):
         self._compute, self._capacity = compute, capacity
@@ -110,15 +113,13 @@ class WordMemo:
         """The function's value for each of some distinct words."""
         distinct = distinct.cast(pa.large_string())
         places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        hits, idle = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-        order = np.full(len(distinct), -1)
-        order[places[hits]] = np.arange(len(hits))
-        new = np.flatnonzero(order < 0)
-        order[new] = len(hits) + np.arange(len(new))
-        values = pa.concat_arrays([self._values.take(hits), self._compute(distinct.take(new))]).take(order)
-
-        words = pa.concat_arrays([distinct, self._words.take(idle)])
-        known = pa.concat_arrays([values, self._values.take(idle)])
-        n_kept = len(words) * self._capacity // max(words.nbytes + known.nbytes, self._capacity)
-        self._words, self._values = words[:n_kept], known[:n_kept]
-        return values
+        hits, entries = np.flatnonzero(places >= 0), np.full(len(distinct), -1)
+        entries[places[hits]] = hits
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+
+        words = pa.concat_arrays([self._words, distinct.take(new)])
+        values = pa.concat_arrays([self._values, self._compute(words[len(self._words) :])])
+        n_kept = len(words) if words.nbytes + values.nbytes <= self._capacity else len(words) // 2
+        self._words, self._values = words[:n_kept], values[:n_kept]
+        return values.take(entries)
