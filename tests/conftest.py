@@ -19,25 +19,32 @@ from sluicebox.sources.tables import SCHEMAS
 def spark() -> SparkSession:
     """A local session in a zone with daylight saving time, which no result may depend on."""
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "8g")
-    session = local_session(8, {"spark.sql.session.timeZone": "America/Los_Angeles"})
+    cores = int(os.environ.get("TEST_CORES", 8))
+    session = local_session(cores, {"spark.sql.session.timeZone": "America/Los_Angeles"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+def data_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(data_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(data_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def dirty_dir(small_dir: str) -> str:
     """The copy of the tables with extra nulls and repeats if there is one, else the small tables."""
-    folder = Path(os.environ["TEST_DATA_DIR"], "odd")
+    folder = data_folder("odd")
     return str(folder) if folder.is_dir() else small_dir
 
 
