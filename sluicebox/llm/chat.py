@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sluicebox.llm.columns import let, whole_text
 
 EVENT_KINDS = ("message", "edit", "regenerate", "delete", "delta")
+SEGMENT_TURNS = 256
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,8 @@ def fold_events(events: DataFrame, message_key: Sequence[str] = ("turn",)) -> Da
     The role is the last one given, or empty. Extra columns are ignored, and no rows give no rows.
     """
     message = ["conv_id", *message_key]
-    step = F.struct("seq", F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind")), whole_text().alias("text"), "role")
+    precedence = F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind"))
+    step = F.struct("seq", precedence, whole_text().alias("text"), "role")
     log = events.where(F.col("kind").isin(*EVENT_KINDS)).select(*message, "kind", step.alias("step"))
 
     in_order = Window.partitionBy(*message).orderBy("step")
@@ -100,20 +102,24 @@ def fold_events(events: DataFrame, message_key: Sequence[str] = ("turn",)) -> Da
 def render(
     messages: DataFrame,
     message_key: Sequence[str] = ("turn",),
-    by: Sequence[str] = ("conv_id",),
+    segment_turns: int = SEGMENT_TURNS,
     template: Template = Template(),
     loss_roles: Sequence[str] = ("assistant",),
 ) -> DataFrame:
-    """One row per conversation: its ``formatted`` text and ``loss_spans``, the texts of ``loss_roles`` within it.
+    """``(conv_id, segment, formatted, loss_spans)``: the training text, and where those of ``loss_roles`` lie in it.
 
-    A span has ``start`` (from 0) and ``length`` in code points, and the same in UTF-8 bytes. A row has to hold its
-    whole conversation; to write very long ones as several rows, add a column such as ``turn div 1000`` to ``by``.
-    A null role or text is empty, a null turn comes first, and messages of one turn go by role and text.
+    Most conversations are one row. A longer one continues in a further ``segment`` every ``segment_turns`` turns, so
+    that no task or row has to hold it whole; its text is that of its segments in order. A span has ``start`` (from 0)
+    and ``length`` in code points, and the same in UTF-8 bytes.
+
+    A null role or text is empty, a null turn comes first, and messages of one turn go by role and text. Extra
+    columns are ignored, and no rows give no rows.
     """
+    by, segment = ["conv_id", "segment"], F.expr(f"greatest(turn div {segment_turns}, 0) AS segment")
     role, body = whole_text("role"), template.escape(whole_text())
     head = F.concat(F.lit(template.start), template.escape(role), F.lit(template.middle))
     turn = F.struct(*message_key, head.alias("head"), body.alias("body"), role.isin(*loss_roles).alias("in_loss"))
-    turns = messages.select(*by, turn.alias("_turn"))
+    turns = messages.select("conv_id", segment, turn.alias("_turn"))
     head, body = F.col("_turn.head"), F.col("_turn.body")
     written = F.concat(head, body, F.lit(template.end))
 
@@ -157,20 +163,25 @@ def audit(rendered: DataFrame, template: Template = Template()) -> DataFrame:
     """Counts and SHA-256 digests read back from rendered conversations, to compare them with their source.
 
     ``turns_sha256`` covers role, newline, text and newline of each turn; ``loss_sha256`` the text under the mask.
+    Segments are read back on their own. But a digest cannot be computed in parts, so this check, unlike the
+    formatting, needs each conversation's text to fit one value.
     """
     formatted = F.col("formatted")
-    read_back = rendered.select(
-        "conv_id",
-        parse_turns(formatted, template).alias("turns"),
-        text_under_mask(formatted, F.col("loss_spans"), template).alias("loss_text"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-    )
+    read_back = rendered.withColumn("turns", parse_turns(formatted, template))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+    loss_text = text_under_mask(formatted, F.col("loss_spans"), template)
+    texts = F.struct("segment", F.concat_ws("", lines).alias("lines"), loss_text.alias("loss_text"))
+    whole = read_back.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(texts)).alias("texts"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+    )
+    all_lines, all_loss_text = (F.concat_ws("", f"texts.{name}") for name in ("lines", "loss_text"))
+    return whole.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "n_turns",
+        F.sha2(all_lines, 256).alias("turns_sha256"),
+        F.length(all_loss_text).cast("long").alias("loss_chars"),
+        F.sha2(all_loss_text, 256).alias("loss_sha256"),
         "formatted_chars",
     )

@@ -37,8 +37,8 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_sequence(spark):
         (None, None, None, "message", None, "a"),
     ]
     folded = chat.fold_events(frame_of(spark, random.Random(0).sample(log, len(log)), EVENTS))
-    final = [(1, 0, "user", "What is 2+2?"), (1, 1, "assistant", "Four"), (1, 3, "user", "Back"), (None, None, "", "abc")]
-    assert sorted(map(tuple, folded.collect()), key=repr) == final
+    final = [(1, 0, "user", "What is 2+2?"), (1, 1, "assistant", "Four"), (1, 3, "user", "Back")]
+    assert sorted(map(tuple, folded.collect()), key=repr) == [*final, (None, None, "", "abc")]
 
 
 def test_the_template_marks_turns_and_the_mask_covers_answers(spark):
@@ -57,7 +57,8 @@ def test_no_text_can_forge_a_turn(spark):
     turns = [(at % 5, at, role, text) for at, (role, text) in enumerate(zip(roles, texts))]
     formatted = F.col("formatted")
     read_back = [chat.parse_turns(formatted), chat.text_under_mask(formatted, F.col("loss_spans"))]
-    rows = chat.render(frame_of(spark, turns, TURNS)).select("conv_id", formatted, *read_back).collect()
+    rendered = chat.render(frame_of(spark, turns, TURNS), segment_turns=len(turns))
+    rows = rendered.select("conv_id", formatted, *read_back).collect()
     assert len(rows) == 5
     for conv_id, text, parsed, masked in rows:
         own = [turn[2:] for turn in turns if turn[0] == conv_id]
@@ -83,10 +84,13 @@ def test_the_job_keeps_every_turn(spark, dirty_dir):
     assert found == {conv_id: list(zip(own.role, own.text)) for conv_id, own in ordered}
 
 
-def test_a_long_conversation_can_be_written_in_parts(spark):
-    turns = frame_of(spark, [(1, turn, "user", "hi") for turn in range(25)], TURNS)
-    parts = chat.render(turns.withColumn("part", F.expr("turn div 10")), by=["conv_id", "part"])
-    assert {row.part: row.formatted.count("hi") for row in parts.collect()} == {0: 10, 1: 10, 2: 5}
+def test_a_long_conversation_is_written_in_segments_that_add_up_to_it(spark):
+    turns = frame_of(spark, [(1, turn, "assistant", f"{turn}.") for turn in [None, *range(-2, 600)]], TURNS)
+    segments, whole = chat.render(turns), chat.render(turns, segment_turns=600)
+    rows = sorted(segments.collect())
+    assert [len(row.loss_spans) for row in rows] == [259, 256, 88]
+    assert "".join(row.formatted for row in rows) == whole.first().formatted
+    assert chat.audit(segments).collect() == chat.audit(whole).collect()
 
 
 def test_no_rows_give_no_rows_and_unsafe_templates_are_refused(spark):
