@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.seeded import random_index, random_order
-from sluicebox.llm.tasks import Arrays, map_texts, per_worker, sum_arrays, text_chunks, text_rows
+from sluicebox.llm.tasks import Arrays, PerWorker, map_texts, sum_arrays, text_chunks, text_rows
 from sluicebox.llm.words import eight_bytes_from, framed, hash_slots, offsets_of, single_spaced, utf8_bytes
 from sluicebox.runtime import DEFAULT_SEED, discard, materialize
 
@@ -85,7 +85,7 @@ class ContextMixingModel:
         A null or empty text is just its end byte; equal texts get equal scores; extra columns are ignored; and no
         rows give no rows. Nothing is shuffled.
         """
-        shared = per_worker(docs.sparkSession, lambda: self)
+        shared = PerWorker(docs.sparkSession, lambda: self)
 
         def measure(chunk: pa.RecordBatch) -> Arrays:
             bits, n_bytes = shared().code_lengths(chunk["text"], text_rate)
@@ -187,7 +187,7 @@ def _predictors(counts: np.ndarray) -> Predictors:
 
 def _learn_in_shards(texts: DataFrame, predictors: Predictors, seed: int) -> tuple[np.ndarray, np.ndarray]:
     n_shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / SHARD_BYTES)
-    shared, n_weights = per_worker(texts.sparkSession, lambda: predictors), math.prod(MIXER_SHAPE)
+    shared, n_weights = PerWorker(texts.sparkSession, lambda: predictors), math.prod(MIXER_SHAPE)
     initial = np.concatenate([np.full(n_weights, 1.5 / len(ORDERS)), np.zeros(math.prod(MAP_SHAPE))])
 
     def learn(shard: pa.Table) -> pa.Table:

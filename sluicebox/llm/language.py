@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sluicebox.llm import pages
 from sluicebox.llm.columns import array_sum, let
 from sluicebox.llm.corpus import lookup_side, row_key
-from sluicebox.llm.tasks import CHUNK_BYTES, Arrays, map_texts, per_worker, sum_arrays, text_chunks, text_rows
+from sluicebox.llm.tasks import CHUNK_BYTES, Arrays, PerWorker, map_texts, sum_arrays, text_chunks, text_rows
 from sluicebox.llm.words import SPACE, eight_bytes_from, folded_bytes, hash_slots, segment_sums
 from sluicebox.operators.joins import join_aggregate
 from sluicebox.runtime import collect_at_most, materialize
@@ -165,7 +165,7 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _text_evidence(records: DataFrame, model: TextModel) -> DataFrame:
     """``of_text``: each language's likelihood, scaled to a sum of 1. Trigrams overlap, so each counts a third."""
-    tables = per_worker(records.sparkSession, lambda: model.log_probabilities)
+    tables = PerWorker(records.sparkSession, lambda: model.log_probabilities)
 
     def weigh(chunk: pa.RecordBatch) -> Arrays:
         slots, offsets = _trigrams(chunk["text"])

@@ -4,7 +4,7 @@ import itertools
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from typing import Any, TypeVar
+from typing import Any, Generic, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +27,26 @@ ROW_BYTES = 128
 STRIPE_CELLS = 2**18
 
 
-def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
-    """Broadcast a recipe, and return a function that gives its result, built once per Python worker and job."""
-    slot = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+class PerWorker(Generic[Built]):
+    """A broadcast recipe. Calling it in a task gives its result, which is built once per Python worker and job.
 
-    def built() -> Built:
-        held = slot.value
+    After a ``with`` block, the recipe's copies on all machines are freed.
+    """
+
+    def __init__(self, spark: SparkSession, build: Callable[..., Built]):
+        self._slot = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+
+    def __call__(self, *arguments: Any) -> Built:
+        held = self._slot.value
         if "result" not in held:
-            held["result"] = pickle.loads(held.pop("recipe"))()
+            held["result"] = pickle.loads(held.pop("recipe"))(*arguments)
         return held["result"]
 
-    return built
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._slot.destroy(blocking=True)
 
 
 def text_rows(docs: DataFrame, *others: Column | str) -> DataFrame:

@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm.tasks import Arrays, map_texts, per_worker
+from sluicebox.llm.tasks import Arrays, PerWorker, map_texts
 from sluicebox.llm.words import WordMemo, framed, offsets_of, utf8_bytes
 
 SPACE_MARK = "\u2581"
@@ -42,7 +42,7 @@ def count_tokens(docs: DataFrame, model_file: str, budgets: Sequence[int] = (),
         raise ValueError("a budget cannot be negative")
     model = Path(model_file).read_bytes()
     _require_plain_bpe(sentencepiece.SentencePieceProcessor(model_proto=model))
-    counter = per_worker(docs.sparkSession, lambda: PrefixCounter(model))
+    counter = PerWorker(docs.sparkSession, lambda: PrefixCounter(model))
 
     def answer(chunk: pa.RecordBatch) -> Arrays:
         counts, offsets = counter().tables(chunk["text"])

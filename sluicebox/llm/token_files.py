@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sluicebox.llm.tasks import per_worker, text_chunks, text_rows
+from sluicebox.llm.tasks import PerWorker, text_chunks, text_rows
 from sluicebox.llm.text_encoder import TextEncoder
 from sluicebox.runtime import hadoop_path
 
@@ -44,7 +44,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         raise ValueError("end_id must fit 31 bits")
     largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type, uri = "<u2" if largest < 2**16 else "<u4", _arrow_uri(spark, folder)
-    encoder = per_worker(spark, lambda: TextEncoder(definition, id_type))
+    encoder = PerWorker(spark, lambda: TextEncoder(definition, id_type))
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = text_chunks(batches, 2**22)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm.tasks import Arrays, map_texts, per_worker, text_chunks, text_rows
+from sluicebox.llm.tasks import Arrays, PerWorker, map_texts, text_chunks, text_rows
 from sluicebox.llm.words import Words, segment_sums, split_words
 from sluicebox.operators.blocks import to_numpy
 
@@ -90,7 +90,7 @@ def with_features(docs: DataFrame, lexicon: Lexicon, carry: Sequence[str]) -> Da
 
     If ``fold`` is carried, a row sees the lexicon that was learnt without its fold, and so never its own label.
     """
-    shared = per_worker(docs.sparkSession, lambda: (pa.array(lexicon.terms, pa.string()), lexicon.log_odds))
+    shared = PerWorker(docs.sparkSession, lambda: (pa.array(lexicon.terms, pa.string()), lexicon.log_odds))
 
     def describe(chunk: pa.RecordBatch) -> Arrays:
         folds = chunk["fold"].to_numpy() if "fold" in carry else np.full(len(chunk), N_FOLDS)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm.tasks import Arrays, map_texts, per_worker, text_chunks, text_rows
+from sluicebox.llm.tasks import Arrays, PerWorker, map_texts, text_chunks, text_rows
 from sluicebox.llm.words import Words, offsets_of, split_words
 from sluicebox.runtime import materialize
 
@@ -46,7 +46,7 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, max_shared: int = 2**18)
     sizes = itertools.accumulate(row[1] for row in levels)
     too_low = max([-1, *(row[0] for row, size in zip(levels, sizes) if size > max_shared)])
     frequent = vocabulary.where(level > too_low).toArrow()
-    shared = per_worker(docs.sparkSession, lambda: (frequent["token"].combine_chunks(), frequent["n"].to_numpy()))
+    shared = PerWorker(docs.sparkSession, lambda: (frequent["token"].combine_chunks(), frequent["n"].to_numpy()))
 
     def score_frequent(chunk: pa.RecordBatch) -> Arrays:
         tokens, (known, known_counts) = _tokens(chunk["text"]), shared()
