@@ -7,17 +7,19 @@ appears as a matrix.
 import itertools
 import math
 import pickle
-from collections import ChainMap
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from operator import itemgetter
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
 from sluicebox.runtime import discard, materialize, task_slots
 
@@ -25,6 +27,8 @@ Block = dict[str, np.ndarray]
 
 MERGE_FAN_IN = 16
 
+_PART = StructType([StructField("part", BinaryType())])
+
 
 class SparseRows:
     """A column of maps from position to value, read as the rows of a sparse matrix."""
@@ -52,8 +56,10 @@ def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray | SparseRows:
     return values.to_numpy(zero_copy_only=False)
 
 
-def to_arrow(values: np.ndarray | list, kind: pa.DataType) -> pa.Array:
+def to_arrow(values: np.ndarray | list | pa.Array | pa.ChunkedArray, kind: pa.DataType) -> pa.Array:
     """The inverse of :func:`to_numpy`. Rows of unequal length are given as a list."""
+    if isinstance(values, pa.ChunkedArray):
+        return values.combine_chunks().cast(kind)
     if isinstance(values, np.ndarray) and values.ndim == 2:
         offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
         return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), kind.value_type), type=kind)
@@ -131,68 +137,88 @@ class NoTrainingRows(ValueError):
 
 
 class TrainingRows:
-    """Rows that a model is fitted to in many passes, cached on top of a durable copy.
+    """Rows that a model is fitted to in many passes. Use it in a ``with`` block.
 
     A pass computes model-sized statistics per block and adds them up, first within each task and then in a
-    tree, so only a handful of model-sized results ever leave the executors. Use it in a ``with`` block.
+    tree, so only a handful of model-sized results ever leave the executors. The rows are cached, and a lost
+    executor's share is computed anew, so the frame should be little more than a scan of a stored table.
     """
 
     def __init__(self, frame: DataFrame, min_rows_per_task: int = 1000):
-        table = materialize(frame)
-        self.count = table.count()
+        self.count = frame.count()
         if not self.count:
             raise NoTrainingRows
         self._worthwhile_tasks = max(2, math.ceil(self.count / min_rows_per_task))
-        self._cache(table)
+        # Equal plans share one cache, which the first of two concurrent fits to finish would drop.
+        self._cache(frame.where(F.lit(uuid.uuid4().hex).isNotNull()))
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
         self.frame.unpersist()
-        discard(self._table)
+        discard(self._source)
 
-    def sum(self, statistics: Callable[[Block], Any], where: Column | None = None) -> Any:
-        """One pass: the sum of a nested structure of arrays over the blocks of all rows, or of some."""
+    def sum(
+        self,
+        statistics: Callable[[Block], Any],
+        where: Column | None = None,
+        add: Callable[[Any, Any], Any] = add_nested,
+    ) -> Any:
+        """One pass: the sum of a nested structure of arrays over the blocks of all rows, or of some.
+
+        ``add`` may be any other associative and commutative way to combine two results.
+        """
+
+        def summed(parts: Iterator[Any]) -> Iterator[pa.RecordBatch]:
+            if (first := next(parts, None)) is not None:
+                yield pa.record_batch({"part": [_packed(reduce(add, parts, first))]})
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _summed(statistics(to_block(batch)) for batch in batches if batch.num_rows)
+            return summed(statistics(to_block(batch)) for batch in batches if batch.num_rows)
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _summed(pickle.loads(part.as_buffer()) for batch in batches for part in batch["part"])
+            return summed(_unpacked(part.as_py()) for batch in batches for part in batch["part"])
 
         chosen = self.frame if where is None else self.frame.where(where)
-        parts, n_parts = chosen.mapInArrow(per_task, "part binary"), self.n_tasks
+        parts, n_parts = chosen.mapInArrow(per_task, _PART), self.n_tasks
         while n_parts > MERGE_FAN_IN:
             n_parts = math.ceil(n_parts / MERGE_FAN_IN)
-            parts = parts.repartition(n_parts).mapInArrow(merge, "part binary")
+            parts = parts.repartition(n_parts).mapInArrow(merge, _PART)
         if not (totals := parts.collect()):
             raise NoTrainingRows
-        return reduce(add_nested, (pickle.loads(row.part) for row in totals))
+        return reduce(add, (_unpacked(row.part) for row in totals))
 
     def sum_each(self, statistics: Callable[[Block], list], conclude: Callable[[int, Any], Any] | None = None) -> list:
         """One pass for a list of statistics too large to gather in one place.
 
-        Each entry is summed in a task of its own, where ``conclude(position, total)`` may make it small.
+        Each entry is summed in a tree of its own, at whose top ``conclude(position, total)`` may make it small.
         """
 
+        def entry(position: int, lane: int, total: Any) -> pa.RecordBatch:
+            return pa.record_batch({"position": [position], "lane": [lane], "part": [_packed(total)]})
+
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = (statistics(to_block(batch)) for batch in batches if batch.num_rows)
-            if totals := reduce(add_nested, parts, next(parts, [])):
-                yield pa.record_batch({"position": range(len(totals)), "part": list(map(pickle.dumps, totals))})
+            for position, total in enumerate(reduce(add_nested, parts, next(parts, []))):
+                yield entry(position, TaskContext.get().partitionId(), total)
 
-        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (pair for batch in batches for pair in zip(batch["position"].to_pylist(), batch["part"]))
-            results = {}
-            for position, own in itertools.groupby(parts, key=lambda pair: pair[0]):
-                total = reduce(add_nested, (pickle.loads(part.as_buffer()) for _, part in own))
-                results[position] = conclude(position, total) if conclude else total
-            yield pa.record_batch({"part": [pickle.dumps(results)]})
-
-        parts = self.frame.mapInArrow(per_task, "position long, part binary")
-        gathered = parts.repartition(task_slots(self.frame.sparkSession), "position").sortWithinPartitions("position")
-        results = ChainMap(*(pickle.loads(row.part) for row in gathered.mapInArrow(merge, "part binary").collect()))
-        return [results[position] for position in range(len(results))]
+        def merged(parts: DataFrame, n_lanes: int, finish: Callable[[int, Any], Any] | None = None) -> DataFrame:
+            def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                rows = (row for batch in batches for row in batch.to_pylist())
+                for (position, lane), own in itertools.groupby(rows, key=itemgetter("position", "lane")):
+                    total = reduce(add_nested, (_unpacked(row["part"]) for row in own))
+                    yield entry(position, lane, finish(position, total) if finish else total)
+
+            narrowed = parts.withColumn("lane", F.col("lane") % n_lanes)
+            dealt = narrowed.repartition(task_slots(parts.sparkSession), "position", "lane")
+            return dealt.sortWithinPartitions("position", "lane").mapInArrow(merge, parts.schema)
+
+        entries, n_parts = self.frame.mapInArrow(per_task, "position long, lane long, part binary"), self.n_tasks
+        while n_parts > MERGE_FAN_IN:
+            n_parts = math.ceil(n_parts / MERGE_FAN_IN)
+            entries = merged(entries, n_parts)
+        return [_unpacked(row.part) for row in sorted(merged(entries, 1, conclude).collect())]
 
     def rewrite(self, transform: Callable[[Block], Block]) -> None:
         """Replace the rows by transformed ones with the same columns, to carry per-row state forward."""
@@ -200,17 +226,21 @@ class TrainingRows:
         self.__exit__()
         self._cache(table)
 
-    def _cache(self, table: DataFrame) -> None:
+    def _cache(self, source: DataFrame) -> None:
         """A large table keeps its partitions. A small one gets as many as are worth a task, up to one per core."""
-        slots = task_slots(table.sparkSession)
-        self._table, self.n_tasks = table, min(self._worthwhile_tasks, slots)
-        if self._worthwhile_tasks > slots and (natural := table.rdd.getNumPartitions()) > slots:
-            self.n_tasks, self.frame = natural, table.persist()
+        slots = task_slots(source.sparkSession)
+        self._source, self.n_tasks = source, min(self._worthwhile_tasks, slots)
+        if self._worthwhile_tasks > slots and (natural := source.rdd.getNumPartitions()) > slots:
+            self.n_tasks, self.frame = natural, source.persist()
         else:
-            self.frame = table.repartition(self.n_tasks).persist()
+            self.frame = source.repartition(self.n_tasks).persist()
+
+
+def _packed(total: Any) -> bytes:
+    """Compressed, so that statistics which are mostly zeros cost no more than the rows behind them."""
+    content = pickle.dumps(total)
+    return len(content).to_bytes(8) + pa.compress(content, "lz4", asbytes=True)
 
 
-def _summed(parts: Iterator[Any]) -> Iterator[pa.RecordBatch]:
-    first = next(parts, None)
-    if first is not None:
-        yield pa.record_batch({"part": [pickle.dumps(reduce(add_nested, parts, first))]})
+def _unpacked(part: bytes) -> Any:
+    return pickle.loads(pa.decompress(memoryview(part)[8:], int.from_bytes(part[:8]), "lz4"))

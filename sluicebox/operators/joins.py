@@ -1,13 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
+
+from sluicebox.operators.blocks import Block, to_batch
+from sluicebox.runtime import shuffle_width
 
 PAIR_BLOCK_ROWS = 512
 
+_GRID = ("_row", "_column")
+
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Concatenate frames by column name; columns that a frame lacks are null."""
@@ -52,24 +60,48 @@ def attach_to_ends(
     return edges
 
 
-def blocked_join(
-    left: DataFrame, right: DataFrame, on: str, size: str, block_rows: int = PAIR_BLOCK_ROWS
-) -> DataFrame:
-    """Many-to-many equi-join, for results that must list every match of a key.
+def blocked_join(left: DataFrame, right: DataFrame, on: str, block_rows: int = PAIR_BLOCK_ROWS) -> DataFrame:
+    """Many-to-many equi-join, for results that must list every match of a key. Both sides are read twice.
 
-    Both sides carry the key's row count in the column ``size``. A key with many rows is cut into a grid of
-    blocks of about ``block_rows`` a side, so its matches come from many tasks.
+    A key with many rows is cut into a grid of blocks of about ``block_rows`` a side, so its matches come from many
+    tasks.
     """
-    n_blocks = F.greatest(F.ceil(F.col(size) / block_rows), F.lit(1))
+    left, right = _on_grid(left, right, on, block_rows)
+    return left.join(right.hint("shuffle_hash"), [on, *_GRID]).drop(*_GRID)
 
-    def on_grid(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-        placed = side.withColumn(own_axis, F.pmod(F.xxhash64(*side.columns), n_blocks))
-        return placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), n_blocks - 1))).drop(size)
 
-    matches = on_grid(left, "_row", "_column").join(
-        on_grid(right, "_column", "_row").hint("shuffle_hash"), [on, "_row", "_column"]
-    )
-    return matches.drop("_row", "_column")
+def map_block_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    compare: Callable[[pa.Table, pa.Table], Block],
+    schema: str,
+    block_rows: int,
+) -> DataFrame:
+    """Like :func:`blocked_join`, but ``compare`` gets the rows of both sides of a block, and lists no matches."""
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def run(lefts: pa.Table, rights: pa.Table) -> pa.Table:
+        batches = [to_batch(compare(lefts, rights), arrow_schema)] if len(lefts) and len(rights) else []
+        return pa.Table.from_batches(batches, arrow_schema)
+
+    left, right = (side.toDF(*side.columns).groupBy(on, *_GRID) for side in _on_grid(left, right, on, block_rows))
+    return left.cogroup(right).applyInArrow(run, schema)
+
+
+def _on_grid(left: DataFrame, right: DataFrame, on: str, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each left row to one row of its key's grid and to all columns, and each right row the other way round."""
+    tallies = left.selectExpr(on, "1 AS _row", "0 AS _column").union(right.selectExpr(on, "0", "1")).groupBy(on)
+    sides = tallies.agg(*(F.ceil(F.sum(axis) / block_rows).alias(f"{axis}s") for axis in _GRID))
+    crowded = sides.where("greatest(_rows, _columns) > 1")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = join_aggregate(side, crowded, on, "left").fillna(1, ["_rows", "_columns"]).where(f"{other}s > 0")
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), f"{own}s"))
+        copied = placed.selectExpr(*side.columns, own, f"explode(sequence(0, {other}s - 1)) AS {other}")
+        return copied.repartition(max(map(shuffle_width, (left, right))), on, *_GRID)
+
+    return dealt(left, *_GRID), dealt(right, *reversed(_GRID))
 
 
 def having_all(links: DataFrame, holder: str, item: str, wanted: Sequence) -> DataFrame:

@@ -1,5 +1,7 @@
 """What iterative jobs need from the cluster: durable intermediate tables and enough tasks."""
 
+import contextvars
+import functools
 import tempfile
 import threading
 import uuid
@@ -19,6 +21,11 @@ DEFAULT_SEED = 14
 _lock = threading.Lock()
 _scratch_roots: weakref.WeakKeyDictionary[SparkContext, str] = weakref.WeakKeyDictionary()
 _written_tables: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_tables_of_call: contextvars.ContextVar[list[DataFrame]] = contextvars.ContextVar("tables_of_call")
+
+
+class NotConverged(RuntimeError):
+    """An iterative fit used up its passes before it reached its tolerance."""
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -61,6 +68,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
     _written_tables[table] = path
+    _tables_of_call.get([]).append(table)
     return table
 
 
@@ -79,6 +87,29 @@ def advance(previous: DataFrame, following: DataFrame) -> DataFrame:
     return table
 
 
+def frees_scratch(function: Callable[..., Result]) -> Callable[..., Result]:
+    """Make a function free every table that it materializes, but for its result.
+
+    The result must be a model that refers to no table, or a frame, which is materialized if it is not yet.
+    """
+
+    @functools.wraps(function)
+    def run(*args, **kwargs) -> Result:
+        made, result = [], None
+        token = _tables_of_call.set(made)
+        try:
+            result = function(*args, **kwargs)
+            if isinstance(result, DataFrame) and result not in _written_tables:
+                result = materialize(result)
+            return result
+        finally:
+            _tables_of_call.reset(token)
+            _tables_of_call.get([]).extend(table for table in made if table is result)
+            discard(*(table for table in made if table is not result))
+
+    return run
+
+
 def collect_at_most(frame: DataFrame, n: int, what: str) -> list[Row]:
     """All rows of a frame that has to be model-sized; raises rather than fetch more than n."""
     rows = frame.limit(n + 1).collect()
@@ -119,5 +150,8 @@ def map_concurrently(
 ) -> list[Result]:
     """Run independent Spark actions side by side, under the caller's job group and scheduler pool."""
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
-from sluicebox.runtime import hadoop_path, map_concurrently, shared_folder
+from sluicebox.runtime import hadoop_path, map_concurrently, materialize, shared_folder
 from sluicebox.sources.files import CSV_DIALECT
 
 log = logging.getLogger(__name__)
@@ -52,6 +52,12 @@ class OutputFolder:
         frame.write.options(**CSV_DIALECT).csv(path)
         return path
 
+    def export_csv(self, name: str, frame: DataFrame) -> DataFrame:
+        """Publish CSV, and return the same rows from a stored table: CSV with line breaks cannot be read in splits."""
+        table = materialize(frame)
+        self.write_csv(name, table)
+        return table
+
     def write_json(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Publish JSON Lines, optionally in one subfolder per value of some columns."""
         path = self.new_run(name)
