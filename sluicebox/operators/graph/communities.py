@@ -2,204 +2,143 @@
 
 With f(x) = x ln x, and edge counts in place of visit rates, the code length is, up to constants,
 f(all exits) - 2 * sum of f(exit) + sum of f(exit + volume) over the communities.
+
+Communities first merge until no merge shortens the code, and then single nodes move until no move does. All nodes
+decide at once, by joins and aggregates, so neither a graph's size nor its partitioning changes the method.
 """
 
 import itertools
-import math
-import random
-from collections import Counter, defaultdict
-from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.seeded import uniform
-from sluicebox.operators.blocks import Block, map_groups
 from sluicebox.operators.graph.components import named_by_smallest
-from sluicebox.operators.graph.edges import both_ways, relabel
-from sluicebox.operators.joins import join_aggregate, with_totals
-from sluicebox.runtime import DEFAULT_SEED, advance, discard, distribute, materialize
+from sluicebox.operators.graph.contraction import contract, merges_upwards
+from sluicebox.operators.graph.edges import both_ways
+from sluicebox.operators.joins import join_aggregate
+from sluicebox.runtime import DEFAULT_SEED, advance, discard, frees_scratch, materialize
 
-TASK_EDGES = 20_000
-SWEEPS_PER_LEVEL = 10
-MIN_MOVING_SHARE = 0.02
-MIN_SAVING = 1e-9
+# A saving below this share of all exits is rounding noise.
+NOISE = 1e-11
 
 
-def map_communities(
-    edges: DataFrame, components: DataFrame, task_edges: int = TASK_EDGES, seed: int = DEFAULT_SEED
-) -> DataFrame:
+@frees_scratch
+def map_communities(edges: DataFrame, components: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(graph, node, community)`` for edges ``(graph, src, dst)``; a community is named by its smallest node.
 
-    Nodes move to the neighbouring community that saves most, communities are contracted to nodes, and so on.
-    Moves are made by joins until a contracted graph has at most ``task_edges`` edges, and by one task from
-    there. A graph whose ``components`` give a shorter code keeps those.
+    Edges join different nodes and may repeat. A graph whose ``components`` give a shorter code keeps those.
     """
-    original = _contracted(edges.withColumn("weight", F.lit(1)))
-    live, labels = original, components.select("graph", "node", F.col("node").alias("community"))
-    for level in itertools.count():
-        large = materialize(live.groupBy("graph").count().where(F.col("count") > task_edges))
-        fitting = distribute(live.join(large, "graph", "left_anti"), "graph")
-        labels = _compose(labels, map_groups(fitting, ["graph"], lambda g: _solve(g, seed), labels.schema.toDDL()))
-        if large.isEmpty():
-            break
-        live = materialize(live.join(large, "graph", "left_semi"))
-        moved = _move_nodes(live, seed + level)
-        labels = _compose(labels, moved)
-        shrunk = moved.groupBy("graph").agg((F.count_distinct("community") < F.count("*")).alias("shrunk"))
-        live = _contracted(
-            relabel(live.join(shrunk.where("shrunk"), "graph", "left_semi"), moved, "community", ["graph"])
-        )
+    arcs = materialize(both_ways(edges).groupBy("graph", "src", "dst").agg(F.count("*").alias("weight")))
+    _, merged = contract(arcs, lambda level: _merges(level, seed), ["graph"])
+    labels = _refine(arcs, materialize(merged.withColumnRenamed("group", "community")), seed)
 
     whole = components.withColumnRenamed("component", "community")
-    lengths = code_lengths(original, labels).join(code_lengths(original, whole).toDF("graph", "undivided"), "graph")
-    divided = materialize(lengths.where("length < undivided"))
-    named = named_by_smallest(labels, "community", ["graph"]).join(divided, "graph", "left_semi")
-    return materialize(named.unionByName(whole.join(divided, "graph", "left_anti")))
+    volumes = arcs.join(whole.withColumnRenamed("node", "src"), ["graph", "src"]).groupBy("graph", "community")
+    undivided = volumes.agg(F.expr(f"{_f('sum(weight)')} AS own")).groupBy("graph").agg(F.expr("sum(own) undivided"))
+    divided = join_aggregate(labels, undivided, "graph").where("length < undivided")
+    named = materialize(named_by_smallest(divided, "community", ["graph"]))
+    return named.unionByName(whole.join(named.select("graph").distinct(), "graph", "left_anti"))
 
 
-def code_lengths(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(graph, length)`` of a partition, comparable among partitions of the same weighted graph."""
-    arcs = both_ways(relabel(edges, labels, "community", ["graph"]))
-    modules = arcs.groupBy("graph", "src").agg(
-        F.sum("weight").alias("volume"), F.expr("sum(if(src = dst, 0, weight)) exit")
-    )
-    own_codes = F.sum(_xlogx(F.col("exit") + F.col("volume")) - 2 * _xlogx(F.col("exit")))
-    return modules.groupBy("graph").agg((_xlogx(F.sum("exit")) + own_codes).alias("length"))
+def _f(x: str) -> str:
+    return f"({x}) * ln(greatest({x}, 1))"
 
 
-def _xlogx(x: Column) -> Column:
-    return x * F.log(F.greatest(x, F.lit(1)))
+def _own_code(exits: str, volume: str) -> str:
+    return f"({_f(f'{exits} + {volume}')} - 2 * {_f(exits)})"
 
 
-def _change(f: Callable, all_exits, volume, external, home: tuple, goal: tuple):
-    """How the code length changes if a node moves; works on numbers and on columns alike.
+def _sizes(links: DataFrame, key: list[str], name: str, stays_inside: str) -> DataFrame:
+    """``NAME_volume`` and ``NAME_exit``: all weight of each key, and that which leaves its community."""
+    sums = F.expr(f"sum(weight) {name}_volume"), F.expr(f"sum(if({stays_inside}, 0, weight)) {name}_exit")
+    return links.groupBy("graph", *key).agg(*sums)
 
-    ``home`` and ``goal`` each hold a community's exit, its volume, and the node's links into it.
-    """
-    leaving, joining = 2 * home[2] - external, external - 2 * goal[2]
 
-    def own_code(exits, volumes):
-        return f(exits + volumes) - 2 * f(exits)
+def _with_saving(options: DataFrame, before: list[str], after: list[str], exits_after: str) -> DataFrame:
+    """The options that shorten the code, given the codes of the communities that each one changes."""
+    saving = f"{_f('all_exits')} - {_f(exits_after)} + {' + '.join(before)} - {' - '.join(after)}"
+    return options.selectExpr("*", f"{saving} AS saving").where(f"saving > {NOISE} * all_exits")
 
-    before = f(all_exits) + own_code(*home[:2]) + own_code(*goal[:2])
-    moved = own_code(home[0] + leaving, home[1] - volume) + own_code(goal[0] + joining, goal[1] + volume)
-    return f(all_exits + leaving + joining) + moved - before
 
+def _merges(arcs: DataFrame, seed: int) -> DataFrame:
+    sizes = _sizes(arcs, ["src"], "src", "src = dst")
+    totals = arcs.where("src != dst").groupBy("graph").agg(F.sum("weight").alias("all_exits"))
+    offers = join_aggregate(arcs.where("src != dst"), sizes, ["graph", "src"])
+    offers = join_aggregate(offers, sizes.toDF("graph", "dst", "dst_volume", "dst_exit"), ["graph", "dst"])
+    priced = _with_saving(
+        join_aggregate(offers, totals, "graph"),
+        [_own_code("src_exit", "src_volume"), _own_code("dst_exit", "dst_volume")],
+        [_own_code("src_exit + dst_exit - 2 * weight", "src_volume + dst_volume")],
+        "all_exits - 2 * weight",
+    )
+    return merges_upwards(priced, _level("saving"), seed, ["graph"])
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    """One weighted edge per pair of nodes. A loop holds the edges inside a contracted node."""
-    pairs = edges.groupBy("graph", F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return materialize(pairs.agg(F.sum("weight").alias("weight")))
 
+def _level(saving: str) -> Column:
+    """A saving without its last digits, so that equal savings tie."""
+    return F.col(saving).cast("float")
 
-def _compose(labels: DataFrame, regrouping: DataFrame) -> DataFrame:
-    joined = join_aggregate(labels, regrouping.toDF("graph", "community", "merged"), ["graph", "community"], "left")
-    return materialize(joined.select("graph", "node", F.coalesce("merged", "community").alias("community")))
 
+def _refine(arcs: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
+    """Move nodes until none can shorten the code; the result also has each graph's ``length``.
 
-def _move_nodes(edges: DataFrame, seed: int) -> DataFrame:
-    """Sweeps of simultaneous moves. Only a random half moves at a time, or neighbours would just swap places."""
-    arcs = both_ways(edges)
-    sizes = [F.sum("weight").alias("volume"), F.expr("sum(if(src = dst, 0, weight)) AS external")]
-    nodes = materialize(
-        arcs.groupBy("graph", F.col("src").alias("node")).agg(*sizes).withColumn("community", F.col("node"))
-    )
-    for sweep in range(SWEEPS_PER_LEVEL):
-        reached = arcs.where("src != dst").join(
-            nodes.selectExpr("graph", "node dst", "community goal"), ["graph", "dst"]
-        )
-        links = materialize(
-            reached.groupBy("graph", F.col("src").alias("node"), "goal").agg(F.sum("weight").alias("links"))
-        )
-        takes_turn = uniform(seed, F.lit(sweep), "node") < 0.5
-        wishing = nodes.drop("goal").join(_best_moves(nodes.drop("goal"), links), ["graph", "node"], "left")
-        nodes = advance(
-            nodes, wishing.withColumn("community", F.coalesce(F.when(takes_turn, F.col("goal")), "community"))
-        )
-        discard(links)
-        restless = nodes.groupBy("graph").agg((F.count("goal") / F.count("*")).alias("share"))
-        if restless.where(F.col("share") > MIN_MOVING_SHARE).isEmpty():
-            break
-    return nodes.select("graph", "node", "community")
-
-
-def _best_moves(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``(graph, node, goal)`` for each node that would shorten the code by moving."""
-    at_home = links.toDF("graph", "node", "community", "home_links")
-    placed = nodes.join(at_home, ["graph", "node", "community"], "left").fillna(0)
-    modules = placed.groupBy("graph", "community").agg(
-        F.expr("sum(external - home_links) exit"), F.expr("sum(volume) size")
-    )
-    modules = materialize(with_totals(modules, ["graph"], all_exits=F.sum("exit")))
-    options = (
-        placed.join(modules, ["graph", "community"])
-        .join(links, ["graph", "node"])
-        .where("goal != community")
-        .join(modules.selectExpr("graph", "community goal", "exit goal_exit", "size goal_size"), ["graph", "goal"])
-    )
-    home, goal = (
-        tuple(map(F.col, names)) for names in (("exit", "size", "home_links"), ("goal_exit", "goal_size", "links"))
-    )
-    priced = options.withColumn(
-        "change", _change(_xlogx, F.col("all_exits"), F.col("volume"), F.col("external"), home, goal)
+    Moves that help on their own may clash. So those of a sweep all go the same way in the order of community names,
+    and a sweep that does not shorten a graph's code is undone and tried again with half as many. The best move is
+    always among them, and helps once it is alone.
+    """
+    state, rises = _wishes(arcs, labels), F.expr("community < goal AS rises")
+    for sweep in itertools.count():
+        wishes = state.where("goal IS NOT NULL")
+        if wishes.isEmpty():
+            return state
+        best = wishes.groupBy("graph").agg(F.max(F.struct("saving", "node", rises)).alias("best"))
+        is_drawn = uniform(seed, F.lit(sweep), "node") < F.col("share")
+        moves = F.expr("node = best.node") | (is_drawn & F.expr("(community < goal) = best.rises"))
+        community = F.when(moves, F.col("goal")).otherwise(F.col("community")).alias("community")
+        trial = join_aggregate(state, best, "graph").select("graph", "node", community)
+        state = _wishes(arcs, trial, state)
+
+
+def _wishes(arcs: DataFrame, labels: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
+    """The stored state for some labels: each node's best ``goal`` and its ``saving``, and the graph's ``length``.
+
+    It replaces the state ``so_far`` only in those graphs whose length it lowers.
+    """
+    starts, ends = labels.toDF("graph", "src", "community"), labels.toDF("graph", "dst", "goal")
+    reached = arcs.join(ends, ["graph", "dst"]).join(starts, ["graph", "src"]).withColumnRenamed("src", "node")
+    links = materialize(reached.groupBy("graph", "node", "community", "goal").agg(F.sum("weight").alias("weight")))
+    homes = _sizes(links, ["community"], "home", "community = goal")
+    length = f"{_f('sum(home_exit)')} + double(sum(CAST({_own_code('home_exit', 'home_volume')} AS decimal(38, 12))))"
+    totals = homes.groupBy("graph").agg(F.expr("sum(home_exit) all_exits"), F.expr(f"{length} AS length"))
+
+    options = links.where("community != goal")
+    for sizes, key in (
+        (_sizes(links, ["node"], "node", "community = goal"), ["node"]),
+        (homes, ["community"]),
+        (homes.toDF("graph", "goal", "goal_volume", "goal_exit"), ["goal"]),
+        (totals, []),
+    ):
+        options = join_aggregate(options, sizes, ["graph", *key])
+    leaving, joining = "node_volume - 2 * node_exit", "node_volume - 2 * weight"
+    priced = _with_saving(
+        options,
+        [_own_code("home_exit", "home_volume"), _own_code("goal_exit", "goal_volume")],
+        [
+            _own_code(f"home_exit + {leaving}", "home_volume - node_volume"),
+            _own_code(f"goal_exit + {joining}", "goal_volume + node_volume"),
+        ],
+        f"all_exits + {leaving} + {joining}",
     )
-    best = F.min(F.struct("change", F.xxhash64("goal"), "goal"))["goal"]
-    return priced.where(F.col("change") < -MIN_SAVING).groupBy("graph", "node").agg(best.alias("goal"))
-
-
-def _solve(graph: Block, seed: int) -> Block:
-    """The same moves and contractions, one node at a time, for a graph that fits a task."""
-    edges = sorted(zip(graph["src"].tolist(), graph["dst"].tolist(), graph["weight"].tolist()))
-    singletons = {node: node for edge in edges for node in edge[:2]}
-    labels, chance = singletons, random.Random(seed)
-    while True:
-        alone = {label: label for label in labels.values()}
-        merged = _settle([(labels[src], labels[dst], weight) for src, dst, weight in edges], alone, chance)
-        if merged == alone:
-            break
-        labels = _settle(edges, {node: merged[label] for node, label in labels.items()}, chance)
-    return {
-        "graph": np.repeat(graph["graph"][:1], len(labels)),
-        "node": list(labels),
-        "community": list(labels.values()),
-    }
-
-
-def _settle(edges: list[tuple[int, int, int]], start: dict[int, int], chance: random.Random) -> dict[int, int]:
-    """Move nodes in random order until none can shorten the code."""
-    labels, neighbours = dict(start), defaultdict(Counter)
-    degree, volumes, exits = Counter(), Counter(), Counter()
-    for src, dst, weight in edges:
-        for node, other in ((src, dst), (dst, src)):
-            degree[node] += weight
-            volumes[labels[node]] += weight
-            exits[labels[node]] += weight * (labels[node] != labels[other])
-            if node != other:
-                neighbours[node][other] += weight
-
-    def xlogx(x: int) -> float:
-        return x * math.log(x) if x else 0.0
-
-    all_exits, waiting = exits.total(), set(neighbours)
-    while waiting:
-        turns, waiting = chance.sample(sorted(waiting), len(waiting)), set()
-        for node in turns:
-            home, external, links = labels[node], neighbours[node].total(), Counter()
-            for other, weight in neighbours[node].items():
-                links[labels[other]] += weight
-            here = (exits[home], volumes[home], links.pop(home, 0))
-            prices = [
-                (_change(xlogx, all_exits, degree[node], external, here, (exits[goal], volumes[goal], weight)), goal)
-                for goal, weight in links.items()
-            ]
-            change, goal = min(prices, default=(0, home))
-            if change < -MIN_SAVING * (1 + all_exits):
-                for label, sign, inside in ((home, -1, here[2]), (goal, 1, links[goal])):
-                    volumes[label] += sign * degree[node]
-                    exits[label] += sign * (external - 2 * inside)
-                    all_exits += sign * (external - 2 * inside)
-                labels[node] = goal
-                waiting.update(neighbours[node])
-    return labels
+    best = priced.groupBy("graph", "node").agg(F.max(F.struct(_level("saving").alias("saving"), "goal")).alias("best"))
+    state = join_aggregate(labels.join(best, ["graph", "node"], "left"), totals, "graph")
+    fields = ["community", "best.goal AS goal", "best.saving AS saving", "length", "1D AS share"]
+    if so_far is None:
+        stored = materialize(state.selectExpr("graph", "node", *fields))
+    else:
+        tried = state.selectExpr("graph", "node", f"struct({', '.join(fields)}) AS new")
+        kept = "if(new.length < length, new, struct(community, goal, saving, length, share / 2 AS share)) AS kept"
+        chosen = so_far.join(tried, ["graph", "node"], "left").selectExpr("graph", "node", kept)
+        stored = advance(so_far, chosen.select("graph", "node", "kept.*"))
+    discard(links)
+    return stored

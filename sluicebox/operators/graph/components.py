@@ -10,9 +10,10 @@ from sluicebox.functions.seeded import random_order
 from sluicebox.operators.blocks import Block, map_groups
 from sluicebox.operators.graph.edges import both_ways, relabel, undirected
 from sluicebox.operators.joins import join_aggregate
-from sluicebox.runtime import materialize, task_share
+from sluicebox.runtime import frees_scratch, materialize, task_share
 
 
+@frees_scratch
 def connected_components(edges: DataFrame, by: Sequence[str] = (), task_edges: int | None = None) -> DataFrame:
     """``(node, component)`` for every end of an edge; a component is named by its smallest node.
 

@@ -11,7 +11,7 @@ from sluicebox.operators.graph.diameter import diameters
 from sluicebox.operators.graph.messages import involvements, person_names, valid_messages, weekly_counts
 from sluicebox.operators.joins import attach_to_ends, with_totals
 from sluicebox.operators.ordering import row_numbers
-from sluicebox.runtime import DEFAULT_SEED, materialize
+from sluicebox.runtime import DEFAULT_SEED, frees_scratch, materialize
 from sluicebox.sources.files import read_csv
 from sluicebox.sources.outputs import OutputFolder
 from sluicebox.sources.tables import read_table
@@ -37,7 +37,7 @@ def prepare_network(spark: SparkSession, data_dir: str, output_dir: str | None =
     people = materialize(numbered.join(person_names(log), "person_id"))
     edges = attach_to_ends(messages, people, "person_id", {"from_id": "from_{}", "to_id": "to_{}"})
     ordered = edges.select(*messages.columns, "from_node", "to_node", "from_name", "to_name")
-    return read_csv(spark, OutputFolder(spark, output_dir).write_csv("edges", ordered), EDGE_SCHEMA)
+    return OutputFolder(spark, output_dir).export_csv("edges", ordered)
 
 
 def weighted_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +99,7 @@ def ego_networks(spark: SparkSession, data_dir: str, day: str = TURNING_DAY) ->
     return ties.withColumn("fate", F.when(before & after, "kept").when(before, "lost").when(after, "new"))
 
 
+@frees_scratch
 def weekly_topology(
     spark: SparkSession,
     data_dir: str,
@@ -151,6 +152,25 @@ def community_migration(
     )
 
 
+def community_flows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: str = TURNING_DAY, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Which members of each community went to each community of the time after a day; null stands for leaving."""
+    people = community_migration(spark, data_dir, output_dir, day, seed).groupBy("community_id", "later_community_id")
+    flows = materialize(people.agg(F.expr("count(*) n_people"), F.expr("sort_array(collect_list(person_id)) members")))
+    flows = with_totals(flows, ["community_id"], community_size=F.sum("n_people"))
+    arrivals = F.sum(F.when(F.isnotnull("later_community_id"), F.col("n_people")))
+    return with_totals(flows, ["later_community_id"], later_size=arrivals).selectExpr(
+        "community_id",
+        "later_community_id",
+        "n_people",
+        "community_size",
+        "later_size",
+        "n_people / community_size AS share",
+        "members",
+    )
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_messages(read_table(spark, data_dir, "message_log"))
 

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 
@@ -65,3 +66,47 @@ def code_length(edges: list[Edge], labels: dict[int, int]) -> float:
     exits = Counter(labels[node] for a, b in edges if labels[a] != labels[b] for node in (a, b))
     modules = entropy_terms((exits + volumes).values()) - 2 * entropy_terms(exits.values())
     return entropy_terms([exits.total()]) + modules - entropy_terms(visits.values())
+
+
+def shortest_code_found(edges: list[Edge], n_starts: int = 3) -> float:
+    """The best of a few sequential searches, in which nodes, then whole communities, move one at a time."""
+
+    def cost(exits: Counter, volumes: Counter, names: Iterable[int], all_exits: int) -> float:
+        terms = [(1, all_exits), *((-2, exits[name]) for name in names), *((1, exits[n] + volumes[n]) for n in names)]
+        return sum(factor * count * math.log(count) for factor, count in terms if count)
+
+    def settle(labels: dict[int, int], units: list[list[int]]) -> bool:
+        volumes = Counter(labels[node] for edge in edges for node in edge)
+        exits = Counter(labels[node] for a, b in edges if labels[a] != labels[b] for node in (a, b))
+        has_moved = False
+        for unit in map(set, units):
+            home, volume = labels[min(unit)], sum(len(around[node]) for node in unit)
+            links = Counter(labels[other] for node in unit for other in around[node] if other not in unit)
+            best, total = (-1e-7, None), exits.total()
+            for goal in links.keys() - {home}:
+                shifts = {home: 2 * links[home] - links.total(), goal: links.total() - 2 * links[goal]}
+                new_exits = {name: exits[name] + shift for name, shift in shifts.items()}
+                new_volumes = {home: volumes[home] - volume, goal: volumes[goal] + volume}
+                after = cost(new_exits, new_volumes, shifts, total + sum(shifts.values()))
+                best = min(best, (after - cost(exits, volumes, shifts, total), goal, shifts))
+            if best[1] is not None:
+                exits.update(best[2])
+                volumes.update({home: -volume, best[1]: volume})
+                labels.update(dict.fromkeys(unit, best[1]))
+                has_moved = True
+        return has_moved
+
+    def search(chance: random.Random) -> float:
+        labels = {node: node for node in around}
+        while True:
+            while settle(labels, [[node] for node in chance.sample(sorted(around), len(around))]):
+                pass
+            groups = itertools.groupby(sorted(labels, key=labels.get), labels.get)
+            if not settle(labels, [list(members) for _, members in groups]):
+                return code_length(edges, labels)
+
+    around = defaultdict(list)
+    for a, b in edges:
+        around[a].append(b)
+        around[b].append(a)
+    return min(code_length(edges, components_of(edges)), *(search(random.Random(seed)) for seed in range(n_starts)))

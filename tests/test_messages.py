@@ -11,8 +11,9 @@ from sluicebox.operators.graph.components import connected_components
 from sluicebox.operators.graph.diameter import diameters
 from sluicebox.plans import messages, messages_sql
 from sluicebox.runtime import materialize
+from sluicebox.session import session_settings
 from sluicebox.sources.outputs import OutputFolder
-from tests.graphs import code_length, components_of, diameter_of, random_graph
+from tests.graphs import code_length, components_of, diameter_of, random_graph, shortest_code_found
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 JOBS = [
@@ -101,17 +102,24 @@ def test_a_task_finds_the_diameter_without_searching_from_every_node(spark):
     assert dict(found.collect()) == {name: diameter_of(edges) for name, edges in graphs.items()}
 
 
-@pytest.mark.parametrize("task_edges", [200, 20_000])
-def test_planted_communities_are_found(spark, task_edges):
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_planted_communities_are_found_and_no_single_move_saves(spark, n_partitions):
     generator = np.random.default_rng(4)
     pairs = itertools.permutations(range(96), 2)
     teams = [(a, b) for a, b in pairs if generator.random() < (0.4 if a // 16 == b // 16 else 0.01)]
-    graphs = {"teams": teams, "clique": list(itertools.combinations(range(9), 2))}
-    found = map_communities(*graphs_frame(spark, graphs), task_edges=task_edges).collect()
-    assert_same_rows(found, [*(("teams", n, n // 16 * 16) for n in range(96)), *(("clique", n, 0) for n in range(9))])
+    graphs = {"teams": teams, "clique": list(itertools.combinations(range(9), 2)), "sparse": random_graph(60, 80, 1)}
+    settings = {"spark.sql.shuffle.partitions": n_partitions, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with session_settings(spark, settings):
+        found = map_communities(*graphs_frame(spark, graphs)).collect()
+    planted = [*(("teams", n, n // 16 * 16) for n in range(96)), *(("clique", n, 0) for n in range(9))]
+    assert_same_rows([row for row in found if row.graph != "sparse"], planted)
 
+    edges, labels = graphs["sparse"], {row.node: row.community for row in found if row.graph == "sparse"}
+    moves = [{**labels, node: labels[other]} for edge in edges for node, other in (edge, edge[::-1])]
+    assert min(code_length(edges, moved) for moved in moves) >= code_length(edges, labels) - 1e-9
 
-def test_migration_communities_shorten_the_code(spark, small_dir):
+
+def test_communities_are_within_a_tenth_of_an_independent_search(spark, small_dir):
     rows = messages.community_migration(spark, small_dir).collect()
     for column, since in (("community_id", "1998-01-01"), ("later_community_id", "2001-07-26")):
         sql = f"SELECT DISTINCT from_id, to_id FROM ({messages_sql.PREPARED_EDGES}) WHERE sent_at >= '{since}'"
@@ -122,6 +130,42 @@ def test_migration_communities_shorten_the_code(spark, small_dir):
             labels[name] == name <= node for node, name in labels.items()
         )
         assert code_length(edges, labels) <= code_length(edges, components_of(edges))
+        assert code_length(edges, labels) <= 1.1 * shortest_code_found(edges) < code_length(edges, components_of(edges))
+
+
+def test_every_week_is_within_a_tenth_of_an_independent_search(spark, small_dir):
+    weeks, labels = defaultdict(list), defaultdict(dict)
+    for week, *edge, _ in run_sql(messages_sql.WEEKLY_COUNTS, small_dir)[1]:
+        weeks[str(week)].append(tuple(edge))
+    for week, node, community in map_communities(*graphs_frame(spark, weeks)).collect():
+        labels[week][node] = community
+    assert max(code_length(edges, labels[week]) / shortest_code_found(edges) for week, edges in weeks.items()) <= 1.1
+
+
+def test_flows_follow_a_team_that_breaks_up(spark, make_tables):
+    def team(members, year):
+        return [(dt.datetime(year, 1, 1), *pair) for pair in itertools.combinations(members, 2)]
+
+    log = team(range(1, 8), 2001) + team(range(11, 16), 2001) + team([1, 2, 3, 4], 2002) + team([7, 11, 12], 2002)
+    flows = messages.community_flows(spark, make_tables(message_log=log))
+    assert_same_rows(
+        flows.collect(),
+        [
+            (1, 1, 4, 7, 4, 4 / 7, [1, 2, 3, 4]),
+            (1, None, 2, 7, None, 2 / 7, [5, 6]),
+            (1, 7, 1, 7, 3, 1 / 7, [7]),
+            (11, 7, 2, 5, 3, 0.4, [11, 12]),
+            (11, None, 3, 5, None, 0.6, [13, 14, 15]),
+        ],
+    )
+
+
+def test_a_sender_who_falls_silent_has_one_change_point(spark, make_tables):
+    mondays = [dt.datetime(2001, 1, 1) + dt.timedelta(weeks=week) for week in range(40)]
+    log = [(day, 1, 2) for day in mondays] + [(day, 2, 1) for day in mondays[:20]] * 6
+    shifts = messages.sender_change_points(spark, make_tables(message_log=log))
+    assert shifts.columns == ["from_id", "position", "week_end", "mean_before", "mean_after"]
+    assert shifts.collect() == [(2, 20, dt.date(2001, 5, 27), 6.0, 0.0)]
 
 
 def test_change_points_equal_an_exhaustive_search(spark):
