@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.joins import join_aggregate, union_all
-from sluicebox.operators.ordering import group_ranks, top_k_per_group
-from sluicebox.operators.recommend.overlap import HUB_HOLDERS, Overlaps
+from sluicebox.operators.joins import join_aggregate
+from sluicebox.operators.ordering import group_ranks
+from sluicebox.operators.recommend.overlap import best_partners, leading_partners
 from sluicebox.runtime import materialize
 
 
@@ -31,7 +31,7 @@ def artist_links(plays: DataFrame) -> DataFrame:
 
 def unheard_artists(plays: DataFrame, n_neighbours: int = 5) -> DataFrame:
     """For each user, the artists that only their closest users hear, ranked by those users and by their plays."""
-    closest = Overlaps(user_links(plays)).best_partners(n_neighbours).selectExpr("entity AS user_id", "other")
+    closest = best_partners(user_links(plays), n_neighbours).selectExpr("entity AS user_id", "other")
     offers = closest.join(plays.withColumnRenamed("user_id", "other"), "other")
     unheard = (
         offers.join(plays, ["user_id", "artist_id"], "left_anti")
@@ -42,24 +42,12 @@ def unheard_artists(plays: DataFrame, n_neighbours: int = 5) -> DataFrame:
     return group_ranks(materialize(unheard.withColumn("n_neighbours", F.size("neighbour_ids"))), ["user_id"], orders)
 
 
-def related_artists(plays: DataFrame, k: int = 20, k_popular: int = 10, hub_holders: int = HUB_HOLDERS) -> DataFrame:
+def related_artists(plays: DataFrame, k: int = 20, k_popular: int = 10, **limits: int) -> DataFrame:
     """What else each artist's audience hears: the leaders by shared users, by their plays, and by all plays."""
-    rankings = {"count_rank": ("n", k), "share_rank": ("weight", k), "popularity_rank": ("total_plays", k_popular)}
-    popularity = materialize(plays.groupBy(F.col("artist_id").alias("other")).agg(F.sum("plays").alias("total_plays")))
-
-    def leaders(overlaps: DataFrame, key: str, spare: int) -> DataFrame:
-        table = materialize(overlaps.join(popularity, "other"))
-        return union_all(
-            [
-                top_k_per_group(table, [key], [F.desc(by), "other"], n + spare, name)
-                for name, (by, n) in rankings.items()
-            ]
-        )
-
-    overlaps = Overlaps(artist_links(plays), hub_holders)
-    shortlist = leaders(overlaps.by_signature, "signature", spare=1).select("signature", "other").distinct()
-    ranked = leaders(overlaps.complete(join_aggregate(overlaps.signatures, shortlist, "signature")), "entity", spare=0)
-    merged = ranked.groupBy("entity", "other", "n", "weight", "total_plays").agg(*(F.max(r).alias(r) for r in rankings))
+    ranked = leading_partners(artist_links(plays), {"n": k, "weight": k, "total": k_popular}, **limits)
+    rankings = {"count_rank": "n", "share_rank": "weight", "popularity_rank": "total"}
+    ranks = [F.expr(f"max(if(ranking = '{merit}', rank, NULL)) AS {name}") for name, merit in rankings.items()]
+    merged = ranked.groupBy("entity", "other", "n", "weight", "total").agg(*ranks)
 
     per_user = plays.groupBy("user_id").agg(F.sum("plays").alias("all_plays"))
     elsewhere = (
@@ -73,6 +61,6 @@ def related_artists(plays: DataFrame, k: int = 20, k_popular: int = 10, hub_hold
         "n AS n_shared",
         "weight AS audience_plays",
         "try_divide(100D * weight, plays_elsewhere) AS share_percent",
-        "total_plays",
+        "total AS total_plays",
         *rankings,
     )

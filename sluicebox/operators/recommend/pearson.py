@@ -1,64 +1,81 @@
 """Most similar entities by the correlation of their weights on the items that both hold."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.numeric import correlation
 from sluicebox.functions.seeded import set_digest
+from sluicebox.operators.blocks import Block
 from sluicebox.operators.graph.edges import both_ways
-from sluicebox.operators.joins import blocked_join, join_aggregate
+from sluicebox.operators.joins import join_aggregate, map_block_pairs
 from sluicebox.operators.ordering import top_k_per_group
-from sluicebox.operators.recommend.overlap import HUB_HOLDERS, with_holder_counts
-from sluicebox.runtime import distribute, materialize
+from sluicebox.operators.recommend.links import SEARCH_BLOCK_ROWS, SplitLinks, as_lists, highest, shared_entries
+from sluicebox.runtime import frees_scratch, materialize
+
+DECIMALS = 6
 
 
-def most_correlated(links: DataFrame, k: int, min_common: int = 3, hub_holders: int = HUB_HOLDERS) -> DataFrame:
+@frees_scratch
+def most_correlated(
+    links: DataFrame, k: int, min_common: int = 3, block_rows: int = SEARCH_BLOCK_ROWS, **limits: int
+) -> DataFrame:
     """``(entity, rank, other, n_common, correlation)`` from distinct ``(entity, item, weight)`` links; exact.
 
     Among entities with equal links, only the k + 1 smallest are compared. The rest can be nobody's partner, and
-    have the same partners as the last of those.
+    have the same partners as the last of those. ``limits`` go to :class:`SplitLinks` and change no result.
     """
     digests = materialize(links.groupBy("entity").agg(set_digest("item", "weight").alias("digest")))
     compared = materialize(top_k_per_group(digests, ["digest"], ["entity"], k + 1, "copy_no"))
     last_compared = compared.where(F.col("copy_no") == k + 1).selectExpr("digest", "entity AS src")
     deputies = digests.join(last_compared, "digest", "left").select("entity", F.least("entity", "src").alias("src"))
 
-    scored = _correlations(links.join(compared, "entity", "left_semi"), min_common, hub_holders)
-    best = top_k_per_group(both_ways(scored), ["src"], [F.desc("correlation"), "dst"], k)
+    split = SplitLinks(links.join(compared, "entity", "left_semi"), **limits)
+    scored = both_ways(_joined_pairs(split, min_common)).unionByName(_hub_pairs(split, k, min_common, block_rows))
+    once = scored.groupBy("src", "dst", "n_common").agg(F.round(F.max("correlation"), DECIMALS).alias("correlation"))
+    best = top_k_per_group(once, ["src"], [F.desc("correlation"), "dst"], k)
     return join_aggregate(deputies, best, "src").selectExpr("entity", "rank", "dst AS other", "n_common", "correlation")
 
 
-def _correlations(links: DataFrame, min_common: int, hub_holders: int) -> DataFrame:
-    """Popular items contribute their weights to pairs, but hardly ever create one.
-
-    A pair that shares only hubs must share one beyond either entity's ``min_common - 1`` largest, and few
-    entities hold that many.
-    """
-    counted = with_holder_counts(links)
-    hubs = counted.where(F.col("holders") > hub_holders)
-    ordinary = distribute(counted.where(F.col("holders") <= hub_holders), "item")
-    meetings = _as_src(ordinary).join(_as_dst(ordinary), "item").where("src < dst")
-
-    pairs = meetings.select("src", "dst").union(_hub_only_candidates(hubs, min_common))
-    hub_meetings = pairs.join(_as_src(hubs), "src").join(_as_dst(hubs), ["dst", "item"]).distinct()
-    return (
-        meetings.unionByName(hub_meetings)
-        .groupBy("src", "dst")
-        .agg(F.count("*").alias("n_common"), F.round(correlation(F.col("x"), F.col("y")), 6).alias("correlation"))
-        .where((F.col("n_common") >= min_common) & F.isnotnull("correlation"))
-    )
+def _joined_pairs(split: SplitLinks, min_common: int) -> DataFrame:
+    """The correlation of each pair that meets in the join. Hubs add their weights to it, but create no pair."""
+    meetings = split.meetings().selectExpr("src", "dst", "src_weight AS x", "dst_weight AS y")
+    pairs = meetings.select("src", "dst").distinct()
+    lists = split.hub_lists.selectExpr("entity", "map_from_arrays(items, weights)")
+    listed = pairs.join(lists.toDF("src", "xs"), "src").join(lists.toDF("dst", "ys"), "dst")
+    shared = listed.selectExpr("*", "explode(array_intersect(map_keys(xs), map_keys(ys))) AS hub")
+    together = meetings.union(shared.selectExpr("src", "dst", "xs[hub]", "ys[hub]")).groupBy("src", "dst")
+    scored = together.agg(F.count("*").alias("n_common"), correlation(F.col("x"), F.col("y")).alias("correlation"))
+    return scored.where((F.col("n_common") >= min_common) & F.isnotnull("correlation"))
 
 
-def _hub_only_candidates(hubs: DataFrame, min_common: int) -> DataFrame:
-    largest = top_k_per_group(hubs, ["entity"], [F.desc("holders"), "item"], min_common - 1)
-    rest = with_holder_counts(hubs.select("entity", "item").join(largest, ["entity", "item"], "left_anti"))
-    sides = [rest.withColumnRenamed("entity", end) for end in ("src", "dst")]
-    return blocked_join(*sides, on="item", size="holders").where("src < dst").select("src", "dst").distinct()
+def _hub_pairs(split: SplitLinks, k: int, min_common: int, block_rows: int) -> DataFrame:
+    """Each entity's k best in each block of the holders of its hubs.
 
-
-def _as_src(links: DataFrame) -> DataFrame:
-    return links.selectExpr("item", "entity AS src", "double(weight) AS x")
-
-
-def _as_dst(links: DataFrame) -> DataFrame:
-    return links.selectExpr("item", "entity AS dst", "double(weight) AS y")
+    A pair that shares only hubs must share one beyond either entity's ``min_common - 1`` most popular.
+    """
+    rich = split.hub_lists.where(F.size("items") >= min_common)
+    probed = rich.selectExpr("entity", f"slice(items, 1, size(items) - {min_common - 1}) AS probed")
+    whole = materialize(as_lists(split.table.join(rich, "entity", "left_semi")).join(probed, "entity"))
+    holders = whole.selectExpr("explode(probed) AS item", "entity", "items", "weights")
+    schema = "src long, dst long, n_common long, correlation double"
+    return map_block_pairs(holders, holders, "item", partial(_search_block, k, min_common), schema, block_rows)
+
+
+def _search_block(k: int, min_common: int, queries: pa.Table, holders: pa.Table) -> Block:
+    holders = holders.sort_by("entity")
+    xs, ys = (pc.list_flatten(side["weights"]).to_numpy().astype(float) for side in (queries, holders))
+    others, found = holders["entity"].to_numpy(), []
+    for entity, (rows, own, theirs) in zip(queries["entity"].to_pylist(), shared_entries(queries, holders)):
+        n_common = np.bincount(rows)
+        x, y = (values - (np.bincount(rows, values) / n_common)[rows] for values in (xs[own], ys[theirs]))
+        spread = np.bincount(rows, x * x) * np.bincount(rows, y * y)
+        valid = np.flatnonzero((n_common >= min_common) & (spread > 0) & (others != entity))
+        correlations = (np.bincount(rows, x * y)[valid] / np.sqrt(spread[valid])).clip(-1, 1)
+        best = highest(correlations.round(DECIMALS), k)
+        found.append((np.full(len(best), entity), others[valid[best]], n_common[valid[best]], correlations[best]))
+    return dict(zip(("src", "dst", "n_common", "correlation"), map(np.concatenate, zip(*found))))

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import or_empty
+from sluicebox.functions.seeded import random_order
 from sluicebox.operators.graph.edges import both_ways, degrees
 from sluicebox.operators.graph.paths import pair_distances
 from sluicebox.operators.joins import having_all, join_aggregate, shared_items, with_totals
 from sluicebox.operators.ordering import row_numbers
 from sluicebox.operators.recommend import listening
-from sluicebox.operators.recommend.overlap import Overlaps
+from sluicebox.operators.recommend.overlap import best_partners
 from sluicebox.operators.recommend.pearson import most_correlated
+from sluicebox.operators.recommend.plays import fit_play_model
+from sluicebox.operators.sampling import mark_leading
+from sluicebox.plans import model_job
 from sluicebox.plans.friends import friend_edges
-from sluicebox.runtime import materialize
+from sluicebox.runtime import DEFAULT_SEED, frees_scratch, materialize
+from sluicebox.sources.outputs import OutputFolder
 from sluicebox.sources.tables import read_table
 
 
@@ -81,7 +86,7 @@ def top_taste_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     plays, arcs = _plays(spark, data_dir), both_ways(friend_edges(spark, data_dir))
     # A pair among the best k overall is also among the best k of its first user.
     order = [F.desc("n"), "entity", "other"]
-    best = Overlaps(listening.user_links(plays)).best_partners(k).where("entity < other").orderBy(*order).limit(k)
+    best = best_partners(listening.user_links(plays), k).where("entity < other").orderBy(*order).limit(k)
     ranked = best.select("entity", "other", F.row_number().over(Window.orderBy(*order)), "n")
     pairs = materialize(ranked.toDF("src", "dst", "pair_rank", "n_shared"))
 
@@ -164,7 +169,7 @@ def mixed_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     links = _plays(spark, data_dir).selectExpr("user_id", "concat('a', artist_id)", "1L")
     links = links.union(arcs.selectExpr("src", "concat('u', dst)", "0L")).toDF("entity", "item", "weight")
     friendships = arcs.selectExpr("src AS entity", "dst AS other", "true AS are_friends")
-    best = Overlaps(links).best_partners(k).join(friendships, ["entity", "other"], "left").fillna(False)
+    best = best_partners(links, k).join(friendships, ["entity", "other"], "left").fillna(False)
     return best.selectExpr(
         "entity AS user_id",
         "rank AS neighbour_rank",
@@ -176,6 +181,36 @@ def mixed_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     )
 
 
+@model_job("user_id long, artist_id long, split string, plays long, predicted_plays double")
+@frees_scratch
+def predicted_plays(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    artist_id: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """How often each user would play their artists, and a given artist whom they have not heard yet.
+
+    That artist is by default the one with the most listeners. A random quarter of the pairs is kept from the model,
+    and the report ``test_error`` sets its error there beside that of predicting the mean.
+    """
+    plays, pair = _plays(spark, data_dir), ["user_id", "artist_id"]
+    pairs = mark_leading(plays, [random_order(seed, *pair), *pair], 0.25, "is_test")
+    known = materialize(pairs.selectExpr(*pair, "if(is_test, 'test', 'train') AS split", "plays"))
+    model = fit_play_model(known.where("split = 'train'"))
+    if artist_id is None:
+        artist_id = plays.groupBy("artist_id").count().orderBy(F.desc("count"), "artist_id").first().artist_id
+    users = plays.groupBy("user_id").agg(F.bool_or(F.col("artist_id") == artist_id).alias("has_heard"))
+    unheard = users.where("NOT has_heard").select("user_id", F.lit(artist_id), F.lit("unheard"), F.lit(None))
+    predicted = materialize(model.predict(known.union(unheard)))
+
+    estimates = {"model_rmse": F.log1p("predicted_plays"), "mean_rmse": F.lit(model.mean)}
+    errors = [F.sqrt(F.avg((own - F.log1p("plays")) ** 2)).alias(name) for name, own in estimates.items()]
+    OutputFolder(spark, output_dir).report(test_error=predicted.where("split = 'test'").agg(*errors))
+    return predicted
+
+
 def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(listening.total_plays(read_table(spark, data_dir, "listens")))
 
@@ -185,4 +220,4 @@ def _with_names(frame: DataFrame, data_dir: str) -> DataFrame:
 
 
 def _suggestions(plays: DataFrame, edges: DataFrame, k: int) -> DataFrame:
-    return Overlaps(listening.user_links(plays)).best_partners(k, both_ways(edges).toDF("entity", "other"))
+    return best_partners(listening.user_links(plays), k, both_ways(edges).toDF("entity", "other"))

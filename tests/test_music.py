@@ -1,11 +1,14 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from sluicebox.operators.graph.edges import both_ways
-from sluicebox.operators.recommend import listening
-from sluicebox.operators.recommend.overlap import Overlaps
+from sluicebox.operators.joins import map_block_pairs
+from sluicebox.operators.recommend import listening, overlap
+from sluicebox.operators.recommend.overlap import best_partners
 from sluicebox.operators.recommend.pearson import most_correlated
 from sluicebox.plans import friends, music, music_graph, music_sql
+from sluicebox.runtime import materialize
 from sluicebox.sources.outputs import OutputFolder
 from sluicebox.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
@@ -25,6 +28,8 @@ JOBS = [
     (music.mixed_neighbours, music_sql.MIXED_NEIGHBOURS),
 ]
 
+SMALL_BLOCKS = {"max_list_items": 60, "block_rows": 50}
+
 
 @pytest.fixture
 def hub_dir(make_tables):
@@ -49,28 +54,81 @@ def test_job_matches_sql(spark, dirty_dir, job, sql):
 def test_hubs_change_no_suggestion(spark, hub_dir):
     plays = listening.total_plays(read_table(spark, hub_dir, "listens"))
     known = both_ways(friends.friend_edges(spark, hub_dir)).toDF("entity", "other")
-    best = Overlaps(listening.user_links(plays), hub_holders=10).best_partners(5, known)
+    best = best_partners(listening.user_links(plays), 5, known, hub_holders=10, **SMALL_BLOCKS)
     assert_same_rows(
         best.select("entity", "rank", "other", "n").collect(), run_sql(music_sql.FRIEND_SUGGESTIONS, hub_dir)[1]
     )
 
 
 def test_hubs_change_no_related_artist(spark, hub_dir):
-    related = listening.related_artists(listening.total_plays(read_table(spark, hub_dir, "listens")), hub_holders=6)
+    plays = listening.total_plays(read_table(spark, hub_dir, "listens"))
+    related = listening.related_artists(plays, hub_holders=6, **SMALL_BLOCKS)
     assert_matches_sql(related, music_sql.RELATED_ARTISTS, hub_dir)
 
 
 def test_hubs_change_no_correlation(spark, hub_dir):
     links = listening.user_links(listening.total_plays(read_table(spark, hub_dir, "listens")))
-    assert_same_rows(most_correlated(links, 5, hub_holders=10).collect(), run_sql(music_sql.SIMILAR_USERS, hub_dir)[1])
+    similar = most_correlated(links, 5, hub_holders=10, **SMALL_BLOCKS)
+    assert_same_rows(similar.collect(), run_sql(music_sql.SIMILAR_USERS, hub_dir)[1])
 
 
 def test_an_artist_whom_everyone_hears_costs_no_pairs(spark):
     links = spark.range(200_000).selectExpr("id AS entity", "0L AS item", "1L AS weight")
-    best = Overlaps(links).best_partners(2).groupBy("other").count()
+    best = best_partners(links, 2).groupBy("other").count()
     assert dict(best.collect()) == {0: 199_999, 1: 199_999, 2: 2}
 
 
+def test_twice_the_users_of_popular_artists_cost_about_twice_the_rows(spark, monkeypatch):
+    def counted(*arguments):
+        found = materialize(map_block_pairs(*arguments))
+        n_rows.append(found.count())
+        return found
+
+    monkeypatch.setattr(overlap, "map_block_pairs", counted)
+    n_rows, generator, odds = [], np.random.default_rng(1), 1 / np.arange(1, 201)
+    heard = np.array([generator.choice(200, 20, replace=False, p=odds / odds.sum()) for _ in range(2000)])
+    for n_users in (1000, 2000):
+        users = np.arange(n_users).repeat(20)
+        links = pd.DataFrame({"entity": users, "item": heard[:n_users].ravel(), "weight": 1})
+        best = best_partners(spark.createDataFrame(links), 5, hub_holders=8).orderBy("entity", "rank").toPandas()
+    assert n_rows[1] < 2.2 * n_rows[0] < 2000**2 / 10
+
+    matrix = np.eye(200)[heard].sum(axis=1)
+    shared = matrix @ matrix.T - 99 * np.eye(2000)
+    assert (best.other.to_numpy().reshape(-1, 5) == np.argsort(-shared, kind="stable")[:, :5]).all()
+
+
+def test_recommendations_worked_by_hand(spark, make_tables):
+    heard = {1: [10, 11, 12], 2: [10, 11, 13], 3: [10, 13, 14], 4: [15]}
+    listens = [(user, artist, user + artist) for user, artists in heard.items() for artist in artists]
+    data_dir = make_tables(listens=listens, friendships=[(2, 1)], artists=[(13, "Thirteen")])
+    assert sorted(music.friend_suggestions(spark, data_dir).collect()) == [
+        (1, 1, 3, 1),
+        (2, 1, 3, 2),
+        (3, 1, 2, 2),
+        (3, 2, 1, 1),
+    ]
+    offers = music.artist_recommendations(spark, data_dir).where("user_id = 1")
+    assert sorted(offers.collect()) == [(1, 13, "Thirteen", [2, 3], 2, 31, 1, 1), (1, 14, None, [3], 1, 17, 2, 2)]
+
+
+def test_predicted_plays_beat_the_mean_and_ignore_the_test_plays(spark, small_dir, make_tables, tmp_path):
+    rows = music.predicted_plays(spark, small_dir, str(tmp_path)).orderBy("user_id", "artist_id").toPandas()
+    train, test, unheard = (rows[rows.split == name] for name in ("train", "test", "unheard"))
+    known, mean = rows.dropna(), np.log1p(train.plays).mean()
+    errors = [np.sqrt(((own - np.log1p(test.plays)) ** 2).mean()) for own in (np.log1p(test.predicted_plays), mean)]
+    assert len(test) == len(known) // 4 and errors[0] <= 0.85 * errors[1] and rows.predicted_plays.min() >= 0
+    reported = OutputFolder(spark, str(tmp_path)).read_report("test_error").first()
+    assert [reported.model_rmse, reported.mean_rmse] == pytest.approx(errors)
+
+    (target,) = set(unheard.artist_id)
+    assert target == known.artist_id.mode()[0]
+    assert rows.user_id[rows.artist_id == target].tolist() == sorted(set(rows.user_id))
+    changed = [(row.user_id, row.artist_id, 0 if row.split == "test" else int(row.plays)) for row in known.itertuples()]
+    again = music.predicted_plays(spark, make_tables(listens=changed[::-1])).orderBy("user_id", "artist_id").toPandas()
+    assert again.split.equals(rows.split) and np.allclose(again.predicted_plays, rows.predicted_plays)
+
+
 def test_batches_and_reloads_give_one_graph(spark, tmp_path):
     batches = [
         {
