@@ -60,7 +60,7 @@ def diameter_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlap_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse matrix of two-step friend paths: per user, the others with common friends and their number."""
-    pairs = both_ways(nearby_pairs(arcs_with_degree(friend_edges(spark, data_dir))))
+    pairs = both_ways(nearby_pairs(arcs_with_degree(friend_edges(spark, data_dir))).where("src < dst"))
     entry = F.when(F.col("n_common") > 0, F.struct("dst", "n_common"))
     lists = pairs.groupBy("src").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return lists.selectExpr("src AS user_id", "entries.dst AS other_ids", "entries.n_common AS n_paths")
