@@ -1,5 +1,6 @@
 """Nearest-neighbour and radius joins under Euclidean distance."""
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.blocks import Block, take
-from sluicebox.operators.dense import rank_within_runs, squared_distances
+from sluicebox.operators.dense import hashed_uniform, rank_within_runs, squared_distances, squared_norms
 from sluicebox.operators.joins import join_aggregate
 from sluicebox.operators.neighbours.tiling import (
     SAMPLE_ROWS_PER_CELL,
@@ -23,20 +24,26 @@ from sluicebox.runtime import DEFAULT_SEED, materialize
 TIE_DECIMALS = 9
 APPROXIMATE_CELL_ROWS = 256
 FEW_CELLS = 32
+SKETCH_WIDTH = 48
+SKETCH_SAMPLE_ROWS = 1000
 
+# Recall is measured on so many points that this many of them may fail, which gives the misses to about a tenth.
+CALIBRATION_MISSES = 200
+
+Reach = Callable[[Block], np.ndarray | float]
 LinkCost = Callable[[np.ndarray, Block, Block], np.ndarray]
 
 
-def nearest_neighbours(points: DataFrame, k: int, probes: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, recall: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``neighbours``: the k nearest other points as ``(neighbour_id, distance)``, nearest first.
 
-    Distances tie at nine decimals, and then the smaller id comes first. The search is exact unless
-    ``probes`` limits the cells that a point looks into. Equal points search once, and only the k + 1
-    smallest ids among them can be anyone's neighbour, so any number of copies costs the same.
+    Distances tie at nine decimals, and then the smaller id comes first. With a ``recall`` below 1, a point looks only
+    into as many cells as it takes to find that share of the true neighbours. Equal points search once, and only the
+    k + 1 smallest ids among them can be anyone's neighbour, so any number of copies costs the same.
     """
     candidates = materialize(top_k_per_group(points.select("id", "vector"), ["vector"], ["id"], k + 1, "copy_no"))
     sites = candidates.where("copy_no = 1").select("id", "vector")
-    tiling = Tiling(candidates, choose_pivots(sites, APPROXIMATE_CELL_ROWS if probes else None, seed))
+    tiling = Tiling(candidates, choose_pivots(sites, APPROXIMATE_CELL_ROWS if recall < 1 else None, seed))
     n_cells = len(tiling.pivots)
     beacons = sample_vectors(sites, SAMPLE_ROWS_PER_CELL * n_cells, seed) if n_cells > FEW_CELLS else None
 
@@ -46,14 +53,18 @@ def nearest_neighbours(points: DataFrame, k: int, probes: int | None = None, see
         squares = _kth_smallest(squared_distances(tile["vector"], known["vector"]), k + 1)
         return np.where(tile["copy_no"] == 1, np.sqrt(squares + screening_slack(tile, known)), -1)
 
-    found = tiling.search(
-        reach,
-        lambda queries, tile: _closest(queries, tile, k + 1),
-        "id long, neighbour_id long, distance double, level double",
-        probes=probes,
-    )
+    def search(reach: Reach, n_probes: float) -> DataFrame:
+        """A point whose own tile is too small to fill its list goes on to all cells in reach."""
+        found = tiling.search(
+            reach,
+            lambda queries, tile: _closest(queries, tile, k + 1),
+            "id long, neighbour_id long, distance double, level double, turn int",
+            probes=lambda tile: n_probes if len(tile["id"]) > k else math.inf,
+        )
+        return top_k_per_group(found, ["id"], ["level", "neighbour_id"], k + 1)
+
     entry = F.struct("level", "neighbour_id", "distance")
-    best = top_k_per_group(found, ["id"], ["level", "neighbour_id"], k + 1)
+    best = search(reach, _probes_for(recall, search, reach, sites, seed))
     lists = best.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("nearest")).join(sites, "id")
     others = F.slice(F.filter("nearest", lambda near: near["neighbour_id"] != F.col("id")), 1, k)
     neighbours = F.transform(others, lambda near: near.dropFields("level"))
@@ -66,25 +77,33 @@ def neighbour_rows(lists: DataFrame, *carried: str) -> DataFrame:
     return entries.selectExpr("id", "place + 1 AS neighbour_rank", "near.*", *carried)
 
 
-def pairs_within(points: DataFrame, radius: float, probes: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def pairs_within(points: DataFrame, radius: float, recall: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(id, neighbour_id, distance)`` for each pair of distinct points within a radius, smaller id first.
 
-    The search is exact unless ``probes`` limits the cells that a point looks into.
+    A pair is measured at most once, and only if it is close enough along the leading axes of the points. With a
+    ``recall`` below 1, a point looks only into as many cells as it takes to find that share of the pairs.
     """
+    points, is_exact = points.select("id", "vector"), recall >= 1
+    tiling = Tiling(points, choose_pivots(points, None if is_exact else APPROXIMATE_CELL_ROWS, seed))
+    sample = sample_vectors(points, SKETCH_SAMPLE_ROWS, seed)
+    axes = np.linalg.svd(sample, full_matrices=False).Vh[:SKETCH_WIDTH].T
 
     def match(queries: Block, tile: Block) -> Block:
-        rows, columns = np.nonzero(within_radius(queries, tile, radius))
-        one, other = queries["id"][rows], tile["id"][columns]
-        # An exact search meets every pair from both sides, an approximate one perhaps from only one.
-        kept = one != other if probes else one < other
-        distance = np.sqrt(paired_squares(queries, tile, rows[kept], columns[kept]))
-        ends = np.sort([one[kept], other[kept]], axis=0)
-        return {"id": ends[0], "neighbour_id": ends[1], "distance": distance}
+        one, other = queries["id"][:, None], tile["id"]
+        is_new = (one < other) | ~queries["is_home"][:, None] if is_exact else one != other
+        at_least = squared_distances(_sketch(queries["vector"], axes), _sketch(tile["vector"], axes))
+        rows, columns = np.nonzero(is_new & (at_least <= radius**2 + screening_slack(queries, tile)[:, None]))
+        distance = np.sqrt(paired_squares(queries, tile, rows, columns))
+        low, high = np.sort([queries["id"][rows], other[columns]], axis=0)
+        found = {"id": low, "neighbour_id": high, "distance": distance, "turn": queries["turn"][rows]}
+        return take(found, distance <= radius)
+
+    def search(reach: Reach, n_probes: float) -> DataFrame:
+        schema = "id long, neighbour_id long, distance double, turn int"
+        return tiling.search(reach, match, schema, probes=lambda _: n_probes, once=is_exact)
 
-    points = points.select("id", "vector")
-    tiling = Tiling(points, choose_pivots(points, APPROXIMATE_CELL_ROWS if probes else None, seed))
-    found = tiling.search(lambda _: radius, match, "id long, neighbour_id long, distance double", probes=probes)
-    return found.distinct() if probes else found
+    found = search(lambda _: radius, _probes_for(recall, search, lambda _: radius, points, seed)).drop("turn")
+    return found if is_exact else found.distinct()
 
 
 def closest_within(targets: Tiling, queries: DataFrame, radius: float, id_type: str = "long") -> DataFrame:
@@ -136,6 +155,30 @@ def cheapest_links(queries: Block, tile: Block, cost: LinkCost) -> tuple[np.ndar
     return rows[best], columns[best], lengths[best]
 
 
+def _probes_for(
+    recall: float, search: Callable[[Reach, float], DataFrame], reach: Reach, points: DataFrame, seed: int
+) -> float:
+    """The fewest probes that reach a recall, by two standard errors, in an exact search for some of the points.
+
+    Where these find too little to tell, the search stays exact.
+    """
+    if recall >= 1:
+        return math.inf
+    share = CALIBRATION_MISSES / (1 - recall) / max(points.count(), 1)
+    hits = search(lambda tile: np.where(hashed_uniform(tile["id"], seed) < share, reach(tile), -1), math.inf)
+    by_turn = hits.where("id != neighbour_id").groupBy("turn").count().collect()
+    turns, counts = np.array(sorted(by_turn), int).reshape(-1, 2).T
+    missed = counts.sum() - counts.cumsum()
+    sufficient = turns[missed + 2 * np.sqrt(missed + 1) + 2 <= (1 - recall) * counts.sum()]
+    return int(sufficient[0]) + 1 if len(sufficient) else math.inf
+
+
+def _sketch(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Coordinates on orthonormal axes and the length of the rest. No two points lie farther apart in these."""
+    coordinates = vectors @ axes
+    return np.column_stack([coordinates, np.sqrt(squared_norms(vectors - coordinates @ axes.T))])
+
+
 def _kth_smallest(matrix: np.ndarray, k: int) -> np.ndarray:
     return np.partition(matrix, k - 1, axis=1)[:, k - 1] if matrix.shape[1] >= k else np.full(len(matrix), np.inf)
 
@@ -151,5 +194,6 @@ def _closest(queries: Block, tile: Block, k: int) -> Block:
     distance = np.sqrt(paired_squares(queries, tile, rows, columns))
     level = distance.round(TIE_DECIMALS)
     order = np.lexsort((columns, level, rows))
-    found = {"id": queries["id"][rows], "neighbour_id": tile["id"][columns], "distance": distance, "level": level}
+    found = {"neighbour_id": tile["id"][columns], "distance": distance, "level": level}
+    found |= {name: queries[name][rows] for name in ("id", "turn")}
     return take(found, order[rank_within_runs(rows[order]) < k])

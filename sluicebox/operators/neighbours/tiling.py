@@ -69,25 +69,38 @@ class Tiling:
         match: Callable[[Block, Block], Block],
         schema: str,
         queries: DataFrame | None = None,
-        probes: int | None = None,
+        probes: Callable[[Block], float] = lambda _: math.inf,
+        once: bool = False,
     ) -> DataFrame:
         """Call ``match(queries, tile)`` for every tile that may hold a point within a query's radius.
 
         ``reach`` gives the radius for a block of queries, negative for those that need no search, and
         ``match`` finds it in the column ``radius``. Without ``queries`` the points search for themselves, and
         ``reach`` sees whole tiles, from which it can work out a tight radius. A tile is sorted by id.
-        ``probes`` makes the search approximate: a query then visits only that many nearest cells at each level.
+
+        ``match`` also finds ``turn``: how many cells lie nearer to the query than this one, at the level with the most.
+        ``probes`` gives the turn before which a block of queries stops, and so makes the search approximate.
+
+        With ``once``, for points that search for themselves with one radius, two cells meet from one side only, and
+        ``is_home`` marks the queries from the tile's own cell.
         """
-        pivots = self.pivots
+        pivots, is_divided = self.pivots, self._inner_pivots is not None
+
+        def blocks(rows: Block) -> Iterator[Block]:
+            if "tile" not in rows:
+                return _chunks(rows, len(rows["vector"]))
+            tiles = zip(rows["cell"], map(pickle.loads, rows["tile"]))
+            return ({**tile, "home": np.full(len(tile["id"]), cell)} for cell, tile in tiles)
 
         def route(rows: Block) -> Iterator[Block]:
-            for block in map(pickle.loads, rows["tile"]) if "tile" in rows else _chunks(rows, len(rows["vector"])):
-                block["radius"] = np.zeros(len(block["vector"])) + reach(block)
-                yield from _dispatch(block, pivots, probes)
+            for block in blocks(rows):
+                each = np.zeros(len(block["vector"]))
+                block.update(radius=each + reach(block), probes=each + probes(block), turn=each.astype(np.int16))
+                yield from _dispatch(block, pivots, once and not is_divided)
 
         def route_within_cells(packs: Block) -> Iterator[Block]:
             for cell, block, inner in zip(packs["cell"], packs["queries"], packs["pivots"]):
-                yield from _dispatch(pickle.loads(block), pickle.loads(inner), probes, cell * MAX_CELLS)
+                yield from _dispatch(pickle.loads(block), pickle.loads(inner), once, cell * MAX_CELLS)
 
         def compare(meetings: Block) -> Iterator[Block]:
             return map(match, map(pickle.loads, meetings["queries"]), map(pickle.loads, meetings["tile"]))
@@ -155,20 +168,26 @@ def _divide(rows: Block) -> Iterator[Block]:
         yield {**tile, "cell": cell * MAX_CELLS + _nearest_pivot(tile["vector"], inner)}
 
 
-def _dispatch(queries: Block, pivots: np.ndarray, probes: int | None, first_cell: int = 0) -> Iterator[Block]:
-    visits = _visits(queries, pivots, probes)
-    for cell in np.flatnonzero(visits.any(axis=0)):
-        yield {"cell": [first_cell + cell], "queries": [pickle.dumps(take(queries, visits[:, cell]))]}
+def _dispatch(queries: Block, pivots: np.ndarray, once: bool, first_cell: int = 0) -> Iterator[Block]:
+    to_pivots, cells = squared_distances(queries["vector"], pivots), first_cell + np.arange(len(pivots))
+    turns = np.empty(to_pivots.shape, np.int16)
+    np.put_along_axis(turns, to_pivots.argsort(axis=1), np.arange(len(pivots)), axis=1)
+    visits = _reaches(queries, pivots, to_pivots) & (turns < queries["probes"][:, None])
+    if once:
+        # Who visits whom goes by parity, so that every cell gets about half of its visitors.
+        homes = queries["home"][:, None]
+        visits &= (homes == cells) | ((homes < cells) == ((homes + cells) % 2 == 1))
+    for column in np.flatnonzero(visits.any(axis=0)):
+        visitors = take({**queries, "turn": np.maximum(queries["turn"], turns[:, column])}, visits[:, column])
+        if once:
+            visitors["is_home"] = visitors["home"] == cells[column]
+        yield {"cell": [cells[column]], "queries": [pickle.dumps(visitors)]}
 
 
-def _visits(queries: Block, pivots: np.ndarray, probes: int | None) -> np.ndarray:
+def _reaches(queries: Block, pivots: np.ndarray, to_pivots: np.ndarray) -> np.ndarray:
     """Whether each query's ball crosses the plane between its own pivot and each other one."""
-    to_pivots = squared_distances(queries["vector"], pivots)
     homes, home_of = np.unique(to_pivots.argmin(axis=1), return_inverse=True)
     slack = screening_slack(queries, {"vector": pivots})[:, None]
     gaps = np.sqrt(squared_distances(pivots[homes], pivots)[home_of] + slack)
     radius = queries["radius"][:, None]
-    visits = (to_pivots - to_pivots.min(axis=1, keepdims=True) <= 2 * gaps * radius + slack) & (radius >= 0)
-    if probes and probes < len(pivots):
-        visits &= to_pivots <= np.partition(to_pivots, probes - 1, axis=1)[:, [probes - 1]]
-    return visits
+    return (to_pivots - to_pivots.min(axis=1, keepdims=True) <= 2 * gaps * radius + slack) & (radius >= 0)

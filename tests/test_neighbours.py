@@ -49,10 +49,11 @@ def test_approximate_neighbours_are_nearly_all_true(spark):
     vectors = generator.normal(size=(3000, 5)) @ generator.normal(size=(5, 16))
     distances = distance_matrix(vectors)
     fifth = np.sort(distances, axis=1)[:, 5]
-    rows = neighbour_rows(nearest_neighbours(points_frame(spark, vectors), 5, probes=3)).collect()
+    rows = neighbour_rows(nearest_neighbours(points_frame(spark, vectors), 5, recall=0.96)).collect()
     assert len(rows) == 5 * len(vectors)
     assert all(row.distance == pytest.approx(distances[row.id, row.neighbour_id]) for row in rows)
     assert np.mean([row.distance <= fifth[row.id] + 1e-9 for row in rows]) > 0.95
+    assert any(row.distance > fifth[row.id] + 1e-9 for row in rows)
 
 
 def test_pairs_within_include_those_on_the_boundary(spark):
@@ -62,6 +63,25 @@ def test_pairs_within_include_those_on_the_boundary(spark):
     assert_same_rows(pairs_within(points_frame(spark, vectors), 3.0).collect(), expected)
 
 
+def test_the_bound_on_leading_axes_loses_no_pair_of_wide_vectors(spark):
+    vectors = np.random.default_rng(7).normal(size=(300, 90)) / np.arange(1, 91) ** 0.5
+    distances = distance_matrix(vectors)
+    expected = [(i, j, distances[i, j]) for i, j in zip(*np.nonzero(distances <= 2.3)) if i < j]
+    assert len(expected) > 100
+    assert_same_rows(pairs_within(points_frame(spark, vectors), 2.3).collect(), expected)
+
+
+@pytest.mark.parametrize("max_cells", [tiling.MAX_CELLS, 4])
+def test_cells_can_meet_from_one_side_only(spark, monkeypatch, max_cells):
+    def meetings(queries, tile):
+        return {"n": [(2 - queries["is_home"]).sum() * len(tile["id"])]}
+
+    monkeypatch.setattr(tiling, "MAX_CELLS", max_cells)
+    monkeypatch.setattr(tiling, "INNER_CELL_ROWS", 40)
+    index = Tiling(points_frame(spark, np.random.default_rng(8).normal(size=(500, 3))))
+    assert index.search(lambda _: np.inf, meetings, "n long", once=True).groupBy().sum("n").first()[0] == 500**2
+
+
 def test_closest_target_within_a_radius(spark):
     generator = np.random.default_rng(4)
     targets, queries = generator.integers(0, 30, (300, 2)).astype(float), generator.integers(-5, 35, (200, 2))
