@@ -4,12 +4,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.blocks import Block, take
+from sluicebox.operators.blocks import Block
 from sluicebox.operators.graph.components import block_components, connected_components
 from sluicebox.operators.joins import join_aggregate
 from sluicebox.operators.neighbours.search import within_radius
 from sluicebox.operators.neighbours.tiling import Tiling, distinct_points
-from sluicebox.runtime import materialize
+from sluicebox.runtime import advance, materialize
 
 
 def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
@@ -21,9 +21,12 @@ def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     sites = materialize(distinct_points(points))
     tiling = Tiling(sites)
     cores = _core_ids(tiling, radius, min_points).withColumn("is_core", F.lit(True))
-    sites = materialize(sites.join(cores, "id", "left").fillna(False))
+    sites = advance(sites, sites.join(cores, "id", "left").fillna(False))
+    tiling.close()
 
-    links = materialize(_links(Tiling(sites, tiling.pivots), radius))
+    tiling = Tiling(sites.where("is_core"), tiling.pivots)
+    links = materialize(_links(tiling, sites.where("NOT is_core"), radius))
+    tiling.close()
     clusters = connected_components(links.where("is_core")).toDF("dst", "cluster_id")
     joined = links.join(clusters, "dst").groupBy(F.col("src").alias("id")).agg(F.min("cluster_id").alias("cluster_id"))
     role = F.when(F.col("is_core"), "core").when(F.isnotnull("cluster_id"), "border").otherwise("noise")
@@ -43,19 +46,20 @@ def _core_ids(tiling: Tiling, radius: float, min_points: int) -> DataFrame:
     return counts.where(F.col("sum(n_near)") >= min_points).select("id")
 
 
-def _links(tiling: Tiling, radius: float) -> DataFrame:
-    """Links from each point to near cores: few for a point that is not core, and a forest among cores."""
+def _links(cores: Tiling, others: DataFrame, radius: float) -> DataFrame:
+    """A forest among the cores, for which two cells meet once, and the few links of each other point to near cores."""
 
-    def link(queries: Block, tile: Block) -> Block:
-        near = within_radius(queries, tile, radius) & tile["is_core"]
-        is_core = queries["is_core"]
-        members, roots = _forest(queries["id"][is_core], tile["id"], near[is_core])
-        rows, columns = np.nonzero(near[~is_core])
-        src = np.concatenate([members, take(queries, ~is_core)["id"][rows]])
-        dst = np.concatenate([roots, tile["id"][columns]])
-        return {"src": src, "dst": dst, "is_core": np.arange(len(src)) < len(members)}
+    def among_cores(queries: Block, tile: Block) -> Block:
+        members, roots = _forest(queries["id"], tile["id"], within_radius(queries, tile, radius))
+        return {"src": members, "dst": roots, "is_core": np.full(len(members), True)}
 
-    return tiling.search(lambda _: radius, link, "src long, dst long, is_core boolean").distinct()
+    def to_cores(queries: Block, tile: Block) -> Block:
+        rows, columns = np.nonzero(within_radius(queries, tile, radius))
+        return {"src": queries["id"][rows], "dst": tile["id"][columns], "is_core": queries["is_core"][rows]}
+
+    schema = "src long, dst long, is_core boolean"
+    forest = cores.search(lambda _: radius, among_cores, schema, once=True).distinct()
+    return forest.union(cores.search(lambda _: radius, to_cores, schema, others))
 
 
 def _forest(left: np.ndarray, right: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,12 +5,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.blocks import Block, map_groups, take
-from sluicebox.operators.clustering.dendrogram import children, merged_size
-from sluicebox.operators.clustering.single_linkage import single_linkage
+from sluicebox.operators.clustering.dendrogram import children, merge_tree, merged_size
+from sluicebox.operators.clustering.single_linkage import spanning_tree
 from sluicebox.operators.graph.components import connected_components
 from sluicebox.operators.joins import with_totals
 from sluicebox.operators.neighbours.search import nearest_neighbours
-from sluicebox.runtime import advance, materialize
+from sluicebox.runtime import advance, frees_scratch, materialize
 
 MIN_LINK_LENGTH = 1e-9
 BAND_STEPS = 1_000_000
@@ -19,6 +19,7 @@ BAND_STEPS = 1_000_000
 _ABOVE_ROOT = 0
 
 
+@frees_scratch
 def density_clusters(
     points: DataFrame, min_points: int = 10, min_size: int = 10, band_steps: int = BAND_STEPS
 ) -> DataFrame:
@@ -31,7 +32,7 @@ def density_clusters(
         raise ValueError("min_points and min_size must be at least 2")
     core = F.get("neighbours.distance", min_points - 2).alias("core_distance")
     measured = materialize(nearest_neighbours(points, min_points - 1).select("id", "vector", core))
-    merges = single_linkage(measured.dropna(), floor="core_distance")
+    merges = merge_tree(spanning_tree(measured.dropna(), floor="core_distance"))
 
     nodes = _cluster_nodes(merges, min_size)
     losers = _choose(_cluster_tree(nodes), band_steps).where(

@@ -4,6 +4,7 @@ Choosing k by the best of 20 starts for 18 values means 360 fits. One MLlib fit
 data several thousand times; here the number of scans is that of the slowest single fit.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import squared_distance
-from sluicebox.operators.blocks import Block, TrainingRows, numpy_column
-from sluicebox.operators.dense import exact_distances, squared_distances, with_intercept
+from sluicebox.operators.blocks import Block, TrainingRows, numpy_column, take
+from sluicebox.operators.dense import exact_distances, hashed_uniform, squared_distances, with_intercept
 from sluicebox.operators.joins import with_totals
-from sluicebox.operators.neighbours.tiling import distinct_points
-from sluicebox.operators.sampling import sample_vectors
 from sluicebox.runtime import DEFAULT_SEED
 
-SEEDING_ROWS = 1024
+SEEDING_DRAWS = 4
+SEEDING_TRIALS = 3
+CANDIDATES_PER_DRAW = 200
 
 
 @dataclass
@@ -58,30 +59,20 @@ def fit_kmeans(rows: TrainingRows, ks: Sequence[int], n_starts: int = 20, seed:
 
 
 def run_starts(
-    rows: TrainingRows, ks: Sequence[int], n_starts: int, seed: int, max_passes: int = 100, tolerance: float = 1e-4
+    rows: TrainingRows, ks: Sequence[int], n_starts: int, seed: int, tolerance: float = 1e-4
 ) -> list[list[KMeans]]:
-    """Lloyd iterations from k-means++ seeds. A start rests once it has settled or cannot catch up."""
-    sample = sample_vectors(rows.frame, SEEDING_ROWS, seed, rows.count)
-    sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
-    if len(sample) < min(rows.count, SEEDING_ROWS) / 2:
-        sample = sample_vectors(distinct_points(rows.frame), SEEDING_ROWS, seed)
+    """Lloyd iterations from k-means++ seeds, each start until a pass lowers its cost by less than a share."""
+    candidates, weights = _candidates(rows, max(ks), seed)
     families = []
     for k in ks:
         generator = np.random.default_rng([seed, k])
-        families.append([KMeans(seeds, seeds) for seeds in (_seeds(sample, k, generator) for _ in range(n_starts))])
+        seeds = [_seeds(candidates, weights, k, generator) for _ in range(n_starts)]
+        families.append([KMeans(own, own) for own in seeds])
 
     moving = [start for family in families for start in family]
-    for passes_left in reversed(range(max_passes)):
-        _step(rows, moving, sample)
-        moving = [
-            start
-            for family in families
-            for start in family
-            if start.gain > tolerance * start.cost
-            and start.cost - passes_left * start.gain <= min(rival.cost for rival in family)
-        ]
-        if not moving:
-            break
+    while moving:
+        _step(rows, moving, candidates)
+        moving = [start for start in moving if start.gain > tolerance * start.cost]
     return families
 
 
@@ -94,24 +85,70 @@ def with_chord_distance(curve: DataFrame, x: str, y: str) -> DataFrame:
     return ends.select(*curve.columns, distance.alias("chord_distance"))
 
 
-def _seeds(sample: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii 2007) on distinct points."""
-    if len(sample) <= k:
-        return sample
-    chosen = [generator.integers(len(sample))]
-    nearest = squared_distances(sample[chosen], sample)[0]
+def _lowest_keys(*draws: Block) -> Block:
+    together = {name: np.concatenate([draw[name] for draw in draws]) for name in ("key", "vector")}
+    return take(together, np.argsort(together["key"])[:CANDIDATES_PER_DRAW])
+
+
+def _candidates(rows: TrainingRows, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct points to seed from, and how many points each is nearest to (k-means||; Bahmani et al. 2012).
+
+    Each draw from all rows favours points by their squared distance from those drawn before, so even a tiny remote
+    group is represented.
+    """
+
+    def draw(number: int, known: np.ndarray | None = None) -> np.ndarray:
+        def race(block: Block) -> Block:
+            odds = 1.0 if known is None else squared_distances(block["vector"], known).min(axis=1) + 1e-300
+            return _lowest_keys({**block, "key": -np.log1p(-hashed_uniform(block["id"], (seed << 16) + number)) / odds})
+
+        return rows.sum(race, add=_lowest_keys)["vector"]
+
+    def nearest_counts(block: Block) -> np.ndarray:
+        return np.bincount(squared_distances(block["vector"], points).argmin(axis=1), minlength=len(points))
+
+    points, n_before = np.unique(draw(0), axis=0), 0
+    for number in itertools.count(1):
+        if len(points) == n_before or (number >= SEEDING_DRAWS and len(points) >= k):
+            return points, rows.sum(nearest_counts).astype(float)
+        points, n_before = np.unique(np.vstack([points, draw(number, points)]), axis=0), len(points)
+
+
+def _seeds(candidates: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
+    """The centres of the best of a few clusterings of the weighted candidates, which saves passes over all rows."""
+
+    def settled(centres: np.ndarray) -> tuple[float, np.ndarray]:
+        cost = math.inf
+        while True:
+            squares = squared_distances(centres, candidates)
+            members = (squares.argmin(axis=0) == np.arange(k)[:, None]) * weights
+            previous, cost = cost, squares.min(axis=0) @ weights
+            if cost >= previous or not members.any(axis=1).all():
+                return cost, centres
+            centres = members @ candidates / members.sum(axis=1, keepdims=True)
+
+    if len(candidates) <= k:
+        return candidates
+    trials = [settled(_spread_out(candidates, weights, k, generator)) for _ in range(SEEDING_TRIALS)]
+    return min(trials, key=lambda trial: trial[0])[1]
+
+
+def _spread_out(candidates: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii 2007) on distinct, weighted points."""
+    chosen = [generator.choice(len(candidates), p=weights / weights.sum())]
+    nearest = squared_distances(candidates[chosen], candidates)[0]
     while len(chosen) < k:
-        odds = nearest + np.finfo(float).tiny
+        odds = weights * nearest + np.finfo(float).tiny
         odds[chosen] = 0
-        trials = generator.choice(len(sample), 2 + int(math.log(k)), p=odds / odds.sum())
-        outcomes = np.minimum(nearest, squared_distances(sample[trials], sample))
-        best = outcomes.sum(axis=1).argmin()
+        trials = generator.choice(len(candidates), 2 + int(math.log(k)), p=odds / odds.sum())
+        outcomes = np.minimum(nearest, squared_distances(candidates[trials], candidates))
+        best = (outcomes @ weights).argmin()
         chosen.append(trials[best])
         nearest = outcomes[best]
-    return sample[chosen]
+    return candidates[chosen]
 
 
-def _step(rows: TrainingRows, starts: Sequence[KMeans], sample: np.ndarray) -> None:
+def _step(rows: TrainingRows, starts: Sequence[KMeans], candidates: np.ndarray) -> None:
     all_centres = [start.means for start in starts]
 
     def statistics(block: Block) -> list:
@@ -126,6 +163,7 @@ def _step(rows: TrainingRows, starts: Sequence[KMeans], sample: np.ndarray) -> N
     for start, (sums, cost, distance) in zip(starts, rows.sum(statistics)):
         start.centres, start.means = start.means, sums[:, 1:] / np.maximum(sums[:, :1], 1)
         start.gain, start.cost, start.mean_distance = start.cost - cost, float(cost), float(distance) / rows.count
-        for empty in np.flatnonzero(sums[:, 0] == 0):
-            start.means[empty] = sample[squared_distances(sample, start.means).min(axis=1).argmax()]
-            start.gain = math.inf
+        is_used = sums[:, 0] > 0
+        for empty in np.flatnonzero(~is_used) if start.gain > 0 else ():
+            start.means[empty] = candidates[exact_distances(candidates, start.means[is_used]).min(axis=1).argmax()]
+            start.gain, is_used[empty] = math.inf, True

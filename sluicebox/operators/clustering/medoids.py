@@ -1,5 +1,6 @@
 """k-medoids: real points that minimise the total distance of all points to their nearest one."""
 
+import itertools
 import math
 
 import numpy as np
@@ -12,29 +13,29 @@ from sluicebox.operators.dense import exact_distances, squared_distances
 from sluicebox.operators.neighbours.tiling import distinct_points
 from sluicebox.operators.ordering import top_k_per_group
 from sluicebox.operators.sampling import sample_rows
-from sluicebox.runtime import DEFAULT_SEED, materialize
+from sluicebox.runtime import DEFAULT_SEED, frees_scratch, materialize
 
-NEARBY_CANDIDATES = 100
-RANDOM_CANDIDATES = 500
-MIN_RELATIVE_SAVING = 1e-4
 
-
-def fit_medoids(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Block:
-    """The ids and vectors of k medoids at distinct points, in id order.
+@frees_scratch
+def fit_medoids(
+    points: DataFrame, k: int, n_candidates: int = 1000, tolerance: float = 1e-4, seed: int = DEFAULT_SEED
+) -> tuple[Block, float]:
+    """The ids and vectors of k medoids at distinct points, in id order, and the share that the best swap still saves.
 
     The search starts next to the k-means centres. Each pass prices, on all points, every swap of a medoid
-    for a candidate (Schubert and Rousseeuw 2019). Candidates are the points around the medoids and a random
-    few from everywhere, and are drawn again until none of them helps.
+    for a candidate (Schubert and Rousseeuw 2019). Half of the candidates lie around the medoids and half anywhere.
+    New ones are drawn until none of them saves the share ``tolerance`` of the total distance.
     """
     sites = materialize(distinct_points(points).select("id", "vector"))
     with TrainingRows(points) as rows:
         (start,) = fit_kmeans(rows, [k], n_starts=5, seed=seed)
         anchors = start.means
-        while True:
-            candidates = _candidates(sites, anchors, seed)
-            medoids = take(candidates, np.sort(_swap(rows, candidates["vector"], _closest(candidates, anchors))))
+        for draw in itertools.count():
+            candidates = _candidates(sites, anchors, n_candidates, seed + draw)
+            chosen, saving = _swap(rows, candidates["vector"], _closest(candidates, anchors), tolerance)
+            medoids = take(candidates, np.sort(chosen))
             if np.array_equal(medoids["vector"], anchors):
-                return medoids
+                return medoids, saving
             anchors = medoids["vector"]
 
 
@@ -48,12 +49,12 @@ def assign_to_medoids(points: DataFrame, medoids: Block) -> DataFrame:
     return map_blocks(points, assign, "id long, medoid_id long, distance double")
 
 
-def _candidates(sites: DataFrame, anchors: np.ndarray, seed: int) -> Block:
+def _candidates(sites: DataFrame, anchors: np.ndarray, n: int, seed: int) -> Block:
     distances = numpy_column(lambda vectors: exact_distances(vectors, anchors), "array<double>", "vector")
     around = sites.select("id", F.posexplode(distances).alias("anchor", "distance"))
-    nearby = top_k_per_group(around, ["anchor"], ["distance", "id"], NEARBY_CANDIDATES).select("id")
-    drawn = sample_rows(sites, "id", RANDOM_CANDIDATES, seed).select("id")
-    return to_block(sites.join(nearby.union(drawn), "id", "left_semi").toArrow().sort_by("id"))
+    nearby = top_k_per_group(around, ["anchor"], ["distance", "id"], max(n // 2 // len(anchors), len(anchors)))
+    drawn = sample_rows(sites, "id", n // 2, seed).select("id")
+    return to_block(sites.join(nearby.select("id").union(drawn), "id", "left_semi").toArrow().sort_by("id"))
 
 
 def _closest(candidates: Block, anchors: np.ndarray) -> list[int]:
@@ -65,8 +66,8 @@ def _closest(candidates: Block, anchors: np.ndarray) -> list[int]:
     return chosen
 
 
-def _swap(rows: TrainingRows, candidates: np.ndarray, chosen: list[int]) -> list[int]:
-    """Make the best single swap until none saves enough."""
+def _swap(rows: TrainingRows, candidates: np.ndarray, chosen: list[int], tolerance: float) -> tuple[list[int], float]:
+    """Make the best single swap until none saves enough, and tell what share the best one would save then."""
 
     def price(block: Block) -> tuple[float, np.ndarray]:
         distances = np.sqrt(squared_distances(block["vector"], candidates))
@@ -78,6 +79,7 @@ def _swap(rows: TrainingRows, candidates: np.ndarray, chosen: list[int]) -> list
     while True:
         total, totals_after = rows.sum(price)
         leaving, joining = np.unravel_index(totals_after.argmin(), totals_after.shape)
-        if totals_after[leaving, joining] >= total * (1 - MIN_RELATIVE_SAVING):
-            return chosen
+        saving = max(float(1 - totals_after[leaving, joining] / total), 0.0) if total else 0.0
+        if saving <= tolerance:
+            return chosen, saving
         chosen[leaving] = int(joining)

@@ -4,6 +4,7 @@ A Gaussian log density is linear in the products of pairs of coordinates, and so
 it. One EM step for every component of every start is therefore two matrix products per block.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,7 +19,9 @@ from sluicebox.runtime import DEFAULT_SEED
 
 # Added to every variance, so that constant features, dependent features and copies leave a proper density.
 VARIANCE_FLOOR = 1e-6
-SEEDING_PASSES = 5
+SEEDING_TOLERANCE = 1e-2
+
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -79,21 +82,20 @@ def fit_mixtures(
     tolerance: float = 1e-3,
     seed: int = DEFAULT_SEED,
 ) -> list[Mixture]:
-    """The likeliest start for each number of components. A start rests once settled or out of the race."""
-    seeded = run_starts(rows, ks, n_starts, seed, max_passes=SEEDING_PASSES)
+    """The likeliest start for each number of components.
+
+    Every start runs until a step adds less than ``tolerance`` to the mean log-likelihood. Those that are still
+    moving after ``max_iterations`` compete as they are, with a warning.
+    """
+    seeded = run_starts(rows, ks, n_starts, seed, SEEDING_TOLERANCE)
     families = [[_around(start.means, k) for start in starts] for k, starts in zip(ks, seeded)]
     moving = [mixture for family in families for mixture in family]
-    for iterations_left in reversed(range(max_iterations)):
+    for _ in range(max_iterations):
         _step(rows, moving)
-        moving = [
-            mixture
-            for family in families
-            for mixture in family
-            if mixture.gain > tolerance
-            and mixture.log_likelihood + iterations_left * mixture.gain >= max(m.log_likelihood for m in family)
-        ]
-        if not moving:
+        if not (moving := [mixture for mixture in moving if mixture.gain > tolerance]):
             break
+    else:
+        log.warning("%d mixture starts had not converged after %d iterations", len(moving), max_iterations)
     return [max(family, key=lambda mixture: mixture.log_likelihood) for family in families]
 
 

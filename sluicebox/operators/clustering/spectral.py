@@ -1,46 +1,85 @@
-"""Spectral clustering through landmarks (Chen and Cai 2011), in time linear in the number of points."""
+"""Spectral clustering of a sparse affinity graph, by multilevel contraction (after Dhillon, Guan and Kulis 2007)."""
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sluicebox.operators.blocks import Block, TrainingRows, numpy_column
-from sluicebox.operators.clustering.kmeans import fit_kmeans
-from sluicebox.operators.dense import softmax, squared_distances, squared_norms
-from sluicebox.operators.sampling import sample_vectors
-from sluicebox.runtime import DEFAULT_SEED, materialize
+from sluicebox.operators.blocks import NoTrainingRows, to_block
+from sluicebox.operators.dense import squared_norms
+from sluicebox.operators.graph.contraction import contract, merges_upwards
+from sluicebox.operators.graph.edges import both_ways, relabel
+from sluicebox.operators.joins import attach_to_ends, join_aggregate
+from sluicebox.operators.neighbours.search import nearest_neighbours, neighbour_rows
+from sluicebox.operators.neighbours.tiling import distinct_points
+from sluicebox.runtime import DEFAULT_SEED, frees_scratch, materialize
 
-DEGREE_PADDING = 0.01
+# Affinities stay above exp(-300), so that products of two can still be told from zero.
+MAX_EXPONENT = 300
 
 
+@frees_scratch
+def affinity_graph(points: DataFrame, gamma: float = 1.0, n_neighbours: int = 15) -> DataFrame:
+    """Arcs ``(src, dst, weight)``, both ways, of weight exp(-gamma * squared distance) between near neighbours.
+
+    Equal points are one node, named by their smallest id, that has the summed weights; its loop joins the copies.
+    """
+    sites = materialize(distinct_points(points))
+    near = neighbour_rows(nearest_neighbours(sites, n_neighbours)).selectExpr("id src", "neighbour_id dst", "distance")
+    ends = {"src": "src_{}", "dst": "dst_{}"}
+    sized = attach_to_ends(both_ways(near).distinct(), sites.select("id", "weight"), "id", ends)
+    affinity = f"src_weight * dst_weight * exp(-least({gamma}D * distance * distance, {MAX_EXPONENT})) AS weight"
+    return sized.selectExpr("src", "dst", affinity).union(sites.selectExpr("id", "id", "weight * (weight - 1D)"))
+
+
+@frees_scratch
 def spectral_clusters(
-    points: DataFrame, k: int, gamma: float = 1.0, n_landmarks: int = 256, seed: int = DEFAULT_SEED
+    points: DataFrame, k: int, graph: DataFrame | None = None, n_groups: int = 256, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """``(id, cluster)`` under the affinity exp(-gamma * squared distance).
+    """``(id, cluster)``: k clusters with a small normalised cut in the points' :func:`affinity_graph`.
 
-    Two points are linked through their affinities to shared landmarks, so the leading eigenvectors of the
-    graph follow from a landmarks-by-landmarks matrix. Degrees are padded a little (Qin and Rohe 2013), or
-    every remote outlier would claim a cluster of its own.
+    Nodes merge along their relatively strongest arcs until at most ``n_groups`` are left. That keeps the cut of every
+    partition of the groups, so the leading eigenvectors of their small graph (Shi and Malik 2000) decide.
     """
-    landmarks = sample_vectors(points, n_landmarks, seed)
 
-    def affinities(vectors: np.ndarray) -> np.ndarray:
-        return softmax(-gamma * squared_distances(vectors, landmarks))
+    def strongest(arcs: DataFrame) -> DataFrame:
+        volumes = materialize(_volumes(arcs))
+        offers = arcs.where(f"src != dst AND {volumes.count() > n_groups}")
+        sized = attach_to_ends(offers, volumes, "src", {"src": "src_{}", "dst": "dst_{}"})
+        return merges_upwards(sized, F.expr("float(weight / src_volume + weight / dst_volume)"), seed)
+
+    arcs, groups = contract(affinity_graph(points) if graph is None else graph, strongest)
+    # Only a graph of more components than that has further groups. Wherever they go, they cut nothing.
+    names = np.sort([row.src for row in _volumes(arcs).orderBy(F.desc("volume"), "src").take(n_groups)])
+    if not len(names):
+        raise NoTrainingRows
+    small, weights = to_block(arcs.where(F.col("src").isin(names.tolist())).toArrow()), np.zeros((len(names),) * 2)
+    weights[names.searchsorted(small["src"]), names.searchsorted(small["dst"])] = small["weight"]
+
+    decided = points.sparkSession.createDataFrame(zip(names.tolist(), _split(weights, k)), "group long, cluster int")
+    sites = distinct_points(points).join(groups.withColumnRenamed("node", "id"), "id")
+    clusters = sites.join(F.broadcast(decided), "group", "left").selectExpr("vector", "coalesce(cluster, 0) AS cluster")
+    return join_aggregate(points, clusters, "vector").select("id", "cluster")
+
+
+def normalized_cuts(graph: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``(cluster, volume, cut_share)``: the share of each cluster's weight that leaves it. Their sum is the cut."""
+    between = relabel(graph, clusters.withColumnRenamed("id", "node"), "cluster").groupBy(F.col("src").alias("cluster"))
+    cut_share = F.expr("try_divide(sum(if(src = dst, 0, weight)), sum(weight)) AS cut_share")
+    return between.agg(F.sum("weight").alias("volume"), cut_share)
 
-    def landmark_graph(block: Block) -> np.ndarray:
-        shares = affinities(block["vector"])
-        return shares.T @ shares
 
-    with TrainingRows(points) as rows:
-        graph = rows.sum(landmark_graph)
-    degree = graph.sum(axis=1)
-    scale = 1 / np.sqrt(degree + DEGREE_PADDING * degree.mean())
-    basis = scale[:, None] * np.linalg.eigh(graph * np.outer(scale, scale)).eigenvectors[:, -k:]
+def _volumes(arcs: DataFrame) -> DataFrame:
+    return arcs.groupBy("src").agg(F.sum("weight").alias("volume"))
 
-    def embed(vectors: np.ndarray) -> np.ndarray:
-        coordinates = affinities(vectors) @ basis
-        return coordinates / np.sqrt(squared_norms(coordinates) + np.finfo(float).tiny)[:, None]
 
-    embedded = materialize(points.select("id", numpy_column(embed, "array<double>", "vector").alias("vector")))
-    with TrainingRows(embedded) as rows:
-        (model,) = fit_kmeans(rows, [k], seed=seed)
-    return embedded.select("id", model.cluster().alias("cluster"))
+def _split(weights: np.ndarray, k: int) -> list[int]:
+    """Clusters from the leading eigenvectors, by a pivoted QR decomposition (Damle, Minden and Ying 2019)."""
+    scale = 1 / np.sqrt(weights.sum(axis=1) + np.exp(-2 * MAX_EXPONENT))
+    rows = np.linalg.eigh(weights * np.outer(scale, scale)).eigenvectors[:, -k:]
+    rest, pivots = rows.copy(), []
+    for _ in range(rows.shape[1]):
+        pivots.append(squared_norms(rest).argmax())
+        axis = rest[pivots[-1]] / np.linalg.norm(rest[pivots[-1]])
+        rest -= np.outer(rest @ axis, axis)
+    left, _, right = np.linalg.svd(rows[sorted(pivots)].T)
+    return np.abs(rows @ left @ right).argmax(axis=1).tolist()

@@ -15,7 +15,7 @@ from sluicebox.operators.joins import union_all
 from sluicebox.operators.neighbours.search import cheapest_links
 from sluicebox.operators.neighbours.tiling import TILE_ROWS, Tiling, choose_pivots, distinct_points
 from sluicebox.operators.ordering import row_numbers, top_k_per_group
-from sluicebox.runtime import advance, materialize, task_share
+from sluicebox.runtime import advance, frees_scratch, materialize, task_share
 
 _MERGE_COLUMNS = ("left_id", "right_id", "height", "left_size", "right_size")
 _MERGE_SCHEMA = "left_id long, right_id long, height double, left_size long, right_size long"
@@ -24,6 +24,7 @@ _MERGE_SCHEMA = "left_id long, right_id long, height double, left_size long, rig
 _JUST_ABOVE = 1 + 2**-52
 
 
+@frees_scratch
 def ward_linkage(points: DataFrame, task_clusters: int | None = None) -> DataFrame:
     """The merge tree with heights sqrt(2ab / (a + b)) times the distance of the means, for sizes a and b.
 

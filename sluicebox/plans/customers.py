@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from sluicebox.functions.numeric import finite_or, log_offset
 from sluicebox.operators import profiling, transactions
 from sluicebox.operators.features import Scaler, fit_standard_scaler
-from sluicebox.runtime import materialize
+from sluicebox.runtime import frees_scratch
 from sluicebox.sources.files import read_csv
 from sluicebox.sources.outputs import OutputFolder
-from sluicebox.sources.tables import has_table, read_table
+from sluicebox.sources.tables import has_table, read_table, require_columns
 
 # Columns of the feature table that play no part in clustering.
 UNCLUSTERED_COLUMNS = ("customer_id", "spend", "is_new", "is_lost")
@@ -36,6 +36,7 @@ SKEWED_FEATURES = (
 )
 
 
+@frees_scratch
 def feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: str | None = None
 ) -> DataFrame:
@@ -52,12 +53,12 @@ def feature_table(
     )
     output.write_parquet("anonymous_sales", lines.where(transactions.is_sale() & F.isnull("customer_id")))
     features = transactions.customer_features(lines, as_of)
-    return read_csv(spark, output.write_csv("customer_features", features), transactions.CUSTOMER_SCHEMA)
+    return output.export_csv("customer_features", require_columns(features, transactions.CUSTOMER_SCHEMA))
 
 
 def scaled_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each customer's clustering features before and after standardising; ``scaling`` holds the way back."""
-    prepared, scaler = prepare_for_clustering(_features(spark, data_dir))
+    prepared, scaler = _prepared_and_scaler(spark, data_dir)
     OutputFolder(spark, output_dir).write_json("scaling", scaler.to_frame(spark))
     entries = F.arrays_zip(
         F.lit(list(scaler.offsets)).alias("feature"),
@@ -67,27 +68,33 @@ def scaled_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     return prepared.select("customer_id", F.inline(entries))
 
 
-def prepare_for_clustering(features: DataFrame) -> tuple[DataFrame, Scaler]:
-    """Finite, log-transformed numbers from a feature table, in name order, and their standard scaler.
+def customer_points(spark: SparkSession, data_dir: str, features: Sequence[str] | None = None) -> DataFrame:
+    """``(id, vector)``: each customer as a point with some, or all, of the standardised features."""
+    prepared, scaler = _prepared_and_scaler(spark, data_dir)
+    if unknown := set(features or ()) - set(scaler.offsets):
+        raise ValueError(f"unknown customer features: {sorted(unknown)}")
+    return prepared.select(F.col("customer_id").alias("id"), scaler.vector(features).alias("vector"))
+
+
+def _prepared_and_scaler(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scaler]:
+    prepared = _prepared(spark, data_dir)
+    return prepared, fit_standard_scaler(prepared, prepared.columns[1:])
+
+
+@frees_scratch
+def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features as finite, partly log-transformed numbers, in name order.
 
     The last digits, which depend on the order of adding, are rounded off, so equal customers are equal points.
     """
+    features = _features(spark, data_dir)
     kinds = {name: kind for name, kind in sorted(features.dtypes) if name not in UNCLUSTERED_COLUMNS}
 
     def number(name: str) -> Column:
         value = (F.unix_date(name) if kinds[name] == "date" else F.col(name)).cast("double")
         return F.round(finite_or(log_offset(value) if name in SKEWED_FEATURES else value), 12).alias(name)
 
-    prepared = materialize(features.select("customer_id", *map(number, kinds)))
-    return prepared, fit_standard_scaler(prepared, list(kinds))
-
-
-def customer_points(spark: SparkSession, data_dir: str, features: Sequence[str] | None = None) -> DataFrame:
-    """``(id, vector)``: each customer as a point with some, or all, of the standardised features."""
-    prepared, scaler = prepare_for_clustering(_features(spark, data_dir))
-    if unknown := set(features or ()) - set(scaler.offsets):
-        raise ValueError(f"unknown customer features: {sorted(unknown)}")
-    return materialize(prepared.select(F.col("customer_id").alias("id"), scaler.vector(features).alias("vector")))
+    return features.select("customer_id", *map(number, kinds))
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,15 +15,15 @@ from sluicebox.operators.clustering.medoids import assign_to_medoids, fit_medoid
 from sluicebox.operators.clustering.mixture import component_numbers, fit_mixtures
 from sluicebox.operators.clustering.silhouette import mean_silhouettes, with_silhouettes
 from sluicebox.operators.clustering.single_linkage import single_linkage
-from sluicebox.operators.clustering.spectral import spectral_clusters
+from sluicebox.operators.clustering.spectral import affinity_graph, normalized_cuts, spectral_clusters
 from sluicebox.operators.clustering.ward import ward_linkage
 from sluicebox.operators.features import fit_principal_components
-from sluicebox.operators.joins import with_totals
+from sluicebox.operators.joins import union_all, with_totals
 from sluicebox.operators.learning.metrics import mark_best
 from sluicebox.operators.neighbours.search import nearest_neighbours, neighbour_rows
 from sluicebox.plans import model_job
 from sluicebox.plans.customers import customer_points
-from sluicebox.runtime import DEFAULT_SEED, map_concurrently, materialize, spread
+from sluicebox.runtime import DEFAULT_SEED, frees_scratch, map_concurrently, materialize, spread
 from sluicebox.sources.outputs import OutputFolder
 
 REFINED_FEATURES = ("items_mean", "amount_mean", "gap_mean", "recency_days")
@@ -79,8 +79,10 @@ def soft_segments(
     "k int, centres array<array<double>>, cost double, mean_distance double, mean_silhouette double, "
     "chord_distance double, is_elbow boolean, is_best_silhouette boolean"
 )
-def kmeans_sweep(spark: SparkSession, data_dir: str, max_k: int = 19, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Cost and mean silhouette for each number of segments from 2, marking the elbow and the best silhouette."""
+def kmeans_sweep(
+    spark: SparkSession, data_dir: str, max_k: int = 19, error: float = 0.02, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Cost and mean silhouette, within an error, for each number of segments from 2, marking the best by each."""
     points = customer_points(spark, data_dir)
     ks = range(2, min(max_k + 1, points.select("vector").distinct().count()))
     if not ks:
@@ -91,31 +93,39 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, max_k: int = 19, seed: int
     curve = spark.createDataFrame(
         figures, "clustering int, k int, centres array<array<double>>, cost double, mean_distance double"
     )
-    silhouettes = mean_silhouettes(materialize(spread(points).withColumn("clusters", cluster_numbers(models))))
+    assigned = materialize(spread(points).withColumn("clusters", cluster_numbers(models)))
+    silhouettes = mean_silhouettes(assigned, error, seed)
     sweep = with_chord_distance(materialize(curve.join(silhouettes, "clustering").drop("clustering")), "k", "cost")
     sweep = mark_best(sweep, "is_elbow", F.col("chord_distance"), ["k"])
     return mark_best(sweep, "is_best_silhouette", F.col("mean_silhouette"), ["k"])
 
 
 @model_job("customer_id long, segment int, silhouette double, segment_mean double")
-def segment_silhouettes(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """How well each customer fits their k-means segment, from -1 to 1, and the mean of that segment."""
+def segment_silhouettes(
+    spark: SparkSession, data_dir: str, k: int = 5, error: float = 0.01, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """How well each customer fits their k-means segment, from -1 to 1, and the mean of that segment.
+
+    The mean of all is within ``error`` of the exact one, and a single customer's value within five times as much.
+    """
     points = customer_points(spark, data_dir)
     with TrainingRows(points) as rows:
         models = fit_kmeans(rows, [k], seed=seed)
-    scored = with_silhouettes(materialize(spread(points).withColumn("clusters", cluster_numbers(models))), seed=seed)
+    scored = with_silhouettes(materialize(spread(points).withColumn("clusters", cluster_numbers(models))), error, seed)
     values = scored.selectExpr("id AS customer_id", "clusters[0] AS segment", "silhouettes[0] AS silhouette")
     return with_totals(materialize(values.fillna(0.0)), ["segment"], segment_mean=F.avg("silhouette"))
 
 
 @model_job("k int, customer_id long, component int, mean_silhouette double, is_best boolean")
-def mixture_sweep(spark: SparkSession, data_dir: str, max_k: int = 9, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each customer's component in Gaussian mixtures of each size from 2, marking the best silhouette."""
+def mixture_sweep(
+    spark: SparkSession, data_dir: str, max_k: int = 9, error: float = 0.02, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Each customer's component in Gaussian mixtures of each size from 2, marking the best mean silhouette."""
     points = customer_points(spark, data_dir)
     with TrainingRows(points) as rows:
         models = fit_mixtures(rows, range(2, max_k + 1), seed=seed)
     assigned = materialize(spread(points).withColumn("clusters", component_numbers(models)))
-    quality = materialize(mean_silhouettes(assigned, seed=seed))
+    quality = materialize(mean_silhouettes(assigned, error, seed))
     sizes = mark_best(quality, "is_best", F.col("mean_silhouette"), ["clustering"])
     components = assigned.select("id", F.posexplode("clusters").alias("clustering", "component"))
     # There is one row per mixture size.
@@ -125,18 +135,46 @@ def mixture_sweep(spark: SparkSession, data_dir: str, max_k: int = 9, seed: int
 
 
 @model_job("customer_id long, medoid_id long, distance double")
-def representative_customers(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The k real customers who best stand for all others, and each customer's distance to the nearest."""
+def representative_customers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 5,
+    n_candidates: int = 1000,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """The k real customers who best stand for all others, and each customer's distance to the nearest.
+
+    The report ``swaps`` gives the share of the total distance that the best of ``n_candidates`` others would save.
+    """
     points = customer_points(spark, data_dir)
-    return _by_customer(assign_to_medoids(points, fit_medoids(points, k, seed)))
+    medoids, saving = fit_medoids(points, k, n_candidates, seed=seed)
+    OutputFolder(spark, output_dir).report(swaps=spark.range(1).select(F.lit(saving).alias("best_saving")))
+    return _by_customer(assign_to_medoids(points, medoids))
 
 
 @model_job("customer_id long, cluster int")
+@frees_scratch
 def spectral_segments(
-    spark: SparkSession, data_dir: str, k: int = 5, gamma: float = 1.0, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 5,
+    gamma: float = 1.0,
+    n_neighbours: int = 15,
+    n_groups: int = 256,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Clusters of the customers' affinity graph, which unlike k-means segments need not be convex."""
-    return _by_customer(spectral_clusters(customer_points(spark, data_dir), k, gamma, seed=seed))
+    """Clusters of the graph that joins near customers with the affinity exp(-gamma * squared distance).
+
+    They need not be convex, nor alike in size: a large ``gamma`` splits off small remote groups. The report ``cuts``
+    gives the share of each cluster's affinity that leaves it.
+    """
+    points = customer_points(spark, data_dir)
+    graph = affinity_graph(points, gamma, n_neighbours)
+    clusters = spectral_clusters(points, k, graph, n_groups, seed)
+    OutputFolder(spark, output_dir).report(cuts=normalized_cuts(graph, clusters))
+    return _by_customer(clusters)
 
 
 def nearest_customers(spark: SparkSession, data_dir: str, k: int = 33) -> DataFrame:
@@ -146,9 +184,9 @@ def nearest_customers(spark: SparkSession, data_dir: str, k: int = 33) -> DataFr
     return _by_customer(neighbour_rows(measured, "k_distance"))
 
 
-def lookalike_customers(spark: SparkSession, data_dir: str, k: int = 5, probes: int = 12) -> DataFrame:
-    """Each customer's k nearest others within a few nearby cells: nearly exact, at a bounded cost each."""
-    return _by_customer(neighbour_rows(nearest_neighbours(customer_points(spark, data_dir), k, probes)))
+def lookalike_customers(spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.95) -> DataFrame:
+    """Each customer's k nearest others within as few nearby cells as hold the share ``recall`` of the true ones."""
+    return _by_customer(neighbour_rows(nearest_neighbours(customer_points(spark, data_dir), k, recall)))
 
 
 def dense_groups(spark: SparkSession, data_dir: str, radius: float = 3.0, min_points: int = 33) -> DataFrame:
@@ -188,12 +226,28 @@ def ward_cuts(spark: SparkSession, data_dir: str, height: float = 4.0) -> DataFr
     return tree_cuts(spark, data_dir, height, "ward")
 
 
-def tree_faithfulness(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """How well the single-linkage and Ward trees preserve distances: their cophenetic correlations."""
+@frees_scratch
+def tree_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each customer's cluster when the single-linkage and the Ward tree are cut as low as leaves at most k clusters."""
+    points = customer_points(spark, data_dir)
+
+    def cut(linkage: str) -> DataFrame:
+        merges = LINKAGES[linkage](points)
+        height = dendrogram.height_for_count(merges, k)
+        members = dendrogram.cut_tree(points.select("id"), merges, height, "cluster_id")
+        sized = with_totals(members, ["cluster_id"], n_customers=F.count("*"))
+        return sized.select(F.lit(linkage).alias("linkage"), "*", F.lit(height).alias("cut_height"))
+
+    return _by_customer(union_all(map_concurrently(spark, cut, LINKAGES)))
+
+
+@frees_scratch
+def tree_faithfulness(spark: SparkSession, data_dir: str, error: float = 0.02, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How well the single-linkage and Ward trees preserve distances: their cophenetic correlations, within an error."""
     points = customer_points(spark, data_dir)
     trees = dict(zip(LINKAGES, map_concurrently(spark, lambda build: build(points), LINKAGES.values())))
     sizes = points.agg(F.count("*").alias("n_customers")).select(F.explode(F.lit(list(trees))).alias("linkage"), "*")
-    return sizes.join(dendrogram.cophenetic_correlations(points, trees, seed=seed), "linkage", "left")
+    return sizes.join(dendrogram.cophenetic_correlations(points, trees, error, seed), "linkage", "left")
 
 
 def _by_customer(frame: DataFrame) -> DataFrame:

@@ -97,6 +97,27 @@ def test_single_linkage_in_several_bands(spark, vectors):
     assert_same_rows(single_linkage(points_frame(spark, vectors), band_rows=20).collect(), single_merges(vectors))
 
 
+def test_tied_merges_go_by_cluster_names_and_not_by_their_closest_points(spark):
+    merges = single_linkage(points_frame(spark, [[0], [1], [3], [100], [102]], [1, 9, 8, 2, 3]))
+    assert [row[1:4] for row in sorted(merges.collect())] == [(1, 9, 1), (1, 8, 2), (2, 3, 2), (1, 2, 97)]
+    assert [dendrogram.height_for_count(merges, k) for k in range(1, 7)] == [97, 2, 2, 1, 0, 0]
+
+
+def test_single_linkage_of_a_lattice_that_is_full_of_ties(spark):
+    lattice = np.random.default_rng(3).integers(0, 14, (90, 2)).astype(float)
+    assert_same_rows(single_linkage(points_frame(spark, lattice)).collect(), single_merges(lattice))
+
+
+def test_a_small_share_of_the_pairs_gives_the_cophenetic_correlation(spark):
+    line = np.random.default_rng(5).lognormal(0, 1, 2000).cumsum()
+    gaps, upper = np.diff(line), np.triu_indices(len(line), 1)
+    chain = spark.createDataFrame([(i, i + 1, gap) for i, gap in enumerate(gaps.tolist())], ["src", "dst", "height"])
+    joined_at = np.concatenate([np.maximum.accumulate(gaps[start:]) for start in range(len(gaps))])
+    trees = {"single": dendrogram.merge_tree(chain)}
+    (found,) = dendrogram.cophenetic_correlations(points_frame(spark, line[:, None]), trees).collect()
+    assert 1e-6 < abs(found.correlation - np.corrcoef(line[upper[1]] - line[upper[0]], joined_at)[0, 1]) < 0.02
+
+
 def test_ward_linkage_with_distributed_steps(spark, vectors):
     assert_same_rows(ward_linkage(points_frame(spark, vectors), task_clusters=30).collect(), ward_merges(vectors))
 

@@ -4,11 +4,13 @@ import numpy as np
 import pytest
 
 from sluicebox.operators.blocks import TrainingRows
-from sluicebox.operators.clustering.kmeans import fit_kmeans
+from sluicebox.operators.clustering.kmeans import fit_kmeans, run_starts
 from sluicebox.operators.clustering.mixture import fit_mixtures
 from sluicebox.operators.clustering.silhouette import with_silhouettes
 from sluicebox.operators.clustering.spectral import spectral_clusters
 from sluicebox.plans import customers, segments
+from sluicebox.runtime import map_concurrently
+from sluicebox.sources.outputs import OutputFolder
 from tests.support import distance_matrix, points_frame
 
 
@@ -72,13 +74,23 @@ def test_silhouettes_of_small_segments_are_exact(spark, small_dir, cloud):
     assert np.allclose(result.segment_mean, result.groupby("segment").silhouette.transform("mean"))
 
 
-def test_silhouettes_against_a_panel_stay_close(spark):
+def test_silhouettes_against_a_small_panel_keep_the_allowed_error(spark):
     vectors = np.random.default_rng(1).normal(size=(4001, 6)) + np.arange(4001)[:, None] % 2 * 2
     labels = np.append(np.arange(4000) % 2, 2)
     points = points_frame(spark, vectors).selectExpr("*", "array(int(if(id = 4000, 2, id % 2)), 0) AS clusters")
-    scored = with_silhouettes(points, panel_rows=3000).orderBy("id").collect()
-    assert np.abs([row.silhouettes[0] for row in scored] - exact_silhouettes(vectors, labels)).max() < 0.03
-    assert {row.silhouettes[1] for row in scored} == {None}
+    for allowed, largest in ((0.028, 0.03), (0.1, 0.2)):
+        scored = with_silhouettes(points, allowed).orderBy("id").collect()
+        errors = [row.silhouettes[0] for row in scored] - exact_silhouettes(vectors, labels)
+        assert 1e-3 < np.abs(errors).max() < largest and abs(errors.mean()) < allowed
+        assert {row.silhouettes[1] for row in scored} == {None}
+
+
+def test_three_remote_points_among_many_get_a_segment_in_every_converged_start(spark):
+    points = spark.range(60_000).selectExpr("id", "array(if(id < 3, 5000, id % 2 * 10) + hash(id) / 3e9) AS vector")
+    with TrainingRows(points) as rows:
+        (starts,) = run_starts(rows, [3], n_starts=5, seed=1)
+    for start in starts:
+        assert np.sort(start.means[:, 0]) == pytest.approx([0, 10, 5000], abs=1) and start.gain <= 1e-4 * start.cost
 
 
 def test_soft_segments_have_proper_probabilities(spark, small_dir):
@@ -137,6 +149,82 @@ def test_spectral_clusters_separate_rings(spark):
     assert sorted(row.cluster for row in found.distinct().collect()) == [0, 1]
 
 
+def test_spectral_segments_cut_less_than_kmeans_and_nearly_as_little_as_possible(spark, small_dir, cloud, tmp_path):
+    result = by_customer(segments.spectral_segments(spark, small_dir, str(tmp_path)))
+    assert list(result) == ["customer_id", "cluster"] and result.customer_id.tolist() == cloud[0].tolist()
+    weights = np.exp(-(distance_matrix(cloud[1]) ** 2).clip(max=300)) - np.eye(len(result))
+
+    def normalized_cut(labels):
+        members = labels.to_numpy() == np.arange(5)[:, None]
+        return (((members @ weights) * ~members).sum(axis=1) / (members @ weights).sum(axis=1)).sum()
+
+    scale = weights.sum(axis=1) ** -0.5
+    bound = 5 - np.linalg.eigvalsh(weights * np.outer(scale, scale))[-5:].sum()
+    convex = by_customer(segments.kmeans_segments(spark, small_dir)).segment
+    assert normalized_cut(result.cluster) <= min(normalized_cut(convex), bound + 0.01)
+    reported = OutputFolder(spark, str(tmp_path)).read_report("cuts").toPandas()
+    assert reported.cut_share.sum() == pytest.approx(normalized_cut(result.cluster), abs=0.01)
+
+
+def test_lookalikes_are_true_distances_and_nearly_all_nearest(spark, small_dir, cloud):
+    (ids, vectors), result = cloud, segments.lookalike_customers(spark, small_dir).toPandas()
+    assert list(result) == ["customer_id", "neighbour_rank", "neighbour_id", "distance"]
+    assert sorted(zip(result.customer_id, result.neighbour_rank)) == [(i, rank) for i in ids for rank in range(1, 6)]
+    distances, own = distance_matrix(vectors), ids.searchsorted(result.customer_id)
+    assert np.allclose(result.distance, distances[own, ids.searchsorted(result.neighbour_id)])
+    assert (result.distance <= np.sort(distances)[own, 5] + 1e-9).mean() >= 0.9
+
+
+def test_dense_groups_have_cores_with_33_near_customers(spark, small_dir, cloud):
+    result, near = by_customer(segments.dense_groups(spark, small_dir)), distance_matrix(cloud[1]) <= 3
+    is_core = near.sum(axis=1) >= 33
+    assert list(result) == ["customer_id", "role", "cluster_id"] and result.customer_id.tolist() == cloud[0].tolist()
+    assert result.role.tolist() == np.select([is_core, near @ is_core], ["core", "border"], "noise").tolist()
+    assert result.cluster_id.isna().equals(result.role == "noise")
+
+
+def test_density_hierarchy_gives_core_distances_and_clusters_of_ten(spark, small_dir, cloud):
+    result = by_customer(segments.density_hierarchy(spark, small_dir))
+    assert list(result) == ["customer_id", "core_distance", "cluster_id"]
+    assert np.allclose(result.core_distance, np.sort(distance_matrix(cloud[1]))[:, 9])
+    clusters = result.groupby("cluster_id").customer_id.agg(["min", "size"])
+    assert len(clusters) > 1 and (clusters["min"] == clusters.index).all() and clusters["size"].min() >= 10
+
+
+def test_jobs_on_the_merge_trees_follow_from_the_distances(spark, tiny_dir):
+    jobs = [segments.single_linkage_tree, segments.tree_cuts, segments.tree_clusters, segments.tree_faithfulness]
+    tree, cuts, flat, faithful = map_concurrently(spark, lambda job: job(spark, tiny_dir).toPandas(), jobs)
+    points = customers.customer_points(spark, tiny_dir).orderBy("id").toPandas()
+    ids, distances = points["id"].to_numpy(), distance_matrix(np.stack(points.vector))
+    joined_at = distances.copy()
+    for via in range(len(ids)):
+        joined_at = np.minimum(joined_at, np.maximum.outer(joined_at[:, via], joined_at[via]))
+
+    def clusters_at(height):
+        return ids[(joined_at <= height + 1e-9).argmax(axis=1)].tolist()
+
+    tree, cuts = tree.sort_values("step"), cuts.sort_values("customer_id")
+    assert list(tree) == ["step", "left_id", "right_id", "height", "n_customers"]
+    assert tree.step.tolist() == list(range(1, len(ids))) and tree.height.is_monotonic_increasing
+    assert np.allclose(tree.height, joined_at[ids.searchsorted(tree.left_id), ids.searchsorted(tree.right_id)])
+
+    (elbow,) = set(cuts.elbow_k)
+    assert list(cuts) == ["customer_id", "height_cluster", "elbow_k", "elbow_cluster"]
+    assert cuts.height_cluster.tolist() == clusters_at(4)
+    assert cuts.elbow_cluster.tolist() == clusters_at(tree.height.iloc[-elbow])
+
+    single = flat[flat.linkage == "single"].sort_values("customer_id")
+    assert list(flat) == ["linkage", "customer_id", "cluster_id", "n_customers", "cut_height"]
+    assert np.allclose(single.cut_height, tree.height.iloc[-5])
+    assert single.cluster_id.tolist() == clusters_at(tree.height.iloc[-5])
+    assert flat.groupby("linkage").cluster_id.nunique().to_dict() == {"single": 5, "ward": 5}
+    assert flat.n_customers.equals(flat.groupby(["linkage", "cluster_id"]).customer_id.transform("size"))
+
+    upper, faithful = np.triu_indices(len(ids), 1), faithful.set_index("linkage")
+    assert list(faithful) == ["n_customers", "correlation"] and faithful.n_customers.tolist() == [len(ids)] * 2
+    assert faithful.correlation["single"] == pytest.approx(np.corrcoef(distances[upper], joined_at[upper])[0, 1])
+
+
 def test_ward_heights_add_up_to_the_total_variance(spark, small_dir, cloud):
     _, vectors = cloud
     tree = segments.ward_tree(spark, small_dir).toPandas().sort_values("step")
