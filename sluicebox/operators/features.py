@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.numeric import add_all
-from sluicebox.operators.blocks import TrainingRows
+from sluicebox.operators.blocks import NoTrainingRows, TrainingRows
 from sluicebox.operators.dense import mean_and_covariance, with_intercept
 from sluicebox.operators.ordering import row_numbers
 
@@ -65,8 +65,9 @@ def label_codes(frame: DataFrame, column: str, name: str = "code", first_seen: s
 
 
 def one_hot(code: Column, n_classes: int) -> Column:
-    """An indicator array with one place for every class from 0."""
-    return F.array(*((code == position).cast("float") for position in range(n_classes)))
+    """An indicator array with one place for every class from 0; null for a code that is none of them."""
+    indicators = F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)), lambda own: (code == own).cast("int"))
+    return F.when(code.between(0, n_classes - 1), indicators)
 
 
 def symmetric_bin(value: Column, bound: float, n_bins: int) -> Column:
@@ -93,25 +94,41 @@ def second_moments(rows: TrainingRows, column: str = "vector") -> np.ndarray:
 
 @dataclass(frozen=True)
 class PrincipalComponents:
-    """The leading axes of a cloud of points, and the share of the variance that each explains."""
+    """The leading axes of a cloud of points, and the sample variance along each, as such and as a share of all.
 
+    The axes refer to the positions ``features`` of a vector, each divided by its entry of ``units``.
+    """
+
+    features: np.ndarray
     mean: np.ndarray
+    units: np.ndarray
     axes: np.ndarray
+    variances: list[float]
     shares: list[float | None]
 
     def score(self, vector: Column, component: int) -> Column:
         """Projection of a centred vector on one axis, counted from 0."""
-        terms = zip(self.mean.tolist(), self.axes[component].tolist())
-        return add_all((vector[i] - centre) * loading for i, (centre, loading) in enumerate(terms))
+        terms = zip(self.features.tolist(), self.mean.tolist(), (self.axes[component] / self.units).tolist())
+        return add_all((vector[i] - centre) * loading for i, centre, loading in terms)
+
 
+def fit_principal_components(points: DataFrame, k: int | None = None, scale: bool = False) -> PrincipalComponents:
+    """The first k, or all, components of the ``vector`` column. The first largest entry of each axis is positive.
 
-def fit_principal_components(points: DataFrame, k: int) -> PrincipalComponents:
-    """PCA of the ``vector`` column in one pass. The largest entry of each axis is made positive."""
-    with TrainingRows(points.select("vector")) as rows:
+    With ``scale``, features are divided by their sample standard deviation, and constant ones are left out.
+    """
+    # Measured from one of the points, constant features are exactly 0, and a large offset costs no precision.
+    (origin,) = points.agg(F.min("vector")).first()
+    if origin is None:
+        raise NoTrainingRows
+    with TrainingRows(points.select(F.zip_with("vector", F.lit(origin), lambda x, y: x - y).alias("vector"))) as rows:
         mean, covariance = mean_and_covariance(second_moments(rows))
-    variances, vectors = np.linalg.eigh(covariance)
-    axes = vectors.T[::-1][:k]
-    signs = np.sign(axes[np.arange(len(axes)), np.abs(axes).round(12).argmax(axis=1)])
-    total = variances.sum()
-    shares = [float(variance / total) if total > 0 else None for variance in variances[::-1][:k]]
-    return PrincipalComponents(mean, axes * signs[:, None], shares)
+    covariance *= rows.count / max(rows.count - 1, 1)
+    units = np.sqrt(np.diag(covariance).clip(0)) if scale else np.ones(len(mean))
+    kept = np.flatnonzero(units)
+    variances, vectors = np.linalg.eigh(covariance[np.ix_(kept, kept)] / np.outer(units[kept], units[kept]))
+    variances, axes = variances.clip(0)[::-1].tolist(), vectors.T[::-1][:k]
+    signs = [np.sign(axis[np.abs(axis) >= np.abs(axis).max() - 1e-9][0]) for axis in axes]
+    shares = [variance / sum(variances) if sum(variances) else None for variance in variances[:k]]
+    centre = (mean + origin)[kept]
+    return PrincipalComponents(kept, centre, units[kept], axes * np.c_[signs], variances[:k], shares)

@@ -42,6 +42,20 @@ class KernelMap:
 
         return numpy_column(decide, "double", vector)
 
+    def error(self, points: DataFrame) -> DataFrame:
+        """``(kernel, n_landmarks, relative_error)``: how much of the kernel matrix's diagonal the features miss."""
+
+        def exact_and_mapped(vectors: np.ndarray) -> np.ndarray:
+            squares = squared_norms(vectors)
+            exact = _kernel_values(self.kernel, squares, 2 * squares, vectors.shape[1])
+            return np.column_stack([exact, squared_norms(self(vectors))])
+
+        return points.select(numpy_column(exact_and_mapped, "array<double>", "vector").alias("own")).selectExpr(
+            f"'{self.kernel}' AS kernel",
+            f"{len(self.landmarks)} AS n_landmarks",
+            "try_divide(sum(abs(own[0] - own[1])), sum(own[0])) AS relative_error",
+        )
+
 
 def fit_kernel_map(points: DataFrame, kernel: str, n_landmarks: int = 200, seed: int = DEFAULT_SEED) -> KernelMap:
     """Draw landmarks and whiten their kernel matrix. The sigmoid kernel loses its negative directions."""
@@ -57,9 +71,8 @@ def fit_kernel_map(points: DataFrame, kernel: str, n_landmarks: int = 200, seed:
     return KernelMap(kernel, landmarks, vectors[:, kept] / np.sqrt(values[kept]))
 
 
-def support_vector_margin(cases: DataFrame, kernel: str, cost: float = 1.0, seed: int = DEFAULT_SEED) -> Column:
+def support_vector_margin(cases: DataFrame, mapping: KernelMap, cost: float = 1.0) -> Column:
     """Train a hinge-loss classifier on 0/1 labels, and return its decision value for ``vector``."""
-    mapping = fit_kernel_map(cases, kernel, seed=seed)
     point = np.zeros(1 + mapping.projection.shape[1])
     is_weight = np.arange(len(point)) > 0
 
@@ -73,7 +86,7 @@ def support_vector_margin(cases: DataFrame, kernel: str, cost: float = 1.0, seed
 
     with TrainingRows(cases.select("vector", "label"), min_rows_per_task=5000) as rows:
         for width in CORNER_WIDTHS:
-            point = newton_minimize(partial(objective, width), point, tolerance=1e-2, max_passes=15).point
+            point = newton_minimize(partial(objective, width), point, tolerance=1e-2).point
     return mapping.margin(point[1:], float(point[0]))
 
 
@@ -85,9 +98,14 @@ def rounded_hinge(inputs: np.ndarray, shortfall: np.ndarray, width: float) -> tu
 
 
 def _kernel_matrix(kernel: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    products, gamma = row_product(left, right.T), 1 / left.shape[1]
+    squares = squared_norms(left)[:, None] + squared_norms(right)
+    return _kernel_values(kernel, row_product(left, right.T), squares, left.shape[1])
+
+
+def _kernel_values(kernel: str, products: np.ndarray, squares: np.ndarray, width: int) -> np.ndarray:
+    """The kernel of pairs of vectors, given their inner products and the sums of their squared lengths."""
     if kernel == "poly":
-        return (gamma * products) ** 3
+        return (products / width) ** 3
     if kernel == "rbf":
-        return np.exp(gamma * (2 * products - squared_norms(left)[:, None] - squared_norms(right)))
-    return np.tanh(gamma * products) if kernel == "sigmoid" else products
+        return np.exp((2 * products - squares) / width)
+    return np.tanh(products / width) if kernel == "sigmoid" else products

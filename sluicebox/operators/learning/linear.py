@@ -15,10 +15,12 @@ from sluicebox.functions.arrays import argmax
 from sluicebox.functions.numeric import add_all
 from sluicebox.operators.blocks import Block, NoTrainingRows, TrainingRows, numpy_column
 from sluicebox.operators.dense import row_product, sigmoid, softmax, with_intercept
-from sluicebox.runtime import collect_at_most
+from sluicebox.runtime import NotConverged, collect_at_most
 
 MAX_CLASSES = 10_000
 MIN_DEVIATION = 0.001
+NEGLIGIBLE_GAIN = 1e-12
+SHORT_STEP = 1e-3
 
 
 class Optimum(NamedTuple):
@@ -34,22 +36,28 @@ def newton_minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]],
     start: np.ndarray,
     tolerance: float = 1e-9,
-    max_passes: int = 30,
+    max_passes: int = 500,
 ) -> Optimum:
-    """Minimise a convex function that gives its value, gradient and Hessian, halving steps that overshoot."""
-    point, step, best = start, np.zeros_like(start), Optimum(start, math.inf, np.eye(len(start)), False)
+    """Minimise a convex function that gives its value, gradient and Hessian, halving steps that overshoot.
+
+    It ends when the steps are within the tolerance, or gain nothing any more. If they are still long by then, the
+    function has no minimum but flattens out for ever.
+    """
+    point, step, best = start, np.zeros_like(start), math.inf
     for _ in range(max_passes):
         value, gradient, hessian = objective(point - step)
-        if value > best.value + 1e-12 * abs(best.value):
+        if value > best + NEGLIGIBLE_GAIN * abs(best):
             step /= 2
             continue
-        point, best = point - step, Optimum(point - step, float(value), hessian, False)
+        point, best = point - step, float(value)
         scale = np.sqrt(np.diag(hessian)) + np.finfo(float).eps
         solution, _, rank, _ = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale, rcond=1e-12)
         step = solution / scale
-        if (np.abs(step) <= tolerance * (1 + np.abs(point))).all():
-            return best._replace(is_unique=rank == len(point))
-    return best
+        length = (np.abs(step) / (1 + np.abs(point))).max()
+        if length <= tolerance or gradient @ step <= NEGLIGIBLE_GAIN * (1 + abs(best)):
+            has_arrived = length <= max(tolerance, SHORT_STEP)
+            return Optimum(point - step * has_arrived, best, hessian, has_arrived and rank == len(point))
+    raise NotConverged(f"Newton steps were still longer than {tolerance} after {max_passes} passes")
 
 
 @dataclass(frozen=True)
@@ -136,12 +144,17 @@ class SoftmaxLayer:
         return softmax(row_product(vectors.astype(float), self.weights) + self.biases)
 
 
-def fit_softmax_layer(cases: DataFrame, penalty: float = 1e-3, max_iterations: int = 50) -> SoftmaxLayer:
+def fit_softmax_layer(
+    cases: DataFrame, penalty: float = 1e-3, tolerance: float = 1e-4, max_iterations: int = 2000
+) -> SoftmaxLayer:
     """Multinomial logistic regression by MLlib, over the labels that occur."""
     classes = distinct_labels(cases)
     position = F.array_position(F.lit(classes).cast("array<int>"), F.col("label")) - 1
     indexed = cases.select(array_to_vector(F.col("vector")).alias("features"), position.alias("label"))
-    model = LogisticRegression(family="multinomial", regParam=penalty, maxIter=max_iterations).fit(indexed)
+    regression = LogisticRegression(family="multinomial", regParam=penalty, tol=tolerance, maxIter=max_iterations)
+    model = regression.fit(indexed)
+    if model.summary.totalIterations >= max_iterations:
+        raise NotConverged(f"the softmax layer was still changing after {max_iterations} iterations")
     return SoftmaxLayer(classes, model.coefficientMatrix.toArray().T, np.nan_to_num(model.interceptVector.toArray()))
 
 

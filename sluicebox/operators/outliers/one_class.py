@@ -6,29 +6,28 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.blocks import Block, TrainingRows
 from sluicebox.operators.dense import with_intercept
-from sluicebox.operators.learning.kernels import KernelMap, fit_kernel_map, rounded_hinge
+from sluicebox.operators.learning.kernels import KernelMap, rounded_hinge
 from sluicebox.operators.learning.linear import newton_minimize
 from sluicebox.operators.ordering import exact_quantiles
-from sluicebox.runtime import DEFAULT_SEED, materialize
+from sluicebox.runtime import materialize
 
 # Width of the hinge's rounded corner, as a share of the mean kernel value; each fit starts the next.
 SMOOTHING_STAGES = (0.3, 0.03)
 
 
-def one_class_margins(points: DataFrame, nu: float, n_landmarks: int = 256, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``margin`` and ``is_outlier`` for an RBF boundary that leaves out about the share ``nu``.
+def one_class_margins(points: DataFrame, nu: float, mapping: KernelMap) -> DataFrame:
+    """Add ``margin`` and ``is_outlier`` for a kernel's boundary that leaves out about the share ``nu``.
 
     The weights minimise the primal objective with a slightly rounded hinge, which Newton steps solve in a few
     scans. The offset is then the exact optimum for those weights: the quantile of the scores at ``nu``.
     """
-    mapping = fit_kernel_map(points, "rbf", n_landmarks, seed)
     with TrainingRows(points.select("vector")) as rows:
         centre = rows.sum(lambda block: mapping(block["vector"]).sum(axis=0)) / rows.count
         share = min(max(nu, 0.5 / rows.count), 1 - 0.5 / rows.count)
         solution = np.concatenate([[0], centre])
         for smoothing in SMOOTHING_STAGES:
             objective = _objective(rows, mapping, share, smoothing * (centre @ centre))
-            solution = newton_minimize(objective, solution, tolerance=1e-4, max_passes=20).point
+            solution = newton_minimize(objective, solution, tolerance=1e-4).point
 
     scored = materialize(points.withColumn("margin", mapping.margin(solution[1:], 0.0)))
     (offset,) = exact_quantiles(scored, "margin", [nu])

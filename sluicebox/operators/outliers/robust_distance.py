@@ -11,9 +11,10 @@ from sluicebox.operators.blocks import Block, TrainingRows, numpy_column
 from sluicebox.operators.dense import mean_and_covariance, row_product, squared_norms, sums_by_index, with_intercept
 from sluicebox.operators.features import second_moments
 from sluicebox.operators.ordering import row_numbers
-from sluicebox.runtime import materialize
+from sluicebox.runtime import NotConverged, materialize
 
-MAX_STEPS = 60
+MAX_STEPS = 1000
+MIN_SHRINKAGE = 1e-5
 SHELLS_PER_DOUBLING = 64
 N_SHELLS = 16 * SHELLS_PER_DOUBLING
 
@@ -34,10 +35,13 @@ class Ellipsoid:
         """Squared Mahalanobis distance of a column."""
         return numpy_column(self.squared_distances, "double", vector)
 
-    def log_determinant(self) -> float:
-        """Minus infinity if the covariance is singular."""
-        values, _ = self._spectrum()
-        return float(np.log(values).sum()) if len(values) == len(self.mean) else -math.inf
+    def rank(self) -> int:
+        """The number of directions in which it is not flat."""
+        return len(self._spectrum()[0])
+
+    def log_volume(self) -> float:
+        """The logarithm of the covariance's determinant over those directions."""
+        return float(np.log(self._spectrum()[0]).sum())
 
     def _spectrum(self) -> tuple[np.ndarray, np.ndarray]:
         values, axes = np.linalg.eigh(self.covariance)
@@ -113,15 +117,15 @@ def _concentrate(rows: TrainingRows, ellipsoid: Ellipsoid, n_support: int) -> El
         products = (extended[:, :, None] * extended[:, None, :]).reshape(len(extended), -1)
         return sums_by_index(np.minimum(depth.astype(int), N_SHELLS - 1), products, N_SHELLS)
 
+    volume = math.inf
     for _ in range(MAX_STEPS):
         shells = rows.sum(shell_moments)
         counts = shells[:, 0]
         shares = ((n_support - counts.cumsum() + counts) / np.maximum(counts, 1)).clip(0, 1)
         refitted = Ellipsoid(*mean_and_covariance((shares @ shells).reshape(len(ellipsoid.mean) + 1, -1)))
-        is_flat = math.isinf(refitted.log_determinant())
-        if is_flat and math.isfinite(ellipsoid.log_determinant()):
-            break
-        if np.allclose(refitted.covariance, ellipsoid.covariance, rtol=1e-4, atol=1e-6):
-            break
+        previous, volume = volume, refitted.log_volume()
+        has_collapsed = refitted.rank() < ellipsoid.rank() == len(ellipsoid.mean)
+        if has_collapsed or (refitted.rank() >= ellipsoid.rank() and volume > previous - MIN_SHRINKAGE):
+            return ellipsoid
         ellipsoid = refitted
-    return ellipsoid
+    raise NotConverged(f"the ellipsoid was still shrinking after {MAX_STEPS} steps")

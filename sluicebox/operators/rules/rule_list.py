@@ -3,6 +3,7 @@
 Every question that the learner asks of the data is one counting pass. Only the counts leave the executors.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,16 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.seeded import uniform
-from sluicebox.operators.blocks import Block, TrainingRows, numpy_column
-from sluicebox.runtime import DEFAULT_SEED, collect_at_most, spread
+from sluicebox.operators.blocks import Block, TrainingRows
+from sluicebox.runtime import DEFAULT_SEED, collect_at_most
 
 PRUNE_SHARE = 1 / 3
 SURPLUS_BITS = 64
 MAX_FACTS = 30_000
 
-# A rule must cover this share of its label, which keeps the list readable however many cases there are.
-MIN_COVERED_SHARE = 0.001
-
 # Further conditions must raise a rule's precision by this much. Below it they only dodge a few wrong labels,
 # and break one good rule into dozens.
 MIN_PRECISION_GAIN = 0.01
@@ -62,7 +60,7 @@ def fit_rule_list(cases: DataFrame, key: str, traits: Sequence[str], label: str,
         return RuleList([({}, labels[-1] if labels else None)])
     stated = cases.select(F.posexplode(F.array(*traits))).dropna().distinct()
     facts = sorted(map(tuple, collect_at_most(stated, MAX_FACTS, "trait values")))
-    coded = spread(cases).select(
+    coded = cases.select(
         _fact_numbers(traits, facts).alias("facts"),
         (F.array_position(F.lit(labels), F.col(label)) - 1).alias("label"),
         (uniform(seed, F.lit("prune"), key) < PRUNE_SHARE).alias("prunes"),
@@ -78,12 +76,13 @@ def fit_rule_list(cases: DataFrame, key: str, traits: Sequence[str], label: str,
 
 def _fact_numbers(traits: Sequence[str], facts: Sequence[tuple[int, str]]) -> Column:
     """The number of each trait's fact; a null gets one beyond all facts."""
-    numbers = {fact: number for number, fact in enumerate(facts)}
 
-    def look_up(rows: np.ndarray) -> np.ndarray:
-        return np.array([[numbers.get(fact, len(numbers)) for fact in enumerate(row)] for row in rows.tolist()])
+    def look_up(position: int, trait: str) -> Column:
+        numbers = {value: number for number, (own, value) in enumerate(facts) if own == position}
+        table = F.from_json(F.lit(json.dumps(numbers)), "map<string, short>")
+        return F.coalesce(F.try_element_at(table, F.col(trait)), F.lit(len(facts)).cast("short"))
 
-    return numpy_column(look_up, "array<short>", F.array(*traits))
+    return F.array(*(look_up(*entry) for entry in enumerate(traits)))
 
 
 class _Coverage(NamedTuple):
@@ -151,12 +150,12 @@ class _ClassLearner:
         return self._drop_costly(rules if revised == rules else self._cover(revised))
 
     def _cover(self, rules: list[_Rule]) -> list[_Rule]:
-        """Add rules for the cases not yet covered, until one is wrong or trifling, or the list gets too costly."""
+        """Add rules for the cases not yet covered, until one is mostly wrong or the description gets too long."""
         (shortest,) = self._lengths([rules])
         while True:
             ((rule, covered),) = self._grow_and_prune([(rules, ())], _Coverage.precision)
             is_mostly_wrong = covered.errors_saved() < 0 or covered.misses >= covered.hits
-            if not rule or is_mostly_wrong or covered.hits < MIN_COVERED_SHARE * self.total.hits:
+            if not rule or is_mostly_wrong:
                 return rules
             (length,) = self._lengths([[*rules, rule]])
             if length > shortest + SURPLUS_BITS:

@@ -1,5 +1,8 @@
 """Learn from logged agent steps, offline: episode scores, replay batches and action values."""
 
+import copy
+import itertools
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,10 +17,12 @@ from sluicebox.operators.features import fit_standard_scaler, grid_cell
 from sluicebox.operators.joins import with_totals
 from sluicebox.operators.learning.networks import Adam, Network
 from sluicebox.operators.ordering import top_k_per_group, trailing_mean
-from sluicebox.runtime import DEFAULT_SEED, materialize
+from sluicebox.runtime import DEFAULT_SEED, NotConverged, materialize
 
 N_ACTIONS = 2
 MAX_STATES = 1_000_000
+REFITS_PER_CHECK = 10
+RATE_DECAY = 0.8
 
 
 def episode_scores(steps: DataFrame, window: int = 20, target: float = 150.0) -> DataFrame:
@@ -78,13 +83,15 @@ def fitted_q(
     width: int,
     hidden: Sequence[int] = (24, 24),
     discount: float = 0.95,
-    refits: int = 60,
+    tolerance: float = 0.01,
+    max_refits: int = 2000,
     seed: int = DEFAULT_SEED,
 ) -> Column:
     """Fitted Q iteration (Ernst, Geurts and Wehenkel 2005); returns the value of each action in ``obs``.
 
     Each scan computes targets from the current network. It then refits the last layer to them by least
-    squares (Levine et al. 2017) and moves the hidden layers by one Adam step.
+    squares (Levine et al. 2017) and moves the hidden layers by an ever smaller Adam step. It ends once ten refits
+    change the logged states' values, in the root mean square, by less than ``tolerance`` times their possible range.
     """
     names = [f"x{i}" for i in range(width)]
     scaler = fit_standard_scaler(steps.select(*(F.col("obs")[i].alias(name) for i, name in enumerate(names))), names)
@@ -99,7 +106,15 @@ def fitted_q(
     with TrainingRows(examples, min_rows_per_task=20_000) as rows:
         low, high = rows.frame.agg(F.least(F.min("reward"), F.lit(0)), F.greatest(F.max("reward"), F.lit(0))).first()
         limits = low / (1 - discount), high / (1 - discount)
-        for _ in range(refits):
+        earlier = None
+        for refit in itertools.count():
+            if refit % REFITS_PER_CHECK == 0:
+                change = math.inf if earlier is None else rows.sum(partial(_squared_change, earlier, network, limits))
+                if math.sqrt(change / rows.count) <= tolerance * (limits[1] - limits[0]):
+                    break
+                if refit >= max_refits:
+                    raise NotConverged(f"the action values were still changing after {refit} refits")
+                earlier, optimizer.rate = copy.deepcopy(network), optimizer.rate * RATE_DECAY
             gradients, squares, crosses = rows.sum(partial(_bellman_statistics, network, discount, limits))
             solution = (
                 np.linalg.solve(squares + 1e-4 * rows.count * np.eye(squares.shape[1]), crosses[:, :, None])[:, :, 0].T
@@ -117,6 +132,11 @@ def _target_sums(future: np.ndarray, block: Block) -> list[np.ndarray]:
     return [np.bincount(cell, own, len(future) * N_ACTIONS).reshape(-1, N_ACTIONS) for own in weights]
 
 
+def _squared_change(earlier: Network, network: Network, limits: tuple[float, float], block: Block) -> float:
+    before, after = (own.forward(block["obs"])[-1].clip(*limits) for own in (earlier, network))
+    return np.square(after - before).mean(axis=1).sum()
+
+
 def _bellman_statistics(network: Network, discount: float, limits: tuple[float, float], block: Block):
     future = network.forward(block["next_obs"])[-1].max(axis=1).clip(*limits)
     targets = block["reward"] + discount * future * ~block["done"]

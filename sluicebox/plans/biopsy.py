@@ -1,14 +1,18 @@
 """Jobs that clean, describe, split and rebalance tissue cases."""
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import vector_of
 from sluicebox.operators import profiling
-from sluicebox.operators.features import fit_range_scaler, label_codes
+from sluicebox.operators.features import fit_principal_components, fit_range_scaler, label_codes
 from sluicebox.operators.joins import join_aggregate
 from sluicebox.operators.learning.rebalance import smote
 from sluicebox.operators.sampling import stratified_split
+from sluicebox.plans import model_job
 from sluicebox.runtime import DEFAULT_SEED, materialize
 from sluicebox.sources.files import read_csv, read_json_records, read_numbered_lines
 from sluicebox.sources.outputs import OutputFolder
@@ -16,6 +20,9 @@ from sluicebox.sources.tables import BIOPSY_SCORES, SCHEMAS, has_table, read_tab
 
 POSITIVE_DIAGNOSIS = "malignant"
 EXPORT_SCHEMA = SCHEMAS["biopsy_cases"].replace("diagnosis string", "label int")
+COMPONENT_SCHEMA = (
+    "component int, feature string, loading double, component_sd double, variance_share double, cumulative_share double"
+)
 
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +70,7 @@ def clean_export(
     clean = join_aggregate(raw.dropna(), codes, "diagnosis").select(
         "case_id", "group_no", "sample_id", "label", *BIOPSY_SCORES
     )
-    return read_csv(spark, output.write_csv("complete_cases", clean), EXPORT_SCHEMA)
+    return output.export_csv("complete_cases", clean)
 
 
 def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +78,27 @@ def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.pairwise_correlations(read_table(spark, data_dir, "biopsy_cases"), BIOPSY_SCORES)
 
 
+@model_job(COMPONENT_SCHEMA)
+def principal_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All principal components of the standardised scores, with their loadings and the variance that each explains.
+
+    Constant scores are left out. Every case's place on all components is published as ``case_coordinates``.
+    """
+    cases = complete_cases(spark, data_dir)
+    fit = fit_principal_components(cases, scale=True)
+    coordinates = F.array(*(fit.score(F.col("vector"), i) for i in range(len(fit.axes)))).cast("array<double>")
+    OutputFolder(spark, output_dir).write_parquet(
+        "case_coordinates", cases.select(F.col("id").alias("case_id"), coordinates.alias("coordinates"))
+    )
+    components = zip(fit.axes.tolist(), fit.variances, fit.shares, itertools.accumulate(fit.shares))
+    loadings = [
+        (number, BIOPSY_SCORES[feature], loading, math.sqrt(variance), share, cumulative)
+        for number, (axis, variance, share, cumulative) in enumerate(components, start=1)
+        for feature, loading in zip(fit.features, axis)
+    ]
+    return spark.createDataFrame(loadings, COMPONENT_SCHEMA)
+
+
 def scaled_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A test set and five training folds that keep class shares, with scores scaled by the training range."""
     split = split_and_scale(complete_cases(spark, data_dir), seed)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.operators.features import fit_principal_components
+from sluicebox.operators.learning.kernels import fit_kernel_map
 from sluicebox.operators.ordering import exact_quantiles
 from sluicebox.operators.outliers.isolation import isolation_scores
 from sluicebox.operators.outliers.local_factor import local_outlier_factors
@@ -12,7 +13,7 @@ from sluicebox.operators.outliers.robust_distance import robust_distances
 from sluicebox.operators.outliers.voting import flag_aucs, weighted_vote
 from sluicebox.plans import model_job
 from sluicebox.plans.biopsy import complete_cases
-from sluicebox.runtime import DEFAULT_SEED, map_concurrently, materialize, spread
+from sluicebox.runtime import DEFAULT_SEED, frees_scratch, map_concurrently, materialize, spread
 from sluicebox.sources.outputs import OutputFolder
 from sluicebox.sources.tables import BIOPSY_SCORES
 
@@ -57,10 +58,17 @@ def local_outliers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 @model_job("case_id long, margin double, is_outlier boolean")
-def boundary_outliers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Cases outside a smooth boundary that leaves out about as many cases as are malignant."""
-    cases = complete_cases(spark, data_dir)
-    return _by_case(one_class_margins(spread(cases), _expected_share(cases), seed=seed))
+def boundary_outliers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_landmarks: int = 256, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Cases outside a smooth boundary that leaves out about as many cases as are malignant.
+
+    The kernel is approximated through ``n_landmarks`` cases; the report ``kernel_error`` tells how closely.
+    """
+    cases = spread(complete_cases(spark, data_dir))
+    mapping = fit_kernel_map(cases, "rbf", n_landmarks, seed)
+    OutputFolder(spark, output_dir).report(kernel_error=mapping.error(cases))
+    return _by_case(one_class_margins(cases, _expected_share(cases), mapping))
 
 
 def isolation_outliers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -71,13 +79,14 @@ def isolation_outliers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return scored.withColumns({"is_outlier": F.col("score") > usual, "is_extreme": F.col("score") > extreme})
 
 
+@frees_scratch
 def outlier_tagging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each case with four detectors' flags and their AUC-weighted vote as the CSV ``tagged_cases``."""
     output = OutputFolder(spark, output_dir)
     detectors = {
         "robust_flag": lambda: robust_distance_outliers(spark, data_dir, output.root),
         "lof_flag": lambda: local_outliers(spark, data_dir),
-        "svm_flag": lambda: boundary_outliers(spark, data_dir),
+        "svm_flag": lambda: boundary_outliers(spark, data_dir, output.root),
         "forest_flag": lambda: isolation_outliers(spark, data_dir),
     }
 

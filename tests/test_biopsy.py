@@ -1,11 +1,14 @@
 import numpy as np
 import pytest
 
-from sluicebox.operators.learning.kernels import support_vector_margin
+from sluicebox.operators.learning.kernels import fit_kernel_map, support_vector_margin
+from sluicebox.operators.learning.linear import newton_minimize
 from sluicebox.operators.learning.rebalance import smote
 from sluicebox.plans import biopsy, biopsy_models, biopsy_sql
+from sluicebox.runtime import NotConverged
 from sluicebox.sources.outputs import OutputFolder
-from tests.support import assert_matches_sql, distance_matrix, points_frame
+from sluicebox.sources.tables import BIOPSY_SCORES
+from tests.support import assert_matches_sql, assert_same_rows, distance_matrix, points_frame
 
 JOBS = [
     (biopsy.clean_export, biopsy_sql.COMPLETE_CASES),
@@ -128,8 +131,40 @@ def test_kernels_classify_held_out_cases(spark, small_dir, cases):
 def test_rbf_kernel_separates_a_ring_from_its_centre(spark):
     vectors = np.random.default_rng(1).uniform(-3, 3, (600, 2))
     points = points_frame(spark, vectors).selectExpr("*", "int(hypot(vector[0], vector[1]) > 2) AS label")
-    scored = points.where("id >= 400").withColumn("margin", support_vector_margin(points.where("id < 400"), "rbf"))
+    training = points.where("id < 400")
+    coarse, fine = (fit_kernel_map(training, "rbf", n_landmarks) for n_landmarks in (5, 200))
+    scored = points.where("id >= 400").withColumn("margin", support_vector_margin(training, fine))
     assert scored.where("int(margin > 0) = label").count() >= 190
+    assert fine.error(points).first().relative_error < 0.001 and coarse.error(points).first().relative_error > 0.3
+
+
+def test_a_minimisation_that_runs_out_of_passes_says_so():
+    def quartic(x):
+        return (x**4).sum(), 4 * x**3, np.diag(12 * x**2)
+
+    assert newton_minimize(quartic, np.ones(1)).point == pytest.approx([0], abs=1e-3)
+    with pytest.raises(NotConverged):
+        newton_minimize(quartic, np.ones(1), max_passes=3)
+
+
+def test_standardised_components_worked_by_hand(spark, make_tables, tmp_path):
+    # The two scores that vary have a correlation of 0.5, however far the first is shifted and stretched.
+    vectors = np.array([[2_000_000_000 + 7 * x, y, *[4] * 7] for x, y in ((1, 1), (2, 3), (3, 2))])
+    table = biopsy.principal_components(spark, make_tables(biopsy_cases=case_rows([0] * 3, vectors)), str(tmp_path))
+    first, second, half = "clump_thickness", "cell_size_uniformity", 0.5**0.5
+    leading, trailing = (1.5**0.5, 0.75, 0.75), (half, 0.25, 1.0)
+    expected = [(1, first, half, *leading), (1, second, half, *leading), (2, first, half, *trailing)]
+    assert_same_rows(table.collect(), [*expected, (2, second, -half, *trailing)])
+    places = spark.read.parquet(OutputFolder(spark, str(tmp_path)).latest("case_coordinates"))
+    assert_same_rows(places.collect(), [(0, [-2 * half, 0.0]), (1, [half, -half]), (2, [half, half])])
+    assert biopsy.principal_components(spark, make_tables(biopsy_cases=case_rows([0], vectors[:1]))).isEmpty()
+
+
+def test_all_components_rebuild_the_correlation_matrix(spark, small_dir, cases):
+    table = biopsy.principal_components(spark, small_dir).toPandas()
+    scaled = table.assign(entry=table.loading * table.component_sd).pivot(index="component", columns="feature")
+    factors = scaled.entry[list(BIOPSY_SCORES)].to_numpy()
+    assert np.allclose(factors.T @ factors, np.corrcoef(np.stack(cases.vector).T))
 
 
 def test_regressor_search_keeps_up_with_least_squares(spark, small_dir, cases, tmp_path):
