@@ -1,21 +1,24 @@
 """Topic models on a term matrix with a pruned, and therefore small, vocabulary."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluicebox.functions.seeded import random_index
 from sluicebox.operators.blocks import Block, TrainingRows, numpy_column
 from sluicebox.runtime import DEFAULT_SEED, collect_at_most, materialize, spread
 
 MAX_VOCABULARY = 5000
-SOLVER_SWEEPS = 30
+LEARNING_DECAY = 0.51
+
+# A document's topic counts, and the factors of a least-squares problem, are refined until they move less than this.
+COUNT_TOLERANCE = 1e-3
+SOLVER_TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -28,93 +31,112 @@ class Topics:
 
 def lda_topics(
     matrix: DataFrame,
-    key: Sequence[str],
+    keys: DataFrame,
     k: int = 20,
     passes: int = 5,
-    batches_per_pass: int = 10,
+    n_batches: int = 10,
     learning_offset: float = 50.0,
     seed: int = DEFAULT_SEED,
 ) -> Topics:
-    """Online latent Dirichlet allocation by MLlib on the counts ``n``. Both kinds of weights sum to 1."""
-    vocabulary = _vocabulary(matrix)
-    if not vocabulary:
-        return _no_topics(matrix, key)
-    bags = matrix.groupBy(*key).agg(
-        F.flatten(F.collect_list(F.array_repeat("term", F.col("n").cast("int")))).alias("bag")
-    )
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "bag", "features").transform(spread(materialize(bags)))
-    model = LDA(
-        k=k,
-        optimizer="online",
-        maxIter=passes * batches_per_pass,
-        subsamplingRate=1 / batches_per_pass,
-        learningOffset=learning_offset,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(counts)
-    weights = model.topicsMatrix().toArray().T
-    return Topics(
-        _ranked_terms(matrix.sparkSession, weights / weights.sum(axis=1, keepdims=True), vocabulary),
-        model.transform(counts).select(*key, vector_to_array(F.col("topicDistribution")).alias("weights")),
-    )
+    """Online latent Dirichlet allocation (Hoffman, Blei and Bach 2010) of the counts ``n`` of the documents ``keys``.
+
+    The documents are dealt into batches, so that each pass learns from every one; MLlib draws its batches at random.
+    Both kinds of weights sum to 1, and a document without terms has the even mix.
+    """
+    vocabulary, documents = _sparse_rows(matrix, keys, "n")
+    topics, prior = np.random.default_rng(seed).gamma(100, 0.01, (k, len(vocabulary))), 1 / k
+    if vocabulary:
+        dealt = documents.select("entries", random_index(seed, n_batches, *keys.columns).alias("batch"))
+        with TrainingRows(dealt) as rows:
+            sizes = sorted(rows.frame.groupBy("batch").count().collect())
+            for step, (batch, size) in enumerate(sizes * passes, start=1):
+                counts = rows.sum(partial(_expected_counts, _geometric_means(topics), prior), F.col("batch") == batch)
+                topics += (prior + counts * rows.count / size - topics) / (learning_offset + step) ** LEARNING_DECAY
+
+    def mixes(counts: np.ndarray) -> np.ndarray:
+        return _shares(_topic_counts(counts, _geometric_means(topics), prior))
+
+    return _topics(_shares(topics), vocabulary, documents, mixes)
 
 
 def nmf_topics(
-    matrix: DataFrame,
-    key: Sequence[str],
-    k: int = 20,
-    l1: float = 0.05,
-    l2: float = 0.05,
-    max_passes: int = 50,
-    tolerance: float = 1e-4,
+    matrix: DataFrame, keys: DataFrame, k: int = 20, l1: float = 0.05, l2: float = 0.05, tolerance: float = 1e-4
 ) -> Topics:
     """Non-negative W and H that minimise |X - WH|² / 2 + l1 * sums + l2 * squares / 2, X being ``tfidf``.
 
-    H is model-sized. W is never stored: each pass solves for it block by block and returns the two small
-    products that the next H needs. The first H comes from the leading singular vectors of X.
+    H is model-sized. W is never stored: each pass solves for it block by block and returns the two small products
+    that the next H needs, until a pass gains less than the share ``tolerance``. The first H comes from the leading
+    singular vectors of X. A document of ``keys`` without terms has weights of 0.
     """
-    vocabulary = _vocabulary(matrix)
-    if not vocabulary:
-        return _no_topics(matrix, key)
-    spark, width = matrix.sparkSession, len(vocabulary)
-    columns = spark.createDataFrame(pa.table({"term": vocabulary, "column": range(width)}))
-    entries = F.map_from_entries(F.collect_list(F.struct("column", "tfidf"))).alias("entries")
-    documents = materialize(matrix.join(F.broadcast(columns), "term").groupBy(*key).agg(entries))
+    vocabulary, documents = _sparse_rows(matrix, keys, "tfidf")
+    width = len(vocabulary)
+    topics = np.zeros((k, width))
 
-    def mix(rows: np.ndarray) -> np.ndarray:
-        return _solve(topics @ topics.T, topics @ rows.T, np.zeros((k, len(rows))), l1, l2)
+    def mixes(rows: np.ndarray) -> np.ndarray:
+        return _solve(topics @ topics.T, topics @ rows.T, np.zeros((k, len(rows))), l1, l2).T
 
     def products(block: Block) -> tuple[np.ndarray, np.ndarray, float]:
         rows = block["entries"].dense(width)
-        weights = mix(rows)
-        return weights @ weights.T, weights @ rows, l1 * weights.sum() + l2 * (weights**2).sum() / 2
+        weights = mixes(rows)
+        return weights.T @ weights, weights.T @ rows, l1 * weights.sum() + l2 * (weights**2).sum() / 2
 
     def gram(block: Block) -> np.ndarray:
         rows = block["entries"].dense(width)
         return rows.T @ rows
 
-    with TrainingRows(documents.select("entries")) as training:
-        term_products, objective = training.sum(gram), np.inf
-        topics = _singular_start(term_products, k)
-        for _ in range(max_passes):
-            square, cross, penalty = training.sum(products)
-            topics = _solve(square, cross, topics, l1, l2)
-            error = np.trace(term_products) / 2 + (topics * (square @ topics / 2 - cross)).sum()
-            previous, objective = objective, error + penalty + l1 * topics.sum() + l2 * (topics**2).sum() / 2
-            if previous - objective < tolerance * objective:
-                break
-    weights = numpy_column(lambda sparse: mix(sparse.dense(width)).T, "array<double>", "entries")
-    return Topics(_ranked_terms(spark, topics, vocabulary), documents.select(*key, weights.alias("weights")))
+    if vocabulary:
+        with TrainingRows(documents.select("entries")) as training:
+            term_products = training.sum(gram)
+            topics, previous, objective = _singular_start(term_products, k), np.inf, np.finfo(float).max
+            while previous - objective > tolerance * abs(objective):
+                square, cross, penalty = training.sum(products)
+                topics = _solve(square, cross, topics, l1, l2)
+                error = np.trace(term_products) / 2 + (topics * (square @ topics / 2 - cross)).sum()
+                previous, objective = objective, error + penalty + l1 * topics.sum() + l2 * (topics**2).sum() / 2
+    return _topics(topics, vocabulary, documents, mixes)
+
+
+def _geometric_means(dirichlets: np.ndarray) -> np.ndarray:
+    """exp(E[ln share]) for each entry of some rows of Dirichlet parameters."""
+    return np.exp(_digamma(dirichlets) - _digamma(dirichlets.sum(axis=1, keepdims=True) + np.finfo(float).tiny))
+
+
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """By its asymptotic series, four places further on."""
+    far = x + 4
+    return np.log(far) - 1 / (2 * far) - (1 - 0.1 / far**2) / (12 * far**2) - sum(1 / (x + i) for i in range(4))
+
+
+def _shares(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)
+
+
+def _topic_counts(counts: np.ndarray, topics: np.ndarray, prior: float) -> np.ndarray:
+    """The Dirichlet parameters of each document's mix, by coordinate ascent from an even start."""
+    mixes, moving = np.ones((len(counts), len(topics))), np.arange(len(counts))
+    while len(moving):
+        shares = _geometric_means(mixes[moving])
+        refined = prior + shares * (counts[moving] / (shares @ topics + 1e-100) @ topics.T)
+        mixes[moving], moving = refined, moving[np.abs(refined - mixes[moving]).mean(axis=1) > COUNT_TOLERANCE]
+    return mixes
+
+
+def _expected_counts(topics: np.ndarray, prior: float, block: Block) -> np.ndarray:
+    counts = block["entries"].dense(topics.shape[1])
+    shares = _geometric_means(_topic_counts(counts, topics, prior))
+    return topics * (shares.T @ (counts / (shares @ topics + 1e-100)))
 
 
 def _solve(square: np.ndarray, cross: np.ndarray, start: np.ndarray, l1: float, l2: float) -> np.ndarray:
     """Penalised non-negative least squares for many columns at once, by coordinate descent."""
     solution = start.copy()
-    for _ in range(SOLVER_SWEEPS):
+    while True:
+        before = solution.copy()
         for i, row in enumerate(solution):
             slope = square[i] @ solution - cross[i] + l1 + l2 * row
             np.maximum(row - slope / max(square[i, i] + l2, 1e-12), 0, out=row)
-    return solution
+        if np.abs(solution - before).max() <= SOLVER_TOLERANCE * solution.max():
+            return solution
 
 
 def _singular_start(term_products: np.ndarray, k: int) -> np.ndarray:
@@ -125,8 +147,20 @@ def _singular_start(term_products: np.ndarray, k: int) -> np.ndarray:
     return np.pad(np.maximum(sides, 0), ((0, k - len(sides)), (0, 0)))
 
 
-def _vocabulary(matrix: DataFrame) -> list[str]:
-    return sorted(row.term for row in collect_at_most(matrix.select("term").distinct(), MAX_VOCABULARY, "terms"))
+def _sparse_rows(matrix: DataFrame, keys: DataFrame, value: str) -> tuple[list[str], DataFrame]:
+    """The sorted terms, and for every key ``entries``: a map, perhaps empty, from a term's position to its value."""
+    vocabulary = sorted(row.term for row in collect_at_most(matrix.select("term").distinct(), MAX_VOCABULARY, "terms"))
+    columns = matrix.sparkSession.createDataFrame(list(enumerate(vocabulary)), "column int, term string")
+    entries = F.map_from_entries(F.collect_list(F.struct("column", value))).alias("entries")
+    filled = matrix.join(F.broadcast(columns), "term").groupBy(keys.columns).agg(entries)
+    every = keys.join(filled, keys.columns, "left").withColumn("entries", F.coalesce("entries", F.create_map()))
+    return vocabulary, materialize(every)
+
+
+def _topics(weights: np.ndarray, vocabulary: list[str], documents: DataFrame, mixes: Callable) -> Topics:
+    of_document = numpy_column(lambda sparse: mixes(sparse.dense(len(vocabulary))), "array<double>", "entries")
+    mixed = spread(documents).withColumn("weights", of_document).drop("entries")
+    return Topics(_ranked_terms(documents.sparkSession, weights, vocabulary), mixed)
 
 
 def _ranked_terms(spark: SparkSession, weights: np.ndarray, vocabulary: list[str]) -> DataFrame:
@@ -136,9 +170,3 @@ def _ranked_terms(spark: SparkSession, weights: np.ndarray, vocabulary: list[str
     )
     rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "term"))
     return spark.createDataFrame(table).withColumn("term_rank", rank)
-
-
-def _no_topics(matrix: DataFrame, key: Sequence[str]) -> Topics:
-    return Topics(
-        _ranked_terms(matrix.sparkSession, np.zeros((0, 0)), []), matrix.selectExpr(*key, "array(0D) weights")
-    )

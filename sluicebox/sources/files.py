@@ -1,5 +1,6 @@
 """Readers for delimited text, JSON records and folders of whole files."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,16 +69,29 @@ def scan_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
 
 
 def scan_mail_tree(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """``(file_path, raw_text)`` of the files ``ROOT/OWNER/FOLDER/NAME`` in the given folders.
+    """``(file_path, raw_text)`` of the files directly in a folder of one of the given names, at any depth.
 
-    DataFrame readers treat names that start with an underscore as hidden, and archives keep sent mail in
-    ``_sent_mail``. A pattern that spells the folder out and ends at the files gets past that.
+    Paths start with the root's own name, and a text that is not UTF-8 is null. DataFrame readers treat names that
+    start with an underscore as hidden, and archives keep sent mail in ``_sent_mail``. A pattern per depth that spells
+    the folder out and ends at the files gets past that.
     """
-    pattern = f"{root.rstrip('/')}/*/{{{','.join(folders)}}}/*"
     file_system, top = hadoop_path(spark, root)
+    if not file_system.exists(top):
+        raise FileNotFoundError(root)
     prefix = file_system.makeQualified(top).getParent().toString().rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("ignoreCorruptFiles", True).load(pattern)
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("raw_text"),
-    )
+
+    def matches_anything(pattern: str) -> bool:
+        return len(file_system.globStatus(hadoop_path(spark, pattern)[1]) or ()) > 0
+
+    files = spark.createDataFrame([], "file_path string, raw_text string")
+    for depth in itertools.count():
+        parents = root.rstrip("/") + "/*" * depth
+        if not matches_anything(f"{parents}/*/*"):
+            return files
+        if matches_anything(pattern := f"{parents}/{{{','.join(folders)}}}/*"):
+            found = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True).select(
+                F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
+                F.try_validate_utf8(F.col("content").cast("string")),
+            )
+            # The pattern also matches subfolders, whose files belong to a later depth or to none.
+            files = files.union(found.where(F.size(F.split("file_path", "/")) == depth + 3))
