@@ -1,70 +1,92 @@
-"""Run a caller's own Python functions over a frame, in Arrow batches."""
+"""Run a caller's own Python functions over a frame, in Arrow batches.
 
+Whatever a function raises on, or gives a result of the wrong type for, is skipped and counted: a row for the hooks on
+values and rows, and all rows of the group for those on groups.
+"""
+
+import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
-from typing import Any
+from functools import partial, reduce
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sluicebox.operators.joins import join_aggregate
 from sluicebox.runtime import materialize
 
 MAX_GROUP_ROWS = 1_000_000
 
+_FAILURE = "_error string, _n_rows long"
 
-def map_values(column: Column | str, function: Callable[[Any], Any], kind: str) -> Column:
-    """A function applied to each non-null value. The result is null where the function raises."""
-    data_type = DataType.fromDDL(kind)
-    arrow_type = to_arrow_type(data_type)
 
-    def attempt(value: Any) -> Any:
-        try:
-            return None if value is None else function(value)
-        except Exception:
-            return None
+class Outcome(NamedTuple):
+    """A hook's result, and ``(error, n_rows)`` with the number of skipped input rows per type of exception."""
+
+    rows: DataFrame
+    failures: DataFrame
+
+
+def map_values(frame: DataFrame, column: str, function: Callable[[Any], Any], name: str, kind: str) -> Outcome:
+    """Add the column ``name`` of the DDL type ``kind``: a function of each value of a column. Null stays null."""
+    schema = StructType.fromDDL(f"value {kind}, {_FAILURE}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(value: Any) -> list[dict]:
+        return [{"value": None if value is None else function(value)}]
 
     def run(values: pa.Array) -> pa.Array:
-        return pa.array([attempt(value) for value in values.to_pylist()], arrow_type)
+        return _attempt_each(apply, values.to_pylist(), arrow_schema).to_struct_array()
+
+    results = frame.withColumn("_result", F.arrow_udf(run, schema)(column))
+    return _outcome(results.select(frame["*"], F.col("_result.value").alias(name), "_result._error", "_result._n_rows"))
+
+
+def flat_map_rows(frame: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> Outcome:
+    """Turn each row into any number of rows."""
+    with_failures = StructType.fromDDL(f"{schema}, {_FAILURE}")
+    arrow_schema = to_arrow_schema(with_failures)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_attempt_each(function, batch.to_pylist(), arrow_schema) for batch in batches)
 
-    return F.arrow_udf(run, data_type)(column)
+    return _outcome(frame.mapInArrow(run, with_failures))
 
 
 def group_reduce(
     frame: DataFrame, by: Sequence[str], column: str, combine: Callable[[Any, Any], Any], name: str
-) -> DataFrame:
+) -> Outcome:
     """Repeat a custom aggregate of a column's non-null values on each row of its group.
 
     ``combine`` must be associative and commutative. It runs first within each batch and then over the
     partial results as they stream past in key order, so a group may have any size.
     """
     keyed = frame.withColumn("_group", F.to_json(F.struct(*by)))
-    values = keyed.select("_group", F.col(column).alias(name)).dropna()
+    values = keyed.select("_group", F.col(column).alias(name)).dropna().selectExpr("*", "string(NULL) AS _error")
     schema = to_arrow_schema(values.schema)
 
-    def fold(pairs: Iterable[tuple[str, Any]]) -> dict[str, Any]:
-        groups: dict[str, list] = {}
-        for key, value in pairs:
-            groups.setdefault(key, []).append(value)
-        return {key: reduce(combine, members) for key, members in groups.items()}
+    def both(one: dict, other: dict) -> dict:
+        if one["_error"] or other["_error"]:
+            return one if one["_error"] else other
+        try:
+            return {**one, name: pa.scalar(combine(one[name], other[name]), schema.field(name).type).as_py()}
+        except Exception as error:
+            return {**one, "_error": type(error).__name__}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_group = []
-        for batch in filter(len, batches):
-            keys = batch["_group"].to_pylist()
-            folded = fold([*open_group, *zip(keys, batch[name].to_pylist())])
-            open_group = [(keys[-1], folded.pop(keys[-1]))]
-            yield pa.record_batch([list(folded), list(folded.values())], schema=schema)
-        for key, value in open_group:
-            yield pa.record_batch([[key], [value]], schema=schema)
+    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        folded = (reduce(both, group) for _, group in itertools.groupby(rows, itemgetter("_group")))
+        while some := list(itertools.islice(folded, 10_000)):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
-    partial = values.mapInArrow(run, values.schema)
-    complete = partial.repartition("_group").sortWithinPartitions("_group").mapInArrow(run, values.schema)
-    return join_aggregate(keyed, complete, "_group", "left").drop("_group")
+    partial_results = values.mapInArrow(lambda batches: fold(own.sort_by("_group") for own in batches), values.schema)
+    complete = partial_results.repartition("_group").sortWithinPartitions("_group").mapInArrow(fold, values.schema)
+    return _outcome(join_aggregate(keyed, complete, "_group", "left").drop("_group").withColumn("_n_rows", F.lit(1)))
 
 
 def group_apply(
@@ -73,35 +95,42 @@ def group_apply(
     function: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
     max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
+) -> Outcome:
     """Turn each whole group into any rows. Group sizes are checked first, as a group must fit in a task."""
     oversized = frame.groupBy(*by).count().where(F.col("count") > max_group_rows).first()
     if oversized:
         raise ValueError(f"{oversized} exceeds {max_group_rows} rows; aggregate first, or use group_reduce")
-    return frame.groupBy(*by).applyInPandas(function, schema)
+    with_failures = StructType.fromDDL(f"{schema}, {_FAILURE}")
+    wanted, arrow_schema = to_arrow_schema(StructType.fromDDL(schema)), to_arrow_schema(with_failures)
+
+    def run(group: pa.Table) -> pa.Table:
+        try:
+            result = pa.Table.from_pandas(function(group.to_pandas()), wanted, preserve_index=False)
+        except Exception as error:
+            return pa.Table.from_pylist([{"_error": type(error).__name__, "_n_rows": len(group)}], arrow_schema)
+        return pa.concat_tables([arrow_schema.empty_table(), result], promote_options="default")
 
+    return _outcome(frame.groupBy(*by).applyInArrow(run, with_failures))
 
-def flat_map_rows(
-    frame: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str
-) -> tuple[DataFrame, DataFrame]:
-    """Turn each row into any number of rows. A row on which the function raises gives none.
 
-    Returns the new rows, and ``(error, n_rows)`` with the number of skipped rows per type of exception.
-    """
-    with_errors = f"{schema}, _error string"
-    arrow_schema = to_arrow_schema(DataType.fromDDL(with_errors))
+def _attempt_each(function: Callable[[Any], Iterable[dict]], inputs: list, schema: pa.Schema) -> pa.RecordBatch:
+    """The rows for all inputs. Only if some do not fit the schema are the results checked one by one."""
 
-    def attempt(row: dict) -> list[dict]:
+    def attempt(produce: Callable[[Any], Iterable[dict]], given: Any) -> list[dict]:
         try:
-            return list(function(row))
+            return list(produce(given))
         except Exception as error:
-            return [{"_error": type(error).__name__}]
+            return [{"_error": type(error).__name__, "_n_rows": 1}]
+
+    typed = partial(pa.RecordBatch.from_pylist, schema=schema)
+    results = [attempt(function, given) for given in inputs]
+    try:
+        return typed([row for rows in results for row in rows])
+    except (pa.ArrowException, OverflowError, TypeError):
+        return typed([row for rows in results for row in attempt(lambda own: typed(own).to_pylist(), rows)])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [result for row in batch.to_pylist() for result in attempt(row)]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    results = materialize(frame.mapInArrow(run, with_errors))
-    failures = results.groupBy(F.col("_error").alias("error")).agg(F.count("*").alias("n_rows")).dropna()
-    return results.where("_error IS NULL").drop("_error"), failures
+def _outcome(results: DataFrame) -> Outcome:
+    table = materialize(results)
+    failures = table.groupBy(F.col("_error").alias("error")).agg(F.sum("_n_rows").alias("n_rows")).dropna()
+    return Outcome(table.where("_error IS NULL").drop("_error", "_n_rows"), failures)

@@ -41,24 +41,25 @@ def recipient_domains(file: dict) -> Iterator[dict]:
 
 
 def hook_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(finding, subject, value)`` from one function per hook, and the number of rows on which one failed."""
+    """``(finding, subject, value)`` from one function per hook, and the numbers of rows on which they failed."""
     sales = read_table(spark, data_dir, "retail_lines").where(is_sale())
-    spellings = sales.select("description").distinct().groupBy(hooks.map_values("description", fold_spelling, "string"))
-    packs = hooks.group_reduce(
-        sales.select("stock_code", "quantity").distinct(), ["stock_code"], "quantity", math.gcd, "pack"
-    )
-    days = sales.groupBy("country", F.col("invoice_date").cast("date").alias("day")).agg(
-        F.sum("quantity").alias("units")
-    )
-    domains, failures = hooks.flat_map_rows(
-        spread(read_table(spark, data_dir, "mail_files")), recipient_domains, "subject string"
-    )
+    quantities = sales.select("stock_code", "quantity").distinct()
+    days = sales.groupBy("country", F.to_date("invoice_date").alias("day")).agg(F.sum("quantity").alias("units"))
+    files = spread(read_table(spark, data_dir, "mail_files"))
+
+    spellings = hooks.map_values(sales.select("description").distinct(), "description", fold_spelling, "name", "string")
+    packs = hooks.group_reduce(quantities, ["stock_code"], "quantity", math.gcd, "pack")
+    peaks = hooks.group_apply(days.dropna(), ["country"], weekly_peaks, "subject string, value long")
+    domains = hooks.flat_map_rows(files, recipient_domains, "subject string")
     findings = {
-        "spellings_of_product": spellings.count(),
-        "pack_size": packs.select("stock_code", "pack").distinct(),
-        "record_week": hooks.group_apply(days.dropna(), ["country"], weekly_peaks, "subject string, value long"),
-        "mail_to_domain": domains.groupBy("subject").count(),
-        "skipped_mail_files": failures,
+        "spellings_of_product": spellings.rows.groupBy("name").count(),
+        "skipped_descriptions": spellings.failures,
+        "pack_size": packs.rows.select("stock_code", "pack").distinct(),
+        "skipped_quantities": packs.failures,
+        "record_week": peaks.rows,
+        "skipped_days": peaks.failures,
+        "mail_to_domain": domains.rows.groupBy("subject").count(),
+        "skipped_mail_files": domains.failures,
     }
     return union_all(
         [rows.toDF("subject", "value").select(F.lit(name).alias("finding"), "*") for name, rows in findings.items()]

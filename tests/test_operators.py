@@ -84,11 +84,9 @@ def test_totals_split_a_hot_key_over_tasks(spark, lopsided):
 
 
 def test_blocked_join_equals_a_plain_join(spark):
-    sized = joins.with_totals(
-        spark.range(90).selectExpr("id", "greatest(id % 9, 6) AS key"), ["key"], size=F.count("*")
-    )
-    left, right = sized.toDF("a", "key", "size"), sized.toDF("b", "key", "size")
-    blocked = joins.blocked_join(left, right, "key", "size", block_rows=16)
+    left = spark.range(90).selectExpr("id AS a", "greatest(id % 9, 6) AS key")
+    right = spark.range(200).selectExpr("id AS b", "if(id < 99, greatest(id % 8, 6), 9) AS key")
+    blocked = joins.blocked_join(left, right, "key", block_rows=16)
     assert_same_rows(blocked.collect(), left.join(right, "key").select(blocked.columns).collect())
 
 
@@ -124,7 +122,9 @@ def test_partial_sums_merge_in_a_tree(spark, monkeypatch):
     vectors = np.random.default_rng(0).normal(size=(50, 3))
     with blocks.TrainingRows(points_frame(spark, vectors), min_rows_per_task=1) as rows:
         totals = rows.sum(lambda block: {"n": len(block["id"]), "sums": block["vector"].sum(axis=0)})
+        each = rows.sum_each(lambda block: list(block["vector"].sum(axis=0)), lambda i, total: i + total)
     assert totals["n"] == 50 and np.allclose(totals["sums"], vectors.sum(axis=0))
+    assert np.allclose(each, vectors.sum(axis=0) + [0, 1, 2])
 
 
 def test_training_state_outlives_the_cache(spark):
@@ -137,26 +137,38 @@ def test_training_state_outlives_the_cache(spark):
 
 def test_value_and_row_hooks_skip_failures(spark):
     frame = spark.createDataFrame([("2",), ("x",), (None,), ("0",)], "text string")
-    assert [row[0] for row in frame.select(hooks.map_values("text", int, "int")).collect()] == [2, None, None, 0]
+    rows, failures = hooks.map_values(frame, "text", int, "n", "int")
+    assert dict(rows.collect()) == {"2": 2, None: None, "0": 0} and failures.collect() == [("ValueError", 1)]
+    rows, failures = hooks.map_values(frame.coalesce(1), "text", {"2": 2, "x": "no number", "0": 0}.get, "n", "int")
+    assert rows.count() == 3 and failures.collect() == [("ArrowInvalid", 1)]
     rows, failures = hooks.flat_map_rows(frame, lambda row: ({"i": i} for i in range(int(row["text"]))), "i int")
     assert sorted(rows.collect()) == [(0,), (1,)] and dict(failures.collect()) == {"ValueError": 1, "TypeError": 1}
 
 
 def test_group_hooks_and_their_size_check(lopsided):
-    reduced = hooks.group_reduce(lopsided, ["key"], "id", lambda a, b: a + b, "total")
+    reduced, _ = hooks.group_reduce(lopsided, ["key"], "id", lambda a, b: a + b, "total")
     assert joins.with_totals(reduced, ["key"], wanted=F.sum("id")).where("total = wanted").count() == 60_000
 
     def size(group):
         return pd.DataFrame({"n": [len(group)]})
 
     assert (
-        hooks.group_apply(lopsided.where("key < 2"), ["key"], size, "n long").orderBy("n").collect()
+        hooks.group_apply(lopsided.where("key < 2"), ["key"], size, "n long").rows.orderBy("n").collect()
         == [(60,), (30_000,)]
     )
     with pytest.raises(ValueError, match="key=0"):
         hooks.group_apply(lopsided, ["key"], size, "n long", max_group_rows=1000)
 
 
+def test_a_failing_group_is_skipped_and_its_rows_are_counted(spark):
+    frame = spark.createDataFrame([("a", 2), ("a", 3), ("b", 0), ("b", 0), ("b", 5), (None, 1)], "key string, x long")
+    rows, failures = hooks.group_reduce(frame, ["key"], "x", lambda a, b: a * b * b // b, "product")
+    assert_same_rows(rows.collect(), [("a", 2, 6), ("a", 3, 6), (None, 1, 1)])
+    assert failures.collect() == [("ZeroDivisionError", 3)]
+    rows, failures = hooks.group_apply(frame, ["key"], lambda own: pd.DataFrame({"y": [6 // min(own.x)]}), "y long")
+    assert sorted(rows.collect()) == [(3,), (6,)] and failures.collect() == [("ZeroDivisionError", 3)]
+
+
 def test_hook_examples_match_plain_computations(spark, small_dir):
     findings = custom.hook_examples(spark, small_dir).toPandas().set_index(["finding", "subject"]).value
     sales = read_table(spark, small_dir, "retail_lines").where(transactions.is_sale()).toPandas()
