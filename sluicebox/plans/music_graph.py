@@ -7,10 +7,10 @@ from sluicebox.operators.graph.edges import undirected
 from sluicebox.operators.joins import union_all
 from sluicebox.operators.recommend.listening import listen_edges
 from sluicebox.plans import ensure
-from sluicebox.runtime import map_concurrently, materialize
+from sluicebox.runtime import frees_scratch, map_concurrently, materialize
 from sluicebox.sources.files import read_delimited
 from sluicebox.sources.outputs import OutputFolder
-from sluicebox.sources.stored import StoredTable
+from sluicebox.sources.stored import DEFAULT_BUCKETS, StoredTable
 from sluicebox.sources.tables import SCHEMAS, read_table
 
 INPUTS = ("listens", "friendships", "artists")
@@ -19,7 +19,7 @@ INPUTS = ("listens", "friendships", "artists")
 class MusicGraph:
     """Node tables ``user`` and ``artist`` and edge tables ``listen`` and ``friend`` under one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         layout = {
             "user": ("user_id long", ["user_id"]),
@@ -27,9 +27,10 @@ class MusicGraph:
             "listen": (SCHEMAS["listens"], ["user_id", "artist_id", "weight"]),
             "artist": (SCHEMAS["artists"], ["artist_id"]),
         }
-        self.tables = {kind: StoredTable(spark, f"{folder}/{kind}", *shape) for kind, shape in layout.items()}
-        self._names = StoredTable(spark, f"{folder}/known_names", *layout["artist"])
+        self.tables = {kind: StoredTable(spark, f"{folder}/{kind}", *own, n_buckets) for kind, own in layout.items()}
+        self._names = StoredTable(spark, f"{folder}/known_names", *layout["artist"], n_buckets)
 
+    @frees_scratch
     def load(self, listens: DataFrame, friendships: DataFrame, artists: DataFrame) -> None:
         """Merge one batch. Nodes go first, so that a stop at any point leaves no edge without its ends.
 
@@ -40,10 +41,11 @@ class MusicGraph:
         ensure(artists.groupBy("artist_id").count().where("count > 1").dropna().isEmpty(), "an artist is listed twice")
         self._names.merge(artists.dropna(subset=["artist_id"]))
 
-        artist_ids = heard.select("artist_id").union(self.tables["artist"].history().select("artist_id")).distinct()
+        renamed = self.tables["artist"].history(artists.select("artist_id"))
+        artist_ids = heard.select("artist_id").union(renamed.select("artist_id")).distinct()
         self._merge(
             user=heard.select("user_id").union(friends.selectExpr("explode(array(user_id, friend_id))")),
-            artist=artist_ids.join(self._names.read(), "artist_id", "left"),
+            artist=artist_ids.join(self._names.read(artist_ids), "artist_id", "left"),
         )
         self._merge(listen=heard, friend=friends)
 
@@ -62,11 +64,18 @@ class MusicGraph:
         map_concurrently(self.spark, lambda kind: self.tables[kind].merge(rows[kind]), rows)
 
 
-def load_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None, from_tsv: bool = False) -> DataFrame:
+def load_graph(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    from_tsv: bool = False,
+    n_buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
     """Merge a data folder, as one batch, into the graph under the output folder, and return the whole graph.
 
     Loading again, or in other batches, gives the same graph. With ``from_tsv`` the folder holds ``NAME.tsv``
-    files with headers. Rows that cannot become an edge are set aside as ``rejected_rows``.
+    files with headers. Rows that cannot become an edge are set aside as ``rejected_rows``. Every load of one
+    graph must name the same ``n_buckets``, the partitions of its tables: allow one per gigabyte.
     """
     listens, friendships, artists = (
         read_delimited(spark, f"{data_dir}/{name}.tsv", SCHEMAS[name], sep="\t", quoted=False)
@@ -83,7 +92,7 @@ def load_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None
     output.write_parquet("rejected_rows", set_aside)
     output.report(rejected=set_aside.groupBy("source").agg(F.count("*").alias("n_rows")))
 
-    graph = MusicGraph(spark, f"{output.root}/graph")
+    graph = MusicGraph(spark, f"{output.root}/graph", n_buckets)
     graph.load(listens, friendships, artists)
     graph.check_keys()
     return graph.rows()

@@ -3,47 +3,62 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluicebox.operators.ordering import top_k_per_group
 from sluicebox.runtime import hadoop_path
 
+DEFAULT_BUCKETS = 8
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table that only ever gains files: a change appends the new row, and readers see each key's latest.
 
-    A write costs as much as its changes, whatever the table's size. Writing a batch twice, wholly or in part,
-    changes nothing that a reader sees, so a job may stop at any point and simply run again.
+    Rows lie in ``n_buckets`` partitions by a hash of their first key column, so a small batch reads only the few that
+    hold its keys; the number must never change. Writing a batch twice, wholly or in part, changes nothing that a
+    reader sees, so a job may stop at any point and simply run again.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    n_buckets: int = 1
 
-    def history(self) -> DataFrame:
-        """Every row ever written, with its ``version``."""
-        schema = f"{self.schema}, version long"
+    def history(self, among: DataFrame | None = None) -> DataFrame:
+        """Every row ever written, with its ``version``; optionally only where some leading key columns match."""
+        schema = f"{self.schema}, version long, bucket int"
         file_system, folder = hadoop_path(self.spark, self.path)
         if not file_system.exists(folder):
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(self.path)
-
-    def read(self, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The latest row of each key; optionally only where some key columns match, or as of before a version."""
-        rows = self.history() if before is None else self.history().where(F.col("version") < before)
+            return self.spark.createDataFrame([], schema).limit(0).drop("bucket")
+        rows = self.spark.read.schema(schema).parquet(self.path)
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        return top_k_per_group(rows, self.key, [F.desc("version")], 1, "_age").drop("version", "_age")
+            buckets = [row[0] for row in among.select(self._bucket()).distinct().collect()]
+            rows = rows.where(F.col("bucket").isin(buckets)).join(among, among.columns, "left_semi")
+        return rows.select(*StructType.fromDDL(self.schema).names, "version")
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key in :meth:`history`."""
+        return self.latest(self.history(among))
 
-    def upsert(self, changes: DataFrame, version: int) -> None:
+    def latest(self, history: DataFrame) -> DataFrame:
+        """The latest row of each key in some part of the history."""
+        return top_k_per_group(history, self.key, [F.desc("version")], 1, "_age").drop("version", "_age")
+
+    def upsert(self, changes: DataFrame, version: int | Column) -> None:
         """Store rows, at most one per key, that replace those of lower versions."""
-        changes.withColumn("version", F.lit(version).cast("long")).write.mode("append").parquet(self.path)
+        placed = changes.withColumns({"version": F.lit(version).cast("long"), "bucket": self._bucket()})
+        placed.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self.path)
 
     def merge(self, rows: DataFrame) -> None:
         """Store those of some rows, at most one per key, that are new or differ from the current ones."""
-        (latest,) = self.history().agg(F.max("version")).first()
-        current = self.read()
-        self.upsert(rows.select(*current.columns).subtract(current), 0 if latest is None else latest + 1)
+        history = self.history(rows.select(*self.key))
+        current = self.latest(history)
+        version = history.agg(F.zeroifnull(F.max("version") + 1)).scalar()
+        self.upsert(rows.select(*current.columns).subtract(current), version)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.key[0]).cast("string")), F.lit(self.n_buckets))

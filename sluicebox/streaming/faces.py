@@ -1,9 +1,12 @@
 """Label the faces in arriving video frames, in whatever order the frames come."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sluicebox.operators.joins import join_aggregate
 from sluicebox.operators.media import faces
 from sluicebox.runtime import discard, materialize
+from sluicebox.sources.stored import StoredTable
 from sluicebox.streaming.feed import Feed
 
 _LABEL_SCHEMA = "clip string, frame_no int, source_frame int, names array<string>, boxes array<array<int>>"
@@ -16,11 +19,11 @@ def label_faces(feed: Feed, gallery_files: DataFrame) -> DataFrame:
     own examined faces, and writes its frames and any earlier arrivals that a late examined frame now serves.
     """
     gallery = faces.index_gallery(gallery_files)
-    table = feed.table("face_labels", _LABEL_SCHEMA, faces.FRAME_KEY)
+    table = feed.table("face_labels", _LABEL_SCHEMA, faces.FRAME_KEY, is_looked_up=True)
 
     def label(batch: DataFrame, number: int) -> None:
         arrived = materialize(batch)
-        stored = materialize(table.read(among=arrived.select("clip").distinct(), before=number))
+        stored = materialize(_frames_at_stake(table, arrived, number))
         sourced = faces.with_source_frames(
             arrived.select(faces.FRAME_KEY).union(stored.select(faces.FRAME_KEY)).distinct()
         )
@@ -31,3 +34,13 @@ def label_faces(feed: Feed, gallery_files: DataFrame) -> DataFrame:
 
     feed.start("face_labels", faces.video_frames(feed.rows("media_files")), label).awaitTermination()
     return table.read()
+
+
+def _frames_at_stake(table: StoredTable, arrived: DataFrame, number: int) -> DataFrame:
+    """The stored frames of each clip from the last examined one before its first arrival: few, unless that is late."""
+    firsts = arrived.groupBy("clip").agg(F.min("frame_no").alias("first"))
+    history = join_aggregate(table.history(firsts.select("clip")).where(F.col("version") < number), firsts, "clip")
+    held = history.where(faces.is_examined() & (F.col("frame_no") <= F.col("first")))
+    starts = held.groupBy("clip").agg(F.max("frame_no").alias("start"))
+    recent = join_aggregate(history, starts, "clip", "left").where("frame_no >= coalesce(start, first)")
+    return table.latest(recent.drop("first", "start"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sluicebox.session import session_settings
-from sluicebox.sources.stored import StoredTable
+from sluicebox.sources.stored import DEFAULT_BUCKETS, StoredTable
 from sluicebox.sources.tables import SCHEMAS
 
 
@@ -17,6 +17,7 @@ class Feed:
 
     Without an ``interval``, such as ``"1 minute"``, a job works off the files that are there and returns.
     ``state_partitions`` takes the place of the session's shuffle partitions; the first start fixes it for good.
+    So it does ``n_buckets``, the partitions of the tables that batches look keys up in: allow one per gigabyte.
     """
 
     spark: SparkSession
@@ -25,15 +26,17 @@ class Feed:
     files_per_batch: int = 1000
     interval: str | None = None
     state_partitions: int | None = None
+    n_buckets: int = DEFAULT_BUCKETS
 
     def rows(self, table: str) -> DataFrame:
         """The arriving rows, under the fixed schema of an input table."""
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.input_dir)
 
-    def table(self, name: str, schema: str, key: Sequence[str]) -> StoredTable:
+    def table(self, name: str, schema: str, key: Sequence[str], is_looked_up: bool = False) -> StoredTable:
         """A stored table in the state folder."""
-        return StoredTable(self.spark, f"{self.state_dir}/tables/{name}", schema, key)
+        n_buckets = self.n_buckets if is_looked_up else 1
+        return StoredTable(self.spark, f"{self.state_dir}/tables/{name}", schema, key, n_buckets)
 
     def start(self, name: str, changes: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch of new or changed rows, with its number, to a function that may see it twice."""

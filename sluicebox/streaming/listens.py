@@ -25,9 +25,8 @@ def merge_listens(feed: Feed, artists: DataFrame) -> DataFrame:
     The table itself is the only state. A batch rewrites just the pairs for which it brings a new weight, so a
     redelivered row or a replayed batch changes nothing.
     """
-    table = feed.table(
-        "listens", "user_id long, artist_id long, weights array<int>, plays long, artist_name string", _PAIR
-    )
+    schema = "user_id long, artist_id long, weights array<int>, plays long, artist_name string"
+    table = feed.table("listens", schema, _PAIR, is_looked_up=True)
 
     def merge(batch: DataFrame, number: int) -> None:
         rejected = batch.where("weight IS NULL").groupBy(F.lit(number).cast("long").alias("batch"), *_PAIR)

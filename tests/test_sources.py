@@ -12,6 +12,7 @@ from sluicebox.sources.files import read_json_records
 from sluicebox.sources.gml import ingest_graphs
 from sluicebox.sources.models import load_model
 from sluicebox.sources.outputs import OutputFolder
+from sluicebox.sources.stored import StoredTable
 from sluicebox.sources.workbooks import read_workbooks
 
 SHEET_SCHEMA = "code string, n int, at timestamp_ntz"
@@ -106,6 +107,35 @@ def test_only_own_intermediate_tables_are_discarded(spark, tmp_path):
     assert not own_file.exists() and theirs.count() == 2
 
 
+def test_a_call_frees_all_its_tables_but_the_result(spark):
+    given, files = runtime.materialize(spark.range(3)), []
+
+    def copy(frame):
+        files.extend((table := runtime.materialize(frame)).inputFiles())
+        return table
+
+    @runtime.frees_scratch
+    def doubled(frame):
+        one, other = runtime.map_concurrently(spark, runtime.frees_scratch(copy), [frame, frame])
+        return one.union(other)
+
+    assert doubled(given).count() == 6 and given.count() == 3
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+
+
+def test_a_small_batch_reads_only_the_stored_partitions_of_its_keys(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id long, value long", ["id"], n_buckets=4)
+    table.merge(spark.range(1).selectExpr("id", "0L AS value"))
+    (own_bucket,) = tmp_path.glob("bucket=*")
+    table.merge(spark.range(100).selectExpr("id", "1L AS value"))
+    assert len(list(tmp_path.glob("bucket=*"))) == 4
+    # The other partitions are deliberately corrupted, so that reading them would fail.
+    for file in set(tmp_path.glob("*/*.parquet")) - set(own_bucket.iterdir()):
+        file.write_bytes(b"broken")
+    table.merge(spark.range(1).selectExpr("id", "2L AS value"))
+    assert table.read(among=spark.range(1)).collect() == [(0, 2)]
+
+
 def test_command_line_lists_and_runs_jobs(spark, tiny_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     cli.main([])
