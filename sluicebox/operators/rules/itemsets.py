@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.numeric import ratio_at_least
-from sluicebox.operators.ordering import running_sums
+from sluicebox.operators.joins import join_aggregate, with_totals
+from sluicebox.operators.ordering import row_numbers
 from sluicebox.runtime import materialize, shuffle_width
 
 
@@ -25,24 +26,24 @@ class Itemsets:
         return F.col(count) / max(self.n_baskets, 1)
 
 
-def mine_itemsets(memberships: DataFrame, min_support: float) -> Itemsets:
+def mine_itemsets(memberships: DataFrame, min_support: float, n_baskets: int | None = None) -> Itemsets:
     """All sets of items, of any size, that at least a share of the baskets hold.
 
-    ``memberships`` has distinct ``(basket, item)`` rows. Rare items go before baskets are gathered, so no
-    basket, however long, holds more than the mean basket size divided by the minimum support.
+    ``memberships`` has distinct ``(basket, item)`` rows; a known ``n_baskets`` saves counting them. Rare items go
+    before baskets are gathered, so no basket holds more than the mean basket size divided by the minimum support.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must lie in (0, 1], not {min_support}")
-    n_baskets = memberships.select("basket").distinct().count()
+    n_baskets = memberships.select("basket").distinct().count() if n_baskets is None else n_baskets
     if not n_baskets:
         return Itemsets(memberships.groupBy(F.array("item")).count().toDF("itemset", "n_baskets"), 0)
     min_count = math.ceil(Fraction(str(min_support)) * n_baskets)
 
-    frequent = materialize(memberships.groupBy("item").count().where(F.col("count") >= min_count))
-    baskets = memberships.join(frequent, "item", "left_semi").groupBy("basket")
-    # Half a basket less keeps the miner's floating-point threshold at exactly min_count.
+    frequent = memberships.groupBy("item").count().where(F.col("count") >= min_count)
+    baskets = join_aggregate(memberships, frequent, "item", "left_semi").groupBy("basket")
+    # Half a basket less keeps the miner's floating-point threshold from rising above min_count.
     miner = FPGrowth(minSupport=(min_count - 0.5) / n_baskets, numPartitions=shuffle_width(memberships))
-    found = miner.fit(materialize(baskets.agg(F.collect_list("item").alias("items")))).freqItemsets
+    found = miner.fit(baskets.agg(F.collect_list("item").alias("items"))).freqItemsets
     table = found.where(F.col("freq") >= min_count).selectExpr("sort_array(items) itemset", "freq n_baskets")
     return Itemsets(materialize(table), n_baskets)
 
@@ -74,10 +75,8 @@ def association_rules(itemsets: Itemsets, min_confidence: float, single_conseque
 
 def rank_by_lift(rules: DataFrame) -> DataFrame:
     """Add ``lift_rank``: 1 plus the number of rules whose lift is higher at nine decimals."""
-    levelled = materialize(rules.withColumn("_level", F.round("lift", 9)))
-    levels = running_sums(levelled.groupBy("_level").count(), [F.desc("_level")], upto=F.col("count"))
-    ranks = levels.selectExpr("_level", "upto - count + 1 AS lift_rank")
-    return levelled.join(ranks, "_level").drop("_level")
+    placed = row_numbers(rules.withColumn("_level", F.round("lift", 9)), [F.desc("_level")], "_place")
+    return with_totals(placed, ["_level"], lift_rank=F.min("_place")).drop("_level", "_place")
 
 
 def _subsets(items: str) -> Column:

@@ -8,8 +8,7 @@ from sluicebox.functions.numeric import to_cents
 from sluicebox.operators import profiling, transactions
 from sluicebox.operators.rules.itemsets import association_rules, mine_itemsets, rank_by_lift
 from sluicebox.plans import ensure
-from sluicebox.runtime import materialize
-from sluicebox.sources.files import read_csv
+from sluicebox.runtime import frees_scratch, map_concurrently, materialize
 from sluicebox.sources.outputs import OutputFolder
 from sluicebox.sources.tables import read_table
 
@@ -69,8 +68,7 @@ def clean_export(spark: SparkSession, data_dir: str, output_dir: str | None = No
     lines = read_table(spark, data_dir, "retail_lines")
     output = OutputFolder(spark, output_dir)
     output.report(missing_values=profiling.missing_by_column(lines))
-    clean = transactions.basket_lines(lines)
-    return read_csv(spark, output.write_csv("clean_lines", clean), clean.schema)
+    return output.export_csv("clean_lines", transactions.basket_lines(lines))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.03) -> DataFrame:
@@ -81,6 +79,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0
     )
 
 
+@frees_scratch
 def product_rules(
     spark: SparkSession,
     data_dir: str,
@@ -89,10 +88,12 @@ def product_rules(
     min_confidence: float = 0.8,
 ) -> DataFrame:
     """Rules "who buys these also buys that", published by descending lift as the CSV data set ``rules``."""
-    clean = materialize(_clean_lines(spark, data_dir))
-    memberships = _memberships(clean)
-    _check_baskets(clean, memberships)
-    found = association_rules(mine_itemsets(memberships, min_support), min_confidence)
+    clean = _clean_lines(spark, data_dir)
+    memberships, expected = map_concurrently(spark, lambda step: step(clean), [_memberships, _census])
+    n_baskets, _, n_empty = built = _census(memberships)
+    ensure(built == expected, f"expected {expected[:2]} baskets and items, but built {built[:2]}")
+    ensure(not n_empty, f"{n_empty} baskets are empty")
+    found = association_rules(mine_itemsets(memberships, min_support, n_baskets), min_confidence)
     single = found.withColumn("consequent", F.col("consequent")[0]).drop("leverage", "conviction")
     rules = materialize(rank_by_lift(single))
     listing = rules.orderBy("lift_rank", "antecedent", "consequent")
@@ -117,9 +118,6 @@ def _memberships(clean: DataFrame) -> DataFrame:
     return materialize(clean.distinct())
 
 
-def _check_baskets(clean: DataFrame, memberships: DataFrame) -> None:
-    census = [F.count_distinct("basket"), F.count_distinct("item")]
-    expected = tuple(clean.agg(*census).first())
-    *found, n_empty = memberships.agg(*census, F.count_if(F.col("item").isNull())).first()
-    ensure(tuple(found) == expected, f"expected {expected} baskets and items, but built {tuple(found)}")
-    ensure(not n_empty, f"{n_empty} baskets are empty")
+def _census(lines: DataFrame) -> tuple[int, int, int]:
+    """The numbers of baskets, of items and of lines without an item."""
+    return tuple(lines.agg(F.count_distinct("basket"), F.count_distinct("item"), F.count_if(F.isnull("item"))).first())

@@ -1,9 +1,12 @@
 import datetime as dt
 import json
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from sluicebox.plans import customers, retail, retail_sql
+from sluicebox.runtime import scratch_path
 from sluicebox.sources.files import read_csv
 from sluicebox.sources.outputs import OutputFolder
 from sluicebox.sources.tables import SchemaError
@@ -67,6 +70,31 @@ def test_rerun_replaces_the_export(spark, make_tables, tmp_path):
     assert {row.n_rows for row in output.read_report("missing_values").collect()} == {2}
 
 
+def test_odd_descriptions_survive_the_export(spark, make_tables, tmp_path):
+    clean = retail.clean_export(spark, make_tables(retail_lines=ODD_LINES), str(tmp_path))
+    written = read_csv(spark, OutputFolder(spark, str(tmp_path)).latest("clean_lines"), clean.schema)
+    quoted = ("1", "a", 'say "hi",\r\nplease')
+    assert sorted(written.collect()) == [quoted, quoted, ("1", "m", ""), ("2", "b", "écru\r\\N"), ("4", "b", "\\N")]
+
+
+def test_rules_worked_by_hand_leave_only_their_own_table(spark, make_tables):
+    baskets = ["ab", "ab", "abc", "ac", "de"]
+    lines = [(str(no), "x", item, 1, SKIPPED_HOUR, 1.0) for no, basket in enumerate(baskets) for item in basket]
+    scratch = Path(urlparse(scratch_path(spark, "probe")).path).parent
+    before = set(scratch.iterdir())
+    assert_same_rows(
+        retail.product_rules(spark, make_tables(retail_lines=lines)).collect(),
+        [
+            (["d"], "e", 1, 0.2, 1.0, 5.0, 1),
+            (["e"], "d", 1, 0.2, 1.0, 5.0, 1),
+            (["b"], "a", 3, 0.6, 1.0, 1.25, 3),
+            (["c"], "a", 2, 0.4, 1.0, 1.25, 3),
+            (["b", "c"], "a", 1, 0.2, 1.0, 1.25, 3),
+        ],
+    )
+    assert len(set(scratch.iterdir()) - before) == 1
+
+
 def test_wrong_columns_fail_before_anything_is_written(spark, tmp_path):
     spark.sql("SELECT 1 AS invoice_no").write.parquet(str(tmp_path / "retail_lines.parquet"))
     with pytest.raises(SchemaError, match="invoice_no should be string but is int; stock_code .* missing"):
