@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.numeric import clip, exact
@@ -46,9 +46,18 @@ def binary_metrics(frame: DataFrame, actual: Column, predicted: Column, by: Sequ
 
 
 def confusion_matrix(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count and share of each pair of ``label`` and ``predicted`` that occurs, for any number of classes."""
+    """The count ``n``, zeros included, of every pair of classes that occur as ``label`` or as ``predicted``.
+
+    Its shares of the label, of the prediction and of all rows follow; a share of nothing is null.
+    """
     counts = frame.groupBy(*by, "label", "predicted").agg(F.count("*").alias("n"))
-    return with_totals(counts, by, total=F.sum("n")).selectExpr(*counts.columns, "n / total AS share")
+    classes = counts.groupBy(*by).agg(F.expr("array_union(collect_set(label), collect_set(predicted)) AS classes"))
+    cells = classes.selectExpr("*", "explode(classes) AS label").selectExpr(*by, "label", "explode(classes)", "0L")
+    filled = counts.union(cells).groupBy(*by, "label", "predicted").agg(F.sum("n").alias("n"))
+    # A window holds at most one row per pair of classes.
+    margins = {"share_of_label": "label", "share_of_predicted": "predicted", "share_of_all": F.isnull("n")}
+    totals = {name: F.sum("n").over(Window.partitionBy(*by, margin)) for name, margin in margins.items()}
+    return filled.withColumns({name: F.try_divide("n", total) for name, total in totals.items()})
 
 
 def multiclass_summary(frame: DataFrame, classes: Sequence[int], by: Sequence[str] = ()) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Validate, prepare, threshold and describe images. Pixels travel as bytes, and nothing here shuffles."""
+"""Validate, crop, resize, threshold and describe images. Pixels travel as bytes, and nothing here shuffles."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,51 +91,104 @@ def pooled_features(side: int, raster: str = "raster") -> Column:
     return numpy_column(describe, "array<double>", raster)
 
 
+def cropped(images: DataFrame) -> DataFrame:
+    """Cut each RGB image to the columns from ``x1`` to before ``x2`` and the rows from ``y1`` to before ``y2``.
+
+    A box counts as far as its image reaches, and one that holds no pixel is dropped.
+    """
+
+    def cut(rasters: np.ndarray, heights: np.ndarray, widths: np.ndarray, boxes: np.ndarray) -> list[bytes]:
+        pairs = zip(map(_rgb, rasters, heights, widths), boxes.tolist())
+        return [image[top:bottom, left:right].tobytes() for image, (left, right, top, bottom) in pairs]
+
+    corners = {"x1": "width", "x2": "width", "y1": "height", "y2": "height"}
+    left, right, top, bottom = (F.least(F.greatest(name, F.lit(0)), side) for name, side in corners.items())
+    raster = numpy_column(cut, "binary", "raster", "height", "width", F.array(left, right, top, bottom))
+    filled = images.where((left < right) & (top < bottom))
+    return filled.withColumns({"raster": raster, "height": bottom - top, "width": right - left})
+
+
+def resized(images: DataFrame, width: Column, height: Column) -> DataFrame:
+    """Resample each RGB image bilinearly to a size, at least one pixel each way. Values are rounded half up."""
+
+    def resize(raster: bytes, old_height: int, old_width: int, new_height: int, new_width: int) -> bytes:
+        sums, divisor = _resample(_rgb(raster, old_height, old_width), int(new_height), int(new_width))
+        return ((2 * sums + divisor) // (2 * divisor)).astype(np.uint8).tobytes()
+
+    height, width = (F.greatest(side, F.lit(1)).cast("int") for side in (height, width))
+    raster = numpy_column(lambda *own: list(map(resize, *own)), "binary", "raster", "height", "width", height, width)
+    return images.withColumns({"raster": raster, "height": height, "width": width})
+
+
 def prepare_for_network(images: DataFrame) -> DataFrame:
     """Shrink RGB images bilinearly to sides that are multiples of 32, and give centred blue, green and red planes."""
 
     def prepare(block: Block) -> Iterator[Block]:
-        for path, image in zip(block["file_path"], _rgb_images(block)):
-            planes = (_shrink(_shrink(image).swapaxes(0, 1)) - CHANNEL_MEANS).T[::-1].astype(np.float32)
-            _, height, width = planes.shape
+        for path, image in zip(block["file_path"], map(_rgb, block["raster"], block["height"], block["width"])):
+            height, width = (side - side % SIDE_MULTIPLE for side in image.shape[:2])
+            centred = np.divide(*_resample(image, height, width)) - CHANNEL_MEANS
+            planes = np.moveaxis(centred, 2, 0)[::-1].astype(np.float32)
             yield {"file_path": [path], "height": [height], "width": [width], "pixels": planes.reshape(1, -1)}
 
-    return flat_map_blocks(_rasters(images), prepare, "file_path string, height int, width int, pixels array<float>")
+    rasters = images.select("file_path", "height", "width", "raster")
+    return flat_map_blocks(rasters, prepare, "file_path string, height int, width int, pixels array<float>")
+
+
+def restore_from_network(tensors: DataFrame, channels_first: bool = True) -> DataFrame:
+    """Undo the centring and channel order of :func:`prepare_for_network`, giving each ``image`` as a PPM file.
+
+    ``pixels`` holds whole planes, or without ``channels_first`` each pixel's blue, green and red in turn. Values are
+    limited to 0..255, as counted in ``n_clipped``, and lose their fraction. A null or NaN value is clipped to 0.
+    """
+
+    def restore(pixels: np.ndarray, height: int, width: int) -> dict:
+        bgr = pixels.reshape(3, height * width).T if channels_first else pixels.reshape(height * width, 3)
+        # Single precision leaves a whole value just beside itself, which must not cost it a level.
+        values = (bgr[:, ::-1] + CHANNEL_MEANS).round(4)
+        valid = np.nan_to_num(values).clip(0, 255)
+        image = b"P6\n%d %d\n255\n" % (width, height) + valid.astype(np.uint8).tobytes()
+        return {"n_clipped": np.count_nonzero(values != valid), "image": image}
+
+    def run(pixels: pa.Array, heights: pa.Array, widths: pa.Array) -> pa.Array:
+        flat = (own.values.to_numpy(zero_copy_only=False) for own in pixels)
+        kind = pa.struct({"n_clipped": pa.int32(), "image": pa.binary()})
+        return pa.array(map(restore, flat, heights.to_pylist(), widths.to_pylist()), kind)
+
+    restored = F.arrow_udf(run, "n_clipped int, image binary")("pixels", "height", "width")
+    return tensors.withColumn("restored", restored).select("file_path", "height", "width", "restored.*")
 
 
 def otsu_masks(images: DataFrame) -> DataFrame:
-    """Binarise RGB images at the grey level with the largest between-class variance (Otsu 1979)."""
+    """Binarise RGB images at the grey level with the largest between-class variance (Otsu 1979).
+
+    ``grey``, ``threshold``, ``n_light`` and ``mask`` take the place of the raster. No column may be null.
+    """
 
     def binarize(block: Block) -> Block:
         rows = []
-        for path, image in zip(block["file_path"], _rgb_images(block)):
-            grey = (image @ GREY_WEIGHTS + 500) // 1000
+        for image in map(_rgb, block["raster"], block["height"], block["width"]):
+            grey = ((image @ GREY_WEIGHTS + 500) // 1000).astype(np.uint8)
             threshold = _otsu_level(np.bincount(grey.ravel()))
             light = grey > threshold
-            rows.append((path, threshold, light.size, light.sum(), (light * np.uint8(255)).tobytes()))
-        return dict(zip(("file_path", "threshold", "n_pixels", "n_light", "mask"), map(list, zip(*rows))))
-
-    return map_blocks(
-        _rasters(images), binarize, "file_path string, threshold int, n_pixels int, n_light int, mask binary"
-    )
-
+            rows.append((grey.tobytes(), threshold, light.sum(), (light * np.uint8(255)).tobytes()))
+        return {**block, **dict(zip(("grey", "threshold", "n_light", "mask"), map(list, zip(*rows))))}
 
-def _rasters(images: DataFrame) -> DataFrame:
-    return images.select("file_path", "height", "width", "raster")
+    carried = images.drop("raster").schema.toDDL()
+    return map_blocks(images, binarize, f"{carried}, grey binary, threshold int, n_light int, mask binary")
 
 
-def _rgb_images(block: Block) -> Iterator[np.ndarray]:
-    for raster, height, width in zip(block["raster"], block["height"], block["width"]):
-        yield np.frombuffer(raster, np.uint8).reshape(height, width, 3)
+def _rgb(raster: bytes, height: int, width: int) -> np.ndarray:
+    return np.frombuffer(raster, np.uint8).reshape(height, width, 3)
 
 
-def _shrink(image: np.ndarray) -> np.ndarray:
-    """Resample the first axis, with pixel centres aligned."""
-    size, target = len(image), len(image) - len(image) % SIDE_MULTIPLE
-    source = ((np.arange(target) + 0.5) * size / target - 0.5).clip(0, size - 1)
-    before = source.astype(int)
-    share = (source - before)[:, None, None]
-    return image[before] * (1 - share) + image[np.minimum(before + 1, size - 1)] * share
+def _resample(image: np.ndarray, height: int, width: int) -> tuple[np.ndarray, int]:
+    """Bilinear samples with pixel centres aligned, as exact fractions: their numerators and their one denominator."""
+    for target in (height, width):
+        size, unit = len(image), 2 * target
+        before, share = np.divmod(((2 * np.arange(target) + 1) * size - target).clip(0, (size - 1) * unit), unit)
+        after, share = np.minimum(before + 1, size - 1), share[:, None, None]
+        image = (image[before] * (unit - share) + image[after] * share).swapaxes(0, 1)
+    return image, 4 * height * width
 
 
 def _otsu_level(histogram: np.ndarray) -> int:

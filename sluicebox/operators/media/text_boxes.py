@@ -1,5 +1,6 @@
 """From a text detector's raw cells to final boxes, as array expressions on each image's own row."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,9 @@ RIGHT_MARGIN, BOTTOM_MARGIN, GROWTH = 10, 15, 20
 _CELL_FIELDS = ("y", "x", "score", "d0", "d1", "d2", "d3", "angle")
 
 
-def text_boxes(images: DataFrame, min_score: float = 0.7, max_overlap: float = 0.3) -> DataFrame:
+def text_boxes(
+    images: DataFrame, min_score: float = 0.7, max_overlap: float = 0.3, carry: Sequence[str] = ()
+) -> DataFrame:
     """Per image, the confident boxes that no stronger kept box covers too much, in the image's own pixels."""
     limit = Fraction(str(max_overlap))
 
@@ -30,7 +33,7 @@ def text_boxes(images: DataFrame, min_score: float = 0.7, max_overlap: float = 0
 
     ordered = images.withColumn("boxes", F.sort_array(F.transform(F.filter("text_cells", is_usable), _box)))
     survivors = F.aggregate("boxes", F.slice("boxes", 1, 0), visit)
-    boxes = ordered.select("file_path", "width", "height", F.posexplode(survivors).alias("place", "box"))
+    boxes = ordered.select("*", F.posexplode(survivors).alias("place", "box"))
     corners = {"x1": "width", "y1": "height", "x2": "width", "y2": "height"}
     return boxes.selectExpr(
         "file_path",
@@ -40,6 +43,7 @@ def text_boxes(images: DataFrame, min_score: float = 0.7, max_overlap: float = 0
             f"int(box.{name} * {side} div ({side} - {side} % {SIDE_MULTIPLE})) AS {name}"
             for name, side in corners.items()
         ),
+        *carry,
     )
 
 

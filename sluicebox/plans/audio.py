@@ -9,6 +9,7 @@ from sluicebox.operators.clustering.ward import ward_linkage
 from sluicebox.operators.joins import union_all
 from sluicebox.operators.learning.autoencoder import fit_autoencoder
 from sluicebox.operators.media import audio
+from sluicebox.operators.media.tags import TAG_FRAMES, read_tracks
 from sluicebox.operators.ordering import row_numbers
 from sluicebox.operators.sampling import mark_leading
 from sluicebox.plans import model_job
@@ -17,7 +18,7 @@ from sluicebox.sources.files import scan_files
 from sluicebox.sources.outputs import OutputFolder
 from sluicebox.sources.tables import read_table
 
-TAGS = ("artist", "song", "album", "release_year")
+TAGS = tuple(TAG_FRAMES)
 
 
 def catalog_and_clips(
@@ -25,7 +26,7 @@ def catalog_and_clips(
 ) -> DataFrame:
     """Publish the sound tracks as the CSV data set ``catalog``, and their seconds 30 to 50 as WAV files in ``clips``.
 
-    With ``audio_dir``, tracks are the WAV files in that folder, whose plain headers hold no tags.
+    With ``audio_dir``, tracks are the WAV files in that folder, with the tags that are embedded in them.
     """
     files = _audio_folder(spark, audio_dir) if audio_dir else read_table(spark, data_dir, "media_files")
     clips, output = materialize(_clips(files)), OutputFolder(spark, output_dir)
@@ -37,6 +38,11 @@ def catalog_and_clips(
     return _publish_catalog(clips, output)
 
 
+def embedded_tags(spark: SparkSession, data_dir: str, extension: str = "wav") -> DataFrame:
+    """Artist, song, album, year and format of every audio file in the data folder, read from the file itself."""
+    return read_tracks(scan_files(spark, data_dir, extension))
+
+
 def spectrograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clip's log power by frame and frequency, scaled to 0..1."""
     return audio.spectrogram_frames(_clips(read_table(spark, data_dir, "media_files")))
@@ -81,9 +87,12 @@ def similarity_tree(
 
 
 def _audio_folder(spark: SparkSession, folder: str) -> DataFrame:
-    no_tags = F.struct(*(F.lit(None).cast("string").alias(tag) for tag in TAGS))
-    placed = {"file_path": F.concat(F.lit(f"{audio.AUDIO_FOLDER}/"), "file_path"), "audio_tags": no_tags}
-    return scan_files(spark, folder, "wav").withColumns(placed)
+    """The files as rows of the media table: tags apart, and the samples behind a plain header."""
+    return read_tracks(scan_files(spark, folder, "wav"), with_samples=True).select(
+        F.concat(F.lit(f"{audio.AUDIO_FOLDER}/"), "file_path").alias("file_path"),
+        wav_file(F.col("samples"), F.col("sample_rate"), F.col("n_channels")).alias("file_bytes"),
+        F.struct(*TAGS).alias("audio_tags"),
+    )
 
 
 def _clips(files: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.arrays import sound_vector
 from sluicebox.functions.media import file_name
 from sluicebox.operators.dense import softmax
+from sluicebox.operators.features import one_hot
 from sluicebox.operators.joins import union_all
 from sluicebox.operators.learning import metrics
 from sluicebox.operators.learning.classifier_networks import HISTORY_SCHEMA, Design, train_classifiers
@@ -25,6 +26,8 @@ from sluicebox.sources.models import load_model, save_model
 from sluicebox.sources.outputs import OutputFolder
 from sluicebox.sources.tables import read_table
 
+Model = Callable[[np.ndarray], np.ndarray]
+
 DIGITS = ImageKind("digits", channels=1, side=28)
 LABELLED_TILES = ImageKind("aerial/train", channels=3, side=32)
 TEST_TILES = ImageKind("aerial/test", channels=3, side=32)
@@ -113,23 +116,38 @@ def digit_scoring(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: Callable[[np.ndarray], np.ndarray] | None = None,
+    model: Model | None = None,
     classes: Sequence[int] = tuple(range(10)),
 ) -> DataFrame:
     """Score every digit with any function from a batch of pixel rows to the probabilities of ``classes``.
 
     Without a model, the nearest-class-mean baseline of the labelled digits is used.
     """
-    digits = spread(_digits(spark, data_dir))
-    if model is None:
-        model = fit_class_means(digits.withColumn("vector", pixel_vector()))
-        classes = model.classes
-    rasters = digits.withColumnRenamed("raster", "vector")
-    scored = materialize(score_batches(rasters, lambda batch: model(unit_pixels(batch)), list(classes)).drop("vector"))
+    scored, classes = _scored_digits(_digits(spark, data_dir), model, classes)
     _report_quality(OutputFolder(spark, output_dir), scored.dropna(subset=["label"]), classes)
     return scored
 
 
+@model_job("label int, predicted int, n long, share_of_label double, share_of_predicted double, share_of_all double")
+def digit_confusion(
+    spark: SparkSession, data_dir: str, model: Model | None = None, classes: Sequence[int] = tuple(range(10))
+) -> DataFrame:
+    """Which digits a model, as in :func:`digit_scoring`, takes for which: its full confusion matrix."""
+    scored, _ = _scored_digits(_digits(spark, data_dir).dropna(), model, classes)
+    return metrics.confusion_matrix(scored)
+
+
+def digit_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_classes: int = 10) -> DataFrame:
+    """Each digit as a network takes it: flat pixels from 0 to 1 and a one-hot label. The pixel range is reported."""
+    digits = spread(_digits(spark, data_dir))
+    pixels, indicators = pixel_vector().cast("array<float>"), one_hot(F.col("label"), n_classes)
+    inputs = digits.select("file_path", "label", pixels.alias("pixels"), indicators.alias("one_hot"))
+    OutputFolder(spark, output_dir).report(
+        pixel_range=inputs.selectExpr("min(array_min(pixels)) AS smallest", "max(array_max(pixels)) AS largest")
+    )
+    return inputs
+
+
 @model_job("file_path string, label int, is_test boolean, predicted int, winner string, cv_accuracy double")
 def digit_classifier_search(
     spark: SparkSession,
@@ -181,6 +199,16 @@ def _digits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _scored_digits(digits: DataFrame, model: Model | None, classes: Sequence[int]) -> tuple[DataFrame, list[int]]:
+    digits = spread(digits)
+    if model is None:
+        model = fit_class_means(digits.withColumn("vector", pixel_vector()))
+        classes = model.classes
+    rasters = digits.withColumnRenamed("raster", "vector")
+    scored = score_batches(rasters, lambda batch: model(unit_pixels(batch)), list(classes))
+    return materialize(scored.drop("vector")), list(classes)
+
+
 def _tile_files(spark: SparkSession, image_dir: str) -> DataFrame:
     files = scan_files(spark, image_dir, TEST_TILES.extension).withColumn(
         "file_path", F.concat(F.lit("aerial/"), "file_path")

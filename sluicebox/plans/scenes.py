@@ -1,11 +1,13 @@
 """The steps around text recognition in photos, and the naming of faces in video."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.text import tidy_recognized
 from sluicebox.operators.media import faces
-from sluicebox.operators.media.images import ImageKind, otsu_masks, prepare_for_network
+from sluicebox.operators.media.images import SIDE_MULTIPLE, ImageKind, cropped, otsu_masks, prepare_for_network, resized
 from sluicebox.operators.media.text_boxes import text_boxes
 from sluicebox.runtime import materialize, spread
 from sluicebox.sources.outputs import OutputFolder
@@ -26,7 +28,37 @@ def photo_text_boxes(spark: SparkSession, data_dir: str, min_score: float = 0.7,
 
 def binarized_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo as a black and white mask, cut at the grey level that best separates dark from light."""
-    return otsu_masks(_photos(spark, data_dir, "raster"))
+    masks = otsu_masks(_photos(spark, data_dir, "raster"))
+    return masks.selectExpr("file_path", "threshold", "width * height AS n_pixels", "n_light", "mask")
+
+
+def text_crops(
+    spark: SparkSession,
+    data_dir: str,
+    size: Sequence[int] | None = None,
+    factor: float | None = None,
+    min_score: float = 0.7,
+    max_overlap: float = 0.3,
+) -> DataFrame:
+    """Every text box cut out of its photo, resized, turned grey and binarised: the input of text recognition.
+
+    A crop is resized to ``size``, a width and a height, or by ``factor``. By default it gets the width that the
+    detector saw the photo at, and a third of that height.
+    """
+    if size is not None and factor is not None:
+        raise ValueError("resize either to a size or by a factor")
+    photos = _photos(spark, data_dir, "text_cells", "raster")
+    boxes = text_boxes(photos, min_score, max_overlap, carry=["width", "height", "raster"])
+    seen = {f"seen_{side}": F.col(side) - F.col(side) % SIDE_MULTIPLE for side in ("width", "height")}
+    crops = cropped(boxes.withColumns(seen)).withColumns({"crop_width": F.col("width"), "crop_height": F.col("height")})
+    if size is not None:
+        sides = map(F.lit, size)
+    elif factor is not None:
+        sides = F.round(F.col("width") * factor), F.round(F.col("height") * factor)
+    else:
+        sides = F.col("seen_width"), F.floor(F.col("seen_height") / 3)
+    pictures = resized(crops, *sides)
+    return otsu_masks(pictures.select("file_path", "box_no", "crop_width", "crop_height", "width", "height", "raster"))
 
 
 def recognized_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,7 +80,7 @@ def video_faces(
     return faces.hold_labels(faces.with_source_frames(frames, every), named)
 
 
-def _photos(spark: SparkSession, data_dir: str, content: str) -> DataFrame:
+def _photos(spark: SparkSession, data_dir: str, *content: str) -> DataFrame:
     return spread(
-        SCENES.sound(read_table(spark, data_dir, "media_files")).select("file_path", "width", "height", content)
+        SCENES.sound(read_table(spark, data_dir, "media_files")).select("file_path", "width", "height", *content)
     )

@@ -48,6 +48,35 @@ def test_clips_from_a_folder_are_valid_wav_files(spark, tmp_path):
     assert dict(counts.collect()) == {True: 3, False: 2}
 
 
+def test_embedded_tags_are_read_and_reach_the_catalogue(spark, tmp_path):
+    def frame(name, body, flags=0):
+        return name + bytes([0, 0, *divmod(len(body), 128), 0, flags]) + body
+
+    def tag_chunk(*frames):
+        tag = b"ID3\4\0\0\0\0" + bytes(divmod(sum(map(len, frames)), 128)) + b"".join(frames)
+        return b"id3 " + len(tag).to_bytes(4, "little") + tag + bytes(len(tag) % 2)
+
+    # All names are made up, and the second file's song and album are deliberately unreadable.
+    plain, long = wav(noise(31, 2)), " Ünïcode 🎵" * 20
+    before = tag_chunk(
+        frame(b"TCON", b"\3Other"),
+        frame(b"TPE1", b"\1" + f"{long}\0second".encode("utf-16")),
+        frame(b"TIT2", b"\3"),
+        frame(b"TDRC", b"\0" + b"2002\0"),
+        bytes(16),
+    )
+    after = tag_chunk(frame(b"TPE1", b"\0\xff\0e", 2), frame(b"TIT2", b"\3\xff"), frame(b"TALB", b"\3zipped", 8))
+    files = {"a": plain[:36] + b"junk\1\0\0\0x\0" + before + plain[36:], "b": plain + after, "c": plain, "d": b"ID3"}
+    for name, content in files.items():
+        (tmp_path / f"{name}.wav").write_bytes(content)
+
+    tags = [(long, "", None, "2002"), ("ÿe", None, None, None), (None,) * 4]
+    expected = [(f"{name}.wav", *own, RATE, 2, 31 * RATE) for name, own in zip(files, tags)]
+    assert sorted(audio.embedded_tags(spark, str(tmp_path)).collect()) == [*expected, ("d.wav", *[None] * 7)]
+    catalog = audio.catalog_and_clips(spark, "", audio_dir=str(tmp_path)).orderBy("file_path")
+    assert catalog.select(*audio.TAGS, "clip_samples").collect() == [(*own, RATE) for own in tags]
+
+
 def test_spectrograms_equal_a_direct_fourier_sum(spark, make_tables):
     tracks = {"noise": noise(34, 2), "silence": np.full((32 * RATE, 1), 7), "brief": noise(31)[:-1]}
     data_dir = make_tables(media_files=[(f"audio/{name}.wav", wav(samples)) for name, samples in tracks.items()])

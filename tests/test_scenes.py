@@ -1,12 +1,16 @@
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
+from sluicebox.operators.media.images import restore_from_network
 from sluicebox.plans import scenes, scenes_sql
 from sluicebox.sources.outputs import OutputFolder
 from tests.support import assert_matches_sql, assert_same_rows
 
+HALF = Fraction(1, 2)
+
 
 def ppm(image):
     return f"P6\n{image.shape[1]} {image.shape[0]}\n255\n".encode() + image.astype(np.uint8).tobytes()
@@ -82,6 +86,40 @@ def test_text_boxes_equal_a_plain_greedy_pass(spark, make_tables):
     assert_same_rows(scenes.photo_text_boxes(spark, make_tables(media_files=files)).collect(), expected)
 
 
+def test_crops_are_resized_from_their_own_pixels_with_exact_rounding(spark, make_tables):
+    def sample(crop, y, x, height, width):
+        corners = []
+        for place, size, target in ((y, len(crop), height), (x, len(crop[0]), width)):
+            before, share = divmod(min(max(Fraction(2 * place + 1, 2) * size / target - HALF, 0), size - 1), 1)
+            corners.append([(before, 1 - share), (min(before + 1, size - 1), share)])
+        mixed = [sum(a * b * crop[i][j][c] for i, a in corners[0] for j, b in corners[1]) for c in range(3)]
+        return (sum(weight * math.floor(value + HALF) for weight, value in zip((299, 587, 114), mixed)) + 500) // 1000
+
+    image = np.random.default_rng(3).integers(0, 256, (32, 32, 3))
+    # The first box reaches from (-10, -5) to (10, 15), and the second lies outside the photo.
+    cells = [(0, 0, 0.9, 0.0, 0.0, 0.0, 0.0, 0.0), (0, 20, 0.8, 0.0, 0.0, 0.0, 0.0, 0.0)]
+    data_dir, crop = make_tables(media_files=[photo("a", image, text_cells=cells)]), image[:15, :10].tolist()
+    for options, width, height in (({}, 32, 10), ({"size": (5, 3)}, 5, 3), ({"factor": 2}, 20, 30)):
+        (row,) = scenes.text_crops(spark, data_dir, **options).collect()
+        grey = [sample(crop, y, x, height, width) for y in range(height) for x in range(width)]
+        assert row[:7] == ("scenes/a.ppm", 1, 10, 15, width, height, bytes(grey))
+        assert list(row.mask) == [255 * (level > row.threshold) for level in grey]
+        assert 0 < row.n_light == row.mask.count(255) < len(grey)
+
+
+def test_restoring_undoes_the_preparation(spark, make_tables):
+    image = np.random.default_rng(4).integers(0, 256, (32, 64, 3))
+    prepared = scenes.prepared_photos(spark, make_tables(media_files=[photo("a", image)]))
+    assert restore_from_network(prepared).collect() == [("scenes/a.ppm", 32, 64, 0, ppm(image))]
+
+
+def test_restored_values_are_clipped_and_lose_their_fraction(spark):
+    blue_green_red = [0.0, 0.0, 0.0, -200.0, math.nan, 131.5]
+    schema = "file_path string, height int, width int, pixels array<float>"
+    restored = restore_from_network(spark.createDataFrame([("a", 1, 2, blue_green_red)], schema), channels_first=False)
+    assert restored.collect() == [("a", 1, 2, 3, ppm(np.array([[[123, 116, 103], [255, 0, 0]]])))]
+
+
 def test_recognized_text_is_published_line_by_line(spark, dirty_dir, tmp_path):
     tidied = scenes.recognized_text(spark, dirty_dir, str(tmp_path))
     assert_matches_sql(tidied, scenes_sql.RECOGNIZED_TEXT, dirty_dir)
