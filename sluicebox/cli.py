@@ -7,6 +7,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,15 +17,14 @@ from sluicebox.session import build_session
 from sluicebox.sources.outputs import OutputFolder
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``sluicebox.plans`` that takes a session and a data folder, as ``module.name``."""
-    jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function that takes a session and a data folder, as ``module.name``; by default of ``plans``."""
+    jobs, listed = {}, pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    for module in modules or [importlib.import_module(found.name) for found in listed]:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
             if takes_data and function.__module__ == module.__name__ and not name.startswith("_"):
-                jobs[f"{found.name}.{name}"] = function
+                jobs[f"{module.__name__.rpartition('.')[2]}.{name}"] = function
     return jobs
 
 
@@ -40,14 +40,14 @@ def parse_settings(job: Callable, settings: Sequence[str]) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """List the jobs, or run one and publish or show its result."""
     parser = argparse.ArgumentParser(prog="sluicebox", description="Run a job. Without one, list them all.")
     parser.add_argument("job", nargs="?", help="a job's name, as module.function")
     parser.add_argument("data_dir", nargs="?", help="the folder with the input tables")
     parser.add_argument("--output", help="the folder to publish to; without it the first rows are shown")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
-    options, jobs = parser.parse_args(argv), find_jobs()
+    options, jobs = parser.parse_args(argv), find_jobs(modules)
     if options.job is None:
         for name, job in jobs.items():
             print(f"{name:46} {inspect.getdoc(job).splitlines()[0]}")
