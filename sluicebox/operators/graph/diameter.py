@@ -15,13 +15,14 @@ from sluicebox.operators.graph.edges import degrees
 from sluicebox.operators.graph.paths import breadth_first
 from sluicebox.operators.joins import join_aggregate, union_all
 from sluicebox.operators.ordering import top_k_per_group
-from sluicebox.runtime import advance, discard, distribute, materialize
+from sluicebox.runtime import advance, discard, distribute, frees_scratch, materialize
 
 TASK_EDGES = 200_000
 MAX_SOURCES_PER_SWEEP = 32
 SOURCES_PER_BITMAP = 128
 
 
+@frees_scratch
 def diameter_bounds(
     edges: DataFrame, components: DataFrame, ratio: Fraction = Fraction(1), by: Sequence[str] = ()
 ) -> DataFrame:

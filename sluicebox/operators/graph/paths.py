@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sluicebox.operators.graph.components import connected_components
 from sluicebox.operators.graph.edges import both_ways, degrees
 from sluicebox.operators.joins import attach_to_ends, union_all
-from sluicebox.runtime import discard, materialize
+from sluicebox.runtime import discard, frees_scratch, materialize
 
 MAX_LANDMARKS = 16
 LANDMARK_DEGREE = 256
@@ -26,6 +26,7 @@ def breadth_first(edges: DataFrame, sources: DataFrame, by: Sequence[str] = ())
     return layers
 
 
+@frees_scratch
 def shortest_routes(edges: DataFrame, source: int | None) -> DataFrame:
     """``(node, hops, previous, route)`` for each node that a source reaches, through the smallest predecessors."""
     start = edges.sparkSession.range(1).select(F.lit(source).cast("long").alias("source")).dropna()
@@ -40,6 +41,7 @@ def shortest_routes(edges: DataFrame, source: int | None) -> DataFrame:
     return routes
 
 
+@frees_scratch
 def pair_distances(edges: DataFrame, pairs: DataFrame, landmark_degree: int = LANDMARK_DEGREE) -> DataFrame:
     """Add the exact ``hops`` to distinct pairs ``(src, dst)`` of different nodes; null where no path exists.
 

@@ -13,7 +13,7 @@ from sluicebox.operators.media.tags import TAG_FRAMES, read_tracks
 from sluicebox.operators.ordering import row_numbers
 from sluicebox.operators.sampling import mark_leading
 from sluicebox.plans import model_job
-from sluicebox.runtime import DEFAULT_SEED, materialize, spread
+from sluicebox.runtime import DEFAULT_SEED, frees_scratch, materialize, spread
 from sluicebox.sources.files import scan_files
 from sluicebox.sources.outputs import OutputFolder
 from sluicebox.sources.tables import read_table
@@ -49,6 +49,7 @@ def spectrograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @model_job("file_path string, is_valid boolean, latent array<double>, loss double")
+@frees_scratch
 def latent_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -62,6 +63,7 @@ def latent_vectors(
     "node_no long, file_path string, latent array<double>, left_node long, right_node long, height double, "
     "n_tracks long"
 )
+@frees_scratch
 def similarity_tree(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -71,7 +71,7 @@ def held_out_edges(
 ) -> DataFrame:
     """Mark random friendships, by default a tenth, as hidden for testing without disconnecting anyone."""
     edges = friend_edges(spark, data_dir)
-    marked = materialize(hide_edges(edges, edges.count() // 10 if n_hidden is None else n_hidden, seed))
+    marked = hide_edges(edges, edges.count() // 10 if n_hidden is None else n_hidden, seed)
     before, after = map_concurrently(spark, count_components, [edges, marked.where(~F.col("is_hidden"))])
     ensure(before == after, f"hiding edges turned {before} components into {after}")
     return marked.toDF("node1", "node2", "is_hidden")

@@ -20,7 +20,7 @@ from sluicebox.operators.media.images import ImageKind, block_means, pixel_vecto
 from sluicebox.operators.ordering import row_numbers
 from sluicebox.operators.sampling import mark_leading, random_split
 from sluicebox.plans import ensure, model_job
-from sluicebox.runtime import DEFAULT_SEED, materialize, spread
+from sluicebox.runtime import DEFAULT_SEED, frees_scratch, materialize, spread
 from sluicebox.sources.files import read_delimited, scan_files
 from sluicebox.sources.models import load_model, save_model
 from sluicebox.sources.outputs import OutputFolder
@@ -45,6 +45,7 @@ DIGIT_DESIGNS = (
 
 
 @model_job("file_path string, file_name string, split string, label int, probability double, predicted int")
+@frees_scratch
 def aerial_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, image_dir: str | None = None
 ) -> DataFrame:
@@ -90,6 +91,7 @@ def aerial_submission(
 
 
 @model_job(HISTORY_SCHEMA)
+@frees_scratch
 def digit_networks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 20, seed: int = DEFAULT_SEED
 ) -> DataFrame:

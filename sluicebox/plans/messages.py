@@ -120,6 +120,7 @@ def weekly_topology(
     return weeks
 
 
+@frees_scratch
 def network_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which the network's mean degree or diameter shifts."""
     *_, shapes = _weekly_graphs(_messages(spark, data_dir))

@@ -81,6 +81,7 @@ def shared_audience_ratings(spark: SparkSession, data_dir: str, artist_ids: Sequ
     )
 
 
+@frees_scratch
 def top_taste_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k pairs of users who share the most artists, with those artists and both circles of friends."""
     plays, arcs = _plays(spark, data_dir), both_ways(friend_edges(spark, data_dir))
@@ -112,6 +113,7 @@ def friend_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return best.selectExpr("entity AS user_id", "rank AS suggestion_rank", "other AS suggested_id", "n AS n_shared")
 
 
+@frees_scratch
 def suggestion_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each user's best friend suggestion is in the friend graph, and through whom the two connect."""
     plays, edges = _plays(spark, data_dir), friend_edges(spark, data_dir)
@@ -145,17 +147,20 @@ def artist_recommendations(spark: SparkSession, data_dir: str, n_neighbours: int
     )
 
 
+@frees_scratch
 def related_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each artist, what else their audience hears, ranked in three ways."""
     return listening.related_artists(_plays(spark, data_dir))
 
 
+@frees_scratch
 def similar_artists(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each artist's k most similar artists, by the correlation of their common listeners' plays."""
     similar = most_correlated(listening.artist_links(_plays(spark, data_dir)), k)
     return similar.toDF("artist_id", "similarity_rank", "similar_id", "n_common", "correlation")
 
 
+@frees_scratch
 def similar_users(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each user's k most similar users, by the correlation of their plays of the artists that both hear."""
     similar = most_correlated(listening.user_links(_plays(spark, data_dir)), k)

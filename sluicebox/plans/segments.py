@@ -79,6 +79,7 @@ def soft_segments(
     "k int, centres array<array<double>>, cost double, mean_distance double, mean_silhouette double, "
     "chord_distance double, is_elbow boolean, is_best_silhouette boolean"
 )
+@frees_scratch
 def kmeans_sweep(
     spark: SparkSession, data_dir: str, max_k: int = 19, error: float = 0.02, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -209,6 +210,7 @@ def ward_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listed(ward_linkage(customer_points(spark, data_dir)))
 
 
+@frees_scratch
 def tree_cuts(spark: SparkSession, data_dir: str, height: float = 4.0, linkage: str = "single") -> DataFrame:
     """Flat clusters from the single-linkage or the Ward tree, cut at a given height and at the tree's elbow."""
     build, points = LINKAGES[linkage], customer_points(spark, data_dir)
