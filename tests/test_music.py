@@ -81,13 +81,14 @@ def test_an_artist_whom_everyone_hears_costs_no_pairs(spark):
 def test_twice_the_users_of_popular_artists_cost_about_twice_the_rows(spark, monkeypatch):
     def counted(*arguments):
         found = materialize(map_block_pairs(*arguments))
-        n_rows.append(found.count())
+        n_rows[-1] += found.count()
         return found
 
     monkeypatch.setattr(overlap, "map_block_pairs", counted)
     n_rows, generator, odds = [], np.random.default_rng(1), 1 / np.arange(1, 201)
     heard = np.array([generator.choice(200, 20, replace=False, p=odds / odds.sum()) for _ in range(2000)])
     for n_users in (1000, 2000):
+        n_rows.append(0)
         users = np.arange(n_users).repeat(20)
         links = pd.DataFrame({"entity": users, "item": heard[:n_users].ravel(), "weight": 1})
         best = best_partners(spark.createDataFrame(links), 5, hub_holders=8).orderBy("entity", "rank").toPandas()
