@@ -4,6 +4,7 @@ import itertools
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from typing import Any, Generic, Self, TypeVar
 
 import numpy as np
@@ -18,10 +19,12 @@ from pyspark.sql.types import StructType
 from sluicebox.llm.columns import whole_text
 from sluicebox.operators.blocks import MERGE_FAN_IN, to_arrow
 from sluicebox.runtime import task_slots
+from sluicebox.session import session_settings
 
 Built = TypeVar("Built")
 Arrays = Mapping[str, Any]
 
+BATCH_BYTES = 7_500_000
 CHUNK_BYTES = 2**21
 ROW_BYTES = 128
 STRIPE_CELLS = 2**18
@@ -49,6 +52,11 @@ class PerWorker(Generic[Built]):
         self._slot.destroy(blocking=True)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within this ``with`` block, texts reach Python a few chunks at a time, which shrinks executors' buffers."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def text_rows(docs: DataFrame, *others: Column | str) -> DataFrame:
     """Some columns and a ``text`` that is safe to hand to Python."""
     return docs.select(*others, whole_text().alias("text"))
@@ -61,6 +69,9 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> I
             ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES)
             cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), batch.num_rows]
             yield from (batch.slice(start, stop - start) for start, stop in itertools.pairwise(cuts))
+            # Workers outlive their tasks, and both allocators would keep the peak of each operator that they run.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
 
 def flat_map_texts(

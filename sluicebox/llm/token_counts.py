@@ -58,7 +58,7 @@ def count_tokens(docs: DataFrame, model_file: str, budgets: Sequence[int] = (),
         }
 
     columns = "n_bytes long, n_tokens long, chars_within array<long>"
-    return map_texts(docs, answer, f"{columns}, prefix_tokens array<int>" if keep_table else columns, chunk_bytes=2**22)
+    return map_texts(docs, answer, f"{columns}, prefix_tokens array<int>" if keep_table else columns)
 
 
 def tokens_in_prefix(prefix_tokens: Column, n_chars: Column) -> Column:
