@@ -13,7 +13,8 @@ from sluicebox.llm.jobs import pack_documents
 from sluicebox.llm.language import fit_text_model, keep_languages
 from sluicebox.llm.quality import keep_good_quality
 from sluicebox.llm.simhash import drop_near_duplicates
-from sluicebox.runtime import advance, spread
+from sluicebox.llm.tasks import small_batches
+from sluicebox.runtime import discard, frees_scratch, spread
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +23,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     The languages are learnt from the documents that come with one, so if none does, none stays.
     """
     docs = spread(docs)
-    return keep_languages(docs, fit_text_model(docs))
+    with small_batches(spark):
+        return keep_languages(docs, fit_text_model(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,17 +34,20 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies. Null and empty texts are one group."""
-    return drop_near_duplicates(spread(docs), shingle_words=4, radius=4)
+    with small_batches(spark):
+        return drop_near_duplicates(spread(docs), shingle_words=4, radius=4)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no item of the data folder's benchmark. Null and empty texts stay."""
-    return drop_contaminated(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        return drop_contaminated(spread(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token of every document in a sequence. A null or empty text takes one slot, for its end token."""
-    return pack_documents(spread(docs))
+    with small_batches(spark):
+        return pack_documents(spread(docs))
 
 
 STAGES = [
@@ -58,5 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each result is written as Parquet to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = advance(docs, stage(spark, docs, sf_dir))
+        previous, docs = docs, frees_scratch(stage)(spark, docs, sf_dir)
+        discard(previous)
     return docs
