@@ -11,6 +11,7 @@
 Texts are modelled as their words, with A to Z in lower case, joined by spaces and closed by an end byte.
 """
 
+import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -44,7 +45,7 @@ MAP_RATE = 0.03
 TEXT_RATE = 0.002
 LEARNING_BYTES = 512
 BLOCK_BYTES = 256
-TEXTS_AT_ONCE = 12
+TEXTS_AT_ONCE = 24
 SHARD_BYTES = 2**20
 CHUNK_BYTES = 2**21
 TILE = 2048
@@ -91,7 +92,8 @@ class ContextMixingModel:
             bits, n_bytes = shared().code_lengths(chunk["text"], text_rate)
             return {"score": -bits * math.log10(2), "total_bits": bits, "bits_per_byte": bits / n_bytes}
 
-        return map_texts(docs, measure, "score double, total_bits double, bits_per_byte double", ["doc_id"], CHUNK_BYTES)
+        columns = "score double, total_bits double, bits_per_byte double"
+        return map_texts(docs, measure, columns, chunk_bytes=CHUNK_BYTES)
 
     def code_lengths(self, texts: pa.Array, text_rate: float = TEXT_RATE) -> tuple[np.ndarray, np.ndarray]:
         """The bits and bytes of each text. Texts advance side by side, and adapt after each block of bytes."""
@@ -108,22 +110,30 @@ class ContextMixingModel:
         filled = np.insert(index, np.repeat(offsets[1:], n_blocks * BLOCK_BYTES - n_bytes), len(windows))
         blocks, first_blocks = filled.reshape(-1, BLOCK_BYTES), offsets_of(n_blocks)
 
-        (costs, errors), bits, top = self._cost_table, np.zeros(len(texts)), MAX_LOG_ODDS * MIXED_STEPS
+        outcomes, bits, top = self._outcomes, np.zeros(len(texts)), MAX_LOG_ODDS * MIXED_STEPS
         partial_bytes = np.vstack([np.arange(256, 512)[:, None] >> np.arange(7, -1, -1), np.zeros(8, int)])
-        cost_rows, by_bit = partial_bytes * costs.shape[1], np.eye(8, dtype=np.float32).repeat(len(ORDERS), axis=0)
+        middles = (partial_bytes * outcomes.shape[1] + top).astype(np.float32)
+        by_bit = np.eye(8, dtype=np.float32)[:, None] * MIXED_STEPS
         for group in np.split(np.argsort(-n_blocks), range(TEXTS_AT_ONCE, len(texts), TEXTS_AT_ONCE)):
-            mixers = np.tile(by_bit * MIXED_STEPS, (len(group), 1, 1))
+            trust = np.ones((len(group), len(ORDERS)), np.float32)
             for step in range(n_blocks[group[0]]):
                 group = group[n_blocks[group] > step]
-                block, mixers = blocks[first_blocks[group] + step], mixers[: len(group)]
+                block, trust = blocks[first_blocks[group] + step], trust[: len(group)]
                 inputs = votes.take(block, axis=0)
-                levels = (np.rint(inputs @ mixers).clip(-top, top) + top).astype(np.int64)
-                cells = cost_rows.take(last_bytes.take(block), axis=0) + levels
-                bits[group] += costs.take(cells).reshape(len(group), -1).sum(axis=1)
-                slopes = errors.take(levels).reshape(len(group), 1, -1) @ inputs.reshape(len(group), -1, len(ORDERS))
-                mixers += by_bit * np.tile(text_rate * MIXED_STEPS * slopes, 8).transpose(0, 2, 1)
+                cells = inputs @ (by_bit * trust[:, None, :, None]).reshape(len(group), -1, 8)
+                np.rint(cells, out=cells).clip(-top, top, out=cells)
+                cells += middles.take(last_bytes.take(block), axis=0)
+                outcome = outcomes.take(cells.astype(np.intp)).reshape(len(group), 1, -1)
+                bits[group] += outcome.sum(axis=(1, 2)).real
+                trust += text_rate * (outcome.imag.copy() @ inputs.reshape(len(group), -1, len(ORDERS)))[:, 0]
         return bits, n_bytes
 
+    @functools.cached_property
+    def _outcomes(self) -> np.ndarray:
+        """Cost and error as the two halves of one number, so that one look-up gives both."""
+        costs, errors = self._cost_table
+        return costs + 1j * errors
+
     @property
     def _cost_table(self) -> tuple[np.ndarray, np.ndarray]:
         """By rounded log odds of a bit's true value: its refined cost per partial byte ending in it, and its error."""
@@ -197,9 +207,13 @@ def _learn_in_shards(texts: DataFrame, predictors: Predictors, seed: int) -> tup
     def add(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         return sum(row.values.to_numpy() for batch in batches for row in batch["sums"])
 
-    dealt = texts.withColumns({"shard": random_index(seed + 1, n_shards, "text"), "order": random_order(seed + 2, "text")})
-    results = dealt.repartition(n_shards, "shard").groupBy("shard").applyInArrow(learn, "sums array<double>")
+    draws = {"shard": random_index(seed + 1, n_shards, "text"), "order": random_order(seed + 2, "text")}
+    shards = texts.withColumns(draws).repartition(n_shards, "shard").groupBy("shard")
+    # Two Python steps in one task would double the workers that every executor keeps.
+    with shared:
+        results = materialize(shards.applyInArrow(learn, "sums array<double>"))
     moves, usage = sum_arrays(results, add, (2, len(initial)))
+    discard(results)
     weights, corrections = np.split((initial + moves / np.maximum(usage, 1e-9)).astype(np.float32), [n_weights])
     return weights.reshape(MIXER_SHAPE), corrections.reshape(MAP_SHAPE)
 

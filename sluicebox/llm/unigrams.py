@@ -59,10 +59,11 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, max_shared: int = 2**18)
             "others": pa.ListArray.from_arrays(offsets_of(tokens.sums(n == 0)), others),
         }
 
-    partial = map_texts(docs, score_frequent, "n_tokens long, log_counts double, others array<string>", ["doc_id"], CHUNK_BYTES)
+    columns = "n_tokens long, log_counts double, others array<string>"
+    partial = map_texts(docs, score_frequent, columns, chunk_bytes=CHUNK_BYTES)
     rows = materialize(partial.withColumns({"row": F.monotonically_increasing_id(), "n_others": F.size("others")}))
     looked_up = rows.select("row", F.explode("others").alias("token")).join(vocabulary, "token")
-    rest = looked_up.groupBy("row").agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 1)).alias("log_found"))
+    rest = looked_up.groupBy("row").agg(F.expr("count(*) AS n_found"), F.expr("sum(log10(n + 1)) AS log_found"))
     log_counts = F.col("log_counts") + F.zeroifnull("log_found")
     return rows.drop("others").join(rest, "row", "left").select(
         "doc_id",
