@@ -16,9 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluicebox.llm.columns import let, whole_text
+from sluicebox.llm.columns import array_sum, let, whole_text
+from sluicebox.llm.corpus import lookup_side
 
 EVENT_KINDS = ("message", "edit", "regenerate", "delete", "delta")
+SEGMENT_KEY = ("conv_id", "segment")
 SEGMENT_TURNS = 256
 
 
@@ -61,47 +63,38 @@ class Template:
 def message_events(turns: DataFrame) -> DataFrame:
     """Finished ``(conv_id, turn, role, text)`` rows as one event each.
 
-    Rows that share a turn stay separate messages, numbered in ``part`` by role and text.
+    Rows that share a turn stay separate messages, told apart by ``part``.
     """
     rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    part = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
-    return rows.withColumns({"part": part, "seq": F.lit(0), "kind": F.lit("message")})
+    return rows.withColumns({"part": F.monotonically_increasing_id(), "seq": F.lit(0), "kind": F.lit("message")})
+
+
+def format_log(
+    events: DataFrame,
+    message_key: Sequence[str] = ("turn",),
+    segment_turns: int = SEGMENT_TURNS,
+    template: Template = Template(),
+    loss_roles: Sequence[str] = ("assistant",),
+) -> DataFrame:
+    """:func:`fold_events` and then :func:`render`, with a single shuffle of the log."""
+    return _render(_fold(_by_segment(events, segment_turns), message_key), template, loss_roles)
 
 
 def fold_events(events: DataFrame, message_key: Sequence[str] = ("turn",)) -> DataFrame:
     """The final ``(conv_id, *message_key, role, text)`` of every message that is not deleted.
 
-    The log is partitioned by conversation and, to divide a very large one, by message. Only the events since a
-    message's last restart are gathered, so a group is as large as its final text.
+    The log is partitioned by conversation, a very long one by stretches of turns. Only the events since a message's
+    last restart are gathered, so a group is as large as its final text.
 
     An event that was delivered twice counts once, and one of a null or unknown kind not at all. Null ids and turns
     are values like others. A null ``seq`` comes first; ties go by the order of ``EVENT_KINDS``, then by text and role.
     The role is the last one given, or empty. Extra columns are ignored, and no rows give no rows.
     """
-    message = ["conv_id", *message_key]
-    precedence = F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind"))
-    step = F.struct("seq", precedence, whole_text().alias("text"), "role")
-    log = events.where(F.col("kind").isin(*EVENT_KINDS)).select(*message, "kind", step.alias("step"))
-
-    in_order = Window.partitionBy(*message).orderBy("step")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_restart = F.col("kind") != "delta"
-    replayed = log.withColumns(
-        {
-            "is_new": ~F.lag("step").over(in_order).eqNullSafe(F.col("step")),
-            "is_current": F.count_if(is_restart).over(in_order) == F.count_if(is_restart).over(whole),
-            "is_deleted": F.last(F.when(is_restart, F.col("kind")), True).over(whole).eqNullSafe("delete"),
-            "role": whole_text(F.last("step.role", True).over(whole)),
-        }
-    )
-    current = replayed.where("is_new AND is_current AND NOT is_deleted")
-    text = F.concat_ws("", F.sort_array(F.collect_list("step"))["text"])
-    return current.groupBy(*message, "role").agg(text.alias("text"))
+    return _fold(_by_segment(events, SEGMENT_TURNS), message_key).drop("segment")
 
 
 def render(
     messages: DataFrame,
-    message_key: Sequence[str] = ("turn",),
     segment_turns: int = SEGMENT_TURNS,
     template: Template = Template(),
     loss_roles: Sequence[str] = ("assistant",),
@@ -115,27 +108,7 @@ def render(
     A null role or text is empty, a null turn comes first, and messages of one turn go by role and text. Extra
     columns are ignored, and no rows give no rows.
     """
-    by, segment = ["conv_id", "segment"], F.expr(f"greatest(turn div {segment_turns}, 0) AS segment")
-    role, body = whole_text("role"), template.escape(whole_text())
-    head = F.concat(F.lit(template.start), template.escape(role), F.lit(template.middle))
-    turn = F.struct(*message_key, head.alias("head"), body.alias("body"), role.isin(*loss_roles).alias("in_loss"))
-    turns = messages.select("conv_id", segment, turn.alias("_turn"))
-    head, body = F.col("_turn.head"), F.col("_turn.body")
-    written = F.concat(head, body, F.lit(template.end))
-
-    before = Window.partitionBy(*by).orderBy("_turn").rowsBetween(Window.unboundedPreceding, -1)
-    span = []
-    for prefix, size in (("", F.length), ("byte_", F.octet_length)):
-        start = F.coalesce(F.sum(size(written)).over(before), F.lit(0)) + size(head)
-        span += [start.cast("int").alias(f"{prefix}start"), size(body).alias(f"{prefix}length")]
-    piece = F.struct(F.struct(*span).alias("span"), "_turn.in_loss", written.alias("written"))
-    placed = turns.select(*by, piece.alias("_piece"))
-    gathered = placed.groupBy(*by).agg(F.sort_array(F.collect_list("_piece")).alias("_pieces"))
-    return gathered.select(
-        *by,
-        F.concat_ws("", "_pieces.written").alias("formatted"),
-        F.filter("_pieces", lambda own: own["in_loss"])["span"].alias("loss_spans"),
-    )
+    return _render(_by_segment(messages, segment_turns), template, loss_roles)
 
 
 def parse_turns(formatted: Column, template: Template = Template()) -> Column:
@@ -163,25 +136,80 @@ def audit(rendered: DataFrame, template: Template = Template()) -> DataFrame:
     """Counts and SHA-256 digests read back from rendered conversations, to compare them with their source.
 
     ``turns_sha256`` covers role, newline, text and newline of each turn; ``loss_sha256`` the text under the mask.
-    Segments are read back on their own. But a digest cannot be computed in parts, so this check, unlike the
-    formatting, needs each conversation's text to fit one value.
+    Segments are read back where they lie. But a digest cannot be computed in parts, so for a conversation of several
+    segments this check, unlike the formatting, gathers the text into one value.
     """
     formatted = F.col("formatted")
-    read_back = rendered.withColumn("turns", parse_turns(formatted, template))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    loss_text = text_under_mask(formatted, F.col("loss_spans"), template)
-    texts = F.struct("segment", F.concat_ws("", lines).alias("lines"), loss_text.alias("loss_text"))
-    whole = read_back.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(texts)).alias("texts"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
+    part = F.struct(
+        "segment",
+        F.size("turns").alias("n_turns"),
+        F.concat_ws("", lines).alias("lines"),
+        text_under_mask(formatted, F.col("loss_spans"), template).alias("loss_text"),
+        F.length(formatted).alias("n_chars"),
     )
-    all_lines, all_loss_text = (F.concat_ws("", f"texts.{name}") for name in ("lines", "loss_text"))
-    return whole.select(
+    long = lookup_side(rendered.where("segment > 0").select("conv_id").distinct())
+    alone, divided = (
+        rendered.join(long.toDF("long_id"), F.expr("conv_id <=> long_id"), how)
+        .withColumn("turns", parse_turns(formatted, template))
+        .select("conv_id", part.alias("part"))
+        for how in ("left_anti", "left_semi")
+    )
+    gathered = divided.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    all_lines, all_loss_text = (F.concat_ws("", f"parts.{name}") for name in ("lines", "loss_text"))
+    return gathered.union(alone.select("conv_id", F.array("part"))).select(
         "conv_id",
-        "n_turns",
+        array_sum(F.col("parts.n_turns"), "long").alias("n_turns"),
         F.sha2(all_lines, 256).alias("turns_sha256"),
         F.length(all_loss_text).cast("long").alias("loss_chars"),
         F.sha2(all_loss_text, 256).alias("loss_sha256"),
-        "formatted_chars",
+        array_sum(F.col("parts.n_chars"), "long").alias("formatted_chars"),
+    )
+
+
+def _by_segment(rows: DataFrame, segment_turns: int) -> DataFrame:
+    return rows.withColumn("segment", F.expr(f"greatest(turn div {segment_turns}, 0)")).repartition(*SEGMENT_KEY)
+
+
+def _fold(events: DataFrame, message_key: Sequence[str]) -> DataFrame:
+    message = [*SEGMENT_KEY, *message_key]
+    precedence = F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind"))
+    step = F.struct("seq", precedence, whole_text().alias("text"), "role")
+    log = events.where(F.col("kind").isin(*EVENT_KINDS)).select(*message, "kind", step.alias("step"))
+
+    in_order = Window.partitionBy(*message).orderBy("step")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_restart = F.col("kind") != "delta"
+    replayed = log.withColumns(
+        {
+            "is_new": ~F.lag("step").over(in_order).eqNullSafe(F.col("step")),
+            "is_current": F.count_if(is_restart).over(in_order) == F.count_if(is_restart).over(whole),
+            "is_deleted": F.last(F.when(is_restart, F.col("kind")), True).over(whole).eqNullSafe("delete"),
+            "role": whole_text(F.last("step.role", True).over(whole)),
+        }
+    )
+    current = replayed.where("is_new AND is_current AND NOT is_deleted")
+    text = F.concat_ws("", F.sort_array(F.collect_list("step"))["text"])
+    return current.groupBy(*message, "role").agg(text.alias("text"))
+
+
+def _render(messages: DataFrame, template: Template, loss_roles: Sequence[str]) -> DataFrame:
+    role, head, body = F.col("role"), F.col("head"), F.col("body")
+    turns = messages.select(*SEGMENT_KEY, "turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    opening = F.concat(F.lit(template.start), template.escape(role), F.lit(template.middle))
+    escaped = turns.withColumns({"head": opening, "body": template.escape(F.col("text"))})
+    written = F.concat(head, body, F.lit(template.end))
+
+    in_order = Window.partitionBy(*SEGMENT_KEY).orderBy("turn", "role", "text")
+    span, before = [], in_order.rowsBetween(Window.unboundedPreceding, -1)
+    for prefix, size in (("", F.length), ("byte_", F.octet_length)):
+        start = F.coalesce(F.sum(size(written)).over(before), F.lit(0)) + size(head)
+        span += [start.cast("int").alias(f"{prefix}start"), size(body).alias(f"{prefix}length")]
+    piece = F.struct(F.struct(*span).alias("span"), role.isin(*loss_roles).alias("in_loss"), written.alias("written"))
+    placed = escaped.select(*SEGMENT_KEY, piece.alias("piece"))
+    gathered = placed.groupBy(*SEGMENT_KEY).agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+    return gathered.select(
+        *SEGMENT_KEY,
+        F.concat_ws("", "pieces.written").alias("formatted"),
+        F.filter("pieces", lambda own: own["in_loss"])["span"].alias("loss_spans"),
     )

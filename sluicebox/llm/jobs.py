@@ -101,8 +101,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, max_labels: int = 100_00
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation as training text, with the spans that the loss is taken on."""
-    events, message_key = chat.message_events(read_corpus_table(spark, data_dir, "conversations")), ("turn", "part")
-    return chat.render(chat.fold_events(events, message_key), message_key)
+    return chat.format_log(chat.message_events(read_corpus_table(spark, data_dir, "conversations")), ("turn", "part"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4, radius: int = 4) -> DataFrame:

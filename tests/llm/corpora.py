@@ -18,7 +18,7 @@ SYLLABLES = {
 }
 
 # Names that the operators use for their results and on the way there.
-CLASHING_NAMES = ("key", "count", "kept", "row", "language", "component", "n_tokens", "words", "features", "fold")
+CLASHING_NAMES = "key count kept row language component n_tokens words features fold segment".split()
 
 
 def prose(seed: int, n_words: int = 150, lang: str = "aa") -> str:

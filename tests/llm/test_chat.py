@@ -70,10 +70,12 @@ def test_no_text_can_forge_a_turn(spark):
 def test_nulls_and_repeated_turns_are_all_kept(spark):
     rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, "assistant", "x"), (1, 1, "assistant", "x")]
     events, key = chat.message_events(frame_of(spark, [*rows, (1, None, None, None)], TURNS)), ("turn", "part")
-    audited = chat.audit(chat.render(chat.fold_events(events, key), key))
+    rendered = chat.format_log(events, key)
+    audited = chat.audit(rendered)
     digests = [hashlib.sha256(text).hexdigest() for text in (b"\n\nuser\na\nuser\nb\n" + b"assistant\nx\n" * 2, b"xx")]
     assert audited.first()[:5] == (1, 5, digests[0], 2, digests[1])
     assert not re.search("Python|Arrow|Pandas", executed_plan(audited))
+    assert executed_plan(rendered).count("Exchange") == 1
 
 
 def test_the_job_keeps_every_turn(spark, dirty_dir):
