@@ -68,7 +68,7 @@ def fit_toxicity(
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max(F.col("toxic") != 0).alias("toxic"))
     chosen = known.orderBy(random_order(seed, "doc_id")).limit(max_labels)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("text", whole_text())
-    distinct = labelled.repartition("text").groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
+    distinct = labelled.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
     examples = materialize(distinct.withColumn("fold", random_index(seed, N_FOLDS, "text")))
     lexicon = learn_lexicon(examples, known_words)
     rows = materialize(with_features(examples, lexicon, ["toxic", "fold"]))
