@@ -67,7 +67,7 @@ def identify(
     smoothing: float = 10.0,
     declared_trust: float = 0.8,
 ) -> DataFrame:
-    """``language``, its posterior ``confidence``, ``text_language`` and ``kept`` per ``(doc_id, text, declared, host)``.
+    """``language``, its ``confidence``, ``text_language`` and ``kept`` for each ``(doc_id, text, declared, host)``.
 
     ``smoothing`` is the weight, in records, that each estimate gives to the level above it. For a declared code, that
     level assumes a share ``declared_trust`` of declarations to be right. A record is kept if its language is known,
@@ -96,7 +96,8 @@ def identify(
     cells = materialize(by_code.groupBy(*PLACES, "declared").agg(summed(F.col("own")).alias("counts")))
     totals = cells.select(*PLACES, "declared", cells.agg(summed(F.col("counts"))).scalar().alias("all_counts"))
     for level in (*PLACES, "declared"):
-        totals = join_aggregate(totals, cells.groupBy(level).agg(summed(F.col("counts")).alias(f"{level}_counts")), level)
+        of_level = cells.groupBy(level).agg(summed(F.col("counts")).alias(f"{level}_counts"))
+        totals = join_aggregate(totals, of_level, level)
     joined = by_code.join(materialize(totals), [*PLACES, "declared"])
 
     joined = joined.withColumn("prior", _smoothed(others("all_counts"), F.lit([1 / size] * size), 1.0))
@@ -110,7 +111,8 @@ def identify(
     seen = F.zip_with(others("declared_counts"), F.lit(languages), lambda n, name: n + smoothing * assumed(name))
     of_code = F.zip_with(seen, others("all_counts"), lambda n, n_all: n / (n_all + smoothing))
     of_place = F.zip_with("of_text", "prior", lambda likelihood, prior: likelihood * prior)
-    product = F.zip_with(of_place, of_code, lambda so_far, code: F.when(F.col("declared") != "", code).otherwise(1) * so_far)
+    is_declared = F.col("declared") != ""
+    product = F.zip_with(of_place, of_code, lambda so_far, code: F.when(is_declared, code).otherwise(1) * so_far)
     fused = joined.withColumn("posterior", _normalized(product))
 
     def likeliest(shares: str) -> Column:

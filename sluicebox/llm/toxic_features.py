@@ -82,7 +82,8 @@ def learn_lexicon(examples: DataFrame, known_words: Sequence[str] = (), max_term
 
     known = [word.lower() for word in known_words]
     learnt = to_numpy(best["log_odds"]).reshape(-1, N_FOLDS + 1)
-    return Lexicon(known + best["term"].to_pylist(), np.vstack([np.full((len(known), N_FOLDS + 1), KNOWN_LOG_ODDS), learnt]))
+    given = np.full((len(known), N_FOLDS + 1), KNOWN_LOG_ODDS)
+    return Lexicon(known + best["term"].to_pylist(), np.vstack([given, learnt]))
 
 
 def with_features(docs: DataFrame, lexicon: Lexicon, carry: Sequence[str]) -> DataFrame:

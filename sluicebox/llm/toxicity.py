@@ -75,14 +75,13 @@ def fit_toxicity(
     discard(examples)
 
     for_trees = F.col("fold") != CALIBRATION_FOLD
-    base_rate, n_rows, *n_classes = rows.agg(
-        F.avg("toxic"), F.count("*"), *(F.count_distinct(F.when(part, F.col("toxic"))) for part in (for_trees, ~for_trees))
-    ).first()
+    classes = [F.count_distinct(F.when(part, F.col("toxic"))) for part in (for_trees, ~for_trees)]
+    base_rate, n_rows, *n_classes = rows.agg(F.avg("toxic"), F.count("*"), *classes).first()
     model = ToxicityModel(base_rate or 0.0, lexicon)
     sample = rows.coalesce(min(1 + n_rows // ROWS_PER_TASK, task_slots(docs.sparkSession)))
     if n_classes[0] == 2:
-        boosting = GBTClassifier(labelCol="toxic", maxIter=n_trees, maxDepth=depth, stepSize=0.2, maxBins=128, seed=seed)
-        model.trees = boosting.fit(_as_vectors(sample.where(for_trees)))
+        boosting = GBTClassifier(labelCol="toxic", maxIter=n_trees, maxDepth=depth, stepSize=0.2, maxBins=128)
+        model.trees = boosting.setSeed(seed).fit(_as_vectors(sample.where(for_trees)))
     if n_classes == [2, 2]:
         isotonic = IsotonicRegression(featuresCol="score", labelCol="toxic", predictionCol="calibrated")
         model.calibration = isotonic.fit(model.calibrated(sample.where(~for_trees)))

@@ -27,7 +27,8 @@ def encoded(file: str, texts: list, end_id: int) -> list[tuple]:
 def test_encoding_by_words_equals_encoding_whole_texts():
     library = Tokenizer.from_file(WORD_TOKENIZER)
     encoder = TextEncoder(Path(WORD_TOKENIZER).read_text(encoding="utf-8"), "<u2")
-    fragments = st.sampled_from([*"aAsz '.1\n\x85\xa0\xdf", "'ll", "<|endoftext|>"]) | st.characters(max_codepoint=0x3FF)
+    fragments = st.sampled_from([*"aAsz '.1\n\x85\xa0\xdf", "'ll", "<|endoftext|>"])
+    fragments |= st.characters(max_codepoint=0x3FF)
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(fragments, max_size=20).map("".join) | st.text(max_size=8)))
