@@ -119,7 +119,8 @@ def text_features(texts: pa.Array, folds: np.ndarray, terms: pa.Array, log_odds:
         at, odds = at[odds > MIN_LOG_ODDS], odds[odds > MIN_LOG_ODDS]
         weights = 1 / (1 + np.exp(-odds))
         strongest = segment_sums(np.log1p(odds - MIN_LOG_ODDS), np.searchsorted(at, words.offsets), np.maximum)
-        columns += [per_text(at, weights) * per_word, per_text(at, weights), per_text(at, odds > 0), strongest]
+        n_strong = per_text(at, odds > 0)
+        columns += [n_strong * per_word, per_text(at, weights), n_strong, strongest]
         proximity = np.maximum(proximity, per_text(at, weights * _nearness(at, pronouns, owners)))
 
     def share_of_characters(pattern: str) -> np.ndarray:

@@ -15,6 +15,7 @@ from sluicebox.llm.toxic_features import N_FOLDS, Lexicon, learn_lexicon, with_f
 from sluicebox.runtime import DEFAULT_SEED, discard, materialize, task_slots
 
 CALIBRATION_FOLD = 0
+MIN_LEAF_ROWS = 10
 ROWS_PER_TASK = 10_000
 
 # Isotonic regression is flat in places. So much of the uncalibrated score is mixed in to keep the order there.
@@ -81,7 +82,8 @@ def fit_toxicity(
     sample = rows.coalesce(min(1 + n_rows // ROWS_PER_TASK, task_slots(docs.sparkSession)))
     if n_classes[0] == 2:
         boosting = GBTClassifier(labelCol="toxic", maxIter=n_trees, maxDepth=depth, stepSize=0.2, maxBins=128)
-        model.trees = boosting.setSeed(seed).fit(_as_vectors(sample.where(for_trees)))
+        boosting.setParams(minInstancesPerNode=MIN_LEAF_ROWS, seed=seed)
+        model.trees = boosting.fit(_as_vectors(sample.where(for_trees)))
     if n_classes == [2, 2]:
         isotonic = IsotonicRegression(featuresCol="score", labelCol="toxic", predictionCol="calibrated")
         model.calibration = isotonic.fit(model.calibrated(sample.where(~for_trees)))

@@ -8,6 +8,7 @@ import pytest
 
 from sluicebox.llm import jobs, toxic_features
 from sluicebox.llm.toxicity import fit_toxicity
+from tests.conftest import data_folder
 from tests.llm.corpora import ODD_DOCUMENTS, documents, frame_of, prose, table
 from tests.support import rank_auc
 
@@ -16,26 +17,34 @@ LABELS = "doc_id long, toxic int"
 
 def test_features_of_a_disguised_insult():
     texts = pa.array(["Well, YOU big gr0bnik!! So grobniiiik", "", "you", "grobnik"])
-    found = toxic_features.text_features(texts, np.array([1, 1, 1, 0]), pa.array(["grobnik"]), np.array([[-9.0, 0.0]]))
+    found = toxic_features.text_features(texts, np.array([1, 1, 1, 0]), pa.array(["grobnik"]), np.log([[1e-9, 3]]))
     first = dict(zip(toxic_features.FEATURES, found[0]))
     expected = {
         **dict.fromkeys(toxic_features.FEATURES, 0),
-        **{"word_density": 1 / 6, "word_weight": 1, "word_strongest": math.log(4), "log_words": math.log(7)},
-        **{"second_person_rate": 1 / 6, "second_person_proximity": 0.5 / 2 + 0.5 / 4, "obfuscation_rate": 2 / 6},
+        **{"word_density": 2 / 6, "word_weight": 1.5, "word_strong_hits": 2},
+        **{"word_strongest": math.log(4 + math.log(3)), "log_words": math.log(7)},
+        **{"second_person_rate": 1 / 6, "second_person_proximity": 0.75 / 2 + 0.75 / 4, "obfuscation_rate": 2 / 6},
         **{"capital_rate": 5 / 37, "punctuation_rate": 2 / 37},
     }
     assert first == pytest.approx(expected)
     assert not found[1].any() and not found[3, :8].any()
 
 
-def test_held_out_documents_are_ranked_and_calibrated(spark, small_dir):
+def test_few_labels_give_calibrated_scores(spark, small_dir):
     rows = jobs.toxicity_scores(spark, small_dir).toPandas()
     assert len(rows) == 1000 and rows.score.between(0, 1).all() and rows.predicted.eq(rows.score >= 0.5).all()
     held_out = rows[rows.held_out].merge(table(small_dir, "labels"))
-    assert rank_auc(held_out.toxic, held_out.score) > 0.95
     assert ((held_out.score - held_out.toxic) ** 2).mean() < 0.04
 
 
+def test_held_out_documents_are_ranked_and_calibrated(spark):
+    """The smaller tables hold out only six toxic documents, and label too few to learn each language's insults."""
+    data_dir = str(data_folder("sf0.1"))
+    held_out = jobs.toxicity_scores(spark, data_dir).where("held_out").toPandas().merge(table(data_dir, "labels"))
+    assert rank_auc(held_out.toxic, held_out.score) > 0.98
+    assert ((held_out.score - held_out.toxic) ** 2).mean() < 0.02
+
+
 def test_odd_rows_and_labels(spark):
     rows = [(i, prose(i, 40) + " grobnik" * (i % 4 == 0)) for i in range(160)]
     labels = [(i, int(i % 4 == 0)) for i in range(150)] + [(None, 1), (1, None), (0, 0), (1001, 0), (1008, 0), (999, 1)]
