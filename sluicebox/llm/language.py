@@ -4,7 +4,9 @@
 
 The text term is naive Bayes on byte trigrams. The other two are learnt without labels, by adding up the text
 posteriors of all records per declared code and per host. A host's prior is smoothed towards its domain's, that
-towards its address suffix's, and that towards the whole corpus. A record is left out of its own counts.
+towards its address suffix's, and that towards the whole corpus. As in a hierarchical Dirichlet process (Teh et al.
+2006), a place passes on only about the logarithm of its counts, so one huge host does not decide for its neighbours.
+A record is left out of its own counts.
 """
 
 from collections.abc import Iterator, Sequence
@@ -95,9 +97,12 @@ def identify(
     by_code = evidence.withColumn("own", own).fillna({"declared": ""})
     cells = materialize(by_code.groupBy(*PLACES, "declared").agg(summed(F.col("own")).alias("counts")))
     totals = cells.select(*PLACES, "declared", cells.agg(summed(F.col("counts"))).scalar().alias("all_counts"))
-    for level in (*PLACES, "declared"):
-        of_level = cells.groupBy(level).agg(summed(F.col("counts")).alias(f"{level}_counts"))
-        totals = join_aggregate(totals, of_level, level)
+    codes = cells.groupBy("declared").agg(summed(F.col("counts")).alias("declared_counts"))
+    totals, below = join_aggregate(totals, codes, "declared"), cells
+    for depth, level in reversed(list(enumerate(PLACES, start=1))):
+        places = below.groupBy(*PLACES[:depth]).agg(summed(F.col("counts")).alias("counts"))
+        totals = join_aggregate(totals, places.withColumnRenamed("counts", f"{level}_counts"), PLACES[:depth])
+        below = places.withColumn("counts", F.transform("counts", lambda n: smoothing * F.log1p(n / smoothing)))
     joined = by_code.join(materialize(totals), [*PLACES, "declared"])
 
     joined = joined.withColumn("prior", _smoothed(others("all_counts"), F.lit([1 / size] * size), 1.0))
