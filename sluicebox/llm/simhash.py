@@ -5,6 +5,7 @@ ignored by one of them, so every close pair shares a bucket: there are no false
 """
 
 import itertools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from sluicebox.runtime import discard, materialize
 
 HASH_SEED = 42
 MAX_RADIUS = 8
+ENTRIES_PER_TASK = 1_000_000
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -67,7 +69,9 @@ def spanning_links(prints: DataFrame, radius: int = 4, bucket_size: int = 512) -
     waiting = materialize(prints.select(F.lit(0).cast("long").alias("mask"), "fingerprint").distinct())
     scratch = [waiting]
     while True:
-        entries = map_blocks(waiting, refine, "mask long, bits long, fingerprint long")
+        n_tasks = max(math.ceil(waiting.count() * 2 ** (radius + 1) / ENTRIES_PER_TASK), 1)
+        dealt = waiting.repartition(n_tasks, "fingerprint")
+        entries = map_blocks(dealt, refine, "mask long, bits long, fingerprint long")
         entries = entries.distinct() if links else entries
         crowded = materialize(entries.groupBy(*bucket).count().where(F.col("count") > bucket_size))
         roomy = entries.join(crowded, bucket, "left_anti").repartition(*bucket)
