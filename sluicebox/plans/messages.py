@@ -11,7 +11,7 @@ from sluicebox.operators.graph.diameter import diameters
 from sluicebox.operators.graph.messages import involvements, person_names, valid_messages, weekly_counts
 from sluicebox.operators.joins import attach_to_ends, with_totals
 from sluicebox.operators.ordering import row_numbers
-from sluicebox.runtime import DEFAULT_SEED, frees_scratch, materialize
+from sluicebox.runtime import DEFAULT_SEED, frees_scratch, map_concurrently, materialize
 from sluicebox.sources.files import read_csv
 from sluicebox.sources.outputs import OutputFolder
 from sluicebox.sources.tables import read_table
@@ -113,9 +113,10 @@ def weekly_topology(
     """
     messages = read_csv(spark, edges_dir, EDGE_SCHEMA) if edges_dir else _messages(spark, data_dir)
     edges, components, shapes = _weekly_graphs(messages)
-    found = map_communities(edges, components, seed=seed).where("node = community")
-    counts = found.groupBy(F.col("graph").alias("week_end")).agg(F.count("*").alias("n_communities"))
-    weeks = materialize(shapes.join(counts, "week_end"))
+    steps = (lambda: map_communities(edges, components, seed), lambda: materialize(shapes))
+    members, measured = map_concurrently(spark, lambda step: step(), steps)
+    counts = members.groupBy(F.col("graph").alias("week_end")).agg(F.expr("count_if(node = community) n_communities"))
+    weeks = materialize(measured.join(counts, "week_end"))
     OutputFolder(spark, output_dir).report(change_points=_shifts(weeks, ["mean_degree", "diameter", "n_communities"]))
     return weeks
 
