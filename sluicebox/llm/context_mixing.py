@@ -1,6 +1,6 @@
 """A language model that predicts text bit by bit by logistic context mixing (Mahoney 2005).
 
-1. Each of several contexts, the last 1 to 4 bytes, is hashed to a slot that counts which half-bytes followed. These
+1. Each of several contexts, the last 1 to 5 bytes, is hashed to a slot that counts which half-bytes followed. These
    counts give one prediction per context for each bit.
 2. A mixer adds the predictions' log odds with weights that a gate selects: by the bit's position, and by how long and
    how frequent the longest known context is. The weights are learnt online, a few bytes at a time.
@@ -12,8 +12,9 @@ Texts are modelled as their words, with A to Z in lower case, joined by spaces a
 """
 
 import functools
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,7 +28,7 @@ from sluicebox.llm.tasks import Arrays, PerWorker, map_texts, sum_arrays, text_c
 from sluicebox.llm.words import eight_bytes_from, framed, hash_slots, offsets_of, single_spaced, utf8_bytes
 from sluicebox.runtime import DEFAULT_SEED, discard, materialize
 
-ORDERS = (1, 2, 3, 4)
+ORDERS = (1, 2, 3, 4, 5)
 END = "\n"
 PSEUDO_COUNT = 0.4
 N_FREQUENCIES = 8
@@ -47,6 +48,7 @@ LEARNING_BYTES = 512
 BLOCK_BYTES = 256
 TEXTS_AT_ONCE = 24
 SHARD_BYTES = 2**20
+WAVE_GROWTH = 16
 CHUNK_BYTES = 2**21
 TILE = 2048
 
@@ -150,30 +152,21 @@ def fit_context_mixing(
 ) -> ContextMixingModel:
     """Count the contexts of all texts in ``2 ** slot_bits`` slots, and learn the mixer and the map.
 
-    A mixer must learn on text that its predictors have not counted, or it would trust long contexts blindly. So one
-    of ``n_folds`` folds is counted only after it was learnt from. That fold is dealt into shards, each learnt online
-    by one task, and each weight is averaged by how much it was used. No texts give a model of 8 bits per byte.
+    A mixer must learn on text that its predictors have not counted, or it would trust long contexts blindly. So the
+    distinct texts are dealt into at least ``n_folds`` folds, and each is learnt from against the counts of all the
+    others. No texts give a model of 8 bits per byte.
     """
     texts = text_rows(docs)
-    is_last = random_index(seed, n_folds, "text") == 0
-    counts = _count_contexts(texts.where(~is_last), slot_bits)
-    last_fold = materialize(texts.where(is_last).groupBy("text").count())
-    weights, corrections = _learn_in_shards(last_fold, _predictors(counts), seed)
-    counts += _count_contexts(last_fold, slot_bits, copies="count")
-    discard(last_fold)
+    counts = _count_contexts(texts, slot_bits)
+    weights, corrections = _learn_in_shards(texts, counts, n_folds, seed)
     return ContextMixingModel(_predictors(counts), weights, corrections)
 
 
-def _count_contexts(texts: DataFrame, slot_bits: int, copies: str | None = None) -> np.ndarray:
+def _count_contexts(texts: DataFrame, slot_bits: int) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(16 << slot_bits, np.float32)
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            all_windows, offsets = _windows(chunk["text"])
-            if copies:
-                windows, index = _distinct(all_windows)
-                times = np.bincount(index, np.repeat(chunk[copies].to_numpy(), np.diff(offsets)))
-            else:
-                windows, times = np.unique(all_windows, return_counts=True)
+            windows, times = np.unique(_windows(chunk["text"])[0], return_counts=True)
             halves, times = _halves(windows), times.astype(np.float32).repeat(2)
             for order in ORDERS:
                 np.add.at(counts, (16 * _slots(windows, order, slot_bits) + halves).ravel(), times)
@@ -195,39 +188,80 @@ def _predictors(counts: np.ndarray) -> Predictors:
     return Predictors(table)
 
 
-def _learn_in_shards(texts: DataFrame, predictors: Predictors, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    n_shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / SHARD_BYTES)
-    shared, n_weights = PerWorker(texts.sparkSession, lambda: predictors), math.prod(MIXER_SHAPE)
-    initial = np.concatenate([np.full(n_weights, 1.5 / len(ORDERS)), np.zeros(math.prod(MAP_SHAPE))])
+def _learn_in_shards(texts: DataFrame, counts: np.ndarray, n_folds: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Learn each shard of one or more folds online in a task, and average each weight by how much it was used.
 
-    def learn(shard: pa.Table) -> pa.Table:
-        learnt, usage = _learn_online(shard.sort_by("order")["text"].combine_chunks(), shared(), initial)
-        return pa.table({"sums": [np.concatenate([(learnt - initial) * usage, usage])]})
+    Shards run in growing waves, and each wave starts from the weights that the one before reached.
+    """
+    n_shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / SHARD_BYTES)
+    shared, n_weights = PerWorker(texts.sparkSession, lambda: counts), math.prod(MIXER_SHAPE)
+    reached = np.concatenate([np.full(n_weights, 1.5 / len(ORDERS)), np.zeros(math.prod(MAP_SHAPE))])
+    shard = random_index(seed + 1, n_shards, "text")
+    fold, order = random_index(seed, math.ceil(n_folds / n_shards), "text"), random_order(seed + 2, "text")
 
     def add(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         return sum(row.values.to_numpy() for batch in batches for row in batch["sums"])
 
-    draws = {"shard": random_index(seed + 1, n_shards, "text"), "order": random_order(seed + 2, "text")}
-    shards = texts.withColumns(draws).repartition(n_shards, "shard").groupBy("shard")
-    # Two Python steps in one task would double the workers that every executor keeps.
+    def wave(first: int, stop: int, initial: np.ndarray) -> np.ndarray:
+        def learn(rows: pa.Table) -> pa.Table:
+            learnt, usage = _learn_online(_held_out_batches(rows, shared()), initial)
+            return pa.table({"sums": [np.concatenate([(learnt - initial) * usage, usage])]})
+
+        distinct = texts.where(shard.between(first, stop - 1)).groupBy("text").count()
+        dealt = distinct.withColumns({"shard": shard, "fold": fold, "order": order}).repartition(stop - first, "shard")
+        # Two Python steps in one task would double the workers that every executor keeps.
+        results = materialize(dealt.groupBy("shard").applyInArrow(learn, "sums array<double>"))
+        moves, usage = sum_arrays(results, add, (2, len(initial)))
+        discard(results)
+        return initial + moves / np.maximum(usage, 1e-9)
+
+    stops = [n_shards]
+    while stops[-1] > 1:
+        stops.append(math.ceil(stops[-1] / WAVE_GROWTH))
     with shared:
-        results = materialize(shards.applyInArrow(learn, "sums array<double>"))
-    moves, usage = sum_arrays(results, add, (2, len(initial)))
-    discard(results)
-    weights, corrections = np.split((initial + moves / np.maximum(usage, 1e-9)).astype(np.float32), [n_weights])
+        for first, stop in itertools.pairwise([0, *reversed(stops)]):
+            reached = wave(first, stop, reached)
+    weights, corrections = np.split(reached.astype(np.float32), [n_weights])
     return weights.reshape(MIXER_SHAPE), corrections.reshape(MAP_SHAPE)
 
 
-def _learn_online(texts: pa.Array, predictors: Predictors, initial: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _held_out_batches(shard: pa.Table, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """All windows of a shard, a few at a time, with the gates and log odds that the other folds give them."""
+    for number in np.unique(shard["fold"]):
+        fold = shard.filter(shard["fold"].to_numpy() == number).sort_by("order")
+        all_windows, offsets = _windows(fold["text"].combine_chunks())
+        windows, index = _distinct(all_windows)
+        times = np.bincount(index, np.repeat(fold["count"].to_numpy(), np.diff(offsets)))
+        predictors = _predictors_without(counts, windows, times)
+        tiles = (predictors.predict(windows[start : start + TILE]) for start in range(0, len(windows), TILE))
+        gates, inputs = map(np.concatenate, zip(*tiles))
+        for start in range(0, len(index), LEARNING_BYTES):
+            yield tuple(own.take(index[start : start + LEARNING_BYTES], axis=0) for own in (windows, gates, inputs))
+
+
+def _predictors_without(counts: np.ndarray, windows: np.ndarray, times: np.ndarray) -> Predictors:
+    """Predictors for just these windows, as if they had been counted that many times fewer."""
+    slots = [_slots(windows, order, len(counts).bit_length() - 1) for order in ORDERS]
+    is_used = np.zeros(len(counts), bool)
+    for own in slots:
+        is_used[own] = True
+    others, places = counts[is_used].ravel(), np.cumsum(is_used) - 1
+    halves, times = _halves(windows), times.astype(np.float32).repeat(2)
+    for own in slots:
+        np.subtract.at(others, (16 * places[own] + halves).ravel(), times)
+    table = np.zeros(counts.shape, np.int8)
+    table[is_used] = _predictors(others.clip(0, out=others).reshape(-1, 16)).table
+    return Predictors(table)
+
+
+def _learn_online(batches: Iterable[tuple[np.ndarray, ...]], initial: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One pass of AdaGrad on the coding cost: the weights and corrections, and each one's summed squared gradient."""
     learnt, usage, n_weights = initial.copy(), np.zeros(len(initial)), math.prod(MIXER_SHAPE)
     weights, corrections = learnt[:n_weights].reshape(MIXER_SHAPE), learnt[n_weights:]
     rates = np.where(np.arange(len(initial)) < n_weights, MIXER_RATE, MAP_RATE)
     weight_cells = np.arange(n_weights).reshape(MIXER_SHAPE)
-    windows, _ = _windows(texts)
-    for start in range(0, len(windows), LEARNING_BYTES):
-        batch = windows[start : start + LEARNING_BYTES]
-        (gates, inputs), (_, signs) = predictors.predict(batch), _paths(batch)
+    for batch, gates, inputs in batches:
+        _, signs = _paths(batch)
         mixed = np.clip(np.einsum("nhbk,nhbk->nhb", inputs, weights[gates]), -MAX_LOG_ODDS, MAX_LOG_ODDS)
 
         beyond, knots = np.modf(mixed * signs + MAX_LOG_ODDS)

@@ -91,6 +91,21 @@ def test_the_model_does_not_depend_on_partitioning(spark, model):
     assert np.array_equal(model.predictors.table, other.predictors.table) and np.allclose(model.weights, other.weights)
 
 
+def test_the_mixer_learns_from_every_text_but_not_from_its_own_counts(spark):
+    texts = [letter * 30 for letter in "bdfhjlnprtvx"]
+    fitted = context_mixing.fit_context_mixing(documents(spark, list(enumerate(2 * texts))))
+    assert all(fitted.corrections[256 + ord(text[0]) >> 1].any() for text in texts)
+    # Only a text and its copy hold the contexts that tell its letter's last bit, so those weights cannot move.
+    of_second_half = fitted.weights.reshape(-1, 2, context_mixing.N_FREQUENCIES, 4, len(context_mixing.ORDERS))[:, 1]
+    assert np.ptp(of_second_half[:, :, 3]) == 0 < np.ptp(fitted.weights)
+
+
+def test_the_fifth_byte_back_informs_a_prediction(spark):
+    fitted = context_mixing.fit_context_mixing(documents(spark, list(enumerate(20 * ["axxxxb", "cxxxxd"]))))
+    bits, _ = fitted.code_lengths(pa.array(["axxxxb", "axxxxd"]))
+    assert bits[0] + 1 < bits[1]
+
+
 def test_odd_rows_get_finite_scores(spark, model):
     rows = model.score(documents(spark, ODD_DOCUMENTS)).collect()
     assert [row.doc_id for row in rows] == [row[0] for row in ODD_DOCUMENTS]
