@@ -1,7 +1,7 @@
 """A language model that predicts text bit by bit by logistic context mixing (Mahoney 2005).
 
-1. Each of several contexts, the last 1 to 5 bytes, is hashed to a slot that counts which half-bytes followed. These
-   counts give one prediction per context for each bit.
+1. Each of several contexts, the last 1 to 5 bytes, is hashed to a slot of its own that counts which half-bytes
+   followed. These counts give one prediction per context for each bit.
 2. A mixer adds the predictions' log odds with weights that a gate selects: by the bit's position, and by how long and
    how frequent the longest known context is. The weights are learnt online, a few bytes at a time.
 3. An adaptive probability map refines the mixed prediction, given the earlier bits of the byte.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.seeded import random_index, random_order
 from sluicebox.llm.tasks import Arrays, PerWorker, map_texts, sum_arrays, text_chunks, text_rows
-from sluicebox.llm.words import eight_bytes_from, framed, hash_slots, offsets_of, single_spaced, utf8_bytes
+from sluicebox.llm.words import eight_bytes_from, framed, offsets_of, scrambled, single_spaced, utf8_bytes
 from sluicebox.runtime import DEFAULT_SEED, discard, materialize
 
 ORDERS = (1, 2, 3, 4, 5)
@@ -53,9 +53,34 @@ CHUNK_BYTES = 2**21
 TILE = 2048
 
 
+class Contexts:
+    """A hash table with a slot for each of some keys of ``bits`` bits, and a last one for all unknown contexts."""
+
+    def __init__(self, keys: np.ndarray, bits: int):
+        self._bits, self._keys = bits, np.append(np.sort(keys), np.uint64(2**64 - 1))
+        bucket_bits = min(len(keys).bit_length() + 1, bits)
+        self._shift = np.uint64(bits - bucket_bits)
+        firsts = self._keys.searchsorted(np.arange(2**bucket_bits, dtype=np.uint64) << self._shift)
+        self._firsts = firsts.astype(np.min_scalar_type(len(keys)))
+
+    def __len__(self) -> int:
+        return len(self._keys)
+
+    def slots(self, windows: np.ndarray, order: int) -> np.ndarray:
+        """The slots of one context for both halves of the last byte."""
+        keys = _context_keys(windows, order, self._bits).ravel()
+        slots = self._firsts.take((keys >> self._shift).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self._keys.take(slots) < keys)
+        while len(behind):
+            slots[behind] += 1
+            behind = behind[self._keys.take(slots[behind]) < keys[behind]]
+        return np.where(self._keys.take(slots) == keys, slots, len(self) - 1).reshape(-1, 2)
+
+
 class Predictors(NamedTuple):
     """Per slot, its frequency class and then the log odds of a 1 at each of the 15 nodes of a half-byte's tree."""
 
+    contexts: Contexts
     table: np.ndarray
 
     def predict(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +89,7 @@ class Predictors(NamedTuple):
         stored = np.empty((*nodes.shape, len(ORDERS)), np.int8)
         depth, frequency = np.zeros((len(windows), 2), np.int8), np.full((len(windows), 2), 127, np.int8)
         for k, order in enumerate(ORDERS):
-            cells = 16 * _slots(windows, order, len(self.table).bit_length() - 1)
+            cells = 16 * self.contexts.slots(windows, order)
             own = self.table.take(cells)
             stored[..., k] = self.table.take(cells.repeat(4).reshape(nodes.shape) + nodes)
             # A context cannot be more frequent than its own end. If it seems so, its slot belongs to another.
@@ -148,34 +173,51 @@ class ContextMixingModel:
 
 
 def fit_context_mixing(
-    docs: DataFrame, slot_bits: int = 20, n_folds: int = 64, seed: int = DEFAULT_SEED
+    docs: DataFrame, slot_bits: int = 64, n_folds: int = 64, seed: int = DEFAULT_SEED
 ) -> ContextMixingModel:
-    """Count the contexts of all texts in ``2 ** slot_bits`` slots, and learn the mixer and the map.
+    """Count the contexts of all texts, and learn the mixer and the map.
+
+    Contexts are told apart by ``slot_bits`` bits of a one-to-one hash, and only slots in use are stored. With all 64
+    bits no two contexts share a slot, and the model grows with their number. Fewer bits bound its size.
 
     A mixer must learn on text that its predictors have not counted, or it would trust long contexts blindly. So the
     distinct texts are dealt into at least ``n_folds`` folds, and each is learnt from against the counts of all the
     others. No texts give a model of 8 bits per byte.
     """
     texts = text_rows(docs)
-    counts = _count_contexts(texts, slot_bits)
-    weights, corrections = _learn_in_shards(texts, counts, n_folds, seed)
-    return ContextMixingModel(_predictors(counts), weights, corrections)
+    contexts = _find_contexts(texts, slot_bits)
+    counts = _count_contexts(texts, contexts)
+    weights, corrections = _learn_in_shards(texts, contexts, counts, n_folds, seed)
+    return ContextMixingModel(Predictors(contexts, _log_odds(counts)), weights, corrections)
 
 
-def _count_contexts(texts: DataFrame, slot_bits: int) -> np.ndarray:
+def _find_contexts(texts: DataFrame, slot_bits: int) -> Contexts:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.empty(0, np.uint64)
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            seen = _sorted_set(np.concatenate([seen, _windows(chunk["text"])[0]]))
+        for order in ORDERS:
+            yield pa.record_batch({"key": _sorted_set(_context_keys(seen, order, slot_bits)).view(np.int64)})
+
+    found = texts.mapInArrow(keys, "key long").distinct().toArrow()
+    return Contexts(found["key"].to_numpy().view(np.uint64), slot_bits)
+
+
+def _count_contexts(texts: DataFrame, contexts: Contexts) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(16 << slot_bits, np.float32)
+        counts = np.zeros(16 * len(shared()), np.float32)
         for chunk in text_chunks(batches, CHUNK_BYTES):
             windows, times = np.unique(_windows(chunk["text"])[0], return_counts=True)
             halves, times = _halves(windows), times.astype(np.float32).repeat(2)
             for order in ORDERS:
-                np.add.at(counts, (16 * _slots(windows, order, slot_bits) + halves).ravel(), times)
+                np.add.at(counts, (16 * shared().slots(windows, order) + halves).ravel(), times)
         return counts
 
-    return sum_arrays(texts, tally, (2**slot_bits, 16), np.float32)
+    with PerWorker(texts.sparkSession, lambda: contexts) as shared:
+        return sum_arrays(texts, tally, (len(contexts), 16), np.float32)
 
 
-def _predictors(counts: np.ndarray) -> Predictors:
+def _log_odds(counts: np.ndarray) -> np.ndarray:
     table = np.zeros(counts.shape, np.int8)
     for start in range(0, len(counts), TILE):
         below, rows = counts[start : start + TILE], table[start : start + TILE]
@@ -185,16 +227,18 @@ def _predictors(counts: np.ndarray) -> Predictors:
             rows[:, first : 2 * first] = np.rint(np.clip(log_odds, -MAX_LOG_ODDS, MAX_LOG_ODDS) * STORED_STEPS)
             below = zeros + ones
         rows[:, :1] = np.minimum(4 * np.log2(1 + below), 127)
-    return Predictors(table)
+    return table
 
 
-def _learn_in_shards(texts: DataFrame, counts: np.ndarray, n_folds: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _learn_in_shards(
+    texts: DataFrame, contexts: Contexts, counts: np.ndarray, n_folds: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Learn each shard of one or more folds online in a task, and average each weight by how much it was used.
 
     Shards run in growing waves, and each wave starts from the weights that the one before reached.
     """
     n_shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / SHARD_BYTES)
-    shared, n_weights = PerWorker(texts.sparkSession, lambda: counts), math.prod(MIXER_SHAPE)
+    shared, n_weights = PerWorker(texts.sparkSession, lambda: (contexts, counts)), math.prod(MIXER_SHAPE)
     reached = np.concatenate([np.full(n_weights, 1.5 / len(ORDERS)), np.zeros(math.prod(MAP_SHAPE))])
     shard = random_index(seed + 1, n_shards, "text")
     fold, order = random_index(seed, math.ceil(n_folds / n_shards), "text"), random_order(seed + 2, "text")
@@ -204,7 +248,7 @@ def _learn_in_shards(texts: DataFrame, counts: np.ndarray, n_folds: int, seed: i
 
     def wave(first: int, stop: int, initial: np.ndarray) -> np.ndarray:
         def learn(rows: pa.Table) -> pa.Table:
-            learnt, usage = _learn_online(_held_out_batches(rows, shared()), initial)
+            learnt, usage = _learn_online(_held_out_batches(rows, *shared()), initial)
             return pa.table({"sums": [np.concatenate([(learnt - initial) * usage, usage])]})
 
         distinct = texts.where(shard.between(first, stop - 1)).groupBy("text").count()
@@ -225,23 +269,23 @@ def _learn_in_shards(texts: DataFrame, counts: np.ndarray, n_folds: int, seed: i
     return weights.reshape(MIXER_SHAPE), corrections.reshape(MAP_SHAPE)
 
 
-def _held_out_batches(shard: pa.Table, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _held_out_batches(shard: pa.Table, contexts: Contexts, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """All windows of a shard, a few at a time, with the gates and log odds that the other folds give them."""
     for number in np.unique(shard["fold"]):
         fold = shard.filter(shard["fold"].to_numpy() == number).sort_by("order")
         all_windows, offsets = _windows(fold["text"].combine_chunks())
         windows, index = _distinct(all_windows)
         times = np.bincount(index, np.repeat(fold["count"].to_numpy(), np.diff(offsets)))
-        predictors = _predictors_without(counts, windows, times)
+        predictors = _predictors_without(contexts, counts, windows, times)
         tiles = (predictors.predict(windows[start : start + TILE]) for start in range(0, len(windows), TILE))
         gates, inputs = map(np.concatenate, zip(*tiles))
         for start in range(0, len(index), LEARNING_BYTES):
             yield tuple(own.take(index[start : start + LEARNING_BYTES], axis=0) for own in (windows, gates, inputs))
 
 
-def _predictors_without(counts: np.ndarray, windows: np.ndarray, times: np.ndarray) -> Predictors:
+def _predictors_without(contexts: Contexts, counts: np.ndarray, windows: np.ndarray, times: np.ndarray) -> Predictors:
     """Predictors for just these windows, as if they had been counted that many times fewer."""
-    slots = [_slots(windows, order, len(counts).bit_length() - 1) for order in ORDERS]
+    slots = [contexts.slots(windows, order) for order in ORDERS]
     is_used = np.zeros(len(counts), bool)
     for own in slots:
         is_used[own] = True
@@ -250,8 +294,8 @@ def _predictors_without(counts: np.ndarray, windows: np.ndarray, times: np.ndarr
     for own in slots:
         np.subtract.at(others, (16 * places[own] + halves).ravel(), times)
     table = np.zeros(counts.shape, np.int8)
-    table[is_used] = _predictors(others.clip(0, out=others).reshape(-1, 16)).table
-    return Predictors(table)
+    table[is_used] = _log_odds(others.clip(0, out=others).reshape(-1, 16))
+    return Predictors(contexts, table)
 
 
 def _learn_online(batches: Iterable[tuple[np.ndarray, ...]], initial: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -308,6 +352,11 @@ def _distinct(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[is_first], index
 
 
+def _sorted_set(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values, axis=None)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 def _last_bytes(windows: np.ndarray) -> np.ndarray:
     return (windows >> np.uint64(8 * max(ORDERS))).view(np.int64)
 
@@ -316,11 +365,12 @@ def _halves(windows: np.ndarray) -> np.ndarray:
     return np.stack([_last_bytes(windows) >> 4, _last_bytes(windows) & 15], axis=1)
 
 
-def _slots(windows: np.ndarray, order: int, slot_bits: int) -> np.ndarray:
-    """The slots of one context for both halves of the last byte; the second half's context includes the first."""
+def _context_keys(windows: np.ndarray, order: int, bits: int) -> np.ndarray:
+    """The hashes of one context for both halves of the last byte; the second half's context includes the first."""
     context = (windows >> np.uint64(8 * (max(ORDERS) - order))) & np.uint64(256**order - 1)
     keys = context << np.uint64(8) | np.uint64(order << 5)
-    return hash_slots(np.stack([keys, keys | 16 | windows >> np.uint64(8 * max(ORDERS) + 4)], axis=1), slot_bits)
+    both = np.stack([keys, keys | 16 | windows >> np.uint64(8 * max(ORDERS) + 4)], axis=1)
+    return scrambled(both) >> np.uint64(64 - bits)
 
 
 def _paths(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -106,6 +106,20 @@ def test_the_fifth_byte_back_informs_a_prediction(spark):
     assert bits[0] + 1 < bits[1]
 
 
+def test_every_context_has_its_own_slot_and_unseen_ones_predict_nothing(spark):
+    texts = [prose(seed) for seed in range(30)]
+    predictors = context_mixing.fit_context_mixing(documents(spark, list(enumerate(texts)))).predictors
+    digits, _ = context_mixing._windows(pa.array(["".join(random.Random(0).choices("0123456789", k=5000))]))
+    assert not predictors.predict(digits[1:])[1].any()
+
+    seen, reach = set(), max(context_mixing.ORDERS)
+    for text in texts:
+        data = ("\n" * reach + " ".join(lower_words(text)) + "\n").encode()
+        for at in range(reach, len(data)):
+            seen |= {(data[at - n : at], half) for n in context_mixing.ORDERS for half in (None, data[at] >> 4)}
+    assert np.count_nonzero(predictors.table[:, 0]) == len(seen)
+
+
 def test_odd_rows_get_finite_scores(spark, model):
     rows = model.score(documents(spark, ODD_DOCUMENTS)).collect()
     assert [row.doc_id for row in rows] == [row[0] for row in ODD_DOCUMENTS]
