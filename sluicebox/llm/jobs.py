@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.llm import chat, language, packing
+from sluicebox.llm.collocations import collocations
 from sluicebox.llm.context_mixing import fit_context_mixing
 from sluicebox.llm.corpus import id_remainder, read_corpus_table, read_documents, row_key
 from sluicebox.llm.decontamination import find_leaks
+from sluicebox.llm.exact_dedup import duplicate_groups
 from sluicebox.llm.quality import quality_verdicts
 from sluicebox.llm.simhash import near_duplicate_groups
+from sluicebox.llm.spelling import spelling_groups, word_occurrences
 from sluicebox.llm.token_counts import count_tokens
 from sluicebox.llm.token_files import read_token_files, write_token_files
 from sluicebox.llm.toxicity import fit_toxicity
@@ -115,3 +118,22 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 4096, model: s
     counted = count_tokens(read_documents(spark, data_dir), tokenizer_path(model), [limit])
     over_limit, within = F.col("n_tokens") > limit, F.col("chars_within")[0]
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"), within.alias("chars_within"))
+
+
+def spelling_variants(
+    spark: SparkSession, data_dir: str, min_length: int = 6, min_count: int = 5, ratio: int = 5
+) -> DataFrame:
+    """Each word of the documents with the far more frequent spelling, if any, that is one edit away."""
+    return spelling_groups(word_occurrences(read_documents(spark, data_dir)), min_length, min_count, ratio)
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, min_count: int = 100, max_words: int = 5, top: int = 2000
+) -> DataFrame:
+    """The frequent phrases of each language whose words belong together most."""
+    return collocations(read_documents(spark, data_dir), min_count, max_words, top)
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, of which the one with the largest id is kept."""
+    return duplicate_groups(read_corpus_table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")

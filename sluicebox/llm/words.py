@@ -93,6 +93,20 @@ def scrambled(keys: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of some non-empty spans of bytes, taken eight bytes at a time."""
+    eights = eight_bytes_from(data)
+
+    def lanes(at: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return eights[at] << (64 - 8 * np.minimum(stop - at, 8)).view(np.uint64)
+
+    hashes, long = scrambled(lanes(starts, ends)), np.flatnonzero(ends - starts > 8)
+    owners, places = owners_and_places((ends[long] - starts[long] - 1) // 8)
+    further = lanes(starts[long[owners]] + 8 * (places + 1), ends[long[owners]])
+    np.add.at(hashes, long[owners], scrambled(scrambled(further) + places.view(np.uint64)))
+    return hashes
+
+
 def hash_slots(keys: np.ndarray, bits: int) -> np.ndarray:
     """A position in a table of ``2 ** bits`` entries for each unsigned 64-bit key."""
     return (scrambled(keys) >> np.uint64(64 - bits)).view(np.int64)
