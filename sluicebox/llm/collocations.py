@@ -24,7 +24,7 @@ from sluicebox.llm.phrase_counts import ALL_WORDS, PhraseFilter, count_phrases,
 from sluicebox.llm.tasks import PerWorker, small_batches, text_rows
 from sluicebox.operators.joins import union_all
 from sluicebox.operators.ordering import top_k_per_group
-from sluicebox.runtime import DEFAULT_SEED, frees_scratch, materialize, task_slots
+from sluicebox.runtime import DEFAULT_SEED, frees_scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ Scope = Callable[[Masks], tuple[Masks, Masks]]
 
 SAMPLED_OCCURRENCES = 8
 LOWERING = 0.5
-TEXT_BYTES_PER_STRIPE = 2**23
+TEXT_BYTES_PER_GROUP = 2**24
 
 COLLOCATIONS_SQL = r"""
 WITH pieces AS (
@@ -85,7 +85,7 @@ def frequent_phrases(
         raise ValueError("min_count, max_words and reach must be at least 1")
     spark, texts = docs.sparkSession, text_rows(docs, F.make_valid_utf8(F.coalesce("lang", F.lit("und"))).alias("lang"))
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_stripes = max(task_slots(spark), math.ceil(n_bytes / TEXT_BYTES_PER_STRIPE))
+    n_groups = math.ceil(n_bytes / TEXT_BYTES_PER_GROUP)
     share = min(SAMPLED_OCCURRENCES / min_count if sample_share is None else sample_share, 1)
 
     def sample(levels: list[np.ndarray]) -> Masks:
@@ -99,12 +99,12 @@ def frequent_phrases(
             def masks(levels: list[np.ndarray]) -> tuple[Masks, Masks]:
                 return scope([shared().holds(hashes) for hashes in levels[:-1]] + [np.zeros(len(levels[-1]), bool)])
 
-            frequent = materialize(count_phrases(texts, lambda at: masks(at)[0], max_words, min_count, n_stripes))
+            frequent = materialize(count_phrases(texts, lambda at: masks(at)[0], max_words, min_count, n_groups))
             extensible = frequent.where((F.col("phrase") != ALL_WORDS) & (F.size(F.split("phrase", " ")) < max_words))
             return frequent, materialize(selected_phrases(extensible, lambda at: masks(at)[1], max_words))
 
     with small_batches(spark):
-        sampled = count_phrases(texts, sample, max_words, max(math.ceil(LOWERING * share * min_count), 1), n_stripes)
+        sampled = count_phrases(texts, sample, max_words, max(math.ceil(LOWERING * share * min_count), 1), n_groups)
         frequent, failures = full_pass(materialize(sampled.where(F.col("phrase") != ALL_WORDS)), with_negative_border)
         found = [frequent]
         while n_failures := failures.count():

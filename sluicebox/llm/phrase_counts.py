@@ -4,6 +4,7 @@ Texts are cut into pieces at sentence punctuation and line breaks, and pieces in
 choose phrases and route them, but it is their spelling that is counted, so no count depends on a hash.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple, Self
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.llm.tasks import Arrays, map_texts, text_chunks
-from sluicebox.llm.words import SPACE, framed, offsets_of, scrambled, span_hashes, utf8_bytes
+from sluicebox.llm.words import SPACE, framed, offsets_of, owners_and_places, scrambled, span_hashes, utf8_bytes
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 LINE_FEED = ord("\n")
@@ -23,9 +24,11 @@ ALL_WORDS = ""
 
 CHUNK_BYTES = 2**22
 WORDS_AT_ONCE = 2**20
+FAN_OUT = 128
 PHRASES_PER_CELL = 3
 MAX_FILTER_BITS = 21
 
+_BUNDLES = "lang string, stripe long, phrases string, counts array<long>"
 _CANONICAL = bytes.maketrans(b"\t" + PIECE_ENDS, b" " + b"\n" * len(PIECE_ENDS)).lower()
 
 # From the hashes of the phrases that start at each word, one array per length, to masks of the same shapes.
@@ -91,31 +94,41 @@ class PhraseFilter(NamedTuple):
         return self.cells.take(cell) & mask == mask
 
 
-def count_phrases(texts: DataFrame, select: Selector, max_words: int, min_count: int, n_stripes: int) -> DataFrame:
+def count_phrases(texts: DataFrame, select: Selector, max_words: int, min_count: int, n_groups: int) -> DataFrame:
     """``(lang, phrase, n)`` for the phrases of which at least ``min_count`` occurrences are selected.
 
     The phrase ``ALL_WORDS`` counts all words of a language. Each chunk of texts adds up its own occurrences, so a hot
-    phrase is sent once per chunk. Most phrases are rare, so they travel in one bundle per hashed stripe, not as rows.
+    phrase is sent once per chunk. Most phrases are rare, so they travel in bundles, one for each of ``FAN_OUT`` hashed
+    stripes. Where that is fewer than the ``n_groups`` that the work must be cut into, several lanes share a stripe.
+    Each adds up its part and divides it into finer stripes, so bundles stay large at any size of the corpus.
     """
 
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
             for lang, rows in _by_language(chunk):
                 tokens = tokenize(chunk["text"].take(rows), lang)
-                yield _bundle(lang, pa.array([ALL_WORDS]), np.array([len(tokens.words)]), np.zeros(1, np.uint64))
-                for phrases, counts, hashes in _tally(tokens, select, max_words):
-                    yield _bundle(lang, phrases, counts, (scrambled(hashes) >> np.uint64(24)) % np.uint64(n_stripes))
-
-    def add_up(stripe: pa.Table) -> pa.Table:
-        phrases = pc.list_flatten(pc.split_pattern(stripe["phrases"], "\n")).combine_chunks().dictionary_encode()
-        totals = np.zeros(len(phrases.dictionary), np.int64)
-        np.add.at(totals, phrases.indices.to_numpy(), pc.list_flatten(stripe["counts"]).to_numpy().astype(np.int64))
+                if n_words := len(tokens.words):
+                    yield _bundle(lang, pa.array([ALL_WORDS]), np.array([n_words]), np.zeros(1, np.uint64))
+                yield from (_bundle(lang, *tallied) for tallied in _tally(tokens, select, max_words))
+
+    def divide(part: pa.Table) -> pa.Table:
+        (phrases, totals), stripe = _add_up(part), part["stripe"][0].as_py()
+        data, offsets = utf8_bytes(framed(phrases, after="\n"))
+        hashes = span_hashes(data, offsets[:-1], offsets[1:]) + np.uint64(stripe)
+        finer = _bundle(part["lang"][0].as_py(), phrases, totals, hashes, first_stripe=(stripe + 1) * FAN_OUT)
+        return pa.table(finer).append_column("lane", pa.repeat(part["lane"][0], len(finer)))
+
+    def finish(stripe: pa.Table) -> pa.Table:
+        phrases, totals = _add_up(stripe)
         kept = np.flatnonzero(totals >= min_count)
-        spelled = phrases.dictionary.take(kept)
-        return pa.table({"lang": pa.repeat(stripe["lang"][0], len(kept)), "phrase": spelled, "n": totals[kept]})
+        lang = pa.repeat(stripe["lang"][0], len(kept))
+        return pa.table({"lang": lang, "phrase": phrases.take(kept), "n": totals[kept]})
 
-    sent = texts.mapInArrow(bundles, "lang string, stripe long, phrases string, counts array<int>")
-    return sent.groupBy("lang", "stripe").applyInArrow(add_up, "lang string, phrase string, n long")
+    sent = texts.mapInArrow(bundles, _BUNDLES).withColumn("lane", F.spark_partition_id())
+    while (n_groups := math.ceil(n_groups / FAN_OUT)) > 1:
+        parts = sent.withColumn("lane", F.col("lane") % n_groups).groupBy("lang", "stripe", "lane")
+        sent = parts.applyInArrow(divide, f"{_BUNDLES}, lane int")
+    return sent.groupBy("lang", "stripe").applyInArrow(finish, "lang string, phrase string, n long")
 
 
 def selected_phrases(phrases: DataFrame, select: Selector, max_words: int) -> DataFrame:
@@ -166,17 +179,30 @@ def _tally(tokens: Tokens, select: Selector, max_words: int) -> Iterator[tuple[p
                 yield phrases.dictionary, np.bincount(codes), own_hashes
 
 
-def _bundle(lang: str, phrases: pa.Array, counts: np.ndarray, stripes: np.ndarray) -> pa.RecordBatch:
-    """One row per stripe. Phrases that occur once come first in it, so that their counts compress to nothing."""
-    keys = 2 * stripes + (counts > 1)
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max())), stable=True)
-    ordered = stripes[order].view(np.int64)
-    bounds = np.flatnonzero(np.diff(ordered, prepend=-1, append=-1)).astype(np.int32)
+def _bundle(
+    lang: str, phrases: pa.Array, counts: np.ndarray, hashes: np.ndarray, first_stripe: int = 0
+) -> pa.RecordBatch:
+    """One row per stripe. Its repeated phrases come first, and only they have an entry in ``counts``."""
+    stripes, is_single = ((scrambled(hashes) >> np.uint64(48)) % FAN_OUT).astype(np.uint16), counts == 1
+    order = np.argsort(2 * stripes + is_single, stable=True)
+    sizes, n_repeated = (np.bincount(own, minlength=FAN_OUT) for own in (stripes, stripes[~is_single]))
+    used = np.flatnonzero(sizes)
+    listed = pa.ListArray.from_arrays(offsets_of(sizes[used]), phrases.cast(pa.string()).take(order))
     return pa.record_batch(
         {
-            "lang": pa.repeat(lang, len(bounds) - 1),
-            "stripe": ordered[bounds[:-1]],
-            "phrases": pc.binary_join(pa.ListArray.from_arrays(bounds, phrases.cast(pa.string()).take(order)), "\n"),
-            "counts": pa.ListArray.from_arrays(bounds, counts[order].astype(np.int32)),
+            "lang": pa.repeat(lang, len(used)),
+            "stripe": first_stripe + used,
+            "phrases": pc.binary_join(listed, "\n"),
+            "counts": pa.ListArray.from_arrays(offsets_of(n_repeated[used]), counts[order[~is_single[order]]]),
         }
     )
+
+
+def _add_up(bundles: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The distinct phrases of some bundles, and their total counts."""
+    listed, counts = pc.split_pattern(bundles["phrases"], "\n").combine_chunks(), bundles["counts"].combine_chunks()
+    phrases = listed.flatten().dictionary_encode()
+    codes, (rows, places) = phrases.indices.to_numpy(), owners_and_places(counts.value_lengths().to_numpy())
+    totals = np.bincount(codes)
+    np.add.at(totals, codes[listed.offsets.to_numpy()[rows] + places], counts.flatten().to_numpy() - 1)
+    return phrases.dictionary, totals

@@ -64,6 +64,15 @@ def test_an_overfull_filter_changes_no_count(spark, monkeypatch):
     assert mined(documents(spark, ODD_DOCUMENTS), 2) == count_all(ODD_DOCUMENTS, 2)
 
 
+def test_counts_survive_three_levels_of_stripes(spark):
+    def everything(levels):
+        return [hashes == hashes for hashes in levels]
+
+    texts = documents(spark, ROWS[-12:]).selectExpr("coalesce(lang, 'und') AS lang", "text").repartition(5)
+    counted = phrase_counts.count_phrases(texts, everything, 2, 2, n_groups=2 * phrase_counts.FAN_OUT**2)
+    assert sorted((row[:2], row.n) for row in counted.collect()) == sorted(count_all(ROWS[-12:], 2, 2).items())
+
+
 def test_a_piece_longer_than_a_stretch_loses_no_phrase(spark):
     rows = [(1, " ".join(random.Random(3).choices("ab", k=phrase_counts.WORDS_AT_ONCE + 2)), "aa", None)]
     assert mined(documents(spark, rows), 100, max_words=3) == count_all(rows, 100, 3)
