@@ -14,20 +14,22 @@ def with_words(comments: DataFrame) -> DataFrame:
     return once.select("comment_id", "channel", plain_words(F.col("body")).alias("words"))
 
 
-def daily_usage(comments: DataFrame, word: str) -> DataFrame:
-    """Per channel and UTC day: the comments, those that hold a word, and all its uses.
-
-    Bodies are reduced to a count before repeats are dropped, so no text is shuffled or kept as state.
-    """
-    counted = comments.select(
+def word_uses(comments: DataFrame, word: str) -> DataFrame:
+    """``(comment_id, channel, time, uses)``: how often each row uses a word, so that no text is shuffled or kept."""
+    return comments.select(
         "comment_id",
         "channel",
-        from_epoch_seconds(F.col("created_utc")).cast("date").alias("created_date"),
+        from_epoch_seconds(F.col("created_utc")).alias("time"),
         count_equal(plain_words(F.col("body")), word.lower()).alias("uses"),
     )
+
+
+def daily_usage(comments: DataFrame, word: str) -> DataFrame:
+    """Per channel and UTC day: the distinct comments, those that hold a word, and all its uses."""
     return (
-        counted.distinct()
-        .groupBy("channel", "created_date")
+        word_uses(comments, word)
+        .distinct()
+        .groupBy("channel", F.col("time").cast("date").alias("created_date"))
         .agg(
             F.count("*").alias("n_comments"),
             F.count_if(F.col("uses") > 0).alias("n_with_word"),

@@ -28,6 +28,10 @@ class StoredTable:
     key: Sequence[str]
     n_buckets: int = 1
 
+    def nothing(self) -> DataFrame:
+        """No rows, with the table's columns."""
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
     def history(self, among: DataFrame | None = None) -> DataFrame:
         """Every row ever written, with its ``version``; optionally only where some leading key columns match."""
         schema = f"{self.schema}, version long, bucket int"

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables up to date as Parquet files arrive.
 
-No row is ever dropped for being late, so there are no watermarks, and state grows with the number of keys.
-On a cluster, keep it off the heap by setting ``spark.sql.streaming.stateStore.providerClass`` to RocksDB.
+State covers only what rows in order need: the open windows, or one frame per clip. No row is dropped for being late;
+it corrects the stored table instead. On a cluster, keep state off the heap by setting
+``spark.sql.streaming.stateStore.providerClass`` to RocksDB.
 """

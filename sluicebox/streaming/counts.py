@@ -1,19 +1,29 @@
-"""Running counts of messages and of words."""
+"""Running counts of messages and of words. A window leaves the state ``delay`` after its end, but can be corrected."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sluicebox.operators.graph.messages import valid_messages, weekly_counts
-from sluicebox.operators.text.comments import daily_usage
+from sluicebox.functions.dates import week_end
+from sluicebox.operators.graph.messages import valid_messages
+from sluicebox.operators.text.comments import word_uses
 from sluicebox.streaming.feed import Feed
+from sluicebox.streaming.windows import Windows, windowed_sums
 
+# From 1970-01-01, a Thursday, to the next Monday.
+MONDAY = "4 days"
 
-def weekly_edge_counts(feed: Feed) -> DataFrame:
+
+def weekly_edge_counts(feed: Feed, delay: str = "7 days") -> DataFrame:
     """Keep the number of valid messages per week, sender and recipient, and return the stored counts."""
-    counts = weekly_counts(valid_messages(feed.rows("message_log")))
-    return feed.maintain("weekly_edges", counts, ["week_end", "from_id", "to_id"]).read()
+    pair = ["from_id", "to_id"]
+    events = valid_messages(feed.rows("message_log")).selectExpr("sent_at AS time", *pair, "1 AS n_messages")
+    counts = windowed_sums(feed, "weekly_edges", events, Windows("7 days", delay, MONDAY), pair)
+    return counts.select(week_end(F.col("window_start")).alias("week_end"), *pair, "n_messages")
 
 
-def word_by_day(feed: Feed, word: str = "best") -> DataFrame:
+def word_by_day(feed: Feed, word: str = "best", delay: str = "2 days") -> DataFrame:
     """Keep a word's daily use per channel, ignoring redelivered comments, and return the stored counts."""
-    usage = daily_usage(feed.rows("forum_comments"), word)
-    return feed.maintain("word_by_day", usage, ["channel", "created_date"]).read()
+    measures = {"n_comments": F.lit(1), "n_with_word": F.col("uses") > 0, "occurrences": F.col("uses")}
+    events = word_uses(feed.rows("forum_comments"), word).withColumns(measures).drop("uses")
+    usage = windowed_sums(feed, "word_by_day", events, Windows("1 day", delay), ["channel"], ["comment_id"])
+    return usage.select("channel", F.col("window_start").cast("date").alias("created_date"), *measures)

@@ -1,46 +1,80 @@
 """Label the faces in arriving video frames, in whatever order the frames come."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluicebox.operators.joins import join_aggregate
 from sluicebox.operators.media import faces
-from sluicebox.runtime import discard, materialize
+from sluicebox.runtime import frees_scratch, materialize
 from sluicebox.sources.stored import StoredTable
 from sluicebox.streaming.feed import Feed
 
 _LABEL_SCHEMA = "clip string, frame_no int, source_frame int, names array<string>, boxes array<array<int>>"
+_STATE_SCHEMA = "newest_frame int, held_frame int, held_faces string"
+_HELD_SCHEMA = "clip string, frame_no int, faces string, is_late boolean"
+_NO_FRAME = -1
 
 
-def label_faces(feed: Feed, gallery_files: DataFrame) -> DataFrame:
+def label_faces(feed: Feed, gallery_files: DataFrame, every: int = faces.EXAMINE_EVERY) -> DataFrame:
     """Keep each frame's names and boxes, and return the stored labels.
 
-    The labels are the only state: an examined frame's row is the result that its clip holds. A batch names its
-    own examined faces, and writes its frames and any earlier arrivals that a late examined frame now serves.
+    Each clip's state is the number of its newest frame, and its latest examined frame with that frame's faces. Frames
+    that continue a clip are labelled from this state alone. Only for a clip with a late frame are stored labels read,
+    and those rewritten that a late examined frame now serves.
     """
-    gallery = faces.index_gallery(gallery_files)
+    gallery, is_examined = faces.index_gallery(gallery_files), faces.is_examined(every)
     table = feed.table("face_labels", _LABEL_SCHEMA, faces.FRAME_KEY, is_looked_up=True)
 
+    @frees_scratch
     def label(batch: DataFrame, number: int) -> None:
-        arrived = materialize(batch)
-        stored = materialize(_frames_at_stake(table, arrived, number))
-        sourced = faces.with_source_frames(
-            arrived.select(faces.FRAME_KEY).union(stored.select(faces.FRAME_KEY)).distinct()
-        )
-        unseen = arrived.where(faces.is_examined()).join(stored, faces.FRAME_KEY, "left_anti")
-        named = faces.name_faces(unseen, gallery).unionByName(stored.where(faces.is_examined()).drop("source_frame"))
+        rows = materialize(batch)
+        arrived, held = rows.where("is_late IS NULL"), rows.where(f"NOT is_late AND frame_no != {_NO_FRAME}")
+        stored = table.nothing()
+        if not (late_clips := rows.where("is_late").select("clip")).isEmpty():
+            stored = materialize(_frames_at_stake(table, arrived.join(late_clips, "clip"), number, every))
+
+        known = arrived.union(held)
+        numbers = known.select(faces.FRAME_KEY).union(stored.select(faces.FRAME_KEY)).distinct()
+        sourced = faces.with_source_frames(numbers, every).join(held, faces.FRAME_KEY, "left_anti")
+        unnamed = known.where(is_examined).join(stored, faces.FRAME_KEY, "left_anti").dropDuplicates(faces.FRAME_KEY)
+        named = faces.name_faces(unnamed, gallery).unionByName(stored.where(is_examined).drop("source_frame"))
         table.upsert(faces.hold_labels(sourced.subtract(stored.select(sourced.columns)), named), number)
-        discard(arrived, stored)
 
-    feed.start("face_labels", faces.video_frames(feed.rows("media_files")), label).awaitTermination()
+    frames = faces.video_frames(feed.rows("media_files"))
+    feed.start("face_labels", held_frames(frames, every).unionByName(frames, True), label).awaitTermination()
     return table.read()
 
 
-def _frames_at_stake(table: StoredTable, arrived: DataFrame, number: int) -> DataFrame:
-    """The stored frames of each clip from the last examined one before its first arrival: few, unless that is late."""
+def held_frames(frames: DataFrame, every: int = faces.EXAMINE_EVERY) -> DataFrame:
+    """For each clip of a batch, the examined frame that it held before, and whether any of its frames ``is_late``."""
+    samples = frames.select(*faces.FRAME_KEY, faces.is_examined(every).alias("is_examined"), "faces")
+    clips = samples.withColumn("faces", F.when(F.col("is_examined"), F.to_json("faces"))).groupBy("clip")
+    held = clips.applyInPandasWithState(_hold, _HELD_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return held.withColumn("faces", F.from_json("faces", frames.schema["faces"].dataType))
+
+
+def _hold(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Move one clip's state on. Its frames stream past in any order, so a long clip takes no more memory."""
+    newest_before, *held_before = newest, held_frame, held_faces = state.getOption or (_NO_FRAME, _NO_FRAME, None)
+    is_late = False
+    for frames in arrivals:
+        is_late |= bool(frames.frame_no.min() <= newest_before)
+        newest = max(newest, int(frames.frame_no.max()))
+        for sample in frames[frames.is_examined & (frames.frame_no > held_frame)].nlargest(1, "frame_no").itertuples():
+            held_frame, held_faces = sample.frame_no, None if pd.isna(sample.faces) else sample.faces
+    state.update((newest, held_frame, held_faces))
+    yield pd.DataFrame([(*key, *held_before, is_late)], columns=["clip", "frame_no", "faces", "is_late"])
+
+
+def _frames_at_stake(table: StoredTable, arrived: DataFrame, number: int, every: int) -> DataFrame:
+    """The stored frames of each clip from the last examined one before its first arrival."""
     firsts = arrived.groupBy("clip").agg(F.min("frame_no").alias("first"))
     history = join_aggregate(table.history(firsts.select("clip")).where(F.col("version") < number), firsts, "clip")
-    held = history.where(faces.is_examined() & (F.col("frame_no") <= F.col("first")))
+    held = history.where(faces.is_examined(every) & (F.col("frame_no") <= F.col("first")))
     starts = held.groupBy("clip").agg(F.max("frame_no").alias("start"))
     recent = join_aggregate(history, starts, "clip", "left").where("frame_no >= coalesce(start, first)")
     return table.latest(recent.drop("first", "start"))

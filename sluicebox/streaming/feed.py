@@ -43,11 +43,6 @@ class Feed:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = changes.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
         settings = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with session_settings(self.spark, settings):
+        # In update mode a batch without data emits nothing, and the next one with data evicts state just as well.
+        with session_settings(self.spark, {**settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
             return writer.start(checkpointLocation=f"{self.state_dir}/progress/{name}")
-
-    def maintain(self, name: str, aggregate: DataFrame, key: Sequence[str]) -> StoredTable:
-        """Keep a streaming aggregate in a stored table; each batch writes only the keys that it changed."""
-        table = self.table(name, aggregate.schema.toNullable().toDDL(), key)
-        self.start(name, aggregate, table.upsert).awaitTermination()
-        return table

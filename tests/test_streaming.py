@@ -1,4 +1,7 @@
-"""Each job gets its table in two deliveries, and between them is stopped just before it commits a batch."""
+"""The streaming jobs under restarts, late rows and long runs. The clips and comments built here are made up."""
+
+import datetime as dt
+import os
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -6,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sluicebox.plans import comments_sql, messages_sql, music_sql, scenes_sql
+from sluicebox.sources.stored import StoredTable
 from sluicebox.sources.tables import read_table
 from sluicebox.streaming import counts, faces, listens
 from sluicebox.streaming.feed import Feed
@@ -24,10 +28,12 @@ class InterruptedFeed(Feed):
 
 @pytest.fixture
 def replay(spark, dirty_dir, tmp_path):
+    """Give a job its table in random order and two deliveries, and between them stop it before it commits a batch."""
+
     def run(table, job):
         rows = pq.read_table(f"{dirty_dir}/{table}.parquet")
         *early, late = np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)
-        settings = spark, str(tmp_path / "in"), str(tmp_path / "state"), 1
+        settings = spark, str(tmp_path / "in"), str(tmp_path / "state"), 1, None, 2
         (tmp_path / "in").mkdir()
         for number, part in enumerate(early):
             pq.write_table(rows.take(part), tmp_path / "in" / f"{number}.parquet")
@@ -39,6 +45,97 @@ def replay(spark, dirty_dir, tmp_path):
     return run
 
 
+class Deliveries:
+    """A feed that gets one file per batch, and records each batch's rows of state and the lookups in stored tables."""
+
+    def __init__(self, spark, folder, make_tables):
+        self.state_rows, self.lookups, self.rows, queries = [], [], [], []
+
+        class WatchedFeed(Feed):
+            def start(self, name, changes, apply):
+                queries.append(super().start(name, changes, apply))
+                return queries[-1]
+
+        (folder / "in").mkdir()
+        self._feed = WatchedFeed(spark, str(folder / "in"), str(folder / "state"), 1, state_partitions=2)
+        self._make_tables, self._queries = make_tables, queries
+
+    def run(self, job, table, batches):
+        for rows in batches:
+            self.rows += rows
+            path = f"{self._feed.input_dir}/{len(self.rows)}.parquet"
+            pq.write_table(pq.read_table(f"{self._make_tables(**{table: rows})}/{table}.parquet"), path)
+            os.utime(path, (len(self.rows), len(self.rows)))
+        result = job(self._feed)
+        for progress in self._queries[-1].recentProgress:
+            self.state_rows.append(sum(operator.numRowsTotal for operator in progress.stateOperators))
+        return result
+
+
+@pytest.fixture
+def deliveries(spark, tmp_path, make_tables, monkeypatch):
+    watched, history = Deliveries(spark, tmp_path, make_tables), StoredTable.history
+
+    def recorded(table, among=None):
+        watched.lookups += [table.path] * (among is not None)
+        return history(table, among)
+
+    monkeypatch.setattr(StoredTable, "history", recorded)
+    return watched
+
+
+def messages_of_week(week):
+    monday = dt.datetime(2001, 3, 19) + dt.timedelta(weeks=week)
+    times = monday, monday + dt.timedelta(days=7, microseconds=-1)
+    return [(time, sender, 99, None, None) for time in times for sender in range(10)]
+
+
+def comments_of_day(day, ids=range(10)):
+    return [(100 * day + i, 86_400 * (16_500 + day) + 4000 * i, f"c{i % 2}", None, 0, "best " * (i % 3)) for i in ids]
+
+
+def test_closed_weeks_leave_the_state_and_late_messages_correct_them(deliveries, make_tables):
+    batches = [*map(messages_of_week, range(6)), messages_of_week(0)[:3] + messages_of_week(6), messages_of_week(-5)]
+    deliveries.run(counts.weekly_edge_counts, "message_log", batches)
+    stored = deliveries.run(counts.weekly_edge_counts, "message_log", [[*messages_of_week(0), *messages_of_week(5)]])
+    assert_matches_sql(stored, messages_sql.WEEKLY_COUNTS, make_tables(message_log=deliveries.rows))
+    assert deliveries.state_rows[:7] == [10, 20, 30, 30, 30, 30, 30] and max(deliveries.state_rows) == 30
+    assert not deliveries.lookups
+
+
+def test_a_comment_counts_once_even_after_its_day_has_left_the_state(deliveries, make_tables):
+    deliveries.run(counts.word_by_day, "forum_comments", [2 * comments_of_day(3 * day) for day in range(5)])
+    assert deliveries.state_rows == [12, 24, 24, 24, 24] and not deliveries.lookups
+
+    far_ahead, partly_new = comments_of_day(9000, [1]), 2 * comments_of_day(0, range(5, 15))
+    batches = [partly_new + comments_of_day(12) + far_ahead, partly_new, comments_of_day(12, range(20))]
+    stored = deliveries.run(counts.word_by_day, "forum_comments", batches)
+    assert_matches_sql(stored, comments_sql.WORD_BY_DAY, make_tables(forum_comments=deliveries.rows))
+
+
+def test_frames_in_order_are_labelled_from_state_and_late_ones_from_the_table(spark, deliveries, make_tables):
+    def picture(path, person):
+        return {"file_path": path, "faces": [{"x1": person, "x2": 9, "embedding": [person + 0.1] * 128}]}
+
+    def frames(clip, *numbers):
+        return [picture(f"video/{clip}/{number:06}", number % 3) for number in numbers]
+
+    gallery = [picture(f"gallery/person{person}", person) for person in (0, 1)]
+    gallery_files = read_table(spark, make_tables(media_files=gallery), "media_files")
+
+    def deliver(*batches):
+        stored = deliveries.run(lambda feed: faces.label_faces(feed, gallery_files), "media_files", batches)
+        once = {row["file_path"]: row for row in gallery + deliveries.rows}
+        assert_matches_sql(stored, scenes_sql.VIDEO_FACES, make_tables(media_files=list(once.values())))
+
+    no_faces = {"file_path": "video/c/000005"}
+    deliver(frames("a", 2, 1) + frames("b", 3) + [no_faces], frames("a", 3, 6, 7, 15) + frames("b", 4))
+    deliver(frames("a", 16) + frames("c", 6))
+    assert not deliveries.lookups and deliveries.state_rows == [3, 3, 3]
+    deliver(frames("a", 5, 15, 17) + frames("b", 1) + frames("c", 7))
+    assert len(deliveries.lookups) == 1
+
+
 def test_weekly_edge_counts(replay, dirty_dir):
     _, stored = replay("message_log", counts.weekly_edge_counts)
     assert_matches_sql(stored, messages_sql.WEEKLY_COUNTS, dirty_dir)
