@@ -15,6 +15,12 @@ from sluicebox.sources.files import CSV_DIALECT
 log = logging.getLogger(__name__)
 
 
+def task_uri(spark: SparkSession, location: str) -> str:
+    """The address under which a Python task, which goes through Arrow's file systems, finds a location."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
 class OutputFolder:
     """A folder of named data sets on any file system that Spark is set up for.
 
@@ -81,8 +87,8 @@ class OutputFolder:
 
         Spark has no writer for this, so tasks write through Arrow, with the credentials of their environment.
         """
-        file_system, folder = hadoop_path(self.spark, self.new_run(name))
-        uri = file_system.makeQualified(folder).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+        _, folder = hadoop_path(self.spark, self.new_run(name))
+        uri = task_uri(self.spark, folder.toString())
 
         def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             target, base = pyarrow.fs.FileSystem.from_uri(uri)

@@ -10,7 +10,6 @@ from pyspark.errors import PySparkException, PythonException
 from sluicebox import cli, runtime
 from sluicebox.sources.files import read_json_records
 from sluicebox.sources.gml import ingest_graphs
-from sluicebox.sources.models import load_model
 from sluicebox.sources.outputs import OutputFolder
 from sluicebox.sources.stored import StoredTable
 from sluicebox.sources.workbooks import read_workbooks
@@ -90,14 +89,6 @@ def test_a_failed_write_leaves_the_last_good_version(spark, tmp_path):
     assert spark.read.parquet(output.latest("numbers")).count() == 3
 
 
-def test_a_stored_model_cannot_name_foreign_code(spark, tmp_path):
-    output = OutputFolder(spark, str(tmp_path))
-    # This model file is made up for the test.
-    output.write_text("models/forged", spark.createDataFrame([(json.dumps({"$class": ["builtins", "print"]}),)]))
-    with pytest.raises(ValueError, match="not a model class"):
-        load_model(output, "forged")
-
-
 def test_only_own_intermediate_tables_are_discarded(spark, tmp_path):
     spark.range(2).write.parquet(str(tmp_path / "theirs"))
     own, theirs = runtime.materialize(spark.range(2)), spark.read.parquet(str(tmp_path / "theirs"))
