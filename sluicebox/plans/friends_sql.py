@@ -43,3 +43,14 @@ SELECT src AS node1, dst AS node2, coalesce(linked, 0) AS link, a.degree AS degr
        if(link = 1, 1, 0.5)::DOUBLE AS inverse_distance, n_common + coalesce(n_walks, 0) / 100 AS local_paths
 FROM common FULL JOIN (SELECT *, 1 AS linked FROM arcs WHERE src < dst) USING (src, dst)
 LEFT JOIN walks USING (src, dst) JOIN degrees a ON a.node = src JOIN degrees b ON b.node = dst"""
+
+NON_FRIEND_RANGES = f"""{_GRAPH}, line AS (
+    SELECT node, row_number() OVER (ORDER BY node) AS place
+    FROM (SELECT node FROM degrees UNION SELECT user_id FROM listens WHERE weight IS NOT NULL)
+), strangers AS (
+    SELECT a.node AS user_id, b.node, b.place - row_number() OVER (PARTITION BY a.node ORDER BY b.node) AS run,
+           count(*) OVER (PARTITION BY a.node) AS n_non_friends
+    FROM line a, line b WHERE a.node <> b.node AND NOT EXISTS (FROM arcs WHERE src = a.node AND dst = b.node)
+)
+SELECT user_id, min(node) AS first_id, max(node) AS last_id, count(*) AS n_users, n_non_friends
+FROM strangers GROUP BY user_id, run, n_non_friends"""

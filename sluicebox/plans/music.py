@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import or_empty
 from sluicebox.functions.seeded import random_order
+from sluicebox.operators.graph.complement import Complement, complement_of
 from sluicebox.operators.graph.edges import both_ways, degrees
+from sluicebox.operators.graph.link_scores import arcs_with_degree
+from sluicebox.operators.graph.pair_walks import pair_walk_scores
 from sluicebox.operators.graph.paths import pair_distances
 from sluicebox.operators.joins import having_all, join_aggregate, shared_items, with_totals
 from sluicebox.operators.ordering import row_numbers
@@ -132,6 +135,38 @@ def suggestion_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
+def suggestion_walk_scores(spark: SparkSession, data_dir: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Four walk-based scores for pairs of users at any distance; by default each user and their best suggestion.
+
+    ``pairs`` may be any table with a ``user_id`` and a ``suggested_id``.
+    """
+    edges = friend_edges(spark, data_dir)
+    if pairs is None:
+        pairs = _suggestions(_plays(spark, data_dir), edges, 1).selectExpr("entity AS user_id", "other AS suggested_id")
+    ends = materialize(pairs.selectExpr("user_id AS src", "suggested_id AS dst"))
+    return pair_walk_scores(arcs_with_degree(edges), ends).withColumnsRenamed({"src": "user_id", "dst": "suggested_id"})
+
+
+@frees_scratch
+def non_friend_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone who is not yet a user's friend, as unbroken runs of the users in order of their ids."""
+    runs = _strangers(spark, data_dir).runs.select("node", "first", "last", "size", "n_total")
+    return runs.toDF("user_id", "first_id", "last_id", "n_users", "n_non_friends")
+
+
+def non_friends_of(spark: SparkSession, data_dir: str, user_ids: Sequence[int]) -> DataFrame:
+    """The runs of :func:`non_friend_ranges` written out as pairs, for some named users."""
+    named = spark.createDataFrame([(user_id,) for user_id in user_ids], "node long")
+    return _strangers(spark, data_dir).pairs(named).toDF("user_id", "other_id")
+
+
+@frees_scratch
+def sampled_non_friends(spark: SparkSession, data_dir: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """For each user, k random non-friends: unbiased negative examples for training or testing a recommender."""
+    return _strangers(spark, data_dir).sample(k, seed).selectExpr("node AS user_id", "draw", "other AS other_id")
+
+
 def artist_recommendations(spark: SparkSession, data_dir: str, n_neighbours: int = 5) -> DataFrame:
     """For each user, the artists that they do not hear but the users closest in taste do."""
     offers = _with_names(listening.unheard_artists(_plays(spark, data_dir), n_neighbours), data_dir)
@@ -200,15 +235,9 @@ def predicted_plays(
     That artist is by default the one with the most listeners. A random quarter of the pairs is kept from the model,
     and the report ``test_error`` sets its error there beside that of predicting the mean.
     """
-    plays, pair = _plays(spark, data_dir), ["user_id", "artist_id"]
-    pairs = mark_leading(plays, [random_order(seed, *pair), *pair], 0.25, "is_test")
-    known = materialize(pairs.selectExpr(*pair, "if(is_test, 'test', 'train') AS split", "plays"))
-    model = fit_play_model(known.where("split = 'train'"))
-    if artist_id is None:
-        artist_id = plays.groupBy("artist_id").count().orderBy(F.desc("count"), "artist_id").first().artist_id
-    users = plays.groupBy("user_id").agg(F.bool_or(F.col("artist_id") == artist_id).alias("has_heard"))
-    unheard = users.where("NOT has_heard").select("user_id", F.lit(artist_id), F.lit("unheard"), F.lit(None))
-    predicted = materialize(model.predict(known.union(unheard)))
+    pairs = pairs_to_predict(spark, data_dir, artist_id, seed)
+    model = fit_play_model(pairs.where("split = 'train'"))
+    predicted = materialize(model.predict(pairs))
 
     estimates = {"model_rmse": F.log1p("predicted_plays"), "mean_rmse": F.lit(model.mean)}
     errors = [F.sqrt(F.avg((own - F.log1p("plays")) ** 2)).alias(name) for name, own in estimates.items()]
@@ -216,10 +245,28 @@ def predicted_plays(
     return predicted
 
 
+def pairs_to_predict(
+    spark: SparkSession, data_dir: str, artist_id: int | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The rows of :func:`predicted_plays` before any model is fitted: each pair with its ``split`` and ``plays``."""
+    plays, pair = _plays(spark, data_dir), ["user_id", "artist_id"]
+    pairs = mark_leading(plays, [random_order(seed, *pair), *pair], 0.25, "is_test")
+    known = materialize(pairs.selectExpr(*pair, "if(is_test, 'test', 'train') AS split", "plays"))
+    if artist_id is None and (top := plays.groupBy("artist_id").count().orderBy(F.desc("count"), "artist_id").first()):
+        artist_id = top.artist_id
+    users = plays.groupBy("user_id").agg(F.bool_or(F.col("artist_id") == artist_id).alias("has_heard"))
+    return known.union(users.where("NOT has_heard").select("user_id", F.lit(artist_id), F.lit("unheard"), F.lit(None)))
+
+
 def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(listening.total_plays(read_table(spark, data_dir, "listens")))
 
 
+def _strangers(spark: SparkSession, data_dir: str) -> Complement:
+    listeners = read_table(spark, data_dir, "listens").where("weight IS NOT NULL").selectExpr("user_id AS node")
+    return complement_of(listeners, friend_edges(spark, data_dir))
+
+
 def _with_names(frame: DataFrame, data_dir: str) -> DataFrame:
     return frame.join(read_table(frame.sparkSession, data_dir, "artists"), "artist_id", "left")
 

@@ -1,5 +1,6 @@
 """Small graphs and plain algorithms to check the distributed ones against."""
 
+import functools
 import itertools
 import math
 import random
@@ -55,6 +56,22 @@ def diameter_of(edges: Iterable[Edge]) -> int:
     return max(max(hops_from(neighbours, node).values()) for node in neighbours)
 
 
+def exact_walk_scores(edges: list[Edge], beta: float = 0.001) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The sorted nodes, and the four walk scores of all their pairs from dense inverses."""
+    nodes, ends = np.unique(np.transpose(edges), return_inverse=True)
+    adjacency = np.zeros((len(nodes), len(nodes)))
+    adjacency[*ends] = adjacency[*ends[::-1]] = 1
+    identity, degree = np.eye(len(nodes)), adjacency.sum(axis=1)
+    invert = functools.partial(np.linalg.pinv, hermitian=True)
+    restarting = 0.3 * invert(np.diag(degree) - 0.7 * adjacency) * degree
+    return nodes, {
+        "katz": invert(identity - beta * adjacency) - identity,
+        "rooted_pagerank": 0.99 * invert(np.diag(degree) - 0.01 * adjacency) * degree,
+        "restart_walk": restarting + restarting.T,
+        "matrix_forest": invert(np.diag(degree + 1) - adjacency),
+    }
+
+
 def code_length(edges: list[Edge], labels: dict[int, int]) -> float:
     """The two-level map equation in bits."""
 
