@@ -98,24 +98,36 @@ def fit_logit(cases: DataFrame, tolerance: float = 1e-9) -> Logit:
     return Logit(optimum.point.tolist(), errors, 2 * optimum.value)
 
 
-def naive_bayes_log_odds(cases: DataFrame) -> Column:
-    """Fit Gaussian naive Bayes, and return the log odds of label 1 for ``vector``; null if a label is absent."""
+@dataclass(frozen=True)
+class GaussianBayes:
+    """Gaussian naive Bayes, as ``(label, feature, count, mean, standard deviation)`` rows."""
+
+    moments: list[tuple[int, int, int, float, float]]
+
+    def log_odds(self, vector: str = "vector") -> Column:
+        """The log odds of label 1; null if a label was absent."""
+
+        def log_joint(label: int) -> Column:
+            own = [row[1:] for row in self.moments if row[0] == label]
+            if not own:
+                return F.lit(None).cast("double")
+            squares = add_all(((F.col(vector)[i] - mean) / sd) ** 2 for i, _, mean, sd in own)
+            return math.log(own[0][1]) - sum(math.log(sd) for *_, sd in own) - squares / 2
+
+        return log_joint(1) - log_joint(0)
+
+
+def fit_naive_bayes(cases: DataFrame) -> GaussianBayes:
+    """The moments of each feature within each label, from one aggregate."""
     values = cases.select("label", F.posexplode("vector").alias("i", "x"))
-    moments = values.groupBy("label", "i").agg(
-        F.count("*").alias("n"),
-        F.avg("x").alias("mean"),
-        F.greatest(F.stddev_samp("x"), F.lit(MIN_DEVIATION)).alias("sd"),
-    )
-    fitted = sorted(moments.collect())
-
-    def log_joint(label: int) -> Column:
-        own = [row for row in fitted if row.label == label]
-        if not own:
-            return F.lit(None).cast("double")
-        squares = add_all(((F.col("vector")[row.i] - row.mean) / row.sd) ** 2 for row in own)
-        return math.log(own[0].n) - sum(math.log(row.sd) for row in own) - squares / 2
-
-    return log_joint(1) - log_joint(0)
+    deviation = F.greatest(F.stddev_samp("x"), F.lit(MIN_DEVIATION))
+    moments = values.groupBy("label", "i").agg(F.count("*"), F.avg("x"), deviation)
+    return GaussianBayes(sorted(map(tuple, moments.collect())))
+
+
+def naive_bayes_log_odds(cases: DataFrame) -> Column:
+    """Fit Gaussian naive Bayes, and return the log odds of label 1 for ``vector``."""
+    return fit_naive_bayes(cases).log_odds()
 
 
 def distinct_labels(cases: DataFrame) -> list[int]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.arrays import vector_of
 from sluicebox.operators import profiling
-from sluicebox.operators.features import fit_principal_components, fit_range_scaler, label_codes
+from sluicebox.operators.features import Scaler, fit_principal_components, fit_range_scaler, label_codes
 from sluicebox.operators.joins import join_aggregate
 from sluicebox.operators.learning.rebalance import smote
 from sluicebox.operators.sampling import stratified_split
@@ -42,10 +42,15 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_and_scale(cases: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``is_test`` and ``fold``, keeping class shares, and scale the vector by the training cases' range."""
+    return split_with_scaler(cases, seed)[0]
+
+
+def split_with_scaler(cases: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, Scaler]:
+    """The result of :func:`split_and_scale`, and the scaler that later cases need."""
     split = materialize(stratified_split(cases, "id", "label", seed=seed))
     scores = split.withColumns({name: F.col("vector")[i] for i, name in enumerate(BIOPSY_SCORES)})
     scaler = fit_range_scaler(scores.where(~F.col("is_test")), BIOPSY_SCORES)
-    return scores.select("id", "label", "is_test", "fold", scaler.vector().alias("vector"))
+    return scores.select("id", "label", "is_test", "fold", scaler.vector().alias("vector")), scaler
 
 
 def clean_export(

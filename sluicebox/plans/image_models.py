@@ -96,7 +96,7 @@ def digit_networks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 20, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The learning curves of eight dense networks on the digits; their final validation results are reported."""
-    digits = _digits(spark, data_dir).dropna().withColumnRenamed("raster", "data")
+    digits = sound_digits(spark, data_dir).dropna().withColumnRenamed("raster", "data")
     cases = materialize(mark_leading(digits, ["file_path"], 0.2, "is_valid"))
     trained = train_classifiers(cases, unit_pixels, DIGIT_DESIGNS, epochs, seed)
 
@@ -125,7 +125,7 @@ def digit_scoring(
 
     Without a model, the nearest-class-mean baseline of the labelled digits is used.
     """
-    scored, classes = _scored_digits(_digits(spark, data_dir), model, classes)
+    scored, classes = _scored_digits(sound_digits(spark, data_dir), model, classes)
     _report_quality(OutputFolder(spark, output_dir), scored.dropna(subset=["label"]), classes)
     return scored
 
@@ -135,13 +135,13 @@ def digit_confusion(
     spark: SparkSession, data_dir: str, model: Model | None = None, classes: Sequence[int] = tuple(range(10))
 ) -> DataFrame:
     """Which digits a model, as in :func:`digit_scoring`, takes for which: its full confusion matrix."""
-    scored, _ = _scored_digits(_digits(spark, data_dir).dropna(), model, classes)
+    scored, _ = _scored_digits(sound_digits(spark, data_dir).dropna(), model, classes)
     return metrics.confusion_matrix(scored)
 
 
 def digit_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_classes: int = 10) -> DataFrame:
     """Each digit as a network takes it: flat pixels from 0 to 1 and a one-hot label. The pixel range is reported."""
-    digits = spread(_digits(spark, data_dir))
+    digits = spread(sound_digits(spark, data_dir))
     pixels, indicators = pixel_vector().cast("array<float>"), one_hot(F.col("label"), n_classes)
     inputs = digits.select("file_path", "label", pixels.alias("pixels"), indicators.alias("one_hot"))
     OutputFolder(spark, output_dir).report(
@@ -160,7 +160,8 @@ def digit_classifier_search(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Search for the pipeline that best reads digits from 4 by 4 block means, store it, and apply the stored copy."""
-    digits = spread(_digits(spark, data_dir).dropna()).withColumn("vector", block_means(DIGITS.side, 4)).drop("raster")
+    labelled = spread(sound_digits(spark, data_dir).dropna())
+    digits = labelled.withColumn("vector", block_means(DIGITS.side, 4)).drop("raster")
     cases = materialize(random_split(materialize(digits), "file_path", seed=seed))
     training = row_numbers(cases.where(~F.col("is_test")), ["file_path"], "id")
     output = OutputFolder(spark, output_dir)
@@ -195,7 +196,8 @@ def softmax_head(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return scored
 
 
-def _digits(spark: SparkSession, data_dir: str) -> DataFrame:
+def sound_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The path, label and raster of each digit image that can be read."""
     return DIGITS.sound(read_table(spark, data_dir, "media_files")).selectExpr(
         "file_path", "class_label AS label", "raster"
     )
