@@ -13,6 +13,7 @@ from sluicebox.operators.clustering.density import density_clusters
 from sluicebox.operators.clustering.kmeans import cluster_numbers, fit_kmeans, with_chord_distance
 from sluicebox.operators.clustering.medoids import assign_to_medoids, fit_medoids
 from sluicebox.operators.clustering.mixture import component_numbers, fit_mixtures
+from sluicebox.operators.clustering.reachability import reachability
 from sluicebox.operators.clustering.silhouette import mean_silhouettes, with_silhouettes
 from sluicebox.operators.clustering.single_linkage import single_linkage
 from sluicebox.operators.clustering.spectral import affinity_graph, normalized_cuts, spectral_clusters
@@ -200,6 +201,11 @@ def density_hierarchy(spark: SparkSession, data_dir: str, min_points: int = 10,
     return _by_customer(density_clusters(customer_points(spark, data_dir), min_points, min_size))
 
 
+def density_ties(spark: SparkSession, data_dir: str, radius: float = 3.0, min_points: int = 33) -> DataFrame:
+    """How tightly each customer is tied to their dense group: core distance, reachability and predecessor."""
+    return _by_customer(reachability(customer_points(spark, data_dir), radius, min_points))
+
+
 def single_linkage_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full merge tree of all customers by their closest pairs."""
     return _listed(single_linkage(customer_points(spark, data_dir)))
