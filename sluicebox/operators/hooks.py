@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 from sluicebox.operators.joins import join_aggregate
 from sluicebox.runtime import materialize
@@ -44,7 +45,8 @@ def map_values(frame: DataFrame, column: str, function: Callable[[Any], Any], na
         return _attempt_each(apply, values.to_pylist(), arrow_schema).to_struct_array()
 
     results = frame.withColumn("_result", F.arrow_udf(run, schema)(column))
-    return _outcome(results.select(frame["*"], F.col("_result.value").alias(name), "_result._error", "_result._n_rows"))
+    added = F.col("_result.value").alias(name), "_result._error", "_result._n_rows"
+    return split_failures(results.select(frame["*"], *added))
 
 
 def flat_map_rows(frame: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str) -> Outcome:
@@ -55,7 +57,35 @@ def flat_map_rows(frame: DataFrame, function: Callable[[dict], Iterable[dict]],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_attempt_each(function, batch.to_pylist(), arrow_schema) for batch in batches)
 
-    return _outcome(frame.mapInArrow(run, with_failures))
+    return split_failures(frame.mapInArrow(run, with_failures))
+
+
+def table_function(
+    function: Callable[..., Iterable[dict]], schema: str, keep_empty: bool = False
+) -> UserDefinedTableFunction:
+    """A function from some values to any number of rows, for lateral joins and for ``spark.udtf.register``.
+
+    A call that fails gives one row with nulls, the exception's type in ``_error`` and a 1 in ``_n_rows``, and none of
+    the rows that it made before. :func:`split_failures` sorts these out of a query's result. With ``keep_empty``, a
+    call that makes no rows gives one of nulls, as in an outer join.
+    """
+    wanted = to_arrow_schema(StructType.fromDDL(schema))
+
+    class Rows:
+        def eval(self, *values: Any) -> Iterator[tuple]:
+            try:
+                rows = pa.RecordBatch.from_pylist(list(function(*values)) or [{}] * keep_empty, wanted).to_pylist()
+            except Exception as error:
+                yield *[None] * len(wanted), type(error).__name__, 1
+            else:
+                yield from ((*row.values(), None, None) for row in rows)
+
+    return F.udtf(Rows, returnType=f"{schema}, {_FAILURE}")
+
+
+def expand_rows(frame: DataFrame, function: UserDefinedTableFunction, *columns: str) -> Outcome:
+    """Join each row to the rows that a :func:`table_function` makes of some of its columns."""
+    return split_failures(frame.lateralJoin(function(*(F.col(column).outer() for column in columns))))
 
 
 def group_reduce(
@@ -86,7 +116,8 @@ def group_reduce(
 
     partial_results = values.mapInArrow(lambda batches: fold(own.sort_by("_group") for own in batches), values.schema)
     complete = partial_results.repartition("_group").sortWithinPartitions("_group").mapInArrow(fold, values.schema)
-    return _outcome(join_aggregate(keyed, complete, "_group", "left").drop("_group").withColumn("_n_rows", F.lit(1)))
+    repeated = join_aggregate(keyed, complete, "_group", "left").drop("_group")
+    return split_failures(repeated.withColumn("_n_rows", F.lit(1)))
 
 
 def group_apply(
@@ -110,7 +141,7 @@ def group_apply(
             return pa.Table.from_pylist([{"_error": type(error).__name__, "_n_rows": len(group)}], arrow_schema)
         return pa.concat_tables([arrow_schema.empty_table(), result], promote_options="default")
 
-    return _outcome(frame.groupBy(*by).applyInArrow(run, with_failures))
+    return split_failures(frame.groupBy(*by).applyInArrow(run, with_failures))
 
 
 def _attempt_each(function: Callable[[Any], Iterable[dict]], inputs: list, schema: pa.Schema) -> pa.RecordBatch:
@@ -130,7 +161,8 @@ def _attempt_each(function: Callable[[Any], Iterable[dict]], inputs: list, schem
         return typed([row for rows in results for row in attempt(lambda own: typed(own).to_pylist(), rows)])
 
 
-def _outcome(results: DataFrame) -> Outcome:
+def split_failures(results: DataFrame) -> Outcome:
+    """Store rows with an ``_error`` and ``_n_rows`` column, and part the good ones from the counts of failures."""
     table = materialize(results)
     failures = table.groupBy(F.col("_error").alias("error")).agg(F.sum("_n_rows").alias("n_rows")).dropna()
     return Outcome(table.where("_error IS NULL").drop("_error", "_n_rows"), failures)

@@ -5,17 +5,52 @@ import email.utils
 import math
 import unicodedata
 from collections.abc import Iterator
+from typing import NamedTuple, Self
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.operators import hooks
+from sluicebox.operators.aggregators import Aggregator, group_transform
 from sluicebox.operators.joins import union_all
 from sluicebox.operators.transactions import is_sale
 from sluicebox.runtime import spread
+from sluicebox.sources.outputs import OutputFolder
 from sluicebox.sources.tables import read_table
 
+PRICE_DEVIATIONS_SQL = """
+SELECT invoice_no, stock_code, unit_price, avg(unit_price) OVER product AS mean_price,
+       stddev_samp(unit_price) OVER product AS price_sd, (unit_price - mean_price) / nullif(price_sd, 0) AS deviation
+FROM retail_lines WHERE unit_price > 0 WINDOW product AS (PARTITION BY stock_code)"""
+
+
+class Moments(NamedTuple):
+    """A count, mean and sum of squared deviations, which merge without cancellation (Chan, Golub and LeVeque 1979)."""
+
+    n: int = 0
+    mean: float = 0.0
+    squares: float = 0.0
+
+    def update(self, values: np.ndarray) -> Self:
+        """The moments with some more values."""
+        mean = values[0] + (values - values[0]).mean()
+        return self.merge(Moments(len(values), mean, ((values - mean) ** 2).sum()))
+
+    def merge(self, other: Self) -> Self:
+        """The moments of both sets of values."""
+        share, shift = other.n / (self.n + other.n), other.mean - self.mean
+        squares = self.squares + other.squares + shift**2 * self.n * share
+        return Moments(self.n + other.n, self.mean + shift * share, squares)
+
+    def finish(self) -> dict:
+        """The mean and the sample standard deviation, which one value does not have."""
+        return {"mean": self.mean, "sd": math.sqrt(self.squares / (self.n - 1)) if self.n > 1 else None}
+
+
+MEAN_AND_SD = Aggregator(Moments, Moments.update, Moments.merge, Moments.finish, "struct<mean: double, sd: double>")
+
 
 def fold_spelling(description: str) -> str:
     """A product name without accents, case or padding."""
@@ -40,6 +75,32 @@ def recipient_domains(file: dict) -> Iterator[dict]:
         yield {"subject": f"{address.rpartition('@')[2]} {year}"}
 
 
+def listed_recipients(raw_text: str) -> Iterator[dict]:
+    """Each address in the To, Cc and Bcc headers of a mail file, folded lines included. Raises if there is no text."""
+    headers = email.parser.HeaderParser().parsestr(raw_text.lstrip())
+    for header in ("To", "Cc", "Bcc"):
+        for _, address in email.utils.getaddresses([" ".join(line.split()) for line in headers.get_all(header, [])]):
+            if "@" in address:
+                yield {"header": header, "address": address.lower()}
+
+
+def price_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many standard deviations each positive price lies from its product's mean, by a caller's own aggregator."""
+    lines = read_table(spark, data_dir, "retail_lines").select("invoice_no", "stock_code", "unit_price")
+    described, _ = group_transform(lines.where("unit_price > 0"), ["stock_code"], ["unit_price"], MEAN_AND_SD, "own")
+    deviation = "try_divide(unit_price - own.mean, own.sd) AS deviation"
+    return described.selectExpr(*lines.columns, "own.mean AS mean_price", "own.sd AS price_sd", deviation)
+
+
+def mail_recipients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every recipient address of every mail file, from a table function called in SQL. Failed files are reported."""
+    spark.udtf.register("listed_recipients", hooks.table_function(listed_recipients, "header string, address string"))
+    query = "SELECT file_path, listed.* FROM {files}, LATERAL listed_recipients(raw_text) AS listed"
+    rows, failures = hooks.split_failures(spark.sql(query, files=spread(read_table(spark, data_dir, "mail_files"))))
+    OutputFolder(spark, output_dir).report(skipped_files=failures)
+    return rows
+
+
 def hook_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(finding, subject, value)`` from one function per hook, and the numbers of rows on which they failed."""
     sales = read_table(spark, data_dir, "retail_lines").where(is_sale())
