@@ -1,11 +1,13 @@
 """Spectral clustering of a sparse affinity graph, by multilevel contraction (after Dhillon, Guan and Kulis 2007)."""
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.blocks import NoTrainingRows, to_block
-from sluicebox.operators.dense import squared_norms
+from sluicebox.operators.blocks import NoTrainingRows, numpy_column, to_block
+from sluicebox.operators.dense import exact_distances, squared_norms
 from sluicebox.operators.graph.contraction import contract, merges_upwards
 from sluicebox.operators.graph.edges import both_ways, relabel
 from sluicebox.operators.joins import attach_to_ends, join_aggregate
@@ -13,6 +15,8 @@ from sluicebox.operators.neighbours.search import nearest_neighbours, neighbour_
 from sluicebox.operators.neighbours.tiling import distinct_points
 from sluicebox.runtime import DEFAULT_SEED, frees_scratch, materialize
 
+log = logging.getLogger(__name__)
+
 # Affinities stay above exp(-300), so that products of two can still be told from zero.
 MAX_EXPONENT = 300
 
@@ -39,6 +43,7 @@ def spectral_clusters(
 
     Nodes merge along their relatively strongest arcs until at most ``n_groups`` are left. That keeps the cut of every
     partition of the groups, so the leading eigenvectors of their small graph (Shi and Malik 2000) decide.
+    If the graph has more components than that, each further one joins the nearest group whole, which cuts nothing.
     """
 
     def strongest(arcs: DataFrame) -> DataFrame:
@@ -48,16 +53,21 @@ def spectral_clusters(
         return merges_upwards(sized, F.expr("float(weight / src_volume + weight / dst_volume)"), seed)
 
     arcs, groups = contract(affinity_graph(points) if graph is None else graph, strongest)
-    # Only a graph of more components than that has further groups. Wherever they go, they cut nothing.
     names = np.sort([row.src for row in _volumes(arcs).orderBy(F.desc("volume"), "src").take(n_groups)])
     if not len(names):
         raise NoTrainingRows
     small, weights = to_block(arcs.where(F.col("src").isin(names.tolist())).toArrow()), np.zeros((len(names),) * 2)
     weights[names.searchsorted(small["src"]), names.searchsorted(small["dst"])] = small["weight"]
 
-    decided = points.sparkSession.createDataFrame(zip(names.tolist(), _split(weights, k)), "group long, cluster int")
-    sites = distinct_points(points).join(groups.withColumnRenamed("node", "id"), "id")
-    clusters = sites.join(F.broadcast(decided), "group", "left").selectExpr("vector", "coalesce(cluster, 0) AS cluster")
+    sites = materialize(distinct_points(points).join(groups.withColumnRenamed("node", "id"), "id"))
+    leaders, is_decided = sites.join(_volumes(arcs), F.expr("id = src"), "left_semi"), F.col("id").isin(names.tolist())
+    landmarks = to_block(leaders.where(is_decided).orderBy("id").toArrow())["vector"]
+    labels = np.array(_split(weights, k))
+    if n_further := leaders.where(~is_decided).count():
+        log.warning("%d components beyond the %d largest are placed by distance", n_further, n_groups)
+    nearest = numpy_column(lambda own: labels[exact_distances(own, landmarks).argmin(axis=1)], "int", "vector")
+    decided = materialize(leaders.select(F.col("id").alias("group"), nearest.alias("cluster")))
+    clusters = sites.join(decided, "group").select("vector", "cluster")
     return join_aggregate(points, clusters, "vector").select("id", "cluster")
 
 

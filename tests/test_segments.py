@@ -8,6 +8,7 @@ from sluicebox.operators.clustering.kmeans import fit_kmeans, run_starts
 from sluicebox.operators.clustering.mixture import fit_mixtures
 from sluicebox.operators.clustering.silhouette import with_silhouettes
 from sluicebox.operators.clustering.spectral import spectral_clusters
+from sluicebox.operators.graph.edges import both_ways
 from sluicebox.plans import customers, segments
 from sluicebox.runtime import map_concurrently
 from sluicebox.sources.outputs import OutputFolder
@@ -149,6 +150,16 @@ def test_spectral_clusters_separate_rings(spark):
     assert sorted(row.cluster for row in found.distinct().collect()) == [0, 1]
 
 
+def test_components_beyond_the_groups_join_the_nearest_one(spark, caplog):
+    large = [[side + 0.01 * i, 0] for side in (0, 10_000) for i in range(20)]
+    pairs = [[side + 0.5 * i, 10 * row] for side in (0, 10_000) for row in range(1, 151) for i in range(2)]
+    points = points_frame(spark, np.array(large + pairs))
+    arcs = [(i, i + 1, 1.0) for i in [*range(19), *range(20, 39), *range(40, 640, 2)]]
+    graph = both_ways(spark.createDataFrame(arcs, "src long, dst long, weight double"))
+    found = spectral_clusters(points, 2, graph, n_groups=2).join(points, "id").groupBy("cluster", points.vector[0] > 99)
+    assert [row["count"] for row in found.count().collect()] == [320, 320] and "300 components" in caplog.text
+
+
 def test_spectral_segments_cut_less_than_kmeans_and_nearly_as_little_as_possible(spark, small_dir, cloud, tmp_path):
     result = by_customer(segments.spectral_segments(spark, small_dir, str(tmp_path)))
     assert list(result) == ["customer_id", "cluster"] and result.customer_id.tolist() == cloud[0].tolist()
