@@ -10,7 +10,7 @@ from typing import Any, Generic, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +23,7 @@ from sluicebox.operators.joins import join_aggregate
 State = TypeVar("State")
 
 MERGE_LANES = 64
+STATES_PER_TASK = 20_000
 ROWS_AT_ONCE = 1000
 
 _STATES = "_group string, lane int, state binary"
@@ -59,13 +60,18 @@ def group_transform(
     states, results = to_arrow_schema(StructType.fromDDL(_STATES)), to_arrow_schema(result)
 
     def updated(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        held, lane = {}, TaskContext.get().partitionId() % MERGE_LANES
         for batch in batches:
-            groups, values = batch["_group"].dictionary_encode(), list(map(to_numpy, batch.columns[2:]))
+            groups, values = batch["_group"].dictionary_encode(), list(map(to_numpy, batch.columns[1:]))
             codes = groups.indices.to_numpy()
             members = np.split(codes.argsort(stable=True), np.bincount(codes).cumsum())
-            for group, rows in zip(groups.dictionary, members):
-                state = _attempt(aggregator.update, _attempt(aggregator.start), *(own[rows] for own in values))
-                yield group.as_py(), batch["lane"][0].as_py(), cloudpickle.dumps(state)
+            for group, rows in zip(groups.dictionary.to_pylist(), members):
+                state = held[group] if group in held else _attempt(aggregator.start)
+                held[group] = _attempt(aggregator.update, state, *(own[rows] for own in values))
+            while len(held) > STATES_PER_TASK:
+                group, state = held.popitem()
+                yield group, lane, cloudpickle.dumps(state)
+        yield from ((group, lane, cloudpickle.dumps(state)) for group, state in held.items())
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Any]]:
         rows = (row for batch in batches for row in batch.to_pylist())
@@ -84,7 +90,7 @@ def group_transform(
         return parts.repartition("_group", "lane").sortWithinPartitions("_group")
 
     keyed = frame.withColumn("_group", F.to_json(F.array(*(F.col(column).cast("string") for column in by))))
-    inputs = keyed.select("_group", (F.spark_partition_id() % MERGE_LANES).alias("lane"), *columns).dropna()
+    inputs = keyed.select("_group", *columns).dropna()
     parts = inputs.mapInArrow(lambda batches: _batched(updated(batches), states), _STATES)
     parts = gathered(parts).mapInArrow(lambda batches: _batched(merged_in_lane(batches), states), _STATES)
     values = gathered(parts).mapInArrow(lambda batches: _batched(finished(batches), results), result)
