@@ -8,21 +8,48 @@ decide at once, by joins and aggregates, so neither a graph's size nor its parti
 """
 
 import itertools
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.seeded import uniform
 from sluicebox.operators.graph.components import named_by_smallest
 from sluicebox.operators.graph.contraction import contract, merges_upwards
 from sluicebox.operators.graph.edges import both_ways
-from sluicebox.operators.joins import join_aggregate
-from sluicebox.runtime import DEFAULT_SEED, advance, discard, frees_scratch, materialize
+from sluicebox.operators.joins import join_aggregate, union_all
+from sluicebox.runtime import DEFAULT_SEED, distribute, frees_scratch, materialize, task_share
 
 # A saving below this share of all exits is rounding noise.
 NOISE = 1e-11
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """How totals of nodes, communities and graphs reach their rows. Both ways give the same numbers.
+
+    If every graph is counted to be within one task's share, a single shuffle by graph serves all totals. Otherwise each
+    is an aggregate and a join, which splits any graph or community among many tasks.
+    """
+
+    are_small: bool
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        return distribute(rows, "graph") if self.are_small else rows
+
+    def with_totals(self, rows: DataFrame, totals: dict[tuple[str, ...], dict[str, Column]]) -> DataFrame:
+        """Add some named aggregates for each of several keys within the graph."""
+        result = rows = rows if self.are_small else materialize(rows)
+        for key, named in totals.items():
+            if self.are_small:
+                group = Window.partitionBy("graph", *key)
+                result = result.withColumns({name: total.over(group) for name, total in named.items()})
+            else:
+                summed = rows.groupBy("graph", *key).agg(*(total.alias(name) for name, total in named.items()))
+                result = join_aggregate(result, summed, ["graph", *key])
+        return result
+
+
 @frees_scratch
 def map_communities(edges: DataFrame, components: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(graph, node, community)`` for edges ``(graph, src, dst)``; a community is named by its smallest node.
@@ -30,8 +57,10 @@ def map_communities(edges: DataFrame, components: DataFrame, seed: int = DEFAULT
     Edges join different nodes and may repeat. A graph whose ``components`` give a shorter code keeps those.
     """
     arcs = materialize(both_ways(edges).groupBy("graph", "src", "dst").agg(F.count("*").alias("weight")))
-    _, merged = contract(arcs, lambda level: _merges(level, seed), ["graph"])
-    labels = _refine(arcs, materialize(merged.withColumnRenamed("group", "community")), seed)
+    total, largest = arcs.groupBy("graph").count().agg(F.sum("count"), F.max("count")).first()
+    layout = _Layout(not total or largest <= task_share(arcs.sparkSession, total))
+    _, merged = contract(arcs, lambda level: _merges(level, layout, seed), ["graph"])
+    labels = _refine(arcs, materialize(merged.withColumnRenamed("group", "community")), layout, seed)
 
     whole = components.withColumnRenamed("component", "community")
     volumes = arcs.join(whole.withColumnRenamed("node", "src"), ["graph", "src"]).groupBy("graph", "community")
@@ -49,30 +78,27 @@ def _own_code(exits: str, volume: str) -> str:
     return f"({_f(f'{exits} + {volume}')} - 2 * {_f(exits)})"
 
 
-def _sizes(links: DataFrame, key: list[str], name: str, stays_inside: str) -> DataFrame:
-    """``NAME_volume`` and ``NAME_exit``: all weight of each key, and that which leaves its community."""
-    sums = F.expr(f"sum(weight) {name}_volume"), F.expr(f"sum(if({stays_inside}, 0, weight)) {name}_exit")
-    return links.groupBy("graph", *key).agg(*sums)
+def _sizes(name: str, stays_inside: str) -> dict[str, Column]:
+    """``NAME_volume`` and ``NAME_exit``: all weight of a key, and that which leaves its community."""
+    return {f"{name}_volume": F.sum("weight"), f"{name}_exit": F.expr(f"sum(if({stays_inside}, 0, weight))")}
 
 
-def _with_saving(options: DataFrame, before: list[str], after: list[str], exits_after: str) -> DataFrame:
-    """The options that shorten the code, given the codes of the communities that each one changes."""
-    saving = f"{_f('all_exits')} - {_f(exits_after)} + {' + '.join(before)} - {' - '.join(after)}"
-    return options.selectExpr("*", f"{saving} AS saving").where(f"saving > {NOISE} * all_exits")
+def _saving(before: list[str], after: list[str], exit_after: str) -> Column:
+    """By how much an option shortens the code, given the codes of the communities that it changes."""
+    return F.expr(f"{_f('all_exit')} - {_f(exit_after)} + {' + '.join(before)} - {' - '.join(after)}")
 
 
-def _merges(arcs: DataFrame, seed: int) -> DataFrame:
-    sizes = _sizes(arcs, ["src"], "src", "src = dst")
-    totals = arcs.where("src != dst").groupBy("graph").agg(F.sum("weight").alias("all_exits"))
-    offers = join_aggregate(arcs.where("src != dst"), sizes, ["graph", "src"])
-    offers = join_aggregate(offers, sizes.toDF("graph", "dst", "dst_volume", "dst_exit"), ["graph", "dst"])
-    priced = _with_saving(
-        join_aggregate(offers, totals, "graph"),
+def _merges(arcs: DataFrame, layout: _Layout, seed: int) -> DataFrame:
+    """Arcs come in both directions, so those that end in a node give its sizes just as those that start there."""
+    keys = {("src",): "src", ("dst",): "dst", (): "all"}
+    sized = layout.with_totals(layout.place(arcs), {key: _sizes(name, "src = dst") for key, name in keys.items()})
+    saving = _saving(
         [_own_code("src_exit", "src_volume"), _own_code("dst_exit", "dst_volume")],
         [_own_code("src_exit + dst_exit - 2 * weight", "src_volume + dst_volume")],
-        "all_exits - 2 * weight",
+        "all_exit - 2 * weight",
     )
-    return merges_upwards(priced, _level("saving"), seed, ["graph"])
+    offers = sized.withColumn("saving", saving).where(f"src != dst AND saving > {NOISE} * all_exit")
+    return merges_upwards(offers, _level("saving"), seed, ["graph"])
 
 
 def _level(saving: str) -> Column:
@@ -80,65 +106,59 @@ def _level(saving: str) -> Column:
     return F.col(saving).cast("float")
 
 
-def _refine(arcs: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
+def _refine(arcs: DataFrame, labels: DataFrame, layout: _Layout, seed: int) -> DataFrame:
     """Move nodes until none can shorten the code; the result also has each graph's ``length``.
 
     Moves that help on their own may clash. So those of a sweep all go the same way in the order of community names,
     and a sweep that does not shorten a graph's code is undone and tried again with half as many. The best move is
-    always among them, and helps once it is alone.
+    always among them, and helps once it is alone. A graph in which no node wants to move leaves the sweeps.
     """
-    state, rises = _wishes(arcs, labels), F.expr("community < goal AS rises")
+    state, settled = _wishes(arcs, labels, layout), []
     for sweep in itertools.count():
-        wishes = state.where("goal IS NOT NULL")
-        if wishes.isEmpty():
-            return state
-        best = wishes.groupBy("graph").agg(F.max(F.struct("saving", "node", rises)).alias("best"))
+        settled.append(state.where("top IS NULL").select("graph", "node", "community", "length"))
+        if (unsettled := state.where("top IS NOT NULL")).isEmpty():
+            return union_all(settled)
         is_drawn = uniform(seed, F.lit(sweep), "node") < F.col("share")
-        moves = F.expr("node = best.node") | (is_drawn & F.expr("(community < goal) = best.rises"))
+        moves = F.expr("node = top.node") | (is_drawn & F.expr("(community < goal) = top.rises"))
         community = F.when(moves, F.col("goal")).otherwise(F.col("community")).alias("community")
-        trial = join_aggregate(state, best, "graph").select("graph", "node", community)
-        state = _wishes(arcs, trial, state)
+        state = _wishes(arcs, unsettled.select("graph", "node", community), layout, unsettled)
 
 
-def _wishes(arcs: DataFrame, labels: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
-    """The stored state for some labels: each node's best ``goal`` and its ``saving``, and the graph's ``length``.
+@frees_scratch
+def _wishes(arcs: DataFrame, labels: DataFrame, layout: _Layout, so_far: DataFrame | None = None) -> DataFrame:
+    """The stored state for some labels: each node's best ``goal``, and its graph's ``length`` and ``top`` move.
 
     It replaces the state ``so_far`` only in those graphs whose length it lowers.
     """
     starts, ends = labels.toDF("graph", "src", "community"), labels.toDF("graph", "dst", "goal")
     reached = arcs.join(ends, ["graph", "dst"]).join(starts, ["graph", "src"]).withColumnRenamed("src", "node")
-    links = materialize(reached.groupBy("graph", "node", "community", "goal").agg(F.sum("weight").alias("weight")))
-    homes = _sizes(links, ["community"], "home", "community = goal")
-    length = f"{_f('sum(home_exit)')} + double(sum(CAST({_own_code('home_exit', 'home_volume')} AS decimal(38, 12))))"
-    totals = homes.groupBy("graph").agg(F.expr("sum(home_exit) all_exits"), F.expr(f"{length} AS length"))
-
-    options = links.where("community != goal")
-    for sizes, key in (
-        (_sizes(links, ["node"], "node", "community = goal"), ["node"]),
-        (homes, ["community"]),
-        (homes.toDF("graph", "goal", "goal_volume", "goal_exit"), ["goal"]),
-        (totals, []),
-    ):
-        options = join_aggregate(options, sizes, ["graph", *key])
+    links = layout.place(reached).groupBy("graph", "node", "community", "goal").agg(F.sum("weight").alias("weight"))
+    keys = {("community",): "home", ("goal",): "goal", ("node",): "node", (): "all"}
+    sized = layout.with_totals(links, {key: _sizes(name, "community = goal") for key, name in keys.items()})
+
+    home = _own_code("home_exit", "home_volume")
     leaving, joining = "node_volume - 2 * node_exit", "node_volume - 2 * weight"
-    priced = _with_saving(
-        options,
-        [_own_code("home_exit", "home_volume"), _own_code("goal_exit", "goal_volume")],
+    saving = _saving(
+        [home, _own_code("goal_exit", "goal_volume")],
         [
             _own_code(f"home_exit + {leaving}", "home_volume - node_volume"),
             _own_code(f"goal_exit + {joining}", "goal_volume + node_volume"),
         ],
-        f"all_exits + {leaving} + {joining}",
+        f"all_exit + {leaving} + {joining}",
+    )
+    helps = F.expr(f"community != goal AND saving > {NOISE} * all_exit")
+    nodes = sized.withColumn("saving", saving).groupBy("graph", "node").agg(
+        F.max("community").alias("community"),
+        F.max("all_exit").alias("all_exit"),
+        F.max(F.when(helps, F.struct(_level("saving").alias("saving"), "goal"))).alias("best"),
+        F.expr(f"sum(CAST({home} * weight / home_volume AS decimal(38, 15))) AS own_code"),
     )
-    best = priced.groupBy("graph", "node").agg(F.max(F.struct(_level("saving").alias("saving"), "goal")).alias("best"))
-    state = join_aggregate(labels.join(best, ["graph", "node"], "left"), totals, "graph")
-    fields = ["community", "best.goal AS goal", "best.saving AS saving", "length", "1D AS share"]
+    move = F.struct("best.saving", "node", F.expr("community < best.goal AS rises"))
+    of_graph = {"codes": F.sum("own_code"), "top": F.max(F.when(F.isnotnull("best"), move))}
+    fields = ["community", "best.goal AS goal", "top", f"{_f('all_exit')} + double(codes) AS length", "1D AS share"]
+    state = layout.with_totals(nodes, {(): of_graph})
     if so_far is None:
-        stored = materialize(state.selectExpr("graph", "node", *fields))
-    else:
-        tried = state.selectExpr("graph", "node", f"struct({', '.join(fields)}) AS new")
-        kept = "if(new.length < length, new, struct(community, goal, saving, length, share / 2 AS share)) AS kept"
-        chosen = so_far.join(tried, ["graph", "node"], "left").selectExpr("graph", "node", kept)
-        stored = advance(so_far, chosen.select("graph", "node", "kept.*"))
-    discard(links)
-    return stored
+        return state.selectExpr("graph", "node", *fields)
+    tried = state.selectExpr("graph", "node", f"struct({', '.join(fields)}) AS new")
+    kept = "if(new.length < length, new, struct(community, goal, top, length, share / 2 AS share)) AS kept"
+    return tried.join(so_far, ["graph", "node"]).selectExpr("graph", "node", kept).select("graph", "node", "kept.*")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from sluicebox.operators.change_points import change_points
+from sluicebox.operators.graph import communities
 from sluicebox.operators.graph.communities import map_communities
 from sluicebox.operators.graph.components import connected_components
 from sluicebox.operators.graph.diameter import diameters
@@ -119,6 +120,13 @@ def test_planted_communities_are_found_and_no_single_move_saves(spark, n_partiti
     assert min(code_length(edges, moved) for moved in moves) >= code_length(edges, labels) - 1e-9
 
 
+def test_graphs_too_large_for_a_task_get_the_same_communities(spark, monkeypatch):
+    graphs = graphs_frame(spark, {"sparse": random_graph(60, 80, 1), "denser": random_graph(70, 130, 2)})
+    expected = map_communities(*graphs).collect()
+    monkeypatch.setattr(communities, "task_share", lambda *_: 10)
+    assert_same_rows(map_communities(*graphs).collect(), expected)
+
+
 def test_communities_are_within_a_tenth_of_an_independent_search(spark, small_dir):
     rows = messages.community_migration(spark, small_dir).collect()
     for column, since in (("community_id", "1998-01-01"), ("later_community_id", "2001-07-26")):
