@@ -18,10 +18,15 @@ from pyspark.sql import functions as F
 
 from sluicebox.llm.columns import array_sum, let, whole_text
 from sluicebox.llm.corpus import lookup_side
+from sluicebox.operators.ordering import running_sums
+from sluicebox.runtime import materialize
 
 EVENT_KINDS = ("message", "edit", "regenerate", "delete", "delta")
 SEGMENT_KEY = ("conv_id", "segment")
-SEGMENT_TURNS = 256
+SEGMENT_BYTES = 2**20
+
+# What a row is taken to weigh beside its text.
+ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -72,12 +77,12 @@ def message_events(turns: DataFrame) -> DataFrame:
 def format_log(
     events: DataFrame,
     message_key: Sequence[str] = ("turn",),
-    segment_turns: int = SEGMENT_TURNS,
+    segment_bytes: int = SEGMENT_BYTES,
     template: Template = Template(),
     loss_roles: Sequence[str] = ("assistant",),
 ) -> DataFrame:
-    """:func:`fold_events` and then :func:`render`, with a single shuffle of the log."""
-    return _render(_fold(_by_segment(events, segment_turns), message_key), template, loss_roles)
+    """:func:`fold_events` and then :func:`render`, with a single shuffle of the log's texts."""
+    return _render(_fold(_by_segment(events, segment_bytes), message_key), template, loss_roles)
 
 
 def fold_events(events: DataFrame, message_key: Sequence[str] = ("turn",)) -> DataFrame:
@@ -90,25 +95,25 @@ def fold_events(events: DataFrame, message_key: Sequence[str] = ("turn",)) -> Da
     are values like others. A null ``seq`` comes first; ties go by the order of ``EVENT_KINDS``, then by text and role.
     The role is the last one given, or empty. Extra columns are ignored, and no rows give no rows.
     """
-    return _fold(_by_segment(events, SEGMENT_TURNS), message_key).drop("segment")
+    return _fold(_by_segment(events, SEGMENT_BYTES), message_key).drop("segment")
 
 
 def render(
     messages: DataFrame,
-    segment_turns: int = SEGMENT_TURNS,
+    segment_bytes: int = SEGMENT_BYTES,
     template: Template = Template(),
     loss_roles: Sequence[str] = ("assistant",),
 ) -> DataFrame:
     """``(conv_id, segment, formatted, loss_spans)``: the training text, and where those of ``loss_roles`` lie in it.
 
-    Most conversations are one row. A longer one continues in a further ``segment`` every ``segment_turns`` turns, so
-    that no task or row has to hold it whole; its text is that of its segments in order. A span has ``start`` (from 0)
-    and ``length`` in code points, and the same in UTF-8 bytes.
+    A conversation is one row, however its turns are numbered, unless it is larger than ``segment_bytes``. Then it is
+    cut between turns into segments of about that size, so that no task or row has to hold it whole; its text is that of
+    its segments in order. A span has ``start`` (from 0) and ``length`` in code points, and the same in UTF-8 bytes.
 
     A null role or text is empty, a null turn comes first, and messages of one turn go by role and text. Extra
     columns are ignored, and no rows give no rows.
     """
-    return _render(_by_segment(messages, segment_turns), template, loss_roles)
+    return _render(_by_segment(messages, segment_bytes), template, loss_roles)
 
 
 def parse_turns(formatted: Column, template: Template = Template()) -> Column:
@@ -167,8 +172,18 @@ def audit(rendered: DataFrame, template: Template = Template()) -> DataFrame:
     )
 
 
-def _by_segment(rows: DataFrame, segment_turns: int) -> DataFrame:
-    return rows.withColumn("segment", F.expr(f"greatest(turn div {segment_turns}, 0)")).repartition(*SEGMENT_KEY)
+def _by_segment(rows: DataFrame, segment_bytes: int) -> DataFrame:
+    """Partition by conversation and ``segment``. Only the turns of oversized conversations are ranked."""
+    sized = rows.select("conv_id", "turn", (F.zeroifnull(F.octet_length("text")) + ROW_BYTES).alias("size"))
+    totals = sized.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("size").alias("total"))
+    if (long := lookup_side(totals.where(F.col("total") > segment_bytes))).isEmpty():
+        return rows.withColumn("segment", F.lit(0).cast("long")).repartition("conv_id")
+    turns = sized.join(long, F.expr("conv_id <=> long_id")).groupBy("conv_id", "turn").agg(F.sum("size").alias("size"))
+    placed = running_sums(materialize(turns), ["turn"], ["conv_id"], upto=F.col("size"))
+    later = placed.selectExpr("struct(conv_id, turn) AS place", f"(upto - size) div {segment_bytes} AS segment")
+    keyed = rows.drop("segment").withColumn("place", F.struct("conv_id", "turn"))
+    found = keyed.join(lookup_side(later.where("segment > 0")), "place", "left").fillna(0, "segment")
+    return found.repartition(*SEGMENT_KEY)
 
 
 def _fold(events: DataFrame, message_key: Sequence[str]) -> DataFrame:

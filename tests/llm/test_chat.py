@@ -57,7 +57,7 @@ def test_no_text_can_forge_a_turn(spark):
     turns = [(at % 5, at, role, text) for at, (role, text) in enumerate(zip(roles, texts))]
     formatted = F.col("formatted")
     read_back = [chat.parse_turns(formatted), chat.text_under_mask(formatted, F.col("loss_spans"))]
-    rendered = chat.render(frame_of(spark, turns, TURNS), segment_turns=len(turns))
+    rendered = chat.render(frame_of(spark, turns, TURNS), segment_bytes=2**22)
     rows = rendered.select("conv_id", formatted, *read_back).collect()
     assert len(rows) == 5
     for conv_id, text, parsed, masked in rows:
@@ -87,14 +87,35 @@ def test_the_job_keeps_every_turn(spark, dirty_dir):
 
 
 def test_a_long_conversation_is_written_in_segments_that_add_up_to_it(spark):
-    turns = frame_of(spark, [(1, turn, "assistant", f"{turn}.") for turn in [None, *range(-2, 600)]], TURNS)
-    segments, whole = chat.render(turns), chat.render(turns, segment_turns=600)
+    turns = frame_of(spark, [(1, turn, "assistant", f"{turn!s:36}") for turn in [None, *range(-2, 600)]], TURNS)
+    segments, whole = chat.render(turns, segment_bytes=256 * (36 + chat.ROW_BYTES)), chat.render(turns)
     rows = sorted(segments.collect())
-    assert [len(row.loss_spans) for row in rows] == [259, 256, 88]
+    assert [len(row.loss_spans) for row in rows] == [256, 256, 91]
     assert "".join(row.formatted for row in rows) == whole.first().formatted
     assert chat.audit(segments).collect() == chat.audit(whole).collect()
 
 
+def test_sparse_turn_numbers_do_not_cut_a_conversation(spark):
+    turns = [(1, 1000 * at, ("user", "assistant")[at % 2], "short") for at in range(4)]
+    turns += [(None, at, "user", "long" * 100) for at in range(9)]
+    rendered = chat.render(frame_of(spark, turns, TURNS), segment_bytes=1000)
+    assert dict(rendered.groupBy("conv_id").count().collect()) == {1: 1, None: 4}
+
+
+def test_random_logs_fold_like_a_plain_replay(spark):
+    chance, messages = random.Random(2), {}
+    kinds, roles = [*chat.EVENT_KINDS, "delta", "delta", "rating"], [None, None, "user", "assistant"]
+    log = [(i % 40, chance.randrange(4), i, chance.choice(kinds), chance.choice(roles), f"<{i}>") for i in range(900)]
+    for *key, _, kind, role, text in log:
+        if kind in chat.EVENT_KINDS:
+            known_role, so_far, is_gone = messages.get(tuple(key), ("", "", False))
+            state = (so_far + text, is_gone) if kind == "delta" else (text, kind == "delete")
+            messages[tuple(key)] = (role or known_role, *state)
+    folded = chat.fold_events(frame_of(spark, chance.sample(log + log[::7], len(log + log[::7])), EVENTS))
+    expected = [(*key, role, text) for key, (role, text, is_gone) in messages.items() if not is_gone]
+    assert sorted(map(tuple, folded.collect())) == sorted(expected)
+
+
 def test_no_rows_give_no_rows_and_unsafe_templates_are_refused(spark):
     assert chat.render(chat.fold_events(frame_of(spark, [], EVENTS))).isEmpty()
     with pytest.raises(ValueError, match="control strings"):
