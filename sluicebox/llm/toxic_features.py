@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,10 +59,11 @@ class Lexicon:
     log_odds: np.ndarray
 
 
-def learn_lexicon(examples: DataFrame, known_words: Sequence[str] = (), max_terms: int = 200_000) -> Lexicon:
-    """The most telling terms of ``(text, toxic, fold)`` rows, beside some words that are known to be abusive.
+def learn_lexicon(examples: DataFrame, known_words: Sequence[str] = ()) -> Lexicon:
+    """All telling terms of ``(text, toxic, fold)`` rows, beside some words that are known to be abusive.
 
     A term's evidence is a likelihood ratio: are the texts that hold it nearly all toxic, or just as often as others?
+    Only terms of toxic examples can pass, so the sample of labels bounds the lexicon.
     """
     n_toxic, n_all = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     base = min((n_toxic + 1) / (n_all + 2), 0.5)
@@ -73,12 +75,11 @@ def learn_lexicon(examples: DataFrame, known_words: Sequence[str] = (), max_term
     folds = [f"fold{fold}" for fold in range(N_FOLDS)]
     schema = ", ".join(["term string", *(f"{fold} double" for fold in folds)])
     evidence = text_rows(examples, "toxic", "fold").mapInArrow(tally, schema)
-    per_term = evidence.where(F.length("term") <= MAX_TERM_CHARS).groupBy("term")
-    sums = per_term.agg(*(F.sum(fold).alias(fold) for fold in folds))
+    sums = evidence.groupBy("term").agg(*(F.sum(fold).alias(fold) for fold in folds))
     overall = sum(map(F.col, folds)) + PRIOR_LOG_ODDS
     log_odds = F.array(*(F.round(odds, 6) for odds in [*(overall - F.col(fold) for fold in folds), overall]))
     likely = sums.select("term", log_odds.alias("log_odds")).where(F.array_max("log_odds") > MIN_LOG_ODDS)
-    best = likely.orderBy(F.array_max("log_odds").desc(), "term").limit(max_terms).toArrow()
+    best = likely.toArrow().sort_by("term")
 
     known = [word.lower() for word in known_words]
     learnt = to_numpy(best["log_odds"]).reshape(-1, N_FOLDS + 1)
@@ -133,13 +134,19 @@ def text_features(texts: pa.Array, folds: np.ndarray, terms: pa.Array, log_odds:
 
 
 def _plain_spelling(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Words in lower case without punctuation around them and with disguises undone, and which were disguised."""
+    """Words in lower case without punctuation around them and with disguises undone, and which were disguised.
+
+    A word of over ``MAX_TERM_CHARS`` characters keeps that many, and a hash stands for the whole.
+    """
     bare = pc.utf8_trim(pc.utf8_lower(words), string.punctuation + "¡¿«»„“”‘’…")
     stretched = "|".join(letter * 3 for letter in string.ascii_lowercase)
     disguised = pc.match_substring_regex(bare, rf"\pL[{''.join(LOOKALIKES)}*._]+\pL|{stretched}")
     letters = str.maketrans({**LOOKALIKES, **dict.fromkeys("*._")})
     undone = [re.sub(r"(.)\1\1+", r"\1", word.translate(letters)) for word in bare.filter(disguised).to_pylist()]
-    return pc.replace_with_mask(bare, disguised, pa.array(undone, bare.type)), disguised.to_numpy(zero_copy_only=False)
+    plain = pc.replace_with_mask(bare, disguised, pa.array(undone, bare.type))
+    is_long = pc.greater(pc.utf8_length(plain), MAX_TERM_CHARS)
+    short = [word[:MAX_TERM_CHARS] + xxhash.xxh64_hexdigest(word.encode()) for word in plain.filter(is_long).tolist()]
+    return pc.replace_with_mask(plain, is_long, pa.array(short, bare.type)), disguised.to_numpy(zero_copy_only=False)
 
 
 def _stems(words: pa.Array) -> pa.Array:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.seeded import random_index, random_order
 from sluicebox.llm.columns import whole_text
+from sluicebox.llm.corpus import lookup_side
 from sluicebox.llm.toxic_features import N_FOLDS, Lexicon, learn_lexicon, with_features
 from sluicebox.runtime import DEFAULT_SEED, discard, materialize, task_slots
 
@@ -68,7 +69,7 @@ def fit_toxicity(
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max(F.col("toxic") != 0).alias("toxic"))
     chosen = known.orderBy(random_order(seed, "doc_id")).limit(max_labels)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("text", whole_text())
+    labelled = docs.select("doc_id", "text").join(lookup_side(chosen), "doc_id").withColumn("text", whole_text())
     distinct = labelled.groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
     examples = materialize(distinct.withColumn("fold", random_index(seed, N_FOLDS, "text")))
     lexicon = learn_lexicon(examples, known_words)

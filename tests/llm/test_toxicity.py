@@ -1,6 +1,9 @@
 """The insults here are made up."""
 
 import math
+import shutil
+import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +33,36 @@ def test_features_of_a_disguised_insult():
     assert not found[1].any() and not found[3, :8].any()
 
 
-def test_few_labels_give_calibrated_scores(spark, small_dir):
+def test_the_lexicon_matches_plain_counting_and_keeps_long_terms(spark):
+    long, near_miss = "grobnik" * 9, "grobnik" * 9 + "s"
+    rows = [(prose(i, 25) + f" {near_miss if i % 4 else long}", int(i % 4 == 0), i % 5) for i in range(60)]
+    lexicon = toxic_features.learn_lexicon(frame_of(spark, rows, "text string, toxic int, fold long"))
+
+    base, evidence = 16 / 62, defaultdict(lambda: np.full(6, math.log(1e-3)))
+    for text, toxic, fold in rows:
+        words = {word.strip(".").lower() for word in text.split()}
+        for term in words | {word[:5] + " " for word in words}:
+            evidence[term] += (np.arange(6) != fold) * math.log(0.95 / base if toxic else 0.05 / (1 - base))
+    expected = {term[:40]: odds for term, odds in sorted(evidence.items()) if odds.max() > -3}
+    assert [term[:40] for term in lexicon.terms] == list(expected) and long[:40] in expected
+    assert lexicon.log_odds == pytest.approx(np.array(list(expected.values())), abs=1e-5)
+    texts, terms = pa.array([long, near_miss]), pa.array(lexicon.terms)
+    assert toxic_features.text_features(texts, np.full(2, 5), terms, lexicon.log_odds)[:, 0].tolist() == [1, 0]
+
+
+def test_few_labels_give_calibrated_scores_and_held_out_ones_change_nothing(spark, small_dir, tmp_path):
     rows = jobs.toxicity_scores(spark, small_dir).toPandas()
     assert len(rows) == 1000 and rows.score.between(0, 1).all() and rows.predicted.eq(rows.score >= 0.5).all()
     held_out = rows[rows.held_out].merge(table(small_dir, "labels"))
     assert ((held_out.score - held_out.toxic) ** 2).mean() < 0.04
+    assert rows.held_out.eq(rows.doc_id.map(lambda doc_id: zlib.crc32(b"%d" % doc_id) % 5 == 0)).all()
+
+    labels = table(small_dir, "labels")
+    labels.loc[labels.doc_id.isin(held_out.doc_id), "toxic"] ^= 1
+    labels.to_parquet(tmp_path / "labels.parquet")
+    shutil.copy(f"{small_dir}/documents.parquet", tmp_path)
+    again = jobs.toxicity_scores(spark, str(tmp_path)).toPandas().merge(rows, on="doc_id")
+    assert again.score_x.to_numpy() == pytest.approx(again.score_y.to_numpy())
 
 
 def test_held_out_documents_are_ranked_and_calibrated(spark):
