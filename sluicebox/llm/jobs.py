@@ -56,18 +56,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(
-    spark: SparkSession, data_dir: str, capacities: Sequence[int] = packing.CAPACITIES, model: str = PIECE_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    capacities: Sequence[int] = packing.CAPACITIES,
+    model: str = PIECE_MODEL,
+    shard_pieces: int = packing.SHARD_PIECES,
 ) -> DataFrame:
     """Where each document's tokens, with one end token, go in training sequences of several lengths."""
-    return pack_documents(read_documents(spark, data_dir), capacities, model)
+    return pack_documents(read_documents(spark, data_dir), capacities, model, shard_pieces)
 
 
 def pack_documents(
-    docs: DataFrame, capacities: Sequence[int] = packing.CAPACITIES, model: str = PIECE_MODEL
+    docs: DataFrame,
+    capacities: Sequence[int] = packing.CAPACITIES,
+    model: str = PIECE_MODEL,
+    shard_pieces: int = packing.SHARD_PIECES,
 ) -> DataFrame:
     """Count the tokens of ``(doc_id, text)`` rows and pack them. Even a null or empty text has its end token."""
-    counted = count_tokens(docs, tokenizer_path(model))
-    return packing.pack(counted.withColumn("n_tokens", F.col("n_tokens") + 1), packing.training_costs(capacities))
+    counted = count_tokens(docs, tokenizer_path(model)).withColumn("n_tokens", F.col("n_tokens") + 1)
+    return packing.pack(counted, packing.training_costs(capacities), shard_pieces)
 
 
 def languages(spark: SparkSession, data_dir: str, wanted: Sequence[str] | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from sluicebox.llm.words import owners_and_places
 from sluicebox.runtime import materialize
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
+SHARD_PIECES = 25_000
 COPIES_PER_ROW = 256
 
 PLACEMENTS = (
@@ -36,7 +37,7 @@ def training_costs(
     return {capacity: overhead + capacity * (1 + capacity / attention_length) for capacity in capacities}
 
 
-def pack(lengths: DataFrame, costs: Mapping[int, float] | None = None, shard_pieces: int = 25_000) -> DataFrame:
+def pack(lengths: DataFrame, costs: Mapping[int, float] | None = None, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """Place every token of ``(doc_id long, n_tokens)`` rows in exactly one sequence; one row per placed piece.
 
     ``costs`` maps each permitted length to its cost. A piece is ``n_tokens`` tokens of a document from ``doc_start``,
