@@ -1,5 +1,6 @@
 """A keyed table in Parquet that batches are merged into."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,8 +10,12 @@ from pyspark.sql.types import StructType
 
 from sluicebox.operators.ordering import top_k_per_group
 from sluicebox.runtime import hadoop_path
+from sluicebox.sources.outputs import OutputFolder
 
 DEFAULT_BUCKETS = 8
+WRITES_BEFORE_COMPACTION = 16
+
+_COMPACTED = "_compacted"
 
 
 @dataclass(frozen=True)
@@ -19,7 +24,8 @@ class StoredTable:
 
     Rows lie in ``n_buckets`` partitions by a hash of their first key column, so a small batch reads only the few that
     hold its keys; the number must never change. Writing a batch twice, wholly or in part, changes nothing that a
-    reader sees, so a job may stop at any point and simply run again.
+    reader sees, so a job may stop at any point and simply run again. :meth:`compact` keeps what a batch reads from
+    growing with the number of batches before it.
     """
 
     spark: SparkSession
@@ -33,12 +39,8 @@ class StoredTable:
         return self.spark.createDataFrame([], self.schema).limit(0)
 
     def history(self, among: DataFrame | None = None) -> DataFrame:
-        """Every row ever written, with its ``version``; optionally only where some leading key columns match."""
-        schema = f"{self.schema}, version long, bucket int"
-        file_system, folder = hadoop_path(self.spark, self.path)
-        if not file_system.exists(folder):
-            return self.spark.createDataFrame([], schema).limit(0).drop("bucket")
-        rows = self.spark.read.schema(schema).parquet(self.path)
+        """The stored rows with their ``version``; optionally only where some leading key columns match."""
+        rows = self._scan()
         if among is not None:
             buckets = [row[0] for row in among.select(self._bucket()).distinct().collect()]
             rows = rows.where(F.col("bucket").isin(buckets)).join(among, among.columns, "left_semi")
@@ -55,14 +57,42 @@ class StoredTable:
     def upsert(self, changes: DataFrame, version: int | Column) -> None:
         """Store rows, at most one per key, that replace those of lower versions."""
         placed = changes.withColumns({"version": F.lit(version).cast("long"), "bucket": self._bucket()})
-        placed.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self.path)
+        placed.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self._current_folder())
 
     def merge(self, rows: DataFrame) -> None:
         """Store those of some rows, at most one per key, that are new or differ from the current ones."""
+        self.compact()
         history = self.history(rows.select(*self.key))
         current = self.latest(history)
         version = history.agg(F.zeroifnull(F.max("version") + 1)).scalar()
         self.upsert(rows.select(*current.columns).subtract(current), version)
 
+    def compact(self, pending_version: int | None = None) -> None:
+        """Once many writes have piled up, go on in a new folder that holds only the latest row of each key.
+
+        That folder counts from the moment that it is complete, and the old one may then be expired. Rows from
+        ``pending_version`` on are left behind: they are from an attempt at the batch that is about to be written.
+        """
+        rows = self._scan()
+        writes = {re.sub(r".*/part-\d+-|\..*", "", file) for file in rows.inputFiles()}
+        if len(writes) > WRITES_BEFORE_COMPACTION:
+            done = rows if pending_version is None else rows.where(F.col("version") < pending_version)
+            latest = top_k_per_group(done, self.key, [F.desc("version")], 1, "_age").drop("_age")
+            ordered = latest.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.key)
+            ordered.write.partitionBy("bucket").parquet(OutputFolder(self.spark, self.path).new_run(_COMPACTED))
+
+    def _current_folder(self) -> str:
+        try:
+            return OutputFolder(self.spark, self.path).latest(_COMPACTED)
+        except FileNotFoundError:
+            return self.path
+
+    def _scan(self) -> DataFrame:
+        schema, location = f"{self.schema}, version long, bucket int", self._current_folder()
+        file_system, folder = hadoop_path(self.spark, location)
+        if not file_system.exists(folder):
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(location)
+
     def _bucket(self) -> Column:
         return F.pmod(F.hash(F.col(self.key[0]).cast("string")), F.lit(self.n_buckets))

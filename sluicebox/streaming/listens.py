@@ -29,6 +29,7 @@ def merge_listens(feed: Feed, artists: DataFrame) -> DataFrame:
     table = feed.table("listens", schema, _PAIR, is_looked_up=True)
 
     def merge(batch: DataFrame, number: int) -> None:
+        table.compact(number)
         rejected = batch.where("weight IS NULL").groupBy(F.lit(number).cast("long").alias("batch"), *_PAIR)
         rejected_listens(feed).upsert(rejected.agg(F.count("*").alias("n_rows")), number)
 

@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import os
 import zipfile
 from pathlib import Path
 from urllib.parse import urlparse
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException, PythonException
 
 from sluicebox import cli, runtime
+from sluicebox.sources import stored
 from sluicebox.sources.files import read_json_records
 from sluicebox.sources.gml import ingest_graphs
 from sluicebox.sources.outputs import OutputFolder
@@ -127,6 +129,19 @@ def test_a_small_batch_reads_only_the_stored_partitions_of_its_keys(spark, tmp_p
     assert table.read(among=spark.range(1)).collect() == [(0, 2)]
 
 
+def test_the_bytes_that_a_batch_reads_do_not_grow_with_the_batches_before_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "WRITES_BEFORE_COMPACTION", 2)
+    table, sizes = StoredTable(spark, str(tmp_path), "id long, value long", ["id"], n_buckets=2), []
+    for batch in range(7):
+        table.merge(spark.range(batch, 500).selectExpr("id", f"id * {batch + 1} AS value"))
+        sizes.append(sum(os.path.getsize(urlparse(file).path) for file in table.history().inputFiles()))
+    assert max(sizes[3:]) <= 1.1 * sizes[2]
+
+    table.upsert(spark.range(500).selectExpr("id", "0L AS value"), 99)
+    table.compact(pending_version=99)
+    assert sorted(table.read().collect()) == [(i, i * min(i + 1, 7)) for i in range(500)]
+
+
 def test_command_line_lists_and_runs_jobs(spark, tiny_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     cli.main([])
