@@ -2,7 +2,9 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. The four filters return
 the rows that stay, with all their columns whatever their names; the last stage returns where each document goes.
-Every stage accepts nulls in any column, repeated rows and an empty table, for which it returns no rows.
+Every stage accepts nulls in any column, repeated rows and an empty table, for which it returns no rows. A very long
+text is read whole by every stage, and only packing cuts it, into pieces that are all kept. Equal rows get the same
+verdict, except that of near copies only one row stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,21 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from sluicebox.llm.corpus import read_corpus_table
 from sluicebox.llm.decontamination import drop_contaminated
 from sluicebox.llm.jobs import pack_documents
-from sluicebox.llm.language import fit_text_model, keep_languages
+from sluicebox.llm.language import TextModel, keep_languages
 from sluicebox.llm.quality import keep_good_quality
 from sluicebox.llm.simhash import drop_near_duplicates
 from sluicebox.llm.tasks import small_batches
 from sluicebox.runtime import discard, frees_scratch, spread
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language is clear, and put it in ``lang``. Null and empty texts go.
+def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, model: TextModel | None = None) -> DataFrame:
+    """Keep the documents that clearly are in a known language, and put it in ``lang``. Null and empty texts go.
 
-    The languages are learnt from the documents that come with one, so if none does, none stays.
+    Without a fitted model, languages are learnt from the documents that come with one; if none does, all stay. A text
+    that two languages explain equally well is not clear.
     """
-    docs = spread(docs)
     with small_batches(spark):
-        return keep_languages(docs, fit_text_model(docs))
+        return keep_languages(spread(docs), model)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

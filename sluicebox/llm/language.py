@@ -9,6 +9,7 @@ towards its address suffix's, and that towards the whole corpus. As in a hierarc
 A record is left out of its own counts.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,11 +27,14 @@ from sluicebox.llm.words import SPACE, eight_bytes_from, folded_bytes, hash_slot
 from sluicebox.operators.joins import join_aggregate
 from sluicebox.runtime import collect_at_most, materialize
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 GRAM_BYTES = 3
 GRAM_BITS = 16
 UNSEEN_SHARE = 0.01
+MISFIT_DEVIATIONS = 2.0
 PLACES = ("suffix", "domain", "host")
 
 
@@ -41,6 +45,15 @@ class TextModel:
     languages: list[str]
     log_probabilities: np.ndarray
 
+    def worst_fits(self) -> np.ndarray:
+        """Per language, the mean log probability below which a text fits it so badly that it is in an unknown one.
+
+        That is ``MISFIT_DEVIATIONS`` standard deviations of a single trigram below the language's own mean.
+        """
+        logs = self.log_probabilities.astype(float)
+        means = np.vecdot(np.exp(logs), logs)
+        return means - MISFIT_DEVIATIONS * np.sqrt(np.vecdot(np.exp(logs), (logs - means[:, None]) ** 2))
+
 
 def fit_text_model(labelled: DataFrame) -> TextModel:
     """Count the trigrams of all ``(text, lang)`` rows that have a language. With none, only ``und`` is known."""
@@ -81,11 +94,9 @@ def identify(
     """
     languages, size = model.languages, len(model.languages)
     host = F.coalesce("host", F.lit(""))
-    evidence = materialize(
-        _text_evidence(records, model).withColumns(
-            {"host": host, "domain": pages.domain_of(host), "suffix": pages.suffix_of(host)}
-        )
-    )
+    places = {"host": host, "domain": pages.domain_of(host), "suffix": pages.suffix_of(host)}
+    with PerWorker(records.sparkSession, lambda: (model.log_probabilities, model.worst_fits())) as shared:
+        evidence = materialize(_text_evidence(records, shared).withColumns(places))
     own = F.transform("of_text", lambda share: F.when(F.col("has_letters"), share).otherwise(0.0))
 
     def summed(vector: Column) -> Column:
@@ -100,9 +111,9 @@ def identify(
     codes = cells.groupBy("declared").agg(summed(F.col("counts")).alias("declared_counts"))
     totals, below = join_aggregate(totals, codes, "declared"), cells
     for depth, level in reversed(list(enumerate(PLACES, start=1))):
-        places = below.groupBy(*PLACES[:depth]).agg(summed(F.col("counts")).alias("counts"))
-        totals = join_aggregate(totals, places.withColumnRenamed("counts", f"{level}_counts"), PLACES[:depth])
-        below = places.withColumn("counts", F.transform("counts", lambda n: smoothing * F.log1p(n / smoothing)))
+        counted = below.groupBy(*PLACES[:depth]).agg(summed(F.col("counts")).alias("counts"))
+        totals = join_aggregate(totals, counted.withColumnRenamed("counts", f"{level}_counts"), PLACES[:depth])
+        below = counted.withColumn("counts", F.transform("counts", lambda n: smoothing * F.log1p(n / smoothing)))
     joined = by_code.join(materialize(totals), [*PLACES, "declared"])
 
     joined = joined.withColumn("prior", _smoothed(others("all_counts"), F.lit([1 / size] * size), 1.0))
@@ -150,11 +161,21 @@ def document_records(docs: DataFrame) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: TextModel, wanted: Sequence[str] | None = None, min_confidence: float = 0.8
+    docs: DataFrame, model: TextModel | None = None, wanted: Sequence[str] | None = None, min_confidence: float = 0.8
 ) -> DataFrame:
-    """The documents that :func:`identify` keeps, with all their columns, and the language found in ``lang``."""
+    """The documents that :func:`identify` keeps, with all their columns, and the language found in ``lang``.
+
+    Without a model, one is learnt from the documents' own ``lang``, which then is not also counted as a declaration.
+    If there is no language to learn, nothing can be judged: all documents stay as they are, with a warning.
+    """
     key = F.struct(row_key(docs, "source").alias("row"), docs["lang"])
-    verdicts = identify(document_records(docs.withColumn("doc_id", key)), model, wanted, min_confidence)
+    records = document_records(docs.withColumn("doc_id", key))
+    if model is None:
+        model, records = fit_text_model(docs), records.withColumn("declared", F.lit(""))
+    if model.languages == [UNDETERMINED]:
+        log.warning("no language is known, so no document is judged; label some, or give a fitted model")
+        return docs
+    verdicts = identify(records, model, wanted, min_confidence)
     changed = verdicts.where(~F.col("kept") | ~F.col("language").eqNullSafe(F.col("doc_id.lang")))
     changes = lookup_side(changed.select("doc_id", "language", "kept").dropDuplicates(["doc_id"]))
     joined = docs.join(changes, key == changes["doc_id"], "left").where(~changes["kept"].eqNullSafe(False))
@@ -170,13 +191,17 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_slots(grams, GRAM_BITS), np.searchsorted(starts, offsets)
 
 
-def _text_evidence(records: DataFrame, model: TextModel) -> DataFrame:
-    """``of_text``: each language's likelihood, scaled to a sum of 1. Trigrams overlap, so each counts a third."""
-    tables = PerWorker(records.sparkSession, lambda: model.log_probabilities)
+def _text_evidence(records: DataFrame, shared: PerWorker[tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``of_text``: each language's likelihood, scaled to a sum of 1. Trigrams overlap, so each counts a third.
+
+    An unknown language explains a text at least as well as the worst fit that the likeliest known one allows.
+    """
 
     def weigh(chunk: pa.RecordBatch) -> Arrays:
-        slots, offsets = _trigrams(chunk["text"])
-        logs = np.stack([segment_sums(table.take(slots), offsets) for table in tables()], axis=1) / GRAM_BYTES
+        (slots, offsets), (tables, worst_fits) = _trigrams(chunk["text"]), shared()
+        logs = np.stack([segment_sums(table.take(slots), offsets) for table in tables], axis=1)
+        logs[:, -1] = np.maximum(logs[:, -1], np.diff(offsets) * worst_fits[logs.argmax(axis=1)])
+        logs /= GRAM_BYTES
         shares = np.exp(logs - logs.max(axis=1, keepdims=True))
         return {"of_text": shares / shares.sum(axis=1, keepdims=True), "has_letters": np.diff(offsets) > 0}
 

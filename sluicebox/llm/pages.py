@@ -3,17 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Elements whose content is not the page's own prose.
-SKIPPED_ELEMENTS = ("script", "style", "nav", "footer")
+# Elements whose content is not text at all, and those whose text is not the page's own prose.
+RAW_ELEMENTS = ("script", "style")
+BOILERPLATE_ELEMENTS = ("nav", "footer")
 
 # Second-level labels under which countries commonly register names, as in example.co.uk.
 REGISTRY_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 
 
 def visible_text(html: Column) -> Column:
-    """A page without tags, comments, entities, scripts, styles and navigation."""
-    hidden = rf"<!--.*?(?:-->|\z)|<({'|'.join(SKIPPED_ELEMENTS)})\b.*?(?:</\1\s*>|\z)"
-    return F.regexp_replace(html, rf"(?is){hidden}|<[^<>]*>|&#?\w+;", " ")
+    """A page without tags, comments, entities, scripts, styles and navigation.
+
+    As in a browser, a comment, script or style that is never closed runs to the end. Navigation that is not closed
+    before the next of its kind stays, since its end is unknown.
+    """
+    raw, boilerplate = ("|".join(names) for names in (RAW_ELEMENTS, BOILERPLATE_ELEMENTS))
+    hidden = rf"<!--.*?(?:-->|\z)|<({raw})(?=[\s/>]).*?(?:</\1\s*>|\z)"
+    aside = rf"<({boilerplate})(?=[\s/>])(?>.*?(?=</?\2[\s/>]))</\2\s*>"
+    return F.regexp_replace(html, rf"(?is){hidden}|{aside}|<[^<>]*>|&#?\w+;", " ")
 
 
 def declared_language(html: Column) -> Column:

@@ -1,8 +1,10 @@
 """All addresses and pages here are made up."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,72 @@ def test_a_host_prior_is_smoothed_through_every_level(spark):
     assert (declared.language, declared.confidence) == ("bb", pytest.approx(0.8 / (0.8 + 2 * 0.2 / 3)))
 
 
+def fuse_by_hand(model, records, smoothing=10.0, trust=0.8):
+    """Each record's posterior, from plain loops. Hosts have three labels."""
+    size, likelihoods = len(model.languages), []
+    for _, text, _, _ in records:
+        slots, _ = language._trigrams(pa.array([text]))
+        logs = model.log_probabilities[:, slots].astype(float).sum(axis=1)
+        logs[-1] = max(logs[-1], len(slots) * model.worst_fits()[logs.argmax()])
+        likelihoods.append(np.exp(logs / 3) / np.exp(logs / 3).sum())
+
+    counts, everything = defaultdict(lambda: np.zeros(size)), sum(likelihoods)
+    paths = [tuple(reversed(host.split("."))) if host else () for *_, host in records]
+    for (_, _, declared, _), path, own in zip(records, paths, likelihoods):
+        counts[declared] += own
+        counts[path] += own
+    for depth in (3, 2):
+        for place in {path[:depth] for path in paths if path}:
+            counts[place[:-1]] += smoothing * np.log1p(counts[place] / smoothing)
+
+    for (_, _, declared, _), path, own in zip(records, paths, likelihoods):
+        prior = everything - own + 1 / size
+        for depth in range(1, len(path) + 1):
+            prior = np.maximum(counts[path[:depth]] - own, 0) + smoothing * prior / prior.sum()
+        assumed = np.where(np.array(model.languages) == declared, trust, (1 - trust) / size)
+        of_code = (counts[declared] - own + smoothing * assumed) / (everything - own + smoothing) if declared else 1
+        yield own * prior * of_code / (own * prior * of_code).sum()
+
+
+def test_posteriors_match_a_plain_fusion(spark, model):
+    chance = random.Random(4)
+    hosts = [None, *(f"h{a}.d{b}.{suffix}" for a in range(3) for b in range(3) for suffix in ("xx", "yy"))]
+    words, codes = [SHARED_WORD, "ka", "ek", "e", "i", "o", "ge", "ni"], [None, "aa", "bb", "zz"]
+    records = [(i, chance.choice(words), chance.choice(codes), chance.choice(hosts)) for i in range(300)]
+    found = sorted(language.identify(frame_of(spark, records, RECORDS), model).collect())
+    expected = list(fuse_by_hand(model, records))
+    assert [row.language for row in found] == [model.languages[own.argmax()] for own in expected]
+    assert [row.confidence for row in found] == pytest.approx([own.max() for own in expected])
+    assert any(row.language != row.text_language for row in found)
+
+
+def test_a_language_without_labels_is_rejected_and_held_out_documents_are_recognised(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumn("truth", F.col("lang"))
+    partly_labelled = docs.withColumn("lang", F.expr("if(lang != 'de' AND doc_id % 2 = 0, lang, NULL)"))
+    kept = bag(language.keep_languages(partly_labelled).where("doc_id % 2 = 1"), "truth", "lang")
+    for (truth,), n in bag(docs.where("doc_id % 2 = 1"), "truth").items():
+        assert sum(count for (own, found), count in kept.items() if own == truth != found) <= 0.03 * n
+        assert truth == "de" or kept[truth, truth] >= 0.97 * n
+
+
+def test_without_any_label_all_documents_stay(spark, caplog):
+    docs = documents(spark, [(1, prose(1), None, "web"), (2, None, None, None)])
+    assert bag(language.keep_languages(docs)) == bag(docs) and "no language is known" in caplog.text
+
+
+def test_unclosed_and_custom_elements_lose_no_text(spark, model):
+    pages_and_words = {
+        "<nav-bar>menu</nav-bar><p>own</p><script-x>text": "menu own text",
+        "<div><nav>menu</div><p>own</p><NAV a=1>more</nav ><footer>end": "menu own end",
+        "<footer/>own<navigation>text</navigation>": "own text",
+        "<nav>ka " * 50_000 + prose(3, 100_000): "ka " * 50_000 + prose(3, 100_000),
+    }
+    rows = 2 * [(number, None, html) for number, html in enumerate(pages_and_words)]
+    records = language.page_records(frame_of(spark, rows, "page_id long, url string, html string"))
+    assert [row.text.split() for row in records.collect()] == 2 * [words.split() for words in pages_and_words.values()]
+    assert bag(language.identify(records, model).where("doc_id = 3"), "language") == {("aa",): 2}
+
+
 def test_odd_documents_are_dropped_or_labelled(spark, model):
     docs = documents(spark, [*ODD_DOCUMENTS[:3], *ODD_DOCUMENTS[5:], (1, prose(1, 80, "bb"), "aa", "web")])
     kept = language.keep_languages(docs, model)
