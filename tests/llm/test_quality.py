@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from sluicebox.llm import jobs, quality, quantile_sketch
+from sluicebox.llm.corpus import read_documents
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, frame_of, prose, table, words_of
 from tests.support import executed_plan
 
@@ -31,6 +32,28 @@ def test_counts_match_brute_force_on_odd_rows(spark):
     assert verdicts.where("kept IS NULL OR base_failed AND kept").isEmpty()
 
 
+def test_verdicts_match_fences_from_exact_quartiles(spark, small_dir):
+    docs = read_documents(spark, small_dir)
+    measured = quality.measure(docs).where("NOT base_failed").toPandas()
+    sound = measured.merge(quality.quality_verdicts(docs).select("doc_id", "kept").toPandas())
+    is_first = ~sound.drop(columns="doc_id").duplicated()
+    reach, worst = 4 * np.sqrt(100 / sound.n_words.clip(upper=100)), 0
+    for signal in quality.SIGNALS.values():
+        values = sound[signal.count] / sound[signal.per]
+        once = values.where(is_first)
+        lower, upper = (once.quantile(level, "lower") for level in (0.25, 0.75))
+        for groups in (once.groupby(sound.lang), once.groupby([sound.lang, sound.source])):
+            lower, upper = (
+                groups.transform("quantile", level, "lower").where(groups.transform("count") >= 50, wider)
+                for level, wider in ((0.25, lower), (0.75, upper))
+            )
+        outside = values - upper if signal.may_be_low else np.maximum(values - upper, lower - values)
+        worst = np.maximum(worst, outside / reach / (upper - lower).clip(signal.least_spread))
+    # The sketches' small error in the quartiles is multiplied by the fences, so values close to one may go either way.
+    is_clear = abs(worst - 1) > 0.2
+    assert is_clear.mean() > 0.97 and (sound.kept == (worst <= 1))[is_clear].all() and not sound.kept.all()
+
+
 def test_thresholds_follow_each_source_and_fall_back_to_the_language(spark):
     def with_symbols(seed: int) -> str:
         return prose(seed).replace(" ka", " | ka")
