@@ -8,15 +8,15 @@
 4. While a text is scored, the mixer goes on learning which contexts suit it. It starts afresh for every text, so a
    score is a true probability that depends on no other scored text.
 
-Texts are modelled as their words, with A to Z in lower case, joined by spaces and closed by an end byte.
+Texts are modelled as their words, with A to Z in lower case, joined by spaces and closed by an end byte. The slots
+stay in a table. The most frequent ones, up to a fixed number, are broadcast, and texts get the others by a join.
 """
 
 import functools
 import itertools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +24,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.seeded import random_index, random_order
-from sluicebox.llm.tasks import Arrays, PerWorker, map_texts, sum_arrays, text_chunks, text_rows
-from sluicebox.llm.words import eight_bytes_from, framed, offsets_of, scrambled, single_spaced, utf8_bytes
-from sluicebox.runtime import DEFAULT_SEED, discard, materialize
+from sluicebox.llm.context_counts import (
+    CHUNK_BYTES,
+    MAX_LOG_ODDS,
+    NODES,
+    ORDERS,
+    REACH,
+    SIGNS,
+    STORED_STEPS,
+    byte_rows,
+    context_keys,
+    count_contexts,
+    halves,
+    last_bytes,
+    padded_bytes,
+    windows_between,
+)
+from sluicebox.llm.tasks import Arrays, PerWorker, flat_map_texts, map_texts, sum_arrays, text_rows
+from sluicebox.llm.words import offsets_of
+from sluicebox.operators.joins import join_aggregate
+from sluicebox.runtime import DEFAULT_SEED, discard, frees_scratch, materialize
 
-ORDERS = (1, 2, 3, 4, 5)
-END = "\n"
-PSEUDO_COUNT = 0.4
 N_FREQUENCIES = 8
 
-# Log odds are limited to this range. Predictors store them in steps of 1/8, and mixed ones are rounded to 1/16.
-MAX_LOG_ODDS = 12
-STORED_STEPS = 8
+# Mixed log odds are rounded to 1/16.
 MIXED_STEPS = 16
 
 MIXER_SHAPE = (2 * (len(ORDERS) + 1) * N_FREQUENCIES, 4, len(ORDERS))
@@ -47,113 +59,89 @@ TEXT_RATE = 0.002
 LEARNING_BYTES = 512
 BLOCK_BYTES = 256
 TEXTS_AT_ONCE = 24
-SHARD_BYTES = 2**20
+SHARD_ROWS = 2**20
+MIN_LEARNING_ROWS = 2**21
 WAVE_GROWTH = 16
-CHUNK_BYTES = 2**21
+STRETCH_BYTES = 2**20
+MAX_SHARED = 2**22
 TILE = 2048
 
 
-class Contexts:
-    """A hash table with a slot for each of some keys of ``bits`` bits, and a last one for all unknown contexts."""
+class Slots:
+    """A hash table of ``(key, slot)`` rows. Its last slot stands for all unknown contexts, and predicts nothing."""
 
-    def __init__(self, keys: np.ndarray, bits: int):
-        self._bits, self._keys = bits, np.append(np.sort(keys), np.uint64(2**64 - 1))
-        bucket_bits = min(len(keys).bit_length() + 1, bits)
-        self._shift = np.uint64(bits - bucket_bits)
-        firsts = self._keys.searchsorted(np.arange(2**bucket_bits, dtype=np.uint64) << self._shift)
-        self._firsts = firsts.astype(np.min_scalar_type(len(keys)))
+    def __init__(self, keys: pa.Array, slots: pa.Array):
+        keys, firsts = np.unique(keys.to_numpy().view(np.uint64), return_index=True)
+        self._keys = np.append(keys, np.uint64(2**64 - 1))
+        self._table = np.vstack([byte_rows(slots, 16)[firsts], np.zeros((1, 16), np.int8)])
+        self._shift = np.uint64(63 - len(keys).bit_length())
+        sizes = np.bincount((keys >> self._shift).view(np.int64), minlength=2 ** (64 - int(self._shift)))
+        self._firsts = (sizes.cumsum() - sizes).astype(np.min_scalar_type(len(keys)))
 
-    def __len__(self) -> int:
-        return len(self._keys)
-
-    def slots(self, windows: np.ndarray, order: int) -> np.ndarray:
-        """The slots of one context for both halves of the last byte."""
-        keys = _context_keys(windows, order, self._bits).ravel()
-        slots = self._firsts.take((keys >> self._shift).view(np.int64)).astype(np.int64)
-        behind = np.flatnonzero(self._keys.take(slots) < keys)
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The slot of each key."""
+        places = self._firsts.take((keys >> self._shift).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self._keys.take(places) < keys)
         while len(behind):
-            slots[behind] += 1
-            behind = behind[self._keys.take(slots[behind]) < keys[behind]]
-        return np.where(self._keys.take(slots) == keys, slots, len(self) - 1).reshape(-1, 2)
-
-
-class Predictors(NamedTuple):
-    """Per slot, its frequency class and then the log odds of a 1 at each of the 15 nodes of a half-byte's tree."""
-
-    contexts: Contexts
-    table: np.ndarray
-
-    def predict(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For the last byte of each window, the two gates, and per bit each context's log odds of its true value."""
-        nodes, signs = _paths(windows)
-        stored = np.empty((*nodes.shape, len(ORDERS)), np.int8)
-        depth, frequency = np.zeros((len(windows), 2), np.int8), np.full((len(windows), 2), 127, np.int8)
-        for k, order in enumerate(ORDERS):
-            cells = 16 * self.contexts.slots(windows, order)
-            own = self.table.take(cells)
-            stored[..., k] = self.table.take(cells.repeat(4).reshape(nodes.shape) + nodes)
-            # A context cannot be more frequent than its own end. If it seems so, its slot belongs to another.
-            known = (depth == k) & (own > 0) & (own <= frequency)
-            depth, frequency = depth + known, np.where(known, own, frequency)
-        gates = (depth * 2 + (0, 1)) * N_FREQUENCIES + np.minimum(frequency // 8, N_FREQUENCIES - 1)
-        return gates, stored * signs.repeat(len(ORDERS)).reshape(stored.shape) / np.float32(STORED_STEPS)
+            places[behind] += 1
+            behind = behind[self._keys.take(places[behind]) < keys[behind]]
+        return self._table.take(np.where(self._keys.take(places) == keys, places, -1), axis=0)
 
 
 @dataclass
-class ContextMixingModel:
-    """The predictors, the mixer's weights by gate, bit and context, and the map's corrections by partial byte."""
+class Mixer:
+    """The weights by gate, bit and context, and the map's corrections by partial byte."""
 
-    predictors: Predictors
     weights: np.ndarray
     corrections: np.ndarray
 
-    def score(self, docs: DataFrame, text_rate: float = TEXT_RATE) -> DataFrame:
-        """``(doc_id, score, total_bits, bits_per_byte)``, where ``score`` is the log10 probability of the text.
-
-        A null or empty text is just its end byte; equal texts get equal scores; extra columns are ignored; and no
-        rows give no rows. Nothing is shuffled.
-        """
-        shared = PerWorker(docs.sparkSession, lambda: self)
-
-        def measure(chunk: pa.RecordBatch) -> Arrays:
-            bits, n_bytes = shared().code_lengths(chunk["text"], text_rate)
-            return {"score": -bits * math.log10(2), "total_bits": bits, "bits_per_byte": bits / n_bytes}
-
-        columns = "score double, total_bits double, bits_per_byte double"
-        return map_texts(docs, measure, columns, chunk_bytes=CHUNK_BYTES)
-
-    def code_lengths(self, texts: pa.Array, text_rate: float = TEXT_RATE) -> tuple[np.ndarray, np.ndarray]:
-        """The bits and bytes of each text. Texts advance side by side, and adapt after each block of bytes."""
-        all_windows, offsets = _windows(texts)
+    def code_lengths(
+        self, texts: pa.Array, tables: Sequence[Slots], text_rate: float = TEXT_RATE
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The bits and bytes of each text. A long one is coded in stretches, between which it keeps what it learnt."""
+        data, offsets = padded_bytes(texts)
+        bits, trust = np.zeros(len(texts)), np.ones((len(texts), len(ORDERS)), np.float32)
+        cuts = (range(start, stop - REACH, STRETCH_BYTES)[1:] for start, stop in itertools.pairwise(offsets))
+        for start, stop in itertools.pairwise([0, *itertools.chain(*cuts), len(data)]):
+            self._code(*windows_between(data, offsets, start, stop), tables, text_rate, bits, trust)
+        return bits, np.diff(offsets) - REACH
+
+    def _code(
+        self,
+        all_windows: np.ndarray,
+        n_bytes: np.ndarray,
+        tables: Sequence[Slots],
+        text_rate: float,
+        bits: np.ndarray,
+        trust: np.ndarray,
+    ) -> None:
+        """Add to the bits of each text. Texts advance side by side, and adapt their trust after each block of bytes."""
         windows, index = _distinct(all_windows)
         votes = np.zeros((len(windows) + 1, 8 * len(ORDERS)), np.float32)
         for start in range(0, len(windows), TILE):
-            gates, inputs = self.predictors.predict(windows[start : start + TILE])
+            gates, inputs = predict(windows[start : start + TILE], tables)
             votes[start : start + len(inputs)] = (inputs * self.weights.take(gates, axis=0)).reshape(len(inputs), -1)
 
         # Blocks are filled up with an extra window that has no votes and no cost.
-        n_bytes, last_bytes = np.diff(offsets), np.append(_last_bytes(windows), 256).astype(np.int16)
-        n_blocks = -(-n_bytes // BLOCK_BYTES)
-        filled = np.insert(index, np.repeat(offsets[1:], n_blocks * BLOCK_BYTES - n_bytes), len(windows))
+        predicted, n_blocks = np.append(last_bytes(windows), 256).astype(np.int16), -(-n_bytes // BLOCK_BYTES)
+        filled = np.insert(index, np.repeat(n_bytes.cumsum(), n_blocks * BLOCK_BYTES - n_bytes), len(windows))
         blocks, first_blocks = filled.reshape(-1, BLOCK_BYTES), offsets_of(n_blocks)
 
-        outcomes, bits, top = self._outcomes, np.zeros(len(texts)), MAX_LOG_ODDS * MIXED_STEPS
+        outcomes, top = self._outcomes, MAX_LOG_ODDS * MIXED_STEPS
         partial_bytes = np.vstack([np.arange(256, 512)[:, None] >> np.arange(7, -1, -1), np.zeros(8, int)])
         middles = (partial_bytes * outcomes.shape[1] + top).astype(np.float32)
         by_bit = np.eye(8, dtype=np.float32)[:, None] * MIXED_STEPS
-        for group in np.split(np.argsort(-n_blocks), range(TEXTS_AT_ONCE, len(texts), TEXTS_AT_ONCE)):
-            trust = np.ones((len(group), len(ORDERS)), np.float32)
+        for group in np.split(np.argsort(-n_blocks), range(TEXTS_AT_ONCE, len(n_bytes), TEXTS_AT_ONCE)):
             for step in range(n_blocks[group[0]]):
                 group = group[n_blocks[group] > step]
-                block, trust = blocks[first_blocks[group] + step], trust[: len(group)]
+                block = blocks[first_blocks[group] + step]
                 inputs = votes.take(block, axis=0)
-                cells = inputs @ (by_bit * trust[:, None, :, None]).reshape(len(group), -1, 8)
+                cells = inputs @ (by_bit * trust[group][:, None, :, None]).reshape(len(group), -1, 8)
                 np.rint(cells, out=cells).clip(-top, top, out=cells)
-                cells += middles.take(last_bytes.take(block), axis=0)
+                cells += middles.take(predicted.take(block), axis=0)
                 outcome = outcomes.take(cells.astype(np.intp)).reshape(len(group), 1, -1)
                 bits[group] += outcome.sum(axis=(1, 2)).real
-                trust += text_rate * (outcome.imag.copy() @ inputs.reshape(len(group), -1, len(ORDERS)))[:, 0]
-        return bits, n_bytes
+                trust[group] += text_rate * (outcome.imag.copy() @ inputs.reshape(len(group), -1, len(ORDERS)))[:, 0]
 
     @functools.cached_property
     def _outcomes(self) -> np.ndarray:
@@ -172,149 +160,150 @@ class ContextMixingModel:
         return costs.astype(np.float32), _error(mixed).astype(np.float32)
 
 
-def fit_context_mixing(
-    docs: DataFrame, slot_bits: int = 64, n_folds: int = 64, seed: int = DEFAULT_SEED
-) -> ContextMixingModel:
-    """Count the contexts of all texts, and learn the mixer and the map.
+@dataclass
+class ContextMixingModel:
+    """The ``contexts`` of :class:`~sluicebox.llm.context_counts.ContextCounts`, and their mixer."""
+
+    contexts: DataFrame
+    mixer: Mixer
+
+    @frees_scratch
+    def score(self, docs: DataFrame, text_rate: float = TEXT_RATE, max_shared: int = MAX_SHARED) -> DataFrame:
+        """``(doc_id, score, total_bits, bits_per_byte)``, where ``score`` is the log10 probability of the text.
+
+        At most ``max_shared`` slots of 24 bytes are broadcast. If there are more, the texts are shuffled once to meet
+        the rest, and get the same scores. A null or empty text is just its end byte; a very long one takes a few times
+        its size in memory; equal texts get equal scores; extra columns are ignored; and no rows give no rows.
+        """
+        level, mixer, texts = F.floor(4 * F.log2("n")), self.mixer, text_rows(docs, "doc_id")
+        levels = sorted(self.contexts.groupBy(level).count().collect(), reverse=True)
+        sizes = itertools.accumulate(n for _, n in levels)
+        too_low = max([-1, *(own for (own, _), size in zip(levels, sizes) if size > max_shared)])
+        frequent = self.contexts.where(level > too_low).select("key", "slot").toArrow()
+
+        def measure(chunk: pa.RecordBatch) -> Arrays:
+            rare = [Slots(*chunk["rare"].flatten().flatten())] if too_low >= 0 else []
+            bits, n_bytes = mixer.code_lengths(chunk["text"], [shared(), *rare], text_rate)
+            return {"score": -bits * math.log10(2), "total_bits": bits, "bits_per_byte": bits / n_bytes}
+
+        with PerWorker(docs.sparkSession, lambda: Slots(*frequent.columns)) as shared:
+            if too_low >= 0:
+                texts = _with_rare_slots(texts, shared, self.contexts.where(level <= too_low))
+            columns = "score double, total_bits double, bits_per_byte double"
+            return materialize(map_texts(texts, measure, columns, chunk_bytes=CHUNK_BYTES, reads=texts.columns[2:]))
+
 
-    Contexts are told apart by ``slot_bits`` bits of a one-to-one hash, and only slots in use are stored. With all 64
-    bits no two contexts share a slot, and the model grows with their number. Fewer bits bound its size.
+def fit_context_mixing(docs: DataFrame, seed: int = DEFAULT_SEED) -> ContextMixingModel:
+    """Count the contexts of all texts, and learn the mixer and the map from every byte of them.
 
-    A mixer must learn on text that its predictors have not counted, or it would trust long contexts blindly. So the
-    distinct texts are dealt into at least ``n_folds`` folds, and each is learnt from against the counts of all the
-    others. No texts give a model of 8 bits per byte.
+    A mixer must learn on text that its predictors have not counted, or it would trust long contexts blindly. So each
+    byte is predicted without its own fold's share of its count. No texts give a model of 8 bits per byte.
     """
-    texts = text_rows(docs)
-    contexts = _find_contexts(texts, slot_bits)
-    counts = _count_contexts(texts, contexts)
-    weights, corrections = _learn_in_shards(texts, contexts, counts, n_folds, seed)
-    return ContextMixingModel(Predictors(contexts, _log_odds(counts)), weights, corrections)
-
-
-def _find_contexts(texts: DataFrame, slot_bits: int) -> Contexts:
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.empty(0, np.uint64)
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            seen = _sorted_set(np.concatenate([seen, _windows(chunk["text"])[0]]))
-        for order in ORDERS:
-            yield pa.record_batch({"key": _sorted_set(_context_keys(seen, order, slot_bits)).view(np.int64)})
-
-    found = texts.mapInArrow(keys, "key long").distinct().toArrow()
-    return Contexts(found["key"].to_numpy().view(np.uint64), slot_bits)
-
-
-def _count_contexts(texts: DataFrame, contexts: Contexts) -> np.ndarray:
-    def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(16 * len(shared()), np.float32)
-        for chunk in text_chunks(batches, CHUNK_BYTES):
-            windows, times = np.unique(_windows(chunk["text"])[0], return_counts=True)
-            halves, times = _halves(windows), times.astype(np.float32).repeat(2)
-            for order in ORDERS:
-                np.add.at(counts, (16 * shared().slots(windows, order) + halves).ravel(), times)
-        return counts
-
-    with PerWorker(texts.sparkSession, lambda: contexts) as shared:
-        return sum_arrays(texts, tally, (len(contexts), 16), np.float32)
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    table = np.zeros(counts.shape, np.int8)
-    for start in range(0, len(counts), TILE):
-        below, rows = counts[start : start + TILE], table[start : start + TILE]
-        for first in (8, 4, 2, 1):
-            zeros, ones = below[:, 0::2], below[:, 1::2]
-            log_odds = np.log((ones + PSEUDO_COUNT) / (zeros + PSEUDO_COUNT))
-            rows[:, first : 2 * first] = np.rint(np.clip(log_odds, -MAX_LOG_ODDS, MAX_LOG_ODDS) * STORED_STEPS)
-            below = zeros + ones
-        rows[:, :1] = np.minimum(4 * np.log2(1 + below), 127)
-    return table
-
-
-def _learn_in_shards(
-    texts: DataFrame, contexts: Contexts, counts: np.ndarray, n_folds: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Learn each shard of one or more folds online in a task, and average each weight by how much it was used.
-
-    Shards run in growing waves, and each wave starts from the weights that the one before reached.
+    contexts, examples = count_contexts(docs, seed)
+    return ContextMixingModel(contexts, _learn_in_shards(examples, seed))
+
+
+def predict(windows: np.ndarray, tables: Sequence[Slots]) -> tuple[np.ndarray, np.ndarray]:
+    """For the last byte of each window, the two gates, and per bit each context's log odds of its true value."""
+    keys = np.concatenate([context_keys(windows, order).ravel() for order in ORDERS])
+    slots = functools.reduce(np.add, (table.look_up(keys) for table in tables)).reshape(len(ORDERS), -1)
+    cells = np.insert(NODES, 0, 0, axis=1).take(halves(windows).ravel(), axis=0) + 16 * np.c_[: 2 * len(windows)]
+    return _gates_and_inputs(windows, slots.T.take(cells, axis=0).reshape(len(windows), 2, 5, len(ORDERS)))
+
+
+def _gates_and_inputs(windows: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The evidence is by window, half, frequency class or bit, and order. A longer context is never more frequent."""
+    classes = np.moveaxis(evidence[:, :, 0], 2, 0).astype(np.uint8, order="C")
+    depth, rarest = np.count_nonzero(classes, axis=0), (classes - 1).min(axis=0).astype(int) + 1
+    gates = (depth * 2 + (0, 1)) * N_FREQUENCIES + np.minimum(rarest // 8, N_FREQUENCIES - 1)
+    scales = np.repeat(SIGNS[..., None] / np.float32(STORED_STEPS), len(ORDERS), axis=2)
+    return gates, evidence[:, :, 1:] * scales.take(halves(windows), axis=0)
+
+
+def _with_rare_slots(texts: DataFrame, shared: PerWorker[Slots], rare: DataFrame) -> DataFrame:
+    """Add ``rare``: the slots that a text needs beyond the shared ones. Copies of a text ask only once."""
+
+    def ask(chunk: pa.RecordBatch) -> tuple[np.ndarray, Arrays]:
+        (data, offsets), owners, wanted = padded_bytes(chunk["text"]), [], []
+        for start in range(0, len(data) - REACH, STRETCH_BYTES):
+            all_windows, n_bytes = windows_between(data, offsets, start, start + STRETCH_BYTES)
+            (windows, index), texts_of = _distinct(all_windows), np.arange(len(chunk)).repeat(n_bytes)
+            for keys in np.hstack([context_keys(windows, order) for order in ORDERS]).T:
+                places = np.flatnonzero((shared().look_up(keys)[:, 0] == 0)[index])
+                owners.append(texts_of[places])
+                wanted.append(keys[index[places]].view(np.int64))
+        return np.concatenate(owners), {"key": np.concatenate(wanted)}
+
+    keyed = texts.withColumn("digest", F.xxhash64("text"))
+    found = flat_map_texts(keyed, ask, "key long", ["digest"], CHUNK_BYTES).distinct().join(rare, "key")
+    slots = found.groupBy("digest").agg(F.collect_list(F.struct("key", "slot")).alias("rare"))
+    return join_aggregate(keyed, slots, "digest", "left").select(*texts.columns, "rare")
+
+
+@frees_scratch
+def _learn_in_shards(examples: DataFrame, seed: int) -> Mixer:
+    """Learn each shard of the examples online in a task, and average each weight by how much it was used.
+
+    Equal windows have equal gradients, so one row stands for many. A frequent window is split into several rows, which
+    keeps any one step small. Shards run in growing waves, and each starts from the weights that the last one reached.
     """
-    n_shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / SHARD_BYTES)
-    shared, n_weights = PerWorker(texts.sparkSession, lambda: (contexts, counts)), math.prod(MIXER_SHAPE)
-    reached = np.concatenate([np.full(n_weights, 1.5 / len(ORDERS)), np.zeros(math.prod(MAP_SHAPE))])
-    shard = random_index(seed + 1, n_shards, "text")
-    fold, order = random_index(seed, math.ceil(n_folds / n_shards), "text"), random_order(seed + 2, "text")
+    examples, n_weights = materialize(examples), math.prod(MIXER_SHAPE)
+    n_windows, n_bytes = examples.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
+    unit = max(n_bytes // max(n_windows, MIN_LEARNING_ROWS), 1)
+    n_shards = math.ceil((n_bytes // unit + 1) / SHARD_ROWS)
+    split = examples.selectExpr("*", f"explode(sequence(0, n - 1, {unit})) AS first")
+    rows = split.select(
+        "window",
+        "evidence",
+        F.least((F.col("n") - F.col("first")) / unit, F.lit(1.0)).alias("weight"),
+        random_index(seed + 1, n_shards, "window", "first").alias("shard"),
+        random_order(seed + 2, "window", "first").alias("order"),
+    )
 
     def add(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         return sum(row.values.to_numpy() for batch in batches for row in batch["sums"])
 
     def wave(first: int, stop: int, initial: np.ndarray) -> np.ndarray:
-        def learn(rows: pa.Table) -> pa.Table:
-            learnt, usage = _learn_online(_held_out_batches(rows, *shared()), initial)
+        def learn(shard: pa.Table) -> pa.Table:
+            learnt, usage = _learn_online(shard, initial)
             return pa.table({"sums": [np.concatenate([(learnt - initial) * usage, usage])]})
 
-        distinct = texts.where(shard.between(first, stop - 1)).groupBy("text").count()
-        dealt = distinct.withColumns({"shard": shard, "fold": fold, "order": order}).repartition(stop - first, "shard")
+        dealt = rows.where(F.col("shard").between(first, stop - 1)).repartition(4 * (stop - first), "shard")
         # Two Python steps in one task would double the workers that every executor keeps.
         results = materialize(dealt.groupBy("shard").applyInArrow(learn, "sums array<double>"))
         moves, usage = sum_arrays(results, add, (2, len(initial)))
         discard(results)
         return initial + moves / np.maximum(usage, 1e-9)
 
-    stops = [n_shards]
+    reached, stops = np.append(np.full(n_weights, 1.5 / len(ORDERS)), np.zeros(math.prod(MAP_SHAPE))), [n_shards]
     while stops[-1] > 1:
         stops.append(math.ceil(stops[-1] / WAVE_GROWTH))
-    with shared:
-        for first, stop in itertools.pairwise([0, *reversed(stops)]):
-            reached = wave(first, stop, reached)
+    for first, stop in itertools.pairwise([0, *reversed(stops)]):
+        reached = wave(first, stop, reached)
     weights, corrections = np.split(reached.astype(np.float32), [n_weights])
-    return weights.reshape(MIXER_SHAPE), corrections.reshape(MAP_SHAPE)
+    return Mixer(weights.reshape(MIXER_SHAPE), corrections.reshape(MAP_SHAPE))
 
 
-def _held_out_batches(shard: pa.Table, contexts: Contexts, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """All windows of a shard, a few at a time, with the gates and log odds that the other folds give them."""
-    for number in np.unique(shard["fold"]):
-        fold = shard.filter(shard["fold"].to_numpy() == number).sort_by("order")
-        all_windows, offsets = _windows(fold["text"].combine_chunks())
-        windows, index = _distinct(all_windows)
-        times = np.bincount(index, np.repeat(fold["count"].to_numpy(), np.diff(offsets)))
-        predictors = _predictors_without(contexts, counts, windows, times)
-        tiles = (predictors.predict(windows[start : start + TILE]) for start in range(0, len(windows), TILE))
-        gates, inputs = map(np.concatenate, zip(*tiles))
-        for start in range(0, len(index), LEARNING_BYTES):
-            yield tuple(own.take(index[start : start + LEARNING_BYTES], axis=0) for own in (windows, gates, inputs))
-
-
-def _predictors_without(contexts: Contexts, counts: np.ndarray, windows: np.ndarray, times: np.ndarray) -> Predictors:
-    """Predictors for just these windows, as if they had been counted that many times fewer."""
-    slots = [contexts.slots(windows, order) for order in ORDERS]
-    is_used = np.zeros(len(counts), bool)
-    for own in slots:
-        is_used[own] = True
-    others, places = counts[is_used].ravel(), np.cumsum(is_used) - 1
-    halves, times = _halves(windows), times.astype(np.float32).repeat(2)
-    for own in slots:
-        np.subtract.at(others, (16 * places[own] + halves).ravel(), times)
-    table = np.zeros(counts.shape, np.int8)
-    table[is_used] = _log_odds(others.clip(0, out=others).reshape(-1, 16))
-    return Predictors(contexts, table)
-
-
-def _learn_online(batches: Iterable[tuple[np.ndarray, ...]], initial: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _learn_online(shard: pa.Table, initial: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One pass of AdaGrad on the coding cost: the weights and corrections, and each one's summed squared gradient."""
     learnt, usage, n_weights = initial.copy(), np.zeros(len(initial)), math.prod(MIXER_SHAPE)
     weights, corrections = learnt[:n_weights].reshape(MIXER_SHAPE), learnt[n_weights:]
     rates = np.where(np.arange(len(initial)) < n_weights, MIXER_RATE, MAP_RATE)
     weight_cells = np.arange(n_weights).reshape(MIXER_SHAPE)
-    for batch, gates, inputs in batches:
-        _, signs = _paths(batch)
+    windows, importance = shard["window"].to_numpy().view(np.uint64), shard["weight"].to_numpy()[:, None, None]
+    evidence = np.moveaxis(byte_rows(shard["evidence"], 10 * len(ORDERS)).reshape(-1, len(ORDERS), 2, 5), 1, 3)
+    for rows in np.split(shard["order"].to_numpy().argsort(), range(LEARNING_BYTES, len(shard), LEARNING_BYTES)):
+        (gates, inputs), signs = _gates_and_inputs(windows[rows], evidence[rows]), SIGNS[halves(windows[rows])]
         mixed = np.clip(np.einsum("nhbk,nhbk->nhb", inputs, weights[gates]), -MAX_LOG_ODDS, MAX_LOG_ODDS)
 
         beyond, knots = np.modf(mixed * signs + MAX_LOG_ODDS)
-        partial_bytes = (256 + _last_bytes(batch)[:, None]) >> np.arange(8, 0, -1)
+        partial_bytes = (256 + last_bytes(windows[rows])[:, None]) >> np.arange(8, 0, -1)
         cells = partial_bytes.reshape(mixed.shape) * MAP_SHAPE[1] + knots.astype(int)
-        pull = signs * _error(mixed + signs * (corrections[cells] * (1 - beyond) + corrections[cells + 1] * beyond))
+        refined = mixed + signs * (corrections[cells] * (1 - beyond) + corrections[cells + 1] * beyond)
+        pull = signs * _error(refined) * importance[rows]
 
         touched = [weight_cells[gates], n_weights + cells, n_weights + cells + 1]
-        slopes = [_error(mixed)[..., None] * inputs, pull * (1 - beyond), pull * beyond]
+        slopes = [(_error(mixed) * importance[rows])[..., None] * inputs, pull * (1 - beyond), pull * beyond]
         gradient = np.bincount(np.concatenate(touched, axis=None), np.concatenate(slopes, axis=None), len(learnt))
         usage += gradient**2
         learnt += rates * gradient / np.sqrt(usage + 1)
@@ -326,54 +315,7 @@ def _error(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(log_odds))
 
 
-def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the longest context before it as one number, and the offsets of the texts."""
-    reach = max(ORDERS)
-    data, offsets = utf8_bytes(framed(single_spaced(texts), END * reach, END))
-    is_window = np.ones(len(data), bool)
-    is_window[offsets[1:, None] - np.arange(1, reach + 1)] = False
-    windows = eight_bytes_from(data)[is_window]
-    windows &= np.uint64(256 ** (reach + 1) - 1)
-    return windows, offsets - reach * np.arange(len(offsets))
-
-
 def _distinct(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct windows, and the position of each among them. Their places ride through the sort in spare bits."""
-    spare = 56 - 8 * max(ORDERS)
-    if len(windows) > 2**spare:
-        return np.unique(windows, return_inverse=True)
-    keys = windows << np.uint64(spare)
-    keys |= np.arange(len(keys), dtype=np.uint32)
-    keys.sort()
-    places = keys.astype(np.uint32) & (2**spare - 1)
-    keys >>= np.uint64(spare)
-    is_first, index = np.append(True, keys[1:] != keys[:-1]), np.empty(len(keys), np.int32)
-    index[places] = np.cumsum(is_first, dtype=np.int32) - 1
-    return keys[is_first], index
-
-
-def _sorted_set(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values, axis=None)
-    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
-
-
-def _last_bytes(windows: np.ndarray) -> np.ndarray:
-    return (windows >> np.uint64(8 * max(ORDERS))).view(np.int64)
-
-
-def _halves(windows: np.ndarray) -> np.ndarray:
-    return np.stack([_last_bytes(windows) >> 4, _last_bytes(windows) & 15], axis=1)
-
-
-def _context_keys(windows: np.ndarray, order: int, bits: int) -> np.ndarray:
-    """The hashes of one context for both halves of the last byte; the second half's context includes the first."""
-    context = (windows >> np.uint64(8 * (max(ORDERS) - order))) & np.uint64(256**order - 1)
-    keys = context << np.uint64(8) | np.uint64(order << 5)
-    both = np.stack([keys, keys | 16 | windows >> np.uint64(8 * max(ORDERS) + 4)], axis=1)
-    return scrambled(both) >> np.uint64(64 - bits)
-
-
-def _paths(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per half of the last byte and per bit, its node in the half-byte's tree, and its value as -1 or 1."""
-    halves, below = _halves(windows), (np.arange(16, 32)[:, None] >> np.arange(3, -1, -1)).astype(np.int8)
-    return (below >> 1).take(halves, axis=0), (2 * (below & 1) - 1).take(halves, axis=0)
+    """The distinct windows, and the position of each among them."""
+    encoded = pa.array(windows).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()

@@ -80,12 +80,14 @@ def flat_map_texts(
     columns: str,
     carry: Sequence[str] = ("doc_id",),
     chunk_bytes: int = CHUNK_BYTES,
+    reads: Sequence[str] = (),
 ) -> DataFrame:
     """Any number of rows per text, with the carried columns and those of the DDL ``columns``.
 
-    For a chunk of texts, ``expand`` gives the position of the text behind each new row, and the new columns.
+    For a chunk of texts, ``expand`` gives the position of the text behind each new row, and the new columns. The
+    chunk also has the columns in ``reads``, which are not carried on.
     """
-    rows = text_rows(docs, *carry)
+    rows = text_rows(docs, *carry, *reads)
     schema = StructType([*(rows.schema[name] for name in carry), *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -105,9 +107,10 @@ def map_texts(
     columns: str,
     carry: Sequence[str] = ("doc_id",),
     chunk_bytes: int = CHUNK_BYTES,
+    reads: Sequence[str] = (),
 ) -> DataFrame:
     """One row per text, with the carried columns and those that ``compute`` gives for a chunk of texts."""
-    return flat_map_texts(docs, lambda chunk: (np.arange(len(chunk)), compute(chunk)), columns, carry, chunk_bytes)
+    return flat_map_texts(docs, lambda own: (np.arange(len(own)), compute(own)), columns, carry, chunk_bytes, reads)
 
 
 def sum_arrays(

@@ -1,16 +1,17 @@
 import math
 import random
+import tracemalloc
 import zlib
-from collections import Counter
-from dataclasses import replace
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from sluicebox.llm import context_mixing, jobs
+from sluicebox.functions.seeded import random_index
+from sluicebox.llm import context_counts, context_mixing, jobs
 from sluicebox.llm.unigrams import count_unigrams, unigram_scores
-from tests.llm.corpora import ODD_DOCUMENTS, documents, lower_words, prose, table
+from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, lower_words, prose, table
 from tests.support import assert_same_rows
 
 TRAINING = [(i, prose(i)) for i in range(200)] + ODD_DOCUMENTS[:5]
@@ -28,7 +29,15 @@ def unigrams_by_hand(training: list, scored: list[tuple]) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return context_mixing.fit_context_mixing(documents(spark, TRAINING), slot_bits=16, n_folds=4)
+    return context_mixing.fit_context_mixing(documents(spark, TRAINING))
+
+
+def slots_of(fitted: context_mixing.ContextMixingModel) -> list[context_mixing.Slots]:
+    return [context_mixing.Slots(*fitted.contexts.select("key", "slot").toArrow().columns)]
+
+
+def windows_of(text: str) -> np.ndarray:
+    return context_counts.windows_between(*context_counts.padded_bytes(pa.array([text])), 0, 10**9)[0]
 
 
 def test_the_baseline_is_exact_when_most_words_are_joined(spark):
@@ -52,23 +61,22 @@ def test_the_job_holds_out_a_seventh_and_prefers_good_text(spark, dirty_dir):
 
 def test_scores_match_a_bit_by_bit_coder(model):
     text = prose(900, 110)
-    windows, _ = context_mixing._windows(pa.array([text]))
-    gates, inputs = model.predictors.predict(windows)
+    gates, inputs = context_mixing.predict(windows_of(text), slots_of(model))
     trust, slope, total = np.ones(inputs.shape[-1]), 0, 0
     for at, byte in enumerate((" ".join(lower_words(text)) + "\n").encode()):
-        for place, votes in enumerate((inputs[at] * model.weights[gates[at]]).reshape(8, -1)):
+        for place, votes in enumerate((inputs[at] * model.mixer.weights[gates[at]]).reshape(8, -1)):
             sign, mixed = 2 * (byte >> 7 - place & 1) - 1, np.clip(round(votes @ trust * 16) / 16, -12, 12)
-            correction = np.interp(sign * mixed, range(-12, 14), model.corrections[256 + byte >> 8 - place])
+            correction = np.interp(sign * mixed, range(-12, 14), model.mixer.corrections[256 + byte >> 8 - place])
             total += math.log2(1 + math.exp(-mixed - sign * correction))
             slope += votes / (1 + math.exp(mixed))
         if (at + 1) % context_mixing.BLOCK_BYTES == 0:
             trust, slope = trust + context_mixing.TEXT_RATE * slope, 0
-    bits, n_bytes = model.code_lengths(pa.array(["", prose(1, 900), text]))
+    bits, n_bytes = model.mixer.code_lengths(pa.array(["", prose(1, 900), text]), slots_of(model))
     assert bits[2] == pytest.approx(total, rel=1e-4) and n_bytes[[0, 2]].tolist() == [1, at + 1]
 
 
 def test_both_values_of_a_bit_share_all_probability(model):
-    costs, _ = model._cost_table
+    costs, _ = model.mixer._cost_table
     assert 2.0 ** -costs[2::2] + 2.0 ** -costs[3::2, ::-1] == pytest.approx(1, abs=1e-5)
 
 
@@ -76,60 +84,108 @@ def test_learning_pays_on_held_out_text_and_junk_costs_more(model):
     fresh = [prose(seed) for seed in range(500, 520)]
     scrambled = ["".join(random.Random(0).sample(text, len(text))) for text in fresh]
 
-    def bits_per_byte(coder: context_mixing.ContextMixingModel, texts: list[str], **options) -> float:
-        bits, n_bytes = coder.code_lengths(pa.array(texts), **options)
+    def bits_per_byte(mixer: context_mixing.Mixer, texts: list[str], **options) -> float:
+        bits, n_bytes = mixer.code_lengths(pa.array(texts), slots_of(model), **options)
         return bits.sum() / n_bytes.sum()
 
-    unlearnt = replace(model, weights=np.full_like(model.weights, 0.375), corrections=0 * model.corrections)
-    assert bits_per_byte(model, fresh) < min(2.2, bits_per_byte(unlearnt, fresh))
+    unlearnt = context_mixing.Mixer(np.full_like(model.mixer.weights, 0.375), 0 * model.mixer.corrections)
+    assert bits_per_byte(model.mixer, fresh) < min(2.2, bits_per_byte(unlearnt, fresh))
     assert bits_per_byte(unlearnt, fresh) < bits_per_byte(unlearnt, fresh, text_rate=0)
-    assert bits_per_byte(model, scrambled) > 2 * bits_per_byte(model, fresh)
+    assert bits_per_byte(model.mixer, scrambled) > 2 * bits_per_byte(model.mixer, fresh)
 
 
 def test_the_model_does_not_depend_on_partitioning(spark, model):
-    other = context_mixing.fit_context_mixing(documents(spark, TRAINING[::-1]).repartition(3), slot_bits=16, n_folds=4)
-    assert np.array_equal(model.predictors.table, other.predictors.table) and np.allclose(model.weights, other.weights)
+    other = context_mixing.fit_context_mixing(documents(spark, TRAINING[::-1]).repartition(3))
+    assert model.contexts.exceptAll(other.contexts).isEmpty() and np.allclose(model.mixer.weights, other.mixer.weights)
+
+
+def test_counts_and_held_out_evidence_match_plain_counting(spark):
+    docs = documents(spark, [(i, prose(i % 9, 30)) for i in range(12)] + [(12, "É"), (13, "")])
+    counts, folds, uses = defaultdict(lambda: np.zeros(16)), defaultdict(set), Counter()
+
+    def contexts_of(window: bytes) -> list[tuple]:
+        high, low = divmod(window[5], 16)
+        return [((window[5 - n : 5], known), half) for n in range(1, 6) for known, half in ((None, high), (high, low))]
+
+    def along_path(own: np.ndarray, half: int) -> list[int]:
+        sides = (own.reshape(2**bit, 2, -1)[half >> 4 - bit].sum(axis=1) + 0.4 for bit in range(4))
+        return [int(4 * math.log2(1 + own.sum()) + 1e-9), *(round(8 * math.log(one / zero)) for zero, one in sides)]
+
+    for text, fold in docs.select("text", random_index(3, 64, "text")).collect():
+        data = ("\n" * 5 + " ".join(lower_words(text)) + "\n").encode()
+        for window in (data[at : at + 6] for at in range(len(data) - 5)):
+            uses[window] += 1
+            for context, half in contexts_of(window):
+                counts[context][half] += 1
+                folds[context, half].add(fold)
+
+    contexts, examples = context_counts.count_contexts(docs, seed=3)
+    assert sorted(row.n for row in contexts.collect()) == sorted(own.sum() for own in counts.values())
+    found = {row.window.to_bytes(6, "little"): row for row in examples.collect()}
+    assert {window: row.n for window, row in found.items()} == uses
+    for window, row in found.items():
+        for (context, half), evidence in zip(contexts_of(window), np.frombuffer(row.evidence, np.int8).reshape(10, 5)):
+            without_a_fold = counts[context] * (1 - (np.arange(16) == half) / len(folds[context, half]))
+            assert evidence.tolist() == along_path(without_a_fold, half)
+
+
+def test_scores_are_the_same_when_most_slots_are_joined(spark, model):
+    docs = documents(spark, [*ODD_DOCUMENTS[:5], *ODD_DOCUMENTS[6:], (1, prose(1)), (2, prose(700, 2000))])
+    assert_same_rows(model.score(docs, max_shared=500).collect(), model.score(docs).collect(), 1e-5)
+
+
+def test_a_long_text_is_coded_in_stretches_with_the_same_result_and_little_memory(model, monkeypatch):
+    texts, tables = pa.array(["short", prose(5, 2000) * 150, "", "x" * 8191]), slots_of(model)
+    monkeypatch.setattr(context_mixing, "STRETCH_BYTES", 2**30)
+    whole, n_bytes = model.mixer.code_lengths(texts, tables)
+    monkeypatch.setattr(context_mixing, "STRETCH_BYTES", 2**13)
+    tracemalloc.start()
+    in_stretches, _ = model.mixer.code_lengths(texts, tables)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert in_stretches == pytest.approx(whole) and peak < 3 * n_bytes.sum()
 
 
 def test_the_mixer_learns_from_every_text_but_not_from_its_own_counts(spark):
     texts = [letter * 30 for letter in "bdfhjlnprtvx"]
     fitted = context_mixing.fit_context_mixing(documents(spark, list(enumerate(2 * texts))))
-    assert all(fitted.corrections[256 + ord(text[0]) >> 1].any() for text in texts)
+    assert all(fitted.mixer.corrections[256 + ord(text[0]) >> 1].any() for text in texts)
     # Only a text and its copy hold the contexts that tell its letter's last bit, so those weights cannot move.
-    of_second_half = fitted.weights.reshape(-1, 2, context_mixing.N_FREQUENCIES, 4, len(context_mixing.ORDERS))[:, 1]
-    assert np.ptp(of_second_half[:, :, 3]) == 0 < np.ptp(fitted.weights)
+    weights = fitted.mixer.weights
+    of_second_half = weights.reshape(-1, 2, context_mixing.N_FREQUENCIES, 4, len(context_mixing.ORDERS))[:, 1]
+    assert np.ptp(of_second_half[:, :, 3]) == 0 < np.ptp(weights)
 
 
 def test_the_fifth_byte_back_informs_a_prediction(spark):
     fitted = context_mixing.fit_context_mixing(documents(spark, list(enumerate(20 * ["axxxxb", "cxxxxd"]))))
-    bits, _ = fitted.code_lengths(pa.array(["axxxxb", "axxxxd"]))
+    bits, _ = fitted.mixer.code_lengths(pa.array(["axxxxb", "axxxxd"]), slots_of(fitted))
     assert bits[0] + 1 < bits[1]
 
 
 def test_every_context_has_its_own_slot_and_unseen_ones_predict_nothing(spark):
     texts = [prose(seed) for seed in range(30)]
-    predictors = context_mixing.fit_context_mixing(documents(spark, list(enumerate(texts)))).predictors
-    digits, _ = context_mixing._windows(pa.array(["".join(random.Random(0).choices("0123456789", k=5000))]))
-    assert not predictors.predict(digits[1:])[1].any()
+    fitted = context_mixing.fit_context_mixing(documents(spark, list(enumerate(texts))))
+    digits = windows_of("".join(random.Random(0).choices("0123456789", k=5000)))
+    assert not context_mixing.predict(digits[1:], slots_of(fitted))[1].any()
 
     seen, reach = set(), max(context_mixing.ORDERS)
     for text in texts:
         data = ("\n" * reach + " ".join(lower_words(text)) + "\n").encode()
         for at in range(reach, len(data)):
             seen |= {(data[at - n : at], half) for n in context_mixing.ORDERS for half in (None, data[at] >> 4)}
-    assert np.count_nonzero(predictors.table[:, 0]) == len(seen)
+    assert fitted.contexts.select("key").distinct().count() == fitted.contexts.count() == len(seen)
 
 
 def test_odd_rows_get_finite_scores(spark, model):
-    rows = model.score(documents(spark, ODD_DOCUMENTS)).collect()
-    assert [row.doc_id for row in rows] == [row[0] for row in ODD_DOCUMENTS]
+    assert bag(model.score(documents(spark, ODD_DOCUMENTS)), "doc_id") == Counter(row[:1] for row in ODD_DOCUMENTS)
+    rows = sorted(model.score(documents(spark, [(at, row[1]) for at, row in enumerate(ODD_DOCUMENTS)])).collect())
     assert all(-math.inf < row.score < 0 for row in rows)
     assert rows[0].score == rows[1].score == rows[2].score and rows[7].score == rows[8].score == rows[11].score
 
 
 def test_without_training_texts_every_byte_costs_eight_bits(spark):
     none, docs = documents(spark, []), documents(spark, ODD_DOCUMENTS[:5])
-    blank = context_mixing.fit_context_mixing(none, slot_bits=8)
+    blank = context_mixing.fit_context_mixing(none)
     assert [row.bits_per_byte for row in blank.score(docs).collect()] == pytest.approx([8] * 5)
     assert {row[2:] for row in unigram_scores(docs, count_unigrams(none)).collect()} == {(0, 0, 0.0)}
     assert blank.score(none).isEmpty() and unigram_scores(none, count_unigrams(none)).isEmpty()
