@@ -20,7 +20,7 @@ from sluicebox.runtime import frees_scratch, materialize
 
 Transform = Callable[[Column], Column]
 
-N_SALTS = 1024
+N_SALTS = 64
 
 DUPLICATE_GROUPS_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -45,13 +45,14 @@ def duplicate_groups(
     """
     rows = _routed(docs, normalise, digest, n_salts)
     labels = materialize(rows.drop("content").withColumn("row", F.monotonically_increasing_id()))
-    suspects = rows.join(_shared_routes(labels), "route", "left_semi")
-    verdicts = materialize(_combine(suspects))
+    shared = _shared_routes(labels)
+    suspects = rows.join(lookup_side(shared.select("route")), "route", "left_semi")
+    verdicts = materialize(_combine(suspects, n_salts))
 
-    placed = labels.join(verdicts.where("is_first").drop("content"), ["digest", "route"], "left")
-    placed = placed.where("is_ambiguous IS NOT TRUE")
+    by_route = materialize(shared.join(verdicts.where("variant = 1").drop("content"), "digest"))
+    placed = labels.join(by_route, ["digest", "route"], "left").where("is_ambiguous IS NOT TRUE")
     if not (ambiguous := verdicts.where("is_ambiguous")).isEmpty():
-        by_content = suspects.join(ambiguous, ["digest", "route", "content"]).drop("content")
+        by_content = suspects.join(ambiguous, ["digest", "content"]).drop("content")
         placed = placed.unionByName(materialize(by_content.withColumn("row", -1 - F.monotonically_increasing_id())))
 
     leaders = placed.where("group_size IS NOT NULL AND doc_id <=> keep_id").groupBy("digest", "variant")
@@ -70,15 +71,15 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """One row of each group of :func:`duplicate_groups`, that with the largest id, with all its columns unchanged."""
     rows = _routed(docs, normalise, digest, n_salts, F.struct(docs["*"]).alias("record"))
-    shared = _shared_routes(materialize(rows.select("digest", "route")))
-    winners = rows.join(shared, "route", "left_semi")
-    for stage in (["digest", "route", "content"], ["digest", "content"]):
+    shared = lookup_side(_shared_routes(rows).select("route"))
+    winners = rows.join(shared, "route", "left_semi").withColumn("salt", F.spark_partition_id() % n_salts)
+    for stage in (["digest", "salt", "content"], ["digest", "content"]):
         winners = top_k_per_group(winners, stage, [F.desc("doc_id")], 1)
     return rows.join(shared, "route", "left_anti").select("record.*").union(winners.select("record.*"))
 
 
 def _routed(docs: DataFrame, normalise: Transform | None, digest: Transform, n_salts: int, *more: Column) -> DataFrame:
-    """Each row's ``content``, ``digest`` and ``route``: a hash of the digest and of a salt that the id decides."""
+    """Each row's ``content``, ``digest`` and ``route``: the digest salted by the id, as a key for joins."""
     text = F.coalesce(docs["text"], F.lit(""))
     rows = docs.select("doc_id", (normalise(text) if normalise else text).cast("binary").alias("content"), *more)
     salt = F.pmod(F.xxhash64("doc_id"), F.lit(n_salts))
@@ -86,31 +87,23 @@ def _routed(docs: DataFrame, normalise: Transform | None, digest: Transform, n_s
 
 
 def _shared_routes(labels: DataFrame) -> DataFrame:
-    """The routes of the digests that several rows have."""
+    """``(digest, route)`` for the digests that several rows have."""
     routes = labels.groupBy("digest", "route").count()
     totals = routes.withColumn("total", F.sum("count").over(Window.partitionBy("digest")))
-    return lookup_side(totals.where("total > 1").select("route"))
+    return materialize(totals.where("total > 1").select("digest", "route"))
 
 
-def _combine(rows: DataFrame) -> DataFrame:
-    """One row per text and route, with the verdict on all its copies. The text stays only if its digest is ambiguous.
+def _combine(rows: DataFrame, n_salts: int) -> DataFrame:
+    """One row per text, with the verdict on all its copies. The text stays only if its digest is ambiguous.
 
-    Spark runs the aggregate once inside each task and once after the shuffle, which are the first two stages.
+    Spark runs the first aggregate once inside each task and once after the shuffle, which are the first two stages.
+    All rows of a task have the same salt, so it sends each text once.
     """
-    winners = rows.groupBy("digest", "route", "content").agg(F.max("doc_id").alias("best"), F.count("*").alias("n"))
-    by_content = Window.partitionBy("digest").orderBy("content")
-    same_text = by_content.rangeBetween(Window.currentRow, Window.currentRow)
-    combined = winners.withColumns(
-        {
-            "keep_id": F.max("best").over(same_text),
-            "group_size": F.sum("n").over(same_text),
-            "variant": F.dense_rank().over(by_content),
-        }
+    salted = rows.withColumn("salt", F.spark_partition_id() % n_salts).groupBy("digest", "salt", "content")
+    winners = salted.agg(F.max("doc_id").alias("best"), F.count("*").alias("n")).repartition("digest")
+    groups = winners.groupBy("digest", "content").agg(F.max("best").alias("keep_id"), F.sum("n").alias("group_size"))
+    same_digest = Window.partitionBy("digest")
+    flagged = groups.withColumns(
+        {"variant": F.rank().over(same_digest.orderBy("content")), "is_ambiguous": F.count("*").over(same_digest) > 1}
     )
-    flagged = combined.withColumns(
-        {
-            "is_ambiguous": F.max("variant").over(Window.partitionBy("digest")) > 1,
-            "is_first": F.col("variant") == F.min("variant").over(Window.partitionBy("digest", "route")),
-        }
-    )
-    return flagged.withColumn("content", F.when(F.col("is_ambiguous"), F.col("content"))).drop("best", "n")
+    return flagged.withColumn("content", F.when(F.col("is_ambiguous"), F.col("content")))
