@@ -47,7 +47,8 @@ from sluicebox.runtime import DEFAULT_SEED, discard, frees_scratch, materialize
 
 N_FREQUENCIES = 8
 
-# Mixed log odds are rounded to 1/16.
+# Weighted log odds, the votes, are rounded to 1/1024, and their sum to 1/16.
+VOTE_STEPS = 1024
 MIXED_STEPS = 16
 
 MIXER_SHAPE = (2 * (len(ORDERS) + 1) * N_FREQUENCIES, 4, len(ORDERS))
@@ -65,6 +66,7 @@ WAVE_GROWTH = 16
 STRETCH_BYTES = 2**20
 MAX_SHARED = 2**22
 TILE = 2048
+PLACE_BITS = 64 - 7 * (REACH + 1)
 
 
 class Slots:
@@ -117,10 +119,12 @@ class Mixer:
     ) -> None:
         """Add to the bits of each text. Texts advance side by side, and adapt their trust after each block of bytes."""
         windows, index = _distinct(all_windows)
-        votes = np.zeros((len(windows) + 1, 8 * len(ORDERS)), np.float32)
-        for start in range(0, len(windows), TILE):
-            gates, inputs = predict(windows[start : start + TILE], tables)
-            votes[start : start + len(inputs)] = (inputs * self.weights.take(gates, axis=0)).reshape(len(inputs), -1)
+        (gates, log_odds), votes = predict(windows, tables), np.zeros((len(windows) + 1, 8 * len(ORDERS)), np.int16)
+        both_gates = gates[:, 0].astype(np.intp) * len(self.weights) + gates[:, 1]
+        for rows in (slice(start, start + TILE) for start in range(0, len(windows), TILE)):
+            weighted = self._byte_weights.take(both_gates[rows], axis=0)
+            weighted *= log_odds[rows].reshape(weighted.shape)
+            votes[:-1][rows] = np.rint(weighted, out=weighted)
 
         # Blocks are filled up with an extra window that has no votes and no cost.
         predicted, n_blocks = np.append(last_bytes(windows), 256).astype(np.int16), -(-n_bytes // BLOCK_BYTES)
@@ -130,18 +134,26 @@ class Mixer:
         outcomes, top = self._outcomes, MAX_LOG_ODDS * MIXED_STEPS
         partial_bytes = np.vstack([np.arange(256, 512)[:, None] >> np.arange(7, -1, -1), np.zeros(8, int)])
         middles = (partial_bytes * outcomes.shape[1] + top).astype(np.float32)
-        by_bit = np.eye(8, dtype=np.float32)[:, None] * MIXED_STEPS
+        by_bit = np.eye(8, dtype=np.float32) * (MIXED_STEPS / VOTE_STEPS)
         for group in np.split(np.argsort(-n_blocks), range(TEXTS_AT_ONCE, len(n_bytes), TEXTS_AT_ONCE)):
             for step in range(n_blocks[group[0]]):
                 group = group[n_blocks[group] > step]
                 block = blocks[first_blocks[group] + step]
-                inputs = votes.take(block, axis=0)
-                cells = inputs @ (by_bit * trust[group][:, None, :, None]).reshape(len(group), -1, 8)
+                inputs = votes.take(block, axis=0).astype(np.float32)
+                cells = inputs @ (by_bit * trust[group][:, :, None, None]).reshape(len(group), -1, 8)
                 np.rint(cells, out=cells).clip(-top, top, out=cells)
                 cells += middles.take(predicted.take(block), axis=0)
-                outcome = outcomes.take(cells.astype(np.intp)).reshape(len(group), 1, -1)
+                outcome = outcomes.take(cells.astype(np.intp))
                 bits[group] += outcome.sum(axis=(1, 2)).real
-                trust[group] += text_rate * (outcome.imag.copy() @ inputs.reshape(len(group), -1, len(ORDERS)))[:, 0]
+                slopes = (outcome.imag.copy().mT @ inputs).reshape(len(group), 8, len(ORDERS), 8)
+                trust[group] += text_rate / VOTE_STEPS * np.einsum("tbkb->tk", slopes)
+
+    @functools.cached_property
+    def _byte_weights(self) -> np.ndarray:
+        """For each pair of gates, the weights that turn a byte's stored log odds, by context and bit, into votes."""
+        pairs = np.stack(np.broadcast_arrays(self.weights.mT[:, None], self.weights.mT[None]), axis=3)
+        largest = np.iinfo(np.int16).max // (MAX_LOG_ODDS * STORED_STEPS)
+        return (pairs * (VOTE_STEPS / STORED_STEPS)).clip(-largest, largest).reshape(-1, 8 * len(ORDERS))
 
     @functools.cached_property
     def _outcomes(self) -> np.ndarray:
@@ -204,20 +216,30 @@ def fit_context_mixing(docs: DataFrame, seed: int = DEFAULT_SEED) -> ContextMixi
 
 
 def predict(windows: np.ndarray, tables: Sequence[Slots]) -> tuple[np.ndarray, np.ndarray]:
-    """For the last byte of each window, the two gates, and per bit each context's log odds of its true value."""
-    keys = np.concatenate([context_keys(windows, order).ravel() for order in ORDERS])
-    slots = functools.reduce(np.add, (table.look_up(keys) for table in tables)).reshape(len(ORDERS), -1)
-    cells = np.insert(NODES, 0, 0, axis=1).take(halves(windows).ravel(), axis=0) + 16 * np.c_[: 2 * len(windows)]
-    return _gates_and_inputs(windows, slots.T.take(cells, axis=0).reshape(len(windows), 2, 5, len(ORDERS)))
-
+    """For the last byte of each window, the two gates, and per context and bit the stored log odds of its true value.
 
-def _gates_and_inputs(windows: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The evidence is by window, half, frequency class or bit, and order. A longer context is never more frequent."""
-    classes = np.moveaxis(evidence[:, :, 0], 2, 0).astype(np.uint8, order="C")
-    depth, rarest = np.count_nonzero(classes, axis=0), (classes - 1).min(axis=0).astype(int) + 1
-    gates = (depth * 2 + (0, 1)) * N_FREQUENCIES + np.minimum(rarest // 8, N_FREQUENCIES - 1)
-    scales = np.repeat(SIGNS[..., None] / np.float32(STORED_STEPS), len(ORDERS), axis=2)
-    return gates, evidence[:, :, 1:] * scales.take(halves(windows), axis=0)
+    Consecutive windows that end alike share their look-ups, so sorted ones cost the least.
+    """
+    log_odds, classes = np.empty((len(windows), len(ORDERS)), np.int64), []
+    for k, order in enumerate(ORDERS):
+        endings = windows >> np.uint64(8 * (REACH - order))
+        firsts = np.flatnonzero(np.append(True, endings[1:] != endings[:-1]))
+        keys, symbols = context_keys(windows[firsts], order).ravel(), halves(windows[firsts]).ravel()
+        slots = functools.reduce(np.add, (table.look_up(keys) for table in tables))
+        cells = np.arange(0, slots.size, 16).repeat(4) + NODES.take(symbols, axis=0).ravel()
+        signed, times = slots.take(cells) * SIGNS.take(symbols, axis=0).ravel(), np.diff(firsts, append=len(windows))
+        log_odds[:, k] = signed.view(np.int64).repeat(times)
+        classes.append(slots[:, 0].copy().view(np.int16).repeat(times).view(np.int8).reshape(-1, 2))
+    return _gates(classes), log_odds.view(np.int8).reshape(len(windows), len(ORDERS), 8)
+
+
+def _gates(classes: Sequence[np.ndarray]) -> np.ndarray:
+    """From each context's frequency class per half, 0 if it is unknown. A longer context is never more frequent."""
+    depth = sum((own > 0).view(np.uint8) for own in classes)
+    rarest = functools.reduce(np.minimum, (np.where(own > 0, own, np.int8(127)) for own in classes))
+    gates = depth * np.uint8(2 * N_FREQUENCIES) + np.minimum(rarest >> 3, N_FREQUENCIES - 1)
+    gates[:, 1] += N_FREQUENCIES
+    return gates
 
 
 def _with_rare_slots(texts: DataFrame, shared: PerWorker[Slots], rare: DataFrame) -> DataFrame:
@@ -291,9 +313,11 @@ def _learn_online(shard: pa.Table, initial: np.ndarray) -> tuple[np.ndarray, np.
     rates = np.where(np.arange(len(initial)) < n_weights, MIXER_RATE, MAP_RATE)
     weight_cells = np.arange(n_weights).reshape(MIXER_SHAPE)
     windows, importance = shard["window"].to_numpy().view(np.uint64), shard["weight"].to_numpy()[:, None, None]
-    evidence = np.moveaxis(byte_rows(shard["evidence"], 10 * len(ORDERS)).reshape(-1, len(ORDERS), 2, 5), 1, 3)
+    evidence = byte_rows(shard["evidence"], 10 * len(ORDERS)).reshape(-1, len(ORDERS), 2, 5)
+    all_gates, evidence = _gates(list(np.moveaxis(evidence[..., 0], 1, 0))), np.moveaxis(evidence[..., 1:], 1, 3)
     for rows in np.split(shard["order"].to_numpy().argsort(), range(LEARNING_BYTES, len(shard), LEARNING_BYTES)):
-        (gates, inputs), signs = _gates_and_inputs(windows[rows], evidence[rows]), SIGNS[halves(windows[rows])]
+        gates, signs = all_gates[rows], SIGNS[halves(windows[rows])]
+        inputs = evidence[rows] * (signs[..., None] / np.float32(STORED_STEPS))
         mixed = np.clip(np.einsum("nhbk,nhbk->nhb", inputs, weights[gates]), -MAX_LOG_ODDS, MAX_LOG_ODDS)
 
         beyond, knots = np.modf(mixed * signs + MAX_LOG_ODDS)
@@ -316,6 +340,20 @@ def _error(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _distinct(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct windows, and the position of each among them."""
-    encoded = pa.array(windows).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    """The windows with nearly all repeats removed and nearly sorted, and the position of each among them.
+
+    They are sorted by seven bits of each byte, which leaves room for their places to ride through the sort.
+    """
+    if len(windows) > 2**PLACE_BITS:
+        return np.unique(windows, return_inverse=True)
+    keys = np.arange(len(windows), dtype=np.uint64)
+    for rows in (slice(start, start + 8 * TILE) for start in range(0, len(windows), 8 * TILE)):
+        for byte in range(REACH + 1):
+            keys[rows] |= (windows[rows] & np.uint64(127 << 8 * byte)) << np.uint64(PLACE_BITS - byte)
+    keys.sort()
+    keys &= np.uint64(2**PLACE_BITS - 1)
+    places = keys.view(np.int64)
+    ordered, index = windows.take(places), np.empty(len(windows), np.int32)
+    is_first = np.append(True, ordered[1:] != ordered[:-1])
+    index[places] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered[is_first], index

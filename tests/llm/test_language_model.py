@@ -61,10 +61,12 @@ def test_the_job_holds_out_a_seventh_and_prefers_good_text(spark, dirty_dir):
 
 def test_scores_match_a_bit_by_bit_coder(model):
     text = prose(900, 110)
-    gates, inputs = context_mixing.predict(windows_of(text), slots_of(model))
+    gates, stored = context_mixing.predict(windows_of(text), slots_of(model))
+    inputs = stored.mT.reshape(len(gates), 2, 4, -1) / 8
     trust, slope, total = np.ones(inputs.shape[-1]), 0, 0
     for at, byte in enumerate((" ".join(lower_words(text)) + "\n").encode()):
-        for place, votes in enumerate((inputs[at] * model.mixer.weights[gates[at]]).reshape(8, -1)):
+        rounded = np.rint(inputs[at] * model.mixer.weights[gates[at]] * 1024) / 1024
+        for place, votes in enumerate(rounded.reshape(8, -1)):
             sign, mixed = 2 * (byte >> 7 - place & 1) - 1, np.clip(round(votes @ trust * 16) / 16, -12, 12)
             correction = np.interp(sign * mixed, range(-12, 14), model.mixer.corrections[256 + byte >> 8 - place])
             total += math.log2(1 + math.exp(-mixed - sign * correction))
