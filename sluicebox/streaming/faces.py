@@ -59,8 +59,8 @@ def held_frames(frames: DataFrame, every: int = faces.EXAMINE_EVERY) -> DataFram
 
 def _hold(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Move one clip's state on. Its frames stream past in any order, so a long clip takes no more memory."""
-    newest_before, *held_before = newest, held_frame, held_faces = state.getOption or (_NO_FRAME, _NO_FRAME, None)
-    is_late = False
+    newest, held_frame, held_faces = state.getOption or (_NO_FRAME, _NO_FRAME, None)
+    newest_before, held_before, is_late = newest, (held_frame, held_faces), False
     for frames in arrivals:
         is_late |= bool(frames.frame_no.min() <= newest_before)
         newest = max(newest, int(frames.frame_no.max()))
