@@ -1,5 +1,6 @@
 """How texts and models reach Python tasks, and how fixed-size statistics come back."""
 
+import gc
 import itertools
 import math
 import pickle
@@ -42,6 +43,8 @@ class PerWorker(Generic[Built]):
     def __call__(self, *arguments: Any) -> Built:
         held = self._slot.value
         if "result" not in held:
+            # What this worker built for earlier jobs may linger in reference cycles.
+            gc.collect()
             held["result"] = pickle.loads(held.pop("recipe"))(*arguments)
         return held["result"]
 

@@ -28,6 +28,7 @@ from sluicebox.llm.words import WordMemo, framed, offsets_of, utf8_bytes
 SPACE_MARK = "\u2581"
 SEPARATOR = "\0"
 KNOWN_PAIRS = 2**18
+CHUNK_BYTES = 2**20
 
 
 def count_tokens(docs: DataFrame, model_file: str, budgets: Sequence[int] = (), keep_table: bool = False) -> DataFrame:
@@ -57,8 +58,8 @@ def count_tokens(docs: DataFrame, model_file: str, budgets: Sequence[int] = (),
             "prefix_tokens": pa.ListArray.from_arrays(offsets, counts),
         }
 
-    columns = "n_bytes long, n_tokens long, chars_within array<long>"
-    return map_texts(docs, answer, f"{columns}, prefix_tokens array<int>" if keep_table else columns)
+    columns = "n_bytes long, n_tokens long, chars_within array<long>" + ", prefix_tokens array<int>" * keep_table
+    return map_texts(docs, answer, columns, chunk_bytes=CHUNK_BYTES)
 
 
 def tokens_in_prefix(prefix_tokens: Column, n_chars: Column) -> Column:
