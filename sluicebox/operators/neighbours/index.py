@@ -9,6 +9,8 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,13 @@ CENTRE_SAMPLE_ROWS = 4096
 CALIBRATION_PROBES = 200
 
 
+class Effort(NamedTuple):
+    """The buckets to visit per table, and a radius within which nearly every probe has all its neighbours."""
+
+    n_visits: int
+    radius: float = math.inf
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """``entries`` has a ``(bucket, point, vector)`` per table and distinct vector, ``members`` each id's ``point``."""
@@ -40,29 +49,33 @@ class VectorIndex:
 
     @frees_scratch
     def search(
-        self, probes: DataFrame, k: int, recall: float = 0.9, n_visits: int | None = None, seed: int = DEFAULT_SEED
+        self, probes: DataFrame, k: int, recall: float = 0.9, effort: Effort | None = None, seed: int = DEFAULT_SEED
     ) -> DataFrame:
         """``(id, neighbour_rank, neighbour_id, distance)``: each probe's k nearest, by distance and then by id.
 
         A ``recall`` of 1 is exact. Otherwise probes visit as many buckets per table as find that share of the true
-        neighbours of a sample, or ``n_visits`` if the number is known from an earlier search. A probe that finds fewer
-        than k there is searched exactly, so it falls short only if the whole index does.
+        neighbours of a sample, unless the ``effort`` is known from an earlier search. Buckets give out only candidates
+        within the usual radius, so their number does not grow with the visits. The few probes that find fewer than k
+        are searched again without it, and then exactly, so a probe falls short only if the whole index does.
         """
         sites, copies = _collapse(probes, "probe")
         if recall >= 1:
             found = self._exact(sites, k)
         else:
-            found = self._nearby(sites, k, n_visits or self.visits_for(recall, sites.toDF("id", "vector"), k, seed))
-            if not (short := materialize(_with_radius(sites, found, k).where("radius = double('inf')"))).isEmpty():
-                found = found.join(short, "probe", "left_anti").union(self._within_radius(short, k))
+            n_visits, radius = effort or self.effort_for(recall, sites.toDF("id", "vector"), k, seed)
+            found = self._nearby(sites, k, n_visits, radius)
+            for wider in (partial(self._nearby, n_visits=n_visits), self._within_radius):
+                if (short := materialize(_with_radius(sites, found, k).where("radius = double('inf')"))).isEmpty():
+                    break
+                found = materialize(found.join(short, "probe", "left_anti").union(wider(short, k)))
         first_members = top_k_per_group(self.members.join(found, "point", "left_semi"), ["point"], ["id"], k)
         named = found.join(first_members.selectExpr("point", "id AS neighbour_id"), "point")
         ranked = top_k_per_group(named, ["probe"], ["distance", "neighbour_id"], k, "neighbour_rank")
         return join_aggregate(copies, ranked, "probe").select("id", "neighbour_rank", "neighbour_id", "distance")
 
     @frees_scratch
-    def visits_for(self, recall: float, probes: DataFrame, k: int, seed: int = DEFAULT_SEED) -> int:
-        """The visits per table that reach a recall, by two standard errors, against an exact search for some probes."""
+    def effort_for(self, recall: float, probes: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Effort:
+        """What it takes to reach a recall, by two standard errors, against an exact search for some probes."""
         drawn = probes.orderBy(random_order(seed, "id"), "id").limit(CALIBRATION_PROBES)
         sample = materialize(drawn.selectExpr("id AS probe", "vector"))
         targets = self._first_table().selectExpr("point", "vector AS target")
@@ -76,7 +89,7 @@ class VectorIndex:
             if not missed or missed + 2 * math.sqrt(missed) <= (1 - recall) * len(truth):
                 break
             n_visits = math.ceil(1.2 * n_visits)
-        return n_visits
+        return Effort(n_visits, max(truth["distance"].to_pylist(), default=math.inf))
 
     def _first_table(self) -> DataFrame:
         return self.entries.where(F.col("bucket") < 2**self.planes.n_bits)
@@ -85,7 +98,7 @@ class VectorIndex:
         """A probe's own buckets bound the distance of its k-th neighbour, and with it the buckets worth a visit."""
         return self._within_radius(materialize(_with_radius(sites, self._nearby(sites, k, 1), k)), k)
 
-    def _nearby(self, sites: DataFrame, k: int, n_visits: int) -> DataFrame:
+    def _nearby(self, sites: DataFrame, k: int, n_visits: int, radius: float = math.inf) -> DataFrame:
         planes = self.planes
 
         def nearest_buckets(vectors: np.ndarray) -> np.ndarray:
@@ -93,7 +106,7 @@ class VectorIndex:
             return np.concatenate([planes.buckets(portion, n_visits) for portion in portions])
 
         routed = materialize(sites.withColumn("buckets", numpy_column(nearest_buckets, "array<long>", "vector")))
-        visits = routed.select(F.explode("buckets").alias("bucket"), "probe", "vector")
+        visits = routed.select(F.explode("buckets").alias("bucket"), "probe", "vector", F.lit(radius).alias("radius"))
         return _meet(visits, self.entries.join(materialize(visits.select("bucket").distinct()), "bucket"), k)
 
     def _within_radius(self, sites: DataFrame, k: int) -> DataFrame:
@@ -103,7 +116,7 @@ class VectorIndex:
             for rows, buckets in planes.buckets_within(block["vector"], block["radius"]):
                 yield {**take(block, rows), "bucket": buckets}
 
-        schema = f"bucket long, probe long, vector {dict(sites.dtypes)['vector']}"
+        schema = f"bucket long, probe long, radius double, vector {dict(sites.dtypes)['vector']}"
         return _meet(flat_map_blocks(sites, visit, schema), self._first_table(), k)
 
 
@@ -136,14 +149,14 @@ def _with_radius(sites: DataFrame, found: DataFrame, k: int) -> DataFrame:
 
 
 def _meet(visits: DataFrame, entries: DataFrame, k: int) -> DataFrame:
-    """``(probe, point, distance)`` for the k nearest of the entries in all the buckets that a probe visits."""
+    """``(probe, point, distance)`` for the k nearest entries, within its ``radius``, that a probe visits."""
 
     def nearest(visitors: pa.Table, residents: pa.Table) -> Block:
         blocks = to_block(visitors), to_block(residents)
         probes, points = ({**block, "vector": block["vector"].astype(float)} for block in blocks)
         squares, last = squared_distances(probes["vector"], points["vector"]), min(k, len(residents)) - 1
-        limits = np.partition(squares, last, axis=1)[:, last] + screening_slack(probes, points)
-        rows, columns = np.nonzero(squares <= limits[:, None])
+        limits = np.minimum(np.partition(squares, last, axis=1)[:, last], probes["radius"] ** 2)
+        rows, columns = np.nonzero(squares <= (limits + screening_slack(probes, points))[:, None])
         found = {"probe": probes["probe"][rows], "point": points["point"][columns]}
         found["distance"] = np.sqrt(paired_squares(probes, points, rows, columns))
         order = np.lexsort((found["point"], found["distance"], rows))

@@ -3,7 +3,7 @@ import pytest
 
 from sluicebox.operators.neighbours import index as index_module
 from sluicebox.operators.neighbours.hashing import Hyperplanes
-from sluicebox.operators.neighbours.index import build_index
+from sluicebox.operators.neighbours.index import Effort, build_index
 from sluicebox.plans import embeddings
 from sluicebox.sources.models import load_model, save_model
 from sluicebox.sources.outputs import OutputFolder
@@ -42,10 +42,11 @@ def test_buckets_come_in_the_order_of_their_distance():
 def test_the_recall_is_reached_on_a_small_part_of_the_index(spark, stored_index):
     points, probes = np.split(np.random.default_rng(1).normal(3, size=(8600, 16)), [8000])
     index, frame = stored_index(points, bucket_rows=16), points_frame(spark, probes)
-    n_visits = index.visits_for(0.9, frame, 5)
-    assert 1 < n_visits and 6 * n_visits < 0.15 * 2**index.planes.n_bits
+    effort = index.effort_for(0.9, frame, 5)
+    assert 1 < effort.n_visits and 6 * effort.n_visits < 0.15 * 2**index.planes.n_bits
 
-    found = sorted(map(tuple, index.search(frame, 5, n_visits=n_visits).collect()))
+    found = sorted(map(tuple, index.search(frame, 5, effort=effort).collect()))
+    assert found == sorted(map(tuple, index.search(frame, 5, effort=effort._replace(radius=2.5)).collect()))
     exact = brute_force(points, probes, 5)
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     assert 0.9 <= len({row[::2] for row in found} & {row[::2] for row in exact}) / len(exact) < 1
@@ -64,7 +65,7 @@ def test_the_exact_search_handles_ties_copies_and_hot_buckets(spark, stored_inde
 
 def test_probes_that_find_too_little_are_searched_exactly(spark, stored_index):
     points, probes = np.random.default_rng(3).normal(size=(40, 8)), np.full((2, 8), [[50.0], [-0.5]])
-    found = stored_index(points, n_tables=1, bucket_rows=1).search(points_frame(spark, probes), 50, n_visits=1)
+    found = stored_index(points, n_tables=1, bucket_rows=1).search(points_frame(spark, probes), 50, effort=Effort(1))
     assert_same_rows(found.collect(), brute_force(points, probes, 50))
 
 
