@@ -76,7 +76,7 @@ def frequent_phrases(
 
     The empty phrase counts all words. Overlapping occurrences and repeated rows all count, a null ``lang`` is ``und``,
     null and empty texts have no words, extra columns are ignored, and no rows give no rows. A very long text is read
-    whole, with about ten times its size in memory.
+    whole, a few megabytes at a time.
 
     The other settings change only the cost. By default the sample is large enough to hold eight occurrences of the
     rarest frequent phrase. An expansion pass extends failures by up to ``reach`` words.

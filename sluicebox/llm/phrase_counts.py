@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.llm.tasks import Arrays, map_texts, text_chunks
-from sluicebox.llm.words import SPACE, framed, offsets_of, owners_and_places, scrambled, span_hashes, utf8_bytes
+from sluicebox.llm.words import (
+    SPACE,
+    framed,
+    offsets_of,
+    owners_and_places,
+    scrambled,
+    span_hashes,
+    stretches,
+    utf8_bytes,
+)
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 LINE_FEED = ord("\n")
@@ -106,10 +115,11 @@ def count_phrases(texts: DataFrame, select: Selector, max_words: int, min_count:
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
             for lang, rows in _by_language(chunk):
-                tokens = tokenize(chunk["text"].take(rows), lang)
-                if n_words := len(tokens.words):
-                    yield _bundle(lang, pa.array([ALL_WORDS]), np.array([n_words]), np.zeros(1, np.uint64))
-                yield from (_bundle(lang, *tallied) for tallied in _tally(tokens, select, max_words))
+                for stretch in stretches(chunk["text"].take(rows), max_words - 1, CHUNK_BYTES):
+                    tokens = tokenize(stretch.texts, lang)
+                    if n_own := len(tokens.words) - len(tokenize(pa.array([stretch.shared]), lang).words):
+                        yield _bundle(lang, pa.array([ALL_WORDS]), np.array([n_own]), np.zeros(1, np.uint64))
+                    yield from (_bundle(lang, *tallied) for tallied in _tally(tokens, n_own, select, max_words))
 
     def divide(part: pa.Table) -> pa.Table:
         (phrases, totals), stripe = _add_up(part), part["stripe"][0].as_py()
@@ -165,14 +175,16 @@ def _whole_phrases(chunk: pa.RecordBatch, compute: Selector, max_words: int, dty
     return values
 
 
-def _tally(tokens: Tokens, select: Selector, max_words: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Distinct selected phrases with their counts and hashes. A long text is worked off in overlapping stretches."""
-    for first in range(0, len(tokens.words), WORDS_AT_ONCE):
+def _tally(
+    tokens: Tokens, n_own: int, select: Selector, max_words: int
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Distinct selected phrases that start at the first ``n_own`` words, with their counts and hashes."""
+    for first in range(0, n_own, WORDS_AT_ONCE):
         stretch = Tokens(*(column[first : first + WORDS_AT_ONCE + max_words - 1] for column in tokens))
         levels = stretch.phrase_hashes(max_words)
         for length, (hashes, chosen) in enumerate(zip(levels, select(levels)), 1):
             in_one_piece = stretch.pieces[: len(hashes)] == stretch.pieces[length - 1 :]
-            if len(starts := np.flatnonzero((chosen & in_one_piece)[:WORDS_AT_ONCE])):
+            if len(starts := np.flatnonzero((chosen & in_one_piece)[: min(WORDS_AT_ONCE, n_own - first)])):
                 phrases = stretch.phrases(starts, length).dictionary_encode()
                 codes, own_hashes = phrases.indices.to_numpy(), np.empty(len(phrases.dictionary), np.uint64)
                 own_hashes[codes] = hashes[starts]

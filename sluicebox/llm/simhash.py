@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from sluicebox.llm.corpus import lookup_side, row_key, without_keys
 from sluicebox.llm.tasks import map_texts
-from sluicebox.llm.words import SPACE, framed, offsets_of, owners_and_places, segment_sums, single_spaced, utf8_bytes
+from sluicebox.llm.words import (
+    SPACE,
+    framed,
+    offsets_of,
+    owners_and_places,
+    segment_sums,
+    single_spaced,
+    stretches,
+    utf8_bytes,
+)
 from sluicebox.operators.blocks import Block, map_blocks
 from sluicebox.operators.graph.components import block_components, connected_components
 from sluicebox.operators.joins import join_aggregate, union_all
@@ -30,7 +39,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``(doc_id, fingerprint long)``: a bit is set if it is set in over half of the XXH64 hashes of the shingles.
 
     Shingles are runs of words with A to Z in lower case, joined by spaces, repeats included. A text with too few
-    words is one shingle, and one without words has the fingerprint 0.
+    words is one shingle, and one without words has the fingerprint 0. A very long text votes stretch by stretch,
+    in memory that does not grow with its number of words.
     """
     return map_texts(docs, lambda chunk: {"fingerprint": _simhash(chunk["text"], shingle_words)}, "fingerprint long")
 
@@ -131,6 +141,17 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
 
 
 def _simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    leads = np.zeros((64, len(texts)), np.int64)
+    for stretch in stretches(texts, shingle_words - 1):
+        hashes, n_shingles = _shingle_hashes(stretch.texts, shingle_words)
+        bounds = offsets_of(n_shingles)
+        for bit, lead in enumerate(leads):
+            lead[stretch.rows] += 2 * segment_sums(hashes >> bit & 1, bounds) - n_shingles
+    return np.bitwise_or.reduce((leads > 0) << np.arange(64)[:, None])
+
+
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles in order, and how many each text has."""
     data, offsets = utf8_bytes(framed(single_spaced(texts), after=" "))
     ends = np.flatnonzero(data == SPACE)
     starts, first_words = np.concatenate([[0], ends[:-1] + 1]), np.searchsorted(ends, offsets)
@@ -141,10 +162,7 @@ def _simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
     shingles = map(data.tobytes().__getitem__, map(slice, starts[firsts].tolist(), ends[lasts].tolist()))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), np.uint64, len(firsts))
-    hashes, bounds, prints = hashes.view(np.int64), offsets_of(n_shingles), np.zeros(len(texts), np.int64)
-    for bit in range(64):
-        prints |= (2 * segment_sums(hashes >> bit & 1, bounds) > n_shingles).astype(np.int64) << bit
-    return prints
+    return hashes.view(np.int64), n_shingles
 
 
 def _connect_buckets(buckets: pa.ListArray, radius: int) -> pa.RecordBatch:

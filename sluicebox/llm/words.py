@@ -1,6 +1,7 @@
 """A chunk of texts as flat arrays of bytes or words. ``offsets`` always has one entry more than there are texts."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,8 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MEMO_BYTES = 2**25
+STRETCH_BYTES = 2**19
 SPACE = ord(" ")
 
+_WORD, _GAP = re.compile(rb"\S+"), re.compile(rb"\s")
+
 
 class Words(NamedTuple):
     """The words of some texts in order, each as its position in ``distinct``."""
@@ -23,6 +27,38 @@ class Words(NamedTuple):
         return segment_sums(per_distinct[self.index], self.offsets)
 
 
+class Stretch(NamedTuple):
+    """Some whole texts or a part of one, their positions, and the end of that part which starts the next one too."""
+
+    rows: slice
+    texts: pa.Array
+    shared: str = ""
+
+
+def stretches(texts: pa.Array, shared_words: int = 0, size: int = STRETCH_BYTES) -> Iterator[Stretch]:
+    """All texts in order, with those over ``size`` bytes cut at white space, which bounds a step's working memory.
+
+    Neighbouring parts have ``shared_words`` words in common, and each has more words than that. So every run of
+    ``shared_words + 1`` words lies in exactly one part. A single word is never cut.
+    """
+    overlap, n_done = re.compile(rb"(?:\s++\S++){%d}(?=\s++\S)" % shared_words), 0
+    for row in np.flatnonzero(pc.binary_length(texts).to_numpy() > size):
+        if n_done < row:
+            yield Stretch(slice(n_done, row), texts[n_done:row])
+        data, start, n_done = memoryview(texts[row].as_buffer()), 0, row + 1
+        while (
+            (word := _WORD.search(data, start))
+            and (gap := _GAP.search(data, max(word.end(), start + size)))
+            and (shared := overlap.match(data, gap.start()))
+        ):
+            part = pa.array([bytes(data[start : shared.end()])], texts.type)
+            yield Stretch(slice(row, n_done), part, shared[0].decode())
+            start = gap.start()
+        yield Stretch(slice(row, n_done), pa.array([bytes(data[start:])], texts.type))
+    if n_done < len(texts):
+        yield Stretch(slice(n_done, None), texts[n_done:])
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive segments starts, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
