@@ -4,72 +4,72 @@ With f(x) = x ln x, and edge counts in place of visit rates, the code length is,
 f(all exits) - 2 * sum of f(exit) + sum of f(exit + volume) over the communities.
 
 Communities first merge until no merge shortens the code, and then single nodes move until no move does. All nodes
-decide at once, by joins and aggregates, so neither a graph's size nor its partitioning changes the method.
+decide at once, so neither a graph's size nor its partitioning changes the method. Large graphs take each step by joins
+and aggregates, which split any graph or community among many tasks. Small ones take all steps after a single shuffle.
 """
 
 import itertools
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.seeded import uniform
+from sluicebox.functions.seeded import random_order
+from sluicebox.operators.blocks import map_groups
 from sluicebox.operators.graph.components import named_by_smallest
 from sluicebox.operators.graph.contraction import contract, merges_upwards
 from sluicebox.operators.graph.edges import both_ways
+from sluicebox.operators.graph.small_communities import NOISE, SHORTER, block_communities, spent_bits
 from sluicebox.operators.joins import join_aggregate, union_all
 from sluicebox.runtime import DEFAULT_SEED, distribute, frees_scratch, materialize, task_share
 
-# A saving below this share of all exits is rounding noise.
-NOISE = 1e-11
 
+@frees_scratch
+def map_communities(
+    edges: DataFrame, components: DataFrame, seed: int = DEFAULT_SEED, task_arcs: int | None = None
+) -> DataFrame:
+    """``(graph, node, community)`` for edges ``(graph, src, dst)``; a community is named by its smallest node.
 
-@dataclass(frozen=True)
-class _Layout:
-    """How totals of nodes, communities and graphs reach their rows. Both ways give the same numbers.
-
-    If every graph is counted to be within one task's share, a single shuffle by graph serves all totals. Otherwise each
-    is an aggregate and a join, which splits any graph or community among many tasks.
+    Edges join different nodes and may repeat. A graph whose ``components`` give a shorter code keeps those. A graph
+    with at most ``task_arcs`` arcs, by default one task's share, is solved by a task, and the others by joins.
     """
+    arcs = materialize(both_ways(edges).groupBy("graph", "src", "dst").agg(F.count("*").alias("weight")))
+    sizes = arcs.groupBy("graph").count()
+    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    task_arcs = task_arcs or task_share(arcs.sparkSession, total)
+    if largest <= task_arcs:
+        return _by_tasks(arcs, seed)
+    large = materialize(sizes.where(F.col("count") > task_arcs))
+    large_arcs, large_components = (materialize(rows.join(large, "graph", "left_semi")) for rows in (arcs, components))
+    return _by_tasks(arcs.join(large, "graph", "left_anti"), seed).union(_by_joins(large_arcs, large_components, seed))
 
-    are_small: bool
-
-    def place(self, rows: DataFrame) -> DataFrame:
-        return distribute(rows, "graph") if self.are_small else rows
-
-    def with_totals(self, rows: DataFrame, totals: dict[tuple[str, ...], dict[str, Column]]) -> DataFrame:
-        """Add some named aggregates for each of several keys within the graph."""
-        result = rows = rows if self.are_small else materialize(rows)
-        for key, named in totals.items():
-            if self.are_small:
-                group = Window.partitionBy("graph", *key)
-                result = result.withColumns({name: total.over(group) for name, total in named.items()})
-            else:
-                summed = rows.groupBy("graph", *key).agg(*(total.alias(name) for name, total in named.items()))
-                result = join_aggregate(result, summed, ["graph", *key])
-        return result
 
+def _by_tasks(arcs: DataFrame, seed: int) -> DataFrame:
+    schema = arcs.selectExpr("graph", "src AS node", "src AS community").schema.toDDL()
+    hashed = distribute(arcs, "graph").withColumn("order", random_order(seed, "src"))
+    return map_groups(hashed, ["graph"], block_communities, schema)
 
-@frees_scratch
-def map_communities(edges: DataFrame, components: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``(graph, node, community)`` for edges ``(graph, src, dst)``; a community is named by its smallest node.
 
-    Edges join different nodes and may repeat. A graph whose ``components`` give a shorter code keeps those.
-    """
-    arcs = materialize(both_ways(edges).groupBy("graph", "src", "dst").agg(F.count("*").alias("weight")))
-    total, largest = arcs.groupBy("graph").count().agg(F.sum("count"), F.max("count")).first()
-    layout = _Layout(not total or largest <= task_share(arcs.sparkSession, total))
-    _, merged = contract(arcs, lambda level: _merges(level, layout, seed), ["graph"])
-    labels = _refine(arcs, materialize(merged.withColumnRenamed("group", "community")), layout, seed)
+def _by_joins(arcs: DataFrame, components: DataFrame, seed: int) -> DataFrame:
+    _, merged = contract(arcs, lambda level: _merges(level, seed), ["graph"])
+    labels = _refine(arcs, materialize(merged.withColumnRenamed("group", "community")), seed)
 
     whole = components.withColumnRenamed("component", "community")
     volumes = arcs.join(whole.withColumnRenamed("node", "src"), ["graph", "src"]).groupBy("graph", "community")
     undivided = volumes.agg(F.expr(f"{_f('sum(weight)')} AS own")).groupBy("graph").agg(F.expr("sum(own) undivided"))
-    divided = join_aggregate(labels, undivided, "graph").where("length < undivided")
+    divided = join_aggregate(labels, undivided, "graph").where(F.col("length") < SHORTER * F.col("undivided"))
     named = materialize(named_by_smallest(divided, "community", ["graph"]))
     return named.unionByName(whole.join(named.select("graph").distinct(), "graph", "left_anti"))
 
 
+def _with_totals(table: DataFrame, totals: dict[tuple[str, ...], dict[str, Column]]) -> DataFrame:
+    """Add some named aggregates to a stored table, for each of several keys within the graph."""
+    result = table
+    for key, named in totals.items():
+        summed = table.groupBy("graph", *key).agg(*(total.alias(name) for name, total in named.items()))
+        result = join_aggregate(result, summed, ["graph", *key])
+    return result
+
+
 def _f(x: str) -> str:
     return f"({x}) * ln(greatest({x}, 1))"
 
@@ -88,16 +88,16 @@ def _saving(before: list[str], after: list[str], exit_after: str) -> Column:
     return F.expr(f"{_f('all_exit')} - {_f(exit_after)} + {' + '.join(before)} - {' - '.join(after)}")
 
 
-def _merges(arcs: DataFrame, layout: _Layout, seed: int) -> DataFrame:
+def _merges(arcs: DataFrame, seed: int) -> DataFrame:
     """Arcs come in both directions, so those that end in a node give its sizes just as those that start there."""
     keys = {("src",): "src", ("dst",): "dst", (): "all"}
-    sized = layout.with_totals(layout.place(arcs), {key: _sizes(name, "src = dst") for key, name in keys.items()})
+    sized = _with_totals(arcs, {key: _sizes(name, "src = dst") for key, name in keys.items()})
     saving = _saving(
         [_own_code("src_exit", "src_volume"), _own_code("dst_exit", "dst_volume")],
         [_own_code("src_exit + dst_exit - 2 * weight", "src_volume + dst_volume")],
         "all_exit - 2 * weight",
     )
-    offers = sized.withColumn("saving", saving).where(f"src != dst AND saving > {NOISE} * all_exit")
+    offers = sized.withColumn("saving", saving).where(f"src != dst AND saving > {NOISE} * all_volume")
     return merges_upwards(offers, _level("saving"), seed, ["graph"])
 
 
@@ -106,35 +106,36 @@ def _level(saving: str) -> Column:
     return F.col(saving).cast("float")
 
 
-def _refine(arcs: DataFrame, labels: DataFrame, layout: _Layout, seed: int) -> DataFrame:
+def _refine(arcs: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
     """Move nodes until none can shorten the code; the result also has each graph's ``length``.
 
     Moves that help on their own may clash. So those of a sweep all go the same way in the order of community names,
     and a sweep that does not shorten a graph's code is undone and tried again with half as many. The best move is
     always among them, and helps once it is alone. A graph in which no node wants to move leaves the sweeps.
     """
-    state, settled = _wishes(arcs, labels, layout), []
+    state, settled = _wishes(arcs, labels), []
     for sweep in itertools.count():
         settled.append(state.where("top IS NULL").select("graph", "node", "community", "length"))
         if (unsettled := state.where("top IS NOT NULL")).isEmpty():
             return union_all(settled)
-        is_drawn = uniform(seed, F.lit(sweep), "node") < F.col("share")
+        bits = F.shiftleft(random_order(seed, "node"), spent_bits(sweep))
+        is_drawn = F.shiftrightunsigned(bits, 11) / float(2**53) < F.col("share")
         moves = F.expr("node = top.node") | (is_drawn & F.expr("(community < goal) = top.rises"))
         community = F.when(moves, F.col("goal")).otherwise(F.col("community")).alias("community")
-        state = _wishes(arcs, unsettled.select("graph", "node", community), layout, unsettled)
+        state = _wishes(arcs, unsettled.select("graph", "node", community), unsettled)
 
 
 @frees_scratch
-def _wishes(arcs: DataFrame, labels: DataFrame, layout: _Layout, so_far: DataFrame | None = None) -> DataFrame:
+def _wishes(arcs: DataFrame, labels: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
     """The stored state for some labels: each node's best ``goal``, and its graph's ``length`` and ``top`` move.
 
     It replaces the state ``so_far`` only in those graphs whose length it lowers.
     """
     starts, ends = labels.toDF("graph", "src", "community"), labels.toDF("graph", "dst", "goal")
     reached = arcs.join(ends, ["graph", "dst"]).join(starts, ["graph", "src"]).withColumnRenamed("src", "node")
-    links = layout.place(reached).groupBy("graph", "node", "community", "goal").agg(F.sum("weight").alias("weight"))
+    links = reached.groupBy("graph", "node", "community", "goal").agg(F.sum("weight").alias("weight"))
     keys = {("community",): "home", ("goal",): "goal", ("node",): "node", (): "all"}
-    sized = layout.with_totals(links, {key: _sizes(name, "community = goal") for key, name in keys.items()})
+    sized = _with_totals(materialize(links), {key: _sizes(name, "community = goal") for key, name in keys.items()})
 
     home = _own_code("home_exit", "home_volume")
     leaving, joining = "node_volume - 2 * node_exit", "node_volume - 2 * weight"
@@ -146,7 +147,7 @@ def _wishes(arcs: DataFrame, labels: DataFrame, layout: _Layout, so_far: DataFra
         ],
         f"all_exit + {leaving} + {joining}",
     )
-    helps = F.expr(f"community != goal AND saving > {NOISE} * all_exit")
+    helps = F.expr(f"community != goal AND saving > {NOISE} * all_volume")
     nodes = sized.withColumn("saving", saving).groupBy("graph", "node").agg(
         F.max("community").alias("community"),
         F.max("all_exit").alias("all_exit"),
@@ -156,9 +157,9 @@ def _wishes(arcs: DataFrame, labels: DataFrame, layout: _Layout, so_far: DataFra
     move = F.struct("best.saving", "node", F.expr("community < best.goal AS rises"))
     of_graph = {"codes": F.sum("own_code"), "top": F.max(F.when(F.isnotnull("best"), move))}
     fields = ["community", "best.goal AS goal", "top", f"{_f('all_exit')} + double(codes) AS length", "1D AS share"]
-    state = layout.with_totals(nodes, {(): of_graph})
+    state = _with_totals(materialize(nodes), {(): of_graph})
     if so_far is None:
         return state.selectExpr("graph", "node", *fields)
     tried = state.selectExpr("graph", "node", f"struct({', '.join(fields)}) AS new")
-    kept = "if(new.length < length, new, struct(community, goal, top, length, share / 2 AS share)) AS kept"
+    kept = f"if(new.length < {SHORTER}D * length, new, struct(community, goal, top, length, share / 2 AS share)) kept"
     return tried.join(so_far, ["graph", "node"]).selectExpr("graph", "node", kept).select("graph", "node", "kept.*")

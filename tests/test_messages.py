@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from sluicebox.operators.change_points import change_points
-from sluicebox.operators.graph import communities
 from sluicebox.operators.graph.communities import map_communities
 from sluicebox.operators.graph.components import connected_components
 from sluicebox.operators.graph.diameter import diameters
@@ -14,7 +13,7 @@ from sluicebox.plans import messages, messages_sql
 from sluicebox.runtime import materialize
 from sluicebox.session import session_settings
 from sluicebox.sources.outputs import OutputFolder
-from tests.graphs import code_length, components_of, diameter_of, random_graph, shortest_code_found
+from tests.graphs import awkward_graph, code_length, components_of, diameter_of, random_graph, shortest_code_found
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 JOBS = [
@@ -120,11 +119,29 @@ def test_planted_communities_are_found_and_no_single_move_saves(spark, n_partiti
     assert min(code_length(edges, moved) for moved in moves) >= code_length(edges, labels) - 1e-9
 
 
-def test_graphs_too_large_for_a_task_get_the_same_communities(spark, monkeypatch):
-    graphs = graphs_frame(spark, {"sparse": random_graph(60, 80, 1), "denser": random_graph(70, 130, 2)})
-    expected = map_communities(*graphs).collect()
-    monkeypatch.setattr(communities, "task_share", lambda *_: 10)
-    assert_same_rows(map_communities(*graphs).collect(), expected)
+def test_graphs_too_large_for_a_task_get_the_same_communities(spark):
+    shapes = {str(seed): random_graph(60, 80 + 10 * seed, seed) for seed in range(12)}
+    shapes["awkward"] = awkward_graph()
+    shapes["parallel"] = random_graph(50, 70, 20) + random_graph(50, 70, 20)[::3]
+    shapes["clique"] = list(itertools.combinations(range(9), 2))
+    shapes["still small"] = list(itertools.pairwise(range(5)))
+    graphs = graphs_frame(spark, shapes)
+    assert_same_rows(map_communities(*graphs, task_arcs=10).collect(), map_communities(*graphs).collect())
+
+
+def test_small_graphs_take_a_few_jobs_however_many_sweeps_they_need(spark):
+    graphs = graphs_frame(spark, {str(seed): random_graph(500, 900, seed) for seed in range(20)})
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "communities")
+    try:
+        map_communities(*graphs)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("communities")) <= 10
+
+
+def test_no_edges_give_no_communities(spark):
+    found = map_communities(*graphs_frame(spark, {}))
+    assert found.columns == ["graph", "node", "community"] and found.isEmpty()
 
 
 def test_communities_are_within_a_tenth_of_an_independent_search(spark, small_dir):
