@@ -12,12 +12,13 @@ from sluicebox.functions.numeric import correlation
 from sluicebox.functions.seeded import set_digest
 from sluicebox.operators.blocks import Block
 from sluicebox.operators.graph.edges import both_ways
-from sluicebox.operators.joins import join_aggregate, map_block_pairs
-from sluicebox.operators.ordering import top_k_per_group
+from sluicebox.operators.joins import join_aggregate, map_block_pairs, union_all
+from sluicebox.operators.ordering import row_numbers, top_k_per_group
 from sluicebox.operators.recommend.links import SEARCH_BLOCK_ROWS, SplitLinks, as_lists, highest, shared_entries
 from sluicebox.runtime import frees_scratch, materialize
 
 DECIMALS = 6
+WAVE_GROWTH = 2
 
 
 @frees_scratch
@@ -54,16 +55,34 @@ def _joined_pairs(split: SplitLinks, min_common: int) -> DataFrame:
 
 
 def _hub_pairs(split: SplitLinks, k: int, min_common: int, block_rows: int) -> DataFrame:
-    """Each entity's k best in each block of the holders of its hubs.
+    """Each entity's k best in each block of the holders of its hubs, as far as these can still change its list.
 
-    A pair that shares only hubs must share one beyond either entity's ``min_common - 1`` most popular.
+    A pair that shares only hubs must share one beyond either entity's ``min_common - 1`` most popular, and has no
+    correlation if either gives all its hubs the same weight.
+
+    Holders are searched in waves of doubling size, smallest ids first. No correlation exceeds 1 and ties go to the
+    smaller id, so an entity with k perfect partners sits out all later waves. A fixed share of those who have a few
+    hubs in common agree perfectly on them, so the comparisons per entity stop growing with the hubs' audiences.
     """
-    rich = split.hub_lists.where(F.size("items") >= min_common)
+    rich = split.hub_lists.where(F.size("items") >= min_common).where("array_min(weights) < array_max(weights)")
     probed = rich.selectExpr("entity", f"slice(items, 1, size(items) - {min_common - 1}) AS probed")
     whole = materialize(as_lists(split.table.join(rich, "entity", "left_semi")).join(probed, "entity"))
-    holders = whole.selectExpr("explode(probed) AS item", "entity", "items", "weights")
-    schema = "src long, dst long, n_common long, correlation double"
-    return map_block_pairs(holders, holders, "item", partial(_search_block, k, min_common), schema, block_rows)
+
+    def search(*sides: DataFrame) -> DataFrame:
+        by_hub = (side.selectExpr("explode(probed) AS item", "entity", "items", "weights") for side in sides)
+        schema = "src long, dst long, n_common long, correlation double"
+        return map_block_pairs(*by_hub, "item", partial(_search_block, k, min_common), schema, block_rows)
+
+    if (n_holders := whole.count()) <= block_rows:
+        return search(whole, whole)
+    holders = materialize(row_numbers(whole, ["entity"], "place"))
+    seekers, found, first, last = whole, [], 1, block_rows
+    while first <= n_holders and not seekers.isEmpty():
+        found.append(materialize(search(seekers, holders.where(F.col("place").between(first, last)))))
+        perfect = union_all(found).where(F.round("correlation", DECIMALS) == 1).groupBy(F.col("src").alias("entity"))
+        served = perfect.agg(F.count_distinct("dst").alias("n")).where(F.col("n") >= k)
+        seekers, first, last = materialize(seekers.join(served, "entity", "left_anti")), last + 1, WAVE_GROWTH * last
+    return union_all(found)
 
 
 def _search_block(k: int, min_common: int, queries: pa.Table, holders: pa.Table) -> Block:

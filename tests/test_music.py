@@ -4,7 +4,7 @@ import pytest
 
 from sluicebox.operators.graph.edges import both_ways
 from sluicebox.operators.joins import map_block_pairs
-from sluicebox.operators.recommend import listening, overlap
+from sluicebox.operators.recommend import listening, overlap, pearson
 from sluicebox.operators.recommend.overlap import best_partners
 from sluicebox.operators.recommend.pearson import most_correlated
 from sluicebox.plans import friends, music, music_graph, music_sql
@@ -72,6 +72,41 @@ def test_hubs_change_no_correlation(spark, hub_dir):
     assert_same_rows(similar.collect(), run_sql(music_sql.SIMILAR_USERS, hub_dir)[1])
 
 
+def best_correlated_by_hand(ratings: np.ndarray, user: int, k: int) -> list[tuple]:
+    """From a dense matrix in which 0 stands for no rating."""
+    shared = (ratings > 0) & (ratings[user] > 0)
+    n_common = shared.sum(axis=1)
+    x, y = (
+        (own - own.sum(axis=1, keepdims=True) / np.maximum(n_common, 1)[:, None]) * shared
+        for own in (ratings[user] * shared, ratings * shared)
+    )
+    spread = (x * x).sum(axis=1) * (y * y).sum(axis=1)
+    others = np.setdiff1d(np.flatnonzero((n_common >= 3) & (spread > 0)), user)
+    scores = ((x * y).sum(axis=1)[others] / np.sqrt(spread[others])).round(6)
+    best = np.argsort(-scores, stable=True)[:k]
+    return [(user, rank, others[at], n_common[others[at]], scores[at]) for rank, at in enumerate(best, 1)]
+
+
+def test_users_with_perfect_partners_stop_searching_and_lose_nothing(spark, monkeypatch):
+    def counted(seekers, holders, *arguments):
+        sizes = (side.groupBy("item").count().toDF("item", name) for side, name in ((seekers, "a"), (holders, "b")))
+        n_compared[-1] += next(sizes).join(next(sizes), "item").selectExpr("sum(a * b)").first()[0] or 0
+        return map_block_pairs(seekers, holders, *arguments)
+
+    monkeypatch.setattr(pearson, "map_block_pairs", counted)
+    generator, n_compared = np.random.default_rng(2), []
+    ratings = generator.integers(1, 6, (4000, 5)) * (generator.random((4000, 5)) < 0.7)
+    for n_users in (1000, 4000):
+        n_compared.append(0)
+        users, items = np.nonzero(ratings[:n_users])
+        popular = pd.DataFrame({"entity": users, "item": items, "weight": ratings[users, items]})
+        private = pd.DataFrame({"entity": range(n_users), "item": range(10, 10 + n_users), "weight": 1})
+        found = most_correlated(spark.createDataFrame(pd.concat([popular, private])), 5, block_rows=1000).collect()
+        expected = [row for user in range(n_users) for row in best_correlated_by_hand(ratings[:n_users], user, 5)]
+        assert_same_rows(found, expected)
+    assert n_compared[1] < 5 * n_compared[0]
+
+
 def test_an_artist_whom_everyone_hears_costs_no_pairs(spark):
     links = spark.range(200_000).selectExpr("id AS entity", "0L AS item", "1L AS weight")
     best = best_partners(links, 2).groupBy("other").count()
