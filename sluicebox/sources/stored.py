@@ -14,18 +14,27 @@ from sluicebox.sources.outputs import OutputFolder
 
 DEFAULT_BUCKETS = 8
 WRITES_BEFORE_COMPACTION = 16
+MAX_LISTED_KEYS = 1000
 
 _COMPACTED = "_compacted"
 
+# Short pages without a dictionary, in row groups with a short page index, so that one key is cheap to fetch.
+_PAGES = {
+    "parquet.page.row.count.limit": 2000,
+    "parquet.block.size": 2**20,
+    "parquet.enable.dictionary": False,
+    "compression": "zstd",
+}
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table that only ever gains files: a change appends the new row, and readers see each key's latest.
 
-    Rows lie in ``n_buckets`` partitions by a hash of their first key column, so a small batch reads only the few that
-    hold its keys; the number must never change. Writing a batch twice, wholly or in part, changes nothing that a
-    reader sees, so a job may stop at any point and simply run again. :meth:`compact` keeps what a batch reads from
-    growing with the number of batches before it.
+    Rows lie in ``n_buckets`` partitions by a hash of their first key column; the number must never change. Each file
+    is sorted by key, so a small batch reads only the pages that hold its keys, and :meth:`compact` bounds the number
+    of files that it looks into. Writing a batch twice, wholly or in part, changes nothing that a reader sees, so a job
+    may stop at any point and simply run again.
     """
 
     spark: SparkSession
@@ -42,8 +51,7 @@ class StoredTable:
         """The stored rows with their ``version``; optionally only where some leading key columns match."""
         rows = self._scan()
         if among is not None:
-            buckets = [row[0] for row in among.select(self._bucket()).distinct().collect()]
-            rows = rows.where(F.col("bucket").isin(buckets)).join(among, among.columns, "left_semi")
+            rows = rows.where(self._may_hold(among)).join(among, among.columns, "left_semi")
         return rows.select(*StructType.fromDDL(self.schema).names, "version")
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
@@ -57,7 +65,7 @@ class StoredTable:
     def upsert(self, changes: DataFrame, version: int | Column) -> None:
         """Store rows, at most one per key, that replace those of lower versions."""
         placed = changes.withColumns({"version": F.lit(version).cast("long"), "bucket": self._bucket()})
-        placed.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self._current_folder())
+        self._append(placed, self._current_folder())
 
     def merge(self, rows: DataFrame) -> None:
         """Store those of some rows, at most one per key, that are new or differ from the current ones."""
@@ -78,8 +86,27 @@ class StoredTable:
         if len(writes) > WRITES_BEFORE_COMPACTION:
             done = rows if pending_version is None else rows.where(F.col("version") < pending_version)
             latest = top_k_per_group(done, self.key, [F.desc("version")], 1, "_age").drop("_age")
-            ordered = latest.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.key)
-            ordered.write.partitionBy("bucket").parquet(OutputFolder(self.spark, self.path).new_run(_COMPACTED))
+            self._append(latest, OutputFolder(self.spark, self.path).new_run(_COMPACTED))
+
+    def _append(self, rows: DataFrame, folder: str) -> None:
+        ordered = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.key)
+        ordered.write.mode("append").options(**_PAGES).partitionBy("bucket").parquet(folder)
+
+    def _may_hold(self, among: DataFrame) -> Column:
+        """A filter by which a scan skips the partitions and pages that hold none of some keys.
+
+        It lists up to ``MAX_LISTED_KEYS`` values of the first key column, and gives the range of any more. Times and
+        other values that Python may not hand back unchanged select only partitions.
+        """
+        first = F.col(self.key[0])
+        keys = among.select(first, self._bucket().alias("bucket")).dropna().distinct()
+        is_plain = keys.dtypes[0][1] in ("int", "bigint", "string")
+        if is_plain and len(listed := keys.limit(MAX_LISTED_KEYS + 1).collect()) <= MAX_LISTED_KEYS:
+            longest = max(int(self.spark.conf.get("spark.sql.parquet.pushdown.inFilterThreshold")), 1)
+            is_listed = _is_one_of(first, [key for key, _ in listed], longest)
+            return F.col("bucket").isin({bucket for _, bucket in listed}) & is_listed
+        buckets, lowest, highest = keys.agg(F.collect_set("bucket"), F.min(first), F.max(first)).first()
+        return F.col("bucket").isin(buckets) & (first.between(lowest, highest) if is_plain else True)
 
     def _current_folder(self) -> str:
         try:
@@ -96,3 +123,11 @@ class StoredTable:
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(F.col(self.key[0]).cast("string")), F.lit(self.n_buckets))
+
+
+def _is_one_of(column: Column, values: list, longest: int) -> Column:
+    """Membership as a tree of short lists. Parquet judges a page by only the two extremes of any longer one."""
+    if len(values) <= longest:
+        return column.isin(values)
+    middle = len(values) // 2
+    return _is_one_of(column, values[:middle], longest) | _is_one_of(column, values[middle:], longest)

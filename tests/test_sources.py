@@ -142,6 +142,53 @@ def test_the_bytes_that_a_batch_reads_do_not_grow_with_the_batches_before_it(spa
     assert sorted(table.read().collect()) == [(i, i * min(i + 1, 7)) for i in range(500)]
 
 
+def bytes_read(spark, action) -> int:
+    """What an action asks of Hadoop's file systems. They do not count vectored reads, and do count reading ahead."""
+
+    def so_far():
+        return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    plain = {
+        "parquet.hadoop.vectored.io.enabled": False,
+        "io.file.buffer.size": 512,
+        "fs.file.impl.disable.cache": True,
+    }
+    for setting in plain.items():
+        spark.conf.set(*setting)
+    try:
+        before = so_far()
+        action()
+        return so_far() - before
+    finally:
+        for name in plain:
+            spark.conf.unset(name)
+
+
+def test_a_batch_reads_under_half_a_percent_of_the_bytes_that_other_keys_add(spark, tmp_path):
+    """The batch has two runs of keys far apart. It reaches equally many pages of both tables, but all their footers."""
+    costs, sizes = [], []
+    for n_keys in (400_000, 3_200_000):
+        table = StoredTable(spark, str(tmp_path / str(n_keys)), "id long, value long", ["id"], n_buckets=2)
+        table.upsert(spark.range(n_keys).selectExpr("id", "xxhash64(id) AS value"), 0)
+        batch = spark.range(24).selectExpr(f"5000 + id + id div 12 * {n_keys * 3 // 4} AS id", "0L AS value")
+        costs.append(bytes_read(spark, lambda: table.merge(batch)))
+        sizes.append(sum(file.stat().st_size for file in Path(table.path).glob("*/*.parquet")))
+        assert sorted(table.read(batch.select("id")).collect()) == batch.collect()
+    assert 0 < costs[0] < sizes[0] / 10 and costs[1] - costs[0] < (sizes[1] - sizes[0]) / 200
+
+
+@pytest.mark.parametrize("max_listed", [3, 100])
+@pytest.mark.parametrize("key", ["id", "string(id)", "timestampadd(HOUR, id, TIMESTAMP_NTZ'2001-04-01')"])
+def test_a_look_up_finds_every_key_whether_listed_or_not(spark, tmp_path, monkeypatch, key, max_listed):
+    monkeypatch.setattr(stored, "MAX_LISTED_KEYS", max_listed)
+    rows = spark.range(60).selectExpr(f"{key} AS key", "id AS value")
+    table = StoredTable(spark, str(tmp_path), f"key {rows.dtypes[0][1]}, value long", ["key"], n_buckets=3)
+    table.upsert(rows, 0)
+    wanted = rows.selectExpr("if(value % 2 = 0, key, NULL) AS key")
+    assert sorted(row.value for row in table.read(wanted).collect()) == list(range(0, 60, 2))
+    assert table.read(wanted.limit(0)).isEmpty()
+
+
 def test_command_line_lists_and_runs_jobs(spark, tiny_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     cli.main([])
