@@ -143,7 +143,10 @@ def test_the_bytes_that_a_batch_reads_do_not_grow_with_the_batches_before_it(spa
 
 
 def bytes_read(spark, action) -> int:
-    """What an action asks of Hadoop's file systems. They do not count vectored reads, and do count reading ahead."""
+    """What an action asks of Hadoop's file systems. They do not count vectored reads, and do count reading ahead.
+
+    Every split reads its file's footer, so files are split by size alone, as in a large table, and not by core.
+    """
 
     def so_far():
         return sum(system.getBytesRead() for system in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
@@ -152,6 +155,7 @@ def bytes_read(spark, action) -> int:
         "parquet.hadoop.vectored.io.enabled": False,
         "io.file.buffer.size": 512,
         "fs.file.impl.disable.cache": True,
+        "spark.sql.files.minPartitionNum": 1,
     }
     for setting in plain.items():
         spark.conf.set(*setting)
