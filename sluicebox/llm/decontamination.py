@@ -21,16 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.functions.seeded import random_order, uniform
 from sluicebox.llm.columns import whole_text
 from sluicebox.llm.corpus import row_key, without_keys
 from sluicebox.llm.latent_space import (
     CHUNK_BYTES,
+    GRAM_COLUMNS,
     TERM_BITS,
     Passages,
     Terms,
     cut_passages,
     inverse_frequencies,
+    passage_gram,
     passage_runs,
     passage_vectors,
     project,
@@ -101,25 +102,26 @@ class LatentSpace:
         return project(self.columns.take(passages.terms), passages.weights(self.idf), self.basis)
 
 
-def fit_latent_space(
-    docs: DataFrame, benchmark: DataFrame, rank: int = 256, corpus_passages: int = 4096, seed: int = DEFAULT_SEED
-) -> LatentSpace:
-    """Count terms over all documents, and decompose all benchmark passages with at most ``corpus_passages`` others.
+def fit_latent_space(docs: DataFrame, benchmark: DataFrame, rank: int = 256, seed: int = DEFAULT_SEED) -> LatentSpace:
+    """Count terms over all documents, and decompose all passages of the benchmark and of the documents.
 
-    The corpus passages are a hashed sample, which together weighs no more than the benchmark. Directions that many
+    The corpus passages are scaled so that together they weigh no more than the benchmark. Directions that many
     passages share, such as a language's function words, are shrunk to the weight of a single passage. Only the terms of
     the benchmark get coordinates; all others just lengthen their passages.
     """
     idf, n_passages = inverse_frequencies(docs, PASSAGE_WORDS)
     wordings = materialize(_items(benchmark).select(F.concat_ws(" ", "text", "answer").alias("text")).distinct())
-    columns, is_drawn = term_columns(wordings), uniform(seed, "text") < 4 * corpus_passages / max(n_passages, 1)
-    drawn = passage_vectors(text_rows(docs).where(is_drawn).distinct(), idf, columns, PASSAGE_WORDS)
-    sample = materialize(drawn.orderBy(random_order(seed, "terms", "weights")).limit(corpus_passages))
-    items = materialize(passage_vectors(wordings, idf, columns, ITEM_PASSAGE_WORDS))
-    scale = math.sqrt(min(items.count() / max(sample.count(), 1), 1))
-    lighter = sample.withColumn("weights", F.transform("weights", lambda weight: (weight * scale).cast("float")))
-    values, vectors = randomized_svd(items.union(lighter), rank, seed, int(columns.max()) + 1)
-    discard(wordings, sample, items)
+    columns = term_columns(wordings)
+    items, n_columns = materialize(passage_vectors(wordings, idf, columns, ITEM_PASSAGE_WORDS)), int(columns.max()) + 1
+    share = min(items.count() / max(n_passages, 1), 1)
+    if n_columns <= GRAM_COLUMNS:
+        rows, gram = items, share * passage_gram(docs, idf, columns, PASSAGE_WORDS)
+    else:
+        lighter = F.transform("weights", lambda weight: (weight * math.sqrt(share)).cast("float"))
+        corpus = passage_vectors(docs, idf, columns, PASSAGE_WORDS)
+        rows, gram = items.union(corpus.withColumn("weights", lighter)), None
+    values, vectors = randomized_svd(rows, rank, seed, n_columns, gram=gram)
+    discard(wordings, items)
     return LatentSpace(idf, columns, (vectors / np.maximum(values, 1, dtype=np.float32)).astype(np.float16))
 
 

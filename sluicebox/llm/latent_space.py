@@ -15,6 +15,7 @@ from sluicebox.operators.blocks import to_numpy
 TERM_BITS = 18
 N_TERMS = 2**TERM_BITS
 MAX_COLUMNS = 2**15
+GRAM_COLUMNS = 2**12
 OVERSAMPLING = 8
 CHUNK_BYTES = 2**19
 PASSAGES_AT_ONCE = 2**13
@@ -136,6 +137,33 @@ def passage_vectors(docs: DataFrame, idf: np.ndarray, columns: np.ndarray, width
     return flat_map_texts(docs, vectors, "terms array<int>, weights array<float>", (), CHUNK_BYTES)
 
 
+def passage_gram(docs: DataFrame, idf: np.ndarray, columns: np.ndarray, width: int) -> np.ndarray:
+    """A'A for the matrix A of all :func:`passage_vectors`, from one scan. It suits up to ``GRAM_COLUMNS`` columns."""
+    n_columns = int(columns.max()) + 1
+    row_starts = np.arange(n_columns + 1).cumsum()
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        triangle = np.zeros(row_starts[-1])
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            for passages in passage_runs(split_terms(chunk["text"]), width):
+                own = columns.take(passages.terms)
+                is_kept = (own > 0) & (passages.counts > 0)
+                kept, sizes = np.flatnonzero(is_kept), is_kept.sum(axis=1)
+                own, weights = own.take(kept), passages.weights(idf).take(kept).astype(float)
+                for size in np.unique(sizes[sizes > 0]):
+                    # Columns rise within a passage, so all of these cells lie in the lower triangle.
+                    places, (high, low) = sizes.cumsum()[sizes == size] + np.c_[-size:0], np.tril_indices(size)
+                    at, values = own.take(places), weights.take(places)
+                    cells = row_starts.take(at)[high] + at[low]
+                    np.add.at(triangle, cells.ravel(), (values[high] * values[low]).ravel())
+        return triangle
+
+    triangle = sum_arrays(text_rows(docs), tally, (int(row_starts[-1]),), np.float32)
+    gram, is_lower = np.zeros((n_columns, n_columns), np.float32), np.tri(n_columns, dtype=bool)
+    gram[is_lower] = gram.T[is_lower] = triangle
+    return gram
+
+
 def project(terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """The product of sparse rows and a dense matrix, a few rows at a time so that it stays in the cache."""
     product = np.empty((len(terms), 1, basis.shape[1]), np.float32)
@@ -146,25 +174,34 @@ def project(terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.nda
 
 
 def randomized_svd(
-    rows: DataFrame, rank: int, seed: int, n_columns: int = MAX_COLUMNS, n_passes: int = 2
+    rows: DataFrame,
+    rank: int,
+    seed: int,
+    n_columns: int = MAX_COLUMNS,
+    n_passes: int = 2,
+    gram: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``rank`` singular values and right vectors of the matrix A of ``(terms, weights)`` rows.
 
     This is the range finder of Halko, Martinsson and Tropp (2011). Each pass multiplies a basis, at first random, by
     A'A: tasks do so for their own rows, and the products are added up. The rows are read ``n_passes + 1`` times.
-    Tasks draw the first basis from the seed, and get the later ones in half precision.
+    Tasks draw the first basis from the seed, and get the later ones in half precision. Further rows of A may be given
+    by their ``gram`` matrix.
     """
     width = rank + OVERSAMPLING
     basis = partial(_random_basis, (n_columns, width), seed)
     for _ in range(n_passes):
         sketch = _sum_over_rows(rows, basis, _add_back_projection, (n_columns, width))
+        if gram is not None:
+            sketch += gram @ basis()
         tiles = (tile.astype(np.float64) for tile in np.array_split(sketch, 16))
         values, vectors = _principal_axes(sum(tile.T @ tile for tile in tiles))
         orthonormal = (sketch @ (vectors / values).astype(np.float32)).astype(np.float16)
         basis, width = partial(np.asarray, orthonormal, np.float32), len(values)
         if not width:
             return values, basis()
-    values, vectors = _principal_axes(_sum_over_rows(rows, basis, _add_gram_matrix, (width, width)))
+    small = _sum_over_rows(rows, basis, _add_gram_matrix, (width, width))
+    values, vectors = _principal_axes(small if gram is None else small + basis().T @ (gram @ basis()))
     return values[:rank], basis() @ vectors[:, :rank].astype(np.float32)
 
 

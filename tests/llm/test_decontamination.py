@@ -199,3 +199,22 @@ def test_empty_tables_have_no_leaks(spark):
     docs, no_items = documents(spark, ODD_DOCUMENTS[:5]), frame_of(spark, [], ITEMS)
     assert bag(decontamination.drop_contaminated(docs, no_items)) == bag(docs)
     assert decontamination.find_leaks(documents(spark, []), no_items).isEmpty()
+
+
+@pytest.mark.parametrize("gram_columns", [0, latent_space.GRAM_COLUMNS])
+def test_the_latent_space_is_that_of_every_passage(spark, monkeypatch, gram_columns):
+    monkeypatch.setattr(decontamination, "GRAM_COLUMNS", gram_columns)
+    texts, item = [prose(i, 400) for i in range(120)], prose(7, 40)
+    docs, benchmark = documents(spark, list(enumerate(texts))), frame_of(spark, [(1, item, None)], ITEMS)
+    space = decontamination.fit_latent_space(docs, benchmark)
+
+    def mean_products(some: list[str], width: int) -> np.ndarray:
+        passages = latent_space.cut_passages(latent_space.split_terms(pa.array(some)), width)
+        rows = np.zeros((len(passages.terms), len(space.basis)))
+        np.add.at(rows, (np.c_[: len(rows)], space.columns[passages.terms]), passages.weights(space.idf))
+        rows[:, 0] = 0
+        return rows.T @ rows / len(rows)
+
+    gram, axes = mean_products(texts, 16) + mean_products([item], 64), space.basis[:, :10].astype(float)
+    reached = np.diag(axes.T @ gram @ axes) / np.diag(axes.T @ axes)
+    assert reached == pytest.approx(np.linalg.eigvalsh(gram)[:-11:-1], rel=1e-3)
