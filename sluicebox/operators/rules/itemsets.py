@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sluicebox.functions.numeric import ratio_at_least
 from sluicebox.operators.joins import join_aggregate, with_totals
 from sluicebox.operators.ordering import row_numbers
-from sluicebox.runtime import materialize, shuffle_width
+from sluicebox.runtime import advance, frees_scratch, materialize, shuffle_width
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,8 @@ def mine_itemsets(memberships: DataFrame, min_support: float, n_baskets: int | N
 
     ``memberships`` has distinct ``(basket, item)`` rows; a known ``n_baskets`` saves counting them. Rare items go
     before baskets are gathered, so no basket holds more than the mean basket size divided by the minimum support.
+    FP-growth keeps a tree of all different baskets in memory, so it sees only the items that a basket holds as part of
+    a frequent pair. No other item can count towards a larger set.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must lie in (0, 1], not {min_support}")
@@ -39,13 +41,26 @@ def mine_itemsets(memberships: DataFrame, min_support: float, n_baskets: int | N
         return Itemsets(memberships.groupBy(F.array("item")).count().toDF("itemset", "n_baskets"), 0)
     min_count = math.ceil(Fraction(str(min_support)) * n_baskets)
 
-    frequent = memberships.groupBy("item").count().where(F.col("count") >= min_count)
-    baskets = join_aggregate(memberships, frequent, "item", "left_semi").groupBy("basket")
-    # Half a basket less keeps the miner's floating-point threshold from rising above min_count.
-    miner = FPGrowth(minSupport=(min_count - 0.5) / n_baskets, numPartitions=shuffle_width(memberships))
-    found = miner.fit(baskets.agg(F.collect_list("item").alias("items"))).freqItemsets
-    table = found.where(F.col("freq") >= min_count).selectExpr("sort_array(items) itemset", "freq n_baskets")
-    return Itemsets(materialize(table), n_baskets)
+    frequent = materialize(memberships.groupBy("item").count().where(F.col("count") >= min_count))
+    table = frequent.selectExpr("array(item) AS itemset", "count AS n_baskets").where("itemset[0] IS NOT NULL")
+    baskets = paired_items(memberships.join(frequent, "item", "left_semi"), min_count)
+    if n_left := baskets.count():
+        # Half a basket less keeps the miner's floating-point threshold from rising above min_count.
+        miner = FPGrowth(minSupport=(min_count - 0.5) / n_left, numPartitions=shuffle_width(memberships))
+        found = miner.fit(baskets).freqItemsets.where((F.col("freq") >= min_count) & (F.size("items") > 1))
+        table = table.union(found.selectExpr("sort_array(items)", "freq"))
+    return Itemsets(advance(baskets, table), n_baskets)
+
+
+@frees_scratch
+def paired_items(memberships: DataFrame, min_count: int) -> DataFrame:
+    """The ``items`` of each basket that form a pair within it which at least ``min_count`` baskets hold."""
+    baskets = materialize(memberships.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")))
+    placed = baskets.selectExpr("*", "posexplode(items) AS (place, one)")
+    pairs = placed.selectExpr("basket", "one", "explode(slice(items, place + 2, size(items))) AS other")
+    frequent = materialize(pairs.groupBy("one", "other").count().where(F.col("count") >= min_count))
+    held = pairs.join(frequent, ["one", "other"], "left_semi").selectExpr("basket", "explode(array(one, other)) item")
+    return held.distinct().groupBy("basket").agg(F.collect_list("item").alias("items")).select("items")
 
 
 def association_rules(itemsets: Itemsets, min_confidence: float, single_consequent: bool = True) -> DataFrame:
