@@ -21,6 +21,8 @@ CHANNEL_MEANS = (123.68, 116.779, 103.939)
 # Thousandths of red, green and blue in a grey level (ITU-R BT.601).
 GREY_WEIGHTS = (299, 587, 114)
 
+PIXELS_AT_ONCE = 2**17
+
 
 @dataclass(frozen=True)
 class ImageKind:
@@ -88,7 +90,11 @@ def pooled_features(side: int, raster: str = "raster") -> Column:
         ]
         return np.column_stack([pool(values, axis=1) for values in maps for pool in (np.min, np.max, np.mean, np.std)])
 
-    return numpy_column(describe, "array<double>", raster)
+    def in_portions(rasters: np.ndarray) -> np.ndarray:
+        step = max(PIXELS_AT_ONCE // side**2, 1)
+        return np.vstack([describe(rasters[start : start + step]) for start in range(0, len(rasters), step)])
+
+    return numpy_column(in_portions, "array<double>", raster)
 
 
 def cropped(images: DataFrame) -> DataFrame:
