@@ -1,7 +1,10 @@
+import math
+
 import numpy as np
 
 from sluicebox.operators.neighbours import tiling
 from sluicebox.operators.neighbours.tiling import Leading, Tiling
+from sluicebox.runtime import task_slots
 from tests.shuffles import shuffles_less_than
 from tests.support import points_frame
 
@@ -29,3 +32,11 @@ def test_only_the_leading_matches_of_a_query_are_kept():
     blocks = [{"id": np.array([2, 1, 2]), "cost": np.array(costs)} for costs in ([5, 4, 3], [1, 9, 7], [8, 2, 6])]
     (kept,) = Leading(["id"], ["cost"], 2).of(iter(blocks))
     assert list(zip(kept["id"], kept["cost"])) == [(1, 2), (1, 4), (2, 1), (2, 3)]
+
+
+def test_a_point_is_not_sent_again_to_search_its_own_district(spark):
+    index = Tiling(points_frame(spark, VECTORS), VECTORS[:60])
+    found = index.search(lambda _: 0, lambda queries, _: queries, "id long, vector array<double>")
+    n_lanes = math.ceil(task_slots(spark) / len(set(index._districts[0])))
+    with shuffles_less_than(spark, (n_lanes + 0.5) * VECTORS.nbytes):
+        assert sorted(found.collect()) == list(enumerate(VECTORS.tolist()))
