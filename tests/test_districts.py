@@ -40,3 +40,15 @@ def test_a_point_is_not_sent_again_to_search_its_own_district(spark):
     n_lanes = math.ceil(task_slots(spark) / len(set(index._districts[0])))
     with shuffles_less_than(spark, (n_lanes + 0.5) * VECTORS.nbytes):
         assert sorted(found.collect()) == list(enumerate(VECTORS.tolist()))
+
+
+def test_two_districts_meet_from_one_side_only(spark):
+    index = Tiling(points_frame(spark, VECTORS), VECTORS[:60])
+    district = index._districts[0][tiling._nearest_pivot(VECTORS, VECTORS[:60])]
+
+    def meeting(queries, tile):
+        return {"guest": district[queries["id"][:1]], "host": district[tile["id"][:1]]}
+
+    met = set(index.search(lambda _: np.inf, meeting, "guest long, host long", once=True).collect())
+    n_districts = len(set(district))
+    assert len(met) == len(set(map(frozenset, met))) == n_districts * (n_districts + 1) // 2
