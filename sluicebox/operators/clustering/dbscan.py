@@ -1,5 +1,7 @@
 """Exact DBSCAN (Ester, Kriegel, Sander and Xu 1996) that never lists the pairs inside a dense region."""
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from sluicebox.operators.neighbours.search import within_radius
 from sluicebox.operators.neighbours.tiling import Tiling, distinct_points
 from sluicebox.runtime import advance, materialize
 
+FOREST_POINTS = 2**19
+
 
 def dbscan(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     """``(id, role, cluster_id)``, the role being core, border or noise.
@@ -50,18 +54,36 @@ def _links(cores: Tiling, others: DataFrame, radius: float) -> DataFrame:
     """A forest among the cores, for which two cells meet once, and the few links of each other point to near cores."""
 
     def among_cores(queries: Block, tile: Block) -> Block:
-        members, roots = _forest(queries["id"], tile["id"], within_radius(queries, tile, radius))
-        return {"src": members, "dst": roots, "is_core": np.full(len(members), True)}
+        return dict(zip(("src", "dst"), _forest(queries["id"], tile["id"], within_radius(queries, tile, radius))))
 
     def to_cores(queries: Block, tile: Block) -> Block:
         rows, columns = np.nonzero(within_radius(queries, tile, radius))
         return {"src": queries["id"][rows], "dst": tile["id"][columns], "is_core": queries["is_core"][rows]}
 
     schema = "src long, dst long, is_core boolean"
-    forest = cores.search(lambda _: radius, among_cores, schema, once=True).distinct()
+    forest = cores.search(lambda _: radius, among_cores, schema, once=True, combine=_joined_forests).distinct()
     return forest.union(cores.search(lambda _: radius, to_cores, schema, others))
 
 
+def _joined_forests(forests: Iterator[Block]) -> Iterator[Block]:
+    """Join a task's forests, so that a point has one link however many cells it meets. A full forest is given out."""
+
+    def joined(links: list[np.ndarray]) -> Block:
+        members, roots = block_components(*np.hstack(links))
+        return {"src": members, "dst": roots, "is_core": np.full(len(members), True)}
+
+    held, n_new = [nothing := np.empty((2, 0), np.int64)], 0
+    for forest in forests:
+        held.append(np.stack([forest["src"], forest["dst"]]))
+        if (n_new := n_new + len(forest["src"])) > FOREST_POINTS:
+            forest, n_new = joined(held), 0
+            held = [np.stack([forest["src"], forest["dst"]])]
+            if len(forest["src"]) > FOREST_POINTS:
+                held = [nothing]
+                yield forest
+    yield joined(held)
+
+
 def _forest(left: np.ndarray, right: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Components of a dense two-sided graph: one link per node first, then only the links that add something."""
     if not near.any():
