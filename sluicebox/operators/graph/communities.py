@@ -10,7 +10,7 @@ and aggregates, which split any graph or community among many tasks. Small ones
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluicebox.functions.seeded import random_order
@@ -61,13 +61,22 @@ def _by_joins(arcs: DataFrame, components: DataFrame, seed: int) -> DataFrame:
     return named.unionByName(whole.join(named.select("graph").distinct(), "graph", "left_anti"))
 
 
-def _with_totals(table: DataFrame, totals: dict[tuple[str, ...], dict[str, Column]]) -> DataFrame:
-    """Add some named aggregates to a stored table, for each of several keys within the graph."""
-    result = table
-    for key, named in totals.items():
-        summed = table.groupBy("graph", *key).agg(*(total.alias(name) for name, total in named.items()))
-        result = join_aggregate(result, summed, ["graph", *key])
-    return result
+def _with_totals(rows: DataFrame, table: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    """Add some named aggregates of each graph in a stored table to rows of that graph."""
+    summed = table.groupBy("graph").agg(*(total.alias(name) for name, total in totals.items()))
+    return join_aggregate(rows, summed, "graph")
+
+
+def _with_sizes(links: DataFrame, ends: dict[str, str]) -> DataFrame:
+    """Add the :func:`_sizes` of ``all`` of a graph to its stored links, and under some names those of their two ends.
+
+    Links come in both directions, so one table of sizes serves both ends, and is summed and sent only once.
+    """
+    stays_inside, sized = " = ".join(ends), links
+    sizes = links.groupBy("graph", next(iter(ends))).agg(*_sizes("end", stays_inside).values())
+    for end, name in ends.items():
+        sized = join_aggregate(sized, sizes.toDF("graph", end, f"{name}_volume", f"{name}_exit"), ["graph", end])
+    return _with_totals(sized, links, _sizes("all", stays_inside))
 
 
 def _f(x: str) -> str:
@@ -89,9 +98,7 @@ def _saving(before: list[str], after: list[str], exit_after: str) -> Column:
 
 
 def _merges(arcs: DataFrame, seed: int) -> DataFrame:
-    """Arcs come in both directions, so those that end in a node give its sizes just as those that start there."""
-    keys = {("src",): "src", ("dst",): "dst", (): "all"}
-    sized = _with_totals(arcs, {key: _sizes(name, "src = dst") for key, name in keys.items()})
+    sized = _with_sizes(arcs, {"src": "src", "dst": "dst"})
     saving = _saving(
         [_own_code("src_exit", "src_volume"), _own_code("dst_exit", "dst_volume")],
         [_own_code("src_exit + dst_exit - 2 * weight", "src_volume + dst_volume")],
@@ -131,11 +138,13 @@ def _wishes(arcs: DataFrame, labels: DataFrame, so_far: DataFrame | None = None)
 
     It replaces the state ``so_far`` only in those graphs whose length it lowers.
     """
-    starts, ends = labels.toDF("graph", "src", "community"), labels.toDF("graph", "dst", "goal")
-    reached = arcs.join(ends, ["graph", "dst"]).join(starts, ["graph", "src"]).withColumnRenamed("src", "node")
-    links = reached.groupBy("graph", "node", "community", "goal").agg(F.sum("weight").alias("weight"))
-    keys = {("community",): "home", ("goal",): "goal", ("node",): "node", (): "all"}
-    sized = _with_totals(materialize(links), {key: _sizes(name, "community = goal") for key, name in keys.items()})
+    reached = arcs.join(labels.toDF("graph", "dst", "goal"), ["graph", "dst"]).withColumnRenamed("src", "node")
+    links = reached.groupBy("graph", "node", "goal").agg(F.sum("weight").alias("weight"))
+    # Left to itself, the planner would gather each table of nodes on the driver, anew in every sweep.
+    links = links.join(labels.toDF("graph", "node", "community").hint("shuffle_hash"), ["graph", "node"])
+    of_node = Window.partitionBy("graph", "node")
+    links = links.withColumns({name: size.over(of_node) for name, size in _sizes("node", "community = goal").items()})
+    sized = _with_sizes(materialize(links), {"community": "home", "goal": "goal"})
 
     home = _own_code("home_exit", "home_volume")
     leaving, joining = "node_volume - 2 * node_exit", "node_volume - 2 * weight"
@@ -157,9 +166,11 @@ def _wishes(arcs: DataFrame, labels: DataFrame, so_far: DataFrame | None = None)
     move = F.struct("best.saving", "node", F.expr("community < best.goal AS rises"))
     of_graph = {"codes": F.sum("own_code"), "top": F.max(F.when(F.isnotnull("best"), move))}
     fields = ["community", "best.goal AS goal", "top", f"{_f('all_exit')} + double(codes) AS length", "1D AS share"]
-    state = _with_totals(materialize(nodes), {(): of_graph})
+    nodes = materialize(nodes)
+    state = _with_totals(nodes, nodes, of_graph)
     if so_far is None:
         return state.selectExpr("graph", "node", *fields)
     tried = state.selectExpr("graph", "node", f"struct({', '.join(fields)}) AS new")
     kept = f"if(new.length < {SHORTER}D * length, new, struct(community, goal, top, length, share / 2 AS share)) kept"
-    return tried.join(so_far, ["graph", "node"]).selectExpr("graph", "node", kept).select("graph", "node", "kept.*")
+    both = tried.join(so_far.hint("shuffle_hash"), ["graph", "node"])
+    return both.selectExpr("graph", "node", kept).select("graph", "node", "kept.*")

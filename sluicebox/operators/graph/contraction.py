@@ -23,7 +23,7 @@ def contract(
         previous, level = level, materialize(summed)
         if previous is not arcs:
             discard(previous)
-        moved = groups.join(merges.withColumnRenamed("node", "group"), [*by, "group"], "left")
+        moved = groups.join(merges.withColumnRenamed("node", "group").hint("shuffle_hash"), [*by, "group"], "left")
         groups = moved.selectExpr(*by, "node", "coalesce(goal, group) AS group")
     return level, groups
 
