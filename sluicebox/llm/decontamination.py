@@ -8,6 +8,7 @@ looking for the item's answer.
 The benchmark travels to the texts in blocks of bounded size, so the corpus is scanned but never shuffled.
 """
 
+import itertools
 import logging
 import math
 from collections import defaultdict
@@ -31,6 +32,7 @@ from sluicebox.llm.latent_space import (
     Terms,
     cut_passages,
     inverse_frequencies,
+    largest_products,
     passage_gram,
     passage_runs,
     passage_vectors,
@@ -53,6 +55,7 @@ ITEM_PASSAGE_WORDS = 64
 CLOSING_WORDS = 6
 TELLING_ANSWER_WORDS = 4
 SCORES_AT_ONCE = 2**19
+TERM_SCORES = 2**22
 CACHED_ITEMS = 4096
 
 MATCHES = (
@@ -201,6 +204,9 @@ class ItemIndex:
         of_a_copy = np.sqrt(np.minimum(n_words, PASSAGE_WORDS) / np.maximum(n_words, PASSAGE_WORDS))
         share = np.where(parts.owners[order] < len(self._items), rules.min_cosine, rules.min_answer_cosine)
         self._least = (share * of_a_copy).astype(np.float32)
+        needed = self._least * self._lengths
+        is_small = 0 < len(space.basis) * len(needed) <= TERM_SCORES and needed.min() > 0
+        self._term_scores = space.basis @ (self._directions / needed) if is_small else None
 
     def leaks(self, texts: pa.Array) -> tuple[np.ndarray, Arrays]:
         """The text behind each confirmed candidate, and the columns of ``MATCHES``."""
@@ -260,8 +266,19 @@ class ItemIndex:
 
     def _latent_candidates(self, words: Terms) -> Iterator[tuple[np.ndarray, ...]]:
         for passages in passage_runs(words, PASSAGE_WORDS):
+            if self._term_scores is not None:
+                passages = self._promising(passages)
             yield from self._close_passages(passages, self._space.embed(passages))
 
+    def _promising(self, passages: Passages) -> Passages:
+        """The passages whose latent product with some part is high enough, or short of that only by rounding.
+
+        The product is linear in the terms, so summing each term's own products spares embedding all other passages.
+        """
+        terms, weights = self._space.columns.take(passages.terms), passages.weights(self._space.idf)
+        rows = np.flatnonzero(largest_products(terms, weights, self._term_scores) >= 0.999)
+        return Passages(*(column[rows] for column in passages))
+
     def _close_passages(self, passages: Passages, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Arrays of text, item and last word for every passage and part of an item that are close.
 
@@ -287,6 +304,11 @@ class ItemIndex:
         sought, rules = self._items[item], self._rules
         n, answer, masks = len(sought.words), sought.answer, self._masks(item)
         step, reach = max(n // 2, 1), 2 * n + PASSAGE_WORDS
+        lowest = min(starts := sorted(starts), default=0)
+        nearby = (list(own) for _, own in itertools.groupby(starts, lambda start: (start - lowest) // reach))
+        hopeful = (own for own in nearby if self._may_hold(text, item, max(own[0] - reach, 0), own[-1] + 2 * n))
+        if not (starts := list(itertools.chain.from_iterable(hopeful))):
+            return None
         steps = {at for start in starts for at in range(-(-max(start - reach, 0) // step), start // step + 1)}
         common = {at * step: common_subsequence(masks, n, text[at * step : at * step + 2 * n].tolist()) for at in steps}
         for first in sorted(common, key=lambda first: (-common[first], first)):
@@ -302,6 +324,16 @@ class ItemIndex:
                 return {"start_word": first, "common_share": share, "longest_run": run, "has_answer": has_answer}
         return None
 
+    def _may_hold(self, text: np.ndarray, item: int, first: int, end: int) -> bool:
+        """Whether a part of a text has the words, in any order, that a stretch inside it would need to be confirmed."""
+        (_, words, answer, share_with_answer), rules, masks = self._items[item], self._rules, self._masks(item)
+        present = sum(map(masks.get, masks.keys() & text[first:end].tolist()))
+        share, run = present.bit_count() / len(words), min(len(words), max(rules.min_run, rules.min_words))
+        if share >= rules.min_share or "1" * run in bin(present):
+            return True
+        end += len(answer) + PASSAGE_WORDS
+        return share >= share_with_answer and answer.tobytes() in text[first:end].tobytes()
+
 
 def position_masks(words: list[int]) -> dict[int, int]:
     """For each distinct word of a sequence, its positions as the bits of one number."""

@@ -20,6 +20,7 @@ OVERSAMPLING = 8
 CHUNK_BYTES = 2**19
 PASSAGES_AT_ONCE = 2**13
 TILE = 32
+CACHED_VALUES = 2**17
 
 
 class Terms(NamedTuple):
@@ -88,9 +89,12 @@ def _passages_at(words: Terms, width: int, owners: np.ndarray, starts: np.ndarra
     terms[short] = np.where(np.arange(width) < lengths[owners[short], None], terms[short], -1)
     terms.sort(axis=1)
 
-    firsts = np.flatnonzero(np.diff(terms, prepend=np.int32(-2)))
-    counts = np.zeros(terms.shape, np.int32)
-    counts.ravel()[firsts] = np.diff(firsts, append=terms.size)
+    is_first = np.ones(terms.size, bool)
+    np.not_equal(terms.ravel()[1:], terms.ravel()[:-1], out=is_first[1:])
+    is_first[::width] = True
+    counts, repeats = is_first.astype(np.int32).reshape(terms.shape), np.flatnonzero(~is_first)
+    seconds = np.flatnonzero(is_first[repeats - 1])
+    counts.ravel()[repeats[seconds] - 1] += np.diff(seconds, append=len(repeats))
     counts[short, 0] = 0
     return Passages(owners, starts, np.maximum(terms, 0), counts)
 
@@ -173,6 +177,20 @@ def project(terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.nda
     return product[:, 0]
 
 
+def largest_products(terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The largest entry in each row of :func:`project`. Column 0, of unknown terms, costs nothing if it is all zero."""
+    is_kept = (weights != 0) & ((terms > 0) | basis[0].any())
+    largest, sizes, kept = np.zeros(len(terms), np.float32), is_kept.sum(axis=1), np.flatnonzero(is_kept)
+    terms, weights, ends = terms.take(kept).astype(np.intp), weights.take(kept), sizes.cumsum()
+    for size in np.unique(sizes[sizes > 0]):
+        rows, step = np.flatnonzero(sizes == size), max(CACHED_VALUES // (size * basis.shape[1]), 1)
+        places = ends[rows, None] + np.arange(-size, 0)
+        at, values = terms.take(places), weights.take(places)[:, None]
+        for some in (slice(start, start + step) for start in range(0, len(rows), step)):
+            largest[rows[some]] = (values[some] @ basis.take(at[some], axis=0)).max(axis=(1, 2))
+    return largest
+
+
 def randomized_svd(
     rows: DataFrame,
     rank: int,

@@ -108,10 +108,13 @@ def single_spaced(texts: pa.Array) -> pa.Array:
 
 def folded_bytes(texts: pa.Array, keep_digits: bool) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of texts without case, in which spaces replace punctuation and surround each text."""
-    lowered = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-    data, offsets = utf8_bytes(framed(pc.replace_substring_regex(lowered, r"[^\x00-\x7F\pL\pM\pN]", " "), " ", " "))
+    # The table below does all that an ASCII text needs.
+    is_wide = pc.invert(pc.string_is_ascii(texts))
+    lowered = pc.replace_substring(pc.utf8_lower(pc.if_else(is_wide, texts, pa.scalar("", texts.type))), "ß", "ss")
+    spaced = pc.replace_substring_regex(lowered, r"[^\x00-\x7F\pL\pM\pN]", " ")
+    data, offsets = utf8_bytes(framed(pc.if_else(is_wide, spaced, texts), " ", " "))
     kept = str.isalnum if keep_digits else str.isalpha
-    table = bytes(byte if byte > 127 or kept(chr(byte)) else SPACE for byte in range(256))
+    table = bytes(byte if byte > 127 or kept(chr(byte)) else SPACE for byte in range(256)).lower()
     return np.frombuffer(data.tobytes().translate(table), np.uint8), offsets
 
 

@@ -218,3 +218,28 @@ def test_the_latent_space_is_that_of_every_passage(spark, monkeypatch, gram_colu
     gram, axes = mean_products(texts, 16) + mean_products([item], 64), space.basis[:, :10].astype(float)
     reached = np.diag(axes.T @ gram @ axes) / np.diag(axes.T @ axes)
     assert reached == pytest.approx(np.linalg.eigvalsh(gram)[:-11:-1], rel=1e-3)
+
+
+def test_screening_spares_most_of_the_work_and_changes_no_match(monkeypatch):
+    items = [[f"item{item}word{at}" for at in range(30)] for item in range(20)]
+    block = pa.table({"item_id": range(20), "text": [" ".join(words) for words in items], "answer": [""] * 20})
+    terms = latent_space.split_terms(block["text"].combine_chunks()).hashes >> np.uint64(64 - latent_space.TERM_BITS)
+    columns, basis = np.zeros(latent_space.N_TERMS, int), np.zeros((601, 20), np.float32)
+    columns[terms], basis[1:] = np.arange(1, 601), np.eye(20).repeat(30, axis=0) / math.sqrt(30)
+    space = decontamination.LatentSpace(np.ones(len(columns), np.float32), columns, basis)
+    docs = pa.array([planted(seed, items[seed % 20][: 11 if seed % 20 else 13]) for seed in range(100)])
+    work, compare, embed = Counter(), decontamination.common_subsequence, space.embed
+    monkeypatch.setattr(decontamination, "common_subsequence", lambda *own: work.update(compared=1) or compare(*own))
+    monkeypatch.setattr(space, "embed", lambda passages: work.update(embedded=len(passages.terms)) or embed(passages))
+
+    def search() -> tuple[list, dict, Counter]:
+        work.clear()
+        owners, matches = decontamination.ItemIndex(block, space, decontamination.MatchRules()).leaks(docs)
+        return owners.tolist(), matches, work.copy()
+
+    *screened, little = search()
+    monkeypatch.setattr(decontamination, "TERM_SCORES", 0)
+    monkeypatch.setattr(decontamination.ItemIndex, "_may_hold", lambda *_: True)
+    *plain, much = search()
+    assert screened == plain and plain[0] == [0, 20, 40, 60, 80]
+    assert little["compared"] < much["compared"] / 5 and little["embedded"] < much["embedded"] / 3
