@@ -4,7 +4,8 @@ import random
 import numpy as np
 
 from sluicebox.operators.clustering.reachability import reachability
-from sluicebox.operators.graph.euler_tour import root_forest
+from sluicebox.operators.graph import euler_tour
+from sluicebox.operators.graph.euler_tour import euler_tours, root_forest
 from sluicebox.plans import segments
 from sluicebox.plans.customers import customer_points
 from tests.graphs import components_of, hops_from, neighbours_of
@@ -62,3 +63,11 @@ def test_job_matches_a_sequential_run(spark, small_dir):
     expected = by_prim(list(ids), np.array(vectors), 3.0, 33)
     assert any(row[2] for row in expected)
     assert_same_rows(segments.density_ties(spark, small_dir).collect(), expected)
+
+
+def test_leaves_take_no_part_in_the_tour(spark, monkeypatch):
+    parents, toured = {node: node - 1 if node < 12 else node % 12 for node in range(1, 200)}, []
+    monkeypatch.setattr(euler_tour, "euler_tours", lambda edges: toured.append(edges.count()) or euler_tours(edges))
+    rooted = root_forest(spark.createDataFrame(list(parents.items()), "src long, dst long"))
+    assert sorted(rooted.collect()) == [(node, parent, 0) for node, parent in parents.items()]
+    assert toured == [11]
