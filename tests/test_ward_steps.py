@@ -3,7 +3,7 @@ import numpy as np
 from sluicebox.operators.clustering import ward
 from sluicebox.runtime import materialize
 from tests.shuffles import shuffles_less_than
-from tests.support import executed_plan, points_frame
+from tests.support import assert_same_rows, executed_plan, points_frame
 
 
 def test_a_ward_step_shuffles_the_means_once_and_gathers_none(spark):
@@ -16,3 +16,19 @@ def test_a_ward_step_shuffles_the_means_once_and_gathers_none(spark):
     ids, means = zip(*sorted(following.select("id", "vector").collect()))
     assert ids == (*range(100), *range(200, 2000))
     assert np.allclose(means, [*(vectors[:100] + vectors[100:200]) / 2, *vectors[200:]])
+
+
+def test_a_cluster_seeks_again_only_after_it_or_its_partner_has_merged(spark, monkeypatch):
+    points = points_frame(spark, np.random.default_rng(0).normal(size=(200, 8)))
+    seek, found = ward._nearest_partners, []
+
+    def recorded(tiling):
+        nearest = materialize(seek(tiling))
+        found.append({row.id: row.partner for row in nearest.collect()})
+        return nearest
+
+    monkeypatch.setattr(ward, "_nearest_partners", recorded)
+    assert_same_rows(ward.ward_linkage(points, task_clusters=130).collect(), ward.ward_linkage(points).collect())
+    first, second = found[:2]
+    merged = {own for own, partner in first.items() if first[partner] == own}
+    assert set(second) == {own for own, to in first.items() if to in merged and (own not in merged or own < to)}
