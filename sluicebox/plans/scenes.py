@@ -7,13 +7,23 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.text import tidy_recognized
 from sluicebox.operators.media import faces
-from sluicebox.operators.media.images import SIDE_MULTIPLE, ImageKind, cropped, otsu_masks, prepare_for_network, resized
+from sluicebox.operators.media.images import (
+    SIDE_MULTIPLE,
+    ImageKind,
+    cropped,
+    otsu_masks,
+    prepare_for_network,
+    resized,
+    restore_from_network,
+)
 from sluicebox.operators.media.text_boxes import text_boxes
 from sluicebox.runtime import materialize, spread
+from sluicebox.session import session_settings
 from sluicebox.sources.outputs import OutputFolder
 from sluicebox.sources.tables import read_table
 
 SCENES = ImageKind("scenes", channels=3)
+TENSOR_BATCH_BYTES = 2**22
 
 
 def prepared_photos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +31,16 @@ def prepared_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_for_network(_photos(spark, data_dir, "raster"))
 
 
+def restored_photos(tensors: DataFrame, channels_first: bool = True) -> DataFrame:
+    """A network's output tensors as RGB images, in a stored table.
+
+    A Python worker holds several Arrow batches at a time, so the table is computed at once, in small batches.
+    """
+    small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(TENSOR_BATCH_BYTES)}
+    with session_settings(tensors.sparkSession, small_batches):
+        return materialize(restore_from_network(tensors, channels_first))
+
+
 def photo_text_boxes(spark: SparkSession, data_dir: str, min_score: float = 0.7, max_overlap: float = 0.3) -> DataFrame:
     """The detector's raw cells as final boxes that hardly overlap, in each photo's own coordinates."""
     return text_boxes(_photos(spark, data_dir, "text_cells"), min_score, max_overlap)

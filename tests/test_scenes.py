@@ -120,6 +120,21 @@ def test_restored_values_are_clipped_and_lose_their_fraction(spark):
     assert restored.collect() == [("a", 1, 2, 3, ppm(np.array([[[123, 116, 103], [255, 0, 0]]])))]
 
 
+def test_tensors_reach_python_in_small_batches(spark):
+    def checked(batches):
+        for batch in batches:
+            if batch.nbytes > 8_000_000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    columns = ["string(id) AS file_path", "64 AS height", "64 AS width", "array_repeat(float(id % 2), 12288) AS pixels"]
+    tensors, setting = spark.range(0, 500, 1, 1).selectExpr(*columns), "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, restored = spark.conf.get(setting), scenes.restored_photos(tensors.mapInArrow(checked, tensors.schema))
+    images = [ppm(np.full((64, 64, 3), [123, 116, 103]) + value) for value in (0, 1)]
+    assert sorted(restored.collect()) == sorted((str(n), 64, 64, 0, images[n % 2]) for n in range(500))
+    assert spark.conf.get(setting) == before
+
+
 def test_recognized_text_is_published_line_by_line(spark, dirty_dir, tmp_path):
     tidied = scenes.recognized_text(spark, dirty_dir, str(tmp_path))
     assert_matches_sql(tidied, scenes_sql.RECOGNIZED_TEXT, dirty_dir)
