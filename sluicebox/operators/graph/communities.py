@@ -50,17 +50,28 @@ def _by_tasks(arcs: DataFrame, seed: int) -> DataFrame:
 
 
 def _by_joins(arcs: DataFrame, components: DataFrame, seed: int) -> DataFrame:
-    _, merged = contract(arcs, lambda level: _merges(level, seed), ["graph"])
-    labels = _refine(arcs, materialize(merged.withColumnRenamed("group", "community")), seed)
+    _, merged = contract(arcs, lambda level: _merges(level, seed), ["graph"], broadcasts=False)
+    # Every sweep joins new labels to the same arcs, so those are shuffled once and stay where they are.
+    held = distribute(arcs, "graph", "dst").persist()
+    try:
+        labels = _refine(held, materialize(merged.withColumnRenamed("group", "community")), seed)
+    finally:
+        held.unpersist()
 
     whole = components.withColumnRenamed("component", "community")
-    volumes = arcs.join(whole.withColumnRenamed("node", "src"), ["graph", "src"]).groupBy("graph", "community")
+    senders = _shuffled(whole.withColumnRenamed("node", "src"))
+    volumes = arcs.join(senders, ["graph", "src"]).groupBy("graph", "community")
     undivided = volumes.agg(F.expr(f"{_f('sum(weight)')} AS own")).groupBy("graph").agg(F.expr("sum(own) undivided"))
     divided = join_aggregate(labels, undivided, "graph").where(F.col("length") < SHORTER * F.col("undivided"))
     named = materialize(named_by_smallest(divided, "community", ["graph"]))
     return named.unionByName(whole.join(named.select("graph").distinct(), "graph", "left_anti"))
 
 
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Join a table of nodes or communities by a shuffle. The planner would gather it on the driver, in every step."""
+    return table.hint("shuffle_hash")
+
+
 def _with_totals(rows: DataFrame, table: DataFrame, totals: dict[str, Column]) -> DataFrame:
     """Add some named aggregates of each graph in a stored table to rows of that graph."""
     summed = table.groupBy("graph").agg(*(total.alias(name) for name, total in totals.items()))
@@ -73,7 +84,7 @@ def _with_sizes(links: DataFrame, ends: dict[str, str]) -> DataFrame:
     Links come in both directions, so one table of sizes serves both ends, and is summed and sent only once.
     """
     stays_inside, sized = " = ".join(ends), links
-    sizes = links.groupBy("graph", next(iter(ends))).agg(*_sizes("end", stays_inside).values())
+    sizes = _shuffled(links.groupBy("graph", next(iter(ends))).agg(*_sizes("end", stays_inside).values()))
     for end, name in ends.items():
         sized = join_aggregate(sized, sizes.toDF("graph", end, f"{name}_volume", f"{name}_exit"), ["graph", end])
     return _with_totals(sized, links, _sizes("all", stays_inside))
@@ -138,10 +149,10 @@ def _wishes(arcs: DataFrame, labels: DataFrame, so_far: DataFrame | None = None)
 
     It replaces the state ``so_far`` only in those graphs whose length it lowers.
     """
+    labels = _shuffled(labels)
     reached = arcs.join(labels.toDF("graph", "dst", "goal"), ["graph", "dst"]).withColumnRenamed("src", "node")
     links = reached.groupBy("graph", "node", "goal").agg(F.sum("weight").alias("weight"))
-    # Left to itself, the planner would gather each table of nodes on the driver, anew in every sweep.
-    links = links.join(labels.toDF("graph", "node", "community").hint("shuffle_hash"), ["graph", "node"])
+    links = links.join(labels.toDF("graph", "node", "community"), ["graph", "node"])
     of_node = Window.partitionBy("graph", "node")
     links = links.withColumns({name: size.over(of_node) for name, size in _sizes("node", "community = goal").items()})
     sized = _with_sizes(materialize(links), {"community": "home", "goal": "goal"})
@@ -172,5 +183,5 @@ def _wishes(arcs: DataFrame, labels: DataFrame, so_far: DataFrame | None = None)
         return state.selectExpr("graph", "node", *fields)
     tried = state.selectExpr("graph", "node", f"struct({', '.join(fields)}) AS new")
     kept = f"if(new.length < {SHORTER}D * length, new, struct(community, goal, top, length, share / 2 AS share)) kept"
-    both = tried.join(so_far.hint("shuffle_hash"), ["graph", "node"])
+    both = tried.join(_shuffled(so_far), ["graph", "node"])
     return both.selectExpr("graph", "node", kept).select("graph", "node", "kept.*")

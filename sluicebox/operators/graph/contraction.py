@@ -11,15 +11,17 @@ from sluicebox.runtime import discard, materialize
 
 
 def contract(
-    arcs: DataFrame, choose: Callable[[DataFrame], DataFrame], by: Sequence[str] = ()
+    arcs: DataFrame, choose: Callable[[DataFrame], DataFrame], by: Sequence[str] = (), broadcasts: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """Merge nodes for as long as ``choose`` gives any ``(node, goal)`` for the current ``(src, dst, weight)`` arcs.
 
     Returns the last arcs, whose loops hold the weight inside a merged node, and each first node's ``group``.
+    Without ``broadcasts``, the merges of a level never pass through the driver, however few they are.
     """
     groups, level = arcs.selectExpr(*by, "src AS node", "src AS group").distinct(), arcs
     while not (merges := materialize(choose(level))).isEmpty():
-        summed = relabel(level, merges, "goal", by).groupBy(*by, "src", "dst").agg(F.sum("weight").alias("weight"))
+        joined = relabel(level, merges if broadcasts else merges.hint("shuffle_hash"), "goal", by)
+        summed = joined.groupBy(*by, "src", "dst").agg(F.sum("weight").alias("weight"))
         previous, level = level, materialize(summed)
         if previous is not arcs:
             discard(previous)

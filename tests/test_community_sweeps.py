@@ -20,4 +20,21 @@ def test_a_sweep_gathers_no_table_of_nodes_but_their_labels(spark, monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     assert communities._wishes(arcs, labels, state).count() == 60
-    assert re.findall(r"BroadcastHashJoin \[graph#\d+, (node|src|dst)#", "".join(plans)) == ["dst"]
+    assert re.findall(r"BroadcastHashJoin \[graph#\d+, (node|src|dst)#", "".join(plans)) == []
+
+
+def test_merging_and_moving_gather_nothing_but_a_row_per_graph(spark, monkeypatch):
+    triangles = spark.range(12).selectExpr("'g' AS graph", "id AS src", "id div 3 * 3 + (id + 1) % 3 AS dst")
+    arcs = materialize(both_ways(triangles).selectExpr("*", "1L AS weight"))
+    components = materialize(triangles.selectExpr("graph", "src AS node", "src div 3 * 3 AS component"))
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        plans.append(executed_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    named = communities._by_joins(arcs, components, 14)
+    *steps, _naming = plans
+    assert steps and not re.findall(r"BroadcastHashJoin \[graph#\d+, \w+", "".join(steps))
+    assert sorted(named.collect()) == sorted(components.collect())
